@@ -58,8 +58,8 @@ def apply_edits(
             for name, rows in _edited_tables(store, accepted).items():
                 transaction.replace(name, rows)
             events = map_concurrently(spark, lambda family: family.events(accepted[family], catalog), chosen)
-            if any(events):
-                log_events(transaction, store, union_all(filter(None, events)))
+            if emitted := [rows for rows in events if rows is not None]:
+                log_events(transaction, store, union_all(emitted))
 
 
 def _record_outcomes(transaction: Transaction, commands: DataFrame, judged: Mapping[Family, DataFrame]) -> None:

@@ -138,7 +138,7 @@ class ItemPrices(Family):
 
     def judge(self, commands: DataFrame, catalog: StoredCatalog) -> DataFrame:
         commands = catalog.attach(commands, "items", "item_id", "true AS item_found")
-        commands = stage(_with_item_place(commands, catalog))
+        commands = _with_item_place(commands, catalog)
         prices = catalog.stored(self.table).select("item_id", "price", "first_price")
         _, verdicts = replay(prices, commands, ["item_id"], PriceList, _verdict(commands, "first_price decimal(6,2)"))
         return verdicts
@@ -175,7 +175,7 @@ class Bundles(Family):
         commands = catalog.count(commands, {"item_prices": "item_id"}, "item_id", "prices")
         commands = catalog.attach(commands, "menus", "menu_id", "true AS menu_found")
         refusals = {NO_PRICE: "prices = 0", SEVERAL_PRICES: "prices > 1", NO_PARENT: "menu_found IS NULL"}
-        commands = stage(commands.selectExpr("*", f"{first_true(refusals)} AS refusal"))
+        commands = commands.selectExpr("*", f"{first_true(refusals)} AS refusal")
         bundles = catalog.stored(self.table).select("menu_id", "weight", "item_id")
         _, verdicts = replay(bundles, commands, ["menu_id"], BundleList, _verdict(commands, "weights array<bigint>"))
         return verdicts

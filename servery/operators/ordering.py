@@ -6,17 +6,18 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 
 from servery.functions.sql import exprs
+from servery.operators.sizing import is_small
 from servery.sources.scratch import stage
 
 # Sequence numbers are distinct, so such a block holds about a million rows at most.
 SEQ_BLOCK = "shiftright(seq, 20)"
 
-# For each running aggregate: how to compute it, and how to continue an earlier block's result.
+# For each kind of running aggregate: how to compute it, and how to continue an earlier block's result.
 _AGGREGATES = {
-    "sum": ("sum({})", "coalesce({earlier}, 0) + coalesce({local}, 0)"),
-    "xor": ("bit_xor({})", "coalesce({earlier}, 0) ^ coalesce({local}, 0)"),
-    "max": ("max({})", "greatest({earlier}, {local})"),
-    "last": ("last({}, true)", "coalesce({local}, {earlier})"),
+    "sum": ("coalesce(sum({value}) {over}, 0)", "{earlier} + {local}"),
+    "xor": ("coalesce(bit_xor({value}) {over}, 0)", "{earlier} ^ {local}"),
+    "max": ("max({value}) {over}", "greatest({earlier}, {local})"),
+    "last": ("last({value}, true) {over}", "coalesce({local}, {earlier})"),
 }
 
 # `monotonically_increasing_id` counts the rows of a partition in its lower 33 bits.
@@ -40,31 +41,39 @@ def running(
     decreases along `order`, cuts each key into pieces: a window runs within each piece, and a second
     window over one total per piece supplies what came before it.
     """
-    direction = "DESC" if descending else "ASC"
-    before = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    by_key = f"PARTITION BY {', '.join(f'_piece.{key}' for key in keys)}" if keys else ""
-    across_pieces = f"OVER ({by_key} ORDER BY _piece._block {direction} {before})"
-    within_piece = f"OVER (PARTITION BY _piece ORDER BY {', '.join(f'{part} {direction}' for part in order)} {before})"
-
-    totals, earlier, local, combined = [], [], [], []
-    for name, (kind, value) in aggregates.items():
-        aggregate, combine = _AGGREGATES[kind]
-        total = aggregate.format(value)
-        if kind == "last":
-            position = f"IF(({value}) IS NULL, NULL, struct({', '.join(order)}))"
-            total = f"{'min_by' if descending else 'max_by'}({value}, {position})"
-        totals.append(f"{total} AS {name}")
-        earlier.append(f"{aggregate.format(name)} {across_pieces} AS _earlier_{name}")
-        local.append(f"{aggregate.format(value)} {within_piece} AS _local_{name}")
-        combined.append(f"{combine.format(earlier=f'_earlier_{name}', local=f'_local_{name}')} AS {name}")
+
+    def earlier_rows(partition: Sequence[str], sort: Sequence[str]) -> str:
+        by_key = f"PARTITION BY {', '.join(partition)}" if partition else ""
+        in_order = ", ".join(f"{part} {'DESC' if descending else 'ASC'}" for part in sort)
+        return f"OVER ({by_key} ORDER BY {in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+
+    def compute(name: str, over: str, value: str | None = None) -> str:
+        kind, own_value = aggregates[name]
+        return _AGGREGATES[kind][0].format(value=value or own_value, over=over)
+
+    def piece_total(name: str) -> str:
+        kind, value = aggregates[name]
+        if kind != "last":
+            return compute(name, over="")
+        return f"{'min_by' if descending else 'max_by'}({value}, IF(({value}) IS NULL, NULL, struct({', '.join(order)})))"
+
+    if keys and is_small(rows):
+        return rows.selectExpr("*", *(f"{compute(name, earlier_rows(keys, order))} AS {name}" for name in aggregates))
 
     pieces = rows.selectExpr("*", f"struct({', '.join([*keys, f'{block} AS _block'])}) AS _piece")
-    carried = pieces.groupBy("_piece").agg(*exprs(*totals)).selectExpr("_piece", *earlier)
-    return (
-        pieces.selectExpr("*", *local)
-        .join(carried.hint("merge"), "_piece", "left")
-        .selectExpr(*rows.columns, *combined)
+    across_pieces = earlier_rows([f"_piece.{key}" for key in keys], ["_piece._block"])
+    carried = (
+        pieces.groupBy("_piece")
+        .agg(*exprs(*(f"{piece_total(name)} AS {name}" for name in aggregates)))
+        .selectExpr("_piece", *(f"{compute(name, across_pieces, name)} AS _earlier_{name}" for name in aggregates))
     )
+    local = [f"{compute(name, earlier_rows(['_piece'], order))} AS _local_{name}" for name in aggregates]
+    combined = [
+        _AGGREGATES[kind][1].format(earlier=f"_earlier_{name}", local=f"_local_{name}") + f" AS {name}"
+        for name, (kind, _) in aggregates.items()
+    ]
+    joined = pieces.selectExpr("*", *local).join(carried.hint("merge"), "_piece", "left")
+    return joined.selectExpr(*rows.columns, *combined)
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str = "position", start: int = 1) -> DataFrame:
@@ -75,7 +84,7 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str = "position", s
     """
     placed = stage(rows.orderBy(*exprs(*order)).selectExpr("*", "monotonically_increasing_id() AS _place"))
     part = f"CAST(shiftright(_place, {_ROW_BITS}) AS int)"
-    sizes = dict(placed.groupBy(*exprs(part)).count().collect())
+    sizes = dict(placed.groupBy(*exprs(part)).count().collect()) if len(placed.inputFiles()) > 1 else {}
     firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=start)
     first_numbers = ", ".join(f"{first}L" for first in firsts)
     number = f"array({first_numbers})[{part}] + (_place & {2**_ROW_BITS - 1})"

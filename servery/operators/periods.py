@@ -10,6 +10,7 @@ from servery.functions.calendar import BEGINNING, OPEN_END, seconds_between
 from servery.functions.sql import exprs, literal
 from servery.operators.joins import union_all
 from servery.operators.ordering import SEQ_BLOCK, running, top_per_group
+from servery.operators.sizing import is_small
 from servery.sources.scratch import stage
 
 IS_OPEN = f"end_date = {literal(OPEN_END)}"
@@ -49,7 +50,7 @@ def join_valid_at(
     Pass None to skip that check where a key has a single period by design.
     """
     start, end = bounds
-    if long_history is not None:
+    if long_history is not None and not is_small(periods):
         rows, periods, keys = _slice_long_histories(rows, periods, keys, at, bounds, long_history)
     aliases = {key: f"_period_{key}" for key in keys}
     condition = [f"{key} = {alias}" for key, alias in aliases.items()]

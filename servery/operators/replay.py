@@ -19,6 +19,7 @@ from pyspark.sql.types import StructField, StructType
 from servery.functions.sql import exprs
 from servery.operators.joins import lookup_null_safe, union_all
 from servery.operators.ordering import SEQ_BLOCK, highest, running
+from servery.operators.sizing import is_small
 from servery.sources.scratch import stage
 
 # The most events of one key that a task is given.
@@ -48,24 +49,25 @@ def replay(
 ) -> tuple[DataFrame, DataFrame]:
     """Apply each key's events in `seq` order; return the resulting state and one verdict per event.
 
-    State rows reach Python only if their key has events and they satisfy `relevant`, a condition
-    that may refer to `horizon`, an aggregate over those events. All other rows pass through.
+    Of a large state, rows reach Python only if their key has events and they satisfy `relevant`, a
+    condition that may refer to `horizon`, an aggregate over those events. The others pass through.
 
     A key with more than `wave_size` events is replayed in several waves, each starting from the
     staged result of the one before. That bounds a task's memory and what a lost executor costs.
     """
+    if is_small(state) and is_small(events):
+        return _fold(state, events, keys, machine, verdict_schema)
+
     verdicts = []
-    for wave in _waves(events, keys, wave_size):
+    involved = f"coalesce(_has_events AND ({relevant}), false)"
+    for wave in _waves(stage(events), keys, wave_size):
         if verdicts:
             state = stage(state)
         horizons = wave.groupBy(*keys).agg(*exprs(f"{horizon} AS horizon", "true AS _has_events"))
         marked = lookup_null_safe(state, horizons, keys)
-        involved = f"coalesce(_has_events AND ({relevant}), false)"
-        columns = state.columns
-        result = stage(_fold(marked.where(involved).selectExpr(*columns), wave, keys, machine, verdict_schema))
-        verdicts.append(result.where("verdict IS NOT NULL").selectExpr("verdict.*"))
-        replayed = result.where("state IS NOT NULL").selectExpr("state.*")
-        state = marked.where(f"NOT {involved}").selectExpr(*columns).unionByName(replayed)
+        replayed, judged = _fold(marked.where(involved).selectExpr(*state.columns), wave, keys, machine, verdict_schema)
+        state = marked.where(f"NOT {involved}").selectExpr(*state.columns).unionByName(replayed)
+        verdicts.append(judged)
     return state, union_all(verdicts)
 
 
@@ -84,7 +86,7 @@ def _waves(events: DataFrame, keys: Sequence[str], size: int) -> list[DataFrame]
 
 def _fold(
     state: DataFrame, events: DataFrame, keys: Sequence[str], machine: Callable, verdict_schema: str
-) -> DataFrame:
+) -> tuple[DataFrame, DataFrame]:
     state_type = StructType([StructField(field.name, field.dataType) for field in state.schema])
     schema = StructType().add("state", state_type).add("verdict", StructType.fromDDL(verdict_schema))
     arrow_schema = to_arrow_schema(schema)
@@ -98,7 +100,7 @@ def _fold(
                     continue
                 current = current or machine(stored)
                 yield {"verdict": current.apply(row["event"])}
-            yield from ({"state": row} for row in current.rows())
+            yield from ({"state": row} for row in (current.rows() if current else stored))
 
     def replay_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         results = replay_keys(row for batch in batches for row in batch.to_pylist())
@@ -107,4 +109,6 @@ def _fold(
 
     key = f"struct({', '.join(keys)}) AS key"
     rows = union_all([state.selectExpr(key, "struct(*) AS state"), events.selectExpr(key, "struct(*) AS event")])
-    return rows.repartition("key").sortWithinPartitions("key", "event.seq").mapInArrow(replay_partition, schema)
+    result = stage(rows.repartition("key").sortWithinPartitions("key", "event.seq").mapInArrow(replay_partition, schema))
+    state_after, verdicts = (result.where(f"{part} IS NOT NULL").selectExpr(f"{part}.*") for part in schema.names)
+    return state_after, verdicts

@@ -116,10 +116,11 @@ def manage_extra_items(spark: SparkSession, location: str, store_dir: str | None
 
 
 def manage_selections(spark: SparkSession, location: str, store_dir: str | None = None) -> DataFrame:
-    """Edit selection groups and selections. `links` counts the links that each has left to the other kind."""
+    """Edit selection groups and selections. `links` counts each one's links that were sound and still stand."""
+    linkable = Store(spark, store_dir, export=location)["selections"]
     store = _edit(spark, location, store_dir, families.SELECTION_GROUPS, families.SELECTIONS)
     groups, selections = store["selection_groups"], store["selections"]
-    links = store["selgs_sels"].join(groups, "selg_id", "left_semi").join(selections, "sel_id", "left_semi")
+    links = store["selgs_sels"].join(linkable, "sel_id", "left_semi")
     entries = union_all(
         with_child_count(rows, links, key, "links", "bigint").selectExpr("*", f"'{kind}' AS kind", f"{key} AS entry_id")
         for kind, rows, key in (("selection_group", groups, "selg_id"), ("selection", selections, "sel_id"))

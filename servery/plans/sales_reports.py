@@ -18,7 +18,7 @@ from servery.sources.store import open_tables
 from servery.sql_views import register_view
 from servery.warehouse import fact_views
 from servery.warehouse.dimension_views import members
-from servery.warehouse.fact_views import AMOUNT
+from servery.warehouse.fact_views import AMOUNT, revenue_by
 from servery.warehouse.install import date_dimension, time_dimension
 
 # Sketches with 2^14 buckets are off by less than 1% on average.
@@ -217,11 +217,6 @@ def approx_distinct_guests(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def revenue_by(tables: Tables, key: str) -> DataFrame:
-    """The number of order lines and their revenue per value of a fact key."""
-    return tables["item_sales_fact"].groupBy(key).agg(*exprs("count(*) AS lines", f"sum({AMOUNT}) AS revenue"))
-
-
 def _with_sales(dimension: DataFrame, tables: Tables, key: str) -> DataFrame:
     return dimension.join(revenue_by(tables, key), key, "left").selectExpr(
         *dimension.columns, "coalesce(lines, 0) AS lines", f"{money('revenue')} AS revenue"

@@ -7,11 +7,10 @@ from servery.functions.sql import exprs, money
 from servery.model.dimensions import EMPLOYEES
 from servery.operators.hierarchy import roll_up_chains
 from servery.operators.periods import join_valid_at, newest_wins
-from servery.plans.sales_reports import revenue_by
 from servery.sources.scratch import stage
 from servery.sources.store import open_tables
 from servery.warehouse.dimension_views import members
-from servery.warehouse.fact_views import AMOUNT
+from servery.warehouse.fact_views import AMOUNT, revenue_by
 
 
 def sales_by_job_title(spark: SparkSession, location: str) -> DataFrame:

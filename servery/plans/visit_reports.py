@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from servery.functions.calendar import FACT_MINUTE
 from servery.functions.sql import exprs, first_true, money
 from servery.operators.ordering import running
-from servery.plans.sales_reports import revenue_by
 from servery.sources.store import open_tables
 from servery.sql_views import register_view
 from servery.warehouse import fact_views
@@ -45,7 +44,7 @@ def settle_sessions(spark: SparkSession, location: str) -> DataFrame:
     tables = open_tables(spark, location)
     paid = tables["payment_fact"].groupBy("dim_sessions_id")
     paid = paid.agg(*exprs("count(*) AS payments", "sum(price_paid) AS paid", "sum(discount) AS discount"))
-    sessions = tables["dim_sessions"].join(revenue_by(tables, "dim_sessions_id"), "dim_sessions_id", "left")
+    sessions = tables["dim_sessions"].join(fact_views.revenue_by(tables, "dim_sessions_id"), "dim_sessions_id", "left")
     accounts = sessions.join(paid, "dim_sessions_id", "left").selectExpr(
         "dim_sessions_id",
         "session_status",

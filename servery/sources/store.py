@@ -160,6 +160,10 @@ class Transaction:
         """Replace the months that occur in `rows` and leave all others as they are."""
         self._start(name, rows, "replace_months")
 
+    def rewrite(self, name: str, rows: DataFrame) -> None:
+        """Swap the files that jobs wrote for new ones with the same rows, which counts as no change."""
+        self._start(name, rows, "rewrite")
+
     def wait(self) -> None:
         """Block until the writes started so far are complete."""
         for write, _ in self._writes.values():
@@ -169,7 +173,7 @@ class Transaction:
         number, tables = self._before.number + 1, dict(self._before.tables)
         for name, (write, mode) in self._writes.items():
             files = _with_folders(tables.get(name, TableFiles()), write.result(), mode)
-            tables[name] = replace(files, changed_in=number)
+            tables[name] = files if mode == "rewrite" else replace(files, changed_in=number)
         return Commit(number, self._before.export, tables, self.marks)
 
     def _start(self, name: str, rows: DataFrame, mode: str) -> None:
@@ -194,6 +198,8 @@ def _month_of(folder: str) -> str:
 def _with_folders(files: TableFiles, folders: list[str], mode: str) -> TableFiles:
     if mode == "replace":
         return TableFiles(folders, reads_export=False)
+    if mode == "rewrite":
+        return replace(files, folders=folders)
     if mode == "append":
         return replace(files, folders=files.folders + folders)
     months = {_month_of(folder) for folder in folders}

@@ -2,7 +2,6 @@
 
 from collections.abc import Iterable, Mapping
 from concurrent.futures import Future
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -14,7 +13,7 @@ from servery.sources.scratch import scratch_scope, stage
 from servery.sources.store import Store, Transaction
 from servery.warehouse.decoding import decode_events, typed_events
 from servery.warehouse.install import write_dimension
-from servery.warehouse.merging import Merge, merge_dimension
+from servery.warehouse.merging import Merge, merge_dimension, reserve_keys
 from servery.warehouse.repointing import corrected_periods, repoint_details
 
 
@@ -32,20 +31,20 @@ def apply_feed(
     """
     wanted = _with_parents(dimensions)
     with scratch_scope(store.spark), JobPool(store.spark) as pool:
-        stored_keys = pool.submit(_highest_keys, {dimension: store[dimension.versions_table] for dimension in wanted})
+        last_keys = pool.submit(_last_keys, store, wanted)
         decoded = stage(decode_events(not_recorded(records, store["change_outcomes"], "seq")))
         events = decoded.where(f"status <> 'ok' OR target IN ({literals(dimension.name for dimension in wanted)})")
-        targets = {target for (target,) in events.selectExpr("IF(status = 'ok', target, NULL)").distinct().collect()}
-        if not targets:
+        by_target = events.groupBy(*exprs("IF(status = 'ok', target, NULL)"))
+        inserts = dict(by_target.agg(*exprs("count_if(action = 'INSERT')")).collect())
+        if not inserts:
             return
 
-        last_keys = {d: max(key, store.commit.marks.get(_key_mark(d), 0)) for d, key in stored_keys.result().items()}
-        merges = _merge_all(store, events, [d for d in wanted if d.name in targets], last_keys, pool)
+        merges = _merge_all(store, events, [d for d in wanted if d.name in inserts], last_keys.result(), pool)
         with store.transaction() as transaction:
             for dimension, merge in merges.items():
                 write_dimension(transaction, dimension, merge.versions)
+                transaction.marks[_key_mark(dimension)] = last_keys.result()[dimension] + inserts[dimension.name]
             _record_outcomes(transaction, events, merges.values())
-            given_keys = pool.submit(_highest_keys, {dimension: merge.trail for dimension, merge in merges.items()})
             corrections = {
                 dimension: corrected_periods(store[dimension.versions_table], merge.trail)
                 for dimension, merge in merges.items()
@@ -53,9 +52,6 @@ def apply_feed(
             }
             if corrections:
                 repoint_details(transaction, store["detailed_item_sales_fact"], corrections)
-            # A member can disappear again; remembering its key keeps it from being given out twice.
-            for dimension, key in given_keys.result().items():
-                transaction.marks[_key_mark(dimension)] = max(key, last_keys[dimension])
 
 
 def screen_feed(store: Store, records: DataFrame) -> DataFrame:
@@ -74,14 +70,12 @@ def _merge_all(
     running: dict[Dimension, Future] = {}
 
     def merge(dimension: Dimension) -> Merge:
-        versions, typed = store[dimension.versions_table], typed_events(events, dimension)
+        keyed = reserve_keys(dimension, typed_events(events, dimension), last_keys[dimension])
         parents = {
             parent: running[parent].result() if parent in running else Merge.unchanged(store[parent.versions_table])
             for parent in dimension.parents
         }
-        result = merge_dimension(dimension, versions, typed, last_keys[dimension], parents)
-        has_children = any(dimension in child.parents for child in dimensions)
-        return replace(result, trail=stage(result.trail)) if has_children else result
+        return merge_dimension(dimension, store[dimension.versions_table], keyed, last_keys[dimension], parents)
 
     for dimension in dimensions:
         running[dimension] = pool.submit(merge, dimension)
@@ -110,12 +104,11 @@ def _with_parents(dimensions: Iterable[Dimension]) -> list[Dimension]:
     return [dimension for dimension in DIMENSIONS if dimension in needed]
 
 
-def _highest_keys(versions: Mapping[Dimension, DataFrame]) -> dict[Dimension, int]:
-    if not versions:
-        return {}
-    keys = union_all(rows.selectExpr(f"'{dimension.name}' AS name", "member_id") for dimension, rows in versions.items())
-    found = dict(keys.groupBy("name").max("member_id").collect())
-    return {dimension: found.get(dimension.name, 0) for dimension in versions}
+def _last_keys(store: Store, dimensions: list[Dimension]) -> dict[Dimension, int]:
+    """The highest surrogate keys so far. Members can disappear, so the store's marks count too."""
+    keys = union_all(store[d.versions_table].selectExpr(f"'{d.name}' AS name", "member_id") for d in dimensions)
+    stored = dict(keys.groupBy("name").max("member_id").collect())
+    return {d: max(stored.get(d.name, 0), store.commit.marks.get(_key_mark(d), 0)) for d in dimensions}
 
 
 def _key_mark(dimension: Dimension) -> str:

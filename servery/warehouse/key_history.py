@@ -55,7 +55,8 @@ class KeyHistory:
         return chain(self._never_valid, *self._tracks)
 
     def apply(self, event: dict) -> dict:
-        outcome, reached = self._insert(event) if event["action"] == "INSERT" else self._change(event)
+        step = self._insert if event["action"] == "INSERT" else self._change
+        outcome, reached = step(event) if event["has_parents"] else ("no_parent", 0)
         return {"seq": event["seq"], "outcome": outcome, "reached": reached}
 
     def _insert(self, event: dict) -> tuple[str, int]:
@@ -63,7 +64,7 @@ class KeyHistory:
         is_live = any(self._natural_key(track[-1]) == key for track in self._open_tracks())
         if (OPEN_END if is_live else self._closed_until.get(key, time)) > time:
             return "duplicate", 0
-        row = {column: event[column] for column in self._columns}
+        row = {column: event[column] for column in ("member_id", *self._columns)}
         self._add(row | _started_by(event) | {"end_date": OPEN_END, "inserted_by": event["seq"]})
         return "applied", 1
 

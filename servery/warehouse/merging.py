@@ -50,6 +50,17 @@ class Merge:
         return self.trail.where("NOT vanished").drop(*BOOKKEEPING)
 
 
+def reserve_keys(dimension: Dimension, events: DataFrame, last_key: int) -> DataFrame:
+    """Give each INSERT among `typed_events` the `member_id` that it will have if it is accepted.
+
+    Keys follow `last_key` in feed order. Where each version has its own key, the merge gives them out.
+    """
+    if dimension.history is History.KEY_PER_VERSION:
+        return events.selectExpr("*", "CAST(NULL AS bigint) AS member_id")
+    inserts = number_rows(events.where("action = 'INSERT'"), ["seq"], "member_id", last_key + 1)
+    return union_all([inserts, events.where("action <> 'INSERT'")])
+
+
 def merge_dimension(
     dimension: Dimension,
     versions: DataFrame,
@@ -58,27 +69,24 @@ def merge_dimension(
     parents: Mapping[Dimension, Merge] | None = None,
     wave_size: int = WAVE_SIZE,
 ) -> Merge:
-    """Apply `typed_events` to a dimension's versions. New surrogate keys follow `last_key`, in feed order.
+    """Apply the result of `reserve_keys` to a dimension's versions.
 
     `parents` holds the merges of the parent dimensions for the same feed.
     """
     if dimension.history is History.OVERWRITE:
-        return _overwrite(dimension, versions, events, last_key)
+        return _overwrite(dimension, versions, events)
 
-    refusals = []
-    if dimension.parents:
-        for parent in dimension.parents:
-            events = _resolve_parent(events, parent, _presence(parent, parents[parent], dimension.needs_live_parent))
-        events = stage(events)
-        resolved = " AND ".join(f"{parent.foreign_key} IS NOT NULL" for parent in dimension.parents)
-        refusals.append(events.where(f"NOT ({resolved})").selectExpr("seq", "'no_parent' AS outcome", "0L AS reached"))
-        events = events.where(resolved)
+    for parent in dimension.parents:
+        events = _resolve_parent(events, parent, _presence(parent, parents[parent], dimension.needs_live_parent))
+    resolved = " AND ".join(["true", *(f"{parent.foreign_key} IS NOT NULL" for parent in dimension.parents)])
+    events = _spread_partial_keys(dimension, versions, events.selectExpr("*", f"{resolved} AS has_parents"))
 
+    stored = Merge.unchanged(versions).trail
     # An ended version matters only to an event that is dated before its end and looks at history.
     looks_back = "action <> 'DELETE'" if dimension.back_dated else "action = 'INSERT'"
     trail, verdicts = replay(
-        Merge.unchanged(versions).trail,
-        _spread_partial_keys(dimension, versions, events),
+        stored.where("member_id >= 0"),
+        events,
         dimension.identity,
         partial(
             KeyHistory,
@@ -90,10 +98,12 @@ def merge_dimension(
         ),
         VERDICT,
         horizon=f"min(event_time) FILTER (WHERE {looks_back})",
-        relevant=f"(is_new OR member_id >= 0) AND NOT vanished AND ({IS_OPEN} OR end_date > horizon)",
+        relevant=f"NOT vanished AND ({IS_OPEN} OR end_date > horizon)",
         wave_size=wave_size,
     )
-    return Merge(_assign_keys(dimension, trail, last_key), union_all([verdicts, *refusals]))
+    if dimension.history is History.KEY_PER_VERSION:
+        trail = _key_new_versions(dimension, trail, last_key)
+    return Merge(union_all([trail, stored.where("member_id < 0")]), verdicts)
 
 
 def _presence(parent: Dimension, merge: Merge, live_only: bool) -> DataFrame:
@@ -118,11 +128,11 @@ def _resolve_parent(events: DataFrame, parent: Dimension, presence: DataFrame) -
     else:
         has_id = sets_key = f"{natural_id} IS NOT NULL"
     questions = events.where(has_id).select("seq", natural_id)
-    answers = count_present(questions, presence, natural_id, "members", sole="member_id").select("seq", "member_id")
+    answers = count_present(questions, presence, natural_id, "members", sole="member_id")
     others = f"array_remove(named, '{natural_id}')"
-    return events.join(answers, "seq", "left").selectExpr(
-        f"* EXCEPT (named, member_id, {natural_id})",
-        f"IF({has_id}, member_id, {UNKNOWN}) AS {key}",
+    return events.join(answers.selectExpr("seq", "member_id AS found"), "seq", "left").selectExpr(
+        f"* EXCEPT (named, found, {natural_id})",
+        f"IF({has_id}, found, {UNKNOWN}) AS {key}",
         f"IF({sets_key}, array_append({others}, '{key}'), {others}) AS named",
     )
 
@@ -136,12 +146,12 @@ def _spread_partial_keys(dimension: Dimension, versions: DataFrame, events: Data
     complete = " AND ".join(f"{column} IS NOT NULL" for column in identity)
     addressed, spread = events.where(complete), []
     for column in partial_columns:
-        keys = union_all(rows.selectExpr(*identity, f"{column} AS reach") for rows in (versions, addressed)).distinct()
+        keys = union_all(rows.selectExpr(*identity, f"{column} AS reach") for rows in (versions, addressed))
         broad = events.where(f"NOT ({complete}) AND key_{column} IS NOT NULL").selectExpr("*", f"key_{column} AS reach")
         if column in dimension.attributes:
             keys, broad = _pool_moved_values(column, keys, broad)
-        spread.append(broad.drop(*identity).join(keys, "reach").drop("reach"))
-    return stage(union_all([addressed, *spread]))
+        spread.append(broad.drop(*identity).join(keys.distinct(), "reach").drop("reach"))
+    return union_all([addressed, *spread])
 
 
 def _pool_moved_values(column: str, keys: DataFrame, broad: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -153,21 +163,18 @@ def _pool_moved_values(column: str, keys: DataFrame, broad: DataFrame) -> tuple[
         pooled_reach = "struct(pooled, IF(pooled, NULL, reach) AS value) AS reach"
         return lookup(rows, moved, "reach").selectExpr("* EXCEPT (reach, pooled)", pooled_reach)
 
-    return pool(keys).distinct(), pool(broad)
+    return pool(keys), pool(broad)
 
 
-def _assign_keys(dimension: Dimension, trail: DataFrame, last_key: int) -> DataFrame:
-    if dimension.history is History.KEY_PER_VERSION:
-        order = ["seq", *dimension.identity, "member_id", "stored_from", "inserted_by"]
-        numbered = number_rows(trail.where("is_new"), order, "new_id", last_key + 1)
-        renamed = numbered.withColumnsRenamed({"member_id": "split_from", "new_id": "member_id"})
-        return union_all([trail.where("NOT is_new"), renamed])
-    inserted = trail.where("inserted_by IS NOT NULL")
-    keys = number_rows(inserted.select("inserted_by").distinct(), ["inserted_by"], "member_id", last_key + 1)
-    return trail.where("inserted_by IS NULL").unionByName(inserted.drop("member_id").join(keys, "inserted_by"))
+def _key_new_versions(dimension: Dimension, trail: DataFrame, last_key: int) -> DataFrame:
+    """Number the new versions in feed order. The key that each inherited becomes its `split_from`."""
+    order = ["seq", *dimension.identity, "member_id", "stored_from", "inserted_by"]
+    numbered = number_rows(trail.where("is_new AND NOT vanished"), order, "new_id", last_key + 1)
+    renamed = numbered.withColumnsRenamed({"member_id": "split_from", "new_id": "member_id"})
+    return union_all([trail.where("NOT is_new"), renamed])
 
 
-def _overwrite(dimension: Dimension, versions: DataFrame, events: DataFrame, last_key: int) -> Merge:
+def _overwrite(dimension: Dimension, versions: DataFrame, events: DataFrame) -> Merge:
     """Without history, event times do not matter and deletes are ignored, so aggregates suffice."""
     key, members = dimension.natural_id, latest_versions(versions)
     ordinary = members.where("member_id >= 0")
@@ -180,12 +187,7 @@ def _overwrite(dimension: Dimension, versions: DataFrame, events: DataFrame, las
         CASE WHEN action = 'INSERT' THEN IF(stored = 0 AND seq = first_insert, 'applied', 'duplicate')
              WHEN action = 'UPDATE' AND (stored > 0 OR seq > first_insert) THEN 'applied'
              ELSE 'no_match' END"""
-    judged = stage(lookup(events, known, key).selectExpr("*", f"{outcome} AS outcome"))
+    judged = stage(lookup(events, known, key).selectExpr("*", f"{outcome} AS outcome", *ALWAYS_VALID))
     merged = apply_changes(ordinary, judged.where("outcome = 'applied'"), [key], stamp="seq")
-
-    inserts = judged.where("outcome = 'applied' AND action = 'INSERT'").select("seq", key)
-    keys = number_rows(inserts, ["seq"], "member_id", last_key + 1).selectExpr(key, "member_id", *ALWAYS_VALID)
-    inserted = merged.where("member_id IS NULL").drop("member_id", "from_date", "end_date").join(keys, key)
-    result = union_all([members.where("member_id < 0"), merged.where("member_id IS NOT NULL"), inserted])
     verdicts = judged.selectExpr("seq", "outcome", "IF(outcome = 'applied', greatest(stored, 1), 0) AS reached")
-    return Merge(Merge.unchanged(result).trail, verdicts)
+    return Merge(Merge.unchanged(merged.unionByName(versions.where("member_id < 0"))).trail, verdicts)
