@@ -8,7 +8,6 @@ nothing changes any more is the one that a serial run gives. The number of passe
 the longest chain of verdicts that overturn each other, and does not follow the size of the batch.
 """
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -18,7 +17,7 @@ from servery.catalog.families.base import Family, RowFamily
 from servery.catalog.state import EvolvingCatalog, StoredCatalog, unedited
 from servery.concurrency import map_concurrently
 from servery.functions.sql import exprs
-from servery.model.commands import OK, SIGNATURES
+from servery.model.commands import IS_ACCEPTED, SIGNATURES
 from servery.model.references import REFERENCES, OnDelete
 from servery.model.tables import Tables
 from servery.operators.joins import union_all
@@ -32,8 +31,8 @@ _DEPENDENT = tuple(family for family in families.ALL if family not in _SELF_CONT
 
 
 @dataclass(frozen=True)
-class _Verdicts:
-    """The current belief about one family's commands."""
+class _Belief:
+    """What is thought of one family's commands so far, and which timelines that rests on."""
 
     commands: DataFrame
     timeline: DataFrame
@@ -42,44 +41,85 @@ class _Verdicts:
     changed: bool = True
 
 
-def judge_in_call_order(tables: Tables, commands: DataFrame) -> tuple[dict[Family, DataFrame], EvolvingCatalog]:
-    """Each family's judged commands, and the catalogue as each command found it."""
-    spark, stored = commands.sparkSession, StoredCatalog(tables)
-    first_seq, busiest = _measure(commands)
-    long_history = LONG_HISTORY if busiest > LONG_HISTORY else None
-    beliefs: dict[Family, _Verdicts] = {}
-
-    def catalog() -> EvolvingCatalog:
-        return EvolvingCatalog(tables, _timelines(stored, beliefs), first_seq, long_history)
-
-    def settle(family: Family) -> _Verdicts:
-        own = family.select(commands)
-        judged = stage(family.judge(own, stored))
-        return _Verdicts(own, _timeline(family, stored, judged.where(f"outcome = '{OK}'")), judged)
-
-    def guess(family: Family) -> _Verdicts:
-        """Assume that plain row edits all succeed, which is right at once for a well-formed batch."""
-        own = family.select(commands)
+class CallOrder:
+    """One batch of valid commands against one catalogue."""
+
+    def __init__(self, tables: Tables, commands: DataFrame):
+        self._tables = tables
+        self._stored = StoredCatalog(tables)
+        self._commands = commands
+        self._first_seq, busiest_id = _measure(commands)
+        self._long_history = LONG_HISTORY if busiest_id > LONG_HISTORY else None
+        self._beliefs: dict[Family, _Belief] = {}
+
+    def judge(self) -> dict[Family, DataFrame]:
+        """Each family's commands with their outcome, including the removals that deletes imply."""
+        spark = self._commands.sparkSession
+        self._beliefs = dict(zip(families.ALL, map_concurrently(spark, self._first_belief, families.ALL)))
+        stale = _DEPENDENT
+        while stale:
+            revised = dict(zip(stale, map_concurrently(spark, self._revise, stale)))
+            self._beliefs.update(revised)
+            changed = {family.timeline for family, belief in revised.items() if belief.changed}
+            stale = tuple(family for family in _DEPENDENT if self._beliefs[family].consulted & changed)
+        return {family: belief.judged for family, belief in self._beliefs.items()}
+
+    def catalog(self) -> EvolvingCatalog:
+        """The catalogue as each command finds it, by the verdicts so far."""
+        in_no_family = f"NOT ({families.CUSTOMERS.owns} OR {families.EMPLOYEES.owns})"
+        timelines = {"persons": [unedited(self._tables["persons"].where(in_no_family))]}
+        for family, belief in self._beliefs.items():
+            timelines.setdefault(family.timeline, []).append(belief.timeline)
+        return EvolvingCatalog(self._tables, timelines, self._first_seq, self._long_history)
+
+    def _first_belief(self, family: Family) -> _Belief:
+        """Plain row edits are first assumed to succeed, which is right at once for a well-formed batch."""
+        commands = family.select(self._commands)
+        if family in _SELF_CONTAINED:
+            judged = stage(family.judge(commands, self._stored))
+            return _Belief(commands, self._timeline(family, judged.where(IS_ACCEPTED)), judged)
         if isinstance(family, RowFamily):
-            return _Verdicts(own, _timeline(family, stored, own))
-        return _Verdicts(own, unedited(stored.stored(family.table)))
-
-    def revise(family: Family) -> _Verdicts:
-        belief, view = beliefs[family], catalog()
-        own = belief.commands if belief.judged else _with_cascades(family, belief.commands, stored, beliefs)
-        judged = stage(family.judge(own, view))
-        timeline = _timeline(family, stored, judged.where(f"outcome = '{OK}'"))
-        return _Verdicts(own, timeline, judged, frozenset(view.consulted), _differ(family, belief.timeline, timeline))
-
-    start = map_concurrently(spark, lambda f: settle(f) if f in _SELF_CONTAINED else guess(f), families.ALL)
-    beliefs.update(zip(families.ALL, start))
-    stale = _DEPENDENT
-    while stale:
-        revised = dict(zip(stale, map_concurrently(spark, revise, stale)))
-        beliefs.update(revised)
-        changed = {family.timeline for family, verdicts in revised.items() if verdicts.changed}
-        stale = tuple(family for family in _DEPENDENT if beliefs[family].consulted & changed)
-    return {family: verdicts.judged for family, verdicts in beliefs.items()}, catalog()
+            return _Belief(commands, self._timeline(family, commands))
+        return _Belief(commands, unedited(self._tables[family.table]))
+
+    def _revise(self, family: Family) -> _Belief:
+        belief, catalog = self._beliefs[family], self.catalog()
+        commands = self._with_cascades(family, belief.commands) if belief.judged is None else belief.commands
+        judged = stage(family.judge(commands, catalog))
+        timeline = self._timeline(family, judged.where(IS_ACCEPTED))
+        changed = _differ(belief.timeline, timeline, family.key)
+        return _Belief(commands, timeline, judged, frozenset(catalog.consulted), changed)
+
+    def _timeline(self, family: Family, accepted: DataFrame) -> DataFrame:
+        """The family's rows over time: each lasts from the command that wrote it to the next one on its key."""
+        changes = family.changes(accepted)
+        columns = [column for column in changes.columns if column not in ("seq", "action", "named")]
+        rows = union_all([self._tables[family.table].where(family.owns).selectExpr(*columns), changes])
+        ended = running(rows, family.key, ["seq"], SEQ_BLOCK, descending=True, until=("last", "seq"))
+        return stage(ended.where("action IS DISTINCT FROM 'DELETE'").selectExpr(*columns, "seq AS since", "until"))
+
+    def _with_cascades(self, family: Family, commands: DataFrame) -> DataFrame:
+        """Add the removals that deletes of items, groups and selections imply, as commands marked `implied`.
+
+        Every row that is stored or that some command might write gets one, at its owner's next delete.
+        If the row is not there by then, the removal is simply refused.
+        """
+        owner_tables = {r.parent for r in REFERENCES if r.child == family.table and r.on_delete is OnDelete.CASCADE}
+        owners = [owner for owner in _SELF_CONTAINED if owner.table in {*owner_tables, family.table}]
+        if not owners:
+            return commands
+        address = list(SIGNATURES[family.delete_op])
+        written = commands.where("action <> 'DELETE'").selectExpr(*address, "seq")
+        rows = union_all([self._tables[family.table].selectExpr(*address), written])
+
+        removals = []
+        for owner in owners:
+            deletes = self._beliefs[owner].judged.where(f"{IS_ACCEPTED} AND action = 'DELETE'")
+            merged = union_all([rows, deletes.selectExpr(*owner.key, "seq", "seq AS deleted_by")])
+            fates = running(merged, owner.key, ["seq"], SEQ_BLOCK, descending=True, next_delete=("last", "deleted_by"))
+            doomed = fates.where("deleted_by IS NULL AND next_delete IS NOT NULL")
+            removals.append(doomed.selectExpr(*address, "next_delete AS seq", "'DELETE' AS action", "true AS implied"))
+        return stage(union_all([commands, union_all(removals).distinct()]))
 
 
 def _measure(commands: DataFrame) -> tuple[int, int]:
@@ -90,52 +130,8 @@ def _measure(commands: DataFrame) -> tuple[int, int]:
     return tuple(per_id.selectExpr("coalesce(min(first), 0)", "coalesce(max(commands), 0)").collect()[0])
 
 
-def _timeline(family: Family, stored: StoredCatalog, accepted: DataFrame) -> DataFrame:
-    """The family's rows over time: each lasts from the command that wrote it to the next one on its key."""
-    changes = family.changes(accepted).drop("named")
-    kept = [column for column in changes.columns if column not in ("seq", "action")]
-    rows = union_all([stored.stored(family.table).where(family.owns).selectExpr(*kept), changes])
-    ended = running(rows, family.key, ["seq"], SEQ_BLOCK, descending=True, until=("last", "seq"))
-    return stage(ended.where("action IS DISTINCT FROM 'DELETE'").selectExpr(*kept, "seq AS since", "until"))
-
-
-def _timelines(stored: StoredCatalog, beliefs: Mapping[Family, _Verdicts]) -> dict[str, list[DataFrame]]:
-    nobodys = f"NOT ({families.CUSTOMERS.owns} OR {families.EMPLOYEES.owns})"
-    timelines = {"persons": [unedited(stored.stored("persons").where(nobodys))]}
-    for family, verdicts in beliefs.items():
-        timelines.setdefault(family.timeline, []).append(verdicts.timeline)
-    return timelines
-
-
-def _differ(family: Family, before: DataFrame, after: DataFrame) -> bool:
-    identity = [*family.key, "since", "until"]
-    edited = union_all(timeline.selectExpr(*identity) for timeline in (before, after))
-    return not edited.where("coalesce(since, until) IS NOT NULL").groupBy(*identity).count().where("`count` = 1").isEmpty()
-
-
-def _with_cascades(
-    family: Family, commands: DataFrame, stored: StoredCatalog, beliefs: Mapping[Family, _Verdicts]
-) -> DataFrame:
-    """Add the removals that deletes of items, groups and selections imply, as commands marked `implied`.
-
-    Every row that is stored or that some command might write gets one, at its parent's next delete.
-    If the row is not there by then, the removal is simply refused.
-    """
-    cascading = {r.parent for r in REFERENCES if r.child == family.table and r.on_delete is OnDelete.CASCADE}
-    parents = [parent for parent in _SELF_CONTAINED if parent.table in cascading or parent.table == family.table]
-    if not parents:
-        return commands
-    address = list(SIGNATURES[family.delete_op])
-    rows = union_all(
-        [stored.stored(family.table).selectExpr(*address), commands.where("action <> 'DELETE'").selectExpr(*address, "seq")]
-    )
-    removals = []
-    for parent in parents:
-        deletes = beliefs[parent].judged.where(f"outcome = '{OK}' AND action = 'DELETE'")
-        merged = union_all([rows, deletes.selectExpr(*parent.key, "seq", "seq AS deleted_by")])
-        doomed = running(merged, parent.key, ["seq"], SEQ_BLOCK, descending=True, next_delete=("last", "deleted_by"))
-        removals.append(
-            doomed.where("deleted_by IS NULL AND next_delete IS NOT NULL").selectExpr(*address, "next_delete AS seq")
-        )
-    implied = union_all(removals).distinct().selectExpr("*", "'DELETE' AS action", "true AS implied")
-    return stage(union_all([commands, implied]))
+def _differ(before: DataFrame, after: DataFrame, key: tuple[str, ...]) -> bool:
+    identity = [*key, "since", "until"]
+    both = union_all(timeline.selectExpr(*identity) for timeline in (before, after))
+    counted = both.where("coalesce(since, until) IS NOT NULL").groupBy(*identity).agg(*exprs("count(*) AS sides"))
+    return not counted.where("sides = 1").isEmpty()

@@ -5,14 +5,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from servery.catalog import families
-from servery.catalog.call_order import judge_in_call_order
+from servery.catalog.call_order import CallOrder
 from servery.catalog.families import Family
 from servery.catalog.outbox import log_events
-from servery.catalog.rules import valid_commands
+from servery.catalog.rules import command_violations, valid_commands
 from servery.catalog.state import StoredCatalog
 from servery.concurrency import map_concurrently
 from servery.functions.sql import exprs, literals
-from servery.model.commands import INVALID, OK
+from servery.model.commands import INVALID, IS_ACCEPTED
 from servery.model.references import CATALOG_KEYS, REFERENCES, OnDelete
 from servery.model.tables import Tables
 from servery.operators.joins import lookup, not_recorded, union_all
@@ -46,12 +46,13 @@ def apply_edits(
     with scratch_scope(spark):
         valid = stage(valid_commands(commands, ops).selectExpr("*", "false AS implied"))
         if in_call_order:
-            judged, catalog = judge_in_call_order(store, valid)
+            batch = CallOrder(store, valid)
+            judged, catalog = batch.judge(), batch.catalog()
         else:
             catalog = StoredCatalog(store)
             verdicts = map_concurrently(spark, lambda f: stage(f.judge(f.select(valid), catalog)), chosen)
             judged = dict(zip(chosen, verdicts))
-        accepted = {family: rows.where(f"outcome = '{OK}'") for family, rows in judged.items()}
+        accepted = {family: rows.where(IS_ACCEPTED) for family, rows in judged.items()}
 
         with store.transaction() as transaction:
             _record_outcomes(transaction, commands, judged)
@@ -62,11 +63,27 @@ def apply_edits(
                 log_events(transaction, store, union_all(emitted))
 
 
+def screen_commands(store: Store, commands: DataFrame) -> DataFrame:
+    """Refuse the commands that break a column rule, and put the others, not yet applied, into `passed_commands`.
+
+    Returns the broken rules.
+    """
+    violations = stage(command_violations(commands))
+    failing = not_recorded(commands.join(violations, "seq", "left_semi"), store["command_outcomes"], "seq")
+    with store.transaction() as transaction:
+        _write_outcomes(transaction, failing.selectExpr("*", f"'{INVALID}' AS outcome"))
+        transaction.replace("passed_commands", commands.join(violations, "seq", "left_anti"))
+    return violations
+
+
 def _record_outcomes(transaction: Transaction, commands: DataFrame, judged: Mapping[Family, DataFrame]) -> None:
     verdicts = union_all(rows.where("NOT implied").select("seq", "outcome") for rows in judged.values())
-    outcomes = commands.join(verdicts, "seq", "left").fillna({"outcome": INVALID})
+    _write_outcomes(transaction, commands.join(verdicts, "seq", "left").fillna({"outcome": INVALID}))
+
+
+def _write_outcomes(transaction: Transaction, outcomes: DataFrame) -> None:
     transaction.append("command_outcomes", outcomes)
-    transaction.append("refused_commands", outcomes.where(f"outcome <> '{OK}'"))
+    transaction.append("refused_commands", outcomes.where(f"NOT {IS_ACCEPTED}"))
 
 
 def _edited_tables(tables: Tables, accepted: Mapping[Family, DataFrame]) -> dict[str, DataFrame]:

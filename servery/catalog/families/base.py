@@ -23,9 +23,9 @@ def same_names(*columns: str) -> dict[str, str]:
     return {column: column for column in columns}
 
 
-def event(target: Dimension, key: Mapping[str, str], values: Mapping[str, str], action: str = "action") -> str:
-    """The JSON of a change event, by default with the command's own action."""
-    return write_envelope(action, literal(target.name), write_leaves(key), write_leaves(values))
+def event(target: Dimension, key: Mapping[str, str], values: Mapping[str, str]) -> str:
+    """The JSON of a change event, with the command's own action."""
+    return write_envelope("action", literal(target.name), write_leaves(key), write_leaves(values))
 
 
 class Family(ABC):
@@ -58,7 +58,8 @@ class Family(ABC):
     def select(self, commands: DataFrame) -> DataFrame:
         """The family's share of the valid commands, with the `action` that each takes on the table."""
         own = commands.where(f"op IN ({literals(self.actions)})")
-        return own.selectExpr("seq", "called_at", "implied", f"{translate('op', self.actions)} AS action", *self.parameters)
+        action = f"{translate('op', self.actions)} AS action"
+        return own.selectExpr("seq", "called_at", "implied", action, *self.parameters)
 
     @abstractmethod
     def judge(self, commands: DataFrame, catalog: StoredCatalog) -> DataFrame:
@@ -74,7 +75,7 @@ class Family(ABC):
         """The change events that the accepted commands emit, if the warehouse cares about the table."""
         return None
 
-    def emit(self, commands: DataFrame, content: str, row: str | None = None, part: str = "0") -> DataFrame:
+    def emit(self, commands: DataFrame, content: str, row: str | None = None, part: str = "NULL") -> DataFrame:
         """One outbox entry per row. `row` identifies the edited row, `part` orders a command's events."""
         return commands.where("NOT implied").selectExpr(
             "seq AS command_seq",

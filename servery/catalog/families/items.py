@@ -57,20 +57,26 @@ def _verdict(commands: DataFrame, added: str) -> str:
     return ", ".join([*(f"{name} {sql_type}" for name, sql_type in commands.dtypes), "outcome string", added])
 
 
+def _item_row(weighted: str) -> str:
+    """An item is a different source row for each dimension, so a change of class is never netted away."""
+    return f"'items', item_id, {target_of(weighted)}"
+
+
 class Items(RowFamily):
+    """A new item has no category, prices or options yet, so it emits nothing."""
+
     table = "items"
     actions = row_ops("item")
 
     def events(self, accepted: DataFrame, catalog: StoredCatalog) -> DataFrame:
-        # An item that was inserted again has lost the category it was stored with.
-        tracked = running(accepted, self.key, ["seq"], SEQ_BLOCK, inserted_by=("max", "IF(action = 'INSERT', seq, NULL)"))
-        assigned = catalog.attach(
-            tracked.where("action <> 'INSERT'"), ITEM_CATEGORIES, "item_id", "cat_id AS assigned", catalog.written_by
-        )
+        # An item that was inserted again has lost the category it had before.
+        last_insert = ("max", "IF(action = 'INSERT', seq, NULL)")
+        changes = running(accepted, self.key, ["seq"], SEQ_BLOCK, inserted_by=last_insert).where("action <> 'INSERT'")
+        assigned = catalog.attach(changes, ITEM_CATEGORIES, "item_id", "cat_id AS assigned", catalog.written_by)
         category = "IF(inserted_by IS NULL OR written_by > inserted_by, assigned, NULL) AS cat_id"
         placed = _with_place(assigned.selectExpr("*", category), catalog)
-        content = write_envelope("action", target_of("weighted"), write_leaves(ITEM_KEY), write_leaves(DESCRIPTION_FIELDS))
-        return self.emit(placed, content, row=f"'items', item_id, {target_of('weighted')}")
+        key, values = write_leaves(ITEM_KEY), write_leaves(DESCRIPTION_FIELDS)
+        return self.emit(placed, write_envelope("action", target_of("weighted"), key, values), _item_row("weighted"))
 
 
 class ItemCategories(Family):
@@ -98,33 +104,22 @@ class ItemCategories(Family):
             .selectExpr(*accepted.columns, "coalesce(as_left, as_stored).cat_id AS old_cat_id")
         )
         moves = stage(_with_place(_with_place(moves, catalog), catalog, "old_"))
-        key, target = write_leaves(ITEM_KEY), target_of("weighted")
         stays = "coalesce(old_weighted = weighted AND weighted IN (0, 1), false)"
-
-        moved = write_envelope("'UPDATE'", target, key, write_leaves(PLACE_FIELDS))
-        left = write_envelope("'DELETE'", target_of("old_weighted"), key, key)
+        leaving = moves.where(f"NOT {stays} AND old_weighted IN (0, 1)")
         entering = _with_description(moves.where(f"NOT {stays}"), catalog)
         priced = catalog.attach(entering.where("weighted = 0"), "item_prices", "item_id", "first_price", *PRICE_FIELDS)
+
+        key = write_leaves(ITEM_KEY)
+        update = write_envelope("'UPDATE'", target_of("weighted"), key, write_leaves(PLACE_FIELDS))
+        delete = write_envelope("'DELETE'", target_of("old_weighted"), key)
+        insert_custom = event(CUSTOM_ITEMS, ITEM_KEY, CUSTOM_ITEM_FIELDS)
+        insert_regular = event(ITEMS, ITEM_KEY, ITEM_FIELDS)
         return union_all(
             [
-                self.emit(moves.where(stays), moved, row=f"'items', item_id, {target}"),
-                self.emit(
-                    moves.where(f"NOT {stays} AND old_weighted IN (0, 1)"),
-                    left,
-                    row=f"'items', item_id, {target_of('old_weighted')}",
-                ),
-                self.emit(
-                    entering.where("weighted = 1"),
-                    event(CUSTOM_ITEMS, ITEM_KEY, CUSTOM_ITEM_FIELDS),
-                    row=f"'items', item_id, {target}",
-                    part="1",
-                ),
-                self.emit(
-                    priced.where("price IS NOT NULL"),
-                    event(ITEMS, ITEM_KEY, ITEM_FIELDS),
-                    row=ItemPrices.row,
-                    part="1 + abs(price)",
-                ),
+                self.emit(moves.where(stays), update, _item_row("weighted")),
+                self.emit(leaving, delete, _item_row("old_weighted")),
+                self.emit(entering.where("weighted = 1"), insert_custom, _item_row("weighted"), part="0"),
+                self.emit(priced.where("price IS NOT NULL"), insert_regular, ItemPrices.row, part="price"),
             ]
         )
 
@@ -153,7 +148,8 @@ class ItemPrices(Family):
 
     def events(self, accepted: DataFrame, catalog: StoredCatalog) -> DataFrame:
         changed = event(ITEMS, ITEM_KEY | {"price": "old_price"}, PRICE_FIELDS)
-        inserts = catalog.attach(accepted.where("action = 'INSERT'"), "w_menus_prices", "item_id", "menu_id AS set_menu")
+        inserts = accepted.where("action = 'INSERT'")
+        inserts = catalog.attach(inserts, "w_menus_prices", "item_id", "menu_id AS set_menu")
         inserts = _with_description(top_per_group(inserts, ["seq"], ["set_menu"], 1, "rank"), catalog)
         inserted = f"""
             CASE {item_class("weighted", "set_menu IS NOT NULL")}

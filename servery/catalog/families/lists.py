@@ -7,7 +7,7 @@ frees one price and takes another, and detaching an item frees all the weights i
 from collections.abc import Iterable
 
 from servery.model.commands import CUSTOM_ITEM_PRICED, DUPLICATE, NOT_FOUND, OK
-from servery.operators.replay import ship_with_tasks
+from servery.operators.replay_task import ship_with_tasks
 
 ship_with_tasks(__name__)
 

@@ -40,7 +40,8 @@ class Selections(RowFamily):
     actions = row_ops("selection")
 
     def events(self, accepted: DataFrame, catalog: StoredCatalog) -> DataFrame:
-        content = event(SELECTIONS, {"original_sel_id": "sel_id"}, {"sel_name": "name", "sel_description": "description"})
+        values = {"sel_name": "name", "sel_description": "description"}
+        content = event(SELECTIONS, {"original_sel_id": "sel_id"}, values)
         return self.emit(accepted.where("action <> 'INSERT'"), content)
 
 

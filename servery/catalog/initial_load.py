@@ -19,11 +19,11 @@ from servery.sources.scratch import scratch_scope
 from servery.sources.store import Store
 
 
-def publish_catalog(store: Store, published_at: datetime) -> None:
-    """Append the initial events to the change feed, parents before their children."""
+def publish_catalog(catalog: Tables, store: Store, published_at: datetime) -> None:
+    """Append a catalogue's initial events to a store's change feed, parents before their children."""
     with scratch_scope(store.spark), store.transaction() as transaction:
-        events = initial_events(store, published_at)
-        transaction.append("change_feed", number_events(store, events, ["turn", "id", "content"], literal(published_at)))
+        events, order = initial_events(catalog, published_at), ["turn", "id", "content"]
+        transaction.append("change_feed", number_events(store, events, order, literal(published_at)))
 
 
 def initial_events(tables: Tables, published_at: datetime) -> DataFrame:

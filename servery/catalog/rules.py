@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 
 from servery.functions.sql import literal, literals
 from servery.model.commands import PARAMETER_TYPES, SIGNATURES
+from servery.model.dimensions import DIMENSIONS
 from servery.model.references import CATALOG_KEYS
-from servery.model.tables import CATALOG_TABLES, Tables
-from servery.operators.integrity import find_violations
+from servery.model.tables import CATALOG_TABLES, TABLES, Tables
+from servery.operators.integrity import find_violations, keep_passing
 from servery.operators.joins import union_all
 
 # The longest text that each column takes, in code points.
@@ -29,7 +30,12 @@ MAX_LENGTHS = {
 MIN_OPTION_NAME_LENGTH = 3
 
 # Code lists, which ignore case, and the pattern that an upper-cased email must contain.
-CODES = {"gender": ("I", "M", "F"), "ptype": ("C", "E"), "phone_type": ("MOBILE", "PRIVATE", "WORK", "LANDLINE")}
+CODES = {
+    "gender": ("I", "M", "F"),
+    "ptype": ("C", "E"),
+    "phone_type": ("MOBILE", "PRIVATE", "WORK", "LANDLINE"),
+    "session_status": ("O", "P", "E"),
+}
 EMAIL_PATTERN = r"[A-Z0-9._%-]+@[A-Z0-9._%-]+\.[A-Z]{2,4}"
 
 # What must hold for a column that is not null, by column and kind of rule.
@@ -43,7 +49,9 @@ _RULES = {
     ("salary", "range"): "salary BETWEEN -9999.99 AND 9999.99",
     ("weight", "range"): "weight >= 0",
     ("rgt", "range"): "rgt > lft",
+    ("session_closed", "range"): "session_closed >= session_start",
 }
+_NEVER_NULL = "name last_name first_name email ptype job_title json_tag lft rgt weight allergenes price".split()
 _OPTION_NAME = {("name", "length"): f"length(name) BETWEEN {MIN_OPTION_NAME_LENGTH} AND {MAX_LENGTHS['name']}"}
 
 # Tables with stricter rules, and the ops that write to them.
@@ -73,21 +81,34 @@ def command_violations(commands: DataFrame) -> DataFrame:
 def valid_commands(commands: DataFrame, ops: Iterable[str] = tuple(SIGNATURES)) -> DataFrame:
     """The commands with one of the ops that break no rule, with empty text turned into null."""
     ops = list(ops)
-    passes = [f"coalesce({condition}, true)" for condition in _command_rules(ops).values()]
-    return _empty_as_null(commands).where(" AND ".join([f"op IN ({literals(ops)})", *passes]))
+    return keep_passing(_empty_as_null(commands.where(f"op IN ({literals(ops)})")), _command_rules(ops))
 
 
 def stored_violations(tables: Tables) -> DataFrame:
-    """One row per stored catalogue row, column and broken rule, with the row's key as text."""
+    """One row per stored catalogue or dimension row, column and broken rule, with the row's key as text."""
+    checks = {}
+    for name in CATALOG_TABLES:
+        required = [column for column in TABLES[name].columns if column in _NEVER_NULL]
+        checks[name] = (tables[name], CATALOG_KEYS[name], _required(required) | _rules_of(name))
+    for dimension in DIMENSIONS:
+        name, columns = dimension.versions_table, (*dimension.natural_key, *dimension.required)
+        required = _required([*columns, *(parent.foreign_key for parent in dimension.parents)])
+        rules = required | _RULES | {("end_date", "range"): "end_date > from_date"}
+        checks[name] = (tables[name].where("member_id >= 0"), ("member_id", "from_date"), rules)
+    checks["dim_sessions"] = (tables["dim_sessions"].where("dim_sessions_id >= 0"), ("dim_sessions_id",), _RULES)
+
     findings = []
-    for name, table in CATALOG_TABLES.items():
-        rules = {f"{column}.{kind}": test for (column, kind), test in _rules_of(name).items() if column in table.columns}
-        if rules:
-            row = (f"'{name}' AS table_name", f"concat_ws('/', {', '.join(CATALOG_KEYS[name])}) AS row_key")
-            findings.append(find_violations(tables[name], rules).selectExpr(*row, *_split_rule("column_name")))
+    for name, (rows, key, rules) in checks.items():
+        if tests := {f"{column}.{kind}": test for (column, kind), test in rules.items() if column in rows.columns}:
+            row = (f"'{name}' AS table_name", f"concat_ws('/', {', '.join(key)}) AS row_key")
+            findings.append(find_violations(rows, tests).selectExpr(*row, *_split_rule("column_name")))
     return union_all(findings)
 
 
+def _required(columns: Iterable[str]) -> dict[tuple[str, str], str]:
+    return {(column, "required"): f"{column} IS NOT NULL" for column in columns}
+
+
 def _rules_of(table: str | None) -> dict[tuple[str, str], str]:
     return _RULES | _STRICTER.get(table, {})
 
@@ -97,14 +118,16 @@ def _command_rules(ops: Iterable[str]) -> dict[str, str]:
     tests: dict[str, dict[str, list[str]]] = {}
     for op in ops:
         signature = SIGNATURES[op]
-        required = {(name, "required"): f"{name} IS NOT NULL" for name, needed in signature.items() if needed}
+        required = _required(name for name, needed in signature.items() if needed)
         for (name, kind), test in (required | _rules_of(_STRICTER_OPS.get(op))).items():
             if name in signature:
                 tests.setdefault(f"{name}.{kind}", {}).setdefault(test, []).append(op)
-    return {
-        rule: "CASE " + " ".join(f"WHEN op IN ({literals(users)}) THEN {test}" for test, users in variants.items()) + " END"
-        for rule, variants in tests.items()
-    }
+
+    def by_op(variants: dict[str, list[str]]) -> str:
+        branches = (f"WHEN op IN ({literals(users)}) THEN {test}" for test, users in variants.items())
+        return f"CASE {' '.join(branches)} END"
+
+    return {rule: by_op(variants) for rule, variants in tests.items()}
 
 
 def _empty_as_null(commands: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from servery.model.tables import Tables
-from servery.operators.joins import union_all, with_child_count
+from servery.operators.joins import lookup, union_all, with_child_count
 from servery.operators.periods import count_present, join_valid_at
 
 # An item's category is edited apart from its other columns, so it is looked up under its own name.
@@ -31,7 +31,7 @@ class StoredCatalog:
     ) -> DataFrame:
         """Left-join `columns` of the table's rows whose `key` equals the commands' column `on`."""
         on = on or key
-        return commands.join(self.stored(table).where(where).selectExpr(f"{key} AS {on}", *columns), on, "left")
+        return lookup(commands, self.stored(table).where(where).selectExpr(f"{key} AS {on}", *columns), on)
 
     def count(self, commands: DataFrame, references: Mapping[str, str], on: str, name: str) -> DataFrame:
         """Add how many rows refer to the commands' column `on`, given as {table: referring expression}."""

@@ -3,7 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,12 +31,14 @@ from servery.streaming.triggers import DEFAULT_INTERVAL
 from servery.warehouse.install import install
 from servery.warehouse.loader import run_load
 
-REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
+_READ_ONLY = (audits, catalog_listings, dimension_snapshots, predictions, sales_reports, staff_reports, visit_reports)
+REPORTS: dict[str, Callable[..., DataFrame]] = {
     name: job
-    for module in (audits, catalog_listings, dimension_snapshots, predictions, sales_reports, staff_reports, visit_reports)
+    for module in _READ_ONLY
     for name, job in inspect.getmembers(module, inspect.isfunction)
     if job.__module__ == module.__name__ and not name.startswith("_")
 }
+_PARSERS = {int: int, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -58,9 +60,9 @@ def _edit(store: Store, options: argparse.Namespace) -> None:
 def _publish(store: Store, options: argparse.Namespace) -> None:
     """Move the outbox to the change feed."""
     if options.everything:
-        publish_catalog(store, options.at)
+        publish_catalog(store, store, options.at)
     else:
-        publish(store, options.at, coalesce=not options.in_full)
+        publish(store, options.at, coalesce=options.net)
 
 
 def _menu(store: Store, options: argparse.Namespace) -> None:
@@ -83,7 +85,10 @@ def _follow(store: Store, options: argparse.Namespace) -> None:
 
 def _report(store: Store, options: argparse.Namespace) -> None:
     """Run a report or an audit."""
-    _output(REPORTS[options.name](store.spark, store.location), options)
+    job = REPORTS[options.name]
+    parameters = inspect.signature(job).parameters
+    settings = {name: _PARSERS[parameters[name].annotation](text) for name, text in options.set}
+    _output(job(store.spark, store.location if store.commit.number else options.export, **settings), options)
 
 
 def _sql(store: Store, options: argparse.Namespace) -> None:
@@ -117,22 +122,30 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     command(_install)
-    edit, publishing, menu, load, follow, report, sql = map(command, (_edit, _publish, _menu, _load, _follow, _report, _sql))
-    command(_compact)
 
+    edit = command(_edit)
     edit.add_argument("commands", help="Parquet files of edit commands")
     edit.add_argument("--independent", action="store_true", help="let each family see the others' tables as stored")
-    publishing.add_argument("--everything", action="store_true", help="publish the whole catalogue, for an empty warehouse")
-    publishing.add_argument("--in-full", action="store_true", help="send every change, and not each row's net change")
+
+    publishing, menu = command(_publish), command(_menu)
+    publishing.add_argument("--everything", action="store_true", help="send the whole catalogue, not the outbox")
+    publishing.add_argument("--net", action="store_true", help="send only each row's net change")
     menu.add_argument("--version", type=int, required=True, help="the document's number within its year")
-    follow.add_argument("--interval", default=DEFAULT_INTERVAL)
-    report.add_argument("name", choices=sorted(REPORTS), metavar="name", help=", ".join(sorted(REPORTS)))
-    sql.add_argument("query")
     for sub in (publishing, menu):
         sub.add_argument("--at", type=datetime.fromisoformat, default=datetime.now(), help="the time to stamp")
+
+    load, follow = command(_load), command(_follow)
+    follow.add_argument("--interval", default=DEFAULT_INTERVAL)
     for sub in (load, follow):
         sub.add_argument("--changes", help="a folder of JSON change files")
         sub.add_argument("--snapshots", help="a folder of Parquet session snapshots")
+
+    report, sql = command(_report), command(_sql)
+    report.add_argument("name", choices=sorted(REPORTS), metavar="name", help=", ".join(sorted(REPORTS)))
+    report.add_argument("--set", nargs=2, action="append", default=[], metavar=("PARAMETER", "VALUE"))
+    sql.add_argument("query")
     for sub in (report, sql):
         sub.add_argument("--output", help="write the result to this new Parquet folder instead of showing its start")
+
+    command(_compact)
     return parser

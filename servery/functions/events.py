@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from datetime import datetime
 
 from servery.functions.calendar import format_dotted_date, parse_dotted_date
-from servery.functions.json import json_object, object_fields, parse_document
+from servery.functions.json import json_object, parse_object
 from servery.functions.sql import literal, matches, named_pairs
 from servery.model.dimensions import COLUMN_TYPES
 
@@ -26,7 +26,7 @@ _PRICE = "-?([0-9]+|[0-9]*[.][0-9]{1,2})"
 
 def read_envelope(content: str) -> str:
     """An event's five parts as a struct; null unless the text is a JSON object."""
-    return object_fields(parse_document(content), _ENVELOPE)
+    return parse_object(content, _ENVELOPE)
 
 
 def leaf_texts(leaves: str) -> str:
@@ -54,7 +54,9 @@ def write_leaves(fields: Mapping[str, str]) -> str:
     return f"map({named_pairs({name: text(name, value) for name, value in fields.items()})})"
 
 
-def write_envelope(action: str, target: str, key: str, values: str, published_at: datetime | None = None) -> str:
+def write_envelope(
+    action: str, target: str, key: str, values: str = "NULL", published_at: datetime | None = None
+) -> str:
     """The JSON text of an event. It gets its timestamp only when it is published."""
     parts = {
         "action": action,

@@ -8,23 +8,28 @@ from collections.abc import Mapping
 
 from servery.functions.sql import matches, named_pairs
 
-_NUMBER = "-?(0|[1-9][0-9]*)([.][0-9]+)?([eE][+-]?[0-9]{1,3})?"
+_INTEGER = "-?(0|[1-9][0-9]*)"
+_NUMBER = _INTEGER + "([.][0-9]+)?([eE][+-]?[0-9]{1,3})?"
 
 
-def parse_document(text: str) -> str:
-    """Parse JSON text into a variant; null if it is missing, cut off or followed by other text."""
+def parse_document(text: str, sql_type: str = "variant") -> str:
+    """Parse JSON text; null if it is missing, cut off, followed by other text or not of the given type."""
     # On its own the parser stops after the first value. The wrapper makes it read on to the end.
     wrapped = f"""concat('{{"document":', {text}, '}}')"""
-    return f"try_variant_get(try_parse_json({wrapped}), '$.document', 'variant')"
+    return f"try_variant_get(try_parse_json({wrapped}), '$.document', '{sql_type}')"
 
 
-def object_fields(value: str, fields: Mapping[str, str]) -> str:
-    """The declared fields of a variant as a struct; null unless the variant is a JSON object.
+def parse_object(text: str, fields: Mapping[str, str]) -> str:
+    """The declared fields of JSON text as a struct; null unless the text is one JSON object.
 
     A missing or null field is null. Any other value of a `string` field gives its text.
     """
-    declared = ", ".join(f"`{name}`: {sql_type}" for name, sql_type in fields.items())
-    return f"try_cast({value} AS struct<{declared}>)"
+    return parse_document(text, _struct_of(fields))
+
+
+def object_fields(value: str, fields: Mapping[str, str]) -> str:
+    """Like `parse_object`, for a value that has been parsed already."""
+    return f"try_cast({value} AS {_struct_of(fields)})"
 
 
 def is_object(value: str) -> str:
@@ -41,13 +46,22 @@ def count_objects(collection: str) -> str:
     return f"coalesce(array_size(filter({entries}, entry -> {is_object('entry')})), 0)"
 
 
-def exact_number(text: str, sql_type: str) -> str:
-    """The text of a JSON number as `sql_type`; null unless that type holds it without rounding."""
+def exact_number(text: str, precision: int | None = None, scale: int = 0) -> str:
+    """The text of a JSON number as a bigint or, given a precision, a decimal; null unless it fits exactly."""
+    sql_type = f"decimal({precision}, {scale})" if precision else "bigint"
+    plain = _INTEGER + (f"([.][0-9]{{1,{scale}}})?" if scale else "")
     wide = f"try_cast({text} AS decimal(38, 18))"
     narrow = f"try_cast({wide} AS {sql_type})"
-    return f"IF({matches(text, _NUMBER)} AND {wide} = {narrow}, {narrow}, NULL)"
+    return (
+        f"CASE WHEN {matches(text, plain)} THEN try_cast({text} AS {sql_type})"
+        f" WHEN {matches(text, _NUMBER)} AND {wide} = {narrow} THEN {narrow} END"
+    )
 
 
 def json_object(fields: Mapping[str, str]) -> str:
     """JSON text of an object with the given fields. Null fields are left out, at any depth."""
     return f"to_json(named_struct({named_pairs(fields)}), map('ignoreNullFields', 'true'))"
+
+
+def _struct_of(fields: Mapping[str, str]) -> str:
+    return f"struct<{', '.join(f'`{name}`: {sql_type}' for name, sql_type in fields.items())}>"

@@ -46,6 +46,8 @@ SEVERAL_PRICES = "-20005"
 WRONG_PERSON_TYPE = "-20006"
 UNKNOWN_JOB = "-20007"
 
+IS_ACCEPTED = f"outcome = '{OK}'"
+
 
 def _ops(parameters: str, *ops: str) -> dict[str, dict[str, bool]]:
     signature = {name.rstrip("*"): name.endswith("*") for name in parameters.split()}

@@ -142,22 +142,27 @@ SNAPSHOT_COLUMNS = columns(
     "seq bigint, read_at timestamp_ntz, session_guid string",
     "session_json string, orders_json string, payments_json string",
 )
+_RECORD = "seq bigint, filename string, content string"
 _WAITING = f"{_SOURCE}, source_guid string, source_json string, reason string, attempts bigint"
 
 # What travels between the catalogue, the live documents and the warehouse, and what became of it.
 LOG_TABLES = {
     "command_outcomes": Table(columns("seq bigint, op string, outcome string")),
+    "passed_commands": Table(COMMAND_COLUMNS),
     "refused_commands": Table(COMMAND_COLUMNS | columns("outcome string")),
-    "outbox": Table(columns("seq bigint, current_rowid string, filename string, content string, command_seq bigint")),
-    "rejected_outbox": Table(
-        columns("seq bigint, current_rowid string, filename string, content string, reason string")
-    ),
+    "outbox": Table(columns(_RECORD, "current_rowid string, command_seq bigint")),
+    "rejected_outbox": Table(columns(_RECORD, "current_rowid string, reason string")),
     "change_feed": Table(
-        columns("seq bigint, filename string, content string, current_rowid string, last_seq bigint, command_seq bigint"),
+        columns(_RECORD, "current_rowid string, last_seq bigint, command_seq bigint"),
         file_format="json",
     ),
+    "decoded_changes": Table(
+        columns("seq bigint, action string, target string, event_time timestamp_ntz, named array<string>")
+        | {f"key_{name}": COLUMN_TYPES[name] for d in DIMENSIONS for name in d.key_fields}
+        | {name: COLUMN_TYPES[name] for d in DIMENSIONS for name in d.value_fields}
+    ),
     "change_outcomes": Table(columns("seq bigint, action string, target string, outcome string, reached bigint")),
-    "rejected_changes": Table(columns("seq bigint, filename string, content string, reason string")),
+    "rejected_changes": Table(columns(_RECORD, "reason string")),
     "moved_details": Table(
         columns("isf_guid string, disf_guid string, dimension string, old_member_id bigint, new_member_id bigint")
     ),

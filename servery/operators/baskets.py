@@ -29,7 +29,8 @@ def frequent_pairs(entries: DataFrame, min_baskets: int, large_basket: int = LAR
     if large.isEmpty():
         return _count_pairs(sized, large_basket).where(f"together >= {min_baskets}")
 
-    aside = stage(top_per_group(large, ["item"], ["size DESC", "basket"], min_baskets - 1, "rank").select("basket", "item"))
+    largest = top_per_group(large, ["item"], ["size DESC", "basket"], min_baskets - 1, "rank")
+    aside = stage(largest.select("basket", "item"))
     proposed = stage(_count_pairs(sized.join(aside, ["basket", "item"], "left_anti"), large_basket))
     questions = union_all(
         lookup(proposed, aside.withColumnRenamed("item", own), own, "inner").selectExpr(
@@ -52,7 +53,8 @@ def _count_pairs(entries: DataFrame, tile_size: int) -> DataFrame:
     banded = entries.selectExpr("basket", "item", f"(size - 1) DIV {tile_size} + 1 AS bands").selectExpr(
         "basket", "item", "pmod(xxhash64(item), bands) AS band", "explode(sequence(0, bands - 1)) AS other_band"
     )
-    tiles = banded.groupBy("basket", *exprs("least(band, other_band) AS low", "greatest(band, other_band) AS high")).agg(
+    tile = exprs("basket", "least(band, other_band) AS low", "greatest(band, other_band) AS high")
+    tiles = banded.groupBy(*tile).agg(
         *exprs(
             "collect_list(item) FILTER (WHERE band <= other_band) AS low_items",
             "collect_list(item) FILTER (WHERE band >= other_band) AS high_items",

@@ -38,8 +38,9 @@ def roll_up_nested_sets(nodes: DataFrame) -> DataFrame:
             "getbit(low, bit) AS inside",
         )
     )
+    contained = {"met": ("sum", "inside"), "worth": ("sum", "IF(inside = 1, value, 0)")}
     totals = (
-        running(meetings, ["place"], ["high", "inside"], _BOUND_BLOCK, met=("sum", "inside"), worth=("sum", "IF(inside = 1, value, 0)"))
+        running(meetings, ["place"], ["high", "inside"], _BOUND_BLOCK, **contained)
         .where("inside = 0")
         .groupBy("id")
         .agg(

@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from servery.functions.sql import all_true, exprs
+from servery.operators.joins import lookup, lookup_null_safe
+from servery.sources.scratch import stage
 
 
 def find_orphans(uses: DataFrame, known: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -21,7 +23,28 @@ def find_duplicates(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.groupBy(*key).agg(*exprs("count(*) AS copies")).where("copies > 1")
 
 
+def find_reloads(rows: DataFrame, content: Sequence[str], key: str, loaded_at: str) -> DataFrame:
+    """The rows whose content was loaded before, with the first load's time and least key as `original`.
+
+    Reloads are rare, so a narrow pass over a hash of the content first singles out the suspects. Only
+    those are then compared by the content itself.
+    """
+    hashed = rows.selectExpr("*", f"xxhash64({', '.join(content)}) AS content_hash")
+    loads = hashed.groupBy("content_hash").agg(*exprs(f"min({loaded_at}) < max({loaded_at}) AS again"))
+    suspects = stage(lookup(hashed, loads.where("again"), "content_hash", "left_semi").drop("content_hash"))
+    originals = suspects.groupBy(*content).agg(*exprs(f"min(struct({loaded_at}, {key})) AS original"))
+    return lookup_null_safe(suspects, originals, content, "inner").where(f"{loaded_at} > original.{loaded_at}")
+
+
 def find_violations(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     """One row per input row and `rule` that it breaks. As in SQL, a rule that yields null passes."""
-    broken = all_true({name: f"NOT ({condition})" for name, condition in rules.items()})
-    return rows.selectExpr("*", f"explode({broken}) AS rule")
+    return rows.selectExpr("*", f"explode({_broken(rules)}) AS rule")
+
+
+def keep_passing(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
+    """The rows that `find_violations` does not list."""
+    return rows.where(f"array_size({_broken(rules)}) = 0")
+
+
+def _broken(rules: Mapping[str, str]) -> str:
+    return all_true({name: f"NOT ({condition})" for name, condition in rules.items()})

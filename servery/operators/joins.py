@@ -1,10 +1,10 @@
 """Joins that stay even when many rows share one key, and small set operations.
 
 Adaptive execution splits an oversized join partition, but only if both sides come straight from a
-shuffle. A side that was just aggregated or ranked by the join key keeps its partitioning instead,
-and the hot key then lands in a single task. The lookups here compare keys in a form that no
-earlier step is partitioned by, so the join gets shuffles of its own and can be split. Spark still
-broadcasts a side that it finds small enough; nothing is forced.
+shuffle and no later step relies on the join's partitioning. Next to an aggregate, window or second
+join on the same key, the hot key therefore lands in a single task. The lookups here compare keys in
+a form that those steps do not use, so the join gets shuffles of its own and can be split. Spark
+still broadcasts a side that it finds small enough; nothing is forced.
 """
 
 from collections.abc import Iterable, Sequence
@@ -14,10 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def same_id(rows: DataFrame, key: str, other: str) -> str:
+    """Equality of two integers, in a form of its own for each join that adds columns to `rows`."""
+    mask = len(rows.columns)
+    return f"({key} ^ {mask}) = ({other} ^ {mask})"
+
+
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join on one integer id; null matches nothing."""
     other = table.withColumnRenamed(key, "_id")
-    return rows.join(other, F.expr(f"~{key} = ~_id"), how).drop("_id")
+    return rows.join(other, F.expr(same_id(rows, key, "_id")), how).drop("_id")
 
 
 def lookup_null_safe(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -30,7 +36,8 @@ def lookup_null_safe(rows: DataFrame, table: DataFrame, keys: Sequence[str], how
 def with_child_count(owners: DataFrame, children: DataFrame, key: str, name: str, sql_type: str = "int") -> DataFrame:
     """Add how many rows of `children` hold each row's integer id, 0 if none."""
     counts = children.groupBy(key).agg(F.expr("count(*) AS _children"))
-    return lookup(owners, counts, key).selectExpr(*owners.columns, f"CAST(coalesce(_children, 0) AS {sql_type}) AS {name}")
+    count = f"CAST(coalesce(_children, 0) AS {sql_type}) AS {name}"
+    return lookup(owners, counts, key).selectExpr(*owners.columns, count)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -55,7 +55,8 @@ def running(
         kind, value = aggregates[name]
         if kind != "last":
             return compute(name, over="")
-        return f"{'min_by' if descending else 'max_by'}({value}, IF(({value}) IS NULL, NULL, struct({', '.join(order)})))"
+        position = f"IF(({value}) IS NULL, NULL, struct({', '.join(order)}))"
+        return f"{'min_by' if descending else 'max_by'}({value}, {position})"
 
     if keys and is_small(rows):
         return rows.selectExpr("*", *(f"{compute(name, earlier_rows(keys, order))} AS {name}" for name in aggregates))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from servery.functions.calendar import BEGINNING, OPEN_END, seconds_between
 from servery.functions.sql import exprs, literal
-from servery.operators.joins import union_all
+from servery.operators.joins import lookup_null_safe, same_id, union_all
 from servery.operators.ordering import SEQ_BLOCK, running, top_per_group
 from servery.operators.sizing import is_small
 from servery.sources.scratch import stage
@@ -48,12 +48,14 @@ def join_valid_at(
     of its key. That is cheapest until a key has very many. If one has more than `long_history`, its
     time line is cut into slices that join the key, and a row meets only the periods of its own slice.
     Pass None to skip that check where a key has a single period by design.
+
+    The first of the `keys` must be an integer.
     """
     start, end = bounds
     if long_history is not None and not is_small(periods):
         rows, periods, keys = _slice_long_histories(rows, periods, keys, at, bounds, long_history)
     aliases = {key: f"_period_{key}" for key in keys}
-    condition = [f"{key} = {alias}" for key, alias in aliases.items()]
+    condition = [same_id(rows, keys[0], aliases[keys[0]]), *(f"{key} = {aliases[key]}" for key in keys[1:])]
     condition += [f"{start} <= {at}", f"{at} {'<=' if end_inclusive else '<'} {end}"]
     joined = rows.join(periods.withColumnsRenamed(aliases), F.expr(" AND ".join(condition)), how)
     return joined.drop("_slice", *aliases.values())
@@ -79,11 +81,9 @@ def _slice_long_histories(
     if grids.isEmpty():
         return rows, periods, keys
     grids = stage(grids)
-    sliced_rows = rows.join(grids, list(keys), "left").selectExpr(*rows.columns, f"{slice_of(at)} AS _slice")
-    sliced_periods = (
-        periods.where(f"{start} <= {end}")
-        .join(grids, list(keys), "left")
-        .selectExpr(*periods.columns, f"explode(sequence({slice_of(start)}, {slice_of(end)})) AS _slice")
+    sliced_rows = lookup_null_safe(rows, grids, keys).selectExpr(*rows.columns, f"{slice_of(at)} AS _slice")
+    sliced_periods = lookup_null_safe(periods.where(f"{start} <= {end}"), grids, keys).selectExpr(
+        *periods.columns, f"explode(sequence({slice_of(start)}, {slice_of(end)})) AS _slice"
     )
     return sliced_rows, sliced_periods, [*keys, "_slice"]
 

@@ -4,14 +4,9 @@ Some rules are true recurrences: whether an event applies depends on which earli
 partitions and sorts state and events by key, and a small Python step walks through each key.
 """
 
-import sys
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import groupby, islice
-from operator import itemgetter
-from typing import Protocol
+from collections.abc import Callable, Sequence
+from functools import partial
 
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
@@ -19,22 +14,12 @@ from pyspark.sql.types import StructField, StructType
 from servery.functions.sql import exprs
 from servery.operators.joins import lookup_null_safe, union_all
 from servery.operators.ordering import SEQ_BLOCK, highest, running
+from servery.operators.replay_task import Machine, walk_partition
 from servery.operators.sizing import is_small
 from servery.sources.scratch import stage
 
 # The most events of one key that a task is given.
 WAVE_SIZE = 250_000
-_ROWS_PER_BATCH = 10_000
-
-
-class Machine(Protocol):
-    """The state of one key, built from its state rows."""
-
-    def apply(self, event: dict) -> dict:
-        """Change the state as the event demands and return a verdict on the event."""
-
-    def rows(self) -> Iterable[dict]:
-        """The state rows as they stand now."""
 
 
 def replay(
@@ -71,11 +56,6 @@ def replay(
     return state, union_all(verdicts)
 
 
-def ship_with_tasks(module_name: str) -> None:
-    """Send a module's code along with the tasks that use it, so executors need not have it installed."""
-    cloudpickle.register_pickle_by_value(sys.modules[module_name])
-
-
 def _waves(events: DataFrame, keys: Sequence[str], size: int) -> list[DataFrame]:
     busiest = highest(events.groupBy(*keys).count(), "`count`")
     if busiest <= size:
@@ -89,26 +69,9 @@ def _fold(
 ) -> tuple[DataFrame, DataFrame]:
     state_type = StructType([StructField(field.name, field.dataType) for field in state.schema])
     schema = StructType().add("state", state_type).add("verdict", StructType.fromDDL(verdict_schema))
-    arrow_schema = to_arrow_schema(schema)
-
-    def replay_keys(rows: Iterator[dict]) -> Iterator[dict]:
-        for _, group in groupby(rows, itemgetter("key")):
-            stored, current = [], None
-            for row in group:
-                if row["event"] is None:
-                    stored.append(row["state"])
-                    continue
-                current = current or machine(stored)
-                yield {"verdict": current.apply(row["event"])}
-            yield from ({"state": row} for row in (current.rows() if current else stored))
-
-    def replay_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = replay_keys(row for batch in batches for row in batch.to_pylist())
-        while chunk := list(islice(results, _ROWS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
-
     key = f"struct({', '.join(keys)}) AS key"
     rows = union_all([state.selectExpr(key, "struct(*) AS state"), events.selectExpr(key, "struct(*) AS event")])
-    result = stage(rows.repartition("key").sortWithinPartitions("key", "event.seq").mapInArrow(replay_partition, schema))
+    in_order = rows.repartition("key").sortWithinPartitions("key", "event.seq")
+    result = stage(in_order.mapInArrow(partial(walk_partition, machine, to_arrow_schema(schema)), schema))
     state_after, verdicts = (result.where(f"{part} IS NOT NULL").selectExpr(f"{part}.*") for part in schema.names)
     return state_after, verdicts

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from servery.catalog.rules import stored_violations
 from servery.catalog.views import classified_items
+from servery.concurrency import map_concurrently
 from servery.functions.calendar import as_text, seconds_between
 from servery.functions.sql import all_true, exprs, first_true, literals, money
 from servery.model.dimensions import CATEGORIES, CUSTOM_ITEMS, DIMENSIONS, ITEMS
 from servery.model.members import PAYMENT_METHODS
 from servery.model.references import CATALOG_KEYS
 from servery.model.tables import LINE_COLUMNS, PAYMENT_COLUMNS
-from servery.operators.integrity import find_duplicates, find_orphans
+from servery.operators.integrity import find_duplicates, find_orphans, find_reloads
 from servery.operators.joins import lookup_null_safe, union_all
 from servery.operators.ordering import running, top_per_group
 from servery.operators.periods import DAY_BLOCK, IS_OPEN
@@ -32,6 +33,14 @@ _CATALOG_REFERENCES = {
     "catalog_lists.sel_ids": ("selgs_sels", "sel_id", "selections"),
 }
 
+_WAREHOUSE_KEYS = (
+    ("dim_sessions", ("dim_sessions_id",)),
+    ("dim_sessions", ("session_guid",)),
+    ("item_sales_fact", ("isf_guid",)),
+    ("detailed_item_sales_fact", ("disf_guid",)),
+    ("payment_fact", ("pf_guid",)),
+)
+
 _VISIT_KEYS = ("dim_sessions_id", "dim_employees_id", "dim_customers_id")
 # For each table with foreign keys: the source it is reported under, and the keys that are its own.
 _WAREHOUSE_REFERENCES = {
@@ -62,11 +71,12 @@ def find_fact_orphans(spark: SparkSession, location: str) -> DataFrame:
     uses = []
     for table, (source, keys) in _WAREHOUSE_REFERENCES.items():
         pairs = ", ".join(f"'{key}', bigint({key})" for key in keys)
-        uses.append(tables[table].selectExpr(f"'{source}' AS source", f"stack({len(keys)}, {pairs}) AS (column_name, id)"))
-    known = [
-        *(tables[d.versions_table].selectExpr(f"'{d.foreign_key}' AS column_name", "member_id AS id") for d in DIMENSIONS),
-        tables["dim_sessions"].selectExpr("'dim_sessions_id' AS column_name", "dim_sessions_id AS id"),
-    ]
+        stacked = f"stack({len(keys)}, {pairs}) AS (column_name, id)"
+        uses.append(tables[table].selectExpr(f"'{source}' AS source", stacked))
+    known = [tables["dim_sessions"].selectExpr("'dim_sessions_id' AS column_name", "dim_sessions_id AS id")]
+    for dimension in DIMENSIONS:
+        versions = tables[dimension.versions_table]
+        known.append(versions.selectExpr(f"'{dimension.foreign_key}' AS column_name", "member_id AS id"))
     known_method = f"column_name = 'dim_payment_methods_id' AND id IN ({literals(PAYMENT_METHODS)})"
     orphans = find_orphans(union_all(uses).where(f"NOT ({known_method})"), union_all(known), ["column_name", "id"])
     return orphans.selectExpr("source", "column_name", "id AS missing_id", "uses")
@@ -82,28 +92,20 @@ def find_double_loaded_facts(spark: SparkSession, location: str) -> DataFrame:
         ("line", "item_sales_fact", LINE_COLUMNS, "isf_guid", AMOUNT),
         ("payment", "payment_fact", PAYMENT_COLUMNS, "pf_guid", "price_paid"),
     )
-    findings = []
-    for source, table, columns, guid, amount in kinds:
+
+    def reloads(kind: tuple) -> DataFrame:
+        source, table, columns, guid, amount = kind
         content = [column for column in columns if column not in (guid, "load_timestamp")]
-        reloaded = (
-            tables[table]
-            .groupBy(*content)
-            .agg(*exprs(f"min(struct(load_timestamp, {guid})) AS original", "max(load_timestamp) AS last_load"))
-            .where("last_load > original.load_timestamp")
-        )
-        findings.append(
-            lookup_null_safe(tables[table], reloaded, content, "inner")
-            .where("load_timestamp > original.load_timestamp")
-            .selectExpr(
-                f"'{source}' AS source",
-                f"{guid} AS fact_guid",
-                f"original.{guid} AS original_guid",
-                "dim_sessions_id",
-                f"{seconds_between('original.load_timestamp', 'load_timestamp')} AS delay_seconds",
-                f"{money(amount)} AS amount",
-            )
+        return find_reloads(tables[table].selectExpr(*columns), content, guid, "load_timestamp").selectExpr(
+            f"'{source}' AS source",
+            f"{guid} AS fact_guid",
+            f"original.{guid} AS original_guid",
+            "dim_sessions_id",
+            f"{seconds_between('original.load_timestamp', 'load_timestamp')} AS delay_seconds",
+            f"{money(amount)} AS amount",
         )
-    return union_all(findings)
+
+    return union_all(map_concurrently(spark, reloads, kinds))
 
 
 def audit_dimension_history(spark: SparkSession, location: str) -> DataFrame:
@@ -116,7 +118,8 @@ def audit_dimension_history(spark: SparkSession, location: str) -> DataFrame:
         .agg(*exprs("min(member_id) < max(member_id) AS is_shared"))
         .where("is_shared")
     )
-    chained = running(versions, ["dimension", "chain"], ["from_date", "member_id"], DAY_BLOCK, reach=("max", "end_date"))
+    order = ["from_date", "member_id"]
+    chained = running(versions, ["dimension", "chain"], order, DAY_BLOCK, reach=("max", "end_date"))
     findings = {
         "empty": "end_date <= from_date",
         "overlap": "from_date < reach",
@@ -134,22 +137,23 @@ def reconcile_catalog_with_warehouse(spark: SparkSession, location: str) -> Data
     texts = ("description", "name", "price_name", "subtitle")
     described = "struct(allergenes, " + ", ".join(f"coalesce({text}, '') AS {text}" for text in texts) + ")"
 
-    sellable = classified_items(tables).where("item_class IN ('regular', 'bundle')").join(tables["item_prices"], "item_id")
+    sellable = classified_items(tables).where("item_class IN ('regular', 'bundle')")
+    wanted = sellable.join(tables["item_prices"], "item_id").selectExpr("item_id", "price", f"{described} AS wanted")
     live = tables[ITEMS.versions_table].where(f"member_id >= 0 AND {IS_OPEN}").dropna(subset=list(ITEMS.natural_key))
     newest = top_per_group(live, ITEMS.natural_key, ["member_id DESC", "from_date DESC"], 1, "rank")
-    pairs = sellable.selectExpr("item_id", "price", f"{described} AS wanted").join(
-        newest.selectExpr("original_item_id AS item_id", "price", f"{described} AS held", "member_id"),
-        ["item_id", "price"],
-        "full",
-    )
+    held = newest.selectExpr("original_item_id AS item_id", "price", f"{described} AS held", "member_id")
+
+    pairs = wanted.join(held, ["item_id", "price"], "full")
     finding = first_true({"missing": "held IS NULL", "surplus": "wanted IS NULL", "changed": "wanted <> held"})
-    differing = all_true({column: f"wanted.{column} <> held.{column}" for column in ("allergenes", *texts)})
-    findings = pairs.selectExpr("item_id", "price", f"{finding} AS finding", f"{differing} AS differing", "member_id")
-    return findings.where("finding IS NOT NULL")
+    differing = all_true({name: f"wanted.{name} IS DISTINCT FROM held.{name}" for name in ("allergenes", *texts)})
+    findings = pairs.selectExpr("*", f"{finding} AS finding").where("finding IS NOT NULL")
+    return findings.selectExpr(
+        "item_id", "price", "finding", f"IF(finding = 'changed', {differing}, array()) AS differing", "member_id"
+    )
 
 
 def check_stored_constraints(spark: SparkSession, location: str) -> DataFrame:
-    """Stored catalogue rows that break a length, code, pattern or range rule that edits must keep."""
+    """Catalogue and dimension rows that break a not-null, length, code, pattern or range rule."""
     return stored_violations(open_tables(spark, location))
 
 
@@ -159,20 +163,14 @@ def find_duplicate_keys(spark: SparkSession, location: str) -> DataFrame:
     For a dimension that includes the natural key among its open versions.
     """
     tables = open_tables(spark, location)
-    checks = [
-        *((name, tables[name], key) for name, key in CATALOG_KEYS.items()),
-        *((d.versions_table, tables[d.versions_table], ("member_id", "from_date")) for d in DIMENSIONS),
-        *((d.versions_table, tables[d.versions_table].where(f"member_id >= 0 AND {IS_OPEN}"), d.natural_key) for d in DIMENSIONS),
-        ("dim_sessions", tables["dim_sessions"], ("dim_sessions_id",)),
-        ("dim_sessions", tables["dim_sessions"], ("session_guid",)),
-        ("item_sales_fact", tables["item_sales_fact"], ("isf_guid",)),
-        ("detailed_item_sales_fact", tables["detailed_item_sales_fact"], ("disf_guid",)),
-        ("payment_fact", tables["payment_fact"], ("pf_guid",)),
-    ]
-    keys = union_all(
-        rows.dropna(subset=list(key)).selectExpr(
-            f"'{name}' AS table_name", f"'{'/'.join(key)}' AS key_name", f"concat_ws('/', {', '.join(key)}) AS key_value"
-        )
-        for name, rows, key in checks
-    )
-    return find_duplicates(keys, keys.columns)
+
+    def key_values(table: str, key: tuple[str, ...], among: str = "true") -> DataFrame:
+        rows = tables[table].where(among).dropna(subset=list(key))
+        value = f"concat_ws('/', {', '.join(key)}) AS key_value"
+        return rows.selectExpr(f"'{table}' AS table_name", f"'{'/'.join(key)}' AS key_name", value)
+
+    keys = [key_values(table, key) for table, key in (*CATALOG_KEYS.items(), *_WAREHOUSE_KEYS)]
+    for dimension in DIMENSIONS:
+        keys.append(key_values(dimension.versions_table, ("member_id", "from_date")))
+        keys.append(key_values(dimension.versions_table, dimension.natural_key, f"member_id >= 0 AND {IS_OPEN}"))
+    return find_duplicates(union_all(keys), ["table_name", "key_name", "key_value"])

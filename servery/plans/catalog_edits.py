@@ -7,35 +7,35 @@ events together. `last_seq` in a result is the last accepted command on the row.
 from pyspark.sql import DataFrame, SparkSession
 
 from servery.catalog import families
-from servery.catalog.edits import apply_edits
+from servery.catalog.edits import apply_edits, screen_commands
 from servery.catalog.families import Family
 from servery.catalog.families.items import target_of
 from servery.catalog.purge import purge
-from servery.catalog.rules import command_violations
 from servery.catalog.views import PERSON_COLUMNS, placed_categories
 from servery.functions.events import leaf_texts, read_envelope
+from servery.functions.sql import literals
 from servery.operators.joins import union_all, with_child_count
 from servery.sources.export import Export
 from servery.sources.store import Store
 
 
-def check_edit_constraints(spark: SparkSession, location: str) -> DataFrame:
-    """The rules that each command breaks, by parameter. Commands that are not listed pass."""
-    return command_violations(Export(spark, location).dataset("edit_commands"))
+def check_edit_constraints(spark: SparkSession, location: str, store_dir: str | None = None) -> DataFrame:
+    """Separate the commands that keep the column rules from those that do not. Returns each broken rule."""
+    return screen_commands(Store(spark, store_dir, export=location), _commands(spark, location))
 
 
 def apply_edit_commands(spark: SparkSession, location: str, store_dir: str | None = None) -> DataFrame:
     """Apply all families side by side, and report each command's outcome and number of events."""
     store = Store(spark, store_dir, export=location)
-    apply_edits(store, Export(spark, location).dataset("edit_commands"))
-    return command_report(store)
+    apply_edits(store, _commands(spark, location))
+    return _command_report(store)
 
 
 def replay_edit_commands(spark: SparkSession, location: str, store_dir: str | None = None) -> DataFrame:
     """Like `apply_edit_commands`, but every command sees all earlier ones, whatever their family."""
     store = Store(spark, store_dir, export=location)
-    apply_edits(store, Export(spark, location).dataset("edit_commands"), in_call_order=True)
-    return command_report(store)
+    apply_edits(store, _commands(spark, location), in_call_order=True)
+    return _command_report(store)
 
 
 def manage_customers(spark: SparkSession, location: str, store_dir: str | None = None) -> DataFrame:
@@ -48,7 +48,8 @@ def manage_customers(spark: SparkSession, location: str, store_dir: str | None =
 def manage_employees(spark: SparkSession, location: str, store_dir: str | None = None) -> DataFrame:
     """Insert, update and delete employees, checking their jobs and managers. Returns the employees."""
     store = _edit(spark, location, store_dir, families.EMPLOYEES)
-    employees = store["persons"].where("ptype = 'E'").join(store["jobs"].select("job_id", "job_title"), "job_id", "left")
+    titles = store["jobs"].select("job_id", "job_title")
+    employees = store["persons"].where("ptype = 'E'").join(titles, "job_id", "left")
     details = ("manager_id", "job_id", "job_title", "social_sec_num", "warnings", "salary")
     return employees.selectExpr("pers_id", *PERSON_COLUMNS, *details, "last_seq")
 
@@ -83,7 +84,7 @@ def manage_items(spark: SparkSession, location: str, store_dir: str | None = Non
 def assign_item_categories(spark: SparkSession, location: str, store_dir: str | None = None) -> DataFrame:
     """Put items into categories or take them out. Returns the events that the moves emit."""
     store = _edit(spark, location, store_dir, families.ITEM_CATEGORIES)
-    moves = store["command_outcomes"].where(store["command_outcomes"].op.isin(*families.ITEM_CATEGORIES.actions))
+    moves = store["command_outcomes"].where(f"op IN ({literals(families.ITEM_CATEGORIES.actions)})")
     events = store.written("outbox").selectExpr("command_seq AS seq", f"{read_envelope('content')} AS event")
     return (
         events.join(moves, "seq", "left_semi")
@@ -117,10 +118,10 @@ def manage_extra_items(spark: SparkSession, location: str, store_dir: str | None
 
 def manage_selections(spark: SparkSession, location: str, store_dir: str | None = None) -> DataFrame:
     """Edit selection groups and selections. `links` counts each one's links that were sound and still stand."""
-    linkable = Store(spark, store_dir, export=location)["selections"]
+    selections_before = Store(spark, store_dir, export=location)["selections"]
     store = _edit(spark, location, store_dir, families.SELECTION_GROUPS, families.SELECTIONS)
     groups, selections = store["selection_groups"], store["selections"]
-    links = store["selgs_sels"].join(linkable, "sel_id", "left_semi")
+    links = store["selgs_sels"].join(selections_before, "sel_id", "left_semi")
     entries = union_all(
         with_child_count(rows, links, key, "links", "bigint").selectExpr("*", f"'{kind}' AS kind", f"{key} AS entry_id")
         for kind, rows, key in (("selection_group", groups, "selg_id"), ("selection", selections, "sel_id"))
@@ -153,7 +154,7 @@ def cascade_deletes(spark: SparkSession, location: str, store_dir: str | None =
     Commits the catalogue that is left, and returns each dependent row with the `effect` on it.
     """
     store = Store(spark, store_dir, export=location)
-    commands = Export(spark, location).dataset("edit_commands")
+    commands = _commands(spark, location)
     purged = (families.MENUS, families.CATEGORIES, families.ITEMS, families.SELECTION_GROUPS, families.SELECTIONS)
     doomed = {}
     for family in purged:
@@ -169,17 +170,23 @@ def cascade_deletes(spark: SparkSession, location: str, store_dir: str | None =
         "items": ("item_id AS owner_id", "cat_id AS other_id"),
         "nested_categories": ("cat_id AS owner_id", "menu_id AS other_id"),
     }
-    affected = union_all(marked[child].selectExpr(f"'{child}' AS child", *ids, "effect") for child, ids in shown.items())
+    affected = union_all(
+        marked[child].selectExpr(f"'{child}' AS child", *columns, "effect") for child, columns in shown.items()
+    )
     return affected.where("effect IS NOT NULL").selectExpr("child", "owner_id", "other_id", "price", "effect")
 
 
-def command_report(store: Store) -> DataFrame:
+def _command_report(store: Store) -> DataFrame:
     """Every command that the store has seen, with its outcome and the events it has in the outbox."""
     emitted = store.written("outbox").selectExpr("command_seq AS seq")
     return with_child_count(store["command_outcomes"], emitted, "seq", "events", "bigint")
 
 
+def _commands(spark: SparkSession, location: str) -> DataFrame:
+    return Export(spark, location).dataset("edit_commands")
+
+
 def _edit(spark: SparkSession, location: str, store_dir: str | None, *only: Family) -> Store:
     store = Store(spark, store_dir, export=location)
-    apply_edits(store, Export(spark, location).dataset("edit_commands"), only)
+    apply_edits(store, _commands(spark, location), only)
     return store

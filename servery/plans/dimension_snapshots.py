@@ -33,7 +33,8 @@ def current_items(spark: SparkSession, location: str, instant: datetime = INSTAN
 
 def current_categories(spark: SparkSession, location: str, instant: datetime = INSTANT) -> DataFrame:
     """Categories, with the natural id of their menu."""
-    return _valid(spark, location, instant, CATEGORIES).selectExpr(*_VERSION, "original_cat_id", *CATEGORIES.value_fields)
+    versions = _valid(spark, location, instant, CATEGORIES)
+    return versions.selectExpr(*_VERSION, "original_cat_id", *CATEGORIES.value_fields)
 
 
 def current_menus(spark: SparkSession, location: str, instant: datetime = INSTANT) -> DataFrame:

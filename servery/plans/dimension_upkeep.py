@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from servery.functions.calendar import FACT_MINUTE, as_text
-from servery.functions.sql import exprs, literals
+from servery.functions.sql import exprs
 from servery.model.dimensions import (
     CATEGORIES,
     CUSTOM_ITEMS,
@@ -42,20 +42,19 @@ def install_warehouse(spark: SparkSession, location: str, store_dir: str | None
     """Write all dimensions, adding what reserved members they lack. Returns every member with its label."""
     store = Store(spark, store_dir, export=location)
     added = install(store)
-    listings = {
-        **{d.versions_table: (d.name, "member_id", d.label, "from_date") for d in DIMENSIONS},
-        "dim_sessions": ("DIM_SESSIONS", "dim_sessions_id", "session_guid", None),
-        "dim_payment_methods": ("DIM_PAYMENT_METHODS", "dim_payment_methods_id", "payment_method", None),
-    }
-    versioned, single = [], []
-    for table, (name, key, label, since) in listings.items():
-        new_keys = [member for added_to, member in added if added_to == table]
-        was_added = f"{key} IN ({literals(new_keys)})" if new_keys else "false"
-        columns = [f"'{name}' AS dimension", f"bigint({key}) AS member_id", f"{label} AS label", f"{was_added} AS added"]
-        (versioned if since else single).append(store[table].selectExpr(*columns, since or "1L AS versions"))
-    latest = union_all(versioned).groupBy("dimension", "member_id", "added")
-    listed = union_all([latest.agg(*exprs("max_by(label, from_date) AS label", "count(*) AS versions")), *single])
-    return listed.selectExpr("dimension", "member_id", "label", "versions", "added")
+    labelled = union_all(
+        store[d.versions_table].selectExpr(f"'{d.name}' AS dimension", "member_id", f"{d.label} AS label", "from_date")
+        for d in DIMENSIONS
+    )
+    versioned = labelled.groupBy("dimension", "member_id").agg(
+        *exprs("max_by(label, from_date) AS label", "count(*) AS versions")
+    )
+    unversioned = [
+        store[table].selectExpr(f"'{table.upper()}'", f"{table}_id", label, "1L").toDF(*versioned.columns)
+        for table, label in (("dim_sessions", "session_guid"), ("dim_payment_methods", "payment_method"))
+    ]
+    was_added = " OR ".join(f"(dimension = '{name}' AND member_id = {key})" for name, key in sorted(added))
+    return union_all([versioned, *unversioned]).selectExpr("*", f"{was_added or 'false'} AS added")
 
 
 def backdate_history(
@@ -66,7 +65,8 @@ def backdate_history(
     versions = backdate(store, start).select("dimension", "member_id", "old_from_date", "from_date", "end_date")
     moved = versions.where(f"dimension = '{ITEMS.name}' AND from_date < old_from_date")
     sales = store["item_sales_fact"].selectExpr("prod_items_id AS member_id", f"{FACT_MINUTE} AS sold_at")
-    gained = join_valid_at(sales, moved, ["member_id"], "sold_at", bounds=("from_date", "old_from_date"), long_history=None)
+    added_period = ("from_date", "old_from_date")
+    gained = join_valid_at(sales, moved, ["member_id"], "sold_at", bounds=added_period, long_history=None)
     version = ["dimension", "member_id", "old_from_date"]
     return versions.join(gained.groupBy(*version).count(), version, "left").selectExpr(
         "dimension", "member_id", *as_text("old_from_date"), *_VALIDITY, "coalesce(`count`, 0) AS lines_gained"
@@ -151,7 +151,9 @@ def waiting_change_files(store: Store) -> DataFrame:
     return read_files(store.spark, CHANGE_FILES, inbox)
 
 
-def _maintain(spark: SparkSession, location: str, store_dir: str | None, dimension: Dimension, *flags: str) -> DataFrame:
+def _maintain(
+    spark: SparkSession, location: str, store_dir: str | None, dimension: Dimension, *flags: str
+) -> DataFrame:
     store = Store(spark, store_dir, export=location)
     apply_feed(store, store["change_feed"], [dimension], move_facts=False)
     others = [field for field in dimension.value_fields if field not in dimension.natural_key]

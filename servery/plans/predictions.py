@@ -2,163 +2,26 @@
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from servery.functions.calendar import FACT_DAY, MINUTES_PER_DAY
-from servery.functions.sql import exprs, literal
-from servery.model.members import SELF_SERVICE
-from servery.operators.joins import lookup, union_all
-from servery.operators.ordering import number_rows, top_per_group
-from servery.sources.scratch import stage
+from servery.learning import demand, expiry, recommendations
 from servery.sources.store import open_tables
 
 FORECAST_START = date(2024, 6, 3)
 CUT_OFF = date(2024, 2, 1)
 
-# The forecast blends an item's average over these numbers of weeks, with weights that are learned
-# by forecasting from several earlier starting points.
-_SPANS = (1, 4, 13, 52)
-_BACKTESTS = 3
-
-# A customer is summed up by a few favourite items, and an item by the favourites most common among its guests.
-_FAVOURITES = 3
-_NEIGHBOURS = 20
-
 
 def forecast_item_demand(spark: SparkSession, location: str, start: date = FORECAST_START, weeks: int = 4) -> DataFrame:
-    """Forecast each item's order lines for the weeks from `start`, beside the actual numbers.
-
-    One linear model, shared by all items, predicts ln(1 + lines) from the item's recent averages on
-    that scale and from how long it has not sold.
-    """
-    week = f"int(floor(datediff({FACT_DAY}, {literal(start)}) / 7)) AS week"
-    lines = open_tables(spark, location)["item_sales_fact"].where("prod_items_id >= 0")
-    weekly = lines.groupBy(*exprs("prod_items_id", week)).agg(*exprs("count(*) AS lines")).where(f"week < {weeks}")
-    examples = stage(_demand_examples(weekly, weeks)).withColumn("features", array_to_vector(F.col("signals")))
-
-    backtests, present = examples.where("origin < 0"), examples.where("origin = 0")
-    if backtests.isEmpty():
-        predicted = present.selectExpr("*", "signals[1] AS prediction")
-    else:
-        predicted = LinearRegression(regParam=1e-3).fit(backtests).transform(present)
-    return predicted.selectExpr("*", "posexplode(actuals) AS (week, actual_lines)").selectExpr(
-        "prod_items_id",
-        f"date_add({literal(start)}, 7 * week) AS week_start",
-        "actual_lines",
-        "round(greatest(expm1(prediction), 0), 6) AS forecast_lines",
-    )
+    """Forecast each item's order lines for the weeks from `start`, for purchasing and kitchen planning."""
+    return demand.forecast(open_tables(spark, location)["item_sales_fact"], start, weeks)
 
 
 def predict_session_expiry(spark: SparkSession, location: str, cut_off: date = CUT_OFF) -> DataFrame:
-    """The risk that a session expires unpaid, as it can be judged at its first order, beside the truth.
-
-    A logistic regression on the time of day, the weekday, self-service and whether the guest is
-    known. These are all categories, so it is trained on counts per combination and not on sessions.
-    """
+    """The risk that a session expires unpaid, as it can be judged at its first order."""
     tables = open_tables(spark, location)
-    minute = f"dim_date_id * {MINUTES_PER_DAY} + dim_time_id"
-    flags = {"self_service": f"dim_employees_id = {SELF_SERVICE}", "anonymous": "dim_customers_id < 0"}
-    first_orders = (
-        tables["item_sales_fact"]
-        .groupBy("dim_sessions_id")
-        .agg(*exprs(*(f"min({minute}) FILTER (WHERE {test}) <=> min({minute}) AS {name}" for name, test in flags.items())))
-    )
-    sessions = tables["dim_sessions"].where("dim_sessions_id >= 0 AND session_status IN ('P', 'E')")
-    sessions = stage(
-        sessions.join(first_orders, "dim_sessions_id").selectExpr(
-            "dim_sessions_id",
-            f"date(session_start) < {literal(cut_off)} AS is_past",
-            "session_status = 'E' AS expired",
-            "hour(session_start) * 2 + minute(session_start) DIV 30 AS half_hour",
-            "weekday(session_start) AS weekday",
-            "2 * int(self_service) + int(anonymous) AS service",
-        )
-    )
-    categories = {"half_hour": 48, "weekday": 7, "service": 4}
-    indicators = ", ".join(f"double({name} = {value})" for name, size in categories.items() for value in range(size))
-    cells = sessions.groupBy("is_past", "expired", *categories).agg(*exprs("count(*) AS weight"))
-    cells = stage(cells).withColumns({"features": array_to_vector(F.expr(f"array({indicators})")), "label": F.expr("double(expired)")})
-
-    past, future = cells.where("is_past"), cells.where("NOT is_past").select(*categories, "features")
-    expired_share = past.selectExpr("sum(label * weight) / sum(weight)").collect()[0][0] or 0.0
-    if 0 < expired_share < 1:
-        scored = LogisticRegression(weightCol="weight", regParam=2e-3, tol=1e-4).fit(past).transform(future)
-        risks = scored.withColumn("risk", F.round(vector_to_array(F.col("probability"))[1], 6))
-    else:
-        risks = future.withColumn("risk", F.lit(expired_share))
-    risks = risks.select(*categories, "risk").distinct()
-    return sessions.where("NOT is_past").join(risks, list(categories)).select("dim_sessions_id", "expired", "risk")
+    return expiry.score_sessions(tables["dim_sessions"], tables["item_sales_fact"], cut_off)
 
 
 def recommend_items(spark: SparkSession, location: str, cut_off: date = CUT_OFF, count: int = 5) -> DataFrame:
-    """For each known customer, items that they have not ordered yet; `hit` tells whether they did later.
-
-    Each item a customer has ordered votes for the favourites of its other guests. Where that gives
-    too few, the best sellers that the customer lacks fill the list. Neither step pairs every
-    customer with every item, or every item with every other.
-    """
-    lines = open_tables(spark, location)["item_sales_fact"].where(
-        "quantity_sold > 0 AND dim_customers_id >= 0 AND prod_items_id >= 0"
-    )
-    is_past = f"{FACT_DAY} < {literal(cut_off)}"
-    orders = stage(
-        lines.groupBy(*exprs("dim_customers_id AS customer", "prod_items_id AS item")).agg(
-            *exprs(f"count_if({is_past}) AS lines", f"bool_or(NOT ({is_past})) AS hit")
-        )
-    )
-    known = orders.where("lines > 0")
-    per_item = known.groupBy("item").agg(*exprs("sum(lines) AS sold", "count(*) AS guests"))
-    best_sellers = number_rows(per_item, ["-sold", "item"], "place")
-
-    votes = lookup(known, _item_neighbours(known, best_sellers), "item", "inner")
-    # Among the first `known + count` best sellers, at least `count` are new to the customer.
-    places = known.groupBy("customer").count().selectExpr("customer", f"explode(sequence(1, `count` + {count})) AS place")
-    candidates = (
-        union_all([votes.selectExpr("customer", "favourite AS item", "affinity"), places.join(best_sellers, "place")])
-        .groupBy("customer", "item")
-        .agg(*exprs("sum(affinity) AS score", "min(place) AS place"))
-        .join(orders, ["customer", "item"], "left")
-        .where("coalesce(lines, 0) = 0")
-    )
-    ranked = top_per_group(candidates, ["customer"], ["score DESC", "place NULLS LAST", "item"], count, "item_rank")
-    return ranked.selectExpr("customer AS dim_customers_id", "item_rank", "item AS prod_items_id", "hit <=> true AS hit")
-
-
-def _demand_examples(weekly: DataFrame, weeks: int) -> DataFrame:
-    """For each item and starting point (`origin`): what was known then, and the weeks that followed."""
-    relative = weekly.selectExpr("*", f"explode(sequence({-weeks * _BACKTESTS}, 0, {weeks})) AS origin").selectExpr(
-        "prod_items_id", "origin", "week - origin AS week", "lines", "log1p(lines) AS level"
-    )
-    averages = [f"try_divide(sum(IF(week BETWEEN -{span} AND -1, level, 0)), least({span}, -min(week)))" for span in _SPANS]
-    idle_weeks = "log(-max(IF(week < 0, week, NULL)))"
-    actuals = [f"sum(IF(week = {week}, lines, 0))" for week in range(weeks)]
-    examples = relative.groupBy("prod_items_id", "origin").agg(
-        *exprs(
-            "min(week) < 0 AS has_past",
-            f"array({', '.join([*averages, idle_weeks])}) AS signals",
-            f"sum(IF(week BETWEEN 0 AND {weeks - 1}, level, 0)) / {weeks} AS label",
-            f"array({', '.join(actuals)}) AS actuals",
-        )
-    )
-    return examples.where("has_past")
-
-
-def _item_neighbours(known: DataFrame, best_sellers: DataFrame) -> DataFrame:
-    """For each `item`, the most common favourites of its guests, with the share of guests as `affinity`.
-
-    Favourites are what a customer orders often, preferring what few others order. Shares are in
-    millionths, so that they add up to the same score in any order.
-    """
-    rated = known.join(best_sellers, "item")
-    favourites = top_per_group(rated, ["customer"], ["lines / log(10 + guests) DESC", "item"], _FAVOURITES, "rank")
-    shares = (
-        lookup(rated, favourites.selectExpr("customer", "item AS favourite"), "customer", "inner")
-        .where("item <> favourite")
-        .groupBy("item", "favourite")
-        .agg(*exprs("count(*) * 1000000 DIV max(guests) AS affinity"))
-    )
-    return top_per_group(shares, ["item"], ["affinity DESC", "favourite"], _NEIGHBOURS, "rank").drop("rank")
+    """For each known customer, items that they have not ordered yet; `hit` tells whether they did later."""
+    return recommendations.recommend(open_tables(spark, location)["item_sales_fact"], cut_off, count)

@@ -16,6 +16,7 @@ from servery.operators.joins import union_all
 from servery.sources.export import Export
 from servery.sources.store import Store, open_tables
 from servery.warehouse.change_feed import apply_feed
+from servery.warehouse.install import install
 
 PUBLISHED_AT = datetime(2024, 10, 2)
 
@@ -44,11 +45,27 @@ def initial_change_events(
 ) -> DataFrame:
     """Publish one INSERT for everything in the catalogue, and return each event's target and fields."""
     store = Store(spark, store_dir, export=location)
-    publish_catalog(store, published_at)
+    publish_catalog(store, store, published_at)
     events = _published_events(store).selectExpr("event.targetDimension AS target", "map_concat(key, patch) AS fields")
     return events.selectExpr("target", f"{field_list('fields')} AS fields")
 
 
+def bootstrap_warehouse(
+    spark: SparkSession, location: str, store_dir: str | None = None, published_at: datetime = PUBLISHED_AT
+) -> DataFrame:
+    """Install a warehouse from nothing and fill its dimensions from the catalogue at `location`.
+
+    Returns the number of events per dimension and outcome, which shows what the catalogue holds
+    that the warehouse cannot take.
+    """
+    store = Store(spark, store_dir)
+    install(store)
+    if not store.files("change_feed").changed_in:
+        publish_catalog(open_tables(spark, location), store, published_at)
+    apply_feed(store, store["change_feed"], move_facts=False)
+    return store["change_outcomes"].groupBy("target", "outcome").agg(*exprs("count(*) AS events"))
+
+
 def export_selection_groups(spark: SparkSession, location: str) -> DataFrame:
     """Each selection group's JSON entry, with what it holds repeated in columns."""
     members = ("members.id AS sel_ids", "members.name AS sel_names", "members.description AS sel_descriptions")

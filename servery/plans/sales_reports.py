@@ -79,8 +79,9 @@ def top_items_per_menu(spark: SparkSession, location: str, count: int = 3) -> Da
 def option_popularity(spark: SparkSession, location: str) -> DataFrame:
     """How many order lines chose each selection, and its share and rank within its group."""
     group, pair = "original_selg_id", ["original_selg_id", "original_sel_id"]
-    options = fact_views.chosen_options(open_tables(spark, location)).where("original_selg_id >= 0 AND original_sel_id >= 0")
-    choices = options.select(*pair, "isf_guid", "quantity_sold").distinct()
+    options = fact_views.chosen_options(open_tables(spark, location))
+    selections = options.where("original_selg_id >= 0 AND original_sel_id >= 0")
+    choices = selections.select(*pair, "isf_guid", "quantity_sold").distinct()
     counted = stage(choices.groupBy(*pair).agg(*exprs("count(*) AS lines", "sum(quantity_sold) AS quantity")))
     # Ranked on the distinct counts, of which even a huge group has few.
     standings = (
@@ -112,7 +113,7 @@ def price_change_effect(spark: SparkSession, location: str, days: int = 28) -> D
     probes = changes.selectExpr("*", "explode(array(-1, 0, 1)) AS side").selectExpr(
         "*", f"changed_at + INTERVAL {days} DAYS * side AS time"
     )
-    sales = (
+    sales = stage(
         lookup(tables["item_sales_fact"], changes.select("prod_items_id").distinct(), "prod_items_id", "left_semi")
         .groupBy(*exprs("prod_items_id", f"{FACT_MINUTE} AS time"))
         .agg(*exprs("sum(quantity_sold) AS sold", f"sum({AMOUNT}) AS earned"))
@@ -146,9 +147,10 @@ def price_change_effect(spark: SparkSession, location: str, days: int = 28) -> D
 def items_ordered_together(spark: SparkSession, location: str, min_baskets: int = 3) -> DataFrame:
     """Pairs of items that several sessions both ordered, with confidence and lift. Prices do not split an item."""
     tables = open_tables(spark, location)
-    items = members(tables, ITEMS).where("member_id >= 0 AND original_item_id IS NOT NULL")
+    known = members(tables, ITEMS).where("member_id >= 0 AND original_item_id IS NOT NULL")
+    items = known.selectExpr("member_id AS prod_items_id", "original_item_id")
     lines = tables["item_sales_fact"].where("quantity_sold > 0 AND dim_sessions_id >= 0")
-    ordered = lookup(lines, items.selectExpr("member_id AS prod_items_id", "original_item_id"), "prod_items_id", "inner")
+    ordered = lookup(lines, items, "prod_items_id", "inner")
     entries = stage(ordered.selectExpr("dim_sessions_id AS basket", "original_item_id AS item").distinct())
 
     pairs = frequent_pairs(entries, min_baskets)
@@ -167,8 +169,10 @@ def category_subtree_sales(spark: SparkSession, location: str) -> DataFrame:
     tables = open_tables(spark, location)
     placement = members(tables, ITEMS).selectExpr("member_id AS prod_items_id", "prod_cat_id AS id")
     revenue = revenue_by(tables, "prod_items_id").join(placement, "prod_items_id").groupBy("id").sum("revenue")
-    categories = members(tables, CATEGORIES).selectExpr("member_id AS id", "name", "prod_menus_id AS tree", "lft", "rgt")
-    nodes = categories.join(revenue.toDF("id", "own"), "id", "left").selectExpr("*", f"{money('own')} AS value")
+    categories = members(tables, CATEGORIES).withColumnsRenamed({"member_id": "id", "prod_menus_id": "tree"})
+    nodes = categories.join(revenue.toDF("id", "own"), "id", "left").selectExpr(
+        "id", "name", "tree", "lft", "rgt", f"{money('own')} AS value"
+    )
     return roll_up_nested_sets(stage(nodes)).selectExpr(
         "id AS prod_cat_id",
         "name",

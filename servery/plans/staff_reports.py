@@ -30,11 +30,11 @@ def sales_by_job_title(spark: SparkSession, location: str) -> DataFrame:
 
 def team_sales(spark: SparkSession, location: str) -> DataFrame:
     """Each staff member's whole team down the management chain: its size, depth and revenue."""
-    tables = open_tables(spark, location)
+    tables, key = open_tables(spark, location), EMPLOYEES.foreign_key
     people = members(tables, EMPLOYEES).where("member_id >= 0")
     revenue = (
-        revenue_by(tables, EMPLOYEES.foreign_key)
-        .join(people.selectExpr(f"member_id AS {EMPLOYEES.foreign_key}", "original_emp_id AS id"), EMPLOYEES.foreign_key)
+        revenue_by(tables, key)
+        .join(people.selectExpr(f"member_id AS {key}", "original_emp_id AS id"), key)
         .groupBy("id")
         .agg(*exprs("sum(revenue) AS own"))
     )

@@ -99,7 +99,8 @@ def peak_open_sessions(spark: SparkSession, location: str) -> DataFrame:
     Each session adds 1 at its start and -1 at its close to one running count. A step of 0 at midnight
     gives the sessions left over from earlier days their chance to be the peak.
     """
-    sessions = open_tables(spark, location)["dim_sessions"].where("dim_sessions_id >= 0 AND session_closed > session_start")
+    stored = open_tables(spark, location)["dim_sessions"]
+    sessions = stored.where("dim_sessions_id >= 0 AND session_closed > session_start")
     midnight = "CAST(date(session_start) AS timestamp_ntz)"
     steps = (
         sessions.selectExpr(f"stack(3, session_start, 1, session_closed, -1, {midnight}, 0) AS (time, step)")

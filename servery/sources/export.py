@@ -62,6 +62,8 @@ DATASETS = {
     ),
 }
 
+_PRICE = "struct(p.price AS price, p.price_name AS price_name, p.price AS first_price)"
+
 # For each table that an export holds: its dataset, the rows that belong to it, and derived columns.
 _UNPACKING = {
     "persons": ("persons", None, []),
@@ -76,11 +78,7 @@ _UNPACKING = {
     "w_menus_prices": ("menus", None, ["inline(bundles)"]),
     "nested_categories": ("nested_categories", None, []),
     "items": ("menu_items", None, []),
-    "item_prices": (
-        "menu_items",
-        None,
-        ["inline(transform(prices, p -> struct(p.price AS price, p.price_name AS price_name, p.price AS first_price)))"],
-    ),
+    "item_prices": ("menu_items", None, [f"inline(transform(prices, p -> {_PRICE}))"]),
     "items_selgs": ("menu_items", None, ["explode(selg_ids) AS selg_id"]),
     "items_eitems": ("menu_items", None, ["explode(exitem_ids) AS exitem_id"]),
     "outbox": ("change_log", "stage = 'outbox'", []),

@@ -13,6 +13,9 @@ from servery.sources.files import Folder
 CHANGE_FILES = Table(columns("seq bigint, filename string, content string"), file_format="json")
 SNAPSHOT_FILES = Table(SNAPSHOT_COLUMNS)
 
+# Deliveries are atomic, so a damaged record means a damaged inbox, and reading on would lose data.
+_READ_OPTIONS = {"recursiveFileLookup": "true", "mode": "FAILFAST"}
+
 
 def deliver(rows: DataFrame, layout: Table, folder: str) -> None:
     """Add rows to an inbox as one new subfolder, so that a reader gets all of them or none.
@@ -26,12 +29,12 @@ def deliver(rows: DataFrame, layout: Table, folder: str) -> None:
 
 def read_files(spark: SparkSession, layout: Table, folder: str) -> DataFrame:
     """Everything that is in an inbox or its subfolders now."""
-    return spark.read.load(folder, format=layout.file_format, schema=layout.ddl, recursiveFileLookup=True)
+    return spark.read.load(folder, format=layout.file_format, schema=layout.ddl, **_READ_OPTIONS)
 
 
 def watch_files(spark: SparkSession, layout: Table, folder: str) -> DataFrame:
     """The files of an inbox as a stream; each batch holds all that have arrived since the last."""
-    return spark.readStream.load(folder, format=layout.file_format, schema=layout.ddl, recursiveFileLookup=True)
+    return spark.readStream.load(folder, format=layout.file_format, schema=layout.ddl, **_READ_OPTIONS)
 
 
 def read_single_event_files(spark: SparkSession, folder: str, first_seq: int = 1) -> DataFrame:

@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from concurrent.futures import Future
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
+from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -160,6 +161,13 @@ class Transaction:
         """Replace the months that occur in `rows` and leave all others as they are."""
         self._start(name, rows, "replace_months")
 
+    def upsert(self, name: str, rows: DataFrame, key: str) -> None:
+        """Add or replace rows by key, rewriting only their months. A row must stay in its month."""
+        month = TABLES[name].month_column
+        if months := months_in(rows, month):
+            neighbours = self._store[name].where(f"{month} IN ({literals(months)})").join(rows, key, "left_anti")
+            self.replace_months(name, neighbours.unionByName(TABLES[name].conform(rows)))
+
     def rewrite(self, name: str, rows: DataFrame) -> None:
         """Swap the files that jobs wrote for new ones with the same rows, which counts as no change."""
         self._start(name, rows, "rewrite")
@@ -187,6 +195,11 @@ def open_tables(spark: SparkSession, location: str) -> Tables:
     return Store(spark, location, export=location)
 
 
+def months_in(rows: DataFrame, column: str) -> list[date]:
+    """The distinct values of a month column, whose number follows the calendar and not the rows."""
+    return [month for (month,) in rows.select(column).distinct().collect()]
+
+
 def _commit_name(number: int) -> str:
     return f"{number:012d}.json"
 

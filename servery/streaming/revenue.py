@@ -5,7 +5,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from servery.functions.calendar import FACT_DAY, FACT_MINUTE, month_start
 from servery.functions.sql import exprs, money
-from servery.operators.joins import union_all
 from servery.sources.scratch import scratch_scope, stage
 from servery.sources.store import Store
 from servery.streaming.triggers import DEFAULT_INTERVAL, trigger
@@ -39,10 +38,8 @@ def start_hourly_revenue(
     def upsert(totals: DataFrame, _batch_id: int) -> None:
         store.refresh()
         with scratch_scope(store.spark), store.transaction() as transaction:
-            changed = stage(totals.selectExpr("*", f"{month_start('sale_hour')} AS sale_month"))
-            same_months = store["hourly_revenue"].join(changed, "sale_month", "left_semi")
-            rows = union_all([same_months.join(changed, "sale_hour", "left_anti"), changed])
-            transaction.replace_months("hourly_revenue", rows.repartition("sale_month"))
+            changed = totals.selectExpr("*", f"{month_start('sale_hour')} AS sale_month")
+            transaction.upsert("hourly_revenue", stage(changed.repartition("sale_month")), "sale_hour")
 
     updates = hourly_totals(lines).writeStream.outputMode("update")
     return updates.foreachBatch(upsert).trigger(**trigger(interval)).start(checkpointLocation=checkpoint)

@@ -55,11 +55,13 @@ def apply_feed(
 
 
 def screen_feed(store: Store, records: DataFrame) -> DataFrame:
-    """Decode feed records and quarantine the unusable ones, without applying the others yet."""
+    """Quarantine the unusable records and put the others, typed but not applied, into `decoded_changes`."""
     decoded = stage(decode_events(records))
     unusable = not_recorded(decoded.where("status <> 'ok'"), store["change_outcomes"], "seq")
     with store.transaction() as transaction:
         _write_outcomes(transaction, unusable.selectExpr("*", "status AS outcome", "0L AS reached"))
+        typed = (typed_events(decoded, d).selectExpr("*", f"'{d.name}' AS target") for d in DIMENSIONS)
+        transaction.replace("decoded_changes", union_all(typed))
     return decoded
 
 
@@ -96,7 +98,8 @@ def _record_outcomes(transaction: Transaction, events: DataFrame, merges: Iterab
 
 def _write_outcomes(transaction: Transaction, outcomes: DataFrame) -> None:
     transaction.append("change_outcomes", outcomes)
-    transaction.append("rejected_changes", outcomes.where("outcome <> 'applied'").withColumnRenamed("outcome", "reason"))
+    failed = outcomes.where("outcome <> 'applied'")
+    transaction.append("rejected_changes", failed.withColumnRenamed("outcome", "reason"))
 
 
 def _with_parents(dimensions: Iterable[Dimension]) -> list[Dimension]:

@@ -18,7 +18,7 @@ def decode_events(records: DataFrame) -> DataFrame:
     field names to texts; a field set to null is in the map, a field left out is not.
     """
     events = (
-        records.select("seq", "filename", "content")
+        records.selectExpr("coalesce(seq, raise_error('A feed record has no seq.')) AS seq", "filename", "content")
         .dropDuplicates(["seq"])
         .selectExpr("*", f"{read_envelope('content')} AS event")
         .selectExpr(

@@ -9,19 +9,20 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from servery.functions.calendar import parse_time
-from servery.functions.json import exact_number, is_object, object_fields, parse_document
+from servery.functions.json import exact_number, is_object, object_fields, parse_document, parse_object
 from servery.operators.nesting import explode_entries
 
 DOCUMENTS = ("session", "orders", "payments")
 
 # The fields that are read from each kind of object. Numbers may come as text, so they are typed later.
 SESSION_FIELDS = {"Created": "string", "Expires": "string", "Active": "string", "ClosingTransmitted": "string"}
-LINE_FIELDS = {"ItemKey": "string", "PriceKey": "string", "Amount": "string", "Transferred": "string"}
+LINE_FIELDS = {"ItemKey": "string", "PriceKey": "string", "Amount": "string"}
 OPTION_LISTS = {"Selections": "variant", "Customizations": "variant"}
 OPTION_FIELDS = {"GroupKey": "string", "SelectionKey": "string", "CustomItemKey": "string"}
 PAYMENT_FIELDS = {"TotalAmount": "string", "Discount": "string", "PaymentMethod": "string"}
 
-_ORIGIN = ("seq", "session_guid", "source_guid")
+# Payments are loaded from the readings that show a session as just finished.
+PAYMENTS_DUE = "coalesce(unfinished AND NOT active, false)"
 
 
 def parse_readings(snapshots: DataFrame) -> DataFrame:
@@ -32,7 +33,7 @@ def parse_readings(snapshots: DataFrame) -> DataFrame:
     """
     return (
         snapshots.dropDuplicates(["seq"])
-        .selectExpr("*", f"{object_fields(parse_document('session_json'), SESSION_FIELDS)} AS session")
+        .selectExpr("*", f"{parse_object('session_json', SESSION_FIELDS)} AS session")
         .selectExpr(
             "seq",
             "read_at",
@@ -52,28 +53,29 @@ def unreadable_documents(readings: DataFrame, documents: Iterable[str] = DOCUMEN
     """The documents that are no JSON object. A session may well have no orders or payments yet."""
     contents = ", ".join(f"struct('{name}' AS document, {name}_json AS content)" for name in documents)
     return readings.selectExpr("seq", "session_guid", f"inline(array({contents}))").where(
-        f"IF(content IS NULL, document = 'session', NOT {is_object(parse_document('content'))})"
+        f"IF(content IS NULL, document = 'session', {parse_object('content', {})} IS NULL)"
     )
 
 
-def order_lines(readings: DataFrame) -> DataFrame:
-    """One row per reading and order line; `due` marks those that still wait to be loaded."""
-    documents = readings.selectExpr(*_ORIGIN, "unfinished", f"{parse_document('orders_json')} AS orders")
-    orders = explode_entries(documents, "orders", "time_key", "lines", arrays=False)
-    lines = explode_entries(orders.selectExpr("*", f"{parse_time('time_key')} AS order_time"), "lines", "line_key", "line")
+def orders(readings: DataFrame) -> DataFrame:
+    """Replace each reading's `orders_json` by one row per order, with its `time_key` and its `lines`."""
+    parsed = readings.selectExpr("* EXCEPT (orders_json)", f"{parse_document('orders_json')} AS orders")
+    return explode_entries(parsed, "orders", "time_key", "lines", arrays=False)
+
+
+def order_lines(order_rows: DataFrame) -> DataFrame:
+    """Replace each order's `lines` by one typed row per line. `untransferred` is the source's own flag."""
+    timed = order_rows.selectExpr("*", f"{parse_time('time_key')} AS order_time")
     return (
-        lines.where(is_object("line"))
+        explode_entries(timed, "lines", "line_key", "line")
+        .where(is_object("line"))
         .selectExpr("*", f"{object_fields('line', LINE_FIELDS)} AS fields")
         .selectExpr(
-            *_ORIGIN,
-            "time_key",
-            "line_key",
-            "line",
-            "order_time",
-            f"{exact_number('fields.ItemKey', 'bigint')} AS item_key",
-            f"{exact_number('fields.PriceKey', 'decimal(10,2)')} AS price",
-            f"{exact_number('fields.Amount', 'bigint')} AS quantity",
-            "unfinished AND coalesce(fields.Transferred, 'False') = 'False' AS due",
+            "* EXCEPT (fields)",
+            f"{exact_number('fields.ItemKey')} AS item_key",
+            f"{exact_number('fields.PriceKey', 10, 2)} AS price",
+            f"{exact_number('fields.Amount')} AS quantity",
+            "coalesce(try_variant_get(line, '$.Transferred', 'string'), 'False') = 'False' AS untransferred",
         )
     )
 
@@ -88,35 +90,30 @@ def line_options(lines: DataFrame) -> DataFrame:
         "array(struct('selection' AS kind, lists.Selections AS options),"
         " struct('custom' AS kind, lists.Customizations AS options))"
     )
-    lists = lines.selectExpr(*kept, f"{object_fields(parse_document('source_json'), OPTION_LISTS)} AS lists")
+    lists = lines.selectExpr(*kept, f"{parse_object('source_json', OPTION_LISTS)} AS lists")
     entries = explode_entries(lists.selectExpr(*kept, f"inline({kinds})"), "options", "option_key", "entry")
     option_id = "IF(kind = 'custom', fields.CustomItemKey, fields.SelectionKey)"
     return entries.selectExpr("*", f"{object_fields('entry', OPTION_FIELDS)} AS fields").selectExpr(
         *kept,
         "kind",
         "option_key",
-        f"IF(kind = 'custom', 0, {exact_number('fields.GroupKey', 'bigint')}) AS group_id",
-        f"{exact_number(option_id, 'bigint')} AS option_id",
+        f"IF(kind = 'custom', 0, {exact_number('fields.GroupKey')}) AS group_id",
+        f"{exact_number(option_id)} AS option_id",
     )
 
 
 def payments(readings: DataFrame) -> DataFrame:
-    """One row per reading and payment; `due` marks those of sessions that have just finished."""
-    documents = readings.selectExpr(
-        *_ORIGIN, "coalesce(unfinished AND NOT active, false) AS due", f"{parse_document('payments_json')} AS payments"
-    )
+    """Replace each reading's `payments_json` by one typed row per payment."""
+    parsed = readings.selectExpr("* EXCEPT (payments_json)", f"{parse_document('payments_json')} AS payments")
     return (
-        explode_entries(documents, "payments", "time_key", "payment", arrays=False)
+        explode_entries(parsed, "payments", "time_key", "payment", arrays=False)
         .where(is_object("payment"))
         .selectExpr("*", f"{object_fields('payment', PAYMENT_FIELDS)} AS fields")
         .selectExpr(
-            *_ORIGIN,
-            "time_key",
-            "payment",
+            "* EXCEPT (fields)",
             f"{parse_time('time_key')} AS paid_at",
-            f"{exact_number('fields.TotalAmount', 'decimal(18,2)')} AS price_paid",
-            f"{exact_number('fields.Discount', 'decimal(18,2)')} AS discount",
+            f"{exact_number('fields.TotalAmount', 18, 2)} AS price_paid",
+            f"{exact_number('fields.Discount', 18, 2)} AS discount",
             "fields.PaymentMethod AS payment_method",
-            "due",
         )
     )

@@ -142,6 +142,7 @@ def revenue_by(tables: Tables, key: str) -> DataFrame:
 def _with_session_and_people(facts: DataFrame, tables: Tables) -> DataFrame:
     facts = facts.join(tables["dim_sessions"].select("dim_sessions_id", "session_status"), "dim_sessions_id")
     for dimension, name in ((CUSTOMERS, "cust_name"), (EMPLOYEES, "emp_name")):
-        names = members(tables, dimension).selectExpr(f"member_id AS {dimension.foreign_key}", f"{full_name()} AS {name}")
-        facts = lookup(facts, names, dimension.foreign_key, "inner")
+        key = dimension.foreign_key
+        names = members(tables, dimension).selectExpr(f"member_id AS {key}", f"{full_name()} AS {name}")
+        facts = lookup(facts, names, key, "inner")
     return facts

@@ -13,7 +13,7 @@ from servery.model.members import NONE_CHOSEN, PAYMENT_METHODS, SELF_SERVICE, UN
 from servery.model.tables import Tables
 from servery.operators.joins import lookup_null_safe, union_all
 from servery.operators.periods import join_valid_at
-from servery.warehouse.documents import line_options
+from servery.warehouse import documents
 
 LINE_KEY = ("session_guid", "time_key", "line_key")
 PAYMENT_KEY = ("session_guid", "time_key")
@@ -25,48 +25,69 @@ BONUS_RATE = "0.05"
 LINE_IDENTITY = (f"{stable_guid(*LINE_KEY)} AS isf_guid", f"{month_start('order_time')} AS sale_month")
 PAYMENT_IDENTITY = (f"{stable_guid(*PAYMENT_KEY)} AS pf_guid", f"{month_start('paid_at')} AS sale_month")
 
-_NO_SESSION = "dim_sessions_id IS NULL OR registered_seq > seq"
+_SOURCE = ("session_guid", "source_guid", "dim_sessions_id")
 
 
-def check_lines(copies: DataFrame, sessions: DataFrame, tables: Tables) -> DataFrame:
-    """Add each copy's session and item keys, and the `reason` why it cannot be loaded, if any.
+def with_session_keys(readings: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Add `dim_sessions_id` to the readings that come once their session is stored or registered."""
+    keys = sessions.select("session_guid", "dim_sessions_id", "registered_seq")
+    return lookup_null_safe(readings, keys, ["session_guid"]).selectExpr(
+        *readings.columns, "IF(registered_seq > seq, NULL, dim_sessions_id) AS dim_sessions_id"
+    )
+
+
+def due_lines(readings: DataFrame) -> DataFrame:
+    """The order lines that wait to be loaded, once for each form in which the readings show them.
 
-    `sessions` has `session_guid`, `dim_sessions_id` and `registered_seq`: a session counts only for
-    copies from that reading on.
+    Most orders come back unchanged in every later reading, so equal ones are merged before their
+    lines are typed. `seq` and `last_seq` are the first and last such reading, `attempts` their number.
     """
-    items = tables[ITEMS.versions_table].withColumnRenamed("original_item_id", "item_key")
-    question = ["item_key", "price", "order_time"]
-    answers = _resolve_as_ordered(copies.select(*question), items, ["item_key", "price"]).withColumnsRenamed(
-        {"member_id": "prod_items_id", "from_date": "item_from_date"}
-    )
-    reason = first_true(
-        {
-            "bad_time": f"NOT {in_calendar('order_time')}",
-            "no_session": _NO_SESSION,
-            "bad_quantity": "quantity IS NULL",
-            "no_item": "prod_items_id IS NULL",
-            "ambiguous_item": "ambiguous",
-        }
-    )
-    return lookup_null_safe(_with_sessions(copies, sessions), answers, question).selectExpr(
-        "* EXCEPT (ambiguous, registered_seq)", f"{reason} AS reason"
+    distinct_orders = (
+        documents.orders(readings.where("unfinished").select("seq", *_SOURCE, "orders_json"))
+        .groupBy(*_SOURCE, "time_key", *exprs("to_json(lines) AS content"))
+        .agg(*exprs("min(seq) AS seq", "max(seq) AS last_seq", "count(*) AS attempts"))
+        .selectExpr("* EXCEPT (content)", "try_parse_json(content) AS lines")
     )
+    lines = documents.order_lines(distinct_orders).where("untransferred")
+    return lines.selectExpr("* EXCEPT (line, untransferred)", "to_json(line) AS source_json")
 
 
-def check_payments(copies: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Add each copy's session and method keys, and the `reason` why it cannot be loaded, if any."""
-    method = translate("payment_method", {name: key for key, name in PAYMENT_METHODS.items() if key != UNKNOWN})
-    reason = first_true(
-        {
-            "bad_time": f"NOT {in_calendar('paid_at')}",
-            "no_session": _NO_SESSION,
-            "bad_amount": "price_paid IS NULL OR discount IS NULL",
-            "unknown_method": f"{method} IS NULL",
-        }
+def due_payments(readings: DataFrame) -> DataFrame:
+    """The payments that wait to be loaded, once per reading."""
+    finished = readings.where(documents.PAYMENTS_DUE).select("seq", *_SOURCE, "payments_json")
+    return documents.payments(finished).selectExpr(
+        "* EXCEPT (payment)", "seq AS last_seq", "1L AS attempts", "to_json(payment) AS source_json"
     )
-    return _with_sessions(copies, sessions).selectExpr(
-        "* EXCEPT (registered_seq)", f"{method} AS dim_payment_methods_id", f"{reason} AS reason"
+
+
+def check_lines(lines: DataFrame, tables: Tables) -> DataFrame:
+    """Add each line's item key, and the `reason` why it cannot be loaded, if there is one."""
+    items = tables[ITEMS.versions_table].withColumnRenamed("original_item_id", "item_key")
+    question = ["item_key", "price", "order_time"]
+    answers = _resolve_as_ordered(lines.select(*question), items, ["item_key", "price"]).withColumnsRenamed(
+        {"member_id": "prod_items_id", "from_date": "item_from_date"}
     )
+    faults = {
+        "bad_time": f"NOT {in_calendar('order_time')}",
+        "no_session": "dim_sessions_id IS NULL",
+        "bad_quantity": "quantity IS NULL",
+        "no_item": "prod_items_id IS NULL",
+        "ambiguous_item": "ambiguous",
+    }
+    answered = lookup_null_safe(lines, answers, question)
+    return answered.selectExpr("* EXCEPT (ambiguous)", f"{first_true(faults)} AS reason")
+
+
+def check_payments(payments: DataFrame) -> DataFrame:
+    """Add each payment's method key, and the `reason` why it cannot be loaded, if there is one."""
+    method = translate("payment_method", {name: key for key, name in PAYMENT_METHODS.items() if key != UNKNOWN})
+    faults = {
+        "bad_time": f"NOT {in_calendar('paid_at')}",
+        "no_session": "dim_sessions_id IS NULL",
+        "bad_amount": "price_paid IS NULL OR discount IS NULL",
+        "unknown_method": f"{method} IS NULL",
+    }
+    return payments.selectExpr("*", f"{method} AS dim_payment_methods_id", f"{first_true(faults)} AS reason")
 
 
 def pick_copies(checked: DataFrame, waiting: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -74,7 +95,8 @@ def pick_copies(checked: DataFrame, waiting: DataFrame, key: Sequence[str]) -> D
 
     `waiting` holds those that failed in earlier batches; `attempts` counts the copies of all batches.
     """
-    copies = union_all([checked.selectExpr("*", "1L AS attempts"), waiting])
+    arrived = checked.selectExpr("* EXCEPT (seq, last_seq)", "IF(reason IS NULL, seq, last_seq) AS seq")
+    copies = union_all([arrived, waiting])
     payload = ", ".join(column for column in copies.columns if column not in (*key, "attempts"))
     preference = "struct(reason IS NOT NULL, IF(reason IS NULL, seq, ~seq))"
     picked = copies.groupBy(*key).agg(
@@ -101,7 +123,7 @@ def detail_facts(facts: DataFrame, tables: Tables) -> DataFrame:
         ]
     )
     lines = facts.drop("source_guid", "item_key", "price", "quantity", "item_from_date", "reason", "attempts")
-    return _resolve_as_ordered(line_options(lines), versions, ["kind", "group_id", "option_id"]).selectExpr(
+    return _resolve_as_ordered(documents.line_options(lines), versions, ["option_id", "group_id", "kind"]).selectExpr(
         "*",
         f"{stable_guid(*LINE_KEY, 'kind', 'option_key')} AS disf_guid",
         f"IF(kind = 'selection', member_id, {NONE_CHOSEN}) AS dim_selections_id",
@@ -126,10 +148,6 @@ def _common_keys(time: str, loaded_at: datetime) -> list[str]:
     ]
 
 
-def _with_sessions(copies: DataFrame, sessions: DataFrame) -> DataFrame:
-    return copies.join(sessions.select("session_guid", "dim_sessions_id", "registered_seq"), "session_guid", "left")
-
-
 def _resolve_as_ordered(rows: DataFrame, versions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The distinct rows that match a version, with its `member_id` and `from_date`.
 

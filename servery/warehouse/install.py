@@ -24,6 +24,7 @@ from servery.sources.store import Store, Transaction
 
 ALWAYS_VALID = (f"{literal(BEGINNING)} AS from_date", f"{literal(OPEN_END)} AS end_date")
 
+_MAINTAINED = {dimension.name: dimension for dimension in DIMENSIONS}
 _UNKNOWN_SESSION = {
     "dim_sessions_id": UNKNOWN,
     "session_guid": "-1",
@@ -57,48 +58,59 @@ def write_dimension(transaction: Transaction, dimension: Dimension, versions: Da
 def install(store: Store) -> set[tuple[str, int]]:
     """Write every dimension that the store has not written yet or that lacks a reserved member.
 
-    Stored members stay as they are. Returns the added members as (table, key).
+    Stored members stay as they are. Returns the added members as (dimension, key).
     """
-    spark = store.spark
-    required = {d.versions_table: {key: _reserved_version(d, key) for key in RESERVED_MEMBERS[d]} for d in DIMENSIONS}
-    required["dim_sessions"] = {UNKNOWN: _UNKNOWN_SESSION}
-    required["dim_payment_methods"] = {
-        key: {"dim_payment_methods_id": key, "payment_method": name} for key, name in PAYMENT_METHODS.items()
-    }
-    missing = {(name, key) for name, rows in required.items() for key in rows} - _stored_members(store, required)
+    spark, required = store.spark, _required_members()
+    missing = {(name, key) for name, members in required.items() for key in members} - _stored_members(store, required)
 
-    generated = {"dim_date": date_dimension(spark), "dim_time": time_dimension(spark)}
-    writes = {name: rows for name, rows in generated.items() if not store.files(name).changed_in}
-    for name, rows in required.items():
-        additions = [row for key, row in rows.items() if (name, key) in missing]
+    def is_written(name: str) -> bool:
+        return store.files(_table_of(name)).changed_in > 0
+
+    generated = {"DIM_DATE": date_dimension(spark), "DIM_TIME": time_dimension(spark)}
+    writes = {name: rows for name, rows in generated.items() if not is_written(name)}
+    for name, members in required.items():
+        table, additions = _table_of(name), [row for key, row in members.items() if (name, key) in missing]
         if additions:
-            writes[name] = store[name].unionByName(_constant_rows(spark, name, additions))
-        elif not store.files(name).changed_in:
-            writes[name] = store[name]
+            writes[name] = store[table].unionByName(_constant_rows(spark, table, additions))
+        elif not is_written(name):
+            writes[name] = store[table]
 
     if writes:
-        dimensions = {dimension.versions_table: dimension for dimension in DIMENSIONS}
         with store.transaction() as transaction:
             for name, rows in writes.items():
-                if name in dimensions:
-                    write_dimension(transaction, dimensions[name], rows)
+                if name in _MAINTAINED:
+                    write_dimension(transaction, _MAINTAINED[name], rows)
                 else:
-                    transaction.replace(name, rows)
+                    transaction.replace(_table_of(name), rows)
     return missing
 
 
-def _reserved_version(dimension: Dimension, key: int) -> dict:
-    validity = {"member_id": key, "from_date": BEGINNING, "end_date": OPEN_END}
-    return COLUMN_DEFAULTS | validity | RESERVED_MEMBERS[dimension][key]
+def _table_of(name: str) -> str:
+    return _MAINTAINED[name].versions_table if name in _MAINTAINED else name.lower()
+
+
+def _required_members() -> dict[str, dict[int, dict]]:
+    """The rows that must exist, by dimension and key."""
+    defaults = COLUMN_DEFAULTS | {"from_date": BEGINNING, "end_date": OPEN_END}
+    required = {
+        dimension.name: {key: defaults | {"member_id": key} | values for key, values in members.items()}
+        for dimension, members in RESERVED_MEMBERS.items()
+    }
+    required["DIM_SESSIONS"] = {UNKNOWN: _UNKNOWN_SESSION}
+    required["DIM_PAYMENT_METHODS"] = {
+        key: {"dim_payment_methods_id": key, "payment_method": name} for key, name in PAYMENT_METHODS.items()
+    }
+    return required
 
 
 def _stored_members(store: Store, required: Mapping[str, Iterable[int]]) -> set[tuple[str, int]]:
     """Which of the required members exist. A dimension's key is its first column."""
-    found = union_all(
-        store[name].selectExpr(f"'{name}' AS name", f"{store[name].columns[0]} AS key").where(f"key IN ({literals(keys)})")
-        for name, keys in required.items()
-    )
-    return {tuple(member) for member in found.distinct().collect()}
+    found = []
+    for name, keys in required.items():
+        rows = store[_table_of(name)]
+        members = rows.selectExpr(f"'{name}' AS dimension", f"{rows.columns[0]} AS key")
+        found.append(members.where(f"key IN ({literals(keys)})"))
+    return {tuple(member) for member in union_all(found).distinct().collect()}
 
 
 def _constant_rows(spark: SparkSession, table: str, rows: Iterable[Mapping]) -> DataFrame:

@@ -6,7 +6,7 @@ from itertools import chain
 from operator import itemgetter
 
 from servery.functions.calendar import OPEN_END
-from servery.operators.replay import ship_with_tasks
+from servery.operators.replay_task import ship_with_tasks
 
 ship_with_tasks(__name__)
 

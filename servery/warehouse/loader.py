@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from servery.concurrency import JobPool
 from servery.functions.calendar import FACT_MONTH, parse_time
 from servery.model.dimensions import ITEMS
-from servery.operators.joins import not_recorded, union_all
+from servery.operators.joins import lookup_null_safe, not_recorded, union_all
 from servery.sources.scratch import scratch_scope, stage
 from servery.sources.store import Store, Transaction
 from servery.warehouse import documents, facts, receipts
@@ -45,10 +45,11 @@ def load_documents(
         if readings.isEmpty():
             return
         sessions = stage(follow_sessions(store["dim_sessions"], readings))
+        keyed = facts.with_session_keys(readings, sessions)
 
         with store.transaction() as transaction, JobPool(store.spark) as pool:
-            loads = [pool.submit(loaders[kind], transaction, store, readings, sessions, loaded_at) for kind in only]
-            write_sessions(transaction, store["dim_sessions"], sessions)
+            loads = [pool.submit(loaders[kind], transaction, store, keyed, loaded_at) for kind in only]
+            write_sessions(transaction, sessions)
             quarantine_documents(transaction, store, readings, ["session", *only])
             flags = [f"{kind in only} AS with_{kind}" for kind in FACT_DOCUMENTS]
             transaction.append("loaded_readings", readings.selectExpr("seq", *flags))
@@ -61,13 +62,10 @@ def retry_pending_lines(store: Store, loaded_at: datetime | None = None) -> None
     if not 0 < store.files("pending_lines").changed_in < store.files(ITEMS.versions_table).changed_in:
         return
     lines = store["pending_lines"].selectExpr("* EXCEPT (reason)", f"{parse_time('time_key')} AS order_time")
-    sessions = (
-        store["dim_sessions"]
-        .join(lines.select("session_guid").distinct(), "session_guid", "left_semi")
-        .selectExpr("*", "CAST(NULL AS bigint) AS registered_seq")
-    )
+    concerned = store["dim_sessions"].join(lines.select("session_guid").distinct(), "session_guid", "left_semi")
+    keyed = lookup_null_safe(lines, concerned.select("session_guid", "dim_sessions_id"), ["session_guid"])
     with scratch_scope(store.spark):
-        checked = stage(facts.check_lines(lines.selectExpr("*", *facts.LINE_IDENTITY), stage(sessions), store))
+        checked = stage(facts.check_lines(keyed.selectExpr("*", *facts.LINE_IDENTITY), store))
         with store.transaction() as transaction:
             _acknowledge(transaction, _write_lines(transaction, store, checked, loaded_at or datetime.now()))
 
@@ -75,7 +73,8 @@ def retry_pending_lines(store: Store, loaded_at: datetime | None = None) -> None
 def quarantine_documents(transaction: Transaction, store: Store, readings: DataFrame, kinds: Collection[str]) -> None:
     """Keep the readings' unreadable documents of the given kinds in `rejected_documents`, each once."""
     unreadable = documents.unreadable_documents(readings, kinds)
-    transaction.append("rejected_documents", unreadable.join(store["rejected_documents"], ["seq", "document"], "left_anti"))
+    new = unreadable.join(store["rejected_documents"], ["seq", "document"], "left_anti")
+    transaction.append("rejected_documents", new)
 
 
 def append_sales(store: Store, lines: DataFrame, details: DataFrame, batch: str) -> None:
@@ -89,13 +88,10 @@ def append_sales(store: Store, lines: DataFrame, details: DataFrame, batch: str)
         transaction.marks[mark] = store.commit.number + 1
 
 
-def _load_orders(
-    transaction: Transaction, store: Store, readings: DataFrame, sessions: DataFrame, loaded_at: datetime
-) -> DataFrame:
-    due = documents.order_lines(readings).where("due").selectExpr("* EXCEPT (line, due)", "to_json(line) AS source_json")
-    copies = stage(due).selectExpr("*", *facts.LINE_IDENTITY)
-    unloaded = not_recorded(copies, store.written("item_sales_fact"), "isf_guid", rising="sale_month")
-    picked = facts.pick_copies(facts.check_lines(unloaded, sessions, store), store["pending_lines"], facts.LINE_KEY)
+def _load_orders(transaction: Transaction, store: Store, readings: DataFrame, loaded_at: datetime) -> DataFrame:
+    due = stage(facts.due_lines(readings)).selectExpr("*", *facts.LINE_IDENTITY)
+    unloaded = not_recorded(due, store.written("item_sales_fact"), "isf_guid", rising="sale_month")
+    picked = facts.pick_copies(facts.check_lines(unloaded, store), store["pending_lines"], facts.LINE_KEY)
     return _write_lines(transaction, store, stage(picked), loaded_at)
 
 
@@ -107,14 +103,10 @@ def _write_lines(transaction: Transaction, store: Store, lines: DataFrame, loade
     return receipts.line_receipts(loaded)
 
 
-def _load_payments(
-    transaction: Transaction, store: Store, readings: DataFrame, sessions: DataFrame, loaded_at: datetime
-) -> DataFrame:
-    due = documents.payments(readings).where("due")
-    copies = due.selectExpr("* EXCEPT (payment, due)", "to_json(payment) AS source_json", *facts.PAYMENT_IDENTITY)
-    unloaded = not_recorded(copies, store.written("payment_fact"), "pf_guid", rising="sale_month")
-    checked = facts.check_payments(unloaded, sessions)
-    picked = stage(facts.pick_copies(checked, store["rejected_payments"], facts.PAYMENT_KEY))
+def _load_payments(transaction: Transaction, store: Store, readings: DataFrame, loaded_at: datetime) -> DataFrame:
+    due = facts.due_payments(readings).selectExpr("*", *facts.PAYMENT_IDENTITY)
+    unloaded = not_recorded(due, store.written("payment_fact"), "pf_guid", rising="sale_month")
+    picked = stage(facts.pick_copies(facts.check_payments(unloaded), store["rejected_payments"], facts.PAYMENT_KEY))
     loaded = facts.payment_facts(picked.where("reason IS NULL"), loaded_at)
     transaction.append("payment_fact", loaded)
     transaction.replace("rejected_payments", picked.where("reason IS NOT NULL"))

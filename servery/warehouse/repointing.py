@@ -10,7 +10,7 @@ from servery.functions.sql import exprs, literals
 from servery.model.dimensions import Dimension
 from servery.operators.periods import join_valid_at
 from servery.sources.scratch import stage
-from servery.sources.store import Transaction
+from servery.sources.store import Transaction, months_in
 
 
 def corrected_periods(stored: DataFrame, trail: DataFrame) -> DataFrame:
@@ -34,9 +34,7 @@ def repoint_details(transaction: Transaction, details: DataFrame, corrections: M
     )
     moves = matched.selectExpr("isf_guid", "disf_guid", "sale_month", f"inline(array({candidates}))")
     moves = stage(moves.where("new_member_id IS NOT NULL"))
-    # At most one row per month of the calendar.
-    months = [month for (month,) in moves.select("sale_month").distinct().collect()]
-    if months:
+    if months := months_in(moves, "sale_month"):
         keys = {d.foreign_key: F.coalesce(f"new_{d.foreign_key}", d.foreign_key) for d in corrections}
         corrected = matched.where(f"sale_month IN ({literals(months)})").withColumns(keys)
         transaction.replace_months("detailed_item_sales_fact", corrected)

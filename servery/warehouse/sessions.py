@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from servery.functions.calendar import OPEN_END, month_start
 from servery.functions.sql import exprs, literal
-from servery.operators.joins import lookup_null_safe, not_recorded, union_all
+from servery.operators.joins import lookup_null_safe, not_recorded
 from servery.operators.ordering import highest, number_rows
 from servery.sources.scratch import scratch_scope, stage
 from servery.sources.store import Store, Transaction
@@ -65,12 +65,10 @@ def follow_sessions(stored: DataFrame, readings: DataFrame) -> DataFrame:
     )
 
 
-def write_sessions(transaction: Transaction, stored: DataFrame, sessions: DataFrame) -> None:
-    """Upsert the result of `follow_sessions`, rewriting only the months it touches, and log the transitions."""
+def write_sessions(transaction: Transaction, sessions: DataFrame) -> None:
+    """Upsert the result of `follow_sessions` and log its changes of state."""
     changed = sessions.where("registered_seq IS NOT NULL OR closed_seq IS NOT NULL")
-    months = changed.select("start_month").distinct()
-    neighbours = stored.join(months, "start_month", "left_semi").join(changed, "dim_sessions_id", "left_anti")
-    transaction.replace_months("dim_sessions", union_all([neighbours, changed]))
+    transaction.upsert("dim_sessions", changed, "dim_sessions_id")
 
     transitions = (
         "array(struct('O' AS status, registered_seq AS seq, session_start AS changed_at),"
@@ -89,5 +87,5 @@ def track_sessions(store: Store, snapshots: DataFrame) -> None:
             return
         sessions = stage(follow_sessions(store["dim_sessions"], readings))
         with store.transaction() as transaction:
-            write_sessions(transaction, store["dim_sessions"], sessions)
+            write_sessions(transaction, sessions)
             transaction.append("tracked_readings", readings)

@@ -56,7 +56,8 @@ def violations(command: dict) -> list[tuple[str, str]]:
         shortest = 3 if name == "name" and op.endswith(("extra_item", "selection", "selection_group")) else 0
         broken = {
             "length": name in LIMITS and not shortest <= len(value) <= LIMITS[name],
-            "code": (name == "gender" and value.upper() not in ("I", "M", "F")) or (name == "weighted" and value not in (0, 1)),
+            "code": (name == "gender" and value.upper() not in ("I", "M", "F"))
+            or (name == "weighted" and value not in (0, 1)),
             "pattern": name == "email" and not re.search(r"[A-Z0-9._%-]+@[A-Z0-9._%-]+\.[A-Z]{2,4}", value.upper()),
             "range": (name in ranges and not ranges[name][0] <= value <= ranges[name][1])
             or (name == "rgt" and given["lft"] is not None and value <= given["lft"]),
@@ -68,7 +69,9 @@ def violations(command: dict) -> list[tuple[str, str]]:
 def event(action: str, target: str, key: dict, values: dict) -> dict:
     def texts(fields: dict) -> dict:
         formats = {Decimal: ".2f", date: "%d.%m.%Y"}
-        return {name: "" if value is None else format(value, formats.get(type(value), "")) for name, value in fields.items()}
+        return {
+            name: "" if value is None else format(value, formats.get(type(value), "")) for name, value in fields.items()
+        }
 
     envelope = {"action": action, "targetDimension": target, "primaryKey": texts(key)}
     return envelope if action == "DELETE" else envelope | {"values": texts(values)}
@@ -95,7 +98,9 @@ class Catalog:
         def children(owners: dict, column: str) -> list[tuple]:
             return [(owner, child) for owner, row in owners.items() for child in row[column] or []]
 
-        self.prices = {(item, p["price"]): p | {"first_price": p["price"]} for item, p in children(self.items, "prices")}
+        self.prices = {
+            (item, p["price"]): p | {"first_price": p["price"]} for item, p in children(self.items, "prices")
+        }
         self.bundles = {(menu, bundle["weight"]): bundle for menu, bundle in children(self.menus, "bundles")}
         self.stored_selections = set(self.selections)
         self.group_links = {link: {} for link in children(self.groups, "sel_ids")}
@@ -140,7 +145,9 @@ class Catalog:
             manager = row["manager_id"]
             refuse_if(manager is not None and seen.persons.get(manager, {}).get("job_id") is None, "no_parent")
         _write(self.persons, person, action, row, ptype="E", warnings=0)
-        values = part(row, *NAMES, original_job_id="job_id") | part(seen.jobs.get(row.get("job_id"), {}), job_title="name")
+        values = part(row, *NAMES, original_job_id="job_id") | part(
+            seen.jobs.get(row.get("job_id"), {}), job_title="name"
+        )
         return [event(action, "DIM_EMPLOYEES", {"original_emp_id": person}, values)]
 
     def menu_type(self, action, row, seen):
@@ -179,7 +186,9 @@ class Catalog:
             for table in (self.prices, self.item_groups, self.item_extras):
                 _unlink(table, 0, item)
             self.bundles = {key: bundle for key, bundle in self.bundles.items() if bundle["item_id"] != item}
-        return [] if action == "INSERT" else [event(action, target, {"original_item_id": item}, part(row, *DESCRIPTION))]
+        return [] if action == "INSERT" else [
+            event(action, target, {"original_item_id": item}, part(row, *DESCRIPTION))
+        ]
 
     def item_category(self, action, row, seen):
         item, category = row["item_id"], row.get("cat_id")
@@ -189,7 +198,9 @@ class Catalog:
         self.items[item].update(cat_id=category, last_seq=row["last_seq"])
         (_, was), (menu, now) = seen.place(former), seen.place(category)
         if was == now and now in (0, 1):
-            return [event("UPDATE", seen.target(category), key, {"original_cat_id": category, "original_menu_id": menu})]
+            return [
+                event("UPDATE", seen.target(category), key, {"original_cat_id": category, "original_menu_id": menu})
+            ]
         prices = {0: seen.prices_of(item), 1: [None]}.get(now, [])
         inserts = [seen.item_insert(item, category, menu, price) for price in prices]
         return [event("DELETE", seen.target(former), key, {}), *inserts] if was in (0, 1) else inserts
@@ -203,7 +214,11 @@ class Catalog:
             old = self.prices.pop((item, former))
             if action == "UPDATE":
                 self.prices[item, price] = old | row
-            return [event(action, "PROD_ITEMS", {"original_item_id": item, "price": former}, part(row, "price", "price_name"))]
+            return [
+                event(
+                    action, "PROD_ITEMS", {"original_item_id": item, "price": former}, part(row, "price", "price_name")
+                )
+            ]
         category = seen.items[item].get("cat_id")
         menu, weighted = seen.place(category)
         refuse_if(weighted == 1, "-20004")
@@ -249,7 +264,9 @@ class Catalog:
         if action == "DELETE":
             _unlink(self.group_links, 1, row["sel_id"])
         values = part(row, sel_name="name", sel_description="description")
-        return [] if action == "INSERT" else [event(action, "DIM_SELECTIONS", part(row, original_sel_id="sel_id"), values)]
+        return [] if action == "INSERT" else [
+            event(action, "DIM_SELECTIONS", part(row, original_sel_id="sel_id"), values)
+        ]
 
     def group_link(self, action, row, seen):
         group, selection = link = row["selg_id"], row["sel_id"]

@@ -21,7 +21,9 @@ TARGETS = {
         ["original_item_id"],
         "name* subtitle description price* price_name allergenes* original_cat_id original_menu_id",
     ),
-    "PROD_CUSTOM_ITEMS": ("original_item_id", [], "name* subtitle description allergenes* original_cat_id original_menu_id"),
+    "PROD_CUSTOM_ITEMS": (
+        "original_item_id", [], "name* subtitle description allergenes* original_cat_id original_menu_id"
+    ),
     "DIM_SELECTIONS": (
         "original_selg_id original_sel_id",
         ["original_selg_id", "original_sel_id"],
@@ -154,7 +156,9 @@ class FeedModel:
         return self._last_id[name]
 
     def _sole(self, name: str, field: str, value: int, open_only: bool = False) -> int | None:
-        rows = [row for row in self.versions[name] if row[field] == value and (row["end_date"] == OPEN or not open_only)]
+        rows = [
+            row for row in self.versions[name] if row[field] == value and (row["end_date"] == OPEN or not open_only)
+        ]
         members = {row["member_id"] for row in rows}
         return members.pop() if len(members) == 1 else None
 
@@ -175,7 +179,9 @@ class FeedModel:
             return "no_parent", 0
         patch |= parents
         is_customer = name == "DIM_CUSTOMERS"
-        rows = [row for row in (self.latest(name).values() if is_customer else self.versions[name]) if row["member_id"] >= 0]
+        rows = [
+            row for row in (self.latest(name).values() if is_customer else self.versions[name]) if row["member_id"] >= 0
+        ]
 
         if action == "INSERT":
             new = {"prod_cat_id": -404, "prod_menus_id": -404} | DEFAULTS.get(name, {}) | event["key"] | patch

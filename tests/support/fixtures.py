@@ -27,7 +27,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         # The tests run thousands of tiny jobs, each with generated code of its own.
         "spark.buffer.pageSize": "1m",
         "spark.driver.memory": "8g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
     }
     session = build_session("local[*]", settings)
     yield session

@@ -165,7 +165,9 @@ class LoadModel:
         key, time = (reading["session_guid"], time_key), strict_time(time_key)
         paid, discount = (number(payment.get(field), 2, 10**16) for field in ("TotalAmount", "Discount"))
         copy = reading | {"time_key": time_key, "paid_at": time, "price_paid": paid, "discount": discount}
-        copy |= {"payment_method": payment.get("PaymentMethod"), "due": reading["unfinished"] and reading["active"] is False}
+        copy |= {
+            "payment_method": payment.get("PaymentMethod"), "due": reading["unfinished"] and reading["active"] is False
+        }
         self.payment_copies.append(copy)
         if not copy["due"] or key in self.payments:
             return
@@ -174,7 +176,9 @@ class LoadModel:
             self.failed_payments.add(key)
             return
         self.failed_payments.discard(key)
-        self.payments[key] = copy | fact_keys(time, session) | {"bonus_points": paid / 20, "dim_payment_methods_id": method}
+        self.payments[key] = copy | fact_keys(time, session) | {
+            "bonus_points": paid / 20, "dim_payment_methods_id": method
+        }
         self._confirm(f"Payments/{reading['spelled']}/{time_key}", PaymentGUID=None)
 
     def _confirm(self, path: str, **fields: str | None) -> None:

@@ -105,11 +105,15 @@ class _Maker(random.Random):
         for item in [*self.some_ids(), *range(10, 20)]:
             prices = [{"price": price, "price_name": self.choice([None, "", "Cup"])} for price in sorted(set(PRICES))]
             lists = {"selg_ids": self.some_ids(0.2) or None, "exitem_ids": self.some_ids(0.04)}
-            row = self.row("name allergenes", "subtitle description") | {"item_id": item, "cat_id": self.choice([*IDS, None])}
+            row = self.row("name allergenes", "subtitle description") | {
+                "item_id": item, "cat_id": self.choice([*IDS, None])
+            }
             yield row | lists | {"prices": self.sample(prices, self.choice([0, 1, 1, 2]))}
 
     def catalog_lists(self):
-        kinds = {"job": "parent_job_id", "selection": "description", "extra_item": "allergenes price", "selection_group": ""}
+        kinds = {
+            "job": "parent_job_id", "selection": "description", "extra_item": "allergenes price", "selection_group": ""
+        }
         for kind, columns in kinds.items():
             for entry in self.some_ids():
                 members = self.some_ids(0.3) if kind == "selection_group" else None
@@ -118,13 +122,19 @@ class _Maker(random.Random):
             yield self.row("name json_tag") | {"kind": "menu_type", "entry_id": entry, "weighted": weighted}
 
     def edit_commands(self):
-        faults = {"name": ["", "ab", "x" * 51], "email": ["none", ""], "gender": ["X", ""], "weighted": [2], "weight": [-1]}
+        faults = {
+            "name": ["", "ab", "x" * 51], "email": ["none", ""], "gender": ["X", ""], "weighted": [2], "weight": [-1]
+        }
         faults |= {"price": [Decimal(-1), Decimal(10), Decimal(10000)], "allergenes": [16384], "description": [""]}
         for index, (seq, _) in enumerate(self.numbered(500)):
             op = self.choice(list(SIGNATURES))
-            command = {"seq": seq, "called_at": datetime(2024, 10, 2) + timedelta(minutes=index)} | self.row("", "cat_id")
+            command = {
+                "seq": seq, "called_at": datetime(2024, 10, 2) + timedelta(minutes=index)
+            } | self.row("", "cat_id")
             for name, required in SIGNATURES[op].items():
-                command[name] = self.mostly(self.value(name), None, *faults.get(name, []), probability=0.03 if required else 0.15)
+                command[name] = self.mostly(
+                    self.value(name), None, *faults.get(name, []), probability=0.03 if required else 0.15
+                )
             yield command | {"op": self.mostly(op, op.upper(), probability=0.01)}
 
     def dim_versions(self):
@@ -138,13 +148,17 @@ class _Maker(random.Random):
                 starts = sorted(self.sample([datetime(2022, 1, 1), *TIMES[:10]], count))
                 ends = [self.mostly(start, *TIMES, probability=0.3) for start in starts[1:]]
                 for start, end in zip(starts, [*ends, self.mostly(OPEN, *TIMES, probability=0.15)]):
-                    row = {column: self.mostly(base.get(column, self.value(column)), None) for column in dimension.columns}
+                    row = {
+                        column: self.mostly(base.get(column, self.value(column)), None) for column in dimension.columns
+                    }
                     yield row | {"dimension": dimension.name, "member_id": member, "from_date": start, "end_date": end}
 
     def change_log(self):
         rows = []
         for seq, time in self.numbered(900):
-            stamp = self.mostly(f"{time:%Y.%m.%d %H:%M:%S}", None, "2024.02.30 10:00:00", time_text(time), probability=0.02)
+            stamp = self.mostly(
+                f"{time:%Y.%m.%d %H:%M:%S}", None, "2024.02.30 10:00:00", time_text(time), probability=0.02
+            )
             rows.append({"seq": seq, "stage": "feed", "content": self.event({"timestamp": stamp})})
         for seq, _ in self.numbered(150, start=rows[-1]["seq"]):
             source = self.mostly(f"R{self.choice(IDS)}", None)
@@ -154,9 +168,16 @@ class _Maker(random.Random):
     def event(self, stamp: dict) -> str | None:
         def leaves(fields: list[str], required: tuple[str, ...]) -> dict:
             formats = {"price": "g", "birthdate": "%d.%m.%Y"}
-            spelled = {field: format(self.value(field), formats.get(field, "")).replace("0.50", ".5") for field in fields}
-            emptied = {f: text if f in required else self.mostly(text, "", None, "-1", probability=0.2) for f, text in spelled.items()}
-            return {f: self.mostly(text, 7, "", "1,5", "1\n", "9" * 20, probability=0.015) for f, text in emptied.items()}
+            spelled = {
+                field: format(self.value(field), formats.get(field, "")).replace("0.50", ".5") for field in fields
+            }
+            emptied = {
+                f: text if f in required else self.mostly(text, "", None, "-1", probability=0.2)
+                for f, text in spelled.items()
+            }
+            return {
+                f: self.mostly(text, 7, "", "1,5", "1\n", "9" * 20, probability=0.015) for f, text in emptied.items()
+            }
 
         target, action = self.choice(DIMENSIONS), self.choice(["INSERT"] * 2 + ["UPDATE"] * 5 + ["DELETE"])
         shape = self.mostly(target.natural_key, *target.key_shapes, probability=0.5)
@@ -172,7 +193,9 @@ class _Maker(random.Random):
     def dim_sessions(self):
         for session in [-404, *range(1, 40)]:
             start = self.choice(TIMES) + timedelta(hours=self.choice([0, 1, 22]))
-            closed = self.mostly(start + timedelta(hours=self.choice([1, 3, 300])), OPEN, start, TIMES[0], probability=0.2)
+            closed = self.mostly(
+                start + timedelta(hours=self.choice([1, 3, 300])), OPEN, start, TIMES[0], probability=0.2
+            )
             row = {"dim_sessions_id": session, "session_guid": f"GUID-{session}", "session_status": self.choice("OOPE")}
             yield row | {"session_start": start, "session_closed": closed}
 
@@ -193,7 +216,9 @@ class _Maker(random.Random):
             yield fact | {guid: f"{self.getrandbits(128):032X}", "load_timestamp": loaded}
 
     def item_sales_fact(self):
-        sales = [self.fact() | self.row("price prod_items_id") | {"quantity_sold": self.randint(-1, 4)} for _ in range(500)]
+        sales = [
+            self.fact() | self.row("price prod_items_id") | {"quantity_sold": self.randint(-1, 4)} for _ in range(500)
+        ]
         options = ("prod_custom_items_id", "dim_selections_id", "dim_extra_items_id")
         for line in self.with_reloads(sales, "isf_guid"):
             guids = [f"{self.getrandbits(128):032X}" for _ in range(self.randint(0, 3))]
@@ -203,7 +228,10 @@ class _Maker(random.Random):
     def payment_fact(self):
         payments = [
             self.fact()
-            | {column: self.choice(PRICES) * self.randint(-1, 9) for column in ("price_paid", "discount", "bonus_points")}
+            | {
+                column: self.choice(PRICES) * self.randint(-1, 9)
+                for column in ("price_paid", "discount", "bonus_points")
+            }
             | {"dim_payment_methods_id": self.choice([1, 2, 3, -404, 9])}
             for _ in range(120)
         ]
@@ -213,7 +241,10 @@ class _Maker(random.Random):
         rows = []
         for seq, read_at in self.numbered(260):
             number = self.mostly(self.randint(25, 70), 50, probability=0.3)
-            times = [self.mostly(time_text(time), "2024-02-30 10:00:00", "2031-01-01 00:00:00") for time in TIMES[number % 8 + 5 :: 8]]
+            times = [
+                self.mostly(time_text(time), "2024-02-30 10:00:00", "2031-01-01 00:00:00")
+                for time in TIMES[number % 8 + 5 :: 8]
+            ]
             session = {
                 "Created": self.mostly(times[0], "", None, 5, probability=0.4),
                 "Expires": self.mostly(time_text(self.choice([read_at, *TIMES])), None),
@@ -224,7 +255,9 @@ class _Maker(random.Random):
             payments = {time: self.mostly(self.payment(), None, []) for time in times[:2]}
             documents = {"session_json": session, "orders_json": orders, "payments_json": payments}
             row = {name: self.mostly(json.dumps(document), *NOT_AN_OBJECT) for name, document in documents.items()}
-            rows.append(row | {"seq": seq, "read_at": read_at, "session_guid": f"{self.choice(['guid', 'GUID'])}-{number}"})
+            rows.append(
+                row | {"seq": seq, "read_at": read_at, "session_guid": f"{self.choice(['guid', 'GUID'])}-{number}"}
+            )
         return self.with_repeats(rows)
 
     def number(self, usual: int | Decimal) -> object:
@@ -237,7 +270,9 @@ class _Maker(random.Random):
 
     def line(self) -> dict:
         def options(*keys: str) -> object:
-            return self.collection([{key: self.number(self.choice(IDS)) for key in keys} for _ in range(self.randint(0, 3))])
+            return self.collection(
+                [{key: self.number(self.choice(IDS)) for key in keys} for _ in range(self.randint(0, 3))]
+            )
 
         return {
             "ItemKey": self.number(self.choice(IDS)),

@@ -125,7 +125,9 @@ def test_option_facts_follow_back_dated_corrections(runs, dataset):
 
     moved = {(row["disf_guid"], BACK_DATED[row["dimension"]]): row["new_member_id"] for row in run.rows}
     stored = [detail for line in dataset.rows("item_sales_fact") for detail in line["details"] or []]
-    expected = [{key: moved.get((detail["disf_guid"], key), value) for key, value in detail.items()} for detail in stored]
+    expected = [
+        {key: moved.get((detail["disf_guid"], key), value) for key, value in detail.items()} for detail in stored
+    ]
     assert_same_rows(rows_of(run.store["detailed_item_sales_fact"].select(*stored[0])), expected)
 
 
@@ -138,5 +140,7 @@ def test_a_second_run_commits_nothing(runs, given):
 
 def test_the_made_up_feed_reaches_every_outcome(made_up):
     outcomes = {event["outcome"] for event in model_of(made_up).events}
-    assert outcomes == set("unreadable bad_envelope bad_key bad_value no_parent duplicate applied late no_match".split())
+    assert outcomes == set(
+        "unreadable bad_envelope bad_key bad_value no_parent duplicate applied late no_match".split()
+    )
     assert expected_moves(made_up)

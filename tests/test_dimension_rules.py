@@ -35,7 +35,9 @@ def after(spark, *contents: str) -> Store:
 
 def test_a_price_can_change_twice_and_stay_one_member(spark):
     def item(month, action, priced=None, **values):
-        return change(month, action, ITEMS.name, {"original_item_id": "7"} | ({"price": priced} if priced else {}), **values)
+        return change(
+            month, action, ITEMS.name, {"original_item_id": "7"} | ({"price": priced} if priced else {}), **values
+        )
 
     store = after(
         spark,
@@ -75,7 +77,9 @@ def test_a_late_correction_splits_only_the_version_of_its_time(spark):
 def test_a_type_event_reaches_menus_that_an_earlier_type_event_moved(spark):
     store = after(
         spark,
-        change(1, "INSERT", MENUS.name, {"original_menu_id": "1", "original_mt_id": "1"}, menu_name="Day", mt_name="Old"),
+        change(
+            1, "INSERT", MENUS.name, {"original_menu_id": "1", "original_mt_id": "1"}, menu_name="Day", mt_name="Old"
+        ),
         change(2, "UPDATE", MENUS.name, {"original_mt_id": "1"}, original_mt_id="2"),
         change(3, "UPDATE", MENUS.name, {"original_mt_id": "2"}, original_mt_id="3"),
         change(4, "UPDATE", MENUS.name, {"original_mt_id": "3"}, mt_name="New"),
@@ -86,7 +90,9 @@ def test_a_type_event_reaches_menus_that_an_earlier_type_event_moved(spark):
 
 def test_the_key_of_a_member_that_vanished_is_not_given_out_again(spark):
     def menu(action, natural_id):
-        return change(1, action, MENUS.name, {"original_menu_id": natural_id, "original_mt_id": "1"}, menu_name="M", mt_name="T")
+        return change(
+            1, action, MENUS.name, {"original_menu_id": natural_id, "original_mt_id": "1"}, menu_name="M", mt_name="T"
+        )
 
     store = after(spark, menu("INSERT", "1"), menu("DELETE", "1"))
     apply_feed(store, records(spark, [menu("INSERT", "2")], first_seq=3))
@@ -96,7 +102,9 @@ def test_the_key_of_a_member_that_vanished_is_not_given_out_again(spark):
 def test_typed_events_tell_absent_fields_from_null_ones(spark):
     update = change(1, "UPDATE", ITEMS.name, {"original_item_id": "7", "price": ".5"}, subtitle="", allergenes="3")
     (event,) = rows_of(typed_events(decode_events(records(spark, [update])), ITEMS))
-    assert (event["key_price"], event["subtitle"], event["name"], event["allergenes"]) == (Decimal("0.5"), None, None, 3)
+    assert (event["key_price"], event["subtitle"], event["name"], event["allergenes"]) == (
+        Decimal("0.5"), None, None, 3
+    )
     assert (sorted(event["named"]), event["event_time"]) == (["allergenes", "subtitle"], datetime(2024, 1, 1))
 
 
@@ -105,7 +113,8 @@ def test_a_busy_key_gives_the_same_history_in_waves(made_up, dimension, wave_siz
     export = Export(made_up.spark, made_up.folder)
     events = reserve_keys(dimension, stage(typed_events(decode_events(export["change_feed"]), dimension)), 2**41)
     whole, in_waves = (
-        merge_dimension(dimension, export[dimension.versions_table], events, 2**41, wave_size=size) for size in (10**6, wave_size)
+        merge_dimension(dimension, export[dimension.versions_table], events, 2**41, wave_size=size)
+        for size in (10**6, wave_size)
     )
     assert len(in_waves.verdicts.inputFiles()) > len(whole.verdicts.inputFiles())
     assert_same_rows(rows_of(in_waves.versions), rows_of(whole.versions))

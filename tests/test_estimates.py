@@ -31,10 +31,15 @@ def large(spark, data_dir):
 def other_future(made_up, tmp_path_factory):
     """The made-up export, with other items sold and other outcomes after the cut-offs."""
     lines = [
-        line | {"prod_items_id": 3} if day_of(line) >= FORECAST_START else line for line in made_up.rows("item_sales_fact")
+        line | {"prod_items_id": 3} if day_of(line) >= FORECAST_START else line
+        for line in made_up.rows("item_sales_fact")
     ]
     sessions = [
-        row | {"session_status": {"P": "E", "E": "P"}.get(row["session_status"], "O"), "session_closed": datetime(2030, 1, 1)}
+        row
+        | {
+            "session_status": {"P": "E", "E": "P"}.get(row["session_status"], "O"),
+            "session_closed": datetime(2030, 1, 1),
+        }
         if row["session_start"].date() >= CUT_OFF
         else row
         for row in made_up.rows("dim_sessions")
@@ -89,7 +94,11 @@ def test_every_item_with_a_past_is_forecast_for_four_weeks(runs, dataset):
     run, weekly = runs[dataset, forecast_item_demand], weekly_lines(dataset)
     run.assert_returns(
         (
-            {"prod_items_id": item, "week_start": FORECAST_START + timedelta(weeks=week), "actual_lines": weekly[item, week]}
+            {
+                "prod_items_id": item,
+                "week_start": FORECAST_START + timedelta(weeks=week),
+                "actual_lines": weekly[item, week],
+            }
             for item in {item for item, week in weekly if week < 0}
             for week in range(4)
         ),
@@ -110,7 +119,9 @@ def test_forecast_beats_a_constant_and_last_week(runs, large):
 
 
 def test_every_closed_session_after_the_cut_off_gets_a_risk(runs, dataset):
-    run, with_lines = runs[dataset, predict_session_expiry], {row["dim_sessions_id"] for row in dataset.rows("item_sales_fact")}
+    run, with_lines = runs[dataset, predict_session_expiry], {
+        row["dim_sessions_id"] for row in dataset.rows("item_sales_fact")
+    }
     run.assert_returns(
         (
             row | {"expired": row["session_status"] == "E"}

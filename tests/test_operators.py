@@ -47,7 +47,9 @@ def test_running_aggregates_see_exactly_the_earlier_rows(request, rng, session,
 
 def test_rows_are_numbered_without_gaps_across_partitions(wary_spark, rng):
     values = rng.sample(range(-(10**12), 10**12), 500)
-    numbered = number_rows(wary_spark.createDataFrame([(value,) for value in values], "value long"), ["value"], start=2**40)
+    numbered = number_rows(
+        wary_spark.createDataFrame([(value,) for value in values], "value long"), ["value"], start=2**40
+    )
     assert len(numbered.inputFiles()) > 1
     assert tuples_of(numbered, "position", "value") == list(enumerate(sorted(values), start=2**40))
     assert number_rows(wary_spark.range(0), ["id"]).isEmpty()
@@ -60,7 +62,9 @@ def test_point_in_time_join_is_the_same_with_sliced_histories(wary_spark, rng, l
         return datetime(2024, 3, 25) + timedelta(hours=number)
 
     starts = [rng.randint(0, 300) for _ in range(120)]
-    periods = [(n, hot_key(rng), hour(start), hour(start + rng.choice([-1, 0, 2, 5, 400]))) for n, start in enumerate(starts)]
+    periods = [
+        (n, hot_key(rng), hour(start), hour(start + rng.choice([-1, 0, 2, 5, 400]))) for n, start in enumerate(starts)
+    ]
     points = [(n, hot_key(rng), hour(rng.randint(-20, 330))) for n in range(200)]
     joined = join_valid_at(
         wary_spark.createDataFrame(points, "point long, key long, time timestamp_ntz"),
@@ -79,12 +83,15 @@ def test_point_in_time_join_is_the_same_with_sliced_histories(wary_spark, rng, l
             if key is not None and key == other and start <= time and (time < end or (end_inclusive and time == end))
         ]
 
-    assert tuples_of(joined, "point", "period") == [(n, hit) for n, key, time in points for hit in matches(key, time) or [None]]
+    assert tuples_of(joined, "point", "period") == [
+        (n, hit) for n, key, time in points for hit in matches(key, time) or [None]
+    ]
 
 
 def test_spans_count_from_just_after_they_come_until_they_go(wary_spark):
     spans = wary_spark.createDataFrame(
-        [(1, 10, None, 5), (1, 11, 3, None), (2, 12, 4, 4), (None, 13, None, None)], "key long, id long, since long, until long"
+        [(1, 10, None, 5), (1, 11, 3, None), (2, 12, 4, 4), (None, 13, None, None)],
+        "key long, id long, since long, until long",
     )
     rows = wary_spark.createDataFrame([(1, 3), (1, 4), (1, 5), (1, 6), (2, 7), (None, 8)], "key long, seq long")
     counted = count_present(rows, spans, "key", "present", sole="id")
@@ -93,7 +100,9 @@ def test_spans_count_from_just_after_they_come_until_they_go(wary_spark):
 
 
 def test_changes_set_only_the_columns_they_name(spark):
-    stored = spark.createDataFrame([(key, "a", "b", None) for key in (1, 2, 3, 4)], "id long, x string, y string, last long")
+    stored = spark.createDataFrame(
+        [(key, "a", "b", None) for key in (1, 2, 3, 4)], "id long, x string, y string, last long"
+    )
     changes = spark.createDataFrame(
         [
             (1, 10, "UPDATE", "new", "ignored", ["x"]),
@@ -111,7 +120,9 @@ def test_changes_set_only_the_columns_they_name(spark):
 def test_nested_sets_roll_up_even_with_improper_and_extreme_bounds(wary_spark, rng):
     bounds = [None, -(2**63), 2**63 - 1, 70_000, -70_000, *range(-6, 20)]
     nodes = [(n, hot_key(rng), rng.choice(bounds), rng.choice(bounds), rng.randint(0, 9)) for n in range(150)]
-    result = roll_up_nested_sets(wary_spark.createDataFrame(nodes, "id long, tree long, lft long, rgt long, value long"))
+    result = roll_up_nested_sets(
+        wary_spark.createDataFrame(nodes, "id long, tree long, lft long, rgt long, value long")
+    )
 
     def contains(outer, inner):
         return None not in outer + inner and outer[1] == inner[1] and outer[2] < inner[2] and outer[3] > inner[3]
@@ -148,7 +159,9 @@ def test_chains_roll_up_through_deep_trees_and_loops(spark, rng):
 
 @pytest.mark.parametrize(("min_baskets", "large_basket"), [(3, 1000), (3, 5), (1, 5)])
 def test_frequent_pairs_lose_nothing_to_large_baskets(spark, rng, min_baskets, large_basket):
-    baskets = [sorted(rng.sample(range(40), size)) for size in [40, 35, 22, 12, *(rng.randint(1, 6) for _ in range(60))]]
+    baskets = [
+        sorted(rng.sample(range(40), size)) for size in [40, 35, 22, 12, *(rng.randint(1, 6) for _ in range(60))]
+    ]
     entries = [(basket, item) for basket, items in enumerate(baskets) for item in items]
     pairs = frequent_pairs(spark.createDataFrame(entries, "basket long, item long"), min_baskets, large_basket)
     counts = Counter(pair for items in baskets for pair in combinations(items, 2))

@@ -21,7 +21,9 @@ ENTRY_JOBS = {
     jobs.export_selection_groups: ["SelectionGroupDefinitions"],
     jobs.export_items: ["ItemDefinitions"],
     jobs.export_menus_and_categories: ["CategoryDefinitions", "MenuDefinitions"],
-    jobs.export_content_lists: ["MenuContentDefinition", "CategoryItemContentDefinition", "ItemSelectionGroupsDefinition"],
+    jobs.export_content_lists: [
+        "MenuContentDefinition", "CategoryItemContentDefinition", "ItemSelectionGroupsDefinition"
+    ],
 }
 
 
@@ -88,7 +90,9 @@ def initial_events(catalog: Catalog):
     for menu, row in catalog.menus.items():
         if row["mt_id"] in catalog.types:
             values = part(row, menu_name="name", menu_description="description", original_mt_id="mt_id")
-            yield insert("PROD_MENUS", {"original_menu_id": menu}, values | {"mt_name": catalog.types[row["mt_id"]]["name"]})
+            yield insert(
+                "PROD_MENUS", {"original_menu_id": menu}, values | {"mt_name": catalog.types[row["mt_id"]]["name"]}
+            )
     for category, row in catalog.categories.items():
         values = part(row, "name", "description", "lft", "rgt", original_menu_id="menu_id")
         yield insert("PROD_CATEGORIES", {"original_cat_id": category}, values)
@@ -141,7 +145,10 @@ def document_sections(catalog: Catalog) -> dict[str, dict[int, dict]]:
         return {"type": "selectionGroup", "id": key, "names": text(row["name"]), "contents": contents}
 
     def item(key, row):
-        prices = [{"price": p["price"]} | optional(names=p["price_name"] and text(p["price_name"])) for p in catalog.prices_of(key)]
+        prices = [
+            {"price": p["price"]} | optional(names=p["price_name"] and text(p["price_name"]))
+            for p in catalog.prices_of(key)
+        ]
         details = {"subtitles": text(row["subtitle"]), "allergenes": row["allergenes"]}
         return described("item", key, row) | details | optional(prices=prices)
 

@@ -98,7 +98,9 @@ def test_loader_applies_each_event_and_loads_each_fact_once(stores, streamed):
     fact = ("session_guid", "time_key", "seq", "dim_sessions_id")
     assert_holds(store["change_outcomes"], feed.events)
     assert_holds(loaded_facts(store, "item_sales_fact").select(*fact, "line_key", "price"), load.lines.values())
-    assert_holds(loaded_facts(store, "detailed_item_sales_fact").select(*fact, "line_key", "kind", "option_key"), load.options)
+    assert_holds(
+        loaded_facts(store, "detailed_item_sales_fact").select(*fact, "line_key", "kind", "option_key"), load.options
+    )
     assert_holds(loaded_facts(store, "payment_fact").select(*fact, "price_paid"), load.payments.values())
     assert_holds(store["pending_lines"].drop("source_guid", "source_json"), load.pending.values())
     assert_holds(store["receipts"].drop("fact_guid"), load.receipts)
