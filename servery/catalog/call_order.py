@@ -21,7 +21,7 @@ from servery.model.commands import IS_ACCEPTED, SIGNATURES
 from servery.model.references import REFERENCES, OnDelete
 from servery.model.tables import Tables
 from servery.operators.joins import union_all
-from servery.operators.ordering import SEQ_BLOCK, running
+from servery.operators.ordering import running_by_seq
 from servery.operators.periods import LONG_HISTORY
 from servery.sources.scratch import stage
 
@@ -95,7 +95,7 @@ class CallOrder:
         changes = family.changes(accepted)
         columns = [column for column in changes.columns if column not in ("seq", "action", "named")]
         rows = union_all([self._tables[family.table].where(family.owns).selectExpr(*columns), changes])
-        ended = running(rows, family.key, ["seq"], SEQ_BLOCK, descending=True, until=("last", "seq"))
+        ended = running_by_seq(rows, family.key, descending=True, until=("last", "seq"))
         return stage(ended.where("action IS DISTINCT FROM 'DELETE'").selectExpr(*columns, "seq AS since", "until"))
 
     def _with_cascades(self, family: Family, commands: DataFrame) -> DataFrame:
@@ -116,7 +116,7 @@ class CallOrder:
         for owner in owners:
             deletes = self._beliefs[owner].judged.where(f"{IS_ACCEPTED} AND action = 'DELETE'")
             merged = union_all([rows, deletes.selectExpr(*owner.key, "seq", "seq AS deleted_by")])
-            fates = running(merged, owner.key, ["seq"], SEQ_BLOCK, descending=True, next_delete=("last", "deleted_by"))
+            fates = running_by_seq(merged, owner.key, descending=True, next_delete=("last", "deleted_by"))
             doomed = fates.where("deleted_by IS NULL AND next_delete IS NOT NULL")
             removals.append(doomed.selectExpr(*address, "next_delete AS seq", "'DELETE' AS action", "true AS implied"))
         return stage(union_all([commands, union_all(removals).distinct()]))

@@ -16,7 +16,7 @@ from servery.model.commands import NO_PARENT, NO_PRICE, NOT_FOUND, OK, SEVERAL_P
 from servery.model.dimensions import CUSTOM_ITEMS, ITEMS
 from servery.model.members import NO_NATURAL_ID
 from servery.operators.joins import union_all
-from servery.operators.ordering import SEQ_BLOCK, running, top_per_group
+from servery.operators.ordering import running_by_seq, top_per_group
 from servery.operators.replay import replay
 from servery.sources.scratch import stage
 
@@ -71,7 +71,7 @@ class Items(RowFamily):
     def events(self, accepted: DataFrame, catalog: StoredCatalog) -> DataFrame:
         # An item that was inserted again has lost the category it had before.
         last_insert = ("max", "IF(action = 'INSERT', seq, NULL)")
-        changes = running(accepted, self.key, ["seq"], SEQ_BLOCK, inserted_by=last_insert).where("action <> 'INSERT'")
+        changes = running_by_seq(accepted, self.key, inserted_by=last_insert).where("action <> 'INSERT'")
         assigned = catalog.attach(changes, ITEM_CATEGORIES, "item_id", "cat_id AS assigned", catalog.written_by)
         category = "IF(inserted_by IS NULL OR written_by > inserted_by, assigned, NULL) AS cat_id"
         placed = _with_place(assigned.selectExpr("*", category), catalog)
@@ -99,7 +99,7 @@ class ItemCategories(Family):
     def events(self, accepted: DataFrame, catalog: StoredCatalog) -> DataFrame:
         stored = catalog.stored("items").selectExpr("item_id", "struct(cat_id) AS as_stored")
         moves = (
-            running(accepted, self.key, ["seq"], SEQ_BLOCK, as_left=("last", "struct(cat_id)"))
+            running_by_seq(accepted, self.key, as_left=("last", "struct(cat_id)"))
             .join(stored, "item_id", "left")
             .selectExpr(*accepted.columns, "coalesce(as_left, as_stored).cat_id AS old_cat_id")
         )

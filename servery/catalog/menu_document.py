@@ -10,7 +10,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from servery.catalog.menu_entries import LANGUAGE, SECTIONS
-from servery.functions.sql import exprs, literals, translate
+from servery.functions.sql import literals, translate
+from servery.model.tables import Tables
 from servery.operators.joins import union_all
 from servery.operators.ordering import number_rows
 from servery.sources.scratch import scratch_scope, stage
@@ -26,23 +27,13 @@ _INDENT = "  "
 
 def write_menu_document(store: Store, version: int, created_at: datetime) -> None:
     """Export the store's catalogue as table `menu_document`; the previous one stays until the commit."""
+    frame_lines = _frame(version, created_at)
+    frame = store.spark.range(1, numPartitions=1).selectExpr(
+        f"stack({len(frame_lines)}, {', '.join(map(literals, frame_lines))}) AS (section_no, part, value)"
+    )
     with scratch_scope(store.spark), store.transaction() as transaction:
-        entries = stage(
-            union_all(
-                SECTIONS[name](store).selectExpr(f"{number} AS section_no", "id", "entry")
-                for number, name in SECTION_NAMES.items()
-                if name in SECTIONS
-            )
-        )
-        last_ids = entries.groupBy("section_no").agg(*exprs("max(id) AS last_id"))
-        body = entries.join(last_ids, "section_no").selectExpr(
-            "section_no", f"{_ENTRY} AS part", "id", f"concat('{_INDENT}', entry, IF(id < last_id, ',', '')) AS value"
-        )
-        frame_lines = _frame(version, created_at)
-        frame = store.spark.range(1, numPartitions=1).selectExpr(
-            f"stack({len(frame_lines)}, {', '.join(map(literals, frame_lines))}) AS (section_no, part, value)"
-        )
-        transaction.replace("menu_document", union_all([body, frame]).orderBy("section_no", "part", "id"))
+        lines = union_all([_entry_lines(store), frame])
+        transaction.replace("menu_document", lines.orderBy("section_no", "part", "id"))
 
 
 def read_menu_document(store: Store) -> DataFrame:
@@ -70,6 +61,20 @@ def read_menu_document(store: Store) -> DataFrame:
     )
 
 
+def _entry_lines(tables: Tables) -> DataFrame:
+    """Every entry as a line, with a comma unless it is the last of its section."""
+    entries = stage(
+        union_all(
+            SECTIONS[name](tables).selectExpr(f"{number} AS section_no", "id", "entry")
+            for number, name in SECTION_NAMES.items()
+            if name in SECTIONS
+        )
+    )
+    last_ids = dict.fromkeys(SECTION_NAMES) | dict(entries.groupBy("section_no").max("id").collect())
+    line = f"concat('{_INDENT}', entry, IF(id < {translate('section_no', last_ids)}, ',', ''))"
+    return entries.selectExpr("section_no", f"{_ENTRY} AS part", "id", f"{line} AS value")
+
+
 def _frame(version: int, created_at: datetime) -> list[tuple[int, int, str]]:
     """The lines around the entries, as (section number, part, text)."""
     meta = {

@@ -8,7 +8,7 @@ from servery.functions.calendar import format_time
 from servery.functions.events import ACTIONS, read_envelope, write_envelope
 from servery.functions.sql import exprs, first_true, literals
 from servery.operators.joins import union_all
-from servery.operators.ordering import SEQ_BLOCK, highest, number_rows, running
+from servery.operators.ordering import highest, number_rows, running_by_seq
 from servery.sources.scratch import scratch_scope, stage
 from servery.sources.store import Store, Transaction
 
@@ -53,15 +53,10 @@ def net_changes(entries: DataFrame) -> DataFrame:
     to DELETE leaves nothing, and an INSERT in the middle of a run is ignored.
     """
     run = ["current_rowid", "run"]
-    in_runs = running(
-        entries,
-        ["current_rowid"],
-        ["seq"],
-        SEQ_BLOCK,
-        run=("sum", "IF(action = 'DELETE', 1, 0)"),
-        previous=("last", "action"),
-    ).where("action <> 'INSERT' OR coalesce(previous, 'DELETE') = 'DELETE'")
-    in_runs = _parse(stage(in_runs.select(*run, "seq", "filename", "content")))
+    deletes = ("sum", "IF(action = 'DELETE', 1, 0)")
+    numbered = running_by_seq(entries, ["current_rowid"], run=deletes, previous=("last", "action"))
+    counting = numbered.where("action <> 'INSERT' OR coalesce(previous, 'DELETE') = 'DELETE'")
+    in_runs = _parse(stage(counting.select(*run, "seq", "filename", "content")))
 
     ends = in_runs.groupBy(*run).agg(
         *exprs(

@@ -1,6 +1,6 @@
 """The catalogue's column rules, checked both on edit commands and on stored rows."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame
 
@@ -9,7 +9,7 @@ from servery.model.commands import PARAMETER_TYPES, SIGNATURES
 from servery.model.dimensions import DIMENSIONS
 from servery.model.references import CATALOG_KEYS
 from servery.model.tables import CATALOG_TABLES, TABLES, Tables
-from servery.operators.integrity import find_violations, keep_passing
+from servery.operators.integrity import broken_rules, find_violations
 from servery.operators.joins import union_all
 
 # The longest text that each column takes, in code points.
@@ -39,7 +39,9 @@ CODES = {
 EMAIL_PATTERN = r"[A-Z0-9._%-]+@[A-Z0-9._%-]+\.[A-Z]{2,4}"
 
 # What must hold for a column that is not null, by column and kind of rule.
-_RULES = {
+Rules = dict[tuple[str, str], str]
+
+_RULES: Rules = {
     **{(column, "length"): f"length({column}) <= {limit}" for column, limit in MAX_LENGTHS.items()},
     **{(column, "code"): f"upper({column}) IN ({literals(codes)})" for column, codes in CODES.items()},
     ("weighted", "code"): "weighted IN (0, 1)",
@@ -74,14 +76,13 @@ _STRICTER_OPS = {
 
 def command_violations(commands: DataFrame) -> DataFrame:
     """One row per command, `parameter` and broken `rule`. Only the parameters that an op takes count."""
-    rules = _command_rules(SIGNATURES) | {"op.code": f"op IN ({literals(SIGNATURES)})"}
-    return find_violations(_empty_as_null(commands), rules).selectExpr("seq", *_split_rule("parameter"), "op")
+    broken = _empty_as_null(commands).selectExpr("seq", "op", f"explode({_broken_by_command(SIGNATURES)}) AS rule")
+    return broken.selectExpr("seq", *_split_rule("parameter"), "op")
 
 
 def valid_commands(commands: DataFrame, ops: Iterable[str] = tuple(SIGNATURES)) -> DataFrame:
     """The commands with one of the ops that break no rule, with empty text turned into null."""
-    ops = list(ops)
-    return keep_passing(_empty_as_null(commands.where(f"op IN ({literals(ops)})")), _command_rules(ops))
+    return _empty_as_null(commands).where(f"array_size({_broken_by_command(ops)}) = 0")
 
 
 def stored_violations(tables: Tables) -> DataFrame:
@@ -99,35 +100,33 @@ def stored_violations(tables: Tables) -> DataFrame:
 
     findings = []
     for name, (rows, key, rules) in checks.items():
-        if tests := {f"{column}.{kind}": test for (column, kind), test in rules.items() if column in rows.columns}:
+        if tests := _on_columns(rules, rows.columns):
             row = (f"'{name}' AS table_name", f"concat_ws('/', {', '.join(key)}) AS row_key")
             findings.append(find_violations(rows, tests).selectExpr(*row, *_split_rule("column_name")))
     return union_all(findings)
 
 
-def _required(columns: Iterable[str]) -> dict[tuple[str, str], str]:
+def _required(columns: Iterable[str]) -> Rules:
     return {(column, "required"): f"{column} IS NOT NULL" for column in columns}
 
 
-def _rules_of(table: str | None) -> dict[tuple[str, str], str]:
+def _rules_of(table: str | None) -> Rules:
     return _RULES | _STRICTER.get(table, {})
 
 
-def _command_rules(ops: Iterable[str]) -> dict[str, str]:
-    """One condition per `parameter.rule`, covering all the ops that it applies to."""
-    tests: dict[str, dict[str, list[str]]] = {}
-    for op in ops:
-        signature = SIGNATURES[op]
-        required = _required(name for name, needed in signature.items() if needed)
-        for (name, kind), test in (required | _rules_of(_STRICTER_OPS.get(op))).items():
-            if name in signature:
-                tests.setdefault(f"{name}.{kind}", {}).setdefault(test, []).append(op)
+def _on_columns(rules: Rules, columns: Collection[str]) -> dict[str, str]:
+    """The rules for the given columns, named `<column>.<kind>`."""
+    return {f"{column}.{kind}": test for (column, kind), test in rules.items() if column in columns}
 
-    def by_op(variants: dict[str, list[str]]) -> str:
-        branches = (f"WHEN op IN ({literals(users)}) THEN {test}" for test, users in variants.items())
-        return f"CASE {' '.join(branches)} END"
 
-    return {rule: by_op(variants) for rule, variants in tests.items()}
+def _broken_by_command(ops: Iterable[str]) -> str:
+    """The rules that a command breaks. Any op but the given ones breaks a rule itself."""
+    branches = []
+    for op in ops:
+        required = _required(name for name, is_required in SIGNATURES[op].items() if is_required)
+        rules = _on_columns(required | _rules_of(_STRICTER_OPS.get(op)), SIGNATURES[op])
+        branches.append(f"WHEN {literal(op)} THEN {broken_rules(rules)}")
+    return f"CASE op {' '.join(branches)} ELSE array('op.code') END"
 
 
 def _empty_as_null(commands: DataFrame) -> DataFrame:

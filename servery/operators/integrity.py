@@ -36,15 +36,11 @@ def find_reloads(rows: DataFrame, content: Sequence[str], key: str, loaded_at: s
     return lookup_null_safe(suspects, originals, content, "inner").where(f"{loaded_at} > original.{loaded_at}")
 
 
-def find_violations(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
-    """One row per input row and `rule` that it breaks. As in SQL, a rule that yields null passes."""
-    return rows.selectExpr("*", f"explode({_broken(rules)}) AS rule")
-
-
-def keep_passing(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
-    """The rows that `find_violations` does not list."""
-    return rows.where(f"array_size({_broken(rules)}) = 0")
+def broken_rules(rules: Mapping[str, str]) -> str:
+    """An expression for the names of the rules that a row breaks. As in SQL, a rule that yields null passes."""
+    return all_true({name: f"NOT ({condition})" for name, condition in rules.items()})
 
 
-def _broken(rules: Mapping[str, str]) -> str:
-    return all_true({name: f"NOT ({condition})" for name, condition in rules.items()})
+def find_violations(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
+    """One row per input row and `rule` that it breaks."""
+    return rows.selectExpr("*", f"explode({broken_rules(rules)}) AS rule")

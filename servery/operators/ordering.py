@@ -6,12 +6,9 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 
 from servery.functions.sql import exprs
-from servery.operators.sizing import is_small
+from servery.operators.sizing import is_small, source_bytes
 from servery.sources.scratch import stage
 
-# Sequence numbers are distinct, so such a block holds about a million rows at most.
-SEQ_BLOCK = "shiftright(seq, 20)"
-
 # For each kind of running aggregate: how to compute it, and how to continue an earlier block's result.
 _AGGREGATES = {
     "sum": ("coalesce(sum({value}) {over}, 0)", "{earlier} + {local}"),
@@ -20,6 +17,9 @@ _AGGREGATES = {
     "last": ("last({value}, true) {over}", "coalesce({local}, {earlier})"),
 }
 
+_PIECE = ["_hash", "_piece"]
+_MAX_BLOCK_BITS = 22
+
 # `monotonically_increasing_id` counts the rows of a partition in its lower 33 bits.
 _ROW_BITS = 33
 
@@ -61,22 +61,37 @@ def running(
     if keys and is_small(rows):
         return rows.selectExpr("*", *(f"{compute(name, earlier_rows(keys, order))} AS {name}" for name in aggregates))
 
-    pieces = rows.selectExpr("*", f"struct({', '.join([*keys, f'{block} AS _block'])}) AS _piece")
-    across_pieces = earlier_rows([f"_piece.{key}" for key in keys], ["_piece._block"])
+    # A leading hash lets Spark sort on a single number instead of comparing whole keys.
+    piece = f"struct({', '.join([*keys, f'{block} AS _block'])})"
+    pieces = rows.selectExpr("*", f"xxhash64({piece}) AS _hash", f"{piece} AS _piece")
+    key_of_piece = [f"_piece.{key}" for key in keys]
+    across_pieces = earlier_rows(keys and [f"xxhash64({', '.join(key_of_piece)})", *key_of_piece], ["_piece._block"])
     carried = (
-        pieces.groupBy("_piece")
+        pieces.groupBy(*_PIECE)
         .agg(*exprs(*(f"{piece_total(name)} AS {name}" for name in aggregates)))
-        .selectExpr("_piece", *(f"{compute(name, across_pieces, name)} AS _earlier_{name}" for name in aggregates))
+        .selectExpr(*_PIECE, *(f"{compute(name, across_pieces, name)} AS _earlier_{name}" for name in aggregates))
     )
-    local = [f"{compute(name, earlier_rows(['_piece'], order))} AS _local_{name}" for name in aggregates]
+    local = [f"{compute(name, earlier_rows(_PIECE, order))} AS _local_{name}" for name in aggregates]
     combined = [
         _AGGREGATES[kind][1].format(earlier=f"_earlier_{name}", local=f"_local_{name}") + f" AS {name}"
         for name, (kind, _) in aggregates.items()
     ]
-    joined = pieces.selectExpr("*", *local).join(carried.hint("merge"), "_piece", "left")
+    joined = pieces.selectExpr("*", *local).join(carried.hint("merge"), _PIECE, "left")
     return joined.selectExpr(*rows.columns, *combined)
 
 
+def running_by_seq(
+    rows: DataFrame, keys: Sequence[str], *tie_breakers: str, descending: bool = False, **aggregates: tuple[str, str]
+) -> DataFrame:
+    """`running` in the order of `seq`.
+
+    Sequence numbers are distinct, so a block holds no more rows than it is wide. The width follows the
+    square root of the input's size, which keeps both a block and a key's list of blocks short.
+    """
+    bits = min(source_bytes(rows).bit_length() // 2 + 4, _MAX_BLOCK_BITS)
+    return running(rows, keys, ["seq", *tie_breakers], f"shiftright(seq, {bits})", descending, **aggregates)
+
+
 def number_rows(rows: DataFrame, order: Sequence[str], name: str = "position", start: int = 1) -> DataFrame:
     """Number all rows consecutively by `order`, which must leave no ties.
 

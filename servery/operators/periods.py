@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from servery.functions.calendar import BEGINNING, OPEN_END, seconds_between
 from servery.functions.sql import exprs, literal
 from servery.operators.joins import lookup_null_safe, same_id, union_all
-from servery.operators.ordering import SEQ_BLOCK, running, top_per_group
+from servery.operators.ordering import running, running_by_seq, top_per_group
 from servery.operators.sizing import is_small
 from servery.sources.scratch import stage
 
@@ -122,13 +122,7 @@ def count_present(rows: DataFrame, spans: DataFrame, key: str, name: str, sole:
         .groupBy(key, "seq")
         .agg(*exprs("sum(step) AS _step", "bit_xor(toggled) AS _toggled"))
     )
-    counted = running(
-        union_all([rows, changes]),
-        [key],
-        ["seq", "_step"],
-        SEQ_BLOCK,
-        _present=("sum", "_step"),
-        _sole=("xor", "_toggled"),
-    )
+    merged = union_all([rows, changes])
+    counted = running_by_seq(merged, [key], "_step", _present=("sum", "_step"), _sole=("xor", "_toggled"))
     added = [f"_present AS {name}", *([f"IF(_present = 1, _sole, NULL) AS {sole}"] if sole else [])]
     return counted.where("_step IS NULL").selectExpr(*rows.columns, *added)

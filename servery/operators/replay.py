@@ -13,7 +13,7 @@ from pyspark.sql.types import StructField, StructType
 
 from servery.functions.sql import exprs
 from servery.operators.joins import lookup_null_safe, union_all
-from servery.operators.ordering import SEQ_BLOCK, highest, running
+from servery.operators.ordering import highest, running_by_seq
 from servery.operators.replay_task import Machine, walk_partition
 from servery.operators.sizing import is_small
 from servery.sources.scratch import stage
@@ -60,7 +60,7 @@ def _waves(events: DataFrame, keys: Sequence[str], size: int) -> list[DataFrame]
     busiest = highest(events.groupBy(*keys).count(), "`count`")
     if busiest <= size:
         return [events]
-    ranked = stage(running(events, keys, ["seq"], SEQ_BLOCK, _rank=("sum", "1")))
+    ranked = stage(running_by_seq(events, keys, _rank=("sum", "1")))
     return [ranked.where(f"_rank BETWEEN {n} AND {n + size - 1}").drop("_rank") for n in range(0, busiest, size)]
 
 

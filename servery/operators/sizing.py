@@ -1,17 +1,21 @@
-"""Tell inputs that need protection against hot keys from those that cannot have any worth the name."""
+"""Size estimates that cost no job, for choosing how much protection against hot keys an input needs."""
 
 from pyspark.sql import DataFrame
 
 SMALL_INPUT_SETTING = "spark.servery.smallInputBytes"
-DEFAULT_SMALL_INPUT = 2 * 1024 * 1024
+DEFAULT_SMALL_INPUT = 256 * 1024
+
+
+def source_bytes(rows: DataFrame) -> int:
+    """The file size of the largest source that `rows` reads. A source of unknown size counts as huge."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return max(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether every source that `rows` reads is known, from its files, to be tiny.
+    """Whether all sources are so tiny that no key can be a burden.
 
-    Splitting hot keys costs extra stages, which dominate a 30-second micro-batch. Operators skip
-    them below this size; their results are the same either way. A source of unknown size is large.
+    Splitting hot keys costs extra stages, which would dominate a quiet 30-second micro-batch.
+    Operators skip them below this size; their results are the same either way.
     """
-    limit = int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT)))
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return all(int(sources.apply(index).stats().sizeInBytes()) < limit for index in range(sources.size()))
+    return source_bytes(rows) < int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT)))

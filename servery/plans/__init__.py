@@ -4,5 +4,8 @@ Reports read `location`, which may hold an export or a store. Jobs that write ta
 the export at `location` and commit to the store at `store_dir`, by default a new folder under
 `spark.checkpoint.dir`; what they return is read back from that store.
 
+Where a job depends on a date, that is a parameter with a fixed default and not the clock, so that a
+run can be repeated.
+
 `sql/` holds plain SQL statements of what many of the jobs compute, which the tests compare them with.
 """

@@ -44,25 +44,41 @@ def monthly_menu_revenue(spark: SparkSession, location: str) -> DataFrame:
 
 
 def sales_rollup(spark: SparkSession, location: str) -> DataFrame:
-    """Sales at every combination of a calendar level and a menu level, with exact session counts."""
+    """Sales at every combination of a calendar level and a menu level, with exact session counts.
+
+    A distinct count would copy every line to all twelve combinations. Here a session counts only in
+    its first month of each period instead, so the calendar levels are plain sums of monthly totals.
+    """
     calendar, product = ["year", "quarter", "month"], ["original_menu_id", "original_cat_id"]
-    sales = fact_views.item_sales(open_tables(spark, location))
-    # Shrunk to one row per session and finest cell before it is copied to the twelve levels.
-    cells = sales.groupBy(*calendar, *product, "dim_sessions_id").agg(*exprs(*_TOTALS))
-    levels = [calendar[:time_depth] + product[:menu_depth] for time_depth in range(4) for menu_depth in range(3)]
-
-    def finest(names: list[str], columns: list[str]) -> str:
-        return first_true({name: f"grouping({column}) = 0" for name, column in zip(names[::-1], columns[::-1])}, "all")
-
-    totals = cells.groupingSets(levels, *calendar, *product).agg(
-        *exprs(
-            f"{finest(calendar, calendar)} AS time_level",
-            f"{finest(['menu', 'category'], product)} AS product_level",
-            *(f"sum({name}) AS {name}" for name in ("lines", "quantity", "revenue")),
-            "count(DISTINCT dim_sessions_id) AS sessions",
-        )
+    cell, visit = ["product_level", *product], ["dim_sessions_id", *calendar]
+    product_level = first_true({"category": "grouping_id() = 0", "menu": "grouping_id() = 1"}, otherwise="all")
+    visits = (
+        fact_views.item_sales(open_tables(spark, location))
+        .groupingSets([visit + product[:depth] for depth in range(3)], *visit, *product)
+        .agg(*exprs(f"{product_level} AS product_level", *_TOTALS))
+    )
+
+    months_of_session = f"PARTITION BY dim_sessions_id, {', '.join(cell)} ORDER BY year, month"
+    sums = [f"sum({name}) AS {name}" for name in ("lines", "quantity", "revenue")]
+    is_first_in = {
+        "month": "true",
+        "quarter": "before IS DISTINCT FROM struct(year, quarter)",
+        "year": "before.year IS DISTINCT FROM year",
+        "all": "before IS NULL",
+    }
+    monthly = (
+        visits.selectExpr("*", f"lag(struct(year, quarter)) OVER ({months_of_session}) AS before")
+        .groupBy(*cell, *calendar)
+        .agg(*exprs(*sums, *(f"count_if({test}) AS new_in_{level}" for level, test in is_first_in.items())))
+    )
+
+    time_level = first_true({level: f"grouping({level}) = 0" for level in reversed(calendar)}, otherwise="all")
+    sessions = " ".join(f"WHEN '{level}' THEN sum(new_in_{level})" for level in is_first_in)
+    totals = monthly.groupingSets([cell + calendar[:depth] for depth in range(4)], *cell, *calendar).agg(
+        *exprs(f"{time_level} AS time_level", *sums, f"CASE {time_level} {sessions} END AS sessions")
     )
-    return totals.selectExpr("time_level", "product_level", "* EXCEPT (time_level, product_level)")
+    measures = ("lines", "quantity", "revenue", "sessions")
+    return totals.selectExpr("time_level", "product_level", *calendar, *product, *measures)
 
 
 def top_items_per_menu(spark: SparkSession, location: str, count: int = 3) -> DataFrame:

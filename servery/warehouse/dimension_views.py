@@ -62,7 +62,7 @@ def all_versions(tables: Tables) -> DataFrame:
 
     def key(columns: tuple[str, ...]) -> str:
         first, second = (*columns, "NULL")[:2]
-        return f"struct({first} AS id, CAST({second} AS decimal(21, 2)) AS variant)"
+        return f"struct({first} AS id, bigint({'price * 100' if second == 'price' else second}) AS variant)"
 
     return union_all(
         tables[d.versions_table].selectExpr(

@@ -2,9 +2,10 @@
 
 import inspect
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Executor, Future
 from dataclasses import dataclass
 from functools import cache
+from typing import NamedTuple
 
 import duckdb
 import pyarrow.parquet as pq
@@ -15,8 +16,6 @@ from servery.sources.scratch import new_folder
 from servery.sources.store import Store
 from tests.support.rows import assert_same_rows, pick, rows_of
 
-CONCURRENT_JOBS = 8
-
 
 @dataclass(frozen=True)
 class Dataset:
@@ -52,20 +51,37 @@ class Run:
         assert_same_rows(pick(self.rows, *columns), pick(expected, *columns))
 
 
-def run_job(dataset: Dataset, job: Callable) -> Run:
-    writes = "store_dir" in inspect.signature(job).parameters
-    location = [new_folder(dataset.spark, "store")] if writes else []
-    frame = job(dataset.spark, dataset.folder, *location)
-    return Run(frame, rows_of(frame), Store(dataset.spark, *location) if writes else None)
+class Planned(NamedTuple):
+    """Jobs to run one after the other on one store, for the dataset fixture with the given name."""
+
+    dataset: str
+    jobs: tuple[Callable, ...]
+
+
+def plan(*jobs: Callable | tuple[Callable, ...], on: Iterable[str] = ("made_up", "given")) -> list[Planned]:
+    """The value for a test module's `RUNS`. Jobs in a tuple share a store, so the later ones find their work done."""
+    return [Planned(dataset, job if isinstance(job, tuple) else (job,)) for job in jobs for dataset in on]
 
 
 class Runs:
-    """Runs every job on every dataset side by side; on small data a job mostly waits for Spark to plan."""
+    """Runs jobs in the background, side by side; on small data a job mostly waits for Spark to plan."""
 
-    def __init__(self, datasets: Iterable[Dataset], jobs: Iterable[Callable]):
-        pool = ThreadPoolExecutor(CONCURRENT_JOBS)
-        self._runs = {(dataset, job): pool.submit(run_job, dataset, job) for job in jobs for dataset in datasets}
-        pool.shutdown(wait=False)
+    def __init__(self, pool: Executor):
+        self._pool = pool
+        self._started: dict[tuple[Dataset, Callable], Future] = {}
+
+    def start(self, dataset: Dataset, jobs: tuple[Callable, ...]) -> None:
+        location = new_folder(dataset.spark, "store")
+        results = self._pool.submit(lambda: {job: _run(dataset, job, location) for job in jobs})
+        self._started |= {(dataset, job): results for job in jobs}
 
     def __getitem__(self, dataset_and_job: tuple[Dataset, Callable]) -> Run:
-        return self._runs[dataset_and_job].result()
+        return self._started[dataset_and_job].result()[dataset_and_job[1]]
+
+
+def _run(dataset: Dataset, job: Callable, location: str) -> Run:
+    if "store_dir" not in inspect.signature(job).parameters:
+        frame = job(dataset.spark, dataset.folder)
+        return Run(frame, rows_of(frame), None)
+    frame = job(dataset.spark, dataset.folder, location)
+    return Run(frame, rows_of(frame), Store(dataset.spark, location))

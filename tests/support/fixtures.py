@@ -5,14 +5,17 @@
 
 import os
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
 
 from servery import build_session
 from servery.operators.sizing import SMALL_INPUT_SETTING
-from tests.support.datasets import Dataset
-from tests.support.made_up import made_up_datasets, write_export
+from tests.support.datasets import Dataset, Runs
+from tests.support.made_up import made_up_datasets, with_other_future, write_export
+
+CONCURRENT_JOBS = 8
 
 
 @pytest.fixture(scope="session")
@@ -27,7 +30,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         # The tests run thousands of tiny jobs, each with generated code of its own.
         "spark.buffer.pageSize": "1m",
         "spark.driver.memory": "8g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
     }
     session = build_session("local[*]", settings)
     yield session
@@ -62,10 +65,53 @@ def made_up(wary_spark, tmp_path_factory) -> Dataset:
 
 
 @pytest.fixture(scope="session")
-def datasets(given, made_up) -> tuple[Dataset, Dataset]:
-    return made_up, given
+def made_up_small(spark, made_up) -> Dataset:
+    """The made-up export in the ordinary session, where it counts as small."""
+    return Dataset(spark, made_up.folder)
+
+
+@pytest.fixture(scope="session")
+def other_future(made_up, tmp_path_factory) -> Dataset:
+    return Dataset(made_up.spark, write_export(tmp_path_factory.mktemp("future"), with_other_future(made_up.rows)))
+
+
+@pytest.fixture(scope="session")
+def smallest(spark, data_dir) -> Dataset:
+    return Dataset(spark, f"{data_dir}/sf0.001")
+
+
+@pytest.fixture(scope="session")
+def largest(spark, data_dir) -> Dataset:
+    return Dataset(spark, f"{data_dir}/sf0.1")
 
 
 @pytest.fixture(params=["given", "made_up"])
 def dataset(request) -> Dataset:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def runs(request, spark) -> Iterator[Runs]:
+    """Starts the `RUNS` of every module whose selected tests ask for results."""
+    modules = dict.fromkeys(item.module for item in request.session.items if _needs_runs(item))
+    pool = ThreadPoolExecutor(CONCURRENT_JOBS)
+    runs = Runs(pool)
+    for planned in (planned for module in modules for planned in module.RUNS):
+        runs.start(request.getfixturevalue(planned.dataset), planned.jobs)
+    yield runs
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def start_runs_early(request) -> None:
+    request.getfixturevalue("runs")
+
+
+@pytest.hookimpl(trylast=True)
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    """The tests that do their own work go first, while the background runs are under way."""
+    items.sort(key=_needs_runs)
+
+
+def _needs_runs(item: pytest.Item) -> bool:
+    return "runs" in item.fixturenames

@@ -6,7 +6,8 @@ references dangle. The times include one in a daylight-saving gap.
 
 import json
 import random
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from copy import deepcopy
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -18,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from servery.model.commands import SIGNATURES
 from servery.model.dimensions import DIMENSIONS, History
+from servery.plans.predictions import CUT_OFF, FORECAST_START
 from servery.sources.export import DATASETS
 from tests.support.feed_model import OPEN, time_text
 
@@ -41,6 +43,20 @@ def made_up_datasets(seed: int) -> dict[str, list[dict]]:
     return {name: list(getattr(maker, name)()) for name in DATASETS}
 
 
+def with_other_future(read: Callable[[str], list[dict]]) -> dict[str, list[dict]]:
+    """Sales and sessions with other items sold and other outcomes after the predictions' cut-offs."""
+    first_day = (FORECAST_START - date(2009, 12, 31)).days
+    lines, sessions = deepcopy(read("item_sales_fact")), deepcopy(read("dim_sessions"))
+    for line in lines:
+        if line["dim_date_id"] >= first_day:
+            line["prod_items_id"] = 3
+    for session in sessions:
+        if session["session_start"].date() >= CUT_OFF:
+            swapped = {"P": "E", "E": "P", "O": "O"}[session["session_status"]]
+            session.update(session_status=swapped, session_closed=datetime(2030, 1, 1))
+    return {"item_sales_fact": lines, "dim_sessions": sessions}
+
+
 class _Maker(random.Random):
     def chance(self, probability: float) -> bool:
         return self.random() < probability

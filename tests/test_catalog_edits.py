@@ -9,7 +9,7 @@ import pytest
 from servery import Store
 from servery.plans import catalog_edits as jobs
 from tests.support.catalog_model import Catalog, part, run_commands, violations
-from tests.support.datasets import Runs
+from tests.support.datasets import plan
 from tests.support.rows import assert_same_rows, pick, rows_of, tuples_of
 
 
@@ -94,11 +94,7 @@ FAMILIES = {
     jobs.link_item_options: ("item_link", option_links),
 }
 WHOLE_BATCH = {jobs.replay_edit_commands: True, jobs.apply_edit_commands: False}
-
-
-@pytest.fixture(scope="module")
-def runs(datasets):
-    return Runs(datasets, [*WHOLE_BATCH, *FAMILIES, jobs.assign_item_categories, jobs.check_edit_constraints])
+RUNS = plan(*WHOLE_BATCH, *FAMILIES, jobs.assign_item_categories, jobs.check_edit_constraints)
 
 
 @cache

@@ -11,7 +11,7 @@ from servery.plans import dimension_upkeep as jobs
 from servery.sources.store import Store
 from servery.warehouse.change_feed import apply_feed
 from servery.warehouse.dimension_views import all_versions
-from tests.support.datasets import Runs
+from tests.support.datasets import plan
 from tests.support.feed_model import BACK_DATED, FeedModel, time_text
 from tests.support.rows import assert_same_rows, pick, rows_of
 
@@ -37,11 +37,12 @@ def apply_in_two_overlapping_batches(spark, location, store_dir):
 
 
 WHOLE_FEED = [apply_in_two_overlapping_batches, jobs.apply_change_feed]
-
-
-@pytest.fixture(scope="module")
-def runs(datasets):
-    return Runs(datasets, [*WHOLE_FEED, jobs.rekey_detail_facts, *MAINTAINED.values(), jobs.read_change_feed])
+RUNS = plan(
+    *WHOLE_FEED,
+    (jobs.rekey_detail_facts, jobs.maintain_custom_items, jobs.maintain_selections),
+    (jobs.maintain_items, jobs.maintain_categories, jobs.maintain_menus),
+    (jobs.read_change_feed, jobs.maintain_extra_items, jobs.maintain_employees, jobs.maintain_customers),
+)
 
 
 @cache

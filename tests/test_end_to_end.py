@@ -3,8 +3,6 @@
 from collections import Counter, defaultdict
 from datetime import datetime
 
-import pytest
-
 from servery import Export, Store, register_views
 from servery.cli import main
 from servery.plans.audits import reconcile_catalog_with_warehouse
@@ -12,7 +10,7 @@ from servery.plans.publishing import bootstrap_warehouse, edits_to_warehouse
 from servery.plans.sql import statement
 from servery.sql_views import VIEW_NAMES
 from tests.support.catalog_model import Catalog, run_commands
-from tests.support.datasets import Dataset, Runs
+from tests.support.datasets import plan
 from tests.support.feed_model import FeedModel
 from tests.support.rows import assert_same_rows, rows_of, tuples_of
 
@@ -31,20 +29,15 @@ def use_the_command_line(spark, location, store_dir):
     return spark.read.parquet(f"{store_dir}-months")
 
 
-@pytest.fixture(scope="module")
-def small(spark, data_dir):
-    return Dataset(spark, f"{data_dir}/sf0.001")
-
-
-@pytest.fixture(scope="module")
-def runs(small):
-    return Runs([small], [edits_to_warehouse, use_the_command_line, bootstrap_warehouse])
+RUNS = plan(edits_to_warehouse, use_the_command_line, bootstrap_warehouse, on=["smallest"])
 
 
-def test_edits_reach_the_dimensions_and_the_menu_document(runs, small):
-    run = runs[small, edits_to_warehouse]
-    commands, catalogs = run_commands(Catalog(small.rows), small.rows("edit_commands"), in_call_order=True)
-    feed = FeedModel(small.rows("dim_versions"), [row | {"stage": "feed"} for row in rows_of(run.store["change_feed"])])
+def test_edits_reach_the_dimensions_and_the_menu_document(runs, smallest):
+    run = runs[smallest, edits_to_warehouse]
+    commands, catalogs = run_commands(Catalog(smallest.rows), smallest.rows("edit_commands"), in_call_order=True)
+    feed = FeedModel(
+        smallest.rows("dim_versions"), [row | {"stage": "feed"} for row in rows_of(run.store["change_feed"])]
+    )
     effects = defaultdict(lambda: {"applied": 0, "reached": 0})
     for event in feed.events:
         effects[event["command_seq"]]["applied"] += event["outcome"] == "applied"
@@ -57,25 +50,27 @@ def test_edits_reach_the_dimensions_and_the_menu_document(runs, small):
     assert [item for (item,) in exported] == sorted(catalogs["all"].items)
 
 
-def test_a_warehouse_filled_from_the_catalogue_agrees_with_it(runs, small):
-    run, export = runs[small, bootstrap_warehouse], Export(small.spark, small.folder)
+def test_a_warehouse_filled_from_the_catalogue_agrees_with_it(runs, smallest):
+    run, export = runs[smallest, bootstrap_warehouse], Export(smallest.spark, smallest.folder)
     assert len({row["target"] for row in run.rows if row["outcome"] == "applied"}) == 8
     with run.store.transaction() as transaction:
         for name in ("items", "item_prices", "nested_categories", "menus", "menu_types", "w_menus_prices"):
             transaction.replace(name, export[name])
-    assert reconcile_catalog_with_warehouse(small.spark, run.store.location).isEmpty()
+    assert reconcile_catalog_with_warehouse(smallest.spark, run.store.location).isEmpty()
 
 
-def test_the_command_line_loads_a_store_that_reports_can_read(runs, small):
-    run = runs[small, use_the_command_line]
+def test_the_command_line_loads_a_store_that_reports_can_read(runs, smallest):
+    run = runs[smallest, use_the_command_line]
     assert {"year": 2024, "month": 9} in run.rows
-    sampled = Counter(row["prod_items_id"] for row in rows_of(small.spark.read.parquet(f"{run.store.location}-sample")))
+    sampled = Counter(
+        row["prod_items_id"] for row in rows_of(smallest.spark.read.parquet(f"{run.store.location}-sample"))
+    )
     assert sampled == {item: 1 for (item,) in tuples_of(run.store["item_sales_fact"], "prod_items_id")}
 
 
-def test_all_views_can_be_queried_by_name(small):
-    spark = small.spark.newSession()
-    register_views(Store(spark, export=small.folder), instant=datetime(2024, 3, 1, 12))
+def test_all_views_can_be_queried_by_name(smallest):
+    spark = smallest.spark.newSession()
+    register_views(Store(spark, export=smallest.folder), instant=datetime(2024, 3, 1, 12))
     assert len(VIEW_NAMES) == 18
     counts = spark.sql(
         " UNION ALL ".join(f"SELECT '{name}' AS name, count(*) AS size FROM {name}" for name in VIEW_NAMES)
@@ -83,7 +78,7 @@ def test_all_views_can_be_queried_by_name(small):
     assert tuples_of(counts.where("size = 0"), "name") == []
 
     menus = spark.sql("SELECT prod_menus_id AS member_id, menu_name FROM vw_prod_menus")
-    assert_same_rows(rows_of(menus), small.sql(f"SELECT member_id, menu_name FROM ({statement('current_menus')})"))
+    assert_same_rows(rows_of(menus), smallest.sql(f"SELECT member_id, menu_name FROM ({statement('current_menus')})"))
     order = [
         tuple(row)
         for row in spark.sql("SELECT year, month, day, session_status, payment_method FROM vw_payments").collect()

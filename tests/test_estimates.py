@@ -1,7 +1,7 @@
 """Estimates against exact figures, and predictions against what happened after their cut-off."""
 
 from collections import Counter, defaultdict
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -10,8 +10,7 @@ import pytest
 from servery.plans.predictions import forecast_item_demand, predict_session_expiry, recommend_items
 from servery.plans.sales_reports import approx_distinct_guests
 from servery.plans.visit_reports import approx_payment_quantiles
-from tests.support.datasets import Dataset, Runs
-from tests.support.made_up import write_export
+from tests.support.datasets import plan
 from tests.support.rows import assert_same_rows, pick
 
 PREDICTIONS = [predict_session_expiry, recommend_items, forecast_item_demand]
@@ -22,38 +21,11 @@ def day_of(fact: dict) -> date:
     return date(2009, 12, 31) + timedelta(days=fact["dim_date_id"])
 
 
-@pytest.fixture(scope="module")
-def large(spark, data_dir):
-    return Dataset(spark, f"{data_dir}/sf0.1")
+RUNS = plan(*PREDICTIONS, approx_distinct_guests, approx_payment_quantiles, on=("largest", "made_up"))
+RUNS += plan(*PREDICTIONS, on=["other_future"])
 
 
-@pytest.fixture(scope="module")
-def other_future(made_up, tmp_path_factory):
-    """The made-up export, with other items sold and other outcomes after the cut-offs."""
-    lines = [
-        line | {"prod_items_id": 3} if day_of(line) >= FORECAST_START else line
-        for line in made_up.rows("item_sales_fact")
-    ]
-    sessions = [
-        row
-        | {
-            "session_status": {"P": "E", "E": "P"}.get(row["session_status"], "O"),
-            "session_closed": datetime(2030, 1, 1),
-        }
-        if row["session_start"].date() >= CUT_OFF
-        else row
-        for row in made_up.rows("dim_sessions")
-    ]
-    folder = write_export(tmp_path_factory.mktemp("future"), {"item_sales_fact": lines, "dim_sessions": sessions})
-    return Dataset(made_up.spark, folder)
-
-
-@pytest.fixture(scope="module")
-def runs(large, made_up, other_future):
-    return Runs([large, made_up, other_future], [*PREDICTIONS, approx_distinct_guests, approx_payment_quantiles])
-
-
-@pytest.fixture(params=["large", "made_up"])
+@pytest.fixture(params=["largest", "made_up"])
 def dataset(request):
     return request.getfixturevalue(request.param)
 
@@ -107,8 +79,8 @@ def test_every_item_with_a_past_is_forecast_for_four_weeks(runs, dataset):
     assert all(0 <= row["forecast_lines"] < np.inf for row in run.rows)
 
 
-def test_forecast_beats_a_constant_and_last_week(runs, large):
-    result, weekly = pd.DataFrame(runs[large, forecast_item_demand].rows), weekly_lines(large)
+def test_forecast_beats_a_constant_and_last_week(runs, largest):
+    result, weekly = pd.DataFrame(runs[largest, forecast_item_demand].rows), weekly_lines(largest)
     actual = np.log1p(result.actual_lines)
 
     def error(forecast):
@@ -134,8 +106,8 @@ def test_every_closed_session_after_the_cut_off_gets_a_risk(runs, dataset):
     assert all(0 <= row["risk"] <= 1 for row in run.rows)
 
 
-def test_expiry_risk_ranks_well_and_is_calibrated(runs, large):
-    result = pd.DataFrame(runs[large, predict_session_expiry].rows)
+def test_expiry_risk_ranks_well_and_is_calibrated(runs, largest):
+    result = pd.DataFrame(runs[largest, predict_session_expiry].rows)
     expired, paid = result.expired.sum(), (~result.expired).sum()
     area_under_curve = (result.risk.rank()[result.expired].sum() - expired * (expired + 1) / 2) / (expired * paid)
     assert area_under_curve >= 0.68
@@ -166,15 +138,15 @@ def test_each_customer_gets_five_new_items_or_all_that_are_left(runs, dataset):
         assert sorted(lists[customer].values()) == list(range(1, min(5, len(sold) - len(items)) + 1))
 
 
-def test_recommendations_hit_twice_as_often_as_best_sellers(runs, large):
-    known, later, sold = orders_around_cut_off(large)
+def test_recommendations_hit_twice_as_often_as_best_sellers(runs, largest):
+    known, later, sold = orders_around_cut_off(largest)
     best_sellers = sorted(sold, key=lambda item: (-sold[item], item))
     baseline = sum(
         (customer, item) in later
         for customer, items in known.items()
         for item in [item for item in best_sellers[: len(items) + 5] if item not in items][:5]
     )
-    assert sum(row["hit"] for row in runs[large, recommend_items].rows) >= 2 * baseline
+    assert sum(row["hit"] for row in runs[largest, recommend_items].rows) >= 2 * baseline
 
 
 @pytest.mark.parametrize("job", PREDICTIONS)

@@ -6,7 +6,7 @@ import pytest
 
 from servery import Export
 from servery.operators.joins import lookup
-from servery.operators.ordering import SEQ_BLOCK, running
+from servery.operators.ordering import running_by_seq
 from servery.operators.periods import join_valid_at
 from servery.plans import sales_reports, staff_reports, visit_reports
 from servery.sources.scratch import stage
@@ -84,8 +84,8 @@ def test_a_hot_key_is_split_in_each_of_several_joins_between_aggregates(session)
 
 def test_a_running_total_shuffles_rows_by_piece_and_only_totals_by_key(session):
     rows = session.range(100).selectExpr("id AS seq", "id % 2 AS key", "string(id) AS payload")
-    plan = plan_of(running(rows, ["key"], ["seq"], SEQ_BLOCK, total=("sum", "seq")))
+    plan = plan_of(running_by_seq(rows, ["key"], total=("sum", "seq")))
     keys = re.findall(r"Exchange hashpartitioning\(([^,]*),", plan)
-    by_piece = [bool(re.fullmatch(r"_piece#\d+", key)) for key in keys]
-    assert by_piece == [True, False, True]
+    by_piece = [bool(re.fullmatch(r"_hash#\d+L", key)) for key in keys]
+    assert by_piece == [True, True, False, True]
     assert "payload" not in plan.partition(f"Exchange hashpartitioning({keys[1]}")[2]

@@ -12,7 +12,7 @@ from servery import Store
 from servery.catalog.menu_document import write_menu_document
 from servery.plans import publishing as jobs
 from tests.support.catalog_model import NAMES, Catalog, event, part
-from tests.support.datasets import Runs
+from tests.support.datasets import plan
 from tests.support.feed_model import json_object
 from tests.support.rows import tuples_of
 
@@ -25,11 +25,7 @@ ENTRY_JOBS = {
         "MenuContentDefinition", "CategoryItemContentDefinition", "ItemSelectionGroupsDefinition"
     ],
 }
-
-
-@pytest.fixture(scope="module")
-def runs(datasets):
-    return Runs(datasets, [jobs.export_menu_document, jobs.initial_change_events, jobs.publish_changes, *ENTRY_JOBS])
+RUNS = plan(jobs.export_menu_document, jobs.initial_change_events, jobs.publish_changes, *ENTRY_JOBS)
 
 
 def listed(fields: object) -> list[str]:

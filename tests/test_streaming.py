@@ -1,7 +1,7 @@
 """Streams end where the batch rules end, across a restart and with rows delivered twice."""
 
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,7 +13,7 @@ from servery.plans.sql import statement
 from servery.sources.inbox import CHANGE_FILES, SNAPSHOT_FILES, deliver, watch_files
 from servery.streaming.loading import start_loader, start_session_tracker
 from servery.streaming.revenue import start_hourly_revenue
-from tests.support.datasets import Dataset
+from tests.support.datasets import plan
 from tests.support.feed_model import FeedModel
 from tests.support.load_model import LoadModel
 from tests.support.rows import assert_same_rows, pick, rows_of
@@ -23,10 +23,10 @@ def first_half(rows, order="seq"):
     return rows.where(f"{order} <= {rows.selectExpr(f'percentile_approx({order}, 0.5)').first()[0]}")
 
 
-def run_loader(export: Export, folder) -> Store:
+def run_loader(spark, location, store_dir):
     """The feed comes in two lives of the stream, then the snapshots; second halves repeat the first."""
-    changes, snapshots = folder / "changes", folder / "snapshots"
-    snapshots.mkdir()
+    export, changes, snapshots = Export(spark, location), f"{store_dir}-changes", f"{store_dir}-snapshots"
+    Path(snapshots).mkdir()
     feed, readings = export["change_feed"], export.dataset("session_snapshots")
     lives = [
         [(first_half(feed), CHANGE_FILES, changes)],
@@ -34,23 +34,23 @@ def run_loader(export: Export, folder) -> Store:
         [(readings, SNAPSHOT_FILES, snapshots)],
     ]
     for deliveries in lives:
-        for rows, layout, inbox in deliveries:
-            deliver(rows, layout, str(inbox))
-        store = Store(export.spark, str(folder / "store"), export.folder)
-        start_loader(store, str(folder / "progress"), str(changes), str(snapshots), interval=None).awaitTermination()
-    return store
+        for delivery in deliveries:
+            deliver(*delivery)
+        store = Store(spark, store_dir, location)
+        start_loader(store, f"{store_dir}-progress", changes, snapshots, interval=None).awaitTermination()
+    return store["change_outcomes"]
 
 
-def run_tracker(export: Export, folder) -> Store:
-    readings, inbox = export.dataset("session_snapshots"), str(folder / "snapshots")
+def run_tracker(spark, location, store_dir):
+    readings, inbox = Export(spark, location).dataset("session_snapshots"), f"{store_dir}-snapshots"
     for rows in (first_half(readings), readings):
         deliver(rows, SNAPSHOT_FILES, inbox)
-        store = Store(export.spark, str(folder / "store"), export.folder)
-        start_session_tracker(store, str(folder / "progress"), inbox, interval=None).awaitTermination()
-    return store
+        store = Store(spark, store_dir, location)
+        start_session_tracker(store, f"{store_dir}-progress", inbox, interval=None).awaitTermination()
+    return store["session_transitions"]
 
 
-def run_hourly_revenue(export: Export, folder) -> Store:
+def run_hourly_revenue(spark, location, store_dir):
     """The first life fails right after its commit, so the second gets that batch again."""
 
     class FailingStore(Store):
@@ -61,38 +61,32 @@ def run_hourly_revenue(export: Export, folder) -> Store:
             raise ConnectionError("lost right after the commit")
 
     def live(store: Store) -> Store:
-        stream = watch_files(export.spark, layout, inbox)
-        start_hourly_revenue(store, str(folder / "progress"), stream, interval=None).awaitTermination()
+        stream = watch_files(spark, layout, inbox)
+        start_hourly_revenue(store, f"{store_dir}-progress", stream, interval=None).awaitTermination()
         return store
 
-    lines, layout, inbox = export["item_sales_fact"], Table(LINE_COLUMNS), str(folder / "lines")
+    lines, layout, inbox = Export(spark, location)["item_sales_fact"], Table(LINE_COLUMNS), f"{store_dir}-lines"
     deliver(lines.where("isf_guid < '8'"), layout, inbox)
     with pytest.raises(StreamingQueryException, match="lost right after the commit"):
-        live(FailingStore(export.spark, str(folder / "store")))
+        live(FailingStore(spark, store_dir))
     deliver(lines.where("isf_guid >= '8'"), layout, inbox)
-    return live(Store(export.spark, str(folder / "store")))
+    return live(Store(spark, store_dir))["hourly_revenue"].drop("sale_month")
 
 
-@pytest.fixture(scope="module")
-def streamed(spark, made_up) -> Dataset:
-    return Dataset(spark, made_up.folder)
+RUNS = plan(run_loader, run_tracker, run_hourly_revenue, on=["made_up_small"])
 
 
-@pytest.fixture(scope="module")
-def stores(streamed, tmp_path_factory):
-    with ThreadPoolExecutor() as pool:
-        return {
-            run: pool.submit(run, Export(streamed.spark, streamed.folder), tmp_path_factory.mktemp("stream"))
-            for run in (run_loader, run_tracker, run_hourly_revenue)
-        }
+@pytest.fixture
+def streamed(made_up_small):
+    return made_up_small
 
 
 def assert_holds(frame, expected):
     assert_same_rows(rows_of(frame), pick(expected, *frame.columns))
 
 
-def test_loader_applies_each_event_and_loads_each_fact_once(stores, streamed):
-    store = stores[run_loader].result()
+def test_loader_applies_each_event_and_loads_each_fact_once(runs, streamed):
+    store = runs[streamed, run_loader].store
     feed = FeedModel(streamed.rows("dim_versions"), streamed.rows("change_log"))
     load = LoadModel(streamed.rows("session_snapshots"), feed.all_versions(), streamed.rows("dim_sessions"))
     fact = ("session_guid", "time_key", "seq", "dim_sessions_id")
@@ -106,13 +100,12 @@ def test_loader_applies_each_event_and_loads_each_fact_once(stores, streamed):
     assert_holds(store["receipts"].drop("fact_guid"), load.receipts)
 
 
-def test_tracker_logs_each_transition_once(stores, streamed):
-    store = stores[run_tracker].result()
+def test_tracker_logs_each_transition_once(runs, streamed):
+    store = runs[streamed, run_tracker].store
     load = LoadModel(streamed.rows("session_snapshots"), [], streamed.rows("dim_sessions"))
     assert_holds(store["session_transitions"], load.transitions)
     assert_holds(store["dim_sessions"].drop("start_month"), load.sessions.values())
 
 
-def test_hourly_revenue_counts_each_line_once(stores, streamed):
-    totals = stores[run_hourly_revenue].result()["hourly_revenue"]
-    assert_holds(totals.drop("sale_month"), streamed.sql(statement("hourly_revenue")))
+def test_hourly_revenue_counts_each_line_once(runs, streamed):
+    runs[streamed, run_hourly_revenue].assert_returns(streamed.sql(statement("hourly_revenue")))
