@@ -8,6 +8,7 @@ nothing changes any more is the one that a serial run gives. The number of passe
 the longest chain of verdicts that overturn each other, and does not follow the size of the batch.
 """
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -25,6 +26,8 @@ from servery.operators.ordering import running_by_seq
 from servery.operators.periods import LONG_HISTORY
 from servery.sources.scratch import stage
 
+logger = logging.getLogger(__name__)
+
 # Nothing can refuse these families' commands but the families themselves, and their deletes cascade.
 _SELF_CONTAINED = (families.ITEMS, families.SELECTION_GROUPS, families.SELECTIONS)
 _DEPENDENT = tuple(family for family in families.ALL if family not in _SELF_CONTAINED)
@@ -62,6 +65,7 @@ class CallOrder:
             self._beliefs.update(revised)
             changed = {family.timeline for family, belief in revised.items() if belief.changed}
             stale = tuple(family for family in _DEPENDENT if self._beliefs[family].consulted & changed)
+            logger.info("Judged %d families; %d must be judged again", len(revised), len(stale))
         return {family: belief.judged for family, belief in self._beliefs.items()}
 
     def catalog(self) -> EvolvingCatalog:

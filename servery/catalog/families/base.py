@@ -15,6 +15,7 @@ from servery.operators.ordering import running_by_seq
 
 
 def row_ops(entity: str) -> dict[str, str]:
+    """The three usual ops on an entity, with the action that each takes."""
     return {f"insert_{entity}": "INSERT", f"update_{entity}": "UPDATE", f"delete_{entity}": "DELETE"}
 
 

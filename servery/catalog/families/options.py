@@ -13,6 +13,8 @@ SELECTION_FIELDS = same_names(*SELECTIONS.attributes)
 
 
 class ExtraItems(RowFamily):
+    """Paid extras. One that an item offers cannot be deleted."""
+
     table = "extra_items"
     actions = row_ops("extra_item")
     refusals = {IN_USE: "action = 'DELETE' AND uses > 0"}
@@ -36,6 +38,8 @@ class SelectionGroups(RowFamily):
 
 
 class Selections(RowFamily):
+    """A selection reaches the warehouse only when a group offers it, so a new one emits nothing."""
+
     table = "selections"
     actions = row_ops("selection")
 
@@ -46,6 +50,8 @@ class Selections(RowFamily):
 
 
 class GroupSelections(RowFamily):
+    """Which selections a group offers. Each link is one member of the selection dimension."""
+
     table = "selgs_sels"
     actions = {"add_selection_to_selectiongroup": "INSERT", "remove_selection_from_selectiongroup": "DELETE"}
     first_refusals = {NOT_FOUND: "action = 'INSERT' AND (selg_name IS NULL OR sel_name IS NULL)"}
@@ -71,12 +77,16 @@ class _ItemOptions(RowFamily):
 
 
 class ItemGroups(_ItemOptions):
+    """The selection groups of an item."""
+
     table = "items_selgs"
     option_table = "selection_groups"
     actions = {"add_selectiongroup_to_item": "INSERT", "remove_selectiongroup_from_item": "DELETE"}
 
 
 class ItemExtras(_ItemOptions):
+    """The extras of an item."""
+
     table = "items_eitems"
     option_table = "extra_items"
     actions = {"add_extraitem_to_item": "INSERT", "remove_extraitem_from_item": "DELETE"}

@@ -33,6 +33,8 @@ class Customers(_People):
 
 
 class Employees(_People):
+    """An employee needs a known job, and cannot be deleted while they manage someone or have phone numbers."""
+
     actions = row_ops("employee")
     owns = "ptype = 'E'"
     defaults = {"ptype": "'E'", "warnings": "0"}

@@ -30,7 +30,7 @@ def initial_events(tables: Tables, published_at: datetime) -> DataFrame:
     """One event `content` per member, with its dimension's `turn` and its natural `id`."""
     menus = tables["menus"].join(tables["menu_types"].selectExpr("mt_id", "name AS mt_name"), "mt_id")
     items = views.classified_items(tables)
-    priced = items.join(tables["item_prices"], "item_id")
+    priced = views.per_price(items)
     listings = tables["w_menus_prices"].select("item_id", "menu_id").distinct()
     bundles = priced.where("item_class = 'bundle'").drop("menu_id").join(listings, "item_id")
     selections = views.SELECTIONS.rows(tables).withColumnRenamed("sg_name", "selg_name")

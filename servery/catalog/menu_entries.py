@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from servery.catalog.views import items_with_lists
 from servery.functions.json import json_object
 from servery.functions.sql import exprs, literal, named_pairs
 from servery.model.tables import Tables
@@ -22,8 +23,8 @@ def selection_groups(tables: Tables) -> DataFrame:
 
 def items(tables: Tables) -> DataFrame:
     """Each item with its prices, if it has any; `members` repeats them as (price, name)."""
-    member = "struct(price, coalesce(price_name, '') AS name)"
-    priced = _with_members(tables["items"], tables["item_prices"], "item_id", member)
+    members = "sort_array(transform(prices, p -> struct(p.price AS price, coalesce(p.price_name, '') AS name)))"
+    priced = items_with_lists(tables).selectExpr("*", f"IF(array_size(prices) > 0, {members}, NULL) AS members")
     price = _object(names=f"IF(m.name = '', NULL, {_text('m.name')})", price="m.price")
     fields = {
         "type": "'item'",
@@ -92,9 +93,8 @@ def section(tables: Tables, name: str) -> DataFrame:
 
 
 def _with_members(owners: DataFrame, children: DataFrame, key: str, member: str, otherwise: str = "NULL") -> DataFrame:
-    """Add each owner's children as a sorted list. Orphans are dropped before anything is collected."""
-    owned = children.join(owners.select(key), key, "left_semi")
-    lists = owned.groupBy(key).agg(*exprs(f"sort_array(collect_list({member})) AS members"))
+    """Add each owner's children as a sorted list."""
+    lists = children.groupBy(key).agg(*exprs(f"sort_array(collect_list({member})) AS members"))
     return owners.join(lists, key, "left").selectExpr(*owners.columns, f"coalesce(members, {otherwise}) AS members")
 
 

@@ -9,9 +9,12 @@ from servery.functions.events import ACTIONS, read_envelope, write_envelope
 from servery.functions.sql import exprs, first_true, literals
 from servery.operators.joins import union_all
 from servery.operators.ordering import highest, number_rows, running_by_seq
+from servery.sources.inbox import CHANGE_FILES, deliver
 from servery.sources.scratch import scratch_scope, stage
 from servery.sources.store import Store, Transaction
 
+_NEXT_TO_FORWARD = "change_feed.next_to_forward"
+
 
 def number_events(store: Store, events: DataFrame, order: list[str], time: str) -> DataFrame:
     """Give events the next sequence numbers of the store's log, and an 18-digit file name each."""
@@ -46,6 +49,19 @@ def publish(store: Store, published_at: datetime, coalesce: bool = True) -> None
             transaction.replace("outbox", store["outbox"].limit(0))
 
 
+def forward(store: Store, inbox: str) -> None:
+    """Deliver the events published since the last call to the inbox that a loader watches.
+
+    A stop between delivering and noting it sends them twice, which the loader ignores.
+    """
+    waiting = store.written("change_feed").where(f"seq >= {store.commit.marks.get(_NEXT_TO_FORWARD, -(2**63))}")
+    (last_seq,) = waiting.selectExpr("max(seq)").collect()[0]
+    if last_seq is not None:
+        deliver(waiting, CHANGE_FILES, inbox)
+        with store.transaction() as transaction:
+            transaction.marks[_NEXT_TO_FORWARD] = last_seq + 1
+
+
 def net_changes(entries: DataFrame) -> DataFrame:
     """One event per source row and run of changes, where each DELETE ends a run.
 

@@ -5,12 +5,16 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from servery.functions.sql import exprs
 from servery.functions.text import list_price
 from servery.model.tables import Tables
 from servery.operators.ordering import number_rows
+from servery.sources.store import Store
 
 PERSON_COLUMNS = ("last_name", "first_name", "middle_names", "gender", "email", "birthdate")
 
+_ITEM_TEXTS = ("item_name", "item_subtitle", "item_description")
+
 
 class Listing(NamedTuple):
     """Rows with a presentation order. `hidden` columns serve only to sort by."""
@@ -27,10 +31,12 @@ class Listing(NamedTuple):
 
 
 def customers(tables: Tables) -> DataFrame:
+    """The persons whose type is exactly C."""
     return tables["persons"].where("ptype = 'C'").selectExpr("pers_id", *PERSON_COLUMNS)
 
 
 def employees(tables: Tables) -> DataFrame:
+    """The persons whose type is exactly E and whose job exists."""
     details = ("manager_id", "job_id", "job_title", "social_sec_num", "warnings", "salary")
     staff = tables["persons"].where("ptype = 'E'").join(tables["jobs"], "job_id")
     return staff.selectExpr("pers_id AS emp_id", *PERSON_COLUMNS, *details)
@@ -46,6 +52,24 @@ def placed_categories(tables: Tables) -> DataFrame:
     return categories.join(menus.join(types, "mt_id"), "menu_id")
 
 
+def items_with_lists(tables: Tables) -> DataFrame:
+    """The items with their `prices` and `selg_ids` as lists, where null and empty both mean none.
+
+    An export holds them that way, so until they are edited this takes no join.
+    """
+    exported = tables.as_exported("menu_items") if isinstance(tables, Store) else None
+    if exported is not None:
+        return exported
+    prices = tables["item_prices"].groupBy("item_id").agg(*exprs("collect_list(struct(price, price_name)) AS prices"))
+    groups = tables["items_selgs"].groupBy("item_id").agg(*exprs("collect_list(selg_id) AS selg_ids"))
+    return tables["items"].join(prices, "item_id", "left").join(groups, "item_id", "left")
+
+
+def per_price(items: DataFrame) -> DataFrame:
+    """One row per entry of the items' `prices`, with its `price` and `price_name`."""
+    return items.selectExpr("* EXCEPT (prices)", "inline(prices)")
+
+
 def item_class(weighted: str, is_listed: str = "false") -> str:
     """`regular` or `custom` by the type of the item's menu, else `bundle` if a set menu sells it."""
     return (
@@ -55,24 +79,20 @@ def item_class(weighted: str, is_listed: str = "false") -> str:
 
 
 def classified_items(tables: Tables) -> DataFrame:
-    """All items with their `item_class`, and the `menu_id` of their category."""
+    """All items with their lists, their `item_class` and the `menu_id` of their category."""
     placement = placed_categories(tables).select("cat_id", "menu_id", "weighted")
     listed = tables["w_menus_prices"].selectExpr("item_id", "true AS is_listed").distinct()
-    items = tables["items"].join(placement, "cat_id", "left").join(listed, "item_id", "left")
+    items = items_with_lists(tables).join(placement, "cat_id", "left").join(listed, "item_id", "left")
     return items.selectExpr("* EXCEPT (weighted, is_listed)", f"{item_class('weighted', 'is_listed')} AS item_class")
 
 
 def _named_items(tables: Tables) -> DataFrame:
-    return tables["items"].selectExpr(
-        "item_id", "cat_id", "name AS item_name", "subtitle AS item_subtitle", "description AS item_description"
-    )
+    return items_with_lists(tables).withColumnsRenamed({name.removeprefix("item_"): name for name in _ITEM_TEXTS})
 
 
 def _named_prices(tables: Tables) -> DataFrame:
-    prices = tables["item_prices"].selectExpr(
-        "item_id", "price", f"{list_price('price')} AS item_price", "price_name AS item_price_name"
-    )
-    return _named_items(tables).join(prices, "item_id")
+    shown = (f"{list_price('price')} AS item_price", "price_name AS item_price_name")
+    return per_price(_named_items(tables)).selectExpr("*", *shown)
 
 
 def _menu_structure(tables: Tables) -> DataFrame:
@@ -89,9 +109,6 @@ def _selections(tables: Tables) -> DataFrame:
     return offered.selectExpr("selg_id", "sel_id", "sg_name", "sel_name", "sel_description")
 
 
-_ITEM_TEXTS = ("item_name", "item_subtitle", "item_description")
-
-
 def _priced_items(tables: Tables) -> DataFrame:
     place = ("mt_id", "mt_name", "menu_id", "menu_name", "cat_id", "cat_name")
     regular = _named_prices(tables).join(placed_categories(tables).where("weighted = 0"), "cat_id")

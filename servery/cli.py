@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from servery.catalog.edits import apply_edits
 from servery.catalog.initial_load import publish_catalog
 from servery.catalog.menu_document import write_menu_document
-from servery.catalog.outbox import publish
+from servery.catalog.outbox import forward, publish
 from servery.model.tables import COMMAND_COLUMNS, Table
 from servery.plans import (
     audits,
@@ -42,7 +43,10 @@ _PARSERS = {int: int, date: date.fromisoformat, datetime: datetime.fromisoformat
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command, on the given session or a new one."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("servery").setLevel(logging.INFO)
     options.run(Store(spark or build_session(), options.store, options.export), options)
 
 
@@ -63,6 +67,8 @@ def _publish(store: Store, options: argparse.Namespace) -> None:
         publish_catalog(store, store, options.at)
     else:
         publish(store, options.at, coalesce=options.net)
+    if options.to:
+        forward(store, options.to)
 
 
 def _menu(store: Store, options: argparse.Namespace) -> None:
@@ -130,6 +136,7 @@ def _parser() -> argparse.ArgumentParser:
     publishing, menu = command(_publish), command(_menu)
     publishing.add_argument("--everything", action="store_true", help="send the whole catalogue, not the outbox")
     publishing.add_argument("--net", action="store_true", help="send only each row's net change")
+    publishing.add_argument("--to", metavar="INBOX", help="also deliver the events to a folder that a loader watches")
     menu.add_argument("--version", type=int, required=True, help="the document's number within its year")
     for sub in (publishing, menu):
         sub.add_argument("--at", type=datetime.fromisoformat, default=datetime.now(), help="the time to stamp")

@@ -31,6 +31,8 @@ class OnDelete(Enum):
 
 
 class Reference(NamedTuple):
+    """A column of the child table that holds the key of the parent table."""
+
     child: str
     column: str
     parent: str

@@ -6,13 +6,13 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 
 from servery.functions.sql import exprs
-from servery.operators.sizing import is_small, source_bytes
+from servery.operators.sizing import hot_key_condition, source_bytes
 from servery.sources.scratch import stage
 
 # For each kind of running aggregate: how to compute it, and how to continue an earlier block's result.
 _AGGREGATES = {
-    "sum": ("coalesce(sum({value}) {over}, 0)", "{earlier} + {local}"),
-    "xor": ("coalesce(bit_xor({value}) {over}, 0)", "{earlier} ^ {local}"),
+    "sum": ("coalesce(sum({value}) {over}, 0)", "coalesce({earlier}, 0) + {local}"),
+    "xor": ("coalesce(bit_xor({value}) {over}, 0)", "coalesce({earlier}, 0) ^ {local}"),
     "max": ("max({value}) {over}", "greatest({earlier}, {local})"),
     "last": ("last({value}, true) {over}", "coalesce({local}, {earlier})"),
 }
@@ -37,9 +37,9 @@ def running(
     Each aggregate is a pair such as `("sum", "amount")`, of kind `sum`, `xor`, `max` or `last`
     (the last value that is not null). Sums start at 0, the others at null.
 
-    A plain window would sort all rows of a key in one task. Here `block`, an expression that never
-    decreases along `order`, cuts each key into pieces: a window runs within each piece, and a second
-    window over one total per piece supplies what came before it.
+    A plain window sorts all rows of a key in one task, so the keys are counted first. Hot ones are cut
+    into pieces by `block`, an expression that never decreases along `order`: a window runs within
+    each piece, and a second window over one total per piece supplies what came before it.
     """
 
     def earlier_rows(partition: Sequence[str], sort: Sequence[str]) -> str:
@@ -58,16 +58,18 @@ def running(
         position = f"IF(({value}) IS NULL, NULL, struct({', '.join(order)}))"
         return f"{'min_by' if descending else 'max_by'}({value}, {position})"
 
-    if keys and is_small(rows):
+    is_hot = hot_key_condition(rows, keys)
+    if is_hot is None:
         return rows.selectExpr("*", *(f"{compute(name, earlier_rows(keys, order))} AS {name}" for name in aggregates))
 
     # A leading hash lets Spark sort on a single number instead of comparing whole keys.
-    piece = f"struct({', '.join([*keys, f'{block} AS _block'])})"
+    piece = f"struct({', '.join([*keys, f'IF({is_hot}, {block}, NULL) AS _block'])})"
     pieces = rows.selectExpr("*", f"xxhash64({piece}) AS _hash", f"{piece} AS _piece")
     key_of_piece = [f"_piece.{key}" for key in keys]
     across_pieces = earlier_rows(keys and [f"xxhash64({', '.join(key_of_piece)})", *key_of_piece], ["_piece._block"])
     carried = (
-        pieces.groupBy(*_PIECE)
+        pieces.where(is_hot)
+        .groupBy(*_PIECE)
         .agg(*exprs(*(f"{piece_total(name)} AS {name}" for name in aggregates)))
         .selectExpr(*_PIECE, *(f"{compute(name, across_pieces, name)} AS _earlier_{name}" for name in aggregates))
     )

@@ -1,9 +1,17 @@
-"""Size estimates that cost no job, for choosing how much protection against hot keys an input needs."""
+"""Find out how much protection against hot keys an input needs. Results never depend on these choices."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from servery.functions.sql import literals
 
 SMALL_INPUT_SETTING = "spark.servery.smallInputBytes"
-DEFAULT_SMALL_INPUT = 256 * 1024
+HOT_KEY_SETTING = "spark.servery.hotKeyRows"
+
+_DEFAULTS = {SMALL_INPUT_SETTING: 256 * 1024, HOT_KEY_SETTING: 2000}
+_MAX_LISTED_KEYS = 1000
 
 
 def source_bytes(rows: DataFrame) -> int:
@@ -13,9 +21,30 @@ def source_bytes(rows: DataFrame) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether all sources are so tiny that no key can be a burden.
+    """Whether all sources are so tiny that no key can be a burden. This costs no job.
 
-    Splitting hot keys costs extra stages, which would dominate a quiet 30-second micro-batch.
-    Operators skip them below this size; their results are the same either way.
+    Looking for hot keys would dominate a quiet 30-second micro-batch, so operators skip it then.
     """
-    return source_bytes(rows) < int(rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(DEFAULT_SMALL_INPUT)))
+    return source_bytes(rows) < _setting(rows, SMALL_INPUT_SETTING)
+
+
+def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> str | None:
+    """A condition that holds for all rows of the keys with many rows, or None if there are no such keys.
+
+    It lists hashes of those keys. If there are too many to list, it simply holds for every row.
+    """
+    if not keys:
+        return "true"
+    if is_small(rows):
+        return None
+    key_hash = f"xxhash64({', '.join(keys)})"
+    counts = rows.groupBy(F.expr(f"{key_hash} AS hash")).count()
+    hot = counts.where(F.col("count") > _setting(rows, HOT_KEY_SETTING)).orderBy("hash").limit(_MAX_LISTED_KEYS + 1)
+    hashes = [row["hash"] for row in hot.collect()]
+    if len(hashes) > _MAX_LISTED_KEYS:
+        return "true"
+    return f"{key_hash} IN ({literals(hashes)})" if hashes else None
+
+
+def _setting(rows: DataFrame, name: str) -> int:
+    return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))

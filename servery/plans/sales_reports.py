@@ -40,7 +40,7 @@ def detailed_item_sales(spark: SparkSession, location: str) -> DataFrame:
 def monthly_menu_revenue(spark: SparkSession, location: str) -> DataFrame:
     """Each month's revenue per menu and item, under the names they had when sold."""
     group = ("year", "month", "original_menu_id", "menu_name", "original_item_id", "item_name")
-    return fact_views.item_sales(open_tables(spark, location)).groupBy(*group).agg(*exprs(*_TOTALS))
+    return fact_views.product_sales(open_tables(spark, location)).groupBy(*group).agg(*exprs(*_TOTALS))
 
 
 def sales_rollup(spark: SparkSession, location: str) -> DataFrame:
@@ -53,7 +53,7 @@ def sales_rollup(spark: SparkSession, location: str) -> DataFrame:
     cell, visit = ["product_level", *product], ["dim_sessions_id", *calendar]
     product_level = first_true({"category": "grouping_id() = 0", "menu": "grouping_id() = 1"}, otherwise="all")
     visits = (
-        fact_views.item_sales(open_tables(spark, location))
+        fact_views.product_sales(open_tables(spark, location))
         .groupingSets([visit + product[:depth] for depth in range(3)], *visit, *product)
         .agg(*exprs(f"{product_level} AS product_level", *_TOTALS))
     )
@@ -84,8 +84,9 @@ def sales_rollup(spark: SparkSession, location: str) -> DataFrame:
 def top_items_per_menu(spark: SparkSession, location: str, count: int = 3) -> DataFrame:
     """Each menu's best-selling items per quarter, with their share of its revenue."""
     menu = ["year", "quarter", "original_menu_id"]
-    sales = fact_views.item_sales(open_tables(spark, location)).dropna(subset=["original_menu_id", "original_item_id"])
-    per_item = stage(sales.groupBy(*menu, "original_item_id").agg(*exprs(*_TOTALS)))
+    sales = fact_views.product_sales(open_tables(spark, location))
+    identified = sales.dropna(subset=["original_menu_id", "original_item_id"])
+    per_item = stage(identified.groupBy(*menu, "original_item_id").agg(*exprs(*_TOTALS)))
     per_menu = per_item.groupBy(*menu).agg(*exprs("sum(revenue) AS menu_revenue"))
     best = top_per_group(per_item, menu, ["revenue DESC", "original_item_id"], count, "item_rank")
     share = "try_divide(double(revenue), double(menu_revenue)) AS share"

@@ -107,6 +107,10 @@ class Export:
     def holds(name: str) -> bool:
         return name in _UNPACKING or name in _HISTORY_OF
 
+    @staticmethod
+    def tables_in(dataset: str) -> list[str]:
+        return [name for name, (source, _, _) in _UNPACKING.items() if source == dataset]
+
     def dataset(self, name: str) -> DataFrame:
         """One dataset as it was exported, read with its declared schema."""
         if name not in self._datasets:

@@ -34,6 +34,7 @@ def read_files(spark: SparkSession, layout: Table, folder: str) -> DataFrame:
 
 def watch_files(spark: SparkSession, layout: Table, folder: str) -> DataFrame:
     """The files of an inbox as a stream; each batch holds all that have arrived since the last."""
+    Folder(spark, folder).create()
     return spark.readStream.load(folder, format=layout.file_format, schema=layout.ddl, **_READ_OPTIONS)
 
 

@@ -9,6 +9,7 @@ them, so taking over a large warehouse copies nothing.
 """
 
 import json
+import logging
 from collections.abc import Iterator
 from concurrent.futures import Future
 from contextlib import contextmanager
@@ -25,6 +26,8 @@ from servery.sources.export import Export
 from servery.sources.files import Folder
 from servery.sources.scratch import new_folder
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class TableFiles:
@@ -95,6 +98,12 @@ class Store:
             return reader.load(folders)
         return reader.option("basePath", f"{self.location}/{name}").load(folders).drop("run")
 
+    def as_exported(self, dataset: str) -> DataFrame | None:
+        """A dataset of the export with its lists, unless a job has changed one of the tables in it."""
+        if self._export is None or any(self.files(name).changed_in for name in Export.tables_in(dataset)):
+            return None
+        return self._export.dataset(dataset)
+
     @contextmanager
     def transaction(self) -> Iterator["Transaction"]:
         """Collect writes and commit them when the block ends without an error."""
@@ -107,6 +116,8 @@ class Store:
         except FileExistsError as error:
             raise ConcurrentCommitError(f"commit {commit.number} of {self.location} exists already") from error
         self._show(commit)
+        changed = sorted(name for name, files in commit.tables.items() if files.changed_in == commit.number)
+        logger.info("Commit %d of %s changed %s", commit.number, self.location, ", ".join(changed) or "no table")
 
     def write_run(self, name: str, rows: DataFrame) -> list[str]:
         """Write rows into a new, not yet visible folder and return the folders that hold them."""

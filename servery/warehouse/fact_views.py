@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from servery.concurrency import map_concurrently
 from servery.functions.calendar import FACT_DAY, FACT_MINUTE, calendar_columns, clock_columns
 from servery.functions.sql import exprs, literals, translate
 from servery.functions.text import full_name
@@ -17,6 +18,7 @@ from servery.model.dimensions import (
 )
 from servery.model.members import PAYMENT_METHODS, REGULAR_MENU_TYPE, SET_MENU_TYPE
 from servery.model.tables import Tables
+from servery.operators.integrity import find_orphans
 from servery.operators.joins import lookup
 from servery.operators.periods import join_valid_at, trim_overlaps
 from servery.sources.scratch import stage
@@ -24,6 +26,7 @@ from servery.warehouse.dimension_views import members
 
 AMOUNT = "quantity_sold * price"
 
+_SALE_DAY = ("year", "halfyear", "quarter", "month", "day", "week", "weekday", "weekdayname")
 _PRODUCT_IDS = ("prod_items_id", "original_menu_id", "original_cat_id", "original_item_id")
 _PRODUCT_NAMES = {ITEMS: "item_name", CATEGORIES: "cat_name", MENUS: "menu_name"}
 _OPTION_COLUMNS = {
@@ -39,10 +42,10 @@ def item_sales(tables: Tables) -> DataFrame:
     People appear under their current names. A line drops out if its session, employee or customer
     is unknown, or if no names were valid; it appears once for each different set of names that was.
     """
-    lines = _with_session_and_people(tables["item_sales_fact"], tables).selectExpr("*", f"{FACT_MINUTE} AS sold_at")
-    return join_valid_at(lines, stage(product_names(tables)), ["prod_items_id"], "sold_at").selectExpr(
+    lines = _with_session_and_people(tables["item_sales_fact"], tables)
+    return _as_sold(lines, stage(product_names(tables))).selectExpr(
         "isf_guid",
-        *calendar_columns(FACT_DAY, "year", "halfyear", "quarter", "month", "day", "week", "weekday", "weekdayname"),
+        *_SALE_DAY,
         *clock_columns(),
         "cust_name",
         "emp_name",
@@ -55,10 +58,32 @@ def item_sales(tables: Tables) -> DataFrame:
         "original_item_id",
         "item_name",
         "quantity_sold",
-        f"CAST({AMOUNT} AS decimal(38, 2)) AS amount",
+        "amount",
     )
 
 
+def product_sales(tables: Tables) -> DataFrame:
+    """The rows of `item_sales` without the people's names and the session's status, for totals.
+
+    Those three dimensions then only have to exist. Instead of shuffling all facts to each of them,
+    the few keys that do not are found first and filtered out.
+    """
+    lines = tables["item_sales_fact"]
+    known = {d.foreign_key: tables[d.versions_table].select("member_id") for d in (CUSTOMERS, EMPLOYEES)}
+    known["dim_sessions_id"] = tables["dim_sessions"].select("dim_sessions_id")
+    orphans = [find_orphans(lines.select(key), ids.toDF(key), [key]) for key, ids in known.items()]
+    names, *missing = map_concurrently(lines.sparkSession, stage, [product_names(tables), *orphans])
+    for key, ids in zip(known, missing):
+        lines = lookup(lines, ids, key, "left_anti")
+    return _as_sold(lines, names)
+
+
+def _as_sold(lines: DataFrame, names: DataFrame) -> DataFrame:
+    amount = f"CAST({AMOUNT} AS decimal(38, 2)) AS amount"
+    named = join_valid_at(lines.selectExpr("*", f"{FACT_MINUTE} AS sold_at"), names, ["prod_items_id"], "sold_at")
+    return named.selectExpr("*", *calendar_columns(FACT_DAY, *_SALE_DAY), amount)
+
+
 def product_names(tables: Tables) -> DataFrame:
     """For each item, the periods in which it went by one item, category and menu name.
 

@@ -6,6 +6,7 @@ from servery.functions.calendar import format_time
 
 
 def line_receipts(facts: DataFrame) -> DataFrame:
+    """For loaded order lines: that they are transferred, and under which id."""
     return facts.selectExpr(
         "concat_ws('/', 'Orders', source_guid, time_key, line_key) AS path",
         "stack(2, 'Transferred', 'True', NULL, 'TransferGUID', NULL, isf_guid) AS (field, value, fact_guid)",
@@ -13,6 +14,7 @@ def line_receipts(facts: DataFrame) -> DataFrame:
 
 
 def payment_receipts(facts: DataFrame) -> DataFrame:
+    """For loaded payments: the id of their fact."""
     return facts.selectExpr(
         "concat_ws('/', 'Payments', source_guid, time_key) AS path", "'PaymentGUID' AS field", "pf_guid AS fact_guid"
     )

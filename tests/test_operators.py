@@ -45,6 +45,12 @@ def test_running_aggregates_see_exactly_the_earlier_rows(request, rng, session,
     assert tuples_of(result, "seq", *kinds) == expected
 
 
+def test_running_aggregates_hold_with_more_hot_keys_than_can_be_listed(wary_spark):
+    rows = wary_spark.range(6000).selectExpr("id AS seq", "id % 1500 AS key")
+    counted = running(rows, ["key"], ["seq"], "seq DIV 2000", earlier=("sum", "1"))
+    assert counted.where("earlier <> seq DIV 1500").isEmpty()
+
+
 def test_rows_are_numbered_without_gaps_across_partitions(wary_spark, rng):
     values = rng.sample(range(-(10**12), 10**12), 500)
     numbered = number_rows(

@@ -24,6 +24,7 @@ def session(spark):
     session = spark.newSession()
     for name, value in {
         "spark.servery.smallInputBytes": "0",
+        "spark.servery.hotKeyRows": "2",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
@@ -42,7 +43,7 @@ def session(spark):
         (visit_reports.payment_cube, 1),
         # Reads its staged totals per minute.
         (sales_reports.price_change_effect, 0),
-        # Once for the rows and once, narrower, for the totals of each customer's pieces.
+        # Once for the rows and once, narrower, for the totals of hot customers' pieces.
         (visit_reports.bonus_point_balances, 2),
     ],
 )
@@ -89,3 +90,8 @@ def test_a_running_total_shuffles_rows_by_piece_and_only_totals_by_key(session):
     by_piece = [bool(re.fullmatch(r"_hash#\d+L", key)) for key in keys]
     assert by_piece == [True, True, False, True]
     assert "payload" not in plan.partition(f"Exchange hashpartitioning({keys[1]}")[2]
+
+
+def test_a_running_total_without_hot_keys_takes_one_shuffle(session):
+    rows = session.range(100).selectExpr("id AS seq", "id DIV 2 AS key")
+    assert plan_of(running_by_seq(rows, ["key"], total=("sum", "seq"))).count("Exchange") == 1

@@ -9,8 +9,11 @@ from pathlib import Path
 import pytest
 
 from servery import Store
+from servery.catalog import menu_entries
 from servery.catalog.menu_document import write_menu_document
+from servery.catalog.outbox import forward, publish
 from servery.plans import publishing as jobs
+from servery.sources.inbox import CHANGE_FILES, read_files
 from tests.support.catalog_model import NAMES, Catalog, event, part
 from tests.support.datasets import plan
 from tests.support.feed_model import json_object
@@ -79,6 +82,26 @@ def test_publishing_again_writes_nothing(runs, given):
     assert Store(given.spark, store.location).commit == store.commit
 
 
+def test_published_events_are_forwarded_to_an_inbox_once(smallest, tmp_path):
+    store = smallest.new_store()
+    publish(store, datetime(2025, 1, 1))
+    for _ in range(2):
+        forward(store, str(tmp_path))
+    delivered = tuples_of(read_files(store.spark, CHANGE_FILES, str(tmp_path)), "seq", "content")
+    assert delivered == tuples_of(store.written("change_feed"), "seq", "content") != []
+
+
+def test_item_entries_show_edited_prices(made_up_small):
+    store = made_up_small.new_store()
+    before = dict(tuples_of(menu_entries.items(store), "id", "entry"))
+    item = next(key for key, entry in before.items() if "prices" in json.loads(entry))
+    with store.transaction() as transaction:
+        transaction.replace("item_prices", store["item_prices"].where(f"item_id <> {item}"))
+    after = dict(tuples_of(menu_entries.items(store), "id", "entry"))
+    assert "prices" not in json.loads(after[item])
+    assert after | {item: before[item]} == before
+
+
 def initial_events(catalog: Catalog):
     def insert(target, key, values):
         return event("INSERT", target, key, values)

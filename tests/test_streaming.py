@@ -1,7 +1,6 @@
 """Streams end where the batch rules end, across a restart and with rows delivered twice."""
 
 from contextlib import contextmanager
-from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -26,7 +25,6 @@ def first_half(rows, order="seq"):
 def run_loader(spark, location, store_dir):
     """The feed comes in two lives of the stream, then the snapshots; second halves repeat the first."""
     export, changes, snapshots = Export(spark, location), f"{store_dir}-changes", f"{store_dir}-snapshots"
-    Path(snapshots).mkdir()
     feed, readings = export["change_feed"], export.dataset("session_snapshots")
     lives = [
         [(first_half(feed), CHANGE_FILES, changes)],
