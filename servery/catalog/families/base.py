@@ -12,6 +12,7 @@ from servery.model.commands import DUPLICATE, NOT_FOUND, OK, SIGNATURES
 from servery.model.dimensions import Dimension
 from servery.model.references import CATALOG_KEYS
 from servery.operators.ordering import running_by_seq
+from servery.operators.sizing import stage_unless_small
 
 
 def row_ops(entity: str) -> dict[str, str]:
@@ -110,7 +111,7 @@ class RowFamily(Family):
             "*", f"{first_true(self.first_refusals)} AS first_refusal", f"{first_true(self.refusals)} AS refusal"
         )
         decides = "IF(action <> 'UPDATE' AND coalesce(first_refusal, refusal) IS NULL, action = 'INSERT', NULL)"
-        tracked = running_by_seq(checked, self.key, was_inserted=("last", decides))
+        tracked = running_by_seq(stage_unless_small(checked), self.key, was_inserted=("last", decides))
         exists = "coalesce(was_inserted, is_stored, false)"
         clash = first_true(
             {DUPLICATE: f"action = 'INSERT' AND {exists}", self.if_absent: f"action <> 'INSERT' AND NOT {exists}"}

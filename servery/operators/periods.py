@@ -10,7 +10,7 @@ from servery.functions.calendar import BEGINNING, OPEN_END, seconds_between
 from servery.functions.sql import exprs, literal
 from servery.operators.joins import lookup_null_safe, same_id, union_all
 from servery.operators.ordering import running, running_by_seq, top_per_group
-from servery.operators.sizing import is_small
+from servery.operators.sizing import is_small, stage_unless_small
 from servery.sources.scratch import stage
 
 IS_OPEN = f"end_date = {literal(OPEN_END)}"
@@ -90,6 +90,7 @@ def _slice_long_histories(
 
 def trim_overlaps(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Cover the same instants per key, each only once, by starting a period where earlier ones end."""
+    periods = stage_unless_small(periods.selectExpr(*keys, "from_date", "end_date"))
     reached = running(periods, keys, ["from_date", "end_date"], DAY_BLOCK, covered_to=("max", "end_date"))
     trimmed = reached.selectExpr(*keys, "greatest(from_date, covered_to) AS from_date", "end_date")
     return trimmed.where("from_date < end_date")
@@ -98,7 +99,7 @@ def trim_overlaps(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
 def newest_wins(periods: DataFrame, key: str, value: str) -> DataFrame:
     """Disjoint periods per key, each with the `value` of the covering period that began last."""
     edges = periods.selectExpr(key, "explode(array(from_date, end_date)) AS edge").distinct()
-    winners = (
+    winners = stage_unless_small(
         join_valid_at(edges, periods, [key], "edge", "left")
         .groupBy(key, "edge")
         .agg(*exprs(f"max_by({value}, from_date) AS {value}", "count(from_date) AS covering"))
@@ -122,7 +123,7 @@ def count_present(rows: DataFrame, spans: DataFrame, key: str, name: str, sole:
         .groupBy(key, "seq")
         .agg(*exprs("sum(step) AS _step", "bit_xor(toggled) AS _toggled"))
     )
-    merged = union_all([rows, changes])
+    merged = stage_unless_small(union_all([rows, changes]))
     counted = running_by_seq(merged, [key], "_step", _present=("sum", "_step"), _sole=("xor", "_toggled"))
     added = [f"_present AS {name}", *([f"IF(_present = 1, _sole, NULL) AS {sole}"] if sole else [])]
     return counted.where("_step IS NULL").selectExpr(*rows.columns, *added)

@@ -57,7 +57,7 @@ def replay(
 
 
 def _waves(events: DataFrame, keys: Sequence[str], size: int) -> list[DataFrame]:
-    busiest = highest(events.groupBy(*keys).count(), "`count`")
+    busiest = 0 if is_small(events) else highest(events.groupBy(*keys).count(), "`count`")
     if busiest <= size:
         return [events]
     ranked = stage(running_by_seq(events, keys, _rank=("sum", "1")))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from servery.functions.sql import literals
+from servery.sources.scratch import stage
 
 SMALL_INPUT_SETTING = "spark.servery.smallInputBytes"
 HOT_KEY_SETTING = "spark.servery.hotKeyRows"
@@ -28,6 +29,11 @@ def is_small(rows: DataFrame) -> bool:
     return source_bytes(rows) < _setting(rows, SMALL_INPUT_SETTING)
 
 
+def stage_unless_small(rows: DataFrame) -> DataFrame:
+    """For a costly result that is about to be measured and then used: compute it only once."""
+    return rows if is_small(rows) else stage(rows)
+
+
 def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> str | None:
     """A condition that holds for all rows of the keys with many rows, or None if there are no such keys.
 

@@ -9,7 +9,7 @@ from servery.concurrency import JobPool
 from servery.functions.sql import exprs, literals
 from servery.model.dimensions import DIMENSIONS, Dimension
 from servery.operators.joins import not_recorded, union_all
-from servery.operators.sizing import is_small
+from servery.operators.sizing import stage_unless_small
 from servery.sources.scratch import scratch_scope, stage
 from servery.sources.store import Store, Transaction
 from servery.warehouse.decoding import decode_events, typed_events
@@ -80,7 +80,7 @@ def _merge_all(
         }
         result = merge_dimension(dimension, store[dimension.versions_table], keyed, last_keys[dimension], parents)
         is_reread = any(dimension in child.parents for child in dimensions)
-        return Merge(stage(result.trail), result.verdicts) if is_reread and not is_small(result.trail) else result
+        return Merge(stage_unless_small(result.trail), result.verdicts) if is_reread else result
 
     for dimension in dimensions:
         running[dimension] = pool.submit(merge, dimension)
