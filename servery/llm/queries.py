@@ -11,12 +11,23 @@ from pyspark.sql import functions as F
 
 from servery.llm.decontamination import find_leaks
 from servery.llm.frames import literal_table, materialize
+from servery.llm.language_id import fit_language_id, identify_languages
 from servery.llm.line_dedup import drop_repeated_lines
 from servery.llm.mixing import Mixture, draw_mixture, plan_mixture, source_sizes, word_count
+from servery.llm.quality import fit_quality, score_quality
 from servery.llm.sharding import assign_shards
 from servery.llm.spot_signatures import similar_documents
+from servery.llm.toxicity import calibrate_thresholds, fit_toxicity, flag_toxic, score_toxicity
+from servery.llm.training import in_fold
+from servery.llm.weighted_minhash import near_duplicate_classes
 from servery.operators.joins import lookup_null_safe
 
+# Each classifier learns nothing from one fold of the documents, on which its accuracy can be measured.
+TOXICITY_HELD_OUT = in_fold(4, 2)
+QUALITY_HELD_OUT = LANGUAGE_HELD_OUT = in_fold(3, 1)
+
+TOXIC_FROM = 0.3
+GOOD_FROM = 0.5
 SHARDS = 40
 LEAK_WORDS = 10
 # The sources take these weights in turn, in the order of their names.
@@ -27,6 +38,15 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{location}/{name}.parquet")
 
 
+def training_labels(table: DataFrame, column: str, held_out: str) -> DataFrame:
+    return table.where(f"NOT {held_out}").selectExpr("doc_id", f"{column} AS label")
+
+
+def with_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add each document's quality `score`, learned from those among them that are labelled and not held out."""
+    return score_quality(docs, fit_quality(docs, training_labels(labels, "quality", QUALITY_HELD_OUT)))
+
+
 def verbatim_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Mark where documents repeat ten consecutive words of a benchmark item, or all of a shorter one."""
     return find_leaks(docs, benchmark, containment=1, passage_words=LEAK_WORDS, max_shift=0)
@@ -38,6 +58,42 @@ def standard_mixture(docs: DataFrame) -> Mixture:
     return plan_mixture(sizes, dict(zip(sizes, cycle(SOURCE_WEIGHTS))), max_epochs=3, shards=SHARDS)
 
 
+def toxicity_scores(spark: SparkSession, location: str) -> DataFrame:
+    """Each document's toxicity: `predicted` by one cut for all, and `flagged` by the threshold of its language."""
+    docs = read_table(spark, location, "documents")
+    labels = training_labels(read_table(spark, location, "labels"), "toxic", TOXICITY_HELD_OUT)
+    scored = materialize(score_toxicity(docs, fit_toxicity(docs, labels)).select("doc_id", "lang", "score"))
+    return flag_toxic(scored, calibrate_thresholds(scored, labels), TOXIC_FROM).selectExpr(
+        "doc_id",
+        f"{TOXICITY_HELD_OUT} AS held_out",
+        "score",
+        f"CAST(score >= {TOXIC_FROM}D AS int) AS predicted",
+        "threshold",
+        "flagged",
+    )
+
+
+def quality_scores(spark: SparkSession, location: str) -> DataFrame:
+    """Each document's quality by the vote of its labelled neighbours."""
+    scored = with_quality(read_table(spark, location, "documents"), read_table(spark, location, "labels"))
+    predicted = f"CAST(score >= {GOOD_FROM}D AS int) AS predicted"
+    return scored.selectExpr("doc_id", f"{QUALITY_HELD_OUT} AS held_out", "score", predicted)
+
+
+def document_languages(spark: SparkSession, location: str) -> DataFrame:
+    """Each document's main language, its share of the words, and as JSON where the language changes."""
+    docs = read_table(spark, location, "documents")
+    model = fit_language_id(docs, training_labels(docs, "lang", LANGUAGE_HELD_OUT))
+    return identify_languages(docs.select("doc_id", "text"), model).selectExpr(
+        "doc_id", f"{LANGUAGE_HELD_OUT} AS held_out", "lang_pred", "score", "to_json(spans) AS spans"
+    )
+
+
+def near_duplicates(spark: SparkSession, location: str) -> DataFrame:
+    """Each document's class of exact and near copies: five-word shingles, weighted similarity of 0.8 or more."""
+    return near_duplicate_classes(read_table(spark, location, "documents"))
+
+
 def benchmark_contamination(spark: SparkSession, location: str) -> DataFrame:
     """How many of each document's words lie in passages of the benchmark, where, and of which items."""
     docs = read_table(spark, location, "documents").select("doc_id", "text")
