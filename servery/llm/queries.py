@@ -33,6 +33,33 @@ LEAK_WORDS = 10
 # The sources take these weights in turn, in the order of their names.
 SOURCE_WEIGHTS = (5, 2, 1)
 
+# What `benchmark_contamination` computes, spans aside, as a plain join of all windows in DuckDB's SQL.
+BENCHMARK_CONTAMINATION_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, item_id, is_item, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (SELECT doc_id, text, false AS is_item FROM documents
+          UNION ALL BY NAME SELECT item_id, text, true AS is_item FROM benchmark)
+), passages AS (
+    SELECT item_id, least(len(words), 10) AS n,
+           unnest([array_to_string(words[i : i + n - 1], ' ') FOR i IN range(1, len(words) - n + 2)]) AS wording
+    FROM texts WHERE is_item AND len(words) > 0
+), windows AS (
+    SELECT doc_id, unnest(range(1, len(words) - n + 2)) AS start,
+           unnest([array_to_string(words[i : i + n - 1], ' ') FOR i IN range(1, len(words) - n + 2)]) AS wording
+    FROM texts JOIN (SELECT DISTINCT n FROM passages) ON n <= len(words) WHERE NOT is_item
+), hits AS (
+    SELECT doc_id, CAST(item_id AS varchar) AS item, unnest(range(start, start + n)) AS word
+    FROM windows JOIN passages USING (wording)
+)
+SELECT doc_id, n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
+       sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
+       count(word) > 0 AS contaminated
+FROM (SELECT doc_id, len(words) AS n_words FROM texts WHERE NOT is_item) LEFT JOIN hits USING (doc_id)
+GROUP BY doc_id, n_words
+"""
+
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{location}/{name}.parquet")

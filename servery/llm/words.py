@@ -94,13 +94,13 @@ class Words:
 
 
 def split_words(texts: pa.Array, members: bytes = LETTERS_AND_DIGITS) -> tuple[Words, np.ndarray]:
-    """The runs of `members` in all texts, and how many each text has. Punctuation beyond ASCII also ends a word.
+    """The runs of `members` in all texts, and how many each text has.
 
-    In the buffer each text follows one line feed.
+    Punctuation, symbols and emoji beyond ASCII also end a word. In the buffer each text follows one line feed.
     """
     data = b"\n".join([b"", *texts.cast(pa.large_binary()).to_pylist(), bytes(8)])
     inside = np.frombuffer(bytearray(data.translate(members)), bool)
-    inside[_wide_punctuation(np.frombuffer(data, np.uint8))] = False
+    inside[_wide_symbols(np.frombuffer(data, np.uint8))] = False
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     starts = edges[::2].copy()
     borders = np.searchsorted(starts, offsets(pc.binary_length(texts).to_numpy() + 1))
@@ -125,9 +125,13 @@ def map_texts(function: Callable[[pa.Array], pa.Array], sql_type: str) -> Column
     return F.arrow_udf(apply, sql_type)(F.expr(VALID_TEXT))
 
 
-def _wide_punctuation(data: np.ndarray) -> np.ndarray:
-    """Where the bytes of U+0080 to U+00BF, U+2000 to U+207F and U+3000 to U+303F lie."""
-    latin = np.flatnonzero(data == 0xC2)
-    leads = np.flatnonzero(data & 0xFE == 0xE2)
-    general = leads[data[leads + 1] <= np.where(data[leads] == 0xE2, 0x81, 0x80)]
-    return np.concatenate([latin, latin + 1, general, general + 1, general + 2])
+def _wide_symbols(data: np.ndarray) -> np.ndarray:
+    """Where the bytes of U+0080 to 00BF, U+2000 to 2BFF, U+3000 to 303F and U+1F000 to 1FFFF lie."""
+    leads = np.flatnonzero(data >= 0xC2)
+    first, second = data[leads], data[leads + 1]
+    by_length = {
+        2: first == 0xC2,
+        3: (first == 0xE2) & (second <= 0xAF) | (first == 0xE3) & (second == 0x80),
+        4: (first == 0xF0) & (second == 0x9F),
+    }
+    return np.concatenate([leads[found] + byte for length, found in by_length.items() for byte in range(length)])
