@@ -5,10 +5,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from servery.functions.calendar import format_time
-from servery.functions.events import ACTIONS, read_envelope, write_envelope
+from servery.functions.events import ACTIONS, ENVELOPE, write_envelope
+from servery.functions.json import object_type
 from servery.functions.sql import exprs, first_true, literals
+from servery.model.tables import EVENT_LOGS
 from servery.operators.joins import union_all
 from servery.operators.ordering import highest, number_rows, running_by_seq
+from servery.operators.parsing import with_json
 from servery.sources.inbox import CHANGE_FILES, deliver
 from servery.sources.scratch import scratch_scope, stage
 from servery.sources.store import Store, Transaction
@@ -18,7 +21,7 @@ _NEXT_TO_FORWARD = "change_feed.next_to_forward"
 
 def number_events(store: Store, events: DataFrame, order: list[str], time: str) -> DataFrame:
     """Give events the next sequence numbers of the store's log, and an 18-digit file name each."""
-    last_seq = highest(union_all(store[name].select("seq") for name in ("change_feed", "outbox")), "seq")
+    last_seq = highest(union_all(store[name].select("seq") for name in EVENT_LOGS), "seq")
     filename = f"concat(translate({format_time(time)}, '-: ', ''), lpad(CAST(seq % 10000 AS string), 4, '0'))"
     return number_rows(events, order, "seq", last_seq + 1).selectExpr("*", f"{filename} AS filename")
 
@@ -39,7 +42,7 @@ def publish(store: Store, published_at: datetime, coalesce: bool = True) -> None
     if store["outbox"].isEmpty():
         return
     with scratch_scope(store.spark):
-        entries = _parse(stage(store["outbox"].dropDuplicates(["seq"])))
+        entries = stage(_parse(store["outbox"].dropDuplicates(["seq"])))
         usable = entries.where("reason IS NULL")
         events = net_changes(usable) if coalesce else usable.selectExpr("*", "seq AS last_seq")
         content = write_envelope("action", "target", "key", "patch", published_at)
@@ -72,7 +75,7 @@ def net_changes(entries: DataFrame) -> DataFrame:
     deletes = ("sum", "IF(action = 'DELETE', 1, 0)")
     numbered = running_by_seq(entries, ["current_rowid"], run=deletes, previous=("last", "action"))
     counting = numbered.where("action <> 'INSERT' OR coalesce(previous, 'DELETE') = 'DELETE'")
-    in_runs = _parse(stage(counting.select(*run, "seq", "filename", "content")))
+    in_runs = stage(counting.select(*run, "seq", "filename", "action", "target", "key", "patch"))
 
     ends = in_runs.groupBy(*run).agg(
         *exprs(
@@ -110,7 +113,7 @@ def _parse(outbox: DataFrame) -> DataFrame:
         "unreadable": "event IS NULL",
         "bad_action": f"NOT coalesce(event.action IN ({literals(ACTIONS)}), false)",
     }
-    return outbox.selectExpr("*", f"{read_envelope('content')} AS event").selectExpr(
+    return with_json(outbox, "content", "event", ENVELOPE, object_type(ENVELOPE)).selectExpr(
         *outbox.columns,
         "event.action AS action",
         "event.targetDimension AS target",

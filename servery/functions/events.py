@@ -7,13 +7,13 @@ from collections.abc import Mapping
 from datetime import datetime
 
 from servery.functions.calendar import format_dotted_date, parse_dotted_date
-from servery.functions.json import json_object, parse_object
+from servery.functions.json import json_object, object_type, parse_trusted
 from servery.functions.sql import literal, matches, named_pairs
 from servery.model.dimensions import COLUMN_TYPES
 
 ACTIONS = ("INSERT", "UPDATE", "DELETE")
 
-_ENVELOPE = {
+ENVELOPE = {
     "action": "string",
     "targetDimension": "string",
     "primaryKey": "map<string, variant>",
@@ -25,8 +25,8 @@ _PRICE = "-?([0-9]+|[0-9]*[.][0-9]{1,2})"
 
 
 def read_envelope(content: str) -> str:
-    """An event's five parts as a struct; null unless the text is a JSON object."""
-    return parse_object(content, _ENVELOPE)
+    """The five parts of an event that the library wrote, as a struct."""
+    return parse_trusted(content, object_type(ENVELOPE))
 
 
 def leaf_texts(leaves: str) -> str:

@@ -12,24 +12,27 @@ _INTEGER = "-?(0|[1-9][0-9]*)"
 _NUMBER = _INTEGER + "([.][0-9]+)?([eE][+-]?[0-9]{1,3})?"
 
 
-def parse_document(text: str, sql_type: str = "variant") -> str:
-    """Parse JSON text; null if it is missing, cut off, followed by other text or not of the given type."""
-    # On its own the parser stops after the first value. The wrapper makes it read on to the end.
+def parse_trusted(text: str, sql_type: str = "variant") -> str:
+    """Parse JSON that the library wrote itself; null unless it is of the given type.
+
+    Text from outside needs `servery.operators.parsing.with_json`.
+    """
     wrapped = f"""concat('{{"document":', {text}, '}}')"""
-    return f"try_variant_get(try_parse_json({wrapped}), '$.document', '{sql_type}')"
+    parsed = f"from_json({wrapped}, 'document variant', map('maxStringLen', '{2**31 - 1}'))"
+    return f"try_cast({parsed}.document AS {sql_type})"
 
 
-def parse_object(text: str, fields: Mapping[str, str]) -> str:
-    """The declared fields of JSON text as a struct; null unless the text is one JSON object.
+def object_type(fields: Mapping[str, str]) -> str:
+    """The struct that a JSON object's declared fields are read as.
 
     A missing or null field is null. Any other value of a `string` field gives its text.
     """
-    return parse_document(text, _struct_of(fields))
+    return f"struct<{', '.join(f'`{name}`: {sql_type}' for name, sql_type in fields.items())}>"
 
 
 def object_fields(value: str, fields: Mapping[str, str]) -> str:
-    """Like `parse_object`, for a value that has been parsed already."""
-    return f"try_cast({value} AS {_struct_of(fields)})"
+    """The declared fields of a variant as a struct; null unless it is an object."""
+    return f"try_cast({value} AS {object_type(fields)})"
 
 
 def is_object(value: str) -> str:
@@ -61,7 +64,3 @@ def exact_number(text: str, precision: int | None = None, scale: int = 0) -> str
 def json_object(fields: Mapping[str, str]) -> str:
     """JSON text of an object with the given fields. Null fields are left out, at any depth."""
     return f"to_json(named_struct({named_pairs(fields)}), map('ignoreNullFields', 'true'))"
-
-
-def _struct_of(fields: Mapping[str, str]) -> str:
-    return f"struct<{', '.join(f'`{name}`: {sql_type}' for name, sql_type in fields.items())}>"

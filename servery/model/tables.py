@@ -98,8 +98,15 @@ PAYMENT_COLUMNS = columns(
 # Facts loaded from live documents also record where in which reading (`seq`) they were found.
 _SOURCE = "seq bigint, session_guid string, time_key string"
 
+_DIMENSION_TABLES = {name: _versions(d) for d in DIMENSIONS for name in (d.table, d.versions_table)}
+
+# A dimension table's recently changed members are kept apart: one mask per member, which hides its rows
+# in the table itself, and the rows that take their place.
+PATCHES = {name: f"{name}_patch" for name in _DIMENSION_TABLES}
+
 WAREHOUSE_TABLES = {
-    **{name: _versions(dimension) for dimension in DIMENSIONS for name in (dimension.table, dimension.versions_table)},
+    **_DIMENSION_TABLES,
+    **{PATCHES[name]: Table(table.columns | {"is_mask": "boolean"}) for name, table in _DIMENSION_TABLES.items()},
     "dim_sessions": Table(SESSION_COLUMNS | columns("start_month date"), month_column="start_month"),
     "dim_date": Table(
         columns(
@@ -148,6 +155,7 @@ _WAITING = f"{_SOURCE}, source_guid string, source_json string, reason string, a
 # What travels between the catalogue, the live documents and the warehouse, and what became of it.
 LOG_TABLES = {
     "command_outcomes": Table(columns("seq bigint, op string, outcome string")),
+    "generated_ids": Table(columns("seq bigint, new_id bigint")),
     "passed_commands": Table(COMMAND_COLUMNS),
     "refused_commands": Table(COMMAND_COLUMNS | columns("outcome string")),
     "outbox": Table(columns(_RECORD, "current_rowid string, command_seq bigint")),
@@ -162,7 +170,9 @@ LOG_TABLES = {
         | {name: COLUMN_TYPES[name] for d in DIMENSIONS for name in d.value_fields}
     ),
     "change_outcomes": Table(columns("seq bigint, action string, target string, outcome string, reached bigint")),
+    "handled_files": Table(columns("filename string, seq bigint, delivery int")),
     "rejected_changes": Table(columns(_RECORD, "reason string")),
+    "owed_splits": Table(columns("dimension string, old_id bigint, new_id bigint")),
     "moved_details": Table(
         columns("isf_guid string, disf_guid string, dimension string, old_member_id bigint, new_member_id bigint")
     ),
@@ -176,4 +186,7 @@ LOG_TABLES = {
     "menu_document": Table(columns("value string"), file_format="text"),
 }
 
+# The tables whose events share one range of sequence numbers.
+EVENT_LOGS = ("outbox", "change_feed", "change_outcomes")
+
 TABLES = CATALOG_TABLES | WAREHOUSE_TABLES | LOG_TABLES

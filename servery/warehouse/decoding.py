@@ -5,9 +5,11 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame
 
 from servery.functions.calendar import parse_time
-from servery.functions.events import ACTIONS, leaf_texts, read_envelope, read_leaf
+from servery.functions.events import ACTIONS, ENVELOPE, leaf_texts, read_leaf
+from servery.functions.json import object_type
 from servery.functions.sql import first_true, literal, literals
 from servery.model.dimensions import COLUMN_TYPES, DIMENSIONS, Dimension
+from servery.operators.parsing import with_json
 
 
 def decode_events(records: DataFrame) -> DataFrame:
@@ -17,10 +19,10 @@ def decode_events(records: DataFrame) -> DataFrame:
     action or target, or no real time), `bad_key`, `bad_value`, else `ok`. `key` and `patch` map
     field names to texts; a field set to null is in the map, a field left out is not.
     """
+    seq = "coalesce(seq, raise_error('A feed record has no seq.')) AS seq"
+    distinct = records.selectExpr(seq, "filename", "content").dropDuplicates(["seq"])
     events = (
-        records.selectExpr("coalesce(seq, raise_error('A feed record has no seq.')) AS seq", "filename", "content")
-        .dropDuplicates(["seq"])
-        .selectExpr("*", f"{read_envelope('content')} AS event")
+        with_json(distinct, "content", "event", ENVELOPE, object_type(ENVELOPE))
         .selectExpr(
             "*",
             "event.action AS action",

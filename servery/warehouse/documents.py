@@ -9,8 +9,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from servery.functions.calendar import parse_time
-from servery.functions.json import exact_number, is_object, object_fields, parse_document, parse_object
+from servery.functions.json import exact_number, is_object, object_fields, object_type, parse_trusted
 from servery.operators.nesting import explode_entries
+from servery.operators.parsing import EACH, with_json
 
 DOCUMENTS = ("session", "orders", "payments")
 
@@ -21,6 +22,8 @@ OPTION_LISTS = {"Selections": "variant", "Customizations": "variant"}
 OPTION_FIELDS = {"GroupKey": "string", "SelectionKey": "string", "CustomItemKey": "string"}
 PAYMENT_FIELDS = {"TotalAmount": "string", "Discount": "string", "PaymentMethod": "string"}
 
+_LINE_SHAPE = LINE_FIELDS | {"Transferred": "string"} | dict.fromkeys(OPTION_LISTS, {EACH: OPTION_FIELDS})
+
 # Payments are loaded from the readings that show a session as just finished.
 PAYMENTS_DUE = "coalesce(unfinished AND NOT active, false)"
 
@@ -31,35 +34,32 @@ def parse_readings(snapshots: DataFrame) -> DataFrame:
     `session_guid` is upper-cased; `source_guid` keeps the spelling that the source knows.
     `unfinished` says that the source has not yet been told that the session is closed.
     """
-    return (
-        snapshots.dropDuplicates(["seq"])
-        .selectExpr("*", f"{parse_object('session_json', SESSION_FIELDS)} AS session")
-        .selectExpr(
-            "seq",
-            "read_at",
-            "upper(session_guid) AS session_guid",
-            "session_guid AS source_guid",
-            "session IS NOT NULL AS readable",
-            f"{parse_time('session.Created')} AS created",
-            f"{parse_time('session.Expires')} AS expires",
-            "CASE session.Active WHEN 'True' THEN true WHEN 'False' THEN false END AS active",
-            "session IS NOT NULL AND session.ClosingTransmitted IS NULL AS unfinished",
-            *(f"{document}_json" for document in DOCUMENTS),
-        )
+    distinct = snapshots.dropDuplicates(["seq"])
+    return with_json(distinct, "session_json", "session", SESSION_FIELDS, object_type(SESSION_FIELDS)).selectExpr(
+        "seq",
+        "read_at",
+        "upper(session_guid) AS session_guid",
+        "session_guid AS source_guid",
+        "session IS NOT NULL AS readable",
+        f"{parse_time('session.Created')} AS created",
+        f"{parse_time('session.Expires')} AS expires",
+        "CASE session.Active WHEN 'True' THEN true WHEN 'False' THEN false END AS active",
+        "session IS NOT NULL AND session.ClosingTransmitted IS NULL AS unfinished",
+        *(f"{document}_json" for document in DOCUMENTS),
     )
 
 
 def unreadable_documents(readings: DataFrame, documents: Iterable[str] = DOCUMENTS) -> DataFrame:
     """The documents that are no JSON object. A session may well have no orders or payments yet."""
     contents = ", ".join(f"struct('{name}' AS document, {name}_json AS content)" for name in documents)
-    return readings.selectExpr("seq", "session_guid", f"inline(array({contents}))").where(
-        f"IF(content IS NULL, document = 'session', {parse_object('content', {})} IS NULL)"
-    )
+    texts = readings.selectExpr("seq", "session_guid", f"inline(array({contents}))")
+    expected = texts.where("content IS NOT NULL OR document = 'session'")
+    return with_json(expected, "content", "parsed", {}, object_type({})).where("parsed IS NULL").drop("parsed")
 
 
 def orders(readings: DataFrame) -> DataFrame:
     """Replace each reading's `orders_json` by one row per order, with its `time_key` and its `lines`."""
-    parsed = readings.selectExpr("* EXCEPT (orders_json)", f"{parse_document('orders_json')} AS orders")
+    parsed = with_json(readings, "orders_json", "orders", {EACH: {EACH: _LINE_SHAPE}}).drop("orders_json")
     return explode_entries(parsed, "orders", "time_key", "lines", arrays=False)
 
 
@@ -90,7 +90,7 @@ def line_options(lines: DataFrame) -> DataFrame:
         "array(struct('selection' AS kind, lists.Selections AS options),"
         " struct('custom' AS kind, lists.Customizations AS options))"
     )
-    lists = lines.selectExpr(*kept, f"{parse_object('source_json', OPTION_LISTS)} AS lists")
+    lists = lines.selectExpr(*kept, f"{parse_trusted('source_json', object_type(OPTION_LISTS))} AS lists")
     entries = explode_entries(lists.selectExpr(*kept, f"inline({kinds})"), "options", "option_key", "entry")
     option_id = "IF(kind = 'custom', fields.CustomItemKey, fields.SelectionKey)"
     return entries.selectExpr("*", f"{object_fields('entry', OPTION_FIELDS)} AS fields").selectExpr(
@@ -104,7 +104,7 @@ def line_options(lines: DataFrame) -> DataFrame:
 
 def payments(readings: DataFrame) -> DataFrame:
     """Replace each reading's `payments_json` by one typed row per payment."""
-    parsed = readings.selectExpr("* EXCEPT (payments_json)", f"{parse_document('payments_json')} AS payments")
+    parsed = with_json(readings, "payments_json", "payments", {EACH: PAYMENT_FIELDS}).drop("payments_json")
     return (
         explode_entries(parsed, "payments", "time_key", "payment", arrays=False)
         .where(is_object("payment"))

@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from servery.functions.calendar import date_key, in_calendar, minute_start, month_start, time_key
+from servery.functions.json import parse_trusted
 from servery.functions.sql import exprs, first_true, literal, translate
 from servery.functions.text import stable_guid
 from servery.model.dimensions import CUSTOM_ITEMS, ITEMS, SELECTIONS
@@ -46,7 +47,7 @@ def due_lines(readings: DataFrame) -> DataFrame:
         documents.orders(readings.where("unfinished").select("seq", *_SOURCE, "orders_json"))
         .groupBy(*_SOURCE, "time_key", *exprs("to_json(lines) AS content"))
         .agg(*exprs("min(seq) AS seq", "max(seq) AS last_seq", "count(*) AS attempts"))
-        .selectExpr("* EXCEPT (content)", "try_parse_json(content) AS lines")
+        .selectExpr("* EXCEPT (content)", f"{parse_trusted('content')} AS lines")
     )
     lines = documents.order_lines(distinct_orders).where("untransferred")
     return lines.selectExpr("* EXCEPT (line, untransferred)", "to_json(line) AS source_json")

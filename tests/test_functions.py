@@ -7,7 +7,7 @@ import pytest
 
 from servery.functions.calendar import format_time, minute_start, parse_dotted_date, parse_time
 from servery.functions.events import read_leaf
-from servery.functions.json import count_objects, exact_number, parse_document, parse_object
+from servery.functions.json import count_objects, exact_number, parse_trusted
 from servery.functions.sql import literal
 from servery.functions.text import stable_guid
 
@@ -34,11 +34,7 @@ CASES = {
         {"-3": -3, "2.0": 2, "1e2": 100, str(2**63 - 1): 2**63 - 1, **dict.fromkeys([str(2**63), "1.5", "+1", "01"])},
     ),
     "price": (exact_number("text", 10, 2), {"12.500": Decimal("12.5"), "12.505": None, "1e8": None, "true": None}),
-    "object": (
-        f"{parse_object('text', {'a': 'string'})} IS NOT NULL",
-        {" {} ": True, '{"a": [1]}': True, **dict.fromkeys(["", "[]", '"{}"', '{"a": 1', '{"a": 1} x'], False)},
-    ),
-    "entries": (count_objects(parse_document("text")), {"[{}, null, 3, {}]": 2, '{"k": {}, "n": []}': 1, '"[{}]"': 0}),
+    "entries": (count_objects(parse_trusted("text")), {"[{}, null, 3, {}]": 2, '{"k": {}, "n": []}': 1, '"[{}]"': 0}),
 }
 
 
