@@ -1,9 +1,9 @@
 """Items to recommend to known customers.
 
-A customer is summed up by a few favourites, and an item by the favourites that are most common among
-its guests. Each item that a customer has ordered votes for those. Where that gives too few, the best
-sellers that the customer lacks fill the list. No step pairs every customer with every item, or every
-item with every other.
+Customers who order the same things are grouped by label propagation over the whole graph of who ordered
+what: items take the group that most of their guests are in, and customers the group that their items
+speak for. A customer is then offered what is most common in their group, and where that gives too few,
+the best sellers. Every purchase counts in every round, and each round is linear in their number.
 """
 
 from datetime import date
@@ -16,11 +16,11 @@ from servery.operators.joins import lookup, union_all
 from servery.operators.ordering import number_rows, top_per_group
 from servery.sources.scratch import stage
 
-FAVOURITES = 3
-NEIGHBOURS = 20
+# Groups grow for a few rounds and then hardly change.
+ROUNDS = 4
 
 
-def recommend(lines: DataFrame, cut_off: date, count: int) -> DataFrame:
+def recommend(lines: DataFrame, cut_off: date, count: int, rounds: int = ROUNDS) -> DataFrame:
     """Rank `count` new items per customer by what was ordered before `cut_off`; `hit` marks later orders."""
     is_past = f"{FACT_DAY} < {literal(cut_off)}"
     orders = stage(
@@ -31,39 +31,56 @@ def recommend(lines: DataFrame, cut_off: date, count: int) -> DataFrame:
     known = orders.where("lines > 0").drop("ordered_later")
     per_item = known.groupBy("item").agg(*exprs("sum(lines) AS sold", "count(*) AS guests"))
     best_sellers = number_rows(per_item, ["-sold", "item"], "place")
+    purchases = stage(lookup(known, best_sellers, "item", "inner"))
+    customers = _grouped_customers(purchases, rounds)
 
     candidates = (
-        union_all([_votes(known, best_sellers), _fillers(known, best_sellers, count)])
+        union_all([_group_favourites(purchases, customers, count), _fillers(customers, best_sellers, count)])
         .groupBy("customer", "item")
-        .agg(*exprs("sum(affinity) AS score", "min(place) AS place"))
+        .agg(*exprs("max(fans) AS fans", "min(place) AS place"))
         .join(orders, ["customer", "item"], "left")
         .where("coalesce(lines, 0) = 0")
     )
-    ranked = top_per_group(candidates, ["customer"], ["score DESC", "place NULLS LAST", "item"], count, "item_rank")
+    ranked = top_per_group(candidates, ["customer"], ["fans DESC", "place"], count, "item_rank")
     return ranked.selectExpr(
         "customer AS dim_customers_id", "item_rank", "item AS prod_items_id", "coalesce(ordered_later, false) AS hit"
     )
 
 
-def _votes(known: DataFrame, best_sellers: DataFrame) -> DataFrame:
-    """Favourites are what a customer orders often, preferring what few others order.
+def _grouped_customers(purchases: DataFrame, rounds: int) -> DataFrame:
+    """Each customer's `group` and number of `items`. A group starts as those with the same most telling item."""
+    most_telling = "max_by(item, struct(lines / log(10 + guests), -item)) AS group"
+    customers = stage(purchases.groupBy("customer").agg(*exprs(most_telling, "count(*) AS items")))
+    for _ in range(rounds):
+        # An item that everyone orders says little. Whole votes keep the sums independent of their order.
+        vote = "CAST(1e6 * max(fans / guests / log(10 + guests)) AS bigint) AS vote"
+        items = _fans(purchases, customers).groupBy("item").agg(*exprs(_leading_group("fans"), vote))
+        ballots = lookup(purchases, items, "item", "inner").groupBy("customer", "group")
+        totals = ballots.agg(*exprs("sum(vote) AS votes", "count(*) AS items"))
+        customers = stage(totals.groupBy("customer").agg(*exprs(_leading_group("votes"), "sum(items) AS items")))
+    return customers
 
-    An `affinity` is a share of an item's guests, in millionths so that sums do not depend on their order.
-    """
-    rated = lookup(known, best_sellers, "item", "inner")
-    favourites = top_per_group(rated, ["customer"], ["lines / log(10 + guests) DESC", "item"], FAVOURITES, "rank")
-    shares = (
-        lookup(rated, favourites.selectExpr("customer", "item AS favourite"), "customer", "inner")
-        .where("item <> favourite")
-        .groupBy("item", "favourite")
-        .agg(*exprs("count(*) * 1000000 DIV max(guests) AS affinity"))
-    )
-    neighbours = top_per_group(shares, ["item"], ["affinity DESC", "favourite"], NEIGHBOURS, "rank")
-    return lookup(known, neighbours, "item", "inner").selectExpr("customer", "favourite AS item", "affinity")
+
+def _leading_group(measure: str) -> str:
+    return f"max_by(group, struct({measure}, -group)) AS group"
+
+
+def _fans(purchases: DataFrame, customers: DataFrame) -> DataFrame:
+    """How many customers of each group have ordered each item."""
+    grouped = lookup(purchases, customers, "customer", "inner")
+    return grouped.groupBy("group", "item", "guests", "place").agg(*exprs("count(*) AS fans"))
+
+
+def _group_favourites(purchases: DataFrame, customers: DataFrame, count: int) -> DataFrame:
+    """Someone who has ordered k items finds their best `count` new ones among the group's first k + `count`."""
+    charts = number_rows(stage(_fans(purchases, customers)), ["group", "-fans", "place"], "entry")
+    bounds = charts.groupBy("group").agg(*exprs("min(entry) AS first", "max(entry) AS last"))
+    entries = f"explode(sequence(first, least(last, first + items + {count} - 1))) AS entry"
+    wanted = lookup(customers, bounds, "group", "inner").selectExpr("customer", entries)
+    return lookup(wanted, charts.select("entry", "item", "fans", "place"), "entry", "inner")
 
 
-def _fillers(known: DataFrame, best_sellers: DataFrame, count: int) -> DataFrame:
-    """Someone who has ordered k items lacks at least `count` of the first k + `count` best sellers."""
-    sizes = known.groupBy("customer").agg(*exprs("count(*) AS items"))
-    places = sizes.selectExpr("customer", f"explode(sequence(1, items + {count})) AS place")
+def _fillers(customers: DataFrame, best_sellers: DataFrame, count: int) -> DataFrame:
+    """The same among the best sellers of all."""
+    places = customers.selectExpr("customer", f"explode(sequence(1, items + {count})) AS place")
     return lookup(places, best_sellers.select("place", "item"), "place", "inner")
