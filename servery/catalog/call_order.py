@@ -4,8 +4,11 @@ Families depend on each other in circles: a menu cannot go while a category is i
 category got there only if the menu had not gone. So every family is judged against the timelines
 that the others' verdicts imply, and judged again whenever one that it consulted has changed. A
 command depends only on earlier ones, so verdicts settle from the front, and the only state in which
-nothing changes any more is the one that a serial run gives. The number of passes is the length of
-the longest chain of verdicts that overturn each other, and does not follow the size of the batch.
+nothing changes any more is the one that a serial run gives.
+
+The number of passes is the length of the longest chain of verdicts that overturn each other. Hirings
+can form very long ones, each under the one before, so employees foresee where such a chain leads. A
+forecast only affects commands after one that has just been overturned, and is itself judged again.
 """
 
 import logging
@@ -54,6 +57,7 @@ class CallOrder:
         self._first_seq, busiest_id = _measure(commands)
         self._long_history = LONG_HISTORY if busiest_id > LONG_HISTORY else None
         self._beliefs: dict[Family, _Belief] = {}
+        self.passes = 0
 
     def judge(self) -> dict[Family, DataFrame]:
         """Each family's commands with their outcome, including the removals that deletes imply."""
@@ -63,6 +67,7 @@ class CallOrder:
         while stale:
             revised = dict(zip(stale, map_concurrently(spark, self._revise, stale)))
             self._beliefs.update(revised)
+            self.passes += 1
             changed = {family.timeline for family, belief in revised.items() if belief.changed}
             stale = tuple(family for family in _DEPENDENT if self._beliefs[family].consulted & changed)
             logger.info("Judged %d families; %d must be judged again", len(revised), len(stale))
@@ -92,6 +97,8 @@ class CallOrder:
         judged = stage(family.judge(commands, catalog))
         timeline = self._timeline(family, judged.where(IS_ACCEPTED))
         changed = _differ(belief.timeline, timeline, family.key)
+        if changed and (foreseen := family.foresee(judged, belief.timeline, catalog)) is not None:
+            timeline = self._timeline(family, foreseen.where(IS_ACCEPTED))
         return _Belief(commands, timeline, judged, frozenset(catalog.consulted), changed)
 
     def _timeline(self, family: Family, accepted: DataFrame) -> DataFrame:
@@ -112,7 +119,7 @@ class CallOrder:
         owners = [owner for owner in _SELF_CONTAINED if owner.table in {*owner_tables, family.table}]
         if not owners:
             return commands
-        address = list(SIGNATURES[family.delete_op])
+        address = list(SIGNATURES[family.op("DELETE")])
         written = commands.where("action <> 'DELETE'").selectExpr(*address, "seq")
         rows = union_all([self._tables[family.table].selectExpr(*address), written])
 

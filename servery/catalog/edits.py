@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from servery.catalog import families
 from servery.catalog.call_order import CallOrder
@@ -16,6 +17,7 @@ from servery.model.commands import INVALID, IS_ACCEPTED
 from servery.model.references import CATALOG_KEYS, REFERENCES, OnDelete
 from servery.model.tables import Tables
 from servery.operators.joins import lookup, not_recorded, union_all
+from servery.operators.ordering import running_by_seq
 from servery.operators.patches import apply_changes
 from servery.sources.scratch import scratch_scope, stage
 from servery.sources.store import Store, Transaction
@@ -52,15 +54,34 @@ def apply_edits(
             catalog = StoredCatalog(store)
             verdicts = map_concurrently(spark, lambda f: stage(f.judge(f.select(valid), catalog)), chosen)
             judged = dict(zip(chosen, verdicts))
-        accepted = {family: rows.where(IS_ACCEPTED) for family, rows in judged.items()}
+        with store.transaction() as transaction:
+            _write_edits(transaction, store, commands, judged, catalog)
+
+
+def insert_new_rows(store: Store, commands: DataFrame) -> None:
+    """Apply the unseen inserts among the commands under generated ids, ignoring the ids that they bring.
 
+    Accepted ones continue their table's numbering in `seq` order, and `generated_ids` hands each its
+    `new_id`; refused ones use up none. What they refer to must be stored. All else is as in `apply_edits`.
+    """
+    spark, catalog = store.spark, StoredCatalog(store)
+    ops = {family: family.op("INSERT") for family in families.NUMBERED}
+    commands = not_recorded(commands.where(f"op IN ({literals(ops.values())})"), store["command_outcomes"], "seq")
+    if commands.isEmpty():
+        return
+    # The column rules demand an id, so each insert shows them a stand-in.
+    with_ids = commands
+    for family, op in ops.items():
+        with_ids = with_ids.withColumn(family.key[0], F.expr(f"IF(op = '{op}', 0, {family.key[0]})"))
+
+    with scratch_scope(spark):
+        valid = stage(valid_commands(with_ids, ops.values()).selectExpr("*", "false AS implied"))
+        verdicts = dict(zip(ops, map_concurrently(spark, lambda f: stage(f.judge_new(f.select(valid), catalog)), ops)))
+        ids = stage(_next_ids(store, verdicts))
+        judged = {f: rows.drop(*f.key).join(ids.toDF("seq", *f.key), "seq", "left") for f, rows in verdicts.items()}
         with store.transaction() as transaction:
-            _record_outcomes(transaction, commands, judged)
-            for name, rows in _edited_tables(store, accepted).items():
-                transaction.replace(name, rows)
-            events = map_concurrently(spark, lambda family: family.events(accepted[family], catalog), chosen)
-            if emitted := [rows for rows in events if rows is not None]:
-                log_events(transaction, store, union_all(emitted))
+            transaction.append("generated_ids", ids)
+            _write_edits(transaction, store, commands, judged, catalog)
 
 
 def screen_commands(store: Store, commands: DataFrame) -> DataFrame:
@@ -76,6 +97,36 @@ def screen_commands(store: Store, commands: DataFrame) -> DataFrame:
     return violations
 
 
+def _next_ids(tables: Tables, judged: Mapping[Family, DataFrame]) -> DataFrame:
+    """(`seq`, `new_id`) of the accepted inserts: a running count per table that starts from its highest id."""
+    keys = {family.table: family.key[0] for family in judged}
+    starts = [
+        tables[name].selectExpr(f"'{name}' AS name", f"greatest(max({key}), 0) AS step") for name, key in keys.items()
+    ]
+    inserts = [
+        rows.where(IS_ACCEPTED).selectExpr(f"'{family.table}' AS name", "1L AS step", "seq")
+        for family, rows in judged.items()
+    ]
+    counted = running_by_seq(stage(union_all(starts + inserts)), ["name"], last_id=("sum", "step"))
+    return counted.where("seq IS NOT NULL").selectExpr("seq", "last_id + 1 AS new_id")
+
+
+def _write_edits(
+    transaction: Transaction,
+    store: Store,
+    commands: DataFrame,
+    judged: Mapping[Family, DataFrame],
+    catalog: StoredCatalog,
+) -> None:
+    accepted = {family: rows.where(IS_ACCEPTED) for family, rows in judged.items()}
+    _record_outcomes(transaction, commands, judged)
+    for name, rows in _edited_tables(store, accepted).items():
+        transaction.replace(name, rows)
+    events = map_concurrently(store.spark, lambda family: family.events(accepted[family], catalog), accepted)
+    if emitted := [rows for rows in events if rows is not None]:
+        log_events(transaction, store, union_all(emitted))
+
+
 def _record_outcomes(transaction: Transaction, commands: DataFrame, judged: Mapping[Family, DataFrame]) -> None:
     verdicts = union_all(rows.where("NOT implied").select("seq", "outcome") for rows in judged.values())
     _write_outcomes(transaction, commands.join(verdicts, "seq", "left").fillna({"outcome": INVALID}))

@@ -46,3 +46,6 @@ ALL: tuple[Family, ...] = (
     ITEM_GROUPS,
     ITEM_EXTRAS,
 )
+
+# The families whose rows have an id of their own, which an insert can have generated.
+NUMBERED = (CUSTOMERS, EMPLOYEES, MENU_TYPES, MENUS, CATEGORIES, ITEMS, EXTRA_ITEMS, SELECTION_GROUPS, SELECTIONS)

@@ -4,6 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from servery.catalog.state import StoredCatalog
 from servery.functions.events import write_envelope, write_leaves
@@ -12,7 +13,7 @@ from servery.model.commands import DUPLICATE, NOT_FOUND, OK, SIGNATURES
 from servery.model.dimensions import Dimension
 from servery.model.references import CATALOG_KEYS
 from servery.operators.ordering import running_by_seq
-from servery.operators.sizing import stage_unless_small
+from servery.sources.scratch import stage
 
 
 def row_ops(entity: str) -> dict[str, str]:
@@ -49,14 +50,13 @@ class Family(ABC):
         """The name under which other families look up what this one has done."""
         return self.table
 
-    @property
-    def delete_op(self) -> str:
-        return next(op for op, action in self.actions.items() if action == "DELETE")
-
     @property
     def parameters(self) -> list[str]:
         return list(dict.fromkeys(name for op in self.actions for name in SIGNATURES[op]))
 
+    def op(self, action: str) -> str:
+        return next(op for op, taken in self.actions.items() if taken == action)
+
     def select(self, commands: DataFrame) -> DataFrame:
         """The family's share of the valid commands, with the `action` that each takes on the table."""
         own = commands.where(f"op IN ({literals(self.actions)})")
@@ -67,6 +67,10 @@ class Family(ABC):
     def judge(self, commands: DataFrame, catalog: StoredCatalog) -> DataFrame:
         """Add each command's `outcome`."""
 
+    def foresee(self, judged: DataFrame, believed: DataFrame, catalog: StoredCatalog) -> DataFrame | None:
+        """Likelier outcomes than `judged`, if it overturns commands of the `believed` timeline that others need."""
+        return None
+
     def changes(self, accepted: DataFrame) -> DataFrame:
         """The accepted commands as changes to the table, in the form that `apply_changes` takes."""
         constants = [f"{value} AS {name}" for name, value in self.defaults.items()]
@@ -106,12 +110,21 @@ class RowFamily(Family):
         return commands
 
     def judge(self, commands: DataFrame, catalog: StoredCatalog) -> DataFrame:
+        return self.decide(self.consult(commands, catalog), catalog)
+
+    def judge_new(self, inserts: DataFrame, catalog: StoredCatalog) -> DataFrame:
+        """Add the `outcome` to inserts that are yet to get their key, and so cannot clash with any row."""
+        keyless = inserts.withColumn(self.key[0], F.lit(None).cast("bigint"))
+        return self.consult(keyless, catalog).selectExpr("*", f"{first_true(self.refusals, otherwise=OK)} AS outcome")
+
+    def decide(self, consulted: DataFrame, catalog: StoredCatalog) -> DataFrame:
+        """Add the `outcome` to commands that have the columns of `consult`."""
         stored = catalog.stored(self.table).where(self.owns).selectExpr(*self.key, "true AS is_stored")
-        checked = self.consult(commands, catalog).selectExpr(
+        checked = consulted.selectExpr(
             "*", f"{first_true(self.first_refusals)} AS first_refusal", f"{first_true(self.refusals)} AS refusal"
         )
         decides = "IF(action <> 'UPDATE' AND coalesce(first_refusal, refusal) IS NULL, action = 'INSERT', NULL)"
-        tracked = running_by_seq(stage_unless_small(checked), self.key, was_inserted=("last", decides))
+        tracked = running_by_seq(stage(checked), self.key, was_inserted=("last", decides))
         exists = "coalesce(was_inserted, is_stored, false)"
         clash = first_true(
             {DUPLICATE: f"action = 'INSERT' AND {exists}", self.if_absent: f"action <> 'INSERT' AND NOT {exists}"}

@@ -4,8 +4,12 @@ from pyspark.sql import DataFrame
 
 from servery.catalog.families.base import RowFamily, event, row_ops, same_names
 from servery.catalog.state import StoredCatalog
-from servery.model.commands import DUPLICATE, IN_USE, NO_PARENT, UNKNOWN_JOB, WRONG_PERSON_TYPE
+from servery.model.commands import DUPLICATE, IN_USE, NO_PARENT, OK, UNKNOWN_JOB, WRONG_PERSON_TYPE
 from servery.model.dimensions import CUSTOMERS, EMPLOYEES
+from servery.operators.hierarchy import value_at_top
+from servery.operators.joins import union_all
+from servery.operators.ordering import running_by_seq
+from servery.sources.scratch import stage
 
 CUSTOMER_FIELDS = same_names(*CUSTOMERS.attributes)
 # The warehouse is not told an employee's email, manager, social security number or salary.
@@ -52,5 +56,28 @@ class Employees(_People):
             commands, "persons", "pers_id", "true AS manager_found", on="manager_id", where="job_id IS NOT NULL"
         )
 
+    def foresee(self, judged: DataFrame, believed: DataFrame, catalog: StoredCatalog) -> DataFrame | None:
+        """Hand the fate of an overturned insert down the whole chain of those hired under it, not just one link.
+
+        A command follows its manager's last insert if it found the manager exactly as that was believed to succeed.
+        """
+        fate = f"struct(seq, believed IS NOT NULL AS believed, outcome = '{OK}' AS accepted) AS fate"
+        hirings = (
+            judged.where(f"action = 'INSERT' AND outcome IN ('{OK}', '{NO_PARENT}')")
+            .join(believed.selectExpr("since AS seq", "true AS believed"), "seq", "left")
+            .selectExpr("pers_id AS manager_id", "seq", fate)
+        )
+        managed = judged.where("action <> 'DELETE' AND manager_id IS NOT NULL")
+        asking = managed.selectExpr("manager_id", "seq", "manager_found IS NOT NULL AS found")
+        merged = stage(union_all([asking, hirings]))
+        linked = running_by_seq(merged, ["manager_id"], "found IS NULL", manager=("last", "fate"))
+        following = linked.where("found = manager.believed")
+        links = stage(following.selectExpr("seq AS id", "manager.seq AS parent", "manager.accepted AS value", "found"))
+        if links.where("value <> found").isEmpty():
+            return None
+        expected = judged.join(value_at_top(links).toDF("seq", "expected"), "seq", "left")
+        found = "IF(expected IS NULL, manager_found, nullif(expected, false)) AS manager_found"
+        return self.decide(expected.selectExpr("* EXCEPT (outcome, manager_found, expected)", found), catalog)
+
     def events(self, accepted: DataFrame, catalog: StoredCatalog) -> DataFrame:
         return self.emit(accepted, event(EMPLOYEES, {"original_emp_id": "pers_id"}, EMPLOYEE_FIELDS))

@@ -1,5 +1,6 @@
 """The INSERT events that fill an empty warehouse from the whole catalogue."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from servery.catalog.outbox import number_events
 from servery.functions.events import write_envelope, write_leaves
 from servery.functions.sql import literal
 from servery.model import dimensions
+from servery.model.dimensions import COLUMN_TYPES, Dimension
 from servery.model.tables import Tables
 from servery.operators.joins import union_all
 from servery.sources.scratch import scratch_scope
@@ -28,13 +30,35 @@ def publish_catalog(catalog: Tables, store: Store, published_at: datetime) -> No
 
 def initial_events(tables: Tables, published_at: datetime) -> DataFrame:
     """One event `content` per member, with its dimension's `turn` and its natural `id`."""
+    return union_all(
+        rows.selectExpr(
+            f"{dimensions.DIMENSIONS.index(target)} AS turn",
+            f"{key[target.natural_id]} AS id",
+            write_envelope("'INSERT'", literal(target.name), write_leaves(key), write_leaves(values), published_at)
+            + " AS content",
+        )
+        for target, rows, key, values in _sources(tables)
+    )
+
+
+def catalog_members(tables: Tables) -> dict[Dimension, DataFrame]:
+    """The same members with one typed column per event field."""
+    parts: dict[Dimension, list[DataFrame]] = {}
+    for target, rows, key, values in _sources(tables):
+        typed = [f"CAST({value} AS {COLUMN_TYPES[name]}) AS {name}" for name, value in {**key, **values}.items()]
+        parts.setdefault(target, []).append(rows.selectExpr(*typed))
+    return {target: union_all(frames) for target, frames in parts.items()}
+
+
+def _sources(tables: Tables) -> list[tuple[Dimension, DataFrame, Mapping[str, str], Mapping[str, str]]]:
+    """Which rows become members of which dimension, and the expressions for their key and value fields."""
     menus = tables["menus"].join(tables["menu_types"].selectExpr("mt_id", "name AS mt_name"), "mt_id")
     items = views.classified_items(tables)
-    priced = views.per_price(items)
+    priced = views.per_price(tables, items)
     listings = tables["w_menus_prices"].select("item_id", "menu_id").distinct()
     bundles = priced.where("item_class = 'bundle'").drop("menu_id").join(listings, "item_id")
     selections = views.SELECTIONS.rows(tables).withColumnRenamed("sg_name", "selg_name")
-    sources = [
+    return [
         (dimensions.MENUS, menus, {"original_menu_id": "menu_id"}, MENU_FIELDS),
         (dimensions.CATEGORIES, tables["nested_categories"], {"original_cat_id": "cat_id"}, CATEGORY_FIELDS),
         (dimensions.ITEMS, priced.where("item_class = 'regular'"), ITEM_KEY, ITEM_FIELDS),
@@ -45,12 +69,3 @@ def initial_events(tables: Tables, published_at: datetime) -> DataFrame:
         (dimensions.EMPLOYEES, views.employees(tables), {"original_emp_id": "emp_id"}, EMPLOYEE_FIELDS),
         (dimensions.CUSTOMERS, views.customers(tables), {"original_pers_id": "pers_id"}, CUSTOMER_FIELDS),
     ]
-    return union_all(
-        rows.selectExpr(
-            f"{dimensions.DIMENSIONS.index(target)} AS turn",
-            f"{key[target.natural_id]} AS id",
-            write_envelope("'INSERT'", literal(target.name), write_leaves(key), write_leaves(values), published_at)
-            + " AS content",
-        )
-        for target, rows, key, values in sources
-    )

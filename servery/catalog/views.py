@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from servery.functions.sql import exprs
 from servery.functions.text import list_price
 from servery.model.tables import Tables
+from servery.operators.joins import with_child_count
 from servery.operators.ordering import number_rows
 from servery.sources.store import Store
 
@@ -53,21 +54,29 @@ def placed_categories(tables: Tables) -> DataFrame:
 
 
 def items_with_lists(tables: Tables) -> DataFrame:
-    """The items with their `prices` and `selg_ids` as lists, where null and empty both mean none.
-
-    An export holds them that way, so until they are edited this takes no join.
-    """
-    exported = tables.as_exported("menu_items") if isinstance(tables, Store) else None
-    if exported is not None:
-        return exported
+    """The items with their `prices` as a list, where null and empty both mean none."""
+    items = _items(tables)
+    if "prices" in items.columns:
+        return items
     prices = tables["item_prices"].groupBy("item_id").agg(*exprs("collect_list(struct(price, price_name)) AS prices"))
-    groups = tables["items_selgs"].groupBy("item_id").agg(*exprs("collect_list(selg_id) AS selg_ids"))
-    return tables["items"].join(prices, "item_id", "left").join(groups, "item_id", "left")
+    return items.join(prices, "item_id", "left")
+
+
+def per_price(tables: Tables, items: DataFrame) -> DataFrame:
+    """One row per item and price, with its `price` and `price_name`."""
+    if "prices" in items.columns:
+        return items.selectExpr("* EXCEPT (prices)", "inline(prices)")
+    return items.join(tables["item_prices"].select("item_id", "price", "price_name"), "item_id")
 
 
-def per_price(items: DataFrame) -> DataFrame:
-    """One row per entry of the items' `prices`, with its `price` and `price_name`."""
-    return items.selectExpr("* EXCEPT (prices)", "inline(prices)")
+def with_list_sizes(tables: Tables, items: DataFrame) -> DataFrame:
+    """Add each item's `price_count` and `group_count`."""
+    for name, column, table in (("price_count", "prices", "item_prices"), ("group_count", "selg_ids", "items_selgs")):
+        if column in items.columns:
+            items = items.selectExpr("*", f"coalesce(array_size({column}), 0) AS {name}")
+        else:
+            items = with_child_count(items, tables[table], "item_id", name)
+    return items
 
 
 def item_class(weighted: str, is_listed: str = "false") -> str:
@@ -79,20 +88,26 @@ def item_class(weighted: str, is_listed: str = "false") -> str:
 
 
 def classified_items(tables: Tables) -> DataFrame:
-    """All items with their lists, their `item_class` and the `menu_id` of their category."""
+    """All items with their `item_class` and the `menu_id` of their category."""
     placement = placed_categories(tables).select("cat_id", "menu_id", "weighted")
     listed = tables["w_menus_prices"].selectExpr("item_id", "true AS is_listed").distinct()
-    items = items_with_lists(tables).join(placement, "cat_id", "left").join(listed, "item_id", "left")
+    items = _items(tables).join(placement, "cat_id", "left").join(listed, "item_id", "left")
     return items.selectExpr("* EXCEPT (weighted, is_listed)", f"{item_class('weighted', 'is_listed')} AS item_class")
 
 
+def _items(tables: Tables) -> DataFrame:
+    """Until they are edited, an export's items come with their child rows as lists, which saves joins."""
+    exported = tables.as_exported("menu_items") if isinstance(tables, Store) else None
+    return tables["items"] if exported is None else exported
+
+
 def _named_items(tables: Tables) -> DataFrame:
-    return items_with_lists(tables).withColumnsRenamed({name.removeprefix("item_"): name for name in _ITEM_TEXTS})
+    return _items(tables).withColumnsRenamed({name.removeprefix("item_"): name for name in _ITEM_TEXTS})
 
 
 def _named_prices(tables: Tables) -> DataFrame:
     shown = (f"{list_price('price')} AS item_price", "price_name AS item_price_name")
-    return per_price(_named_items(tables)).selectExpr("*", *shown)
+    return per_price(tables, _named_items(tables)).selectExpr("*", *shown)
 
 
 def _menu_structure(tables: Tables) -> DataFrame:

@@ -107,10 +107,15 @@ class Dimension:
         """The part of the natural key that no event can change."""
         return tuple(column for column in self.natural_key if column not in self.attributes)
 
+    @property
+    def patched(self) -> tuple[str, ...]:
+        """The columns that an UPDATE can change."""
+        return (*self.attributes, *(parent.foreign_key for parent in self.parents))
+
     @property
     def columns(self) -> tuple[str, ...]:
         """A version's columns apart from its surrogate key and validity."""
-        return (*self.identity, *self.attributes, *(parent.foreign_key for parent in self.parents))
+        return (*self.identity, *self.patched)
 
     @property
     def key_shapes(self) -> tuple[tuple[str, ...], ...]:

@@ -70,6 +70,18 @@ def roll_up_chains(nodes: DataFrame) -> DataFrame:
     return union_all(part.selectExpr(*columns) for part in (in_trees, in_loops))
 
 
+def value_at_top(nodes: DataFrame) -> DataFrame:
+    """For nodes (`id`, `parent`, `value`) without loops: each `id` with the value of the last node on its chain.
+
+    Every pass doubles the stride, so a chain takes as many passes as its length has bits.
+    """
+    while not nodes.where("parent IS NOT NULL").isEmpty():
+        above = nodes.selectExpr("id AS parent", "struct(parent, value) AS above")
+        jumped = ("above.parent AS parent", "IF(above IS NULL, value, above.value) AS value")
+        nodes = stage(lookup(nodes, above, "parent").selectExpr("id", *jumped))
+    return nodes.select("id", "value")
+
+
 def _walk_by_doubling(nodes: DataFrame) -> DataFrame:
     """Follow all chains at once, doubling the stride in each pass.
 

@@ -45,12 +45,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def not_recorded(rows: DataFrame, record: DataFrame, key: str, rising: str | None = None) -> DataFrame:
-    """The rows whose key is not in `record`, a table that only ever grows.
+def not_recorded(rows: DataFrame, record: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is not in `record`, a table of rising keys that only ever grows.
 
-    Only the part of the record is read where `rising` (by default the key) is at least the lowest
-    value in `rows`, so the cost follows the batch and not the age of the table.
+    Only the part of the record from the lowest key in `rows` is read, so the cost follows the batch and
+    not the age of the table.
     """
-    rising = rising or key
-    recent = record.where(F.col(rising) >= rows.selectExpr(f"min({rising})").scalar())
+    recent = record.where(F.col(key) >= rows.selectExpr(f"min({key})").scalar())
     return rows.join(recent.select(key), key, "left_anti")

@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 
 from servery.functions.sql import exprs
-from servery.operators.sizing import hot_key_condition, source_bytes
+from servery.operators.sizing import HotKeys, hot_keys
 from servery.sources.scratch import stage
 
 # For each kind of running aggregate: how to compute it, and how to continue an earlier block's result.
@@ -30,6 +30,7 @@ def running(
     order: Sequence[str],
     block: str,
     descending: bool = False,
+    hot: HotKeys | None = None,
     **aggregates: tuple[str, str],
 ) -> DataFrame:
     """Add aggregates over the rows that come *before* each row within its key.
@@ -39,7 +40,8 @@ def running(
 
     A plain window sorts all rows of a key in one task, so the keys are counted first. Hot ones are cut
     into pieces by `block`, an expression that never decreases along `order`: a window runs within
-    each piece, and a second window over one total per piece supplies what came before it.
+    each piece, and a second window over one total per piece supplies what came before it. Pass `hot`
+    if these keys have been counted already.
     """
 
     def earlier_rows(partition: Sequence[str], sort: Sequence[str]) -> str:
@@ -58,7 +60,7 @@ def running(
         position = f"IF(({value}) IS NULL, NULL, struct({', '.join(order)}))"
         return f"{'min_by' if descending else 'max_by'}({value}, {position})"
 
-    is_hot = hot_key_condition(rows, keys)
+    is_hot = (hot or hot_keys(rows, keys)).condition
     if is_hot is None:
         return rows.selectExpr("*", *(f"{compute(name, earlier_rows(keys, order))} AS {name}" for name in aggregates))
 
@@ -83,15 +85,21 @@ def running(
 
 
 def running_by_seq(
-    rows: DataFrame, keys: Sequence[str], *tie_breakers: str, descending: bool = False, **aggregates: tuple[str, str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    *tie_breakers: str,
+    descending: bool = False,
+    hot: HotKeys | None = None,
+    **aggregates: tuple[str, str],
 ) -> DataFrame:
     """`running` in the order of `seq`.
 
     Sequence numbers are distinct, so a block holds no more rows than it is wide. The width follows the
-    square root of the input's size, which keeps both a block and a key's list of blocks short.
+    square root of the busiest key's rows, which keeps both a block and a key's list of blocks short.
     """
-    bits = min(source_bytes(rows).bit_length() // 2 + 4, _MAX_BLOCK_BITS)
-    return running(rows, keys, ["seq", *tie_breakers], f"shiftright(seq, {bits})", descending, **aggregates)
+    hot = hot or hot_keys(rows, keys)
+    bits = min(hot.busiest.bit_length() // 2 + 4, _MAX_BLOCK_BITS)
+    return running(rows, keys, ["seq", *tie_breakers], f"shiftright(seq, {bits})", descending, hot, **aggregates)
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str = "position", start: int = 1) -> DataFrame:

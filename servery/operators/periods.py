@@ -10,7 +10,7 @@ from servery.functions.calendar import BEGINNING, OPEN_END, seconds_between
 from servery.functions.sql import exprs, literal
 from servery.operators.joins import lookup_null_safe, same_id, union_all
 from servery.operators.ordering import running, running_by_seq, top_per_group
-from servery.operators.sizing import is_small, stage_unless_small
+from servery.operators.sizing import hot_keys
 from servery.sources.scratch import stage
 
 IS_OPEN = f"end_date = {literal(OPEN_END)}"
@@ -52,7 +52,7 @@ def join_valid_at(
     The first of the `keys` must be an integer.
     """
     start, end = bounds
-    if long_history is not None and not is_small(periods):
+    if long_history is not None:
         rows, periods, keys = _slice_long_histories(rows, periods, keys, at, bounds, long_history)
     aliases = {key: f"_period_{key}" for key in keys}
     condition = [same_id(rows, keys[0], aliases[keys[0]]), *(f"{key} = {aliases[key]}" for key in keys[1:])]
@@ -88,18 +88,21 @@ def _slice_long_histories(
     return sliced_rows, sliced_periods, [*keys, "_slice"]
 
 
-def trim_overlaps(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Cover the same instants per key, each only once, by starting a period where earlier ones end."""
-    periods = stage_unless_small(periods.selectExpr(*keys, "from_date", "end_date"))
-    reached = running(periods, keys, ["from_date", "end_date"], DAY_BLOCK, covered_to=("max", "end_date"))
-    trimmed = reached.selectExpr(*keys, "greatest(from_date, covered_to) AS from_date", "end_date")
-    return trimmed.where("from_date < end_date")
+def merge_periods(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Cover the same instants per key with as few periods as possible, by merging those that touch or overlap."""
+    periods = periods.where("from_date < end_date").selectExpr(*keys, "from_date", "end_date")
+    order, hot = ["from_date", "end_date"], hot_keys(periods, keys)
+    reached = running(periods, keys, order, DAY_BLOCK, hot=hot, covered_to=("max", "end_date"))
+    marked = reached.selectExpr(*periods.columns, "IF(from_date <= covered_to, NULL, from_date) AS opens")
+    carried = running(marked, keys, [*order, "opens IS NULL"], DAY_BLOCK, hot=hot, opened=("max", "opens"))
+    merged = carried.groupBy(*keys, F.expr("coalesce(opens, opened) AS from_date"))
+    return merged.agg(F.expr("max(end_date) AS end_date"))
 
 
 def newest_wins(periods: DataFrame, key: str, value: str) -> DataFrame:
     """Disjoint periods per key, each with the `value` of the covering period that began last."""
     edges = periods.selectExpr(key, "explode(array(from_date, end_date)) AS edge").distinct()
-    winners = stage_unless_small(
+    winners = stage(
         join_valid_at(edges, periods, [key], "edge", "left")
         .groupBy(key, "edge")
         .agg(*exprs(f"max_by({value}, from_date) AS {value}", "count(from_date) AS covering"))
@@ -123,7 +126,7 @@ def count_present(rows: DataFrame, spans: DataFrame, key: str, name: str, sole:
         .groupBy(key, "seq")
         .agg(*exprs("sum(step) AS _step", "bit_xor(toggled) AS _toggled"))
     )
-    merged = stage_unless_small(union_all([rows, changes]))
+    merged = stage(union_all([rows, changes]))
     counted = running_by_seq(merged, [key], "_step", _present=("sum", "_step"), _sole=("xor", "_toggled"))
     added = [f"_present AS {name}", *([f"IF(_present = 1, _sole, NULL) AS {sole}"] if sole else [])]
     return counted.where("_step IS NULL").selectExpr(*rows.columns, *added)

@@ -13,9 +13,9 @@ from pyspark.sql.types import StructField, StructType
 
 from servery.functions.sql import exprs
 from servery.operators.joins import lookup_null_safe, union_all
-from servery.operators.ordering import highest, running_by_seq
+from servery.operators.ordering import running_by_seq
 from servery.operators.replay_task import Machine, walk_partition
-from servery.operators.sizing import is_small
+from servery.operators.sizing import HotKeys, hot_keys
 from servery.sources.scratch import stage
 
 # The most events of one key that a task is given.
@@ -31,6 +31,7 @@ def replay(
     horizon: str = "min(seq)",
     relevant: str = "true",
     wave_size: int = WAVE_SIZE,
+    hot: HotKeys | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Apply each key's events in `seq` order; return the resulting state and one verdict per event.
 
@@ -39,13 +40,15 @@ def replay(
 
     A key with more than `wave_size` events is replayed in several waves, each starting from the
     staged result of the one before. That bounds a task's memory and what a lost executor costs.
+    Pass `hot` if the events have been staged and counted already.
     """
-    if is_small(state) and is_small(events):
-        return _fold(state, events, keys, machine, verdict_schema)
+    if hot is None:
+        events = stage(events)
+        hot = hot_keys(events, keys)
 
     verdicts = []
     involved = f"coalesce(_has_events AND ({relevant}), false)"
-    for wave in _waves(stage(events), keys, wave_size):
+    for wave in _waves(events, keys, hot, wave_size):
         if verdicts:
             state = stage(state)
         horizons = wave.groupBy(*keys).agg(*exprs(f"{horizon} AS horizon", "true AS _has_events"))
@@ -56,12 +59,11 @@ def replay(
     return state, union_all(verdicts)
 
 
-def _waves(events: DataFrame, keys: Sequence[str], size: int) -> list[DataFrame]:
-    busiest = 0 if is_small(events) else highest(events.groupBy(*keys).count(), "`count`")
-    if busiest <= size:
+def _waves(events: DataFrame, keys: Sequence[str], hot: HotKeys, size: int) -> list[DataFrame]:
+    if hot.busiest <= size:
         return [events]
-    ranked = stage(running_by_seq(events, keys, _rank=("sum", "1")))
-    return [ranked.where(f"_rank BETWEEN {n} AND {n + size - 1}").drop("_rank") for n in range(0, busiest, size)]
+    ranked = stage(running_by_seq(events, keys, hot=hot, _rank=("sum", "1")))
+    return [ranked.where(f"_rank BETWEEN {n} AND {n + size - 1}").drop("_rank") for n in range(0, hot.busiest, size)]
 
 
 def _fold(

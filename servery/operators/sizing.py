@@ -1,56 +1,38 @@
-"""Find out how much protection against hot keys an input needs. Results never depend on these choices."""
+"""Measure an input, to choose a plan that suits it. Results never depend on these choices."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from servery.functions.sql import literals
-from servery.sources.scratch import stage
 
-SMALL_INPUT_SETTING = "spark.servery.smallInputBytes"
 HOT_KEY_SETTING = "spark.servery.hotKeyRows"
 
-_DEFAULTS = {SMALL_INPUT_SETTING: 256 * 1024, HOT_KEY_SETTING: 2000}
+_DEFAULT_HOT_KEY_ROWS = 2000
 _MAX_LISTED_KEYS = 1000
 
 
-def source_bytes(rows: DataFrame) -> int:
-    """The file size of the largest source that `rows` reads. A source of unknown size counts as huge."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return max(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether all sources are so tiny that no key can be a burden. This costs no job.
-
-    Looking for hot keys would dominate a quiet 30-second micro-batch, so operators skip it then.
-    """
-    return source_bytes(rows) < _setting(rows, SMALL_INPUT_SETTING)
+class HotKeys(NamedTuple):
+    """A `condition` for the rows of the keys that have many, if there are such keys, and the most rows of any key."""
 
+    condition: str | None
+    busiest: int
 
-def stage_unless_small(rows: DataFrame) -> DataFrame:
-    """For a costly result that is about to be measured and then used: compute it only once."""
-    return rows if is_small(rows) else stage(rows)
 
-
-def hot_key_condition(rows: DataFrame, keys: Sequence[str]) -> str | None:
-    """A condition that holds for all rows of the keys with many rows, or None if there are no such keys.
-
-    It lists hashes of those keys. If there are too many to list, it simply holds for every row.
-    """
-    if not keys:
-        return "true"
-    if is_small(rows):
-        return None
-    key_hash = f"xxhash64({', '.join(keys)})"
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """Count the rows per key. The condition lists hashes; if there are too many, it simply holds for every row."""
+    key_hash = f"xxhash64({', '.join(keys) or 'NULL'})"
     counts = rows.groupBy(F.expr(f"{key_hash} AS hash")).count()
-    hot = counts.where(F.col("count") > _setting(rows, HOT_KEY_SETTING)).orderBy("hash").limit(_MAX_LISTED_KEYS + 1)
-    hashes = [row["hash"] for row in hot.collect()]
-    if len(hashes) > _MAX_LISTED_KEYS:
-        return "true"
-    return f"{key_hash} IN ({literals(hashes)})" if hashes else None
+    busiest = dict(counts.orderBy(F.desc("count")).limit(_MAX_LISTED_KEYS + 1).collect())
+    threshold = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+    hashes = sorted(hashed for hashed, count in busiest.items() if count > threshold)
+    listed = f"{key_hash} IN ({literals(hashes)})" if hashes else None
+    return HotKeys("true" if len(hashes) > _MAX_LISTED_KEYS else listed, max(busiest.values(), default=0))
 
 
-def _setting(rows: DataFrame, name: str) -> int:
-    return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))
+def source_bytes(rows: DataFrame) -> int:
+    """The file size of the largest source that `rows` reads. A source of unknown size counts as huge."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return max(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))

@@ -138,7 +138,7 @@ def reconcile_catalog_with_warehouse(spark: SparkSession, location: str) -> Data
     described = "struct(allergenes, " + ", ".join(f"coalesce({text}, '') AS {text}" for text in texts) + ")"
 
     sellable = classified_items(tables).where("item_class IN ('regular', 'bundle')")
-    wanted = per_price(sellable).selectExpr("item_id", "price", f"{described} AS wanted")
+    wanted = per_price(tables, sellable).selectExpr("item_id", "price", f"{described} AS wanted")
     live = tables[ITEMS.versions_table].where(f"member_id >= 0 AND {IS_OPEN}").dropna(subset=list(ITEMS.natural_key))
     newest = top_per_group(live, ITEMS.natural_key, ["member_id DESC", "from_date DESC"], 1, "rank")
     held = newest.selectExpr("original_item_id AS item_id", "price", f"{described} AS held", "member_id")

@@ -7,7 +7,7 @@ events together. `last_seq` in a result is the last accepted command on the row.
 from pyspark.sql import DataFrame, SparkSession
 
 from servery.catalog import families
-from servery.catalog.edits import apply_edits, screen_commands
+from servery.catalog.edits import apply_edits, insert_new_rows, screen_commands
 from servery.catalog.families import Family
 from servery.catalog.families.items import target_of
 from servery.catalog.purge import purge
@@ -38,6 +38,14 @@ def replay_edit_commands(spark: SparkSession, location: str, store_dir: str | No
     return _command_report(store)
 
 
+def insert_with_generated_ids(spark: SparkSession, location: str, store_dir: str | None = None) -> DataFrame:
+    """Add people and catalogue rows under their tables' next ids, and hand each insert its `new_id`."""
+    store = Store(spark, store_dir, export=location)
+    insert_new_rows(store, _commands(spark, location))
+    report = _command_report(store).join(store["generated_ids"], "seq", "left")
+    return report.select("seq", "op", "outcome", "new_id", "events")
+
+
 def manage_customers(spark: SparkSession, location: str, store_dir: str | None = None) -> DataFrame:
     """Insert, update and delete customers, leaving employees alone. Returns all persons."""
     store = _edit(spark, location, store_dir, families.CUSTOMERS)
@@ -158,7 +166,7 @@ def cascade_deletes(spark: SparkSession, location: str, store_dir: str | None =
     purged = (families.MENUS, families.CATEGORIES, families.ITEMS, families.SELECTION_GROUPS, families.SELECTIONS)
     doomed = {}
     for family in purged:
-        requested = commands.where(f"op = '{family.delete_op}'").select(*family.key).distinct()
+        requested = commands.where(commands.op == family.op("DELETE")).select(*family.key).distinct()
         doomed[family.table] = requested.join(store[family.table], list(family.key), "left_semi")
     marked = purge(store, doomed)
     shown = {

@@ -46,9 +46,8 @@ def weighted_menu_prices(spark: SparkSession, location: str) -> DataFrame:
 
 def classify_items(spark: SparkSession, location: str) -> DataFrame:
     """Each item's class, with an error `code` where its number of prices does not suit the class."""
-    items = views.classified_items(open_tables(spark, location)).selectExpr(
-        "*", "coalesce(array_size(prices), 0) AS price_count", "coalesce(array_size(selg_ids), 0) AS group_count"
-    )
+    tables = open_tables(spark, location)
+    items = views.with_list_sizes(tables, views.classified_items(tables))
     faults = {
         NO_PRICE: "item_class = 'bundle' AND price_count = 0",
         SEVERAL_PRICES: "item_class = 'bundle' AND price_count > 1",

@@ -1,8 +1,8 @@
 """Jobs that set up the dimensions and keep them in step with the change feed.
 
 The `maintain_` jobs merge one dimension, with its parents, and return all its versions; `seq` is the
-event that started a version. They leave the facts alone, so a store whose facts must follow
-back-dated corrections needs `apply_change_feed` or `rekey_detail_facts` instead.
+event that started a version. They leave the facts alone; the next `apply_change_feed` or
+`rekey_detail_facts` on the same store moves those that back-dated corrections concern.
 """
 
 from datetime import datetime

@@ -27,6 +27,10 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._files.exists(self._path_class(self._folder, name))
 
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        return self._files.getContentSummary(self._folder).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path_class(self._folder, name))
         try:

@@ -10,7 +10,8 @@ them, so taking over a large warehouse copies nothing.
 
 import json
 import logging
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Hashable, Iterator
 from concurrent.futures import Future
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
@@ -21,13 +22,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from servery.concurrency import JobPool
 from servery.functions.sql import literals
-from servery.model.tables import TABLES, Tables
+from servery.model.tables import PATCHES, TABLES, Tables
+from servery.operators.joins import union_all
 from servery.sources.export import Export
 from servery.sources.files import Folder
 from servery.sources.scratch import new_folder
 
 logger = logging.getLogger(__name__)
 
+# Once a table or month has this many folders of one size class, an append merges them. A row is thus
+# rewritten once per class, and folders that have outgrown all classes are left alone.
+RUNS_PER_CLASS = 16
+_CLASS_LIMITS = (2**22, 2**26, 2**30)
+
 
 @dataclass(frozen=True)
 class TableFiles:
@@ -78,7 +85,7 @@ class Store:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
-            self._tables[name] = self._read(name)
+            self._tables[name] = self._patched(name, self._read(name))
         return self._tables[name]
 
     def files(self, name: str) -> TableFiles:
@@ -90,13 +97,7 @@ class Store:
 
     def written(self, name: str) -> DataFrame:
         """The rows of a table that jobs wrote, without those still read from the export."""
-        table, folders = TABLES[name], self.folders(name)
-        if not folders:
-            return table.empty(self.spark)
-        reader = self.spark.read.schema(table.ddl).format(table.file_format)
-        if table.month_column is None:
-            return reader.load(folders)
-        return reader.option("basePath", f"{self.location}/{name}").load(folders).drop("run")
+        return self._load(name, self.files(name).folders)
 
     def as_exported(self, dataset: str) -> DataFrame | None:
         """A dataset of the export with its lists, unless a job has changed one of the tables in it."""
@@ -128,6 +129,35 @@ class Store:
             return [run]
         return [f"{run}/{month}" for month in Folder(self.spark, path).names() if month.startswith(table.month_column)]
 
+    def append_run(self, name: str, rows: DataFrame) -> list[str]:
+        """Write a run, merge the small folders beside it if they are many, and return all folders of the table."""
+        written = self.write_run(name, rows)
+        folders, touched = self.files(name).folders + written, set(map(_partition_of, written))
+
+        def size_class(folder: str) -> int | str:
+            size = Folder(self.spark, f"{self.location}/{name}/{folder}").size()
+            return next((limit for limit in _CLASS_LIMITS if size < limit), folder)
+
+        for neighbours in _crowds([folder for folder in folders if _partition_of(folder) in touched], _partition_of):
+            for alike in _crowds(neighbours, size_class):
+                merged = self.write_run(name, self._load(name, alike).hint("rebalance"))
+                folders = [folder for folder in folders if folder not in alike] + merged
+        return folders
+
+    def _load(self, name: str, folders: list[str]) -> DataFrame:
+        table, base = TABLES[name], f"{self.location}/{name}"
+        if not folders:
+            return table.empty(self.spark)
+        reader, paths = self.spark.read.schema(table.ddl).format(table.file_format), [f"{base}/{f}" for f in folders]
+        return reader.load(paths) if table.month_column is None else reader.load(paths, basePath=base).drop("run")
+
+    def _patched(self, name: str, rows: DataFrame) -> DataFrame:
+        if name not in PATCHES or not self.files(PATCHES[name]).folders:
+            return rows
+        patch = self.written(PATCHES[name])
+        unmasked = rows.join(patch.where("is_mask"), "member_id", "left_anti")
+        return unmasked.unionByName(patch.where("NOT is_mask").drop("is_mask"))
+
     def _show(self, commit: Commit) -> None:
         self.commit = commit
         self._tables: dict[str, DataFrame] = {}
@@ -160,6 +190,7 @@ class Transaction:
         self._pool = pool
         self._before = store.commit
         self._writes: dict[str, tuple[Future, str]] = {}
+        self._cleared: set[str] = set()
         self.marks = dict(store.commit.marks)
 
     def append(self, name: str, rows: DataFrame) -> None:
@@ -167,6 +198,17 @@ class Transaction:
 
     def replace(self, name: str, rows: DataFrame) -> None:
         self._start(name, rows, "replace")
+        if name in PATCHES:
+            self.clear(PATCHES[name])
+
+    def clear(self, name: str) -> None:
+        self._cleared.add(name)
+
+    def patch(self, name: str, members: DataFrame, rows: DataFrame) -> None:
+        """Replace all rows of some members of a dimension table, rewriting only the table's patch."""
+        earlier = self._store[PATCHES[name]].join(members, "member_id", "left_anti")
+        masks, added = members.selectExpr("member_id", "true AS is_mask"), rows.selectExpr("*", "false AS is_mask")
+        self.replace(PATCHES[name], union_all([earlier, masks, added]))
 
     def replace_months(self, name: str, rows: DataFrame) -> None:
         """Replace the months that occur in `rows` and leave all others as they are."""
@@ -193,12 +235,17 @@ class Transaction:
         for name, (write, mode) in self._writes.items():
             files = _with_folders(tables.get(name, TableFiles()), write.result(), mode)
             tables[name] = files if mode == "rewrite" else replace(files, changed_in=number)
+        for name in self._cleared.intersection(tables):
+            tables[name] = TableFiles(reads_export=False, changed_in=number)
+        for name in (name for name, patch in PATCHES.items() if patch in self._writes):
+            tables[name] = replace(tables.get(name, TableFiles()), changed_in=number)
         return Commit(number, self._before.export, tables, self.marks)
 
     def _start(self, name: str, rows: DataFrame, mode: str) -> None:
         if name in self._writes:
             raise ValueError(f"{name} is written twice in one transaction")
-        self._writes[name] = (self._pool.submit(self._store.write_run, name, rows), mode)
+        write = self._store.append_run if mode == "append" else self._store.write_run
+        self._writes[name] = (self._pool.submit(write, name, rows), mode)
 
 
 def open_tables(spark: SparkSession, location: str) -> Tables:
@@ -219,13 +266,23 @@ def _month_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
+def _partition_of(folder: str) -> str:
+    return folder.partition("/")[2]
+
+
+def _crowds(folders: list[str], key: Callable[[str], Hashable]) -> list[list[str]]:
+    """The groups of folders with one key that are numerous enough to be merged."""
+    groups = defaultdict(list)
+    for folder in folders:
+        groups[key(folder)].append(folder)
+    return [group for group in groups.values() if len(group) >= RUNS_PER_CLASS]
+
+
 def _with_folders(files: TableFiles, folders: list[str], mode: str) -> TableFiles:
     if mode == "replace":
         return TableFiles(folders, reads_export=False)
-    if mode == "rewrite":
+    if mode in ("rewrite", "append"):
         return replace(files, folders=folders)
-    if mode == "append":
-        return replace(files, folders=files.folders + folders)
     months = {_month_of(folder) for folder in folders}
     kept = [folder for folder in files.folders if _month_of(folder) not in months]
     return replace(files, folders=kept + folders, replaced_months=sorted(months.union(files.replaced_months)))

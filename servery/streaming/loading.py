@@ -12,7 +12,7 @@ from servery.operators.joins import union_all
 from servery.sources.inbox import CHANGE_FILES, SNAPSHOT_FILES, watch_files
 from servery.sources.store import Store
 from servery.streaming.triggers import DEFAULT_INTERVAL, trigger
-from servery.warehouse.loader import retry_pending_lines, run_load
+from servery.warehouse.loader import retry_after_changes, run_load
 from servery.warehouse.sessions import track_sessions
 
 
@@ -39,7 +39,7 @@ def start_loader(
 
     # Another job may have changed the dimensions while the loader was down.
     store.refresh()
-    retry_pending_lines(store)
+    retry_after_changes(store)
     stream = union_all(
         watch_files(store.spark, layout, folder).selectExpr("*", f"'{name}' AS inbox")
         for name, (layout, folder) in watched.items()

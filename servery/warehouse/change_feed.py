@@ -2,24 +2,40 @@
 
 from collections.abc import Iterable, Mapping
 from concurrent.futures import Future
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from servery.concurrency import JobPool
 from servery.functions.sql import exprs, literals
 from servery.model.dimensions import DIMENSIONS, Dimension
-from servery.operators.joins import not_recorded, union_all
-from servery.operators.sizing import stage_unless_small
+from servery.model.tables import EVENT_LOGS
+from servery.operators.joins import lookup_null_safe, not_recorded, union_all
+from servery.operators.ordering import highest
 from servery.sources.scratch import scratch_scope, stage
 from servery.sources.store import Store, Transaction
 from servery.warehouse.decoding import decode_events, typed_events
 from servery.warehouse.install import write_dimension
 from servery.warehouse.merging import Merge, merge_dimension, reserve_keys
-from servery.warehouse.repointing import corrected_periods, repoint_details
+from servery.warehouse.repointing import chained_splits, new_splits, repoint_details
+
+# A batch with more than one event for this many stored versions rewrites its dimension whole.
+_VERSIONS_PER_EVENT = 8
+
+
+class _Stock(NamedTuple):
+    """A dimension's highest surrogate key so far, and its number of versions."""
+
+    last_key: int
+    versions: int
 
 
 def apply_feed(
-    store: Store, records: DataFrame, dimensions: Iterable[Dimension] = DIMENSIONS, move_facts: bool = True
+    store: Store,
+    records: DataFrame,
+    dimensions: Iterable[Dimension] = DIMENSIONS,
+    move_facts: bool = True,
+    log_to: str | None = None,
 ) -> None:
     """Apply the feed records (`seq`, `filename`, `content`) that the store has not seen yet.
 
@@ -27,32 +43,30 @@ def apply_feed(
     Events that did not apply go to `rejected_changes` with their text; they never stop the rest.
 
     `dimensions` limits the run to some dimensions and their parents, leaving other events for later.
-    Stored option facts follow back-dated corrections, unless `move_facts` is off because the store
-    is only meant to hold dimensions.
+    Stored option facts follow back-dated corrections. With `move_facts` off they are not even read, and
+    the next run that has it on catches up. `log_to` names a table that gets the records in the same commit.
     """
     wanted = _with_parents(dimensions)
     with scratch_scope(store.spark), JobPool(store.spark) as pool:
-        last_keys = pool.submit(_last_keys, store, wanted)
+        stocks = pool.submit(_stocks, store, wanted)
         decoded = stage(decode_events(not_recorded(records, store["change_outcomes"], "seq")))
         events = decoded.where(f"status <> 'ok' OR target IN ({literals(dimension.name for dimension in wanted)})")
         by_target = events.groupBy(*exprs("IF(status = 'ok', target, NULL)"))
-        inserts = dict(by_target.agg(*exprs("count_if(action = 'INSERT')")).collect())
-        if not inserts:
+        counted = "struct(count(*) AS events, count_if(action = 'INSERT') AS inserts)"
+        counts = dict(by_target.agg(*exprs(counted)).collect())
+        if not counts and not (move_facts and store.files("owed_splits").folders):
             return
 
-        merges = _merge_all(store, events, [d for d in wanted if d.name in inserts], last_keys.result(), pool)
+        merges = _merge_all(store, events, [d for d in wanted if d.name in counts], stocks.result(), pool)
         with store.transaction() as transaction:
             for dimension, merge in merges.items():
-                write_dimension(transaction, dimension, merge.versions)
-                transaction.marks[_key_mark(dimension)] = last_keys.result()[dimension] + inserts[dimension.name]
+                stock, count = stocks.result()[dimension], counts[dimension.name]
+                _write_merge(transaction, store, dimension, merge, count.events, stock.versions)
+                transaction.marks[_key_mark(dimension)] = stock.last_key + count.inserts
             _record_outcomes(transaction, events, merges.values())
-            corrections = {
-                dimension: corrected_periods(store[dimension.versions_table], merge.trail)
-                for dimension, merge in merges.items()
-                if dimension.back_dated and move_facts
-            }
-            if corrections:
-                repoint_details(transaction, store["detailed_item_sales_fact"], corrections)
+            if log_to:
+                transaction.append(log_to, records)
+            _settle_splits(transaction, store, merges, move_facts)
 
 
 def screen_feed(store: Store, records: DataFrame) -> DataFrame:
@@ -66,27 +80,65 @@ def screen_feed(store: Store, records: DataFrame) -> DataFrame:
     return decoded
 
 
+def next_seq(store: Store) -> int:
+    """The first sequence number above those of all events that the store has logged or seen."""
+    return highest(union_all(store[name].select("seq") for name in EVENT_LOGS), "seq") + 1
+
+
 def _merge_all(
-    store: Store, events: DataFrame, dimensions: list[Dimension], last_keys: Mapping[Dimension, int], pool: JobPool
+    store: Store, events: DataFrame, dimensions: list[Dimension], stocks: Mapping[Dimension, _Stock], pool: JobPool
 ) -> dict[Dimension, Merge]:
     """Merge the dimensions side by side; one with parents waits for theirs."""
     running: dict[Dimension, Future] = {}
 
     def merge(dimension: Dimension) -> Merge:
-        keyed = reserve_keys(dimension, typed_events(events, dimension), last_keys[dimension])
+        last_key = stocks[dimension].last_key
+        keyed = reserve_keys(dimension, typed_events(events, dimension), last_key)
         parents = {
             parent: running[parent].result() if parent in running else Merge.unchanged(store[parent.versions_table])
             for parent in dimension.parents
         }
-        result = merge_dimension(dimension, store[dimension.versions_table], keyed, last_keys[dimension], parents)
+        result = merge_dimension(dimension, store[dimension.versions_table], keyed, last_key, parents)
         is_reread = any(dimension in child.parents for child in dimensions)
-        return Merge(stage_unless_small(result.trail), result.verdicts) if is_reread else result
+        return Merge(stage(result.trail), result.verdicts) if is_reread else result
 
     for dimension in dimensions:
         running[dimension] = pool.submit(merge, dimension)
     return {dimension: future.result() for dimension, future in running.items()}
 
 
+def _write_merge(
+    transaction: Transaction, store: Store, dimension: Dimension, merge: Merge, events: int, stored: int
+) -> None:
+    """Write only the members that a small batch touches, to the dimension's patch.
+
+    Every batch rewrites the growing patch, so together they cost about its size squared over the size
+    of a batch. Before that nears the size of the dimension, the dimension is rewritten and the patch emptied.
+    """
+    mark = f"patched_events.{dimension.table}"
+    patched = store.commit.marks.get(mark, 0) + events
+    if _VERSIONS_PER_EVENT * patched**2 > stored * events:
+        transaction.marks[mark] = 0
+        write_dimension(transaction, dimension, merge.versions)
+        return
+    before_and_after = union_all([store[dimension.versions_table], merge.versions])
+    touched = lookup_null_safe(before_and_after, merge.touched, dimension.identity, "left_semi")
+    transaction.marks[mark] = patched
+    write_dimension(transaction, dimension, merge.versions, only=stage(touched.select("member_id").distinct()))
+
+
+def _settle_splits(transaction: Transaction, store: Store, merges: Mapping[Dimension, Merge], move_facts: bool) -> None:
+    """Move the facts that back-dated corrections concern, or note that they are still to be moved."""
+    new = [new_splits(d, store[d.versions_table], merge.trail) for d, merge in merges.items() if d.back_dated]
+    splits = chained_splits(store["owed_splits"], union_all(new)) if new else store["owed_splits"]
+    if move_facts and (new or store.files("owed_splits").folders):
+        versions = {d: merges[d].versions if d in merges else store[d.table] for d in DIMENSIONS if d.back_dated}
+        repoint_details(transaction, store["detailed_item_sales_fact"], splits, versions)
+        transaction.clear("owed_splits")
+    elif new:
+        transaction.replace("owed_splits", splits)
+
+
 def _record_outcomes(transaction: Transaction, events: DataFrame, merges: Iterable[Merge]) -> None:
     # An event that was tried on several keys counts as applied if it was on one, else as late if it was on one.
     preference = "array_position(array('applied', 'duplicate', 'no_parent', 'late', 'no_match'), outcome)"
@@ -110,11 +162,15 @@ def _with_parents(dimensions: Iterable[Dimension]) -> list[Dimension]:
     return [dimension for dimension in DIMENSIONS if dimension in needed]
 
 
-def _last_keys(store: Store, dimensions: list[Dimension]) -> dict[Dimension, int]:
-    """The highest surrogate keys so far. Members can disappear, so the store's marks count too."""
+def _stocks(store: Store, dimensions: list[Dimension]) -> dict[Dimension, _Stock]:
+    """Members can disappear, so the store's marks count towards the highest keys too."""
     keys = union_all(store[d.versions_table].selectExpr(f"'{d.name}' AS name", "member_id") for d in dimensions)
-    stored = dict(keys.groupBy("name").max("member_id").collect())
-    return {d: max(stored.get(d.name, 0), store.commit.marks.get(_key_mark(d), 0)) for d in dimensions}
+    stored = dict(keys.groupBy("name").agg(*exprs("struct(max(member_id), count(*))")).collect())
+    stocks = {}
+    for dimension in dimensions:
+        last_key, versions = stored.get(dimension.name, (0, 0))
+        stocks[dimension] = _Stock(max(last_key, store.commit.marks.get(_key_mark(dimension), 0)), versions)
+    return stocks
 
 
 def _key_mark(dimension: Dimension) -> str:

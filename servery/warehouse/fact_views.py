@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from servery.concurrency import map_concurrently
+from servery.concurrency import JobPool
 from servery.functions.calendar import FACT_DAY, FACT_MINUTE, calendar_columns, clock_columns
 from servery.functions.sql import exprs, literals, translate
 from servery.functions.text import full_name
@@ -15,19 +15,20 @@ from servery.model.dimensions import (
     ITEMS,
     MENUS,
     SELECTIONS,
+    Dimension,
 )
 from servery.model.members import PAYMENT_METHODS, REGULAR_MENU_TYPE, SET_MENU_TYPE
 from servery.model.tables import Tables
 from servery.operators.integrity import find_orphans
-from servery.operators.joins import lookup
-from servery.operators.periods import join_valid_at, trim_overlaps
+from servery.operators.joins import lookup, union_all
+from servery.operators.ordering import highest
+from servery.operators.periods import LONG_HISTORY, join_valid_at, merge_periods
 from servery.sources.scratch import stage
 from servery.warehouse.dimension_views import members
 
 AMOUNT = "quantity_sold * price"
 
 _SALE_DAY = ("year", "halfyear", "quarter", "month", "day", "week", "weekday", "weekdayname")
-_PRODUCT_IDS = ("prod_items_id", "original_menu_id", "original_cat_id", "original_item_id")
 _PRODUCT_NAMES = {ITEMS: "item_name", CATEGORIES: "cat_name", MENUS: "menu_name"}
 _OPTION_COLUMNS = {
     CUSTOM_ITEMS: {"custom_original_item_id": "original_item_id", "custom_item_name": "name"},
@@ -43,7 +44,7 @@ def item_sales(tables: Tables) -> DataFrame:
     is unknown, or if no names were valid; it appears once for each different set of names that was.
     """
     lines = _with_session_and_people(tables["item_sales_fact"], tables)
-    return _as_sold(lines, stage(product_names(tables))).selectExpr(
+    return _Products(tables).as_sold(lines).selectExpr(
         "isf_guid",
         *_SALE_DAY,
         *clock_columns(),
@@ -66,61 +67,95 @@ def product_sales(tables: Tables) -> DataFrame:
     """The rows of `item_sales` without the people's names and the session's status, for totals.
 
     Those three dimensions then only have to exist. Instead of shuffling all facts to each of them,
-    the few keys that do not are found first and filtered out.
+    the few keys that do not are found in one narrow pass and filtered out.
     """
     lines = tables["item_sales_fact"]
     known = {d.foreign_key: tables[d.versions_table].select("member_id") for d in (CUSTOMERS, EMPLOYEES)}
     known["dim_sessions_id"] = tables["dim_sessions"].select("dim_sessions_id")
-    orphans = [find_orphans(lines.select(key), ids.toDF(key), [key]) for key, ids in known.items()]
-    names, *missing = map_concurrently(lines.sparkSession, stage, [product_names(tables), *orphans])
-    for key, ids in zip(known, missing):
-        lines = lookup(lines, ids, key, "left_anti")
-    return _as_sold(lines, names)
+    used = lines.selectExpr(f"posexplode(array({', '.join(known)})) AS (kind, id)")
+    present = union_all(ids.toDF("id").selectExpr(f"{kind} AS kind", "id") for kind, ids in enumerate(known.values()))
+    with JobPool(lines.sparkSession) as pool:
+        orphans = pool.submit(stage, find_orphans(used, present, ["kind", "id"]))
+        products = _Products(tables)
+    for kind, key in enumerate(known):
+        lines = lookup(lines, orphans.result().where(f"kind = {kind}").selectExpr(f"id AS {key}"), key, "left_anti")
+    return products.as_sold(lines)
 
 
-def _as_sold(lines: DataFrame, names: DataFrame) -> DataFrame:
-    amount = f"CAST({AMOUNT} AS decimal(38, 2)) AS amount"
-    named = join_valid_at(lines.selectExpr("*", f"{FACT_MINUTE} AS sold_at"), names, ["prod_items_id"], "sold_at")
-    return named.selectExpr("*", *calendar_columns(FACT_DAY, *_SALE_DAY), amount)
+class _Products:
+    """Each item's ways to a menu, and the periods in which each item, category and menu went by one name.
 
-
-def product_names(tables: Tables) -> DataFrame:
-    """For each item, the periods in which it went by one item, category and menu name.
-
-    All of the snowflake is resolved here, on the dimension side, and equal names never overlap. The
-    facts therefore need a single join and no `distinct`.
+    Versions of equal name are merged, so a line meets each name once and needs no `distinct`. The three
+    histories are joined to the lines one by one; no table pairs items with their menu's versions.
     """
-    periods = _menu_paths(tables).selectExpr("*", "NULL AS from_date", "NULL AS end_date")
-    for dimension, name in _PRODUCT_NAMES.items():
-        key = dimension.foreign_key
-        versions = tables[dimension.versions_table].selectExpr(
-            f"member_id AS {key}", f"{dimension.label} AS {name}", "from_date AS named_from", "end_date AS named_until"
-        )
-        periods = (
-            periods.join(versions, key)
-            .selectExpr(
-                "* EXCEPT (from_date, end_date, named_from, named_until)",
-                "greatest(from_date, named_from) AS from_date",
-                "least(end_date, named_until) AS end_date",
+
+    def __init__(self, tables: Tables):
+        named = union_all(
+            tables[d.versions_table].selectExpr(
+                f"'{d.name}' AS dimension", "member_id", f"{d.label} AS name", "from_date", "end_date"
             )
-            .where("from_date < end_date")
+            for d in _PRODUCT_NAMES
+        )
+        with JobPool(named.sparkSession) as pool:
+            paths = pool.submit(stage, _menu_paths(tables))
+            no_twins = pool.submit(lambda: paths.result().where("twin IS NOT NULL").isEmpty())
+            self._names = stage(merge_periods(named, ["member_id", "dimension", "name"]))
+            most_periods = highest(self._names.groupBy("dimension", "member_id").count(), "`count`")
+        self._paths, self._has_twins = paths.result(), not no_twins.result()
+        self._long_history = LONG_HISTORY if most_periods > LONG_HISTORY else None
+
+    def as_sold(self, lines: DataFrame) -> DataFrame:
+        sales = lines.selectExpr("*", f"{FACT_MINUTE} AS sold_at")
+        for dimension in _PRODUCT_NAMES:
+            periods = self._periods(dimension)
+            if dimension is ITEMS:
+                periods = periods.join(self._paths, ITEMS.foreign_key)
+            sales = self._join(sales, periods, [dimension.foreign_key], "inner")
+        if self._has_twins:
+            # In an array, a missing name equals a missing name.
+            name = "array(menu_name) AS twin_name"
+            twins = self._periods(MENUS).selectExpr("prod_menus_id AS twin", name, "from_date", "end_date")
+            sales = self._join(sales.selectExpr("*", name), twins, ["twin", "twin_name"], "left_anti")
+        amount = f"CAST({AMOUNT} AS decimal(38, 2)) AS amount"
+        return sales.selectExpr("*", *calendar_columns(FACT_DAY, *_SALE_DAY), amount)
+
+    def _periods(self, dimension: Dimension) -> DataFrame:
+        return self._names.where(f"dimension = '{dimension.name}'").selectExpr(
+            f"member_id AS {dimension.foreign_key}", f"name AS {_PRODUCT_NAMES[dimension]}", "from_date", "end_date"
         )
-    return trim_overlaps(periods, [*_PRODUCT_IDS, *_PRODUCT_NAMES.values()])
+
+    def _join(self, sales: DataFrame, periods: DataFrame, keys: list[str], how: str) -> DataFrame:
+        joined = join_valid_at(sales, periods, keys, "sold_at", how, long_history=self._long_history)
+        return joined.drop("from_date", "end_date")
 
 
 def _menu_paths(tables: Tables) -> DataFrame:
-    """A regular menu is reached through the item's category, a set menu directly from its bundle item."""
+    """A regular menu is reached through the item's category, a set menu directly from its bundle item.
+
+    If both ways lead to one catalogue menu, the set menu has the regular one as its `twin`, whose rows it
+    must not repeat.
+    """
     items = members(tables, ITEMS).selectExpr(
         "member_id AS prod_items_id", "original_item_id", "prod_cat_id", "prod_menus_id AS own_menu"
     )
     categories = members(tables, CATEGORIES).selectExpr(
         "member_id AS prod_cat_id", "original_cat_id", "prod_menus_id AS category_menu"
     )
-    menus = members(tables, MENUS).selectExpr("member_id AS prod_menus_id", "original_menu_id", "original_mt_id")
-    paths = f"stack(2, category_menu, {REGULAR_MENU_TYPE}, own_menu, {SET_MENU_TYPE}) AS (prod_menus_id, menu_type)"
-    candidates = lookup(items, categories, "prod_cat_id", "inner").selectExpr("*", paths)
-    reached = lookup(candidates, menus, "prod_menus_id", "inner").where("original_mt_id = menu_type")
-    return reached.select(*_PRODUCT_IDS, "prod_cat_id", "prod_menus_id")
+    placed = lookup(items, categories, "prod_cat_id", "inner")
+    for way, menu_type in (("category_menu", REGULAR_MENU_TYPE), ("own_menu", SET_MENU_TYPE)):
+        menus = members(tables, MENUS).where(f"original_mt_id = {menu_type}")
+        found = f"struct(member_id AS prod_menus_id, original_menu_id) AS by_{way}"
+        placed = lookup(placed, menus.selectExpr(f"member_id AS {way}", found), way)
+    is_second = "way = 1 AND menu.original_menu_id <=> by_category_menu.original_menu_id"
+    ways = placed.selectExpr("*", "posexplode(array(by_category_menu, by_own_menu)) AS (way, menu)")
+    return ways.where("menu IS NOT NULL").selectExpr(
+        "prod_items_id",
+        "original_item_id",
+        "prod_cat_id",
+        "original_cat_id",
+        "menu.*",
+        f"IF({is_second}, by_category_menu.prod_menus_id, NULL) AS twin",
+    )
 
 
 def chosen_options(tables: Tables) -> DataFrame:

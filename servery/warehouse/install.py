@@ -48,11 +48,23 @@ def time_dimension(spark: SparkSession) -> DataFrame:
     return keys.selectExpr("dim_time_id", *clock_columns())
 
 
-def write_dimension(transaction: Transaction, dimension: Dimension, versions: DataFrame) -> None:
-    """Replace a dimension's versions and, where it has one, the current table derived from them."""
-    transaction.replace(dimension.versions_table, versions)
+def write_dimension(
+    transaction: Transaction, dimension: Dimension, versions: DataFrame, only: DataFrame | None = None
+) -> None:
+    """Replace a dimension's versions and, where it has one, the current table derived from them.
+
+    Given `only`, a table of `member_id`, just those members are written.
+    """
+    if only is not None:
+        versions = versions.join(only, "member_id", "left_semi")
+    tables = {dimension.versions_table: versions}
     if dimension.history is History.DURABLE_KEY:
-        transaction.replace(dimension.table, latest_versions(versions))
+        tables[dimension.table] = latest_versions(versions)
+    for name, rows in tables.items():
+        if only is None:
+            transaction.replace(name, rows)
+        else:
+            transaction.patch(name, only, rows)
 
 
 def install(store: Store) -> set[tuple[str, int]]:

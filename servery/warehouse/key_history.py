@@ -2,7 +2,9 @@
 
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
-from itertools import chain
+from datetime import datetime
+from heapq import heappop, heappush
+from itertools import chain, repeat
 from operator import itemgetter
 
 from servery.functions.calendar import OPEN_END
@@ -18,7 +20,8 @@ BOOKKEEPING = {
     "stored_from": "from_date",
     "vanished": "false",
 }
-VERDICT = "seq bigint, outcome string, reached bigint"
+# An event that stands for a stretch of events says `after` which that stretch begins, and so does its verdict.
+VERDICT = "seq bigint, after bigint, outcome string, reached bigint"
 
 _start = itemgetter("from_date")
 
@@ -27,7 +30,8 @@ class KeyHistory:
     """The versions of one key, laid out in tracks: lists in time order whose versions do not overlap.
 
     There is usually one track per price variant, so finding the version at an instant is a binary
-    search however long the history grows.
+    search however long the history grows. Tracks that end in an open version are indexed by its natural
+    key, and the others wait in a heap by their end, so no step but a back-dated one looks at all of them.
     """
 
     def __init__(
@@ -41,11 +45,13 @@ class KeyHistory:
         skips_unchanged: bool,
     ):
         self._columns = columns
-        self._natural_key = itemgetter(*natural_key)
+        self._natural_key = natural_key
         self._key_fields = key_fields
         self._back_dated = back_dated
         self._skips_unchanged = skips_unchanged
         self._tracks: list[list[dict]] = []
+        self._open: dict[tuple, set[int]] = {}
+        self._free: list[tuple[datetime, int]] = []
         self._never_valid: list[dict] = []
         self._closed_until: dict = {}
         for version in sorted(versions, key=_start):
@@ -57,36 +63,52 @@ class KeyHistory:
     def apply(self, event: dict) -> dict:
         step = self._insert if event["action"] == "INSERT" else self._change
         outcome, reached = step(event) if event["has_parents"] else ("no_parent", 0)
-        return {"seq": event["seq"], "outcome": outcome, "reached": reached}
+        return {"seq": event["seq"], "after": event.get("after"), "outcome": outcome, "reached": reached}
 
     def _insert(self, event: dict) -> tuple[str, int]:
-        time, key = event["event_time"], self._natural_key(event)
-        is_live = any(self._natural_key(track[-1]) == key for track in self._open_tracks())
-        if (OPEN_END if is_live else self._closed_until.get(key, time)) > time:
+        time, key = event["event_time"], self._key(event)
+        if (OPEN_END if key in self._open else self._closed_until.get(key, time)) > time:
             return "duplicate", 0
         row = {column: event[column] for column in ("member_id", *self._columns)}
         self._add(row | _started_by(event) | {"end_date": OPEN_END, "inserted_by": event["seq"]})
         return "applied", 1
 
     def _change(self, event: dict) -> tuple[str, int]:
-        time = event["event_time"]
-        open_tracks = [track for track in self._open_tracks() if self._matches(track[-1], event)]
+        time, key = event["event_time"], self._key(event, "key_")
+        nearby = chain(*self._open.values()) if None in key else self._open.get(key, ())
+        still_open = [number for number in nearby if self._matches(self._tracks[number][-1], event)]
+        reached = 0
+        for number in range(len(self._tracks)) if self._back_dated and event["action"] == "UPDATE" else still_open:
+            track = self._tracks[number]
+            index = bisect_right(track, time, key=_start) - 1
+            if index >= 0 and self._reaches(event, track[index]):
+                self._splice(number, index, event)
+                reached += 1
+        return "applied" if reached else "late" if still_open else "no_match", reached
+
+    def _reaches(self, event: dict, version: dict) -> bool:
+        """Whether an event acts on a version that has begun by its time."""
         if self._back_dated and event["action"] == "UPDATE":
-            nearest = ((track, bisect_right(track, time, key=_start) - 1) for track in self._tracks)
-            hits = [(t, i) for t, i in nearest if i >= 0 and time < t[i]["end_date"] and self._matches(t[i], event)]
-        else:
-            hits = [(track, len(track) - 1) for track in open_tracks if _start(track[-1]) <= time]
-        for track, index in hits:
-            track[index : index + 1] = self._cut(track[index], event)
-        if hits:
-            return "applied", len(hits)
-        return "late" if open_tracks else "no_match", 0
+            return event["event_time"] < version["end_date"] and self._matches(version, event)
+        return version["end_date"] == OPEN_END
+
+    def _splice(self, number: int, index: int, event: dict) -> None:
+        track = self._tracks[number]
+        key, was_open = self._key(track[index]), track[index]["end_date"] == OPEN_END
+        track[index : index + 1] = self._cut(track[index], event)
+        if was_open:
+            self._open[key].remove(number)
+            if not self._open[key]:
+                del self._open[key]
+            self._file(number)
 
     def _cut(self, version: dict, event: dict) -> list[dict]:
         """The versions that take a version's place: its part before the event and its patched copy."""
         time, successors = event["event_time"], []
         if event["action"] == "UPDATE":
-            patched = version | {column: event[column] for column in event["named"]}
+            # An event that stands for a run of updates tells when each column was set, which may be too early.
+            settings = zip(event["named"], event.get("named_at") or repeat(time))
+            patched = version | {column: event[column] for column, set_at in settings if set_at >= _start(version)}
             if self._skips_unchanged and patched == version:
                 return [version]
             successors.append(patched | _started_by(event))
@@ -105,18 +127,28 @@ class KeyHistory:
             if version["end_date"] <= _start(version):
                 self._never_valid.append(version)
                 return
-        for track in self._tracks:
-            if not track or OPEN_END != track[-1]["end_date"] <= _start(version):
-                track.append(version)
-                return
-        self._tracks.append([version])
+        if self._free and self._free[0][0] <= _start(version):
+            _, number = heappop(self._free)
+        else:
+            number = len(self._tracks)
+            self._tracks.append([])
+        self._tracks[number].append(version)
+        self._file(number)
+
+    def _file(self, number: int) -> None:
+        track = self._tracks[number]
+        end = track[-1]["end_date"] if track else datetime.min
+        if end == OPEN_END:
+            self._open.setdefault(self._key(track[-1]), set()).add(number)
+        else:
+            heappush(self._free, (end, number))
 
     def _note_closed(self, version: dict) -> None:
-        key, end = self._natural_key(version), version["end_date"]
+        key, end = self._key(version), version["end_date"]
         self._closed_until[key] = max(end, self._closed_until.get(key, end))
 
-    def _open_tracks(self) -> Iterator[list[dict]]:
-        return (track for track in self._tracks if track and track[-1]["end_date"] == OPEN_END)
+    def _key(self, row: dict, prefix: str = "") -> tuple:
+        return tuple(row[prefix + field] for field in self._natural_key)
 
     def _matches(self, version: dict, event: dict) -> bool:
         return all(event[f"key_{field}"] in (None, version[field]) for field in self._key_fields)

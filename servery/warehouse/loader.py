@@ -6,23 +6,27 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from servery.concurrency import JobPool
-from servery.functions.calendar import FACT_MONTH, parse_time
+from servery.functions.calendar import FACT_MONTH, in_calendar, parse_time
+from servery.functions.sql import literals
 from servery.model.dimensions import ITEMS
 from servery.operators.joins import lookup_null_safe, not_recorded, union_all
 from servery.sources.scratch import scratch_scope, stage
-from servery.sources.store import Store, Transaction
+from servery.sources.store import Store, Transaction, months_in
 from servery.warehouse import documents, facts, receipts
 from servery.warehouse.change_feed import apply_feed
-from servery.warehouse.sessions import follow_sessions, write_sessions
+from servery.warehouse.sessions import LAST_SESSION_KEY, follow_sessions, write_sessions
 
 FACT_DOCUMENTS = ("orders", "payments")
 
+# The highest session key when all pending lines were last tried.
+_RETRIED_UP_TO = "pending_lines.retried_up_to_session"
+
 
 def run_load(store: Store, changes: DataFrame | None, snapshots: DataFrame | None) -> None:
     """One tick of the loader: dimensions first, so that what the feed brings can be sold at once."""
     if changes is not None:
         apply_feed(store, changes)
-    retry_pending_lines(store)
+    retry_after_changes(store)
     if snapshots is not None:
         load_documents(store, snapshots)
 
@@ -38,13 +42,13 @@ def load_documents(
     """
     loaded_at = loaded_at or datetime.now()
     loaders = {"orders": _load_orders, "payments": _load_payments}
-    retry_pending_lines(store, loaded_at)
+    retry_after_changes(store, loaded_at)
     with scratch_scope(store.spark):
         seen = store["loaded_readings"].where(" AND ".join(f"with_{kind}" for kind in only))
         readings = stage(documents.parse_readings(not_recorded(snapshots, seen, "seq")))
         if readings.isEmpty():
             return
-        sessions = stage(follow_sessions(store["dim_sessions"], readings))
+        sessions = stage(follow_sessions(store, readings))
         keyed = facts.with_session_keys(readings, sessions)
 
         with store.transaction() as transaction, JobPool(store.spark) as pool:
@@ -57,9 +61,21 @@ def load_documents(
             _acknowledge(transaction, union_all(owed))
 
 
+def retry_after_changes(store: Store, loaded_at: datetime | None = None) -> None:
+    """Retry the pending lines if any change event, or another change of the items, has come since they were written.
+
+    Readings alone trigger no retry, so what they load does not depend on how they are cut into batches.
+    """
+    if any(_changed_after_pending(store, name) for name in ("change_outcomes", ITEMS.versions_table)):
+        retry_pending_lines(store, loaded_at)
+
+
 def retry_pending_lines(store: Store, loaded_at: datetime | None = None) -> None:
-    """Try the pending lines again, if the item dimension has changed since they were last tried."""
-    if not 0 < store.files("pending_lines").changed_in < store.files(ITEMS.versions_table).changed_in:
+    """Try the pending lines again, if items have changed or sessions been registered since they were last tried."""
+    last_session = store.commit.marks.get(LAST_SESSION_KEY, 0)
+    has_new_sessions = last_session > store.commit.marks.get(_RETRIED_UP_TO, 0)
+    has_news = has_new_sessions or _changed_after_pending(store, ITEMS.versions_table)
+    if not has_news or store["pending_lines"].isEmpty():
         return
     lines = store["pending_lines"].selectExpr("* EXCEPT (reason)", f"{parse_time('time_key')} AS order_time")
     concerned = store["dim_sessions"].join(lines.select("session_guid").distinct(), "session_guid", "left_semi")
@@ -68,6 +84,7 @@ def retry_pending_lines(store: Store, loaded_at: datetime | None = None) -> None
         checked = stage(facts.check_lines(keyed.selectExpr("*", *facts.LINE_IDENTITY), store))
         with store.transaction() as transaction:
             _acknowledge(transaction, _write_lines(transaction, store, checked, loaded_at or datetime.now()))
+            transaction.marks[_RETRIED_UP_TO] = last_session
 
 
 def quarantine_documents(transaction: Transaction, store: Store, readings: DataFrame, kinds: Collection[str]) -> None:
@@ -88,9 +105,21 @@ def append_sales(store: Store, lines: DataFrame, details: DataFrame, batch: str)
         transaction.marks[mark] = store.commit.number + 1
 
 
+def not_loaded(store: Store, due: DataFrame, table: str, guid: str) -> DataFrame:
+    """The rows that no earlier load has written. Only their own months are read, and none outside the calendar."""
+    months = store.files(table).folders and months_in(due.where(in_calendar("sale_month")), "sale_month")
+    if not months:
+        return due
+    return due.join(store.written(table).where(f"sale_month IN ({literals(months)})"), guid, "left_anti")
+
+
+def _changed_after_pending(store: Store, table: str) -> bool:
+    return 0 < store.files("pending_lines").changed_in < store.files(table).changed_in
+
+
 def _load_orders(transaction: Transaction, store: Store, readings: DataFrame, loaded_at: datetime) -> DataFrame:
     due = stage(facts.due_lines(readings)).selectExpr("*", *facts.LINE_IDENTITY)
-    unloaded = not_recorded(due, store.written("item_sales_fact"), "isf_guid", rising="sale_month")
+    unloaded = not_loaded(store, due, "item_sales_fact", "isf_guid")
     picked = facts.pick_copies(facts.check_lines(unloaded, store), store["pending_lines"], facts.LINE_KEY)
     return _write_lines(transaction, store, stage(picked), loaded_at)
 
@@ -104,8 +133,8 @@ def _write_lines(transaction: Transaction, store: Store, lines: DataFrame, loade
 
 
 def _load_payments(transaction: Transaction, store: Store, readings: DataFrame, loaded_at: datetime) -> DataFrame:
-    due = facts.due_payments(readings).selectExpr("*", *facts.PAYMENT_IDENTITY)
-    unloaded = not_recorded(due, store.written("payment_fact"), "pf_guid", rising="sale_month")
+    due = stage(facts.due_payments(readings)).selectExpr("*", *facts.PAYMENT_IDENTITY)
+    unloaded = not_loaded(store, due, "payment_fact", "pf_guid")
     picked = stage(facts.pick_copies(facts.check_payments(unloaded), store["rejected_payments"], facts.PAYMENT_KEY))
     loaded = facts.payment_facts(picked.where("reason IS NULL"), loaded_at)
     transaction.append("payment_fact", loaded)

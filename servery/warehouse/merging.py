@@ -24,7 +24,9 @@ from servery.operators.ordering import number_rows
 from servery.operators.patches import apply_changes
 from servery.operators.periods import IS_OPEN, count_present, latest_versions
 from servery.operators.replay import WAVE_SIZE, replay
+from servery.operators.sizing import hot_keys
 from servery.sources.scratch import stage
+from servery.warehouse.event_runs import FEW_AT_ONCE, Folded, fold_update_runs, spread_half_keys
 from servery.warehouse.install import ALWAYS_VALID
 from servery.warehouse.key_history import BOOKKEEPING, VERDICT, KeyHistory
 
@@ -35,11 +37,13 @@ class Merge:
 
     Attributes:
         trail: All versions, with bookkeeping columns that tell when in the feed each came and went.
-        verdicts: `seq`, `outcome` and `reached`, one row for each key that an event was tried on.
+        verdicts: `seq`, `outcome` and `reached`, at most one row for each key that an event was tried on.
+        touched: The identity of every key that an event was tried on, perhaps repeatedly.
     """
 
     trail: DataFrame
     verdicts: DataFrame | None = None
+    touched: DataFrame | None = None
 
     @classmethod
     def unchanged(cls, versions: DataFrame) -> "Merge":
@@ -68,6 +72,7 @@ def merge_dimension(
     last_key: int,
     parents: Mapping[Dimension, Merge] | None = None,
     wave_size: int = WAVE_SIZE,
+    few_at_once: int = FEW_AT_ONCE,
 ) -> Merge:
     """Apply the result of `reserve_keys` to a dimension's versions.
 
@@ -79,14 +84,19 @@ def merge_dimension(
     for parent in dimension.parents:
         events = _resolve_parent(events, parent, _presence(parent, parents[parent], dimension.needs_live_parent))
     resolved = " AND ".join(["true", *(f"{parent.foreign_key} IS NOT NULL" for parent in dimension.parents)])
-    events = _spread_partial_keys(dimension, versions, events.selectExpr("*", f"{resolved} AS has_parents"))
+    matchable = versions.where("member_id >= 0" if dimension.back_dated else f"member_id >= 0 AND {IS_OPEN}")
+    spread = spread_half_keys(dimension, matchable, events.selectExpr("*", f"{resolved} AS has_parents"), few_at_once)
+    events = stage(spread.events)
+    hot, folded = hot_keys(events, dimension.identity), Folded(events)
+    if hot.condition and not (dimension.back_dated or dimension.skips_unchanged):
+        hot, folded = None, fold_update_runs(dimension, events, hot)
 
     stored = Merge.unchanged(versions).trail
     # An ended version matters only to an event that is dated before its end and looks at history.
     looks_back = "action <> 'DELETE'" if dimension.back_dated else "action = 'INSERT'"
     trail, verdicts = replay(
         stored.where("member_id >= 0"),
-        events,
+        folded.events,
         dimension.identity,
         partial(
             KeyHistory,
@@ -100,10 +110,12 @@ def merge_dimension(
         horizon=f"min(event_time) FILTER (WHERE {looks_back})",
         relevant=f"NOT vanished AND ({IS_OPEN} OR end_date > horizon)",
         wave_size=wave_size,
+        hot=hot,
     )
+    trail, verdicts = spread.unfold(*folded.unfold(trail, verdicts))
     if dimension.history is History.KEY_PER_VERSION:
         trail = _key_new_versions(dimension, trail, last_key)
-    return Merge(union_all([trail, stored.where("member_id < 0")]), verdicts)
+    return Merge(union_all([trail, stored.where("member_id < 0")]), verdicts, events.select(*dimension.identity))
 
 
 def _presence(parent: Dimension, merge: Merge, live_only: bool) -> DataFrame:
@@ -137,35 +149,6 @@ def _resolve_parent(events: DataFrame, parent: Dimension, presence: DataFrame) -
     )
 
 
-def _spread_partial_keys(dimension: Dimension, versions: DataFrame, events: DataFrame) -> DataFrame:
-    """Copy an event that names only a menu type, a group or a selection to every key it may reach."""
-    identity = dimension.identity
-    partial_columns = [shape[0] for shape in dimension.other_keys if not set(identity) <= set(shape)]
-    if not partial_columns:
-        return events
-    complete = " AND ".join(f"{column} IS NOT NULL" for column in identity)
-    addressed, spread = events.where(complete), []
-    for column in partial_columns:
-        keys = union_all(rows.selectExpr(*identity, f"{column} AS reach") for rows in (versions, addressed))
-        broad = events.where(f"NOT ({complete}) AND key_{column} IS NOT NULL").selectExpr("*", f"key_{column} AS reach")
-        if column in dimension.attributes:
-            keys, broad = _pool_moved_values(column, keys, broad)
-        spread.append(broad.drop(*identity).join(keys.distinct(), "reach").drop("reach"))
-    return union_all([addressed, *spread])
-
-
-def _pool_moved_values(column: str, keys: DataFrame, broad: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """An event can move all menus of one type to another, so the types involved share their menus."""
-    moves = broad.where(f"{column} <> reach").selectExpr(f"explode(array({column}, reach)) AS reach", "true AS pooled")
-    moved = moves.distinct()
-
-    def pool(rows: DataFrame) -> DataFrame:
-        pooled_reach = "struct(pooled, IF(pooled, NULL, reach) AS value) AS reach"
-        return lookup(rows, moved, "reach").selectExpr("* EXCEPT (reach, pooled)", pooled_reach)
-
-    return pool(keys), pool(broad)
-
-
 def _key_new_versions(dimension: Dimension, trail: DataFrame, last_key: int) -> DataFrame:
     """Number the new versions in feed order. The key that each inherited becomes its `split_from`."""
     order = ["seq", *dimension.identity, "member_id", "stored_from", "inserted_by"]
@@ -190,4 +173,5 @@ def _overwrite(dimension: Dimension, versions: DataFrame, events: DataFrame) ->
     judged = stage(lookup(events, known, key).selectExpr("*", f"{outcome} AS outcome", *ALWAYS_VALID))
     merged = apply_changes(ordinary, judged.where("outcome = 'applied'"), [key], stamp="seq")
     verdicts = judged.selectExpr("seq", "outcome", "IF(outcome = 'applied', greatest(stored, 1), 0) AS reached")
-    return Merge(Merge.unchanged(merged.unionByName(versions.where("member_id < 0"))).trail, verdicts)
+    trail = Merge.unchanged(merged.unionByName(versions.where("member_id < 0"))).trail
+    return Merge(trail, verdicts, judged.select(key))

@@ -1,41 +1,77 @@
-"""After a back-dated correction, move the option facts of the corrected period to the new version."""
+"""After a back-dated correction, move the option facts of the corrected period to the new version.
+
+A split (`dimension`, `old_id`, `new_id`) says that the facts of one version belong to another wherever
+that one is valid. Runs that leave the facts alone keep their splits in `owed_splits` for the next that does not.
+"""
 
 from collections.abc import Mapping
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from servery.functions.calendar import FACT_MINUTE
-from servery.functions.sql import exprs, literals
+from servery.functions.calendar import FACT_MINUTE, date_key
+from servery.functions.sql import exprs, literal, literals
 from servery.model.dimensions import Dimension
+from servery.operators.joins import union_all
 from servery.operators.periods import join_valid_at
 from servery.sources.scratch import stage
 from servery.sources.store import Transaction, months_in
 
 
-def corrected_periods(stored: DataFrame, trail: DataFrame) -> DataFrame:
-    """The periods (`old_id`, `new_id`, `from_date`, `end_date`) that a merge split off stored versions."""
+def new_splits(dimension: Dimension, stored: DataFrame, trail: DataFrame) -> DataFrame:
+    """The versions that a merge split off stored ones."""
     latest = stored.groupBy(*exprs("member_id AS split_from")).agg(*exprs("max(from_date) AS stored_from"))
     splits = trail.where("is_new AND NOT vanished").join(latest, ["split_from", "stored_from"], "left_semi")
-    return splits.selectExpr("split_from AS old_id", "member_id AS new_id", "from_date", "end_date")
+    return splits.selectExpr(f"'{dimension.name}' AS dimension", "split_from AS old_id", "member_id AS new_id")
+
+
+def chained_splits(owed: DataFrame, new: DataFrame) -> DataFrame:
+    """Both sets of splits. Facts that were owed to a version are also owed to what has been split off it since."""
+    steps = owed.withColumnRenamed("new_id", "via").join(new.withColumnRenamed("old_id", "via"), ["dimension", "via"])
+    return union_all([owed, new, steps.drop("via")])
+
 
+def repoint_details(
+    transaction: Transaction, details: DataFrame, splits: DataFrame, versions: Mapping[Dimension, DataFrame]
+) -> None:
+    """Rewrite the sale months in which a key moves, and log each move in `moved_details`.
 
-def repoint_details(transaction: Transaction, details: DataFrame, corrections: Mapping[Dimension, DataFrame]) -> None:
-    """Rewrite the sale months in which a key moves, and log each move in `moved_details`."""
-    matched = details.selectExpr("*", f"{FACT_MINUTE} AS sold_at")
-    for dimension, periods in corrections.items():
-        key = dimension.foreign_key
-        targets = periods.withColumnsRenamed({"old_id": key, "new_id": f"new_{key}"})
-        matched = join_valid_at(matched, targets, [key], "sold_at", "left").drop("from_date", "end_date")
+    Only the facts from the first to the last day of the new versions are searched.
+    """
+    valid = union_all(
+        rows.selectExpr(f"'{dimension.name}' AS dimension", "member_id AS new_id", "from_date", "end_date")
+        for dimension, rows in versions.items()
+    )
+    periods = stage(splits.join(valid, ["dimension", "new_id"]))
+    first_day, last_day = periods.selectExpr("date(min(from_date))", "date(max(end_date))").first()
+    if first_day is None:
+        return
+
+    def matched(first: date, last: date) -> DataFrame:
+        rows = _sold_between(details, first, last).selectExpr("*", f"{FACT_MINUTE} AS sold_at")
+        for dimension in versions:
+            key = dimension.foreign_key
+            own = periods.where(f"dimension = '{dimension.name}'").drop("dimension")
+            targets = own.withColumnsRenamed({"old_id": key, "new_id": f"new_{key}"})
+            rows = join_valid_at(rows, targets, [key], "sold_at", "left").drop("from_date", "end_date")
+        return rows
 
     candidates = ", ".join(
         f"struct('{d.name}' AS dimension, {d.foreign_key} AS old_member_id, new_{d.foreign_key} AS new_member_id)"
-        for d in corrections
+        for d in versions
     )
-    moves = matched.selectExpr("isf_guid", "disf_guid", "sale_month", f"inline(array({candidates}))")
+    searched = matched(first_day, last_day)
+    moves = searched.selectExpr("isf_guid", "disf_guid", "sale_month", f"inline(array({candidates}))")
     moves = stage(moves.where("new_member_id IS NOT NULL"))
     if months := months_in(moves, "sale_month"):
-        keys = {d.foreign_key: F.coalesce(f"new_{d.foreign_key}", d.foreign_key) for d in corrections}
-        corrected = matched.where(f"sale_month IN ({literals(months)})").withColumns(keys)
-        transaction.replace_months("detailed_item_sales_fact", corrected)
+        keys = {d.foreign_key: F.coalesce(f"new_{d.foreign_key}", d.foreign_key) for d in versions}
+        in_months = matched(min(months), max(months) + timedelta(days=30)).where(f"sale_month IN ({literals(months)})")
+        transaction.replace_months("detailed_item_sales_fact", in_months.withColumns(keys))
         transaction.append("moved_details", moves)
+
+
+def _sold_between(facts: DataFrame, first: date, last: date) -> DataFrame:
+    """The month prunes a store's folders, and the date key the row groups of an export."""
+    months = f"sale_month BETWEEN {literal(first.replace(day=1))} AND {literal(last)}"
+    return facts.where(f"{months} AND dim_date_id BETWEEN {date_key(literal(first))} AND {date_key(literal(last))}")

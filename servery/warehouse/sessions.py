@@ -16,14 +16,18 @@ _CLOSES_AS = """
     CASE WHEN unfinished AND active AND expires < read_at THEN 'E'
          WHEN unfinished AND NOT active AND expires >= read_at THEN 'P' END"""
 
+# The highest session key, once a job has registered a session.
+LAST_SESSION_KEY = "last_key.dim_sessions"
 
-def follow_sessions(stored: DataFrame, readings: DataFrame) -> DataFrame:
+
+def follow_sessions(store: Store, readings: DataFrame) -> DataFrame:
     """The stored or newly registered sessions that the readings concern, as they stand afterwards.
 
     An unseen session is registered by its first reading with a valid creation time, under the next
     surrogate key. From then on, the first reading that shows it finished closes it. `registered_seq`
     and `closed_seq` name those readings and are null where that did not happen in this batch.
     """
+    stored = store["dim_sessions"]
     registering = "IF(created IS NULL, NULL, seq)"
     seen = readings.groupBy("session_guid").agg(
         *exprs(f"min({registering}) AS first_seq", f"min_by(created, {registering}) AS created")
@@ -43,7 +47,7 @@ def follow_sessions(stored: DataFrame, readings: DataFrame) -> DataFrame:
         )
     )
     order = ["registered_seq IS NULL", "registered_seq", "session_guid"]
-    sessions = number_rows(sessions, order, "next_id", highest(stored, "dim_sessions_id") + 1)
+    sessions = number_rows(sessions, order, "next_id", _last_key(store) + 1)
 
     signals = readings.selectExpr("session_guid", "seq", "read_at", "source_guid", f"{_CLOSES_AS} AS status")
     closings = (
@@ -69,6 +73,8 @@ def write_sessions(transaction: Transaction, sessions: DataFrame) -> None:
     """Upsert the result of `follow_sessions` and log its changes of state."""
     changed = sessions.where("registered_seq IS NOT NULL OR closed_seq IS NOT NULL")
     transaction.upsert("dim_sessions", changed, "dim_sessions_id")
+    if last_key := highest(sessions.where("registered_seq IS NOT NULL"), "dim_sessions_id"):
+        transaction.marks[LAST_SESSION_KEY] = last_key
 
     transitions = (
         "array(struct('O' AS status, registered_seq AS seq, session_start AS changed_at),"
@@ -85,7 +91,11 @@ def track_sessions(store: Store, snapshots: DataFrame) -> None:
         readings = stage(parse_readings(unseen).drop(*(f"{document}_json" for document in DOCUMENTS)))
         if readings.isEmpty():
             return
-        sessions = stage(follow_sessions(store["dim_sessions"], readings))
+        sessions = stage(follow_sessions(store, readings))
         with store.transaction() as transaction:
             write_sessions(transaction, sessions)
             transaction.append("tracked_readings", readings)
+
+
+def _last_key(store: Store) -> int:
+    return store.commit.marks.get(LAST_SESSION_KEY) or highest(store["dim_sessions"], "dim_sessions_id")

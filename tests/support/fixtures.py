@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from servery import build_session
-from servery.operators.sizing import HOT_KEY_SETTING, SMALL_INPUT_SETTING
+from servery.operators.sizing import HOT_KEY_SETTING
 from tests.support.datasets import Dataset, Runs
 from tests.support.made_up import made_up_datasets, with_other_future, write_export
 
@@ -39,9 +39,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def wary_spark(spark) -> SparkSession:
-    """A session that treats every input as large and most keys as hot, in a time zone with daylight saving."""
+    """A session that treats most keys as hot, in a time zone with daylight saving."""
     session = spark.newSession()
-    session.conf.set(SMALL_INPUT_SETTING, "0")
     session.conf.set(HOT_KEY_SETTING, "2")
     session.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
     session.conf.set("spark.sql.shuffle.partitions", "3")
@@ -67,7 +66,7 @@ def made_up(wary_spark, tmp_path_factory) -> Dataset:
 
 @pytest.fixture(scope="session")
 def made_up_small(spark, made_up) -> Dataset:
-    """The made-up export in the ordinary session, where it counts as small."""
+    """The made-up export in the ordinary session, where none of its keys is hot."""
     return Dataset(spark, made_up.folder)
 
 

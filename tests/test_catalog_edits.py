@@ -7,8 +7,12 @@ from functools import cache
 import pytest
 
 from servery import Store
+from servery.catalog import families
+from servery.catalog.call_order import CallOrder
+from servery.model.tables import COMMAND_COLUMNS, Table
 from servery.plans import catalog_edits as jobs
-from tests.support.catalog_model import Catalog, part, run_commands, violations
+from servery.sources.scratch import stage
+from tests.support.catalog_model import Catalog, Refused, parameters, part, refuse_if, run_commands, violations
 from tests.support.datasets import plan
 from tests.support.rows import assert_same_rows, pick, rows_of, tuples_of
 
@@ -94,7 +98,8 @@ FAMILIES = {
     jobs.link_item_options: ("item_link", option_links),
 }
 WHOLE_BATCH = {jobs.replay_edit_commands: True, jobs.apply_edit_commands: False}
-RUNS = plan(*WHOLE_BATCH, *FAMILIES, jobs.assign_item_categories, jobs.check_edit_constraints)
+OTHERS = [jobs.assign_item_categories, jobs.check_edit_constraints, jobs.insert_with_generated_ids, jobs.cascade_deletes]
+RUNS = plan(*WHOLE_BATCH, *FAMILIES, *OTHERS)
 
 
 @cache
@@ -103,11 +108,12 @@ def model_of(dataset, in_call_order=False):
 
 
 def test_commands_are_checked_against_the_column_rules(runs, dataset):
-    runs[dataset, jobs.check_edit_constraints].assert_returns(
-        command | {"parameter": parameter, "rule": rule}
-        for command in dataset.rows("edit_commands")
-        for parameter, rule in violations(command)
+    run, commands = runs[dataset, jobs.check_edit_constraints], dataset.rows("edit_commands")
+    run.assert_returns(
+        row | {"parameter": parameter, "rule": rule} for row in commands for parameter, rule in violations(row)
     )
+    passed = run.store["passed_commands"]
+    assert_same_rows(rows_of(passed), pick((row for row in commands if not violations(row)), *passed.columns))
 
 
 @pytest.mark.parametrize("job", FAMILIES)
@@ -155,6 +161,78 @@ def test_call_order_leaves_the_catalogue_of_a_serial_run(runs, dataset):
         assert_same_rows(rows_of(store[name]), pick(expected, *store[name].columns))
 
 
+def test_inserts_get_their_tables_next_ids(runs, dataset):
+    numberings = {
+        "insert_customer": ("pers_id", "persons"),
+        "insert_employee": ("pers_id", "persons"),
+        "insert_menu_type": ("mt_id", "types"),
+        "insert_menu": ("menu_id", "menus"),
+        "insert_nested_category": ("cat_id", "categories"),
+        "insert_item": ("item_id", "items"),
+        "insert_extra_item": ("exitem_id", "extras"),
+        "insert_selection_group": ("selg_id", "groups"),
+        "insert_selection": ("sel_id", "selections"),
+    }
+    stored, edited, expected = Catalog(dataset.rows), Catalog(dataset.rows), []
+    for command in sorted(dataset.rows("edit_commands"), key=lambda command: command["seq"]):
+        if command["op"] not in numberings:
+            continue
+        key, rows = numberings[command["op"]]
+        new_id = max([0, *getattr(edited, rows)]) + 1
+        command = command | {key: new_id}
+        try:
+            refuse_if(violations(command), "invalid")
+            insert = getattr(stored, command["op"].removeprefix("insert_"))
+            emitted = insert("INSERT", parameters(command) | {"last_seq": command["seq"]}, stored)
+        except Refused as refusal:
+            expected.append(command | {"outcome": refusal.args[0], "events": 0, "emitted": []})
+        else:
+            getattr(edited, rows)[new_id] = getattr(stored, rows).pop(new_id)
+            expected.append(command | {"outcome": "ok", "new_id": new_id, "events": len(emitted), "emitted": emitted})
+
+    run = runs[dataset, jobs.insert_with_generated_ids]
+    run.assert_returns(expected)
+    logged = tuples_of(run.store.written("outbox"), "seq", "content")
+    assert [json.loads(content) for _, content in logged] == [event for row in expected for event in row["emitted"]]
+    for name, rows in tables_of(edited).items():
+        assert_same_rows(rows_of(run.store[name]), pick(rows, *run.store[name].columns))
+
+
+def test_forced_deletes_leave_the_catalogue_without_their_dependents(runs, dataset):
+    keys = dict(menu="menu_id", nested_category="cat_id", item="item_id", selection_group="selg_id", selection="sel_id")
+    owners = dict(zip(keys.values(), ["menus", "nested_categories", "items", "selection_groups", "selections"]))
+    stored, store = tables_of(Catalog(dataset.rows)), runs[dataset, jobs.cascade_deletes].store
+    doomed = {
+        key: {row[key] for row in dataset.rows("edit_commands") if row["op"] == f"delete_{entity}"}
+        & {row[key] for row in stored[owners[key]]}
+        for entity, key in keys.items()
+    }
+    for name, rows in stored.items():
+        fatal = [key for key, owner in owners.items() if owner == name] or list(owners)
+        left = [row for row in rows if not any(row.get(key) in doomed[key] for key in fatal)]
+        detached = [row | {"cat_id": None} if row.get("cat_id") in doomed["cat_id"] else row for row in left]
+        assert_same_rows(rows_of(store[name]), pick(detached, *store[name].columns))
+
+
+def test_a_refused_chain_of_a_thousand_managers_settles_in_a_few_passes(smallest):
+    stored = Catalog(smallest.rows)
+    first = max(stored.persons) + 2
+    # Made-up hirings, each under the one before, and the first under someone who does not exist.
+    person = dict.fromkeys(COMMAND_COLUMNS) | dict.fromkeys(["last_name", "first_name", "social_sec_num"], "x")
+    person |= {"email": "x@example.org", "salary": Decimal(1), "job_id": min(stored.jobs)}
+    commands = [
+        person | {"seq": 2 * n + step, "op": op, "pers_id": first + n, "manager_id": first + n - 1}
+        for n in range(1000)
+        for step, op in enumerate(["insert_employee", "update_employee" if n % 2 else "insert_employee"])
+    ]
+    commands[1400]["manager_id"] = None
+    rows = smallest.spark.createDataFrame(commands, Table(COMMAND_COLUMNS).ddl)
+    batch = CallOrder(smallest.new_store(), stage(rows.selectExpr("*", "false AS implied")))
+    outcomes = tuples_of(batch.judge()[families.EMPLOYEES], "seq", "outcome")
+    assert outcomes == [(row["seq"], row["outcome"]) for row in run_commands(stored, commands, in_call_order=True)[0]]
+    assert batch.passes <= 3
+
+
 def test_a_second_run_commits_nothing(runs, given):
     store = runs[given, jobs.apply_edit_commands].store
     jobs.apply_edit_commands(given.spark, given.folder, store.location)

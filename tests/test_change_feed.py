@@ -6,7 +6,7 @@ from functools import cache
 
 import pytest
 
-from servery.model.dimensions import DIMENSIONS, History
+from servery.model.dimensions import DIMENSIONS, SELECTIONS, History
 from servery.plans import dimension_upkeep as jobs
 from servery.sources.store import Store
 from servery.warehouse.change_feed import apply_feed
@@ -36,13 +36,18 @@ def apply_in_two_overlapping_batches(spark, location, store_dir):
     return store["change_outcomes"]
 
 
+def rekey_after_the_dimensions_were_maintained(spark, location, store_dir):
+    store = Store(spark, store_dir, export=location)
+    middle = store["change_feed"].selectExpr("percentile_approx(seq, 0.5)").first()[0]
+    apply_feed(store, store["change_feed"].where(f"seq <= {middle}"), [SELECTIONS], move_facts=False)
+    jobs.maintain_selections(spark, location, store_dir)
+    jobs.maintain_custom_items(spark, location, store_dir)
+    return jobs.rekey_detail_facts(spark, location, store_dir)
+
+
 WHOLE_FEED = [apply_in_two_overlapping_batches, jobs.apply_change_feed]
-RUNS = plan(
-    *WHOLE_FEED,
-    (jobs.rekey_detail_facts, jobs.maintain_custom_items, jobs.maintain_selections),
-    (jobs.maintain_items, jobs.maintain_categories, jobs.maintain_menus),
-    (jobs.read_change_feed, jobs.maintain_extra_items, jobs.maintain_employees, jobs.maintain_customers),
-)
+REKEYING = [rekey_after_the_dimensions_were_maintained, jobs.rekey_detail_facts]
+RUNS = plan(*WHOLE_FEED, *REKEYING, *MAINTAINED.values(), jobs.read_change_feed)
 
 
 @cache
@@ -85,6 +90,10 @@ def test_events_are_decoded_and_unusable_ones_quarantined(runs, dataset):
     unusable = [event | {"reason": event["status"]} for event in events if event["status"] != "ok"]
     assert_same_rows(rows_of(run.store["rejected_changes"]), pick(unusable, "seq", "filename", "content", "reason"))
 
+    usable = [event | event["key"] | event["values"] for event in events if event["status"] == "ok"]
+    typed = run.store["decoded_changes"].select("seq", "action", "target", "event_time", "name", "price", "birthdate")
+    assert_same_rows(rows_of(typed), pick(usable, *typed.columns))
+
 
 @pytest.mark.parametrize("name", MAINTAINED)
 def test_dimension_matches_the_model(runs, dataset, name):
@@ -120,8 +129,9 @@ def test_current_tables_hold_each_members_latest_version(runs, dataset):
             assert_same_rows(rows_of(store[dimension.table]), {row["member_id"]: row for row in history}.values())
 
 
-def test_option_facts_follow_back_dated_corrections(runs, dataset):
-    run = runs[dataset, jobs.rekey_detail_facts]
+@pytest.mark.parametrize("job", REKEYING)
+def test_option_facts_follow_back_dated_corrections(runs, dataset, job):
+    run = runs[dataset, job]
     run.assert_returns(expected_moves(dataset), ignoring=("new_member_id",))
 
     moved = {(row["disf_guid"], BACK_DATED[row["dimension"]]): row["new_member_id"] for row in run.rows}

@@ -13,8 +13,8 @@ from servery.operators.integrity import find_duplicates, find_orphans, find_viol
 from servery.operators.joins import not_recorded
 from servery.operators.ordering import number_rows, running
 from servery.operators.patches import apply_changes
-from servery.operators.periods import count_present, join_valid_at
-from servery.operators.sizing import is_small
+from servery.operators.periods import count_present, join_valid_at, merge_periods
+from servery.operators.sizing import hot_keys
 from servery.sources.scratch import stage
 from tests.support.rows import tuples_of
 
@@ -33,7 +33,7 @@ def hot_key(rng):
 def test_running_aggregates_see_exactly_the_earlier_rows(request, rng, session, descending):
     rows = [(seq, hot_key(rng), rng.choice([None, rng.randint(-9, 9)])) for seq in range(200)]
     frame = stage(request.getfixturevalue(session).createDataFrame(rows, "seq long, key long, value long"))
-    assert is_small(frame) == (session == "spark")
+    assert (hot_keys(frame, ["key"]).condition is None) == (session == "spark")
     kinds = {f"{kind}_so_far": (kind, "value") for kind in ("sum", "max", "last")}
     result = running(frame, ["key"], ["seq"], "seq DIV 7", descending, **kinds)
 
@@ -94,6 +94,25 @@ def test_point_in_time_join_is_the_same_with_sliced_histories(wary_spark, rng, l
     ]
 
 
+@pytest.mark.parametrize("session", ["spark", "wary_spark"])
+def test_merged_periods_are_the_longest_covered_stretches(request, rng, session):
+    def day(number):
+        return datetime(2024, 1, 1) + timedelta(days=number)
+
+    spans = [(hot_key(rng), start, start + rng.randint(-1, 4)) for start in rng.choices(range(90), k=80)] * 2
+    periods = request.getfixturevalue(session).createDataFrame(
+        [(key, day(start), day(end)) for key, start, end in spans],
+        "key long, from_date timestamp_ntz, end_date timestamp_ntz",
+    )
+    covered = {(key, number) for key, start, end in spans for number in range(start, end)}
+    expected = [
+        (key, day(start), day(next(end for end in range(start, 99) if (key, end) not in covered)))
+        for key, start in covered
+        if (key, start - 1) not in covered
+    ]
+    assert Counter(merge_periods(periods, ["key"]).collect()) == Counter(expected)
+
+
 def test_spans_count_from_just_after_they_come_until_they_go(wary_spark):
     spans = wary_spark.createDataFrame(
         [(1, 10, None, 5), (1, 11, 3, None), (2, 12, 4, 4), (None, 13, None, None)],

@@ -23,7 +23,6 @@ def session(spark):
     """Nothing is broadcast, and tiny partitions already count as skewed."""
     session = spark.newSession()
     for name, value in {
-        "spark.servery.smallInputBytes": "0",
         "spark.servery.hotKeyRows": "2",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
