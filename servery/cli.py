@@ -8,8 +8,8 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from servery.catalog.edits import apply_edits
-from servery.catalog.initial_load import publish_catalog
+from servery.catalog.edits import apply_edits, insert_new_rows
+from servery.catalog.initial_load import catalog_members, publish_catalog
 from servery.catalog.menu_document import write_menu_document
 from servery.catalog.outbox import forward, publish
 from servery.model.tables import COMMAND_COLUMNS, Table
@@ -29,8 +29,10 @@ from servery.sources.upkeep import compact, superseded_folders
 from servery.sql_views import VIEW_NAMES, register_views
 from servery.streaming.loading import start_loader
 from servery.streaming.triggers import DEFAULT_INTERVAL
+from servery.warehouse.event_folder import drain_folder
 from servery.warehouse.install import install
 from servery.warehouse.loader import run_load
+from servery.warehouse.syncing import sync_dimensions
 
 _READ_ONLY = (audits, catalog_listings, dimension_snapshots, predictions, sales_reports, staff_reports, visit_reports)
 REPORTS: dict[str, Callable[..., DataFrame]] = {
@@ -58,7 +60,10 @@ def _install(store: Store, _: argparse.Namespace) -> None:
 def _edit(store: Store, options: argparse.Namespace) -> None:
     """Apply edit commands to the catalogue and log their change events."""
     commands = read_files(store.spark, Table(COMMAND_COLUMNS), options.commands)
-    apply_edits(store, commands, in_call_order=not options.independent)
+    if options.new_ids:
+        insert_new_rows(store, commands)
+    else:
+        apply_edits(store, commands, in_call_order=not options.independent)
 
 
 def _publish(store: Store, options: argparse.Namespace) -> None:
@@ -79,10 +84,19 @@ def _menu(store: Store, options: argparse.Namespace) -> None:
 
 def _load(store: Store, options: argparse.Namespace) -> None:
     """Apply the change feed, then load session snapshots."""
-    changes = read_files(store.spark, CHANGE_FILES, options.changes) if options.changes else store["change_feed"]
+    changes = read_files(store.spark, CHANGE_FILES, options.changes) if options.changes else None
+    if options.events:
+        drain_folder(store, options.events)
+    elif changes is None:
+        changes = store["change_feed"]
     run_load(store, changes, read_files(store.spark, SNAPSHOT_FILES, options.snapshots) if options.snapshots else None)
 
 
+def _sync(store: Store, options: argparse.Namespace) -> None:
+    """Bring the dimensions in step with the whole catalogue, for when change events were lost."""
+    print(f"emitted {sync_dimensions(store, catalog_members(store), options.at).count()} events")
+
+
 def _follow(store: Store, options: argparse.Namespace) -> None:
     """Like load, but keep watching the folders."""
     checkpoint = f"{store.location}/_loader"
@@ -131,20 +145,25 @@ def _parser() -> argparse.ArgumentParser:
 
     edit = command(_edit)
     edit.add_argument("commands", help="Parquet files of edit commands")
-    edit.add_argument("--independent", action="store_true", help="let each family see the others' tables as stored")
+    how = edit.add_mutually_exclusive_group()
+    how.add_argument("--independent", action="store_true", help="let each family see the others' tables as stored")
+    how.add_argument("--new-ids", action="store_true", help="apply only the inserts, under generated ids")
 
     publishing, menu = command(_publish), command(_menu)
     publishing.add_argument("--everything", action="store_true", help="send the whole catalogue, not the outbox")
     publishing.add_argument("--net", action="store_true", help="send only each row's net change")
     publishing.add_argument("--to", metavar="INBOX", help="also deliver the events to a folder that a loader watches")
     menu.add_argument("--version", type=int, required=True, help="the document's number within its year")
-    for sub in (publishing, menu):
+    for sub in (publishing, menu, command(_sync)):
         sub.add_argument("--at", type=datetime.fromisoformat, default=datetime.now(), help="the time to stamp")
 
     load, follow = command(_load), command(_follow)
     follow.add_argument("--interval", default=DEFAULT_INTERVAL)
-    for sub in (load, follow):
+    feed = load.add_mutually_exclusive_group()
+    feed.add_argument("--events", help="a folder with one bare JSON file per change event")
+    for sub in (feed, follow):
         sub.add_argument("--changes", help="a folder of JSON change files")
+    for sub in (load, follow):
         sub.add_argument("--snapshots", help="a folder of Parquet session snapshots")
 
     report, sql = command(_report), command(_sql)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from servery.catalog import menu_entries
 from servery.catalog.edits import apply_edits
-from servery.catalog.initial_load import publish_catalog
+from servery.catalog.initial_load import catalog_members, publish_catalog
 from servery.catalog.menu_document import read_menu_document, write_menu_document
 from servery.catalog.outbox import publish
 from servery.functions.events import leaf_texts, read_envelope
@@ -17,6 +17,7 @@ from servery.sources.export import Export
 from servery.sources.store import Store, open_tables
 from servery.warehouse.change_feed import apply_feed
 from servery.warehouse.install import install
+from servery.warehouse.syncing import sync_dimensions
 
 PUBLISHED_AT = datetime(2024, 10, 2)
 
@@ -66,6 +67,20 @@ def bootstrap_warehouse(
     return store["change_outcomes"].groupBy("target", "outcome").agg(*exprs("count(*) AS events"))
 
 
+def sync_dimensions_from_catalog(
+    spark: SparkSession, location: str, store_dir: str | None = None, taken_at: datetime = PUBLISHED_AT
+) -> DataFrame:
+    """Repair the dimensions from the catalogue as it stood at `taken_at`, keeping their history and keys.
+
+    Returns each event that this took, with the fields that differed and its outcome.
+    """
+    store = Store(spark, store_dir, export=location)
+    events = sync_dimensions(store, catalog_members(store), taken_at)
+    return events.join(store["change_outcomes"].select("seq", "outcome"), "seq").selectExpr(
+        "target", "natural_id", "original_sel_id AS sel_id", "price", "action", "differing", "outcome"
+    )
+
+
 def export_selection_groups(spark: SparkSession, location: str) -> DataFrame:
     """Each selection group's JSON entry, with what it holds repeated in columns."""
     members = ("members.id AS sel_ids", "members.name AS sel_names", "members.description AS sel_descriptions")

@@ -1,32 +1,23 @@
 """Worked examples of the history rules, on a few made-up events each."""
 
-import json
 from datetime import datetime
 from decimal import Decimal
 
 import pytest
 
 from servery import Export, Store
+from servery.cli import main
 from servery.model.dimensions import EXTRA_ITEMS, ITEMS, MENUS, SELECTIONS
-from servery.sources.inbox import CHANGE_FILES, read_single_event_files
 from servery.sources.scratch import stage
 from servery.warehouse.change_feed import apply_feed
 from servery.warehouse.decoding import decode_events, typed_events
 from servery.warehouse.merging import merge_dimension, reserve_keys
+from tests.support.events import change, records
 from tests.support.rows import assert_same_rows, rows_of, tuples_of
 
 MONTHS = ("month(from_date)", "IF(year(end_date) = 2999, NULL, month(end_date))")
 
 
-def change(month: int, action: str, target: str, key: dict, **values) -> str:
-    envelope = {"action": action, "targetDimension": target, "primaryKey": key, "values": values}
-    return json.dumps(envelope | {"timestamp": f"2024.{month:02}.01 00:00:00"})
-
-
-def records(spark, contents: list[str], first_seq: int = 1):
-    return spark.createDataFrame([(seq, None, text) for seq, text in enumerate(contents, first_seq)], CHANGE_FILES.ddl)
-
-
 def after(spark, *contents: str) -> Store:
     store = Store(spark)
     apply_feed(store, records(spark, list(contents)))
@@ -121,11 +112,28 @@ def test_a_busy_key_gives_the_same_history_in_waves(made_up, dimension, wave_siz
     assert_same_rows(rows_of(in_waves.verdicts), rows_of(whole.verdicts))
 
 
-def test_a_backlog_of_single_event_files_is_read_in_name_order(spark, tmp_path):
-    (tmp_path / "202401020000000000.json").write_text('{"cut')
-    (tmp_path / "202401010000000000.json").write_text(change(1, "DELETE", MENUS.name, {"original_menu_id": "1"}) + "\n")
-    events = decode_events(read_single_event_files(spark, str(tmp_path), first_seq=5))
-    assert tuples_of(events, "seq", "filename", "status") == [
-        (5, "202401010000000000", "ok"),
-        (6, "202401020000000000", "unreadable"),
+def test_a_folder_of_single_event_files_is_drained_in_name_order_and_each_file_once(spark, tmp_path):
+    folder, key = tmp_path / "drop folder", {"original_exitem_id": "1"}
+    folder.mkdir()
+
+    def load(**files: str) -> Store:
+        for name, content in files.items():
+            (folder / f"{name}.json").write_text(content)
+        main(["load", "--store", str(tmp_path / "store"), "--events", str(folder)], spark)
+        return Store(spark, str(tmp_path / "store"))
+
+    assert load().commit.number == 0
+    insert = change(1, "INSERT", EXTRA_ITEMS.name, key, name="Egg", price="1").replace(", ", ",\r\n")
+    load(c=change(2, "UPDATE", EXTRA_ITEMS.name, key, name="Œuf"), b=insert, d="", e='{"cut')
+    store = load(**{"a +%1": change(3, "DELETE", EXTRA_ITEMS.name, key)})
+    handled = store["handled_files"].join(store["change_outcomes"], "seq")
+    assert tuples_of(handled, "seq", "filename", "delivery", "outcome") == [
+        (1, "b", 1, "applied"),
+        (2, "c", 1, "applied"),
+        (3, "d", 1, "unreadable"),
+        (4, "e", 1, "unreadable"),
+        (5, "a +%1", 2, "applied"),
     ]
+    assert tuples_of(store["rejected_changes"], "filename", "content") == [("d", ""), ("e", '{"cut')]
+    assert tuples_of(store[EXTRA_ITEMS.table], *MONTHS, "name") == [(1, 2, "Egg"), (2, 3, "Œuf")]
+    assert load().commit == store.commit
