@@ -82,5 +82,6 @@ def _written(value: object, shape: object) -> str:
 
 
 def _name(name: str) -> str:
-    spelled = json.dumps(name)
-    return spelled if len(name) <= _LONGEST_NAME else json.dumps(name[:_LONGEST_NAME] + md5(spelled.encode()).hexdigest())
+    if len(name) > _LONGEST_NAME:
+        name = name[:_LONGEST_NAME] + md5(json.dumps(name).encode()).hexdigest()
+    return json.dumps(name)

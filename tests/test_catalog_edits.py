@@ -98,8 +98,14 @@ FAMILIES = {
     jobs.link_item_options: ("item_link", option_links),
 }
 WHOLE_BATCH = {jobs.replay_edit_commands: True, jobs.apply_edit_commands: False}
-OTHERS = [jobs.assign_item_categories, jobs.check_edit_constraints, jobs.insert_with_generated_ids, jobs.cascade_deletes]
-RUNS = plan(*WHOLE_BATCH, *FAMILIES, *OTHERS)
+RUNS = plan(
+    *WHOLE_BATCH,
+    *FAMILIES,
+    jobs.assign_item_categories,
+    jobs.check_edit_constraints,
+    jobs.insert_with_generated_ids,
+    jobs.cascade_deletes,
+)
 
 
 @cache

@@ -23,7 +23,8 @@ def version(dimension, member_id, from_date=NEW_YEAR, end_date=OPEN, **values):
 
 
 def menu(member_id, natural_id, menu_type, name, *period):
-    return version("PROD_MENUS", member_id, *period, original_menu_id=natural_id, original_mt_id=menu_type, menu_name=name)
+    ids = {"original_menu_id": natural_id, "original_mt_id": menu_type}
+    return version("PROD_MENUS", member_id, *period, menu_name=name, **ids)
 
 
 def item(member_id, own_menu, name, *period):
@@ -104,7 +105,8 @@ def tiny(spark, tmp_path_factory):
 
 
 def test_a_line_appears_once_for_each_set_of_names_valid_in_its_minute(tiny):
-    sales = tuples_of(fact_views.item_sales(tiny), "isf_guid", "menu_name", "item_name", "emp_name", "cust_name", "amount")
+    shown = ("isf_guid", "menu_name", "item_name", "emp_name", "cust_name", "amount")
+    sales = tuples_of(fact_views.item_sales(tiny), *shown)
     assert sales == [(*sold, "New Kim", "Unknown ", Decimal("7.50")) for sold in SOLD]
     assert tuples_of(fact_views.product_sales(tiny), "isf_guid", "menu_name", "item_name") == SOLD
 
@@ -121,8 +123,15 @@ def test_a_payment_needs_its_session_and_method_and_shows_current_names(tiny):
 
 def test_totals_read_the_facts_twice_counting_all_staged_steps(tiny, monkeypatch):
     frames, write = [], DataFrameWriter.parquet
-    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: frames.append(writer._df) or write(writer, path))
+
+    def watched(writer, path):
+        frames.append(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
     frames.append(monthly_menu_revenue(tiny.spark, tiny.folder))
+    monkeypatch.undo()
+    # Other tests' jobs run in the background.
     own = [frame for frame in frames if any(tiny.folder in path for path in frame.inputFiles())]
     plans = "\n".join(frame._jdf.queryExecution().sparkPlan().toString() for frame in own)
     assert len(re.findall(r"FileScan parquet \[[^]]*dim_customers_id", plans)) == 2

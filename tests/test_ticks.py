@@ -83,10 +83,11 @@ def test_folders_stay_few_and_a_batch_is_checked_against_its_own_months_only(spa
             transaction.append("item_sales_fact", facts(f"('{tick}', DATE '2024-0{6 if tick else 1}-01')"))
             transaction.append("tracked_readings", spark.range(tick, tick + 1, 1, 1).toDF("seq"))
         assert max(len(store.folders("item_sales_fact")), len(store.folders("tracked_readings"))) <= RUNS_PER_CLASS
-    everything = [(tick,) for tick in range(ticks)]
-    assert tuples_of(store["item_sales_fact"], "int(isf_guid)") == tuples_of(store["tracked_readings"], "*") == everything
+    for name, number in (("item_sales_fact", "int(isf_guid)"), ("tracked_readings", "seq")):
+        assert tuples_of(store[name], number) == [(tick,) for tick in range(ticks)]
 
-    due = not_loaded(store, facts("('5', DATE '2024-06-01')", "('old', DATE '1999-01-01')"), "item_sales_fact", "isf_guid")
+    batch = facts("('5', DATE '2024-06-01')", "('old', DATE '1999-01-01')")
+    due = not_loaded(store, batch, "item_sales_fact", "isf_guid")
     plan = due._jdf.queryExecution().sparkPlan().toString()
     assert re.search(r"PartitionFilters: \[[^]]*sale_month#\d+ = 2024-06-01\)]", plan)
     assert tuples_of(due, "*") == [("old", date(1999, 1, 1))]
