@@ -15,7 +15,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from servery.llm.frames import materialize
 from servery.llm.words import VALID_TEXT, chunks, mix, offsets, split_words, spread
 
 # A bucket holds the shingles of about this much text.
@@ -26,10 +28,11 @@ _HEADER = np.dtype([("id", "<u8", 2), ("length", "<i4"), ("postings", "<i4")])
 
 
 def shared_shingles(texts: DataFrame, width: int, text_bytes: int) -> DataFrame:
-    """(`id`, `length`, `shingle`, `repeats`) for rows of a `text` and its digest `id`, with `text_bytes` in all.
+    """(`id`, `length`, `postings`) for rows of a `text` and its digest `id`, with `text_bytes` in all.
 
-    There is one row per distinct text and shingle that another text has too. `length` counts all the
-    text's shingles, repeats included. A text of fewer than `width` words, but not none, is one shingle.
+    A distinct text's `postings` are its (shingle, repeats) that another text has too; one without any has
+    no row. `length` counts all its shingles, repeats included. A text of fewer than `width` words, but not
+    none, is one shingle.
     """
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(text_bytes // _BUCKET_TEXT_BYTES, partitions)
@@ -39,7 +42,8 @@ def shared_shingles(texts: DataFrame, width: int, text_bytes: int) -> DataFrame:
         partial(_deal, width, buckets), "bucket bigint, headers binary, shingles binary, repeats binary"
     )
     shared = packets.groupBy("bucket").applyInArrow(_sift, "id binary, length int, shingle bigint, repeats int")
-    return shared.distinct()
+    # Copies in different chunks bring the same postings.
+    return materialize(shared).groupBy("id", "length").agg(F.expr("collect_set(struct(shingle, repeats)) AS postings"))
 
 
 def hashed_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -101,8 +101,8 @@ def _grouped_texts(docs: DataFrame, minhash: WeightedMinHash) -> tuple[DataFrame
     texts = docs.selectExpr("doc_id", f"{digest('text')} AS id", "text")
     index = materialize(texts.selectExpr("doc_id", "id", "octet_length(text) AS bytes"))
     distinct_texts, text_bytes = index.selectExpr("count(DISTINCT id)", "coalesce(sum(bytes), 0)").first()
-    postings = materialize(shared_shingles(texts, minhash.shingle_words, text_bytes))
-    vectors = materialize(_vectors(postings, distinct_texts, minhash.threshold))
+    shared = materialize(shared_shingles(texts, minhash.shingle_words, text_bytes))
+    vectors = materialize(_vectors(shared, distinct_texts, minhash.threshold))
 
     def reaches(overlap: str) -> str:
         return f"{overlap} * (1 + {minhash.threshold}BD) >= (a.total + b.total) * {minhash.threshold}BD"
@@ -113,19 +113,19 @@ def _grouped_texts(docs: DataFrame, minhash: WeightedMinHash) -> tuple[DataFrame
     return index.select("doc_id", "id"), similar_groups(buckets, vectors, similar)
 
 
-def _vectors(postings: DataFrame, texts: int, threshold: float) -> DataFrame:
+def _vectors(shared: DataFrame, texts: int, threshold: float) -> DataFrame:
     """(`id`, `length`, `terms`, `shared`, `total`) of the texts whose shared terms weigh enough of their total."""
 
     def idf(holders: str) -> str:
         return f"CAST(round({_IDF_UNIT} * (1 + ln({1 + texts} / (1 + {holders})))) AS bigint)"
 
-    weights = materialize(postings.groupBy("shingle").agg(F.expr(f"{idf('count(*)')} AS weight")))
+    shingles = shared.selectExpr("explode(postings.shingle) AS shingle")
+    weights = materialize(shingles.groupBy("shingle").agg(F.expr(f"{idf('count(*)')} AS weight")))
     # Shared shingles weigh less than the others, so their share by number is at least that by weight.
-    counted = postings.groupBy("id", "length").agg(F.expr("sum(repeats) AS shingles"))
-    hopeful = materialize(counted.where(f"shingles >= length * {threshold}BD").select("id"))
+    hopeful = shared.where(f"aggregate(postings.repeats, 0, (sum, n) -> sum + n) >= length * {threshold}BD")
     return (
-        postings.join(weights, "shingle")
-        .join(hopeful, "id", "left_semi")
+        hopeful.selectExpr("id", "length", "inline(postings)")
+        .join(weights, "shingle")
         .selectExpr("id", "length", "weight", "shingle", "explode(sequence(1, repeats)) AS nth")
         .selectExpr("id", "length", "weight", f"xxhash64(shingle, nth) & ~{_WEIGHT_MASK} | weight AS term")
         .groupBy("id", "length")

@@ -65,7 +65,8 @@ def test_exactly_the_shingles_of_several_texts_are_shared(spark, docs, partition
     holders = Counter(shingle for own in counts for shingle in own)
     expected = Counter((own.total(), n, holders[one]) for own in counts for one, n in own.items() if holders[one] > 1)
     texts = frame(spark, docs, partitions=partitions).selectExpr("text", f"{digest('text')} AS id")
-    found = shared_shingles(texts, 5, 0).selectExpr("length", "repeats", "count(*) OVER (PARTITION BY shingle)")
+    postings = shared_shingles(texts, 5, 0).selectExpr("length", "inline(postings)")
+    found = postings.selectExpr("length", "repeats", "count(*) OVER (PARTITION BY shingle)")
     assert Counter(found.collect()) == expected
 
 
