@@ -98,16 +98,18 @@ PAYMENT_COLUMNS = columns(
 # Facts loaded from live documents also record where in which reading (`seq`) they were found.
 _SOURCE = "seq bigint, session_guid string, time_key string"
 
-_DIMENSION_TABLES = {name: _versions(d) for d in DIMENSIONS for name in (d.table, d.versions_table)}
+_PATCHED_TABLES = {
+    **{name: _versions(dimension) for dimension in DIMENSIONS for name in (dimension.table, dimension.versions_table)},
+    "dim_sessions": Table(SESSION_COLUMNS | columns("start_month date"), month_column="start_month"),
+}
 
-# A dimension table's recently changed members are kept apart: one mask per member, which hides its rows
-# in the table itself, and the rows that take their place.
-PATCHES = {name: f"{name}_patch" for name in _DIMENSION_TABLES}
+# A dimension's recently changed members are kept in a table apart: one mask per member, which hides its
+# rows in the dimension itself, and the rows that take their place. A member's key is the first column.
+PATCHES = {name: f"{name}_patch" for name in _PATCHED_TABLES}
 
 WAREHOUSE_TABLES = {
-    **_DIMENSION_TABLES,
-    **{PATCHES[name]: Table(table.columns | {"is_mask": "boolean"}) for name, table in _DIMENSION_TABLES.items()},
-    "dim_sessions": Table(SESSION_COLUMNS | columns("start_month date"), month_column="start_month"),
+    **_PATCHED_TABLES,
+    **{PATCHES[name]: Table(table.columns | {"is_mask": "boolean"}) for name, table in _PATCHED_TABLES.items()},
     "dim_date": Table(
         columns(
             "dim_date_id int, year int, halfyear int, quarter int, month int, monthname string",

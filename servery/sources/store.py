@@ -11,7 +11,7 @@ them, so taking over a large warehouse copies nothing.
 import json
 import logging
 from collections import defaultdict
-from collections.abc import Callable, Hashable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
 from concurrent.futures import Future
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
@@ -35,6 +35,9 @@ logger = logging.getLogger(__name__)
 RUNS_PER_CLASS = 16
 _CLASS_LIMITS = (2**22, 2**26, 2**30)
 
+# A batch with more than one change for this many stored rows is too large for a patch.
+ROWS_PER_PATCHED_CHANGE = 8
+
 
 @dataclass(frozen=True)
 class TableFiles:
@@ -95,8 +98,11 @@ class Store:
         """The full paths of the committed folders of a table."""
         return [f"{self.location}/{name}/{folder}" for folder in self.files(name).folders]
 
+    def has_patch(self, name: str) -> bool:
+        return name in PATCHES and bool(self.files(PATCHES[name]).folders)
+
     def written(self, name: str) -> DataFrame:
-        """The rows of a table that jobs wrote, without those still read from the export."""
+        """The rows of a table that jobs wrote, without its patch and those still read from the export."""
         return self._load(name, self.files(name).folders)
 
     def as_exported(self, dataset: str) -> DataFrame | None:
@@ -152,10 +158,10 @@ class Store:
         return reader.load(paths) if table.month_column is None else reader.load(paths, basePath=base).drop("run")
 
     def _patched(self, name: str, rows: DataFrame) -> DataFrame:
-        if name not in PATCHES or not self.files(PATCHES[name]).folders:
+        if not self.has_patch(name):
             return rows
         patch = self.written(PATCHES[name])
-        unmasked = rows.join(patch.where("is_mask"), "member_id", "left_anti")
+        unmasked = rows.join(patch.where("is_mask"), rows.columns[0], "left_anti")
         return unmasked.unionByName(patch.where("NOT is_mask").drop("is_mask"))
 
     def _show(self, commit: Commit) -> None:
@@ -204,10 +210,22 @@ class Transaction:
     def clear(self, name: str) -> None:
         self._cleared.add(name)
 
-    def patch(self, name: str, members: DataFrame, rows: DataFrame) -> None:
-        """Replace all rows of some members of a dimension table, rewriting only the table's patch."""
-        earlier = self._store[PATCHES[name]].join(members, "member_id", "left_anti")
-        masks, added = members.selectExpr("member_id", "true AS is_mask"), rows.selectExpr("*", "false AS is_mask")
+    def fits_patch(self, name: str, changes: int, stored: int) -> bool:
+        """Decide whether so many changes go to a dimension's patch, or the `stored` rows around them are rewritten.
+
+        Every batch rewrites the growing patch, so together they cost about its size squared over the size
+        of a batch. Before that nears the cost of a rewrite, the patch is folded in.
+        """
+        mark = f"patched_changes.{name}"
+        patched = self.marks.get(mark, 0) + changes
+        fits = ROWS_PER_PATCHED_CHANGE * patched**2 <= stored * changes
+        self.marks[mark] = patched if fits else 0
+        return fits
+
+    def patch(self, name: str, keys: DataFrame, rows: DataFrame) -> None:
+        """Replace all rows of the members with the given keys, rewriting only the dimension's patch."""
+        earlier = self._store[PATCHES[name]].join(keys, keys.columns, "left_anti")
+        masks, added = keys.selectExpr("*", "true AS is_mask"), rows.selectExpr("*", "false AS is_mask")
         self.replace(PATCHES[name], union_all([earlier, masks, added]))
 
     def replace_months(self, name: str, rows: DataFrame) -> None:
@@ -215,11 +233,23 @@ class Transaction:
         self._start(name, rows, "replace_months")
 
     def upsert(self, name: str, rows: DataFrame, key: str) -> None:
-        """Add or replace rows by key, rewriting only their months. A row must stay in its month."""
-        month = TABLES[name].month_column
-        if months := months_in(rows, month):
-            neighbours = self._store[name].where(f"{month} IN ({literals(months)})").join(rows, key, "left_anti")
-            self.replace_months(name, neighbours.unionByName(TABLES[name].conform(rows)))
+        """Add or replace rows by key, rewriting at most their months and the patch's. A row must stay in its month."""
+        month, rows = TABLES[name].month_column, TABLES[name].conform(rows)
+        changes = dict(rows.groupBy(month).count().collect())
+        if not changes:
+            return
+
+        def stored_in(months: Iterable[date]) -> DataFrame:
+            return self._store[name].where(f"{month} IN ({literals(months)})")
+
+        if name in PATCHES and self.fits_patch(name, sum(changes.values()), stored_in(changes).count()):
+            self.patch(name, rows.select(key), rows)
+            return
+        months = list(changes)
+        if self._store.has_patch(name):
+            months += months_in(self._store[PATCHES[name]].where("NOT is_mask"), month)
+            self.clear(PATCHES[name])
+        self.replace_months(name, stored_in(months).join(rows, key, "left_anti").unionByName(rows))
 
     def rewrite(self, name: str, rows: DataFrame) -> None:
         """Swap the files that jobs wrote for new ones with the same rows, which counts as no change."""

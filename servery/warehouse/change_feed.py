@@ -19,9 +19,6 @@ from servery.warehouse.install import write_dimension
 from servery.warehouse.merging import Merge, merge_dimension, reserve_keys
 from servery.warehouse.repointing import chained_splits, new_splits, repoint_details
 
-# A batch with more than one event for this many stored versions rewrites its dimension whole.
-_VERSIONS_PER_EVENT = 8
-
 
 class _Stock(NamedTuple):
     """A dimension's highest surrogate key so far, and its number of versions."""
@@ -110,21 +107,13 @@ def _merge_all(
 def _write_merge(
     transaction: Transaction, store: Store, dimension: Dimension, merge: Merge, events: int, stored: int
 ) -> None:
-    """Write only the members that a small batch touches, to the dimension's patch.
-
-    Every batch rewrites the growing patch, so together they cost about its size squared over the size
-    of a batch. Before that nears the size of the dimension, the dimension is rewritten and the patch emptied.
-    """
-    mark = f"patched_events.{dimension.table}"
-    patched = store.commit.marks.get(mark, 0) + events
-    if _VERSIONS_PER_EVENT * patched**2 > stored * events:
-        transaction.marks[mark] = 0
-        write_dimension(transaction, dimension, merge.versions)
-        return
-    before_and_after = union_all([store[dimension.versions_table], merge.versions])
-    touched = lookup_null_safe(before_and_after, merge.touched, dimension.identity, "left_semi")
-    transaction.marks[mark] = patched
-    write_dimension(transaction, dimension, merge.versions, only=stage(touched.select("member_id").distinct()))
+    """Of a small batch, write only the members that it touches."""
+    members = None
+    if transaction.fits_patch(dimension.table, events, stored):
+        before_and_after = union_all([store[dimension.versions_table], merge.versions])
+        touched = lookup_null_safe(before_and_after, merge.touched, dimension.identity, "left_semi")
+        members = stage(touched.select("member_id").distinct())
+    write_dimension(transaction, dimension, merge.versions, members)
 
 
 def _settle_splits(transaction: Transaction, store: Store, merges: Mapping[Dimension, Merge], move_facts: bool) -> None:

@@ -10,9 +10,9 @@ from servery.model.dimensions import EXTRA_ITEMS, MENUS, SELECTIONS
 from servery.model.tables import PATCHES
 from servery.operators.periods import IS_OPEN
 from servery.sources.store import RUNS_PER_CLASS
-from servery.warehouse import change_feed
 from servery.warehouse.change_feed import apply_feed
 from servery.warehouse.loader import load_documents, not_loaded, retry_pending_lines, run_load
+from servery.warehouse.sessions import track_sessions
 from tests.support.events import CREATED, NEW_ITEM, change, order, readings, records
 from tests.support.rows import assert_same_rows, rows_of, tuples_of
 
@@ -47,7 +47,7 @@ def test_single_events_rewrite_only_their_members_and_read_like_whole_rewrites(g
     ]
     apply_feed(patched, records(given.spark, events[:2]))
     apply_feed(patched, records(given.spark, events))
-    monkeypatch.setattr(change_feed, "_VERSIONS_PER_EVENT", 10**6)
+    monkeypatch.setattr("servery.sources.store.ROWS_PER_PATCHED_CHANGE", 10**6)
     apply_feed(whole, records(given.spark, events))
 
     for name in (MENUS.table, MENUS.versions_table):
@@ -60,6 +60,20 @@ def test_single_events_rewrite_only_their_members_and_read_like_whole_rewrites(g
     assert_same_rows(rows_of(patched[MENUS.versions_table]), rows_of(whole[MENUS.versions_table]))
 
 
+def test_a_few_readings_leave_their_month_of_sessions_alone_until_the_patch_has_grown(spark):
+    store, paid = Store(spark), '{"Expires": "2024-06-02 00:00:00", "Active": "False"}'
+    track_sessions(store, readings(spark, [(f"S{n}", CREATED, None) for n in range(1, 21)]))
+    month = store.folders("dim_sessions")
+    track_sessions(store, readings(spark, [("S1", paid, None), ("S21", CREATED, None)], first_seq=21))
+    assert store.folders("dim_sessions") == month and store.has_patch("dim_sessions")
+    expected = [(n, f"S{n}", "O" if n > 1 else "P") for n in range(1, 23)]
+    assert tuples_of(store["dim_sessions"], "dim_sessions_id", "session_guid", "session_status") == expected[:-1]
+
+    track_sessions(store, readings(spark, [("S22", CREATED.replace("-06-", "-07-"), None)], first_seq=23))
+    assert not store.has_patch("dim_sessions")
+    assert tuples_of(store["dim_sessions"], "dim_sessions_id", "session_guid", "session_status") == expected
+
+
 def test_a_correction_after_all_sales_opens_no_fact_file(smallest, tmp_path):
     store = Store(smallest.spark, str(tmp_path), smallest.folder)
     with store.transaction() as transaction:
