@@ -7,7 +7,7 @@ command depends only on earlier ones, so verdicts settle from the front, and the
 nothing changes any more is the one that a serial run gives.
 
 The number of passes is the length of the longest chain of verdicts that overturn each other. Hirings
-can form very long ones, each under the one before, so employees foresee where such a chain leads. A
+and dismissals along a line of managers form very long ones, so employees foresee where those lead. A
 forecast only affects commands after one that has just been overturned, and is itself judged again.
 """
 

@@ -6,7 +6,7 @@ from servery.catalog.families.base import RowFamily, event, row_ops, same_names
 from servery.catalog.state import StoredCatalog
 from servery.model.commands import DUPLICATE, IN_USE, NO_PARENT, OK, UNKNOWN_JOB, WRONG_PERSON_TYPE
 from servery.model.dimensions import CUSTOMERS, EMPLOYEES
-from servery.operators.hierarchy import value_at_top
+from servery.operators.hierarchy import roll_up_chains, value_at_top
 from servery.operators.joins import union_all
 from servery.operators.ordering import running_by_seq
 from servery.sources.scratch import stage
@@ -57,27 +57,45 @@ class Employees(_People):
         )
 
     def foresee(self, judged: DataFrame, believed: DataFrame, catalog: StoredCatalog) -> DataFrame | None:
-        """Hand the fate of an overturned insert down the whole chain of those hired under it, not just one link.
-
-        A command follows its manager's last insert if it found the manager exactly as that was believed to succeed.
-        """
-        fate = f"struct(seq, believed IS NOT NULL AS believed, outcome = '{OK}' AS accepted) AS fate"
-        hirings = (
-            judged.where(f"action = 'INSERT' AND outcome IN ('{OK}', '{NO_PARENT}')")
-            .join(believed.selectExpr("since AS seq", "true AS believed"), "seq", "left")
-            .selectExpr("pers_id AS manager_id", "seq", fate)
-        )
-        managed = judged.where("action <> 'DELETE' AND manager_id IS NOT NULL")
-        asking = managed.selectExpr("manager_id", "seq", "manager_found IS NOT NULL AS found")
-        merged = stage(union_all([asking, hirings]))
-        linked = running_by_seq(merged, ["manager_id"], "found IS NULL", manager=("last", "fate"))
-        following = linked.where("found = manager.believed")
-        links = stage(following.selectExpr("seq AS id", "manager.seq AS parent", "manager.accepted AS value", "found"))
-        if links.where("value <> found").isEmpty():
-            return None
-        expected = judged.join(value_at_top(links).toDF("seq", "expected"), "seq", "left")
-        found = "IF(expected IS NULL, manager_found, nullif(expected, false)) AS manager_found"
-        return self.decide(expected.selectExpr("* EXCEPT (outcome, manager_found, expected)", found), catalog)
+        """Follow overturned hirings down, and overturned dismissals up, whole chains of managers at once."""
+        foreseen = _with_blocked_dismissals(_with_managers_found(judged, believed), believed)
+        return None if foreseen is judged else self.decide(foreseen.drop("outcome"), catalog)
 
     def events(self, accepted: DataFrame, catalog: StoredCatalog) -> DataFrame:
         return self.emit(accepted, event(EMPLOYEES, {"original_emp_id": "pers_id"}, EMPLOYEE_FIELDS))
+
+
+def _with_managers_found(judged: DataFrame, believed: DataFrame) -> DataFrame:
+    """A command shares the fate of its manager's last insert, if it found the manager just as that was believed."""
+    fate = f"struct(seq, believed IS NOT NULL AS believed, outcome = '{OK}' AS accepted) AS fate"
+    hirings = (
+        judged.where(f"action = 'INSERT' AND outcome IN ('{OK}', '{NO_PARENT}')")
+        .join(believed.selectExpr("since AS seq", "true AS believed"), "seq", "left")
+        .selectExpr("pers_id AS manager_id", "seq", fate)
+    )
+    managed = judged.where("action <> 'DELETE' AND manager_id IS NOT NULL")
+    asking = managed.selectExpr("manager_id", "seq", "manager_found IS NOT NULL AS found")
+    merged = stage(union_all([asking, hirings]))
+    linked = running_by_seq(merged, ["manager_id"], "found IS NULL", manager=("last", "fate"))
+    following = linked.where("found = manager.believed")
+    links = stage(following.selectExpr("seq AS id", "manager.seq AS parent", "manager.accepted AS value", "found"))
+    if links.where("value <> found").isEmpty():
+        return judged
+    expected = judged.join(value_at_top(links).toDF("seq", "expected"), "seq", "left")
+    found = "IF(expected IS NULL, manager_found, nullif(expected, false)) AS manager_found"
+    return expected.selectExpr("* EXCEPT (manager_found, expected)", found)
+
+
+def _with_blocked_dismissals(judged: DataFrame, believed: DataFrame) -> DataFrame:
+    """Whoever was believed to go but stays keeps their manager in use at the manager's next delete, and so on up."""
+    deletes = judged.where("action = 'DELETE'").selectExpr("seq", f"bigint(outcome = '{IN_USE}') AS value")
+    dismissals = believed.selectExpr("until AS seq", "pers_id", "manager_id").join(deletes, "seq")
+    of_managers = dismissals.selectExpr("pers_id AS manager_id", "seq", "seq AS dismissal")
+    if dismissals.where("value = 1").join(of_managers, "manager_id", "left_semi").isEmpty():
+        return judged
+    asking = dismissals.selectExpr("nullif(manager_id, pers_id) AS manager_id", "seq", "value")
+    merged = stage(union_all([asking, of_managers]))
+    linked = running_by_seq(merged, ["manager_id"], descending=True, parent=("last", "dismissal"))
+    chains = roll_up_chains(linked.where("dismissal IS NULL").selectExpr("seq AS id", "parent", "value"))
+    blocked = judged.join(chains.selectExpr("id AS seq", "total AS staying"), "seq", "left")
+    return blocked.selectExpr("* EXCEPT (uses, staying)", "greatest(uses, staying) AS uses")

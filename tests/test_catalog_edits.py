@@ -220,18 +220,24 @@ def test_forced_deletes_leave_the_catalogue_without_their_dependents(runs, datas
         assert_same_rows(rows_of(store[name]), pick(detached, *store[name].columns))
 
 
-def test_a_refused_chain_of_a_thousand_managers_settles_in_a_few_passes(smallest):
+@pytest.mark.parametrize("refused", ["hirings", "dismissals"])
+def test_a_refused_chain_of_a_thousand_managers_settles_in_a_few_passes(smallest, refused):
     stored = Catalog(smallest.rows)
-    first = max(stored.persons) + 2
-    # Made-up hirings, each under the one before, and the first under someone who does not exist.
+    ids = range(max(stored.persons) + 2, max(stored.persons) + 1002)
+    # Made-up employees, each under the one before.
+    if refused == "hirings":
+        # The first one's manager does not exist, and one in the middle needs none.
+        ops = [(op, n) for n in ids for op in ("insert", "update" if n % 2 else "insert")]
+        top = ids[700]
+    else:
+        # They are to go from the bottom up, but the very last stays.
+        ops, top = [("insert", n) for n in ids] + [("delete", n) for n in ids[-2::-1]], ids[0]
     person = dict.fromkeys(COMMAND_COLUMNS) | dict.fromkeys(["last_name", "first_name", "social_sec_num"], "x")
     person |= {"email": "x@example.org", "salary": Decimal(1), "job_id": min(stored.jobs)}
     commands = [
-        person | {"seq": 2 * n + step, "op": op, "pers_id": first + n, "manager_id": first + n - 1}
-        for n in range(1000)
-        for step, op in enumerate(["insert_employee", "update_employee" if n % 2 else "insert_employee"])
+        person | {"seq": seq, "op": f"{op}_employee", "pers_id": n, "manager_id": None if n == top else n - 1}
+        for seq, (op, n) in enumerate(ops)
     ]
-    commands[1400]["manager_id"] = None
     rows = smallest.spark.createDataFrame(commands, Table(COMMAND_COLUMNS).ddl)
     batch = CallOrder(smallest.new_store(), stage(rows.selectExpr("*", "false AS implied")))
     outcomes = tuples_of(batch.judge()[families.EMPLOYEES], "seq", "outcome")
