@@ -31,6 +31,8 @@ _TOP_BIT = 14
 _MAX_WEIGHT = 15
 _PIECE_WORDS = 1024
 
+_LOOKAHEAD_WORDS = 16
+
 
 @dataclass(frozen=True)
 class SimHash:
@@ -63,7 +65,7 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, simhash: SimHa
     suspects = lines.where("piece = 0").join(buckets.hint("shuffle_hash"), "id", "left_semi")
     suspects = materialize(_with_wording(suspects.select("id", *_PLACE, "blocks"), keyed))
 
-    items = suspects.select("id", "blocks", "wording")
+    items = suspects.selectExpr("id", "blocks", "wording", "length(wording) AS length")
     grouped = with_root(suspects, similar_groups(buckets.distinct(), items, _similar(similarity, simhash)))
     place = f"struct({', '.join(_PLACE)})"
     firsts = grouped.groupBy("root").agg(F.expr(f"min({place}) AS first"))
@@ -113,6 +115,30 @@ def block_keys(simhash: SimHash) -> str:
     return f"array_distinct(array({', '.join(keys)}))"
 
 
+def edits_at_most(a: str, b: str) -> str:
+    """An upper bound on the edit distance of two wordings: the cost of aligning their words greedily.
+
+    Where the words differ, one is dropped if the other wording's next two turn up soon after it.
+    """
+
+    def comes_soon(words: str, at: str, others: str, other_at: str) -> str:
+        same = " AND ".join(f"get({words}, {at} + ahead + {n}) = get({others}, {other_at} + {n})" for n in (0, 1))
+        return f"exists(sequence(1, {_LOOKAHEAD_WORDS}), ahead -> {same})"
+
+    def advance(in_a: int, in_b: int, cost: str) -> str:
+        return f"struct(at.i + {in_a} AS i, at.j + {in_b} AS j, at.cost + {cost} AS cost)"
+
+    x, y = "coalesce(concat(get(xs, at.i), ' '), '')", "coalesce(concat(get(ys, at.j), ' '), '')"
+    step = (
+        f"CASE WHEN get(xs, at.i) <=> get(ys, at.j) THEN {advance(1, 1, '0')}"
+        f" WHEN {comes_soon('xs', 'at.i', 'ys', 'at.j')} THEN {advance(1, 0, f'length({x})')}"
+        f" WHEN {comes_soon('ys', 'at.j', 'xs', 'at.i')} THEN {advance(0, 1, f'length({y})')}"
+        f" ELSE {advance(1, 1, f'greatest(length({x}), length({y}))')} END"
+    )
+    walk = f"aggregate(sequence(1, size(xs) + size(ys)), struct(0 AS i, 0 AS j, 0 AS cost), (at, turn) -> {step}).cost"
+    return let("xs", f"split({a}, ' ')", let("ys", f"split({b}, ' ')", walk))
+
+
 def _distinct_lines(docs: DataFrame) -> DataFrame:
     """Each wording once, with its `id`, its number of `occurrences` and the place of the first."""
     lines = docs.selectExpr(*_DOCUMENT, "posexplode(split(text, '\\n')) AS (line_no, line)")
@@ -133,11 +159,14 @@ def _with_wording(lines: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _similar(similarity: float, simhash: SimHash) -> str:
+    """The edit distance takes quadratic time, so it is computed only where two linear bounds leave doubt."""
     bits = " + ".join(f"bit_count(a.blocks[{block}] ^ b.blocks[{block}])" for block in range(simhash.blocks))
-    edits = f"CAST(floor(greatest(length(a.wording), length(b.wording)) * (1 - {similarity}BD)) AS int)"
-    # The cost of an edit distance grows with its limit, and most near copies pass a much lower one.
-    within = " OR ".join(f"levenshtein(a.wording, b.wording, shiftright({edits}, {cut})) >= 0" for cut in (4, 2, 0))
-    return f"IF({bits} <= {simhash.max_distance}, {within}, false)"
+    edits = f"CAST(floor(greatest(a.length, b.length) * (1 - {similarity}BD)) AS int)"
+    return (
+        f"CASE WHEN {bits} > {simhash.max_distance} OR abs(a.length - b.length) > {edits} THEN false"
+        f" WHEN {edits_at_most('a.wording', 'b.wording')} <= {edits} THEN true"
+        f" ELSE levenshtein(a.wording, b.wording, {edits}) >= 0 END"
+    )
 
 
 def _keep_lines(docs: DataFrame, firsts: DataFrame, beaten: DataFrame) -> DataFrame:
