@@ -7,7 +7,8 @@ principle, two lines then agree in a block if they differ in fewer bits, or in f
 are blocks. A dense projection would let one changed word flip bits in every block of a short line.
 
 A block with very few words says little, so it is joined together with as many of the following blocks
-as it takes to carry `min_weight`. Candidates are verified, and the first line of each group stays.
+as it takes to carry `min_weight` in different words. Candidates are verified, and the first line of each
+connected group stays.
 """
 
 from dataclasses import dataclass
@@ -89,12 +90,14 @@ def fingerprint_lines(lines: DataFrame, simhash: SimHash) -> DataFrame:
     )
     counters = range(simhash.block_bits // 4)
     votes = [f"sum((shiftright(bits, {index}) & {_LANES}) * weight) AS votes_{index}" for index in counters]
-    counted = words.groupBy(*keys, "block").agg(*exprs("sum(weight) AS weight", *votes))
+    # Each word marks one of 64 bits, so the marks tell how many of a block's few words are different.
+    variety = "bit_count(bit_or(shiftleft(1L, CAST(bits & 63 AS int)))) / count(*) AS variety"
+    counted = words.groupBy(*keys, "block").agg(*exprs("sum(weight) AS weight", variety, *votes))
 
     # The offset carries a counter into its top bit exactly if more than half of the weight voted for 1.
     offset = f"({2**_TOP_BIT - 1} - weight DIV 2) * {_LANES}"
     majorities = [f"shiftleft(shiftright(votes_{n} + {offset}, {_TOP_BIT}) & {_LANES}, {n})" for n in counters]
-    decided = counted.selectExpr(*keys, "block", "weight", f"{' | '.join(majorities)} AS bits")
+    decided = counted.selectExpr(*keys, "block", "weight * variety AS weight", f"{' | '.join(majorities)} AS bits")
 
     def by_block(value: str) -> str:
         return f"array({', '.join(f'sum(IF(block = {block}, {value}, 0))' for block in range(simhash.blocks))})"
