@@ -37,7 +37,7 @@ _LOOKAHEAD_WORDS = 16
 
 @dataclass(frozen=True)
 class SimHash:
-    """The shape of a fingerprint. `block_bits` is a multiple of 4 up to 64.
+    """The shape of a fingerprint. There are at least two blocks, and `block_bits` is a multiple of 4 up to 64.
 
     A word weighs its bytes beyond the second, but at least 1, which mutes function words. Lines whose
     fingerprints differ in more than `max_distance` bits are not linked.
@@ -62,7 +62,7 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, simhash: SimHa
     """
     keyed = packed(docs, "doc_id", "xxhash64(text) AS version", "text")
     lines = materialize(fingerprint_lines(_distinct_lines(keyed), simhash))
-    buckets = crowded(lines.selectExpr("id", "-occurrences AS rank", f"explode({block_keys(simhash)}) AS bucket"))
+    buckets = crowded(lines.selectExpr("id", "-occurrences AS rank", "explode(buckets) AS bucket"))
     suspects = lines.where("piece = 0").join(buckets.hint("shuffle_hash"), "id", "left_semi")
     suspects = materialize(_with_wording(suspects.select("id", *_PLACE, "blocks"), keyed))
 
@@ -79,7 +79,7 @@ def normalised(line: str) -> str:
 
 
 def fingerprint_lines(lines: DataFrame, simhash: SimHash) -> DataFrame:
-    """Replace the `wording` of distinct lines by (`piece`, `blocks`, `weights`): each block's bits and weight."""
+    """Replace the `wording` of distinct lines by (`piece`, `blocks`, `buckets`): the bits and the join keys."""
     keys = [*(name for name in lines.columns if name != "wording"), "piece"]
     words = lines.selectExpr("*", "posexplode(split(wording, ' ')) AS (position, word)").selectExpr(
         *keys[:-1],
@@ -99,23 +99,11 @@ def fingerprint_lines(lines: DataFrame, simhash: SimHash) -> DataFrame:
     majorities = [f"shiftleft(shiftright(votes_{n} + {offset}, {_TOP_BIT}) & {_LANES}, {n})" for n in counters]
     decided = counted.selectExpr(*keys, "block", "weight * variety AS weight", f"{' | '.join(majorities)} AS bits")
 
-    def by_block(value: str) -> str:
-        return f"array({', '.join(f'sum(IF(block = {block}, {value}, 0))' for block in range(simhash.blocks))})"
-
-    return decided.groupBy(*keys).agg(*exprs(f"{by_block('bits')} AS blocks", f"{by_block('weight')} AS weights"))
-
-
-def block_keys(simhash: SimHash) -> str:
-    """A fingerprint's join keys: each block with the following ones that it needs, or else all of them."""
-    keys = []
-    for first in range(simhash.blocks):
-        cases = []
-        for length in range(1, simhash.blocks):
-            run = [(first + step) % simhash.blocks for step in range(length)]
-            weight, bits = " + ".join(f"weights[{b}]" for b in run), ", ".join(f"blocks[{b}]" for b in run)
-            cases.append(f"WHEN {weight} >= {simhash.min_weight} THEN xxhash64({first}, {bits})")
-        keys.append(f"CASE {' '.join(cases)} ELSE xxhash64(blocks) END")
-    return f"array_distinct(array({', '.join(keys)}))"
+    blocks = range(simhash.blocks)
+    by_block = [f"sum(IF(block = {n}, {name}, 0)) AS {name}_{n}" for n in blocks for name in ("bits", "weight")]
+    whole = decided.groupBy(*keys).agg(*exprs(*by_block))
+    fingerprint = f"array({', '.join(f'bits_{n}' for n in blocks)}) AS blocks"
+    return whole.selectExpr(*keys, fingerprint, f"{_block_keys(simhash)} AS buckets")
 
 
 def edits_at_most(a: str, b: str) -> str:
@@ -142,6 +130,18 @@ def edits_at_most(a: str, b: str) -> str:
     return let("xs", f"split({a}, ' ')", let("ys", f"split({b}, ' ')", walk))
 
 
+def _block_keys(simhash: SimHash) -> str:
+    """A fingerprint's join keys: each block with the following ones that it needs, or else all of them."""
+    blocks, keys = range(simhash.blocks), []
+    for first in blocks:
+        run = [(first + step) % simhash.blocks for step in blocks]
+        light = [f"{' + '.join(f'weight_{n}' for n in run[:length])} < {simhash.min_weight}" for length in blocks[1:]]
+        needed = [f"bits_{first}", *(f"IF({test}, bits_{n}, NULL)" for test, n in zip(light[:-1], run[1:]))]
+        everything = ", ".join(f"bits_{n}" for n in blocks)
+        keys.append(f"IF({light[-1]}, xxhash64({everything}), xxhash64({first}, {', '.join(needed)}))")
+    return f"array_distinct(array({', '.join(keys)}))"
+
+
 def _distinct_lines(docs: DataFrame) -> DataFrame:
     """Each wording once, with its `id`, its number of `occurrences` and the place of the first."""
     lines = docs.selectExpr(*_DOCUMENT, "posexplode(split(text, '\\n')) AS (line_no, line)")
