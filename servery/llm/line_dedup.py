@@ -1,6 +1,6 @@
 """Remove lines that repeat across a corpus, exactly or nearly, by SimHash and edit similarity.
 
-Every distinct normalised line gets a SimHash (Charikar, 2002) of its words, weighted by their length.
+Every distinct line gets a SimHash (Charikar, 2002) of its normalised words, weighted by their length.
 The fingerprint has several blocks, and lines that agree in a block are candidates (Manku, Jain and Das
 Sarma, 2007). The projection is sparse: a word votes on the bits of one block only. By the pigeonhole
 principle, two lines then agree in a block if they differ in fewer bits, or in fewer words, than there
@@ -74,14 +74,10 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, simhash: SimHa
     return _keep_lines(keyed.drop("text"), lines.where("piece = 0"), materialize(beaten.select(*_PLACE)))
 
 
-def normalised(line: str) -> str:
-    return f"array_join(regexp_extract_all(lower({line}), {_WORD}, 0), ' ')"
-
-
 def fingerprint_lines(lines: DataFrame, simhash: SimHash) -> DataFrame:
-    """Replace the `wording` of distinct lines by (`piece`, `blocks`, `buckets`): the bits and the join keys."""
-    keys = [*(name for name in lines.columns if name != "wording"), "piece"]
-    words = lines.selectExpr("*", "posexplode(split(wording, ' ')) AS (position, word)").selectExpr(
+    """Replace each distinct `line` that has words by (`piece`, `blocks`, `buckets`): the bits and the join keys."""
+    keys = [*(name for name in lines.columns if name != "line"), "piece"]
+    words = lines.selectExpr("*", f"posexplode({_words('line')}) AS (position, word)").selectExpr(
         *keys[:-1],
         f"CAST(position DIV {_PIECE_WORDS} AS int) AS piece",
         f"pmod(hash(word), {simhash.blocks}) AS block",
@@ -130,6 +126,10 @@ def edits_at_most(a: str, b: str) -> str:
     return let("xs", f"split({a}, ' ')", let("ys", f"split({b}, ' ')", walk))
 
 
+def _words(line: str) -> str:
+    return f"regexp_extract_all(lower({line}), {_WORD}, 0)"
+
+
 def _block_keys(simhash: SimHash) -> str:
     """A fingerprint's join keys: each block with the following ones that it needs, or else all of them."""
     blocks, keys = range(simhash.blocks), []
@@ -143,12 +143,11 @@ def _block_keys(simhash: SimHash) -> str:
 
 
 def _distinct_lines(docs: DataFrame) -> DataFrame:
-    """Each wording once, with its `id`, its number of `occurrences` and the place of the first."""
+    """Each line once, with its `id`, its number of `occurrences` and the place of the first."""
     lines = docs.selectExpr(*_DOCUMENT, "posexplode(split(text, '\\n')) AS (line_no, line)")
-    worded = lines.where(f"line RLIKE {_WORD}").selectExpr(*_PLACE, f"{normalised('line')} AS wording")
-    totals = ("first(wording) AS wording", "count(*) AS occurrences", f"min(struct({', '.join(_PLACE)})) AS first")
-    distinct = worded.groupBy(F.expr(f"{digest('wording')} AS id")).agg(*exprs(*totals))
-    return distinct.select("id", "wording", "occurrences", "first.*")
+    totals = ("first(line) AS line", "count(*) AS occurrences", f"min(struct({', '.join(_PLACE)})) AS first")
+    distinct = lines.groupBy(F.expr(f"{digest('line')} AS id")).agg(*exprs(*totals))
+    return distinct.select("id", "line", "occurrences", "first.*")
 
 
 def _with_wording(lines: DataFrame, docs: DataFrame) -> DataFrame:
@@ -158,7 +157,7 @@ def _with_wording(lines: DataFrame, docs: DataFrame) -> DataFrame:
     picked = "transform(wanted, one -> struct(one.id, one.line_no, one.blocks, lines[one.line_no]))"
     picked = f"inline({let('lines', "split(text, '\\n')", picked)}) AS (id, line_no, blocks, line)"
     once = found.selectExpr(*_DOCUMENT, picked).dropDuplicates(["id"])
-    return once.selectExpr("id", *_PLACE, "blocks", f"{normalised('line')} AS wording")
+    return once.selectExpr("id", *_PLACE, "blocks", f"array_join({_words('line')}, ' ') AS wording")
 
 
 def _similar(similarity: float, simhash: SimHash) -> str:
