@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from servery.functions.sql import exprs, literal
-from servery.llm.frames import broadcast_if_small, digest, materialize, packed, unpacked
+from servery.llm.frames import broadcast_if_small, digest, materialize, packed, tidily, unpacked
 from servery.operators.ordering import highest
 
 _SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
@@ -46,16 +46,8 @@ def find_leaks(
     """
     if not 0 < containment <= 1:
         raise ValueError("containment must be above 0 and at most 1")
-    origins = materialize(_passages(benchmark, passage_words, shingle_words))
-    required = f"CAST(ceil(size(shingles) * {containment}BD) AS int) AS required"
-    passages = materialize(origins.drop("item_id").distinct().selectExpr("*", required))
-
-    hits = materialize(_shingle_hits(docs, passages))
-    shift = "size" if max_shift is None else str(max_shift)
-    candidates = _candidate_windows(hits, broadcast_if_small(_prefixes(passages, hits)), shift)
-    windows = materialize(_verified(candidates, hits, passages, shift))
-    leaks = materialize(_spans(windows).join(_items(windows, origins), "doc"))
-
+    spark, shift = docs.sparkSession, "size" if max_shift is None else str(max_shift)
+    leaks = tidily(spark, lambda: _leaks(docs, _passages(benchmark, passage_words, shingle_words), containment, shift))
     n_words = f"CAST(coalesce(regexp_count(text, {_WORD}), 0) AS bigint) AS n_words"
     return unpacked(
         packed(docs, f"{digest('text')} AS doc", n_words).join(leaks, "doc", "left"),
@@ -67,6 +59,17 @@ def find_leaks(
     )
 
 
+def _leaks(docs: DataFrame, item_passages: DataFrame, containment: float, shift: str) -> DataFrame:
+    """(doc, n_hit, spans, item_ids) of the distinct texts that hold a passage."""
+    origins = materialize(item_passages)
+    required = f"CAST(ceil(size(shingles) * {containment}BD) AS int) AS required"
+    passages = materialize(origins.drop("item_id").distinct().selectExpr("*", required))
+    hits = materialize(_shingle_hits(docs, passages))
+    candidates = _candidate_windows(hits, broadcast_if_small(_prefixes(passages, hits)), shift)
+    windows = materialize(_verified(candidates, hits, passages, shift))
+    return _spans(windows).join(_items(windows, origins), "doc")
+
+
 def _words(text: str) -> str:
     before, after = string.ascii_uppercase + _SEPARATORS, string.ascii_lowercase + " " * len(_SEPARATORS)
     return f"array_remove(split(translate(coalesce({text}, ''), {literal(before)}, {literal(after)}), ' '), '')"

@@ -1,13 +1,13 @@
 """DataFrame steps that the corpus operators share. None of them runs Python on the executors."""
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from contextvars import copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from servery.operators.sizing import source_bytes
-from servery.sources.scratch import stage
+from servery.sources.scratch import scratch_scope, stage
 
 # The largest Parquet table that is broadcast. It takes several times as much memory.
 MAX_BROADCAST_BYTES = 16 * 2**20
@@ -49,10 +49,18 @@ def materialize(rows: DataFrame) -> DataFrame:
         conf.set(_RELEASE_SHUFFLES, "false")
 
 
+def tidily(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `build` returns, and remove all that it staged on the way there."""
+    outside = copy_context()
+    with scratch_scope(spark):
+        return outside.run(materialize, build())
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Materialize a join's side and mark it for broadcast if its measured size allows; else the join shuffles."""
     table = materialize(rows)
-    return F.broadcast(table) if source_bytes(table) <= MAX_BROADCAST_BYTES else table
+    file_bytes = int(table._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    return F.broadcast(table) if file_bytes <= MAX_BROADCAST_BYTES else table
 
 
 def literal_table(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:

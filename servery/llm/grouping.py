@@ -74,9 +74,8 @@ def with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
 
 
-def document_classes(docs: DataFrame, roots: DataFrame) -> DataFrame:
-    """For rows (`doc_id`, `id`): `doc_id`, the lowest doc_id of its group as `class_id`, and `class_size`."""
-    rooted = materialize(with_root(docs, roots))
+def document_classes(rooted: DataFrame) -> DataFrame:
+    """For rows (`doc_id`, `root`): `doc_id`, the lowest doc_id of its group as `class_id`, and `class_size`."""
     classes = rooted.groupBy("root").agg(*exprs("min(doc_id) AS class_id", "count(*) AS class_size"))
     return lookup_null_safe(rooted, classes, ["root"], "inner").select("doc_id", "class_id", "class_size")
 

@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from servery.functions.sql import exprs, literal
-from servery.llm.frames import digest, let, materialize, packed, unpacked
+from servery.llm.frames import digest, let, materialize, packed, tidily, unpacked
 from servery.llm.grouping import crowded, similar_groups, with_root
-from servery.operators.joins import lookup_null_safe
+from servery.operators.joins import lookup_null_safe, union_all
 
 _WORD = literal(r"[\p{javaLetterOrDigit}\p{M}]+")
 _DOCUMENT = ("doc_id", "version")
@@ -61,17 +61,18 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, simhash: SimHa
     document and get the same result. No documents give no rows.
     """
     keyed = packed(docs, "doc_id", "xxhash64(text) AS version", "text")
-    lines = materialize(fingerprint_lines(_distinct_lines(keyed), simhash))
-    buckets = crowded(lines.selectExpr("id", "-occurrences AS rank", "explode(buckets) AS bucket"))
-    suspects = lines.where("piece = 0").join(buckets.hint("shuffle_hash"), "id", "left_semi")
-    suspects = materialize(_with_wording(suspects.select("id", *_PLACE, "blocks"), keyed))
+    kept = tidily(docs.sparkSession, lambda: _first_lines(keyed, similarity, simhash))
+    marked = lookup_null_safe(keyed.drop("text"), kept.hint("shuffle_hash"), _DOCUMENT)
 
-    items = suspects.selectExpr("id", "blocks", "wording", "length(wording) AS length")
-    grouped = with_root(suspects, similar_groups(buckets.distinct(), items, _similar(similarity, simhash)))
-    place = f"struct({', '.join(_PLACE)})"
-    firsts = grouped.groupBy("root").agg(F.expr(f"min({place}) AS first"))
-    beaten = lookup_null_safe(grouped, firsts, ["root"], "inner").where(f"{place} != first")
-    return _keep_lines(keyed.drop("text"), lines.where("piece = 0"), materialize(beaten.select(*_PLACE)))
+    wordless = f"filter(sequence(0, size(lines) - 1), line_no -> lines[line_no] NOT RLIKE {_WORD})"
+    staying = f"transform(sort_array(concat(coalesce(kept, array()), {wordless})), line_no -> lines[line_no])"
+    result = let("lines", "split(row.text, '\\n')", f"struct(array_size(lines) AS total, {staying} AS staying)")
+    return unpacked(
+        marked.selectExpr("row", f"IF(row.text IS NULL, NULL, {result}) AS result"),
+        text="array_join(result.staying, '\\n')",
+        n_lines="coalesce(result.total, 0)",
+        n_removed="coalesce(result.total - array_size(result.staying), 0)",
+    )
 
 
 def fingerprint_lines(lines: DataFrame, simhash: SimHash) -> DataFrame:
@@ -126,6 +127,23 @@ def edits_at_most(a: str, b: str) -> str:
     return let("xs", f"split({a}, ' ')", let("ys", f"split({b}, ' ')", walk))
 
 
+def _first_lines(docs: DataFrame, similarity: float, simhash: SimHash) -> DataFrame:
+    """Per document that has any, the numbers of the lines that are the first of their group, as `kept`."""
+    pieces = materialize(fingerprint_lines(_distinct_lines(docs), simhash))
+    lines = pieces.where("piece = 0")
+    buckets = crowded(pieces.selectExpr("id", "-occurrences AS rank", "explode(buckets) AS bucket"))
+    suspects = materialize(_with_wording(lines.join(buckets.hint("shuffle_hash"), "id", "left_semi"), docs))
+
+    items = suspects.selectExpr("id", "blocks", "wording", "length(wording) AS length")
+    grouped = with_root(suspects, similar_groups(buckets.distinct(), items, _similar(similarity, simhash)))
+    place = f"struct({', '.join(_PLACE)})"
+    firsts = grouped.groupBy("root").agg(F.expr(f"min({place}) AS first"))
+    beaten = lookup_null_safe(grouped, firsts, ["root"], "inner").where(f"{place} != first")
+
+    marks = union_all([lines.select(*_PLACE), beaten.selectExpr(*_DOCUMENT, "line_no AS beaten")])
+    return marks.groupBy(*_DOCUMENT).agg(F.expr("array_except(collect_list(line_no), collect_list(beaten)) AS kept"))
+
+
 def _words(line: str) -> str:
     return f"regexp_extract_all(lower({line}), {_WORD}, 0)"
 
@@ -169,20 +187,3 @@ def _similar(similarity: float, simhash: SimHash) -> str:
         f" WHEN {edits_at_most('a.wording', 'b.wording')} <= {edits} THEN true"
         f" ELSE levenshtein(a.wording, b.wording, {edits}) >= 0 END"
     )
-
-
-def _keep_lines(docs: DataFrame, firsts: DataFrame, beaten: DataFrame) -> DataFrame:
-    """Keep the lines without words, and those in `firsts` but not in `beaten`."""
-    marks = firsts.selectExpr(*_PLACE, "true AS first").unionByName(beaten.selectExpr(*_PLACE, "false AS first"))
-    kept = "array_except(collect_list(IF(first, line_no, NULL)), collect_list(IF(first, NULL, line_no))) AS kept"
-    marked = lookup_null_safe(docs, marks.groupBy(*_DOCUMENT).agg(F.expr(kept)).hint("shuffle_hash"), _DOCUMENT)
-
-    wordless = f"filter(sequence(0, size(lines) - 1), line_no -> lines[line_no] NOT RLIKE {_WORD})"
-    staying = f"transform(sort_array(concat(coalesce(kept, array()), {wordless})), line_no -> lines[line_no])"
-    result = let("lines", "split(row.text, '\\n')", f"struct(array_size(lines) AS total, {staying} AS staying)")
-    return unpacked(
-        marked.selectExpr("row", f"IF(row.text IS NULL, NULL, {result}) AS result"),
-        text="array_join(result.staying, '\\n')",
-        n_lines="coalesce(result.total, 0)",
-        n_removed="coalesce(result.total - array_size(result.staying), 0)",
-    )

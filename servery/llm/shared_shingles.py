@@ -134,5 +134,5 @@ def _runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _blobs(values: np.ndarray, counts: np.ndarray) -> pa.Array:
     """The bytes of consecutive runs of `values`, one binary value per run."""
-    borders = (offsets(counts) * values.itemsize).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(borders), pa.py_buffer(values.tobytes())])
+    borders = pa.py_buffer((offsets(counts) * values.itemsize).astype(np.int32))
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, borders, pa.py_buffer(values.tobytes())])

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from servery.functions.sql import literal, literals
-from servery.llm.frames import digest, let, materialize, packed, unpacked
-from servery.llm.grouping import crowded, document_classes, similar_groups
+from servery.llm.frames import digest, let, materialize, packed, tidily, unpacked
+from servery.llm.grouping import crowded, document_classes, similar_groups, with_root
 
 # Articles, auxiliaries and other very common words of English, German, French and Spanish.
 COMMON_WORDS = (
@@ -98,13 +98,18 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, spots: Spots = Sp
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
+    return document_classes(tidily(docs.sparkSession, lambda: _grouped_sets(docs, threshold, spots)))
+
+
+def _grouped_sets(docs: DataFrame, threshold: float, spots: Spots) -> DataFrame:
+    """Each row's `doc_id`, the `id` that stands for its set of signatures, and the `root` of that set's group."""
     signed = fingerprint_documents(docs.select("doc_id", "text"), spots)
     signed = materialize(signed.selectExpr("doc_id", f"{digest('CAST(signatures AS string)')} AS id", "signatures"))
     sets = materialize(signed.select("id", "signatures").dropDuplicates(["id"]))
     buckets = crowded(materialize(_pruned_index(sets, threshold)))
     suspects = materialize(sets.join(buckets, "id", "left_semi"))
     similar = f"{pruned_jaccard('a.signatures', 'b.signatures', threshold)} >= {threshold}D"
-    return document_classes(signed.select("doc_id", "id"), similar_groups(buckets, suspects, similar))
+    return with_root(signed.select("doc_id", "id"), similar_groups(buckets, suspects, similar))
 
 
 def _pruned_index(sets: DataFrame, threshold: float) -> DataFrame:
@@ -117,9 +122,6 @@ def _pruned_index(sets: DataFrame, threshold: float) -> DataFrame:
     by_rarity = F.expr("sort_array(collect_list(struct(holders, spot))) AS spots")
     gathered = postings.join(shared, "spot").groupBy("id", "size").agg(by_rarity, F.expr("sum(holders) AS company"))
     prefix = f"slice(spots.spot, 1, greatest(size(spots) - CAST(ceil(size * {threshold}BD) AS int) + 1, 0))"
-    return (
-        gathered.selectExpr("id", "-company / size AS rank", f"{length_partition('size', threshold)} AS own", prefix)
-        .toDF("id", "rank", "own", "prefix")
-        .selectExpr("id", "rank", "own", "explode(prefix) AS spot")
-        .selectExpr("id", "rank", "explode(array(xxhash64(spot, own), xxhash64(spot, own + 1))) AS bucket")
-    )
+    listed = gathered.selectExpr("*", f"{length_partition('size', threshold)} AS own", f"explode({prefix}) AS spot")
+    buckets = "explode(array(xxhash64(spot, own), xxhash64(spot, own + 1))) AS bucket"
+    return listed.selectExpr("id", "-company / size AS rank", buckets)

@@ -46,10 +46,9 @@ def calibrate_thresholds(scored: DataFrame, labels: DataFrame, min_examples: int
     examples = scored.selectExpr("doc_id", "lang", f"floor(score * {_SCORE_BINS}) AS bin").join(known, "doc_id")
     histogram = examples.groupBy("lang", "bin").agg(*exprs("count_if(toxic) AS toxic", "count(*) AS docs"))
     from_the_top = "OVER (PARTITION BY lang ORDER BY bin DESC)"
-    found, flagged, wanted = f"sum(toxic) {from_the_top}", f"sum(docs) {from_the_top}", "sum(toxic) OVER (PARTITION BY lang)"
     cuts = histogram.selectExpr(
         "*",
-        f"2 * {found} / ({flagged} + {wanted}) AS f1",
+        f"2 * sum(toxic) {from_the_top} / (sum(docs) {from_the_top} + sum(toxic) OVER (PARTITION BY lang)) AS f1",
         f"(bin + lead(bin, 1, -1) {from_the_top} + 1) / {2 * _SCORE_BINS} AS threshold",
     )
     best = exprs("max(struct(f1, threshold)).threshold AS threshold", "least(sum(toxic), sum(docs - toxic)) AS fewer")

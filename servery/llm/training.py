@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from servery.llm.frames import materialize
 from servery.llm.words import VALID_TEXT
 from servery.operators.joins import lookup_null_safe
+from servery.sources.scratch import scratch_scope
 
 
 @dataclass(frozen=True)
@@ -38,14 +39,19 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound, bala
         known, draw = lookup_null_safe(known, known.groupBy("label").count(), ["label"]), f"{draw} * `count`"
     drawn = known.selectExpr("doc_id", "label", f"{draw} AS draw").orderBy("draw", "doc_id").limit(bound.rows)
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").groupBy("doc_id", "label", "draw")
-    examples = materialize(texts.agg(F.expr(f"max({VALID_TEXT}) AS text")))
+    with scratch_scope(docs.sparkSession):
+        examples = _within(bound.text_bytes, materialize(texts.agg(F.expr(f"max({VALID_TEXT}) AS text"))))
+        sample = examples.selectExpr("xxhash64(text) AS hash", "label", "text").distinct().toArrow()
+    sample = sample.sort_by([("hash", "ascending"), ("label", "ascending")])
+    return sample["text"].combine_chunks(), sample["label"].to_pylist()
+
 
-    room, left_out = bound.text_bytes, []
+def _within(room: int, examples: DataFrame) -> DataFrame:
+    """The examples whose whole text still fits into `room` bytes when their turn in the draw comes."""
+    left_out = []
     for _, doc_id, size in sorted(examples.selectExpr("draw", "doc_id", "octet_length(text)").collect()):
         if size <= room:
             room -= size
         else:
             left_out.append(doc_id)
-    fitting = examples.where(~F.col("doc_id").isin(left_out)).selectExpr("xxhash64(text) AS hash", "label", "text")
-    sample = fitting.distinct().toArrow().sort_by([("hash", "ascending"), ("label", "ascending")])
-    return sample["text"].combine_chunks(), sample["label"].to_pylist()
+    return examples.where(~F.col("doc_id").isin(left_out))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from servery.functions.sql import exprs
-from servery.llm.frames import digest, materialize, packed, unpacked
+from servery.llm.frames import digest, materialize, packed, tidily, unpacked
 from servery.llm.grouping import crowded, document_classes, similar_groups, with_root
 from servery.llm.shared_shingles import shared_shingles
 from servery.llm.words import mix, salted
@@ -52,7 +52,7 @@ def near_duplicate_classes(docs: DataFrame, minhash: WeightedMinHash = WeightedM
     A text without words is like its exact copies only, and null is the empty text. Repeated rows are
     copies, a null id names a class only if no member has another, and no documents give no rows.
     """
-    return document_classes(*_grouped_texts(docs, minhash))
+    return document_classes(tidily(docs.sparkSession, lambda: _grouped_texts(docs, minhash)))
 
 
 def drop_near_duplicates(docs: DataFrame, minhash: WeightedMinHash = WeightedMinHash()) -> DataFrame:
@@ -60,7 +60,7 @@ def drop_near_duplicates(docs: DataFrame, minhash: WeightedMinHash = WeightedMin
 
     If several have it, their content decides.
     """
-    rooted = with_root(*_grouped_texts(docs, minhash))
+    rooted = tidily(docs.sparkSession, lambda: _grouped_texts(docs, minhash))
     firsts = rooted.groupBy("root").agg(F.expr("min(struct(doc_id IS NULL, doc_id, id)) AS first")).select("first.*")
     key = "concat(id, CAST(coalesce(CAST(doc_id AS string), '') AS binary)) AS key"
     keyed = packed(docs, "doc_id", f"{digest('text')} AS id").selectExpr("row", key)
@@ -94,8 +94,8 @@ def _uniform(bits: np.ndarray, field: int) -> np.ndarray:
     return (((bits >> (21 * field)).astype(np.int32) & (2**21 - 1)).astype(np.float32) + 0.5) * 2.0**-21
 
 
-def _grouped_texts(docs: DataFrame, minhash: WeightedMinHash) -> tuple[DataFrame, DataFrame]:
-    """Each row's (`doc_id`, `id`), where `id` stands for its text, and the roots of the texts' groups."""
+def _grouped_texts(docs: DataFrame, minhash: WeightedMinHash) -> DataFrame:
+    """Each row's `doc_id`, the `id` that stands for its text, and the `root` of that text's group."""
     if not 0 < minhash.threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     texts = docs.selectExpr("doc_id", f"{digest('text')} AS id", "text")
@@ -110,7 +110,7 @@ def _grouped_texts(docs: DataFrame, minhash: WeightedMinHash) -> tuple[DataFrame
     overlap = f"aggregate(array_intersect(a.terms, b.terms), 0L, (sum, term) -> sum + (term & {_WEIGHT_MASK}))"
     similar = f"IF({reaches('least(a.shared, b.shared)')}, {reaches(overlap)}, false)"
     buckets = crowded(materialize(_buckets(vectors, minhash)))
-    return index.select("doc_id", "id"), similar_groups(buckets, vectors, similar)
+    return with_root(index.select("doc_id", "id"), similar_groups(buckets, vectors, similar))
 
 
 def _vectors(shared: DataFrame, texts: int, threshold: float) -> DataFrame:

@@ -46,7 +46,8 @@ def test_held_out_accuracy_without_a_shuffle(spark, model):
 
 def test_spans_follow_code_switches_and_unknown_words_follow_their_neighbours(spark, model):
     rng = random.Random(24)
-    parts = [(lang, f"{prose(rng, count, lang)} x {prose(rng, 4, lang)}") for lang, count in zip(LANGS[::-1], (5, 25, 5))]
+    lengths = {"cc": 5, "bb": 25, "aa": 5}
+    parts = [(lang, f"{prose(rng, count, lang)} x {prose(rng, 4, lang)}") for lang, count in lengths.items()]
     text = "😀 " + " — 12. ".join(part for _, part in parts) + "!"
     found = identify_languages(frame(spark, [(1, "ßö"), (2, text)], partitions=1), model).where("doc_id = 2").first()
     assert [(span.lang, text[span.start : span.end]) for span in found.spans] == parts

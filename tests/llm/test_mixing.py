@@ -36,7 +36,8 @@ def test_every_shard_follows_the_weights():
     assert mixture.block_tokens == 2048
     by_shard = list(zip(*(share.quotas for share in mixture.shares)))
     assert max(map(sum, by_shard)) - min(map(sum, by_shard)) <= 1
-    assert all(abs(quota - sum(shard) * weight / 8) < 2 for shard in by_shard for quota, weight in zip(shard, (5, 2, 1)))
+    for quotas in by_shard:
+        assert all(abs(quota - sum(quotas) * weight / 8) < 2 for quota, weight in zip(quotas, (5, 2, 1)))
 
 
 def test_the_draw_fills_every_quota_and_uses_tokens_evenly(wary_spark):

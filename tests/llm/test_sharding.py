@@ -49,6 +49,6 @@ def test_fewer_rows_than_shards_and_none(spark):
 
 
 def test_written_shards_read_back(spark, tmp_path):
-    assigned = assign_shards(ids(spark, 100), 4)
-    write_shards(assigned, str(tmp_path / "shards"))
-    assert set(spark.read.parquet(str(tmp_path / "shards")).select(assigned.columns).collect()) == set(assigned.collect())
+    assigned, path = assign_shards(ids(spark, 100), 4), str(tmp_path / "shards")
+    write_shards(assigned, path)
+    assert set(spark.read.parquet(path).select(assigned.columns).collect()) == set(assigned.collect())

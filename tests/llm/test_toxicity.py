@@ -81,7 +81,8 @@ def test_each_language_gets_the_threshold_that_suits_its_scores(spark):
     spread = {"aa": (0.1, 0.3), None: (0.7, 0.9)}
     rows = [(lang, score, toxic) for lang, scores in spread.items() for toxic, score in enumerate(scores)] * 6
     rows += [("aa", 0.95, 0), ("rare", 0.4, 1), ("rare", 0.6, None)]
-    examples = frame(spark, [(n, *row) for n, row in enumerate(rows)], "doc_id int, lang string, score double, label int")
+    numbered = [(n, *row) for n, row in enumerate(rows)]
+    examples = frame(spark, numbered, "doc_id int, lang string, score double, label int")
     thresholds = calibrate_thresholds(examples.drop("label"), examples)
     assert dict(thresholds.collect()) == pytest.approx({"aa": 0.2, None: 0.8}, abs=0.002)
     flagged = flag_toxic(with_clashing(examples.drop("label")), thresholds).where("flagged").collect()
