@@ -10,17 +10,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from servery.functions.sql import exprs
-from servery.llm.frames import materialize
+from servery.llm.frames import materialize, source_bytes
 from servery.operators.joins import lookup_null_safe
 
 # What is left of a bucket is compared in squares of about this many members a side, each a join key of its own.
 TILE = 256
 
+_BYTES_PER_FILE = 4 * 2**20
+
 
 def crowded(buckets: DataFrame) -> DataFrame:
     """The rows of the buckets that have more than one."""
-    shared = materialize(buckets.groupBy("bucket").count().where("`count` > 1").select("bucket"))
-    return materialize(buckets.join(shared.hint("shuffle_hash"), "bucket", "left_semi"))
+    shared = _step(buckets.groupBy("bucket").count().where("`count` > 1").select("bucket"))
+    return _step(buckets.join(shared.hint("shuffle_hash"), "bucket", "left_semi"))
 
 
 def similar_groups(buckets: DataFrame, items: DataFrame, similar: str, tile: int = TILE) -> DataFrame:
@@ -35,12 +37,12 @@ def similar_groups(buckets: DataFrame, items: DataFrame, similar: str, tile: int
     then meets all members of other groups, in tiles and inside the join, which emits only the links.
     """
     items = items.selectExpr("id", "struct(*) AS item")
-    members = materialize(_distinct_buckets(buckets)).selectExpr("*", "id AS root", "true AS outside")
+    members = _step(_distinct_buckets(buckets)).selectExpr("*", "id AS root", "true AS outside")
     roots, pairs = None, math.inf
     while True:
-        followers = materialize(_followers(members))
+        followers = _step(_followers(members))
         roots = _merged(roots, _links_to_leaders(followers, items, similar))
-        members = materialize(_unsettled(followers, roots))
+        members = _step(_unsettled(followers, roots))
         before, (size, pairs) = pairs, members.selectExpr("count(*)", "sum(outsiders)").first()
         if not size:
             return roots
@@ -56,10 +58,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     while True:
-        edges = materialize(edges.distinct())
+        edges = _step(edges.distinct())
         ends = edges.selectExpr("stack(2, high, low, low, low) AS (node, neighbour)")
         nodes = ends.groupBy("node").agg(*exprs("min(neighbour) AS lowest", "count(*) AS degree"))
-        inner = materialize(nodes.where("lowest < node AND degree > 1").selectExpr("node AS low", "lowest"))
+        inner = _step(nodes.where("lowest < node AND degree > 1").selectExpr("node AS low", "lowest"))
         if inner.isEmpty():
             return edges.selectExpr("high AS id", "low AS root")
         raised = edges.join(inner, "low", "left").selectExpr("high", "coalesce(lowest, low) AS low")
@@ -80,6 +82,12 @@ def document_classes(rooted: DataFrame) -> DataFrame:
     return lookup_null_safe(rooted, classes, ["root"], "inner").select("doc_id", "class_id", "class_size")
 
 
+def _step(rows: DataFrame) -> DataFrame:
+    """Materialize in as many files as the input warrants, which is soon far smaller than the corpus."""
+    files = max(source_bytes(rows) // _BYTES_PER_FILE, rows.sparkSession.sparkContext.defaultParallelism)
+    return materialize(rows.coalesce(min(files, 2**31 - 1)))
+
+
 def _distinct_buckets(buckets: DataFrame) -> DataFrame:
     """Name each bucket after its members, so that those with the same members become one."""
     names = buckets.groupBy("bucket").agg(F.expr("bit_xor(xxhash64(id)) AS name"))
@@ -108,7 +116,7 @@ def _merged(roots: DataFrame | None, links: DataFrame) -> DataFrame:
     if roots is None:
         return moves
     moved = roots.join(moves.toDF("root", "new_root"), "root", "left")
-    return materialize(moved.selectExpr("id", "coalesce(new_root, root) AS root").unionByName(moves))
+    return _step(moved.selectExpr("id", "coalesce(new_root, root) AS root").unionByName(moves))
 
 
 def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
