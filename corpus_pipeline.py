@@ -5,12 +5,16 @@ one before it kept and returns documents with the same columns; the last adds `s
 columns are carried along whatever their names, and no documents give no rows.
 """
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from servery.llm.frames import materialize, packed, unpacked
+from servery import build_session
+from servery.llm.frames import materialize, packed, tidily, unpacked
 from servery.llm.mixing import draw_mixture, whole_documents, word_count
 from servery.llm.queries import GOOD_FROM, SHARDS, read_table, standard_mixture, verbatim_leaks, with_quality
-from servery.llm.sharding import assign_shards
+from servery.llm.sharding import assign_shards, write_shards
 from servery.llm.weighted_minhash import drop_near_duplicates
 
 
@@ -58,5 +62,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`. Each result is written to the shared checkpoint folder and read again."""
     docs = read_table(spark, sf_dir, "documents")
     for _, step in STAGES:
-        docs = materialize(step(spark, docs, sf_dir))
+        docs = tidily(spark, partial(step, spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("corpus", help="the folder with the documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder, which gets one subfolder per shard")
+    options = parser.parse_args()
+    write_shards(run(build_session(), options.corpus), options.output)
+
+
+if __name__ == "__main__":
+    main()
