@@ -30,9 +30,3 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     hashes = sorted(hashed for hashed, count in busiest.items() if count > threshold)
     listed = f"{key_hash} IN ({literals(hashes)})" if hashes else None
     return HotKeys("true" if len(hashes) > _MAX_LISTED_KEYS else listed, max(busiest.values(), default=0))
-
-
-def source_bytes(rows: DataFrame) -> int:
-    """The file size of the largest source that `rows` reads. A source of unknown size counts as huge."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return max(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
