@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 from concurrent.futures import Future
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -97,7 +98,7 @@ def _merge_all(
         }
         result = merge_dimension(dimension, store[dimension.versions_table], keyed, last_key, parents)
         is_reread = any(dimension in child.parents for child in dimensions)
-        return Merge(stage(result.trail), result.verdicts) if is_reread else result
+        return replace(result, trail=stage(result.trail)) if is_reread else result
 
     for dimension in dimensions:
         running[dimension] = pool.submit(merge, dimension)

@@ -1,6 +1,7 @@
 """The dimension jobs against a model that applies one event at a time."""
 
 from collections import defaultdict
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from functools import cache
 
@@ -27,8 +28,18 @@ MAINTAINED = {
 }
 
 
+class PatchingStore(Store):
+    """Takes every batch for a small one, so all changes go to the dimensions' patches."""
+
+    @contextmanager
+    def transaction(self):
+        with super().transaction() as transaction:
+            transaction.fits_patch = lambda *sizes: True
+            yield transaction
+
+
 def apply_in_two_overlapping_batches(spark, location, store_dir):
-    store = Store(spark, store_dir, export=location)
+    store = PatchingStore(spark, store_dir, export=location)
     feed = store["change_feed"]
     middle = feed.selectExpr("percentile_approx(seq, 0.5)").first()[0]
     apply_feed(store, feed.where(f"seq <= {middle}"))
@@ -121,8 +132,9 @@ def test_all_dimensions_are_written_however_the_feed_is_split(runs, dataset, job
     assert_same_rows(rows_of(written), pick(expected, *columns))
 
 
-def test_current_tables_hold_each_members_latest_version(runs, dataset):
-    store = runs[dataset, jobs.apply_change_feed].store
+@pytest.mark.parametrize("job", WHOLE_FEED)
+def test_current_tables_hold_each_members_latest_version(runs, dataset, job):
+    store = runs[dataset, job].store
     for dimension in DIMENSIONS:
         if dimension.history is History.DURABLE_KEY:
             history = sorted(rows_of(store[dimension.versions_table]), key=lambda row: row["from_date"])
