@@ -39,9 +39,10 @@ def shared_shingles(texts: DataFrame, width: int, text_bytes: int) -> DataFrame:
     # Sorting puts copies into one chunk, and makes a task that is run again deal out the same postings.
     in_order = texts.selectExpr("id", f"{VALID_TEXT} AS text").sortWithinPartitions("id")
     packets = in_order.mapInArrow(
-        partial(_deal, width, buckets), "bucket bigint, headers binary, shingles binary, repeats binary"
+        partial(_deal, width, buckets), "bucket int, headers binary, shingles binary, repeats binary"
     )
-    shared = packets.groupBy("bucket").applyInArrow(_sift, "id binary, length int, shingle bigint, repeats int")
+    by_bucket = packets.repartitionById(buckets, "bucket").groupBy("bucket")
+    shared = by_bucket.applyInArrow(_sift, "id binary, length int, shingle bigint, repeats int")
     # Copies in different chunks bring the same postings.
     return materialize(shared).groupBy("id", "length").agg(F.expr("collect_set(struct(shingle, repeats)) AS postings"))
 
@@ -91,7 +92,7 @@ def _packets(ids: np.ndarray, shingles: np.ndarray, lengths: np.ndarray, buckets
     packet_starts, packet_sizes = _runs(bucket)
     return pa.RecordBatch.from_pydict(
         {
-            "bucket": bucket[packet_starts],
+            "bucket": bucket[packet_starts].astype(np.int32),
             "headers": _blobs(headers, _runs(bucket[firsts])[1]),
             "shingles": _blobs(shingles, packet_sizes),
             "repeats": _blobs(repeats.astype("<i4"), packet_sizes),
