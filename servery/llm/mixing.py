@@ -24,6 +24,7 @@ from servery.functions.sql import literal
 from servery.llm.frames import join_ranges, literal_table, packed, unpacked
 from servery.operators.joins import lookup_null_safe
 from servery.operators.ordering import running
+from servery.operators.sizing import HotKeys
 
 # The plan is made on the driver and broadcast, so a column with more values than this is refused as a source.
 MAX_SOURCES = 100_000
@@ -154,8 +155,9 @@ def draw_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
         "CAST(size AS bigint) AS size",
         f"xxhash64({mixture.seed}, CAST(doc_id AS string), CAST(size AS bigint)) AS draw",
     ).selectExpr("*", "xxhash64(CAST(row AS string)) AS content")
-    piece = f"shiftright(draw, {63 - total.bit_length() // 2})"
-    lined_up = running(shuffled, ["source"], ["draw", "content"], piece, offset=("sum", "size"))
+    # Sources are few and large, so every one is cut into pieces.
+    piece, every_source = f"shiftright(draw, {63 - total.bit_length() // 2})", HotKeys("true", total)
+    lined_up = running(shuffled, ["source"], ["draw", "content"], piece, hot=every_source, offset=("sum", "size"))
 
     table = literal_table(docs.sparkSession, streams, "source string, origin bigint, lap bigint")
     laps = lookup_null_safe(lined_up, F.broadcast(table), ["source"], "inner").selectExpr(
