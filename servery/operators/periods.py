@@ -10,7 +10,7 @@ from servery.functions.calendar import BEGINNING, OPEN_END, seconds_between
 from servery.functions.sql import exprs, literal
 from servery.operators.joins import lookup_null_safe, same_id, union_all
 from servery.operators.ordering import running, running_by_seq, top_per_group
-from servery.operators.sizing import hot_keys
+from servery.operators.sizing import HotKeys, hot_keys
 from servery.sources.scratch import stage
 
 IS_OPEN = f"end_date = {literal(OPEN_END)}"
@@ -88,10 +88,10 @@ def _slice_long_histories(
     return sliced_rows, sliced_periods, [*keys, "_slice"]
 
 
-def merge_periods(periods: DataFrame, keys: Sequence[str]) -> DataFrame:
+def merge_periods(periods: DataFrame, keys: Sequence[str], hot: HotKeys | None = None) -> DataFrame:
     """Cover the same instants per key with as few periods as possible, by merging those that touch or overlap."""
     periods = periods.where("from_date < end_date").selectExpr(*keys, "from_date", "end_date")
-    order, hot = ["from_date", "end_date"], hot_keys(periods, keys)
+    order, hot = ["from_date", "end_date"], hot or hot_keys(periods, keys)
     reached = running(periods, keys, order, DAY_BLOCK, hot=hot, covered_to=("max", "end_date"))
     marked = reached.selectExpr(*periods.columns, "IF(from_date <= covered_to, NULL, from_date) AS opens")
     carried = running(marked, keys, [*order, "opens IS NULL"], DAY_BLOCK, hot=hot, opened=("max", "opens"))

@@ -20,9 +20,9 @@ from servery.model.dimensions import (
 from servery.model.members import PAYMENT_METHODS, REGULAR_MENU_TYPE, SET_MENU_TYPE
 from servery.model.tables import Tables
 from servery.operators.integrity import find_orphans
-from servery.operators.joins import lookup, union_all
-from servery.operators.ordering import highest
+from servery.operators.joins import lookup, lookup_null_safe, union_all
 from servery.operators.periods import LONG_HISTORY, join_valid_at, merge_periods
+from servery.operators.sizing import hot_keys
 from servery.sources.scratch import stage
 from servery.warehouse.dimension_views import members
 
@@ -90,26 +90,20 @@ class _Products:
     """
 
     def __init__(self, tables: Tables):
-        named = union_all(
-            tables[d.versions_table].selectExpr(
-                f"'{d.name}' AS dimension", "member_id", f"{d.label} AS name", "from_date", "end_date"
-            )
-            for d in _PRODUCT_NAMES
-        )
-        with JobPool(named.sparkSession) as pool:
-            paths = pool.submit(stage, _menu_paths(tables))
-            no_twins = pool.submit(lambda: paths.result().where("twin IS NOT NULL").isEmpty())
-            self._names = stage(merge_periods(named, ["member_id", "dimension", "name"]))
-            most_periods = highest(self._names.groupBy("dimension", "member_id").count(), "`count`")
-        self._paths, self._has_twins = paths.result(), not no_twins.result()
-        self._long_history = LONG_HISTORY if most_periods > LONG_HISTORY else None
+        self._tables = tables
+        ids = union_all(tables[dimension.versions_table].select("member_id") for dimension in _PRODUCT_NAMES)
+        regular, set_menus = (_menus(tables, menu_type) for menu_type in (REGULAR_MENU_TYPE, SET_MENU_TYPE))
+        with JobPool(ids.sparkSession) as pool:
+            no_twins = pool.submit(lookup_null_safe(regular, set_menus, ["original_menu_id"], "left_semi").isEmpty)
+            self._hot = hot_keys(ids, ["member_id"])
+        self._has_twins = not no_twins.result()
 
     def as_sold(self, lines: DataFrame) -> DataFrame:
         sales = lines.selectExpr("*", f"{FACT_MINUTE} AS sold_at")
         for dimension in _PRODUCT_NAMES:
             periods = self._periods(dimension)
             if dimension is ITEMS:
-                periods = periods.join(self._paths, ITEMS.foreign_key)
+                periods = periods.join(_menu_paths(self._tables), ITEMS.foreign_key)
             sales = self._join(sales, periods, [dimension.foreign_key], "inner")
         if self._has_twins:
             # In an array, a missing name equals a missing name.
@@ -120,15 +114,21 @@ class _Products:
         return sales.selectExpr("*", *calendar_columns(FACT_DAY, *_SALE_DAY), amount)
 
     def _periods(self, dimension: Dimension) -> DataFrame:
-        return self._names.where(f"dimension = '{dimension.name}'").selectExpr(
-            f"member_id AS {dimension.foreign_key}", f"name AS {_PRODUCT_NAMES[dimension]}", "from_date", "end_date"
-        )
+        name = _PRODUCT_NAMES[dimension]
+        versions = self._tables[dimension.versions_table].withColumnRenamed(dimension.label, name)
+        merged = merge_periods(versions, ["member_id", name], self._hot)
+        return merged.withColumnRenamed("member_id", dimension.foreign_key)
 
     def _join(self, sales: DataFrame, periods: DataFrame, keys: list[str], how: str) -> DataFrame:
-        joined = join_valid_at(sales, periods, keys, "sold_at", how, long_history=self._long_history)
+        long_history = LONG_HISTORY if self._hot.busiest > LONG_HISTORY else None
+        joined = join_valid_at(sales, periods, keys, "sold_at", how, long_history=long_history)
         return joined.drop("from_date", "end_date")
 
 
+def _menus(tables: Tables, menu_type: int) -> DataFrame:
+    return members(tables, MENUS).where(f"original_mt_id = {menu_type}").select("member_id", "original_menu_id")
+
+
 def _menu_paths(tables: Tables) -> DataFrame:
     """A regular menu is reached through the item's category, a set menu directly from its bundle item.
 
@@ -143,9 +143,8 @@ def _menu_paths(tables: Tables) -> DataFrame:
     )
     placed = lookup(items, categories, "prod_cat_id", "inner")
     for way, menu_type in (("category_menu", REGULAR_MENU_TYPE), ("own_menu", SET_MENU_TYPE)):
-        menus = members(tables, MENUS).where(f"original_mt_id = {menu_type}")
         found = f"struct(member_id AS prod_menus_id, original_menu_id) AS by_{way}"
-        placed = lookup(placed, menus.selectExpr(f"member_id AS {way}", found), way)
+        placed = lookup(placed, _menus(tables, menu_type).selectExpr(f"member_id AS {way}", found), way)
     is_second = "way = 1 AND menu.original_menu_id <=> by_category_menu.original_menu_id"
     ways = placed.selectExpr("*", "posexplode(array(by_category_menu, by_own_menu)) AS (way, menu)")
     return ways.where("menu IS NOT NULL").selectExpr(

@@ -14,7 +14,7 @@ from servery.functions.calendar import FACT_MINUTE, date_key
 from servery.functions.sql import exprs, literal, literals
 from servery.model.dimensions import Dimension
 from servery.operators.joins import union_all
-from servery.operators.periods import join_valid_at
+from servery.operators.periods import LONG_HISTORY, join_valid_at
 from servery.sources.scratch import stage
 from servery.sources.store import Transaction, months_in
 
@@ -44,9 +44,12 @@ def repoint_details(
         for dimension, rows in versions.items()
     )
     periods = stage(splits.join(valid, ["dimension", "new_id"]))
-    first_day, last_day = periods.selectExpr("date(min(from_date))", "date(max(end_date))").first()
-    if first_day is None:
+    spans = exprs("date(min(from_date)) AS first", "date(max(end_date)) AS last", "count(*) AS periods")
+    per_version = periods.groupBy("dimension", "old_id").agg(*spans)
+    first_day, last_day, most_periods = per_version.selectExpr("min(first)", "max(last)", "max(periods)").first()
+    if not most_periods:
         return
+    long_history = LONG_HISTORY if most_periods > LONG_HISTORY else None
 
     def matched(first: date, last: date) -> DataFrame:
         rows = _sold_between(details, first, last).selectExpr("*", f"{FACT_MINUTE} AS sold_at")
@@ -54,7 +57,8 @@ def repoint_details(
             key = dimension.foreign_key
             own = periods.where(f"dimension = '{dimension.name}'").drop("dimension")
             targets = own.withColumnsRenamed({"old_id": key, "new_id": f"new_{key}"})
-            rows = join_valid_at(rows, targets, [key], "sold_at", "left").drop("from_date", "end_date")
+            joined = join_valid_at(rows, targets, [key], "sold_at", "left", long_history=long_history)
+            rows = joined.drop("from_date", "end_date")
         return rows
 
     candidates = ", ".join(
