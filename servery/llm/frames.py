@@ -69,7 +69,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def literal_table(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:
-    """A small table of driver-side values. Unlike `createDataFrame`, reading it needs no Python worker."""
+    """A small table of Python values. Unlike `createDataFrame`, reading it needs no Python worker."""
     return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")))
 
 

@@ -54,7 +54,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """(`id`, `root`) of every node of the links (`a`, `b`) but the lowest of each component, which is its root.
 
     Alternating large-star and small-star steps (Kiveris et al., 2014) turn each component into a star
-    without ever adding edges. Even a chain takes only about as many rounds as its length has bits.
+    without ever adding edges. Even a chain takes only about as many passes as its length has bits.
     """
     edges = links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     while True:

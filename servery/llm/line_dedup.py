@@ -58,7 +58,8 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, simhash: SimHa
 
     Lines without words always stay, and a text of any length is read whole. A null text stays null and
     has no lines, and one that loses all its lines becomes empty. Rows equal in id and text are one
-    document and get the same result. No documents give no rows.
+    document and get the same result. No documents give no rows. Two candidates that differ a lot take
+    time by the square of their length, so break up lines of a million characters first.
     """
     keyed = packed(docs, "doc_id", "xxhash64(text) AS version", "text")
     kept = tidily(docs.sparkSession, lambda: _first_lines(keyed, similarity, simhash))

@@ -6,7 +6,7 @@ those that have not reached their limit of epochs. Shard after shard takes the n
 whole quotas that follow the weights in every shard. A source fills its quotas with consecutive blocks
 from a seeded first one, so nothing is repeated before everything was used, and few documents are cut.
 
-`plan_mixture` apportions on the driver, from one total per source. `draw_mixture` selects on Spark.
+`plan_mixture` apportions locally, from one total per source. `draw_mixture` selects on the cluster.
 """
 
 import heapq
@@ -26,7 +26,7 @@ from servery.operators.joins import lookup_null_safe
 from servery.operators.ordering import running
 from servery.operators.sizing import HotKeys
 
-# The plan is made on the driver and broadcast, so a column with more values than this is refused as a source.
+# The plan is made locally and broadcast, so a column with more values than this is refused as a source.
 MAX_SOURCES = 100_000
 
 # Blocks shrink until every target holds this many, so that rounding to whole blocks hardly matters.

@@ -4,8 +4,8 @@ Every shard has many virtual nodes on a ring, and a key belongs to the first nod
 hash. Keys are placed in ring order, and one that finds its shard full goes on to the next node whose
 shard has room. So no shard exceeds its capacity, and most keys stay put when a shard is added.
 
-Spark ranks the rows around the ring and counts them per arc. The driver sees only those counts, one
-per virtual node, and turns them into runs of ranks that go to the same shard.
+Spark ranks the rows around the ring and counts them per arc. Only those counts, one per virtual
+node, are collected and turned into runs of ranks that go to the same shard.
 """
 
 import math

@@ -14,7 +14,7 @@ from servery.sources.scratch import scratch_scope
 
 @dataclass(frozen=True)
 class SampleBound:
-    """The most that a fit brings to the driver. Only fitting is bounded; scoring covers every document."""
+    """The most that a fit collects. Only fitting is bounded; scoring covers every document."""
 
     rows: int = 8192
     text_bytes: int = 32 * 2**20

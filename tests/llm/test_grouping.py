@@ -22,7 +22,7 @@ def test_components_of_a_random_graph_with_a_hub(wary_spark):
     assert sorted(connected_components(frame(wary_spark, links, "a int, b int")).collect()) == sorted(expected.items())
 
 
-def test_a_long_chain_takes_few_rounds(spark, monkeypatch):
+def test_a_long_chain_takes_few_passes(spark, monkeypatch):
     steps, materialize = [], grouping.materialize
     monkeypatch.setattr(grouping, "materialize", lambda rows: steps.append(1) or materialize(rows))
     roots = connected_components(spark.range(256).selectExpr("id AS a", "id + 1 AS b"))
