@@ -3,7 +3,7 @@
 Customers who order the same things are grouped by label propagation over the whole graph of who ordered
 what: items take the group that most of their guests are in, and customers the group that their items
 speak for. A customer is then offered what is most common in their group, and where that gives too few,
-the best sellers. Every purchase counts in every round, and each round is linear in their number.
+the best sellers. Every purchase counts in every pass, and each pass is linear in their number.
 """
 
 from datetime import date
@@ -16,11 +16,11 @@ from servery.operators.joins import lookup, union_all
 from servery.operators.ordering import number_rows, top_per_group
 from servery.sources.scratch import stage
 
-# Groups grow for a few rounds and then hardly change.
-ROUNDS = 4
+# Groups grow for a few passes and then hardly change.
+PASSES = 4
 
 
-def recommend(lines: DataFrame, cut_off: date, count: int, rounds: int = ROUNDS) -> DataFrame:
+def recommend(lines: DataFrame, cut_off: date, count: int, passes: int = PASSES) -> DataFrame:
     """Rank `count` new items per customer by what was ordered before `cut_off`; `hit` marks later orders."""
     is_past = f"{FACT_DAY} < {literal(cut_off)}"
     orders = stage(
@@ -32,7 +32,7 @@ def recommend(lines: DataFrame, cut_off: date, count: int, rounds: int = ROUNDS)
     per_item = known.groupBy("item").agg(*exprs("sum(lines) AS sold", "count(*) AS guests"))
     best_sellers = number_rows(per_item, ["-sold", "item"], "place")
     purchases = stage(lookup(known, best_sellers, "item", "inner"))
-    customers = _grouped_customers(purchases, rounds)
+    customers = _grouped_customers(purchases, passes)
 
     candidates = (
         union_all([_group_favourites(purchases, customers, count), _fillers(customers, best_sellers, count)])
@@ -47,11 +47,11 @@ def recommend(lines: DataFrame, cut_off: date, count: int, rounds: int = ROUNDS)
     )
 
 
-def _grouped_customers(purchases: DataFrame, rounds: int) -> DataFrame:
+def _grouped_customers(purchases: DataFrame, passes: int) -> DataFrame:
     """Each customer's `group` and number of `items`. A group starts as those with the same most telling item."""
     most_telling = "max_by(item, struct(lines / log(10 + guests), -item)) AS group"
     customers = stage(purchases.groupBy("customer").agg(*exprs(most_telling, "count(*) AS items")))
-    for _ in range(rounds):
+    for _ in range(passes):
         # An item that everyone orders says little. Whole votes keep the sums independent of their order.
         vote = "CAST(1e6 * max(fans / guests / log(10 + guests)) AS bigint) AS vote"
         items = _fans(purchases, customers).groupBy("item").agg(*exprs(_leading_group("fans"), vote))
