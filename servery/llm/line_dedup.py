@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from servery.functions.sql import exprs, literal
+from servery.llm.edit_distance import within_edits
 from servery.llm.frames import digest, let, materialize, packed, tidily, unpacked
 from servery.llm.grouping import crowded, similar_groups, with_root
 from servery.operators.joins import lookup_null_safe, union_all
@@ -32,8 +33,6 @@ _TOP_BIT = 14
 _MAX_WEIGHT = 15
 _PIECE_WORDS = 1024
 
-_LOOKAHEAD_WORDS = 16
-
 
 @dataclass(frozen=True)
 class SimHash:
@@ -58,8 +57,8 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, simhash: SimHa
 
     Lines without words always stay, and a text of any length is read whole. A null text stays null and
     has no lines, and one that loses all its lines becomes empty. Rows equal in id and text are one
-    document and get the same result. No documents give no rows. Two candidates that differ a lot take
-    time by the square of their length, so break up lines of a million characters first.
+    document and get the same result. No documents give no rows. Near copies are usually confirmed in
+    about linear time; other candidates take time by the square of the stretch in which they differ.
     """
     keyed = packed(docs, "doc_id", "xxhash64(text) AS version", "text")
     kept = tidily(docs.sparkSession, lambda: _first_lines(keyed, similarity, simhash))
@@ -104,30 +103,6 @@ def fingerprint_lines(lines: DataFrame, simhash: SimHash) -> DataFrame:
     return whole.selectExpr(*keys, fingerprint, f"{_block_keys(simhash)} AS buckets")
 
 
-def edits_at_most(a: str, b: str) -> str:
-    """An upper bound on the edit distance of two wordings: the cost of aligning their words greedily.
-
-    Where the words differ, one is dropped if the other wording's next two turn up soon after it.
-    """
-
-    def comes_soon(words: str, at: str, others: str, other_at: str) -> str:
-        same = " AND ".join(f"get({words}, {at} + ahead + {n}) = get({others}, {other_at} + {n})" for n in (0, 1))
-        return f"exists(sequence(1, {_LOOKAHEAD_WORDS}), ahead -> {same})"
-
-    def advance(in_a: int, in_b: int, cost: str) -> str:
-        return f"struct(at.i + {in_a} AS i, at.j + {in_b} AS j, at.cost + {cost} AS cost)"
-
-    x, y = "coalesce(concat(get(xs, at.i), ' '), '')", "coalesce(concat(get(ys, at.j), ' '), '')"
-    step = (
-        f"CASE WHEN get(xs, at.i) <=> get(ys, at.j) THEN {advance(1, 1, '0')}"
-        f" WHEN {comes_soon('xs', 'at.i', 'ys', 'at.j')} THEN {advance(1, 0, f'length({x})')}"
-        f" WHEN {comes_soon('ys', 'at.j', 'xs', 'at.i')} THEN {advance(0, 1, f'length({y})')}"
-        f" ELSE {advance(1, 1, f'greatest(length({x}), length({y}))')} END"
-    )
-    walk = f"aggregate(sequence(1, size(xs) + size(ys)), struct(0 AS i, 0 AS j, 0 AS cost), (at, turn) -> {step}).cost"
-    return let("xs", f"split({a}, ' ')", let("ys", f"split({b}, ' ')", walk))
-
-
 def _first_lines(docs: DataFrame, similarity: float, simhash: SimHash) -> DataFrame:
     """Per document that has any, the numbers of the lines that are the first of their group, as `kept`."""
     pieces = materialize(fingerprint_lines(_distinct_lines(docs), simhash))
@@ -180,11 +155,7 @@ def _with_wording(lines: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _similar(similarity: float, simhash: SimHash) -> str:
-    """The edit distance takes quadratic time, so it is computed only where two linear bounds leave doubt."""
     bits = " + ".join(f"bit_count(a.blocks[{block}] ^ b.blocks[{block}])" for block in range(simhash.blocks))
     edits = f"CAST(floor(greatest(a.length, b.length) * (1 - {similarity}BD)) AS int)"
-    return (
-        f"CASE WHEN {bits} > {simhash.max_distance} OR abs(a.length - b.length) > {edits} THEN false"
-        f" WHEN {edits_at_most('a.wording', 'b.wording')} <= {edits} THEN true"
-        f" ELSE levenshtein(a.wording, b.wording, {edits}) >= 0 END"
-    )
+    too_far = f"{bits} > {simhash.max_distance} OR abs(a.length - b.length) > {edits}"
+    return f"IF({too_far}, false, {within_edits('a.wording', 'b.wording', edits)})"

@@ -41,6 +41,15 @@ def edited(rng: random.Random, text: str, edits: int) -> str:
     return " ".join(parts)
 
 
+def edit_distance(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        diagonal, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            diagonal, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, diagonal + (x != y))
+    return row[-1]
+
+
 def frame(spark: SparkSession, rows: Iterable[tuple], schema: str = DOCUMENT, partitions: int = 3) -> DataFrame:
     return spark.createDataFrame(list(rows), schema).repartition(partitions).checkpoint()
 
