@@ -6,9 +6,9 @@ Sarma, 2007). The projection is sparse: a word votes on the bits of one block on
 principle, two lines then agree in a block if they differ in fewer bits, or in fewer words, than there
 are blocks. A dense projection would let one changed word flip bits in every block of a short line.
 
-A block with very few words says little, so it is joined together with as many of the following blocks
-as it takes to carry `min_weight` in different words. Candidates are verified, and the first line of each
-connected group stays.
+A block with very few words says little, so it is joined together with the following ones. Lines that differ
+in fewer words than there are blocks still meet, through `word_pairs`. Candidates are verified, and the first
+line of each connected group stays.
 """
 
 from dataclasses import dataclass
@@ -20,12 +20,16 @@ from servery.functions.sql import exprs, literal
 from servery.llm.edit_distance import within_edits
 from servery.llm.frames import digest, let, materialize, packed, tidily, unpacked
 from servery.llm.grouping import crowded, similar_groups, with_root
+from servery.llm.word_pairs import word_pair_buckets
 from servery.operators.joins import lookup_null_safe, union_all
 
 _WORD = literal(r"[\p{javaLetterOrDigit}\p{M}]+")
 _DOCUMENT = ("doc_id", "version")
 _PLACE = (*_DOCUMENT, "line_no")
 
+# Up to this many characters, the edit distance is quick enough without trying alignments first.
+_SHORT_LINE = 128
+
 # One long holds four vote counters. The limits on weight and words keep them below their top bit; a
 # line with more words has a fingerprint for each piece.
 _LANES = 0x0001_0001_0001_0001
@@ -39,7 +43,8 @@ class SimHash:
     """The shape of a fingerprint. There are at least two blocks, and `block_bits` is a multiple of 4 up to 64.
 
     A word weighs its bytes beyond the second, but at least 1, which mutes function words. Lines whose
-    fingerprints differ in more than `max_distance` bits are not linked.
+    fingerprints differ in more than `max_distance` bits go straight to the edit distance, without
+    trying cheap alignments first.
     """
 
     blocks: int = 6
@@ -105,12 +110,16 @@ def fingerprint_lines(lines: DataFrame, simhash: SimHash) -> DataFrame:
 
 def _first_lines(docs: DataFrame, similarity: float, simhash: SimHash) -> DataFrame:
     """Per document that has any, the numbers of the lines that are the first of their group, as `kept`."""
-    pieces = materialize(fingerprint_lines(_distinct_lines(docs), simhash))
-    lines = pieces.where("piece = 0")
-    buckets = crowded(pieces.selectExpr("id", "-occurrences AS rank", "explode(buckets) AS bucket"))
-    suspects = materialize(_with_wording(lines.join(buckets.hint("shuffle_hash"), "id", "left_semi"), docs))
-
-    items = suspects.selectExpr("id", "blocks", "wording", "length(wording) AS length")
+    lines = materialize(_distinct_lines(docs))
+    pieces = materialize(fingerprint_lines(lines.selectExpr("id", "rank", "wording AS line"), simhash))
+    keys = word_pair_buckets(lines, similarity, simhash.blocks - 1)
+    buckets = crowded(keys.unionByName(pieces.selectExpr("id", "rank", "explode(buckets) AS bucket")))
+    suspects = lines.join(buckets.select("id").distinct().hint("shuffle_hash"), "id", "left_semi")
+    prints = pieces.where("piece = 0").select("id", "blocks")
+    suspects = materialize(suspects.join(prints.hint("shuffle_hash"), "id"))
+
+    edits = f"CAST(floor(length(wording) * (1 - {similarity}BD)) AS int) AS edits"
+    items = suspects.selectExpr("id", "blocks", "wording", "length(wording) AS length", edits)
     grouped = with_root(suspects, similar_groups(buckets.distinct(), items, _similar(similarity, simhash)))
     place = f"struct({', '.join(_PLACE)})"
     firsts = grouped.groupBy("root").agg(F.expr(f"min({place}) AS first"))
@@ -137,25 +146,20 @@ def _block_keys(simhash: SimHash) -> str:
 
 
 def _distinct_lines(docs: DataFrame) -> DataFrame:
-    """Each line once, with its `id`, its number of `occurrences` and the place of the first."""
+    """Each line with words once: its `id`, `wording` and first place, and a `rank` that is low if it is frequent."""
     lines = docs.selectExpr(*_DOCUMENT, "posexplode(split(text, '\\n')) AS (line_no, line)")
     totals = ("first(line) AS line", "count(*) AS occurrences", f"min(struct({', '.join(_PLACE)})) AS first")
     distinct = lines.groupBy(F.expr(f"{digest('line')} AS id")).agg(*exprs(*totals))
-    return distinct.select("id", "line", "occurrences", "first.*")
-
-
-def _with_wording(lines: DataFrame, docs: DataFrame) -> DataFrame:
-    """Read the few lines that have candidates from their documents again, rather than store them all."""
-    wanted = lines.groupBy(*_DOCUMENT).agg(F.expr("collect_list(struct(id, line_no, blocks)) AS wanted"))
-    found = lookup_null_safe(docs.select(*_DOCUMENT, "text"), wanted.hint("shuffle_hash"), _DOCUMENT, "inner")
-    picked = "transform(wanted, one -> struct(one.id, one.line_no, one.blocks, lines[one.line_no]))"
-    picked = f"inline({let('lines', "split(text, '\\n')", picked)}) AS (id, line_no, blocks, line)"
-    once = found.selectExpr(*_DOCUMENT, picked).dropDuplicates(["id"])
-    return once.selectExpr("id", *_PLACE, "blocks", f"array_join({_words('line')}, ' ') AS wording")
+    wording = f"array_join({_words('line')}, ' ') AS wording"
+    return distinct.where(f"line RLIKE {_WORD}").selectExpr("id", wording, "-occurrences AS rank", "first.*")
 
 
 def _similar(similarity: float, simhash: SimHash) -> str:
     bits = " + ".join(f"bit_count(a.blocks[{block}] ^ b.blocks[{block}])" for block in range(simhash.blocks))
-    edits = f"CAST(floor(greatest(a.length, b.length) * (1 - {similarity}BD)) AS int)"
-    too_far = f"{bits} > {simhash.max_distance} OR abs(a.length - b.length) > {edits}"
-    return f"IF({too_far}, false, {within_edits('a.wording', 'b.wording', edits)})"
+    edits = "greatest(a.edits, b.edits)"
+    direct = f"greatest(a.length, b.length) <= {_SHORT_LINE} OR {bits} > {simhash.max_distance}"
+    return (
+        f"CASE WHEN abs(a.length - b.length) > {edits} THEN false"
+        f" WHEN {direct} THEN levenshtein(a.wording, b.wording, {edits}) >= 0"
+        f" ELSE {within_edits('a.wording', 'b.wording', edits)} END"
+    )

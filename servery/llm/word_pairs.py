@@ -1,0 +1,64 @@
+"""Join keys that two wordings are sure to share if few of their words differ.
+
+All words are put in one order, the rarest first, and dealt into blocks by their hash. Of the first
+`blocks` + 1 words that two wordings share, two lie in one block by the pigeonhole principle. A wording is
+therefore keyed on the pairs within a block among its rarest words: as many as may have changed, and
+`blocks` + 1 more (Wang et al., 2016). One that runs out of words goes on with fillers that all wordings share.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from servery.llm.frames import broadcast_if_small, let, materialize
+
+# A word is one long that sorts by frequency, then by hash, and ends in its number of letters.
+_HASHES = 2**31
+_LETTERS = 2**24
+
+
+def word_pair_buckets(lines: DataFrame, similarity: float, changed_words: int) -> DataFrame:
+    """(`id`, `rank`, `bucket`) for rows with a distinct `id`, a `rank` and a `wording` that is not empty.
+
+    Two wordings whose lengths allow the `similarity` share a bucket if each has at most `changed_words`
+    words that the other lacks.
+    """
+    # Wordings meet in the band of the longer one's length.
+    longest = f"CAST(least(try_divide(length, {similarity}BD), {2**31}) AS bigint)"
+    banded = _rarest_first(lines).selectExpr("id", "rank", "length", *_changeable(changed_words))
+    banded = banded.selectExpr("*", f"explode(sequence(length(bin(length)), length(bin({longest})))) AS band")
+    banded = banded.selectExpr("*", "1 AS blocks")
+
+    dealt = materialize(banded.selectExpr("id", "rank", "band", f"{_blocks_of_prefix()} AS blocks"))
+    blocks = dealt.selectExpr("id", "rank", "band", "explode(blocks) AS block")
+    firsts = blocks.selectExpr("*", "posexplode(block) AS (position, one)")
+    pairs = firsts.selectExpr("*", "explode(slice(block, 1, position)) AS other")
+    return pairs.selectExpr("id", "rank", "xxhash64(band, one, other) AS bucket")
+
+
+def _rarest_first(lines: DataFrame) -> DataFrame:
+    """Replace each `wording` by its `length` and its sorted `words`."""
+    words = lines.selectExpr("id", "rank", "length(wording) AS length", "split(wording, ' ') AS words")
+    words = words.selectExpr("id", "rank", "length", "explode(words) AS word")
+    words = words.selectExpr("*", f"pmod(xxhash64(word), {_HASHES}) AS hash")
+    frequencies = words.groupBy("hash").agg(F.expr("floor(4 * log2(count(*))) AS frequency")).where("frequency > 0")
+    word = f"(coalesce(frequency, 0) * {_HASHES} + hash) * {_LETTERS} + least(length(word), {_LETTERS - 1})"
+    rated = words.join(broadcast_if_small(frequencies), "hash", "left")
+    rated = rated.selectExpr("id", "rank", "length", f"{word} AS word")
+    return rated.groupBy("id", "rank", "length").agg(F.expr("sort_array(collect_list(word)) AS words"))
+
+
+def _changeable(changed_words: int) -> list[str]:
+    """The distinct `hashes` of the `words`, and how many of the first ones may all have `changed`."""
+    hashes = f"array_distinct(transform({{}}, word -> word DIV {_LETTERS} % {_HASHES}))"
+    return [f"{hashes.format('words')} AS hashes", f"{changed_words} AS changed"]
+
+
+def _blocks_of_prefix() -> str:
+    """The hashes that a wording is keyed on, in one array for each block that has several."""
+    prefix = f"slice(concat(hashes, sequence({_HASHES}, {_HASHES} + blocks)), 1, changed + blocks + 1)"
+    dealt = f"sort_array(transform({prefix}, hash -> shiftleft(hash % blocks, 32) + hash))"
+    same_block = "shiftright(get(dealt, n - 1), 32) <=> shiftright(get(dealt, n), 32)"
+    borders = f"filter(sequence(0, size(dealt)), n -> NOT ({same_block}))"
+    several = "filter(sequence(1, size(borders) - 1), n -> borders[n] - borders[n - 1] > 1)"
+    blocks = f"transform({several}, n -> slice(dealt, borders[n - 1] + 1, borders[n] - borders[n - 1]))"
+    return let("dealt", dealt, let("borders", borders, blocks))
