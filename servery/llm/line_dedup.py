@@ -1,14 +1,11 @@
-"""Remove lines that repeat across a corpus, exactly or nearly, by SimHash and edit similarity.
+"""Remove lines that repeat across a corpus, exactly or nearly, by edit similarity.
 
-Every distinct line gets a SimHash (Charikar, 2002) of its normalised words, weighted by their length.
-The fingerprint has several blocks, and lines that agree in a block are candidates (Manku, Jain and Das
-Sarma, 2007). The projection is sparse: a word votes on the bits of one block only. By the pigeonhole
-principle, two lines then agree in a block if they differ in fewer bits, or in fewer words, than there
-are blocks. A dense projection would let one changed word flip bits in every block of a short line.
+Lines that share a pair of their rarest words are candidates; a longer line has more such pairs, as more of
+it may change (see `word_pairs`). Candidates are verified, and the first line of each connected group stays.
 
-A block with very few words says little, so it is joined together with the following ones. Lines that differ
-in fewer words than there are blocks still meet, through `word_pairs`. Candidates are verified, and the first
-line of each connected group stays.
+A candidate gets a SimHash (Charikar, 2002) of its normalised words, weighted by their length, which picks
+the faster of two exact ways to verify it. The projection is sparse: a word votes on the bits of one block
+only. A dense projection would let one changed word flip bits in every block of a short line.
 """
 
 from dataclasses import dataclass
@@ -27,6 +24,9 @@ _WORD = literal(r"[\p{javaLetterOrDigit}\p{M}]+")
 _DOCUMENT = ("doc_id", "version")
 _PLACE = (*_DOCUMENT, "line_no")
 
+# However short a line is, it meets the lines that differ from it in this many words.
+_CHANGED_WORDS = 5
+
 # Up to this many characters, the edit distance is quick enough without trying alignments first.
 _SHORT_LINE = 128
 
@@ -49,24 +49,31 @@ class SimHash:
 
     blocks: int = 6
     block_bits: int = 48
-    min_weight: int = 20
     max_distance: int = 72
 
 
-def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, simhash: SimHash = SimHash()) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, similarity: float = 0.8, simhash: SimHash = SimHash(), changed_share: float | None = None
+) -> DataFrame:
     """Replace `text` by its lines that are the first of their group; add `n_lines` and `n_removed`.
 
     Lines end at line feeds and are compared in lower case, as their words of letters and digits. Two are
     similar if their edit distance is at most 1 - `similarity` of the longer one. First is the lowest
     `doc_id`, null before all, and then the line's position; a hash orders different texts with one id.
 
+    Two similar lines are always linked if, in each, the words that the other lacks number at most five or
+    hold at most `changed_share` of the letters. That is twice 1 - `similarity` by default, since an edit
+    seldom rewrites all of a word. Lines with typos in more of their words than that can be missed. A share
+    of 1 misses none, but compares all lines of like length, which takes time by the square of their number.
+
     Lines without words always stay, and a text of any length is read whole. A null text stays null and
     has no lines, and one that loses all its lines becomes empty. Rows equal in id and text are one
     document and get the same result. No documents give no rows. Near copies are usually confirmed in
     about linear time; other candidates take time by the square of the stretch in which they differ.
     """
+    share = min(2 * (1 - similarity), 1) if changed_share is None else changed_share
     keyed = packed(docs, "doc_id", "xxhash64(text) AS version", "text")
-    kept = tidily(docs.sparkSession, lambda: _first_lines(keyed, similarity, simhash))
+    kept = tidily(docs.sparkSession, lambda: _first_lines(keyed, similarity, simhash, share))
     marked = lookup_null_safe(keyed.drop("text"), kept.hint("shuffle_hash"), _DOCUMENT)
 
     wordless = f"filter(sequence(0, size(lines) - 1), line_no -> lines[line_no] NOT RLIKE {_WORD})"
@@ -81,7 +88,7 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, simhash: SimHa
 
 
 def fingerprint_lines(lines: DataFrame, simhash: SimHash) -> DataFrame:
-    """Replace each distinct `line` that has words by (`piece`, `blocks`, `buckets`): the bits and the join keys."""
+    """Replace each distinct `line` that has words by (`piece`, `blocks`): the bits of each piece."""
     keys = [*(name for name in lines.columns if name != "line"), "piece"]
     words = lines.selectExpr("*", f"posexplode({_words('line')}) AS (position, word)").selectExpr(
         *keys[:-1],
@@ -92,30 +99,26 @@ def fingerprint_lines(lines: DataFrame, simhash: SimHash) -> DataFrame:
     )
     counters = range(simhash.block_bits // 4)
     votes = [f"sum((shiftright(bits, {index}) & {_LANES}) * weight) AS votes_{index}" for index in counters]
-    # Each word marks one of 64 bits, so the marks tell how many of a block's few words are different.
-    variety = "bit_count(bit_or(shiftleft(1L, CAST(bits & 63 AS int)))) / count(*) AS variety"
-    counted = words.groupBy(*keys, "block").agg(*exprs("sum(weight) AS weight", variety, *votes))
+    counted = words.groupBy(*keys, "block").agg(*exprs("sum(weight) AS weight", *votes))
 
     # The offset carries a counter into its top bit exactly if more than half of the weight voted for 1.
     offset = f"({2**_TOP_BIT - 1} - weight DIV 2) * {_LANES}"
     majorities = [f"shiftleft(shiftright(votes_{n} + {offset}, {_TOP_BIT}) & {_LANES}, {n})" for n in counters]
-    decided = counted.selectExpr(*keys, "block", "weight * variety AS weight", f"{' | '.join(majorities)} AS bits")
+    decided = counted.selectExpr(*keys, "block", f"{' | '.join(majorities)} AS bits")
 
     blocks = range(simhash.blocks)
-    by_block = [f"sum(IF(block = {n}, {name}, 0)) AS {name}_{n}" for n in blocks for name in ("bits", "weight")]
+    by_block = [f"sum(IF(block = {n}, bits, 0)) AS bits_{n}" for n in blocks]
     whole = decided.groupBy(*keys).agg(*exprs(*by_block))
     fingerprint = f"array({', '.join(f'bits_{n}' for n in blocks)}) AS blocks"
-    return whole.selectExpr(*keys, fingerprint, f"{_block_keys(simhash)} AS buckets")
+    return whole.selectExpr(*keys, fingerprint)
 
 
-def _first_lines(docs: DataFrame, similarity: float, simhash: SimHash) -> DataFrame:
+def _first_lines(docs: DataFrame, similarity: float, simhash: SimHash, changed_share: float) -> DataFrame:
     """Per document that has any, the numbers of the lines that are the first of their group, as `kept`."""
     lines = materialize(_distinct_lines(docs))
-    pieces = materialize(fingerprint_lines(lines.selectExpr("id", "rank", "wording AS line"), simhash))
-    keys = word_pair_buckets(lines, similarity, simhash.blocks - 1)
-    buckets = crowded(keys.unionByName(pieces.selectExpr("id", "rank", "explode(buckets) AS bucket")))
+    buckets = crowded(word_pair_buckets(lines, similarity, _CHANGED_WORDS, changed_share))
     suspects = lines.join(buckets.select("id").distinct().hint("shuffle_hash"), "id", "left_semi")
-    prints = pieces.where("piece = 0").select("id", "blocks")
+    prints = fingerprint_lines(suspects.selectExpr("id", "wording AS line"), simhash).where("piece = 0")
     suspects = materialize(suspects.join(prints.hint("shuffle_hash"), "id"))
 
     edits = f"CAST(floor(length(wording) * (1 - {similarity}BD)) AS int) AS edits"
@@ -133,18 +136,6 @@ def _words(line: str) -> str:
     return f"regexp_extract_all(lower({line}), {_WORD}, 0)"
 
 
-def _block_keys(simhash: SimHash) -> str:
-    """A fingerprint's join keys: each block with the following ones that it needs, or else all of them."""
-    blocks, keys = range(simhash.blocks), []
-    for first in blocks:
-        run = [(first + step) % simhash.blocks for step in blocks]
-        light = [f"{' + '.join(f'weight_{n}' for n in run[:length])} < {simhash.min_weight}" for length in blocks[1:]]
-        needed = [f"bits_{first}", *(f"IF({test}, bits_{n}, NULL)" for test, n in zip(light[:-1], run[1:]))]
-        everything = ", ".join(f"bits_{n}" for n in blocks)
-        keys.append(f"IF({light[-1]}, xxhash64({everything}), xxhash64({first}, {', '.join(needed)}))")
-    return f"array_distinct(array({', '.join(keys)}))"
-
-
 def _distinct_lines(docs: DataFrame) -> DataFrame:
     """Each line with words once: its `id`, `wording` and first place, and a `rank` that is low if it is frequent."""
     lines = docs.selectExpr(*_DOCUMENT, "posexplode(split(text, '\\n')) AS (line_no, line)")

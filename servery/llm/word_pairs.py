@@ -15,18 +15,22 @@ from servery.llm.frames import broadcast_if_small, let, materialize
 _HASHES = 2**31
 _LETTERS = 2**24
 
+# More blocks make fewer pairs, but of more common words. The guarantee holds for any number.
+_CHANGED_LETTERS_PER_BLOCK = 32
 
-def word_pair_buckets(lines: DataFrame, similarity: float, changed_words: int) -> DataFrame:
+
+def word_pair_buckets(lines: DataFrame, similarity: float, changed_words: int, changed_share: float) -> DataFrame:
     """(`id`, `rank`, `bucket`) for rows with a distinct `id`, a `rank` and a `wording` that is not empty.
 
-    Two wordings whose lengths allow the `similarity` share a bucket if each has at most `changed_words`
-    words that the other lacks.
+    Two wordings whose lengths allow the `similarity` share a bucket if, in each, the words that the other
+    lacks number at most `changed_words` or hold at most `changed_share` of the letters.
     """
-    # Wordings meet in the band of the longer one's length.
+    # Wordings meet in the band of the longer one's length, which sets the number of blocks for both.
     longest = f"CAST(least(try_divide(length, {similarity}BD), {2**31}) AS bigint)"
-    banded = _rarest_first(lines).selectExpr("id", "rank", "length", *_changeable(changed_words))
+    banded = _rarest_first(lines).selectExpr("id", "rank", "length", *_changeable(changed_words, changed_share))
     banded = banded.selectExpr("*", f"explode(sequence(length(bin(length)), length(bin({longest})))) AS band")
-    banded = banded.selectExpr("*", "1 AS blocks")
+    needed = f"CAST(shiftleft(1L, band) * {changed_share}D / {_CHANGED_LETTERS_PER_BLOCK} AS int)"
+    banded = banded.selectExpr("*", f"greatest({needed}, 1) AS blocks")
 
     dealt = materialize(banded.selectExpr("id", "rank", "band", f"{_blocks_of_prefix()} AS blocks"))
     blocks = dealt.selectExpr("id", "rank", "band", "explode(blocks) AS block")
@@ -47,18 +51,35 @@ def _rarest_first(lines: DataFrame) -> DataFrame:
     return rated.groupBy("id", "rank", "length").agg(F.expr("sort_array(collect_list(word)) AS words"))
 
 
-def _changeable(changed_words: int) -> list[str]:
-    """The distinct `hashes` of the `words`, and how many of the first ones may all have `changed`."""
-    hashes = f"array_distinct(transform({{}}, word -> word DIV {_LETTERS} % {_HASHES}))"
-    return [f"{hashes.format('words')} AS hashes", f"{changed_words} AS changed"]
+def _changeable(changed_words: int, changed_share: float) -> list[str]:
+    """The `hashes` of the words that recur, how many of the first may have `changed`, and how many words are `sure`.
+
+    A word that occurs only once matches nothing. It is not counted as changed either, so that a wording
+    with more typos than the guarantee covers is still keyed on the words that it has left.
+    """
+    letters = f"ceil({changed_share}D * aggregate(words, 0L, (total, word) -> total + word % {_LETTERS}))"
+    start = f"struct({letters} AS spare, 0 AS taken)"
+    step = f"struct(at.spare - word % {_LETTERS} AS spare, at.taken + IF(at.spare < word % {_LETTERS}, 0, 1) AS taken)"
+
+    def hashes(words: str) -> str:
+        return f"array_distinct(transform({words}, word -> word DIV {_LETTERS} % {_HASHES}))"
+
+    def changed(words: str) -> str:
+        taken = f"aggregate({words}, {start}, (at, word) -> IF(at.spare < 0, at, {step})).taken"
+        return f"greatest(size({hashes(f'slice({words}, 1, {taken})')}), {changed_words})"
+
+    recurring = f"filter(words, word -> word >= {_HASHES * _LETTERS})"
+    sure = f"size({hashes('words')}) - {changed('words')} AS sure"
+    return [f"{hashes(recurring)} AS hashes", f"{changed(recurring)} AS changed", sure]
 
 
 def _blocks_of_prefix() -> str:
     """The hashes that a wording is keyed on, in one array for each block that has several."""
-    prefix = f"slice(concat(hashes, sequence({_HASHES}, {_HASHES} + blocks)), 1, changed + blocks + 1)"
+    fillers = f"slice(sequence({_HASHES}, {_HASHES} + blocks), 1, greatest(blocks + 1 - sure, 0))"
+    prefix = f"concat(slice(hashes, 1, changed + blocks + 1), {fillers})"
     dealt = f"sort_array(transform({prefix}, hash -> shiftleft(hash % blocks, 32) + hash))"
     same_block = "shiftright(get(dealt, n - 1), 32) <=> shiftright(get(dealt, n), 32)"
     borders = f"filter(sequence(0, size(dealt)), n -> NOT ({same_block}))"
-    several = "filter(sequence(1, size(borders) - 1), n -> borders[n] - borders[n - 1] > 1)"
+    several = "filter(sequence(0, size(borders)), n -> get(borders, n) - get(borders, n - 1) > 1)"
     blocks = f"transform({several}, n -> slice(dealt, borders[n - 1] + 1, borders[n] - borders[n - 1]))"
     return let("dealt", dealt, let("borders", borders, blocks))
