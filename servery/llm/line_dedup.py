@@ -30,12 +30,10 @@ _CHANGED_WORDS = 5
 # Up to this many characters, the edit distance is quick enough without trying alignments first.
 _SHORT_LINE = 128
 
-# One long holds four vote counters. The limits on weight and words keep them below their top bit; a
-# line with more words has a fingerprint for each piece.
-_LANES = 0x0001_0001_0001_0001
-_TOP_BIT = 14
+# One long holds two vote counters, each wide enough for the longest string there can be.
+_LANES = 0x0000_0001_0000_0001
+_TOP_BIT = 30
 _MAX_WEIGHT = 15
-_PIECE_WORDS = 1024
 
 
 @dataclass(frozen=True)
@@ -88,16 +86,15 @@ def drop_repeated_lines(
 
 
 def fingerprint_lines(lines: DataFrame, simhash: SimHash) -> DataFrame:
-    """Replace each distinct `line` that has words by (`piece`, `blocks`): the bits of each piece."""
-    keys = [*(name for name in lines.columns if name != "line"), "piece"]
-    words = lines.selectExpr("*", f"posexplode({_words('line')}) AS (position, word)").selectExpr(
-        *keys[:-1],
-        f"CAST(position DIV {_PIECE_WORDS} AS int) AS piece",
+    """Replace each distinct `line` that has words by `blocks`, the bits that all its words vote for."""
+    keys = [name for name in lines.columns if name != "line"]
+    words = lines.selectExpr("*", f"explode({_words('line')}) AS word").selectExpr(
+        *keys,
         f"pmod(hash(word), {simhash.blocks}) AS block",
         "xxhash64(word) AS bits",
         f"least(greatest(octet_length(word) - 2, 1), {_MAX_WEIGHT}) AS weight",
     )
-    counters = range(simhash.block_bits // 4)
+    counters = [bit for bit in range(32) if bit % 16 < simhash.block_bits // 4]
     votes = [f"sum((shiftright(bits, {index}) & {_LANES}) * weight) AS votes_{index}" for index in counters]
     counted = words.groupBy(*keys, "block").agg(*exprs("sum(weight) AS weight", *votes))
 
@@ -118,7 +115,7 @@ def _first_lines(docs: DataFrame, similarity: float, simhash: SimHash, changed_s
     lines = materialize(_distinct_lines(docs))
     buckets = crowded(word_pair_buckets(lines, similarity, _CHANGED_WORDS, changed_share))
     suspects = lines.join(buckets.select("id").distinct().hint("shuffle_hash"), "id", "left_semi")
-    prints = fingerprint_lines(suspects.selectExpr("id", "wording AS line"), simhash).where("piece = 0")
+    prints = fingerprint_lines(suspects.selectExpr("id", "wording AS line"), simhash)
     suspects = materialize(suspects.join(prints.hint("shuffle_hash"), "id"))
 
     edits = f"CAST(floor(length(wording) * (1 - {similarity}BD)) AS int) AS edits"
