@@ -15,6 +15,11 @@ class Folder:
         self._folder = self._path_class(path)
         self._files = self._folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The full path with its scheme, which means the same on every machine."""
+        return self._files.makeQualified(self._folder).toString()
+
     def create(self) -> None:
         self._files.mkdirs(self._folder)
 
