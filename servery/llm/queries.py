@@ -4,6 +4,7 @@ Each job takes `(spark, location)`, a folder with the Parquet datasets `document
 source), `labels` (doc_id, quality, toxic) and `benchmark` (item_id, text), and covers every document.
 """
 
+import os
 from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +15,13 @@ from servery.llm.frames import literal_table, materialize
 from servery.llm.language_id import fit_language_id, identify_languages
 from servery.llm.line_dedup import drop_repeated_lines
 from servery.llm.mixing import Mixture, draw_mixture, plan_mixture, source_sizes, word_count
+from servery.llm.periodic_runs import find_periodic_runs, strongest_run
 from servery.llm.quality import fit_quality, score_quality
+from servery.llm.repeated_substrings import remove_repeated_substrings
 from servery.llm.sharding import assign_shards
 from servery.llm.spot_signatures import similar_documents
+from servery.llm.token_alignment import align_tokens, score_links
+from servery.llm.tokenizer_pair import TokenizerFiles
 from servery.llm.toxicity import calibrate_thresholds, fit_toxicity, flag_toxic, score_toxicity
 from servery.llm.training import in_fold
 from servery.llm.weighted_minhash import near_duplicate_classes
@@ -32,6 +37,8 @@ SHARDS = 40
 LEAK_WORDS = 10
 # The sources take these weights in turn, in the order of their names.
 SOURCE_WEIGHTS = (5, 2, 1)
+# The files of tokenizers A and B.
+TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 # What `benchmark_contamination` computes, spans aside, as a plain join of all windows in DuckDB's SQL.
 BENCHMARK_CONTAMINATION_SQL = r"""
@@ -170,3 +177,42 @@ def document_shards(spark: SparkSession, location: str) -> DataFrame:
         "doc_id", f"length({content}) + 16L AS size", f"crc32({content}) AS text_crc32", "'rows' AS law"
     )
     return assign_shards(materialize(entries), SHARDS).selectExpr("*", "CAST(NULL AS int) AS grown_shard")
+
+
+def repeated_substrings(spark: SparkSession, location: str) -> DataFrame:
+    """How many bytes of each document lie in a string of 100 that came before, and a digest of the others."""
+    cut = remove_repeated_substrings(read_table(spark, location, "documents").select("doc_id", "text"))
+    return cut.selectExpr(
+        "doc_id",
+        "n_bytes",
+        "aggregate(spans, 0L, (bytes, span) -> bytes + span.end - span.start) AS n_removed",
+        "CAST(size(spans) AS bigint) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def token_alignments(spark: SparkSession, location: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's tokens by the two `TOKENIZERS` line up, and how usual its links are in the corpus.
+
+    `tokenizer_dir` holds their files; by default it is the folder that the variable TOKENIZER_DIR names.
+    """
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    files = TokenizerFiles.read(*(f"{folder}/{name}" for name in TOKENIZERS))
+    aligned = align_tokens(read_table(spark, location, "documents"), files, ("sizes", "groups", "tally"))
+    digest = "IF(groups = '', '', sha2(groups, 256)) AS groups_sha256"
+    scored = score_links(aligned.selectExpr("doc_id", "sizes", digest, "tally"))
+    return scored.select("doc_id", "sizes.*", "n_best", "count_sum", "groups_sha256")
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Per document: its number of periodic runs, the strongest one, and digests of the runs and the collapsed text."""
+    listed = "array_join(transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, '\\n')), '')"
+    found = find_periodic_runs(docs.select("doc_id", "text")).selectExpr("*", f"{strongest_run('runs')} AS strongest")
+    return found.selectExpr(
+        "doc_id",
+        "CAST(size(runs) AS bigint) AS n_runs",
+        "strongest.*",
+        "1000 * strongest.length DIV strongest.period AS exponent_milli",
+        f"sha2({listed}, 256) AS runs_sha256",
+        "sha2(collapsed, 256) AS collapsed_sha256",
+    )

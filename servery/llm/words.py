@@ -52,6 +52,19 @@ def spread(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return runs, np.arange(len(runs)) - offsets(counts)[runs]
 
 
+def equal_runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal keys starts, and how long it is."""
+    new = np.ones(len(keys[0]), bool)
+    new[1:] = np.logical_or.reduce([key[1:] != key[:-1] for key in keys])
+    firsts = np.flatnonzero(new)
+    return firsts, np.diff(firsts, append=len(new))
+
+
+def as_lists(values: np.ndarray | pa.Array, borders: np.ndarray) -> pa.ListArray:
+    """The stretches of `values` between consecutive borders, one list each."""
+    return pa.ListArray.from_arrays(pa.array(borders, pa.int32()), values)
+
+
 @dataclass(frozen=True)
 class Words:
     """Stretches of a UTF-8 buffer that has at least eight bytes to spare after the last."""
