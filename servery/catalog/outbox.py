@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from servery.functions.calendar import format_time
-from servery.functions.events import ACTIONS, ENVELOPE, write_envelope
+from servery.functions.events import ACTIONS, ENVELOPE, ENVELOPE_SHAPE, write_envelope
 from servery.functions.json import object_type
 from servery.functions.sql import exprs, first_true, literals
 from servery.model.tables import EVENT_LOGS
@@ -113,7 +113,7 @@ def _parse(outbox: DataFrame) -> DataFrame:
         "unreadable": "event IS NULL",
         "bad_action": f"NOT coalesce(event.action IN ({literals(ACTIONS)}), false)",
     }
-    return with_json(outbox, "content", "event", ENVELOPE, object_type(ENVELOPE)).selectExpr(
+    return with_json(outbox, "content", "event", ENVELOPE_SHAPE, object_type(ENVELOPE)).selectExpr(
         *outbox.columns,
         "event.action AS action",
         "event.targetDimension AS target",

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from datetime import datetime
 
 from servery.functions.calendar import format_dotted_date, parse_dotted_date
-from servery.functions.json import json_object, object_type, parse_trusted
+from servery.functions.json import EACH, json_object, object_type, parse_trusted
 from servery.functions.sql import literal, matches, named_pairs
 from servery.model.dimensions import COLUMN_TYPES
 
@@ -20,6 +20,8 @@ ENVELOPE = {
     "values": "map<string, variant>",
     "timestamp": "string",
 }
+ENVELOPE_SHAPE = ENVELOPE | dict.fromkeys(("primaryKey", "values"), {EACH: "variant"})
+
 _INTEGER = "-?[0-9]+"
 _PRICE = "-?([0-9]+|[0-9]*[.][0-9]{1,2})"
 

@@ -8,8 +8,14 @@ from collections.abc import Mapping
 
 from servery.functions.sql import matches, named_pairs
 
+# In the shape of a document, this stands for every entry of an array or object.
+EACH = "*"
+
+# A field whose name begins like this stands for one whose name Spark cannot parse. Its value is [name, value].
+CARRIED_NAME = "\x00"
+
 _INTEGER = "-?(0|[1-9][0-9]*)"
-_NUMBER = _INTEGER + "([.][0-9]+)?([eE][+-]?[0-9]{1,3})?"
+_NUMBER = _INTEGER + "([.][0-9]+)?([eE][+-]?[0-9]+)?"
 
 
 def parse_trusted(text: str, sql_type: str = "variant") -> str:
@@ -40,24 +46,43 @@ def is_object(value: str) -> str:
     return f"(try_cast({value} AS struct<>) IS NOT NULL)"
 
 
+def sent_field(name: str, value: str) -> tuple[str, str]:
+    """The name and value of an object's field as they were sent, even if the name is a carried one."""
+    is_carried = f"startswith({name}, char({ord(CARRIED_NAME)}))"
+    return (
+        f"IF({is_carried}, try_variant_get({value}, '$[0]', 'string'), {name})",
+        f"IF({is_carried}, try_variant_get({value}, '$[1]'), {value})",
+    )
+
+
 def count_objects(collection: str) -> str:
     """How many entries of a JSON array or object are objects; 0 for anything else."""
-    entries = (
-        f"coalesce(try_cast({collection} AS array<variant>),"
-        f" map_values(try_cast({collection} AS map<string, variant>)))"
-    )
+    fields = f"try_cast({collection} AS map<string, variant>)"
+    values = f"map_values(transform_values({fields}, (field, content) -> {sent_field('field', 'content')[1]}))"
+    entries = f"coalesce(try_cast({collection} AS array<variant>), {values})"
     return f"coalesce(array_size(filter({entries}, entry -> {is_object('entry')})), 0)"
 
 
 def exact_number(text: str, precision: int | None = None, scale: int = 0) -> str:
-    """The text of a JSON number as a bigint or, given a precision, a decimal; null unless it fits exactly."""
+    """The text of a JSON number as a bigint or, given a precision, a decimal; null unless it fits exactly.
+
+    A cast rounds, so its result counts only if it has the same significant digits as the text.
+    """
+
+    def significant(number: str) -> str:
+        return f"btrim(replace(substring_index(lower({number}), 'e', 1), '.'), '-0')"
+
     sql_type = f"decimal({precision}, {scale})" if precision else "bigint"
     plain = _INTEGER + (f"([.][0-9]{{1,{scale}}})?" if scale else "")
-    wide = f"try_cast({text} AS decimal(38, 18))"
-    narrow = f"try_cast({wide} AS {sql_type})"
+    rounded = f"try_cast(try_cast({text} AS decimal(38, {scale})) AS {sql_type})"
+    # No text of this length can make up for a larger exponent, and rounding by one would take very long.
+    exponent = f"try_cast(concat('0', regexp_extract({text}, '[eE][+-]?(.*)')) AS int)"
     return (
         f"CASE WHEN {matches(text, plain)} THEN try_cast({text} AS {sql_type})"
-        f" WHEN {matches(text, _NUMBER)} AND {wide} = {narrow} THEN {narrow} END"
+        f" WHEN NOT {matches(text, _NUMBER)} THEN NULL"
+        f" WHEN {significant(text)} = '' THEN CAST(0 AS {sql_type})"
+        f" WHEN {exponent} <= length({text}) + 38 AND {significant(text)} = {significant(f'string({rounded})')}"
+        f" THEN {rounded} END"
     )
 
 

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from servery.functions.json import sent_field
+
 
 def explode_entries(rows: DataFrame, collection: str, key: str, value: str, arrays: bool = True) -> DataFrame:
     """Replace the variant column `collection` by one row per entry.
@@ -14,4 +16,5 @@ def explode_entries(rows: DataFrame, collection: str, key: str, value: str, arra
     if not arrays:
         entries = entries.where("key IS NOT NULL")
     kept = [column for column in rows.columns if column != collection]
-    return entries.selectExpr(*kept, f"coalesce(key, CAST(pos AS string)) AS {key}", f"value AS {value}")
+    name, content = sent_field("key", "value")
+    return entries.selectExpr(*kept, f"coalesce({name}, CAST(pos AS string)) AS {key}", f"{content} AS {value}")

@@ -1,87 +1,46 @@
 """Parse JSON that comes from outside, accepting exactly the texts that are one JSON value.
 
-Spark's variant parser ignores what follows the first value, and it refuses valid documents that repeat a
-field or hold a very long name, text or number. So the end of the text is checked here, and the texts that
-Spark refuses get a second, strict parse in Python, which reduces them to the fields that are read.
+Spark's variant parser ignores what follows the first value, rounds long numbers, and refuses valid documents
+that repeat a field, are nested deeply or hold a very long name, text or number. So the end of the text is
+checked here, and the few texts that Spark refuses or might round are first reduced by `json_scanner`.
 """
 
-import json
-import sys
 from collections.abc import Mapping
-from hashlib import md5
 from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from servery.functions.json import parse_trusted
-from servery.operators.replay_task import ship_with_tasks
-
-ship_with_tasks(__name__)
-
-# In a shape, this stands for every entry of an array or object.
-EACH = "*"
+from servery.functions.json import CARRIED_NAME, parse_trusted
+from servery.functions.sql import literal
+from servery.operators.json_scanner import EXACT_DIGITS, reduce_json
 
 # Follows the text in an array. No sender knows it, so no text can close the array and still have it second.
 _END_MARK = uuid4().hex
 
-# Within the limits of Spark's parser.
-_LONGEST_NAME = 10_000
-_LONGEST_NUMBER = 900
+# A field's number with an exponent or too many digits, and the only spelling of a name that looks carried.
+_ROUNDED_NUMBER = literal(rf":\s*+-?(?:[0-9.]{{{EXACT_DIGITS + 1}}}|[0-9.]++[eE])")
+_CARRIED_SPELLING = literal(rf"\u{ord(CARRIED_NAME):04x}")
 
 
 def with_json(rows: DataFrame, text: str, name: str, shape: Mapping, sql_type: str = "variant") -> DataFrame:
     """Add the value of the JSON in column `text` as `name`; null if it is no JSON or not of the given type.
 
-    `shape` names the fields that will be read; a field's value is a shape again, or anything else to keep
-    all of it. Other fields may be missing from the result. Of a repeated field the last counts.
+    `shape` names the fields that will be read; a field's value is a shape again, or anything else for a
+    scalar. Other fields may be missing from the result. Of a repeated field the last counts.
     """
 
-    def second_parse(texts: pa.Array) -> pa.Array:
-        return pa.array([None if text is None else _reduced(text, shape) for text in texts.to_pylist()], pa.string())
+    def reduced(texts: pa.Array) -> pa.Array:
+        return pa.array([text and reduce_json(text, shape) for text in texts.to_pylist()], pa.string())
 
+    is_plain = f"NOT ({text} RLIKE {_ROUNDED_NUMBER} OR contains({text}, {_CARRIED_SPELLING}))" if shape else "true"
+    marked = f"""try_parse_json(IF({is_plain}, concat('[', {text}, ',"{_END_MARK}"]'), NULL)) AS _marked"""
     accepted = f"try_variant_get(_marked, '$[1]', 'string') = '{_END_MARK}'"
     value = f"IF({accepted}, try_variant_get(_marked, '$[0]', '{sql_type}'), NULL) AS _value"
     return (
-        rows.selectExpr("*", f"""try_parse_json(concat('[', {text}, ',"{_END_MARK}"]')) AS _marked""")
+        rows.selectExpr("*", marked)
         .selectExpr(*rows.columns, value, f"IF({accepted}, NULL, make_valid_utf8({text})) AS _refused")
-        .withColumn("_reduced", F.arrow_udf(second_parse, "string")("_refused"))
+        .withColumn("_reduced", F.arrow_udf(reduced, "string")("_refused"))
         .selectExpr(*rows.columns, f"coalesce(_value, {parse_trusted('_reduced', sql_type)}) AS {name}")
     )
-
-
-class _Number(str):
-    """A JSON number in its own spelling, so that no digit is lost."""
-
-
-def _no_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")
-
-
-def _reduced(text: str, shape: Mapping) -> str | None:
-    try:
-        return _written(json.loads(text, parse_int=_Number, parse_float=_Number, parse_constant=_no_constant), shape)
-    except (ValueError, RecursionError):
-        return None
-
-
-def _written(value: object, shape: object) -> str:
-    """JSON text of the parts of a value that the shape names. An overlong name ends in its hash instead."""
-    shape = shape if isinstance(shape, Mapping) else {EACH: shape}
-    if isinstance(value, dict):
-        kept = {name: shape.get(name, shape.get(EACH)) for name in value if name in shape or EACH in shape}
-        return "{" + ",".join(f"{_name(name)}:{_written(value[name], inner)}" for name, inner in kept.items()) + "}"
-    if isinstance(value, list):
-        return "[" + ",".join(_written(entry, shape[EACH]) for entry in value if EACH in shape) + "]"
-    if not isinstance(value, _Number):
-        return json.dumps(value)
-    if len(value) <= _LONGEST_NUMBER:
-        return value
-    return repr(max(min(float(value), sys.float_info.max), -sys.float_info.max))
-
-
-def _name(name: str) -> str:
-    if len(name) > _LONGEST_NAME:
-        name = name[:_LONGEST_NAME] + md5(json.dumps(name).encode()).hexdigest()
-    return json.dumps(name)

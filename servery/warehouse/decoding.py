@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame
 
 from servery.functions.calendar import parse_time
-from servery.functions.events import ACTIONS, ENVELOPE, leaf_texts, read_leaf
+from servery.functions.events import ACTIONS, ENVELOPE, ENVELOPE_SHAPE, leaf_texts, read_leaf
 from servery.functions.json import object_type
 from servery.functions.sql import first_true, literal, literals
 from servery.model.dimensions import COLUMN_TYPES, DIMENSIONS, Dimension
@@ -22,7 +22,7 @@ def decode_events(records: DataFrame) -> DataFrame:
     seq = "coalesce(seq, raise_error('A feed record has no seq.')) AS seq"
     distinct = records.selectExpr(seq, "filename", "content").dropDuplicates(["seq"])
     events = (
-        with_json(distinct, "content", "event", ENVELOPE, object_type(ENVELOPE))
+        with_json(distinct, "content", "event", ENVELOPE_SHAPE, object_type(ENVELOPE))
         .selectExpr(
             "*",
             "event.action AS action",

@@ -9,9 +9,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from servery.functions.calendar import parse_time
-from servery.functions.json import exact_number, is_object, object_fields, object_type, parse_trusted
+from servery.functions.json import EACH, exact_number, is_object, object_fields, object_type, parse_trusted
 from servery.operators.nesting import explode_entries
-from servery.operators.parsing import EACH, with_json
+from servery.operators.parsing import with_json
 
 DOCUMENTS = ("session", "orders", "payments")
 

@@ -1,10 +1,18 @@
 """Exactly the valid JSON documents are read. The damaged and bloated texts are made up for these tests."""
 
+import json
 from datetime import datetime
+from fractions import Fraction
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from servery import Store
 from servery.catalog.outbox import publish
-from servery.operators.parsing import EACH, with_json
+from servery.functions.json import EACH, count_objects
+from servery.operators.json_scanner import reduce_json
+from servery.operators.parsing import with_json
+from servery.warehouse import documents
 from servery.warehouse.decoding import decode_events
 from servery.warehouse.loader import run_load
 from tests.support.events import CREATED, LINE, NEW_ITEM, order, readings, records
@@ -17,6 +25,7 @@ UNKNOWN_FIELDS = [
     f'"{"x" * 60_000}": 1',
     f'"x": {"9" * 5000}',
     f'"x": {"[" * 1500}{"]" * 1500}',
+    f'"x": {'[{"y":' * 20_000}0{"}]" * 20_000}',
 ]
 BROKEN_EVENTS = [NEW_ITEM + tail for tail in TAILS]
 BLOATED_EVENTS = [f"{{{field}, {NEW_ITEM[1:]}" for field in UNKNOWN_FIELDS]
@@ -37,7 +46,72 @@ def test_only_one_json_value_of_the_right_type_is_read(spark):
 def test_fields_that_are_read_may_be_long_too(spark):
     text = f'{{"text": "{"y" * 21_000_000}", "number": {"9" * 5000}, "{"x" * 60_000}": 1}}'
     parsed = with_json(spark.createDataFrame([(text,)], "text string"), "text", "map", {EACH: 1}, "map<string, string>")
-    assert tuples_of(parsed, "size(map)", "length(map.text)", "double(map.number) > 1e308") == [(3, 21_000_000, True)]
+    assert tuples_of(parsed, "size(map)", "length(map.text)", "map.number") == [(3, 21_000_000, f'["{"9" * 5000}"]')]
+
+
+def order_lines(spark, orders):
+    snapshots = readings(spark, [("S", CREATED, text) for text in orders], first_seq=0)
+    return documents.order_lines(documents.orders(snapshots.select("seq", "orders_json")))
+
+
+def strictly_parsed(text):
+    """A list with the text's value, or an empty one if it is no JSON."""
+    try:
+        return [json.loads(text, parse_constant=int)]
+    except ValueError:
+        return []
+
+
+json_values = st.recursive(
+    st.none() | st.booleans() | st.integers(-9, 99) | st.text('a"\\\né', max_size=2),
+    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.sampled_from("ab"), inner),
+)
+
+
+@settings(max_examples=400, deadline=None, database=None)
+@given(json_values, st.integers(0, 30), st.integers(0, 1), st.sampled_from(["", *',:"[]{}0-. \\\x0b', "NaN"]))
+def test_the_scanner_accepts_what_a_strict_parser_does_and_keeps_what_is_read(value, at, dropped, inserted):
+    def pruned(part, shape):
+        if not isinstance(part, list | dict):
+            return part
+        if isinstance(part, list):
+            return [pruned(entry, shape[EACH]) for entry in part if EACH in shape]
+        read = [name for name in part if name in shape or EACH in shape]
+        return {name: pruned(part[name], shape.get(name, shape.get(EACH))) for name in read}
+
+    text, shape = json.dumps(value), {EACH: {"a": ()}}
+    text = text[:at] + inserted + text[at + dropped :]
+    assert strictly_parsed(reduce_json(text, shape) or "") == [pruned(part, shape) for part in strictly_parsed(text)]
+
+
+def test_a_quantity_is_judged_by_all_its_digits_as_a_number_and_as_text(spark):
+    numbers = [f"2.{'0' * zeros}{last}" for zeros in (18, 40, 1100) for last in ("", "1", "e1", "1e0")]
+    numbers += ["0.9999999999999999999", "1e-400", "-0e999", "12E+0001", f"3{'0' * 1200}e-1200", "9007199254740993e0"]
+    expected = [value.numerator if value.is_integer() else None for value in map(Fraction, numbers)] + [None, 0]
+    numbers += ["1e-99999999999999999999", "0.0e99999999999"]
+    lines = order_lines(spark, [order(f'"Amount": {quote}{n}{quote}') for quote in ("", '"') for n in numbers])
+    assert tuples_of(lines, "seq", "quantity") == list(enumerate(expected * 2))
+
+
+def test_a_deeply_nested_amount_spoils_only_its_own_line(spark):
+    nested = order(f'"Amount": {"[" * 1200}2{"]" * 1200}, "Transferred": [[]]}}, {{{LINE}')
+    lines = tuples_of(order_lines(spark, [nested]), "line_key", "quantity", "untransferred")
+    assert lines == [("0", None, False), ("1", 2, True)]
+
+
+def test_a_line_keeps_its_whole_key_whichever_parser_reads_it_and_is_loaded_once(spark):
+    keys = ["\x00k", "k" * 12_000, "k" * 60_000, "k" * 60_001]
+    orders = [
+        f'{{"2024-06-01 12:05:00": {{{key}: {{{more}{LINE}, "Selections": {{{key}: {{}}}}}}}}}}'
+        for key in map(json.dumps, keys)
+        for more in ("", '"x": 1, "x": 2, ')
+    ]
+    selections = count_objects("variant_get(line, '$.Selections')")
+    assert tuples_of(order_lines(spark, orders), "line_key", selections) == sorted((key, 1) for key in keys * 2)
+
+    store = Store(spark)
+    run_load(store, records(spark, [NEW_ITEM]), readings(spark, [("S", CREATED, text) for text in orders]))
+    assert tuples_of(store["item_sales_fact"], "line_key") == [(key,) for key in keys]
 
 
 def test_events_with_a_tail_are_unreadable_and_those_with_unknown_fields_are_not(spark):
