@@ -1,11 +1,9 @@
 """The folders through which change events and live documents reach the loader."""
 
-from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from servery.functions.sql import literal
 from servery.model.tables import SNAPSHOT_COLUMNS, Table, columns
 from servery.sources.files import Folder
 
@@ -37,25 +35,3 @@ def watch_files(spark: SparkSession, layout: Table, folder: str) -> DataFrame:
     """The files of an inbox as a stream; each batch holds all that have arrived since the last."""
     Folder(spark, folder).create()
     return spark.readStream.load(folder, format=layout.file_format, schema=layout.ddl, **_READ_OPTIONS)
-
-
-class EventFolder:
-    """A folder with one `<name>.json` file per event, as it was when this object listed it."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self._texts = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json")
-
-    def names(self) -> DataFrame:
-        """Every `filename`, without its suffix. They come from the listing, since a scan passes over empty files."""
-        names = [unquote(path.rpartition("/")[2]).removesuffix(".json") for path in self._texts.inputFiles()]
-        return self._spark.createDataFrame([(name,) for name in names], "filename string")
-
-    def with_content(self, names: DataFrame) -> DataFrame:
-        """Add each named file's text as `content`. Files outside the range of these names are not opened."""
-        files = names.selectExpr("*", "concat(filename, '.json') AS file")
-        first, last = files.selectExpr("min(file)", "max(file)").first()
-        name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-        in_range = self._texts.where(f"{name} BETWEEN {literal(first)} AND {literal(last)}")
-        texts = in_range.selectExpr(f"{name} AS file", "value")
-        return files.join(texts, "file", "left").selectExpr(*names.columns, "coalesce(value, '') AS content")

@@ -1,6 +1,9 @@
 """File access from inside Python tasks, where Hadoop's file systems are out of reach."""
 
-from pyarrow.fs import FileSystem, LocalFileSystem
+import os
+from collections.abc import Iterator
+
+from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
 
 from servery.operators.replay_task import ship_with_tasks
 
@@ -16,3 +19,13 @@ def open_folder(uri: str) -> tuple[FileSystem, str]:
     if scheme == "file":
         return LocalFileSystem(), rest.removeprefix("//")
     return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
+
+
+def file_names(uri: str) -> Iterator[str]:
+    """The names of a folder's files. A mounted folder's are streamed, without a call per file."""
+    files, path = open_folder(uri)
+    if isinstance(files, LocalFileSystem):
+        with os.scandir(path) as entries:
+            yield from (entry.name for entry in entries if entry.is_file())
+    else:
+        yield from (entry.base_name for entry in files.get_file_info(FileSelector(path)) if entry.is_file)

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from servery.operators.ordering import highest, number_rows
-from servery.sources.inbox import EventFolder
+from servery.sources.event_files import event_names, with_content
 from servery.sources.scratch import scratch_scope, stage
 from servery.sources.store import Store
 from servery.warehouse.change_feed import apply_feed, next_seq
@@ -16,9 +16,9 @@ def drain_folder(store: Store, folder: str) -> None:
     new one is handled even if it sorts before earlier ones. `handled_files` gets its name, the `seq` that
     it has in `change_outcomes` and the number of this `delivery`, in the same commit as its effects.
     """
-    files, handled = EventFolder(store.spark, folder), store["handled_files"]
+    names, handled = event_names(store.spark, folder), store["handled_files"]
     with scratch_scope(store.spark):
-        new = number_rows(files.names().join(handled, "filename", "left_anti"), ["filename"], "seq", next_seq(store))
+        new = number_rows(names.join(handled, "filename", "left_anti"), ["filename"], "seq", next_seq(store))
         if not new.isEmpty():
-            records = files.with_content(new).withColumn("delivery", F.lit(highest(handled, "delivery") + 1))
+            records = with_content(new, folder).withColumn("delivery", F.lit(highest(handled, "delivery") + 1))
             apply_feed(store, stage(records), log_to="handled_files")
