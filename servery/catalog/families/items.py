@@ -16,6 +16,7 @@ from servery.model.commands import NO_PARENT, NO_PRICE, NOT_FOUND, OK, SEVERAL_P
 from servery.model.dimensions import CUSTOM_ITEMS, ITEMS
 from servery.model.members import NO_NATURAL_ID
 from servery.operators.joins import union_all
+from servery.operators.lanes import Slots
 from servery.operators.ordering import running_by_seq, top_per_group
 from servery.operators.replay import replay
 from servery.sources.scratch import stage
@@ -28,6 +29,11 @@ CUSTOM_ITEM_FIELDS = DESCRIPTION_FIELDS | PLACE_FIELDS
 ITEM_FIELDS = CUSTOM_ITEM_FIELDS | PRICE_FIELDS
 BUNDLE_FIELDS = ITEM_FIELDS | {"original_cat_id": str(NO_NATURAL_ID)}
 
+# A change ties its old price to its new one, and a bundle ties its item to its weight.
+PRICE_SLOTS = Slots(("price", "NULL"), ("price", "IF(action = 'UPDATE', old_price, NULL)"))
+_WEIGHT = "concat('weight ', weight)"
+BUNDLE_SLOTS = Slots(("item_id", _WEIGHT), ("item_id", f"IF(action = 'INSERT', {_WEIGHT}, NULL)"))
+
 
 def target_of(weighted: str) -> str:
     """The dimension that an item's events go to."""
@@ -135,7 +141,8 @@ class ItemPrices(Family):
         commands = catalog.attach(commands, "items", "item_id", "true AS item_found")
         commands = _with_item_place(commands, catalog)
         prices = catalog.stored(self.table).select("item_id", "price", "first_price")
-        _, verdicts = replay(prices, commands, ["item_id"], PriceList, _verdict(commands, "first_price decimal(6,2)"))
+        verdict = _verdict(commands, "first_price decimal(6,2)")
+        _, verdicts = replay(prices, commands, ["item_id"], PriceList, verdict, slots=PRICE_SLOTS)
         return verdicts
 
     def changes(self, accepted: DataFrame) -> DataFrame:
@@ -173,7 +180,8 @@ class Bundles(Family):
         refusals = {NO_PRICE: "prices = 0", SEVERAL_PRICES: "prices > 1", NO_PARENT: "menu_found IS NULL"}
         commands = commands.selectExpr("*", f"{first_true(refusals)} AS refusal")
         bundles = catalog.stored(self.table).select("menu_id", "weight", "item_id")
-        _, verdicts = replay(bundles, commands, ["menu_id"], BundleList, _verdict(commands, "weights array<bigint>"))
+        verdict = _verdict(commands, "weights array<bigint>")
+        _, verdicts = replay(bundles, commands, ["menu_id"], BundleList, verdict, slots=BUNDLE_SLOTS)
         return verdicts
 
     def changes(self, accepted: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructField, StructType
 
 from servery.functions.sql import exprs
 from servery.operators.joins import lookup_null_safe, union_all
+from servery.operators.lanes import LANE, Slots, split_into_lanes
 from servery.operators.ordering import running_by_seq
 from servery.operators.replay_task import Machine, walk_partition
 from servery.operators.sizing import HotKeys, hot_keys
@@ -21,6 +22,9 @@ from servery.sources.scratch import stage
 # The most events of one key that a task is given.
 WAVE_SIZE = 250_000
 
+# Splitting a key's replay takes a dozen jobs, so it pays off only for a key that is hot so many times over.
+SPLIT_FACTOR = 25
+
 
 def replay(
     state: DataFrame,
@@ -32,31 +36,39 @@ def replay(
     relevant: str = "true",
     wave_size: int = WAVE_SIZE,
     hot: HotKeys | None = None,
+    slots: Slots | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Apply each key's events in `seq` order; return the resulting state and one verdict per event.
 
     Of a large state, rows reach Python only if their key has events and they satisfy `relevant`, a
     condition that may refer to `horizon`, an aggregate over those events. The others pass through.
 
-    A key with more than `wave_size` events is replayed in several waves, each starting from the
-    staged result of the one before. That bounds a task's memory and what a lost executor costs.
+    Given `slots`, a very hot key is split into lanes, and an event gets a verdict in each that it is sent to.
+    A key or lane with more than `wave_size` events is replayed in several waves, each starting from its
+    staged state after the one before. That bounds a task's memory and what a lost executor costs.
     Pass `hot` if the events have been staged and counted already.
     """
     if hot is None:
         events = stage(events)
-        hot = hot_keys(events, keys)
+        hot = hot_keys(events, keys, SPLIT_FACTOR)
+    if slots and hot.condition:
+        state, events = split_into_lanes(state, events, keys, slots, hot.condition)
+        state, verdicts = replay(state, events, [*keys, LANE], machine, verdict_schema, horizon, relevant, wave_size)
+        return state.drop(LANE), verdicts
 
-    verdicts = []
+    settled, verdicts = [], []
     involved = f"coalesce(_has_events AND ({relevant}), false)"
     for wave in _waves(events, keys, hot, wave_size):
-        if verdicts:
-            state = stage(state)
         horizons = wave.groupBy(*keys).agg(*exprs(f"{horizon} AS horizon", "true AS _has_events"))
         marked = lookup_null_safe(state, horizons, keys)
+        if verdicts:
+            # A key without events in this wave has none in any later one.
+            settled.append(marked.where("_has_events IS NULL").selectExpr(*state.columns))
+            marked = stage(marked.where("_has_events"))
         replayed, judged = _fold(marked.where(involved).selectExpr(*state.columns), wave, keys, machine, verdict_schema)
         state = marked.where(f"NOT {involved}").selectExpr(*state.columns).unionByName(replayed)
         verdicts.append(judged)
-    return state, union_all(verdicts)
+    return union_all([*settled, state]), union_all(verdicts)
 
 
 def _waves(events: DataFrame, keys: Sequence[str], hot: HotKeys, size: int) -> list[DataFrame]:

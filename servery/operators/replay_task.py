@@ -33,12 +33,12 @@ ship_with_tasks(__name__)
 def walk_partition(machine: Callable, schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replay rows (`key`, `state`, `event`) that are sorted by key, with state rows before events."""
     rows = (row for batch in batches for row in zip(*map(_values, batch.columns)))
-    results = (result for _, group in groupby(rows, itemgetter(0)) for result in _walk_key(machine, group))
+    results = (result for key, group in groupby(rows, itemgetter(0)) for result in _walk_key(machine, key, group))
     while chunk := list(islice(results, _ROWS_PER_BATCH)):
         yield pa.RecordBatch.from_pylist(chunk, schema)
 
 
-def _walk_key(machine: Callable, rows: Iterable[tuple]) -> Iterator[dict]:
+def _walk_key(machine: Callable, key: dict, rows: Iterable[tuple]) -> Iterator[dict]:
     stored, current = [], None
     for _, state, event in rows:
         if event is None:
@@ -46,7 +46,7 @@ def _walk_key(machine: Callable, rows: Iterable[tuple]) -> Iterator[dict]:
         else:
             current = current or machine(stored)
             yield {"verdict": current.apply(event)}
-    yield from ({"state": row} for row in (current.rows() if current else stored))
+    yield from ({"state": row | key} for row in (current.rows() if current else stored))
 
 
 def _values(column: pa.Array) -> list:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from servery.functions.sql import literals
@@ -21,12 +21,20 @@ class HotKeys(NamedTuple):
     busiest: int
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Count the rows per key. The condition lists hashes; if there are too many, it simply holds for every row."""
+def hot_key_rows(spark: SparkSession) -> int:
+    """A key with more rows than this is hot."""
+    return int(spark.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str], factor: int = 1) -> HotKeys:
+    """Count the rows per key, and single out those with over `factor` times the `hot_key_rows`.
+
+    The condition lists hashes; if there are too many, it simply holds for every row.
+    """
     key_hash = f"xxhash64({', '.join(keys) or 'NULL'})"
     counts = rows.groupBy(F.expr(f"{key_hash} AS hash")).count()
     busiest = dict(counts.orderBy(F.desc("count")).limit(_MAX_LISTED_KEYS + 1).collect())
-    threshold = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
+    threshold = factor * hot_key_rows(rows.sparkSession)
     hashes = sorted(hashed for hashed, count in busiest.items() if count > threshold)
     listed = f"{key_hash} IN ({literals(hashes)})" if hashes else None
     return HotKeys("true" if len(hashes) > _MAX_LISTED_KEYS else listed, max(busiest.values(), default=0))

@@ -14,12 +14,17 @@ from servery.functions.sql import all_true, exprs
 from servery.model.dimensions import Dimension
 from servery.operators.joins import lookup_null_safe, union_all
 from servery.operators.ordering import running_by_seq
+from servery.operators.periods import IS_OPEN
+from servery.operators.searching import first_at_least
 from servery.operators.sizing import HotKeys
 from servery.sources.scratch import stage
 
-# Up to this many events of one half key and instant are simply copied to each of its members.
+# Up to this many deletes of one half key, or updates of it at one instant, are simply copied to each of its members.
 FEW_AT_ONCE = 8
 
+# The `seq` of what was stored before any event.
+BEFORE_ALL = f"{-(2**63)}L"
+
 
 @dataclass(frozen=True)
 class Folded:
@@ -34,6 +39,9 @@ def spread_half_keys(dimension: Dimension, versions: DataFrame, events: DataFram
 
     Consecutive updates at one instant leave a single version and all reach the same versions. So a key
     gets one event with their net patch for each stretch that no other event of that key interrupts.
+
+    A version can end only once, so it gets the first delete that reaches it, found by an as-of join. The
+    deletes in between change nothing and share one verdict, so one stands for each stretch of them too.
     """
     identity = dimension.identity
     halves = [shape[0] for shape in dimension.other_keys if not set(identity) <= set(shape)]
@@ -51,9 +59,10 @@ def spread_half_keys(dimension: Dimension, versions: DataFrame, events: DataFram
         f"* EXCEPT ({', '.join(identity)})",
         f"coalesce({', '.join(reach(half, f'key_{half}') for half in halves)}) AS reach",
         f"{reach(halves[0], f'nullif({movable}, key_{movable})' if movable else 'NULL')} AS moved_to",
+        "IF(action = 'DELETE', NULL, event_time) AS instant",
     )
-    instants = broad.groupBy("reach", "event_time").agg(*exprs("count(*) AS events", "count(moved_to) AS moves"))
-    most_at_once, moves = instants.selectExpr("max(events)", "sum(moves)").first()
+    kinds = broad.groupBy("reach", "instant").agg(*exprs("count(*) AS events", "count(moved_to) AS moves"))
+    most_at_once, moves, has_deletes = kinds.selectExpr("max(events)", "sum(moves)", "bool_or(instant IS NULL)").first()
     if not most_at_once:
         return Folded(addressed)
 
@@ -63,10 +72,19 @@ def spread_half_keys(dimension: Dimension, versions: DataFrame, events: DataFram
         moved = keys.join(_paths_of_moves(broad), "reach").selectExpr(*identity, "moved_to AS reach")
         keys = keys.unionByName(moved)
     if most_at_once <= few:
-        return Folded(union_all([addressed, broad.join(keys.distinct(), "reach").drop("reach", "moved_to")]))
-
-    ordered = stage(_with_net_patch(dimension, broad, ["reach"], previous=("last", "struct(seq, event_time)")))
-    stretches = _stretches(identity, stage(keys.distinct()), ordered, addressed, halves_interact=len(halves) > 1)
+        return Folded(union_all([addressed, broad.join(keys.distinct(), "reach").select(events.columns)]))
+
+    ordered = stage(_with_net_patch(dimension, broad, ["reach"], previous=("last", "struct(seq, instant)")))
+    keys = stage(keys.distinct())
+    ends = stage(_stretch_ends(identity, keys, ordered, addressed, halves_interact=len(halves) > 1))
+    if has_deletes:
+        starts = [
+            versions.where(IS_OPEN).selectExpr(*identity, f"{BEFORE_ALL} AS seq", "from_date AS instant"),
+            addressed.where("action <> 'DELETE'").selectExpr(*identity, "seq", "event_time AS instant"),
+            ends.join(ordered.select("seq", "instant").dropna(), "seq").drop("reach"),
+        ]
+        ends = stage(ends.unionByName(_around_first_deletes(identity, keys, ordered, union_all(starts))).distinct())
+    stretches = running_by_seq(ends, [*identity, "reach"], after=("last", "seq")).drop("reach")
     netted = _netted(dimension, stretches.join(ordered, "seq"), lambda net: f"after IS NULL OR {net}.seq > after")
     return Folded(union_all([addressed, netted.select(*events.columns, "after")]), partial(_unfold_stretches, ordered))
 
@@ -122,21 +140,21 @@ def _paths_of_moves(broad: DataFrame) -> DataFrame:
     return paths
 
 
-def _stretches(
+def _stretch_ends(
     identity: Sequence[str], keys: DataFrame, ordered: DataFrame, addressed: DataFrame, halves_interact: bool
 ) -> DataFrame:
-    """Cut each reach's events, for each of its keys, into stretches from just past seq `after` up to `seq`.
+    """Cut each reach's events, for each of its keys, into stretches, and give the `seq` of each one's last.
 
     Events of two types touch different versions and need not interrupt each other, unless one moves
     members. Those of a pair's group and selection do, so the half that has fewer events cuts both.
     """
-    alone = "action = 'DELETE' OR moved_to IS NOT NULL"
+    alone = "moved_to IS NOT NULL"
     run_ends = [
-        ordered.where(f"{alone} OR previous.event_time <> event_time").select("reach", "previous.seq"),
+        ordered.where(f"{alone} OR previous.instant IS DISTINCT FROM instant").select("reach", "previous.seq"),
         ordered.where(alone).select("reach", "seq"),
         ordered.groupBy("reach").agg(*exprs("max(seq) AS seq")),
     ]
-    interruptions = [addressed, keys.join(ordered.where("moved_to IS NOT NULL"), "reach")]
+    interruptions = [addressed, keys.join(ordered.where(alone), "reach")]
     if halves_interact:
         counted = lookup_null_safe(keys, ordered.groupBy("reach").count(), ["reach"])
         quieter = counted.groupBy(*identity).agg(*exprs("min(struct(`count`, reach)).reach AS reach"))
@@ -147,8 +165,15 @@ def _stretches(
     merged = stage(union_all([asking, ordered.selectExpr("reach", "seq", "seq AS event")]))
     answered = running_by_seq(merged, ["reach"], "event IS NULL", last_event=("last", "event"))
     cuts = answered.where("event IS NULL").selectExpr(*identity, "reach", "last_event AS seq")
-    ends = stage(union_all([keys.join(union_all(run_ends), "reach"), cuts]).where("seq IS NOT NULL").distinct())
-    return running_by_seq(ends, [*identity, "reach"], after=("last", "seq")).drop("reach")
+    return union_all([keys.join(union_all(run_ends), "reach"), cuts]).where("seq IS NOT NULL").distinct()
+
+
+def _around_first_deletes(identity: Sequence[str], keys: DataFrame, ordered: DataFrame, starts: DataFrame) -> DataFrame:
+    """The ends that give a stretch of its own to the first delete that comes after a start and is not dated before."""
+    deletes = ordered.where("instant IS NULL").selectExpr("reach", "seq", "event_time AS value", "previous")
+    answered = first_at_least(lookup_null_safe(starts, keys, identity, "inner"), deletes, "reach", "seq", "instant")
+    firsts = answered.selectExpr(*identity, "found AS seq").join(deletes, "seq")
+    return firsts.selectExpr(*identity, "reach", "explode(array_compact(array(previous.seq, seq))) AS seq")
 
 
 def _unfold_stretches(ordered: DataFrame, trail: DataFrame, verdicts: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -20,12 +20,14 @@ from servery.functions.sql import exprs
 from servery.model.dimensions import CATEGORIES, Dimension, History
 from servery.model.members import NO_NATURAL_ID, UNKNOWN
 from servery.operators.joins import lookup, union_all
-from servery.operators.ordering import number_rows
+from servery.operators.lanes import Slots
+from servery.operators.ordering import highest, number_rows
 from servery.operators.patches import apply_changes
 from servery.operators.periods import IS_OPEN, count_present, latest_versions
-from servery.operators.replay import WAVE_SIZE, replay
-from servery.operators.sizing import hot_keys
+from servery.operators.replay import SPLIT_FACTOR, WAVE_SIZE, replay
+from servery.operators.sizing import HotKeys, hot_keys
 from servery.sources.scratch import stage
+from servery.warehouse.corrections import fold_corrections
 from servery.warehouse.event_runs import FEW_AT_ONCE, Folded, fold_update_runs, spread_half_keys
 from servery.warehouse.install import ALWAYS_VALID
 from servery.warehouse.key_history import BOOKKEEPING, VERDICT, KeyHistory
@@ -37,13 +39,15 @@ class Merge:
 
     Attributes:
         trail: All versions, with bookkeeping columns that tell when in the feed each came and went.
-        verdicts: `seq`, `outcome` and `reached`, at most one row for each key that an event was tried on.
+        verdicts: `seq`, `outcome` and `reached`, at most one row for each key or lane that an event was tried on.
         touched: The identity of every key that an event was tried on, perhaps repeatedly.
+        last_key: The highest surrogate key that was given to a version of its own, or 0.
     """
 
     trail: DataFrame
     verdicts: DataFrame | None = None
     touched: DataFrame | None = None
+    last_key: int = 0
 
     @classmethod
     def unchanged(cls, versions: DataFrame) -> "Merge":
@@ -87,9 +91,7 @@ def merge_dimension(
     matchable = versions.where("member_id >= 0" if dimension.back_dated else f"member_id >= 0 AND {IS_OPEN}")
     spread = spread_half_keys(dimension, matchable, events.selectExpr("*", f"{resolved} AS has_parents"), few_at_once)
     events = stage(spread.events)
-    hot, folded = hot_keys(events, dimension.identity), Folded(events)
-    if hot.condition and not (dimension.back_dated or dimension.skips_unchanged):
-        hot, folded = None, fold_update_runs(dimension, events, hot)
+    folded, hot = _fold_hot_keys(dimension, events)
 
     stored = Merge.unchanged(versions).trail
     # An ended version matters only to an event that is dated before its end and looks at history.
@@ -111,11 +113,31 @@ def merge_dimension(
         relevant=f"NOT vanished AND ({IS_OPEN} OR end_date > horizon)",
         wave_size=wave_size,
         hot=hot,
+        slots=_changing_keys(dimension),
     )
     trail, verdicts = spread.unfold(*folded.unfold(trail, verdicts))
-    if dimension.history is History.KEY_PER_VERSION:
-        trail = _key_new_versions(dimension, trail, last_key)
-    return Merge(union_all([trail, stored.where("member_id < 0")]), verdicts, events.select(*dimension.identity))
+    is_keyed = dimension.history is History.KEY_PER_VERSION
+    trail, new_key = _key_new_versions(dimension, trail, last_key) if is_keyed else (trail, 0)
+    trail = union_all([trail, stored.where("member_id < 0")])
+    return Merge(trail, verdicts, events.select(*dimension.identity), new_key)
+
+
+def _fold_hot_keys(dimension: Dimension, events: DataFrame) -> tuple[Folded, HotKeys | None]:
+    """The events to replay and, if they are the given ones, their count per key."""
+    if dimension.skips_unchanged:
+        return Folded(events), hot_keys(events, dimension.identity, SPLIT_FACTOR)
+    fold, factor = (fold_corrections, SPLIT_FACTOR) if dimension.back_dated else (fold_update_runs, 1)
+    hot = hot_keys(events, dimension.identity, factor)
+    return (fold(dimension, events, hot), None) if hot.condition else (Folded(events), hot)
+
+
+def _changing_keys(dimension: Dimension) -> Slots | None:
+    """Where a part of the natural key can change, as an item's price can, its values are the slots of a replay."""
+    field = next((field for field in dimension.natural_key if field not in dimension.identity), None)
+    if field is None:
+        return None
+    addressed = f"IF(action = 'INSERT', {field}, key_{field})"
+    return Slots((field, "NULL"), (addressed, f"IF(array_contains(named, '{field}'), {field}, NULL)"))
 
 
 def _presence(parent: Dimension, merge: Merge, live_only: bool) -> DataFrame:
@@ -149,12 +171,12 @@ def _resolve_parent(events: DataFrame, parent: Dimension, presence: DataFrame) -
     )
 
 
-def _key_new_versions(dimension: Dimension, trail: DataFrame, last_key: int) -> DataFrame:
-    """Number the new versions in feed order. The key that each inherited becomes its `split_from`."""
+def _key_new_versions(dimension: Dimension, trail: DataFrame, last_key: int) -> tuple[DataFrame, int]:
+    """Number the new versions in feed order, and give the highest number. An inherited key becomes `split_from`."""
     order = ["seq", *dimension.identity, "member_id", "stored_from", "inserted_by"]
     numbered = number_rows(trail.where("is_new AND NOT vanished"), order, "new_id", last_key + 1)
     renamed = numbered.withColumnsRenamed({"member_id": "split_from", "new_id": "member_id"})
-    return union_all([trail.where("NOT is_new"), renamed])
+    return union_all([trail.where("NOT is_new"), renamed]), highest(numbered, "new_id")
 
 
 def _overwrite(dimension: Dimension, versions: DataFrame, events: DataFrame) -> Merge:

@@ -3,21 +3,28 @@
 import random
 import time
 from datetime import datetime
+from decimal import Decimal
 
 import pytest
 
-from servery.model.dimensions import EXTRA_ITEMS, ITEMS, MENUS, SELECTIONS
+from servery.model.dimensions import CUSTOM_ITEMS, EXTRA_ITEMS, ITEMS, MENUS, SELECTIONS
 from servery.model.tables import TABLES
+from servery.operators import replay
+from servery.operators.lanes import LANE
 from servery.operators.sizing import hot_keys
 from servery.sources.scratch import stage
 from servery.warehouse.decoding import decode_events, typed_events
 from servery.warehouse.event_runs import fold_update_runs, spread_half_keys
 from servery.warehouse.key_history import KeyHistory
-from servery.warehouse.merging import merge_dimension, reserve_keys
+from servery.warehouse.merging import Merge, merge_dimension, reserve_keys
 from tests.support.events import change, records
 from tests.support.feed_model import OPEN, FeedModel
 from tests.support.rows import assert_same_rows, pick, rows_of
 
+# The odds of an update, an insert and a delete.
+UPDATING = (30, 3, 1)
+DELETING = (2, 3, 9)
+
 
 def typed(spark, dimension, contents):
     return stage(typed_events(decode_events(records(spark, contents)), dimension))
@@ -27,9 +34,17 @@ def random_value(rng, field):
     return rng.randrange(4) if field.endswith("_id") else rng.randrange(100)
 
 
-def random_event(rng, dimension, month):
-    """Mostly updates. Half keys are common, and one in twelve updates of a menu sets its type."""
-    action = rng.choices(["UPDATE", "INSERT", "DELETE"], [30, 3, 1])[0]
+@pytest.fixture
+def replayed(monkeypatch):
+    """The events that reach Python, per replay."""
+    frames, fold = [], replay._fold
+    monkeypatch.setattr(replay, "_fold", lambda *arguments: frames.append(arguments[1]) or fold(*arguments))
+    return frames
+
+
+def random_event(rng, dimension, month, odds):
+    """Half keys are common, and one in twelve updates of a menu sets its type."""
+    action = rng.choices(["UPDATE", "INSERT", "DELETE"], odds)[0]
     shape = dimension.natural_key if action == "INSERT" else rng.choice(dimension.key_shapes)
     chances = {field: 0.08 if field.endswith("_id") else 0.4 for field in dimension.value_fields}
     fields = [field for field, chance in chances.items() if action == "INSERT" or rng.random() < chance]
@@ -37,23 +52,35 @@ def random_event(rng, dimension, month):
     return change(month, action, dimension.name, key, **values)
 
 
-@pytest.mark.parametrize("dimension", [MENUS, SELECTIONS, EXTRA_ITEMS], ids=lambda dimension: dimension.name)
-def test_folding_changes_no_version_and_no_verdict(wary_spark, dimension):
-    rng, table = random.Random(31), TABLES[dimension.versions_table]
-    months = [min(max(1 + seq // 50 + rng.choice([0] * 20 + [-2, 1]), 1), 12) for seq in range(500)]
-    contents = [random_event(rng, dimension, month) for month in months]
+@pytest.mark.parametrize(
+    ("dimension", "odds"),
+    [(MENUS, UPDATING), (SELECTIONS, UPDATING), (EXTRA_ITEMS, UPDATING), (MENUS, DELETING), (SELECTIONS, DELETING)],
+    ids=["menus", "selections", "extras", "menus mostly deleted", "selections mostly deleted"],
+)
+def test_folding_changes_no_version_and_no_verdict(wary_spark, dimension, odds):
+    rng = random.Random(31)
+    delays = [0] * (20 if odds is UPDATING else 2) + [-2, 1]
+    months = [min(max(1 + seq // 50 + rng.choice(delays), 1), 12) for seq in range(500)]
+    contents = [random_event(rng, dimension, month, odds) for month in months]
     stored = [
-        dict.fromkeys(table.columns)
-        | {field: random_value(rng, field) for field in dimension.key_fields}
+        {field: random_value(rng, field) for field in dimension.key_fields}
         | {"member_id": member, "from_date": datetime(2024, rng.randint(1, 4), 1), "end_date": OPEN}
         for member in range(9)
     ]
     stored[0][dimension.natural_id] = None
+    assert_merge_equals_the_model(wary_spark, dimension, stored, contents)
+
+
+def assert_merge_equals_the_model(spark, dimension, stored, contents):
+    table = TABLES[dimension.versions_table]
+    stored = [dict.fromkeys(table.columns) | row for row in stored]
     log = [{"seq": seq, "stage": "feed", "content": content} for seq, content in enumerate(contents, 1)]
     model = FeedModel([row | {"dimension": dimension.name} for row in stored], log)
 
-    events = reserve_keys(dimension, typed(wary_spark, dimension, contents), 8)
-    merge = merge_dimension(dimension, stage(wary_spark.createDataFrame(stored, table.ddl)), events, 8, few_at_once=1)
+    events = reserve_keys(dimension, typed(spark, dimension, contents), 8)
+    parents = {parent: Merge.unchanged(TABLES[parent.versions_table].empty(spark)) for parent in dimension.parents}
+    versions = stage(spark.createDataFrame(stored, table.ddl))
+    merge = merge_dimension(dimension, versions, events, 8, parents, few_at_once=1)
     columns = ("seq", "from_date", "end_date", *dimension.columns)
     assert_same_rows(pick(rows_of(merge.versions), *columns), pick(model.all_versions(), *columns))
     verdicts = rows_of(merge.verdicts)
@@ -70,6 +97,52 @@ def test_a_thousand_type_events_at_one_instant_reach_each_menu_as_one(spark):
     assert spread.groupBy("seq", "mt_name").count().collect() == [(1000, "999", 1000)]
 
 
+def test_a_thousand_type_deletes_reach_each_menu_as_three_at_most(spark, replayed):
+    months = [1] * 600 + [1 + n // 40 for n in range(400)]
+    deletes = [change(month, "DELETE", MENUS.name, {"original_mt_id": "1"}) for month in months]
+    menu = {"original_mt_id": 1, "end_date": OPEN}
+    starts = (datetime(2024, 1 + member % 9, 1) for member in range(1000))
+    stored = [menu | {"member_id": n, "original_menu_id": n, "from_date": start} for n, start in enumerate(starts)]
+    assert_merge_equals_the_model(spark, MENUS, stored, deletes)
+    assert replayed[0].count() <= 3000
+
+
+def test_a_hot_keys_corrections_bypass_the_replay_and_equal_the_model(wary_spark, replayed):
+    rng, contents = random.Random(32), []
+    for seq in range(900):
+        action = rng.choices(["UPDATE", "INSERT", "DELETE"], [60, 1, 1])[0]
+        fields = [field for field in CUSTOM_ITEMS.attributes if action == "INSERT" or rng.random() < 0.2]
+        values = {field: "" if field == "subtitle" and seq % 2 else str(seq) for field in fields}
+        month, key = 1 + seq // 75, {"original_item_id": str(rng.choice([0, 0, rng.randrange(40)]))}
+        text = change(rng.choice([month, month, rng.randint(1, month)]), action, CUSTOM_ITEMS.name, key, **values)
+        contents.append(text.replace(".01 00", f".{rng.randint(10, 28) if action == 'UPDATE' else 28} 00"))
+    periods = [(1, datetime(2024, 3, 15)), (2, OPEN), (3, OPEN), (4, datetime(2024, 4, 1))]
+    stored = [
+        {"member_id": month, "original_item_id": 0, "from_date": datetime(2024, month, 1), "end_date": end}
+        for month, end in periods
+    ]
+    assert_merge_equals_the_model(wary_spark, CUSTOM_ITEMS, stored, contents)
+    assert replayed[0].where("original_item_id = 0").count() < 60
+
+
+@pytest.mark.parametrize("all_repriced", [False, True])
+def test_an_items_price_chains_are_replayed_in_lanes_and_equal_the_model(wary_spark, replayed, all_repriced):
+    rng, item, contents = random.Random(33), {"original_item_id": "1"}, []
+    for seq in range(400):
+        action, chain = rng.choices(["UPDATE", "INSERT", "DELETE"], [6, 3, 1])[0], rng.randrange(20)
+        price, new_price = (f"{chain}.{rng.randrange(3)}" for _ in range(2))
+        values = {"name": rng.choice("ab"), "allergenes": "0"} | ({"price": new_price} if seq % 3 == 1 else {})
+        is_broad = (seq % 21 == 0 and action != "INSERT") or (all_repriced and seq == 202)
+        month = max(1 + seq // 40 - (seq % 7 == 0), 1)
+        key = item if is_broad else item | {"price": price}
+        contents.append(change(month, "UPDATE" if seq == 202 else action, ITEMS.name, key, **values))
+    version = {"original_item_id": 1, "from_date": datetime(2024, 1, 1), "end_date": OPEN}
+    stored = [version | {"member_id": n, "price": price} for n, price in enumerate([None, Decimal(1), Decimal(99)])]
+    assert_merge_equals_the_model(wary_spark, ITEMS, stored, contents)
+    lanes = [events for _, events in replayed[0].groupBy(LANE).count().collect()]
+    assert len(lanes) == 1 if all_repriced else max(lanes) < 130 and sum(lanes) <= 800
+
+
 def test_a_hot_keys_updates_reach_the_replay_as_one(spark):
     key = {"original_exitem_id": "1"}
     renames = [change(1 + n // 300, "UPDATE", EXTRA_ITEMS.name, key, name=str(n)) for n in range(3000)]
