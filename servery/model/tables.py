@@ -18,10 +18,11 @@ class Tables(Protocol):
 
 @dataclass(frozen=True)
 class Table:
-    """A table's columns with their SQL types, and how it is laid out in files."""
+    """A table's columns with their SQL types, and whether its files are partitioned by month or by key."""
 
     columns: Mapping[str, str]
     month_column: str | None = None
+    bucket_key: str | None = None
     file_format: str = "parquet"
 
     @property
@@ -50,10 +51,10 @@ def _edited(*declarations: str) -> Table:
     return Table(columns(*declarations, "last_seq bigint"))
 
 
-def _versions(dimension: Dimension) -> Table:
+def _versions(dimension: Dimension, bucket_key: str) -> Table:
     """A dimension table, whose rows remember the change event that made them."""
     names = ("member_id", "from_date", "end_date", *dimension.columns)
-    return Table({name: COLUMN_TYPES[name] for name in names} | {"seq": "bigint"})
+    return Table({name: COLUMN_TYPES[name] for name in names} | {"seq": "bigint"}, bucket_key=bucket_key)
 
 
 CATALOG_TABLES = {
@@ -80,6 +81,22 @@ CATALOG_TABLES = {
     "items_eitems": _edited("item_id bigint, exitem_id bigint"),
 }
 
+ADDRESS_COLUMNS = {
+    "countries": columns(
+        "country_id bigint, iso string, name string, nicename string, iso3 string, numcode int, phonecode int"
+    ),
+    "addresses": columns(
+        "address_id bigint, emp_id bigint, address_street string, address_number string, address_zip string",
+        "address_city string, address_region string, country_id bigint",
+    ),
+}
+# These two are loaded whole instead of edited. `copies` says how often a row was delivered.
+ADDRESS_TABLES = {
+    f"{prefix}{name}": Table(given | columns(added))
+    for name, given in ADDRESS_COLUMNS.items()
+    for prefix, added in (("", "copies bigint"), ("rejected_", "copies bigint, faults array<string>"))
+}
+
 SESSION_COLUMNS = columns(
     "dim_sessions_id bigint, session_guid string",
     "session_start timestamp_ntz, session_closed timestamp_ntz, session_status string",
@@ -98,18 +115,11 @@ PAYMENT_COLUMNS = columns(
 # Facts loaded from live documents also record where in which reading (`seq`) they were found.
 _SOURCE = "seq bigint, session_guid string, time_key string"
 
-_PATCHED_TABLES = {
-    **{name: _versions(dimension) for dimension in DIMENSIONS for name in (dimension.table, dimension.versions_table)},
-    "dim_sessions": Table(SESSION_COLUMNS | columns("start_month date"), month_column="start_month"),
-}
-
-# A dimension's recently changed members are kept in a table apart: one mask per member, which hides its
-# rows in the dimension itself, and the rows that take their place. A member's key is the first column.
-PATCHES = {name: f"{name}_patch" for name in _PATCHED_TABLES}
-
 WAREHOUSE_TABLES = {
-    **_PATCHED_TABLES,
-    **{PATCHES[name]: Table(table.columns | {"is_mask": "boolean"}) for name, table in _PATCHED_TABLES.items()},
+    # Events find versions by natural id, and then the members of those in the current table, where there is one.
+    **{dimension.table: _versions(dimension, "member_id") for dimension in DIMENSIONS},
+    **{dimension.versions_table: _versions(dimension, dimension.natural_id) for dimension in DIMENSIONS},
+    "dim_sessions": Table(SESSION_COLUMNS, bucket_key="session_guid"),
     "dim_date": Table(
         columns(
             "dim_date_id int, year int, halfyear int, quarter int, month int, monthname string",
@@ -182,13 +192,24 @@ LOG_TABLES = {
     "tracked_readings": Table(columns("seq bigint")),
     "session_transitions": Table(columns("session_guid string, status string, seq bigint, changed_at timestamp_ntz")),
     "rejected_documents": Table(columns("seq bigint, session_guid string, document string, content string")),
-    "pending_lines": Table(columns(_WAITING, "line_key string, item_key bigint, price decimal(10,2), quantity bigint")),
-    "rejected_payments": Table(columns(_WAITING)),
+    "pending_lines": Table(
+        columns(_WAITING, "line_key string, item_key bigint, price decimal(10,2), quantity bigint"),
+        bucket_key="session_guid",
+    ),
+    "rejected_payments": Table(columns(_WAITING), bucket_key="session_guid"),
+    "sales_batches": Table(columns("batch string")),
     "receipts": Table(columns("path string, field string, value string, fact_guid string")),
+    "repairs": Table(
+        columns(
+            "source string, row_id string, from_date timestamp_ntz",
+            "action string, column_name string, old_value string, new_value string",
+        )
+    ),
+    **{f"removed_{name}": Table(table.columns) for name, table in WAREHOUSE_TABLES.items() if name.endswith("_fact")},
     "menu_document": Table(columns("value string"), file_format="text"),
 }
 
 # The tables whose events share one range of sequence numbers.
 EVENT_LOGS = ("outbox", "change_feed", "change_outcomes")
 
-TABLES = CATALOG_TABLES | WAREHOUSE_TABLES | LOG_TABLES
+TABLES = CATALOG_TABLES | ADDRESS_TABLES | WAREHOUSE_TABLES | LOG_TABLES

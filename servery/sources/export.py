@@ -6,9 +6,10 @@ An export packs child tables into lists on their owners and several small tables
 
 from pyspark.sql import DataFrame, SparkSession
 
-from servery.functions.calendar import FACT_MONTH, month_start
+from servery.functions.calendar import FACT_MONTH
 from servery.model.dimensions import COLUMN_TYPES, DIMENSIONS, History
 from servery.model.tables import (
+    ADDRESS_COLUMNS,
     COMMAND_COLUMNS,
     LINE_COLUMNS,
     PAYMENT_COLUMNS,
@@ -62,6 +63,9 @@ DATASETS = {
     ),
 }
 
+# An export need not have these. They are unchecked, so they become tables only by being loaded.
+ADDRESS_DATASETS = {name: Table(given) for name, given in ADDRESS_COLUMNS.items()}
+
 _PRICE = "struct(p.price AS price, p.price_name AS price_name, p.price AS first_price)"
 
 # For each table that an export holds: its dataset, the rows that belong to it, and derived columns.
@@ -83,7 +87,7 @@ _UNPACKING = {
     "items_eitems": ("menu_items", None, ["explode(exitem_ids) AS exitem_id"]),
     "outbox": ("change_log", "stage = 'outbox'", []),
     "change_feed": ("change_log", "stage = 'feed'", []),
-    "dim_sessions": ("dim_sessions", None, [f"{month_start('session_start')} AS start_month"]),
+    "dim_sessions": ("dim_sessions", None, []),
     "item_sales_fact": ("item_sales_fact", None, [f"{FACT_MONTH} AS sale_month"]),
     "detailed_item_sales_fact": ("item_sales_fact", None, [f"{FACT_MONTH} AS sale_month", "inline(details)"]),
     "payment_fact": ("payment_fact", None, [f"{FACT_MONTH} AS sale_month"]),
@@ -114,7 +118,8 @@ class Export:
     def dataset(self, name: str) -> DataFrame:
         """One dataset as it was exported, read with its declared schema."""
         if name not in self._datasets:
-            self._datasets[name] = self.spark.read.schema(DATASETS[name].ddl).parquet(f"{self.folder}/{name}.parquet")
+            layout = (DATASETS | ADDRESS_DATASETS)[name]
+            self._datasets[name] = self.spark.read.schema(layout.ddl).parquet(f"{self.folder}/{name}.parquet")
         return self._datasets[name]
 
     def __getitem__(self, name: str) -> DataFrame:

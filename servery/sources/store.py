@@ -4,16 +4,19 @@ A job writes only into new folders, `<table>/run=<id>/`, and then publishes one
 in `_commits/` that lists the folders making up each table. Readers go by the highest commit, so a
 job that stops halfway leaves nothing that they would see. No file is ever changed or removed.
 
+Facts are partitioned by month, and tables that change by key into buckets of keys. A job reads the
+partitions that its batch touches and writes new ones in their place.
+
 A store can start from an export. It then reads the export's rows in place until a job replaces
-them, so taking over a large warehouse copies nothing.
+them, so taking over a large warehouse copies no facts.
 """
 
 import json
 import logging
-from collections import defaultdict
-from collections.abc import Callable, Hashable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from concurrent.futures import Future
 from contextlib import contextmanager
+from copy import copy
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from uuid import uuid4
@@ -22,21 +25,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from servery.concurrency import JobPool
 from servery.functions.sql import literals
-from servery.model.tables import PATCHES, TABLES, Tables
+from servery.model.tables import TABLES, Tables
 from servery.operators.joins import union_all
+from servery.sources.buckets import buckets_of, with_bucket
 from servery.sources.export import Export
 from servery.sources.files import Folder
 from servery.sources.scratch import new_folder
 
 logger = logging.getLogger(__name__)
 
-# Once a table or month has this many folders of one size class, an append merges them. A row is thus
-# rewritten once per class, and folders that have outgrown all classes are left alone.
-RUNS_PER_CLASS = 16
-_CLASS_LIMITS = (2**22, 2**26, 2**30)
+# A table gets more buckets once they are larger than this on average. Appended folders are merged until they are.
+FOLDER_BYTES = 64 * 2**20
 
-# A batch with more than one change for this many stored rows is too large for a patch.
-ROWS_PER_PATCHED_CHANGE = 8
+# An append merges the small folders of a table or month once there are this many.
+FOLDERS_TO_MERGE = 16
 
 
 @dataclass(frozen=True)
@@ -46,6 +48,7 @@ class TableFiles:
     folders: list[str] = field(default_factory=list)
     reads_export: bool = True
     replaced_months: list[str] = field(default_factory=list)
+    buckets: int = 1
     changed_in: int = 0
 
 
@@ -59,6 +62,15 @@ class Commit:
     marks: dict[str, int] = field(default_factory=dict)
 
 
+@dataclass(frozen=True)
+class Slice:
+    """All `rows` of some buckets of a table, and the folders of its other buckets."""
+
+    name: str
+    rows: DataFrame
+    other_folders: list[str]
+
+
 class ConcurrentCommitError(RuntimeError):
     """Another job committed first. Nothing of this job is visible; refresh the store and run it again."""
 
@@ -67,11 +79,13 @@ class Store:
     """The tables at `location`, as of the last commit that this object has seen.
 
     `export` names the export that a new store starts from; an existing store remembers its own.
-    Without a location, the store gets a new folder under `spark.checkpoint.dir`.
+    Without a location, the store gets a new folder under `spark.checkpoint.dir`. A table with a bucket key
+    starts with so many `buckets`, which saves a large warehouse from outgrowing the first one at once.
     """
 
-    def __init__(self, spark: SparkSession, location: str | None = None, export: str | None = None):
+    def __init__(self, spark: SparkSession, location: str | None = None, export: str | None = None, buckets: int = 1):
         self.spark = spark
+        self.first_buckets = buckets
         self.location = (location or new_folder(spark, "store")).rstrip("/")
         self._commits = Folder(spark, f"{self.location}/_commits")
         self._show(Commit(export=export))
@@ -84,11 +98,13 @@ class Store:
         if number > self.commit.number:
             state = json.loads(self._commits.read_text(_commit_name(number)))
             tables = {name: TableFiles(**files) for name, files in state.pop("tables").items()}
+            if unknown := [name for name, files in tables.items() if files.folders and name not in TABLES]:
+                raise ValueError(f"{self.location} was written by another version; it holds {', '.join(unknown)}")
             self._show(Commit(tables=tables, **state))
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
-            self._tables[name] = self._patched(name, self._read(name))
+            self._tables[name] = self._read(name)
         return self._tables[name]
 
     def files(self, name: str) -> TableFiles:
@@ -98,12 +114,24 @@ class Store:
         """The full paths of the committed folders of a table."""
         return [f"{self.location}/{name}/{folder}" for folder in self.files(name).folders]
 
-    def has_patch(self, name: str) -> bool:
-        return name in PATCHES and bool(self.files(PATCHES[name]).folders)
+    def near(self, name: str, keys: DataFrame) -> Slice:
+        """The buckets of a table in which the values of `keys`, a single column, lie. No other is opened."""
+        files = self.files(name)
+        if files.buckets == 1:
+            return Slice(name, self[name], [])
+        wanted = set(map(str, buckets_of(TABLES[name], keys, files.buckets)))
+        inside, outside = _divided(files.folders, wanted)
+        return Slice(name, self.read_folders(name, inside), outside)
 
     def written(self, name: str) -> DataFrame:
-        """The rows of a table that jobs wrote, without its patch and those still read from the export."""
-        return self._load(name, self.files(name).folders)
+        """The rows of a table that jobs wrote, without those still read from the export."""
+        return self.read_folders(name, self.files(name).folders)
+
+    def as_of(self, commit: Commit) -> "Store":
+        """The same store as another commit shows it."""
+        other = copy(self)
+        other._show(commit)
+        return other
 
     def as_exported(self, dataset: str) -> DataFrame | None:
         """A dataset of the export with its lists, unless a job has changed one of the tables in it."""
@@ -126,44 +154,24 @@ class Store:
         changed = sorted(name for name, files in commit.tables.items() if files.changed_in == commit.number)
         logger.info("Commit %d of %s changed %s", commit.number, self.location, ", ".join(changed) or "no table")
 
-    def write_run(self, name: str, rows: DataFrame) -> list[str]:
+    def write_run(self, name: str, rows: DataFrame, buckets: int = 1) -> list[str]:
         """Write rows into a new, not yet visible folder and return the folders that hold them."""
         table, run = TABLES[name], f"run=r{uuid4().hex}"
-        path = f"{self.location}/{name}/{run}"
-        table.conform(rows).write.save(path, format=table.file_format, partitionBy=table.month_column)
-        if table.month_column is None:
+        path, rows, partition = f"{self.location}/{name}/{run}", table.conform(rows), table.month_column
+        if buckets > 1:
+            rows, partition = with_bucket(table, rows, buckets), "bucket"
+        rows.write.save(path, format=table.file_format, partitionBy=partition)
+        if partition is None:
             return [run]
-        return [f"{run}/{month}" for month in Folder(self.spark, path).names() if month.startswith(table.month_column)]
-
-    def append_run(self, name: str, rows: DataFrame) -> list[str]:
-        """Write a run, merge the small folders beside it if they are many, and return all folders of the table."""
-        written = self.write_run(name, rows)
-        folders, touched = self.files(name).folders + written, set(map(_partition_of, written))
-
-        def size_class(folder: str) -> int | str:
-            size = Folder(self.spark, f"{self.location}/{name}/{folder}").size()
-            return next((limit for limit in _CLASS_LIMITS if size < limit), folder)
+        return [f"{run}/{part}" for part in Folder(self.spark, path).names() if part.startswith(partition)]
 
-        for neighbours in _crowds([folder for folder in folders if _partition_of(folder) in touched], _partition_of):
-            for alike in _crowds(neighbours, size_class):
-                merged = self.write_run(name, self._load(name, alike).hint("rebalance"))
-                folders = [folder for folder in folders if folder not in alike] + merged
-        return folders
-
-    def _load(self, name: str, folders: list[str]) -> DataFrame:
+    def read_folders(self, name: str, folders: list[str]) -> DataFrame:
         table, base = TABLES[name], f"{self.location}/{name}"
         if not folders:
             return table.empty(self.spark)
         reader, paths = self.spark.read.schema(table.ddl).format(table.file_format), [f"{base}/{f}" for f in folders]
         return reader.load(paths) if table.month_column is None else reader.load(paths, basePath=base).drop("run")
 
-    def _patched(self, name: str, rows: DataFrame) -> DataFrame:
-        if not self.has_patch(name):
-            return rows
-        patch = self.written(PATCHES[name])
-        unmasked = rows.join(patch.where("is_mask"), rows.columns[0], "left_anti")
-        return unmasked.unionByName(patch.where("NOT is_mask").drop("is_mask"))
-
     def _show(self, commit: Commit) -> None:
         self.commit = commit
         self._tables: dict[str, DataFrame] = {}
@@ -195,87 +203,94 @@ class Transaction:
         self._store = store
         self._pool = pool
         self._before = store.commit
-        self._writes: dict[str, tuple[Future, str]] = {}
-        self._cleared: set[str] = set()
+        self._writes: dict[str, Future[TableFiles]] = {}
+        self._unchanged: set[str] = set()
         self.marks = dict(store.commit.marks)
 
     def append(self, name: str, rows: DataFrame) -> None:
-        self._start(name, rows, "append")
+        self._start(self._appended, name, rows)
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        self._start(name, rows, "replace")
-        if name in PATCHES:
-            self.clear(PATCHES[name])
+        self._start(self._replaced, name, rows, [])
+
+    def replace_slice(self, part: Slice, rows: DataFrame) -> None:
+        """Put `rows` in the place of a slice's, and leave the table's other buckets as they are."""
+        self._start(self._replaced, part.name, rows, part.other_folders)
+
+    def upsert(self, part: Slice, keys: DataFrame, rows: DataFrame) -> None:
+        """Put `rows` in the place of those of a slice that have one of the `keys`."""
+        self.replace_slice(part, union_all([part.rows.join(keys, keys.columns, "left_anti"), rows]))
+
+    def replace_months(self, name: str, rows: DataFrame, months: Collection[date] = ()) -> None:
+        """Replace the given `months` and those that occur in `rows`, and leave all others as they are."""
+        self._start(self._with_months_replaced, name, rows, months)
 
     def clear(self, name: str) -> None:
-        self._cleared.add(name)
-
-    def fits_patch(self, name: str, changes: int, stored: int) -> bool:
-        """Decide whether so many changes go to a dimension's patch, or the `stored` rows around them are rewritten.
-
-        Every batch rewrites the growing patch, so together they cost about its size squared over the size
-        of a batch. Before that nears the cost of a rewrite, the patch is folded in.
-        """
-        mark = f"patched_changes.{name}"
-        patched = self.marks.get(mark, 0) + changes
-        fits = ROWS_PER_PATCHED_CHANGE * patched**2 <= stored * changes
-        self.marks[mark] = patched if fits else 0
-        return fits
-
-    def patch(self, name: str, keys: DataFrame, rows: DataFrame) -> None:
-        """Replace all rows of the members with the given keys, rewriting only the dimension's patch."""
-        earlier = self._store[PATCHES[name]].join(keys, keys.columns, "left_anti")
-        masks, added = keys.selectExpr("*", "true AS is_mask"), rows.selectExpr("*", "false AS is_mask")
-        self.replace(PATCHES[name], union_all([earlier, masks, added]))
-
-    def replace_months(self, name: str, rows: DataFrame) -> None:
-        """Replace the months that occur in `rows` and leave all others as they are."""
-        self._start(name, rows, "replace_months")
-
-    def upsert(self, name: str, rows: DataFrame, key: str) -> None:
-        """Add or replace rows by key, rewriting at most their months and the patch's. A row must stay in its month."""
-        month, rows = TABLES[name].month_column, TABLES[name].conform(rows)
-        changes = dict(rows.groupBy(month).count().collect())
-        if not changes:
-            return
-
-        def stored_in(months: Iterable[date]) -> DataFrame:
-            return self._store[name].where(f"{month} IN ({literals(months)})")
-
-        if name in PATCHES and self.fits_patch(name, sum(changes.values()), stored_in(changes).count()):
-            self.patch(name, rows.select(key), rows)
-            return
-        months = list(changes)
-        if self._store.has_patch(name):
-            months += months_in(self._store[PATCHES[name]].where("NOT is_mask"), month)
-            self.clear(PATCHES[name])
-        self.replace_months(name, stored_in(months).join(rows, key, "left_anti").unionByName(rows))
+        if name in self._before.tables:
+            self._start(lambda _: TableFiles(reads_export=False), name)
 
     def rewrite(self, name: str, rows: DataFrame) -> None:
         """Swap the files that jobs wrote for new ones with the same rows, which counts as no change."""
-        self._start(name, rows, "rewrite")
+        self._start(self._rewritten, name, rows)
+        self._unchanged.add(name)
 
     def wait(self) -> None:
         """Block until the writes started so far are complete."""
-        for write, _ in self._writes.values():
+        for write in self._writes.values():
             write.result()
 
     def finish(self) -> Commit:
+        """The commit that the writes started so far amount to. Nothing is published yet."""
         number, tables = self._before.number + 1, dict(self._before.tables)
-        for name, (write, mode) in self._writes.items():
-            files = _with_folders(tables.get(name, TableFiles()), write.result(), mode)
-            tables[name] = files if mode == "rewrite" else replace(files, changed_in=number)
-        for name in self._cleared.intersection(tables):
-            tables[name] = TableFiles(reads_export=False, changed_in=number)
-        for name in (name for name, patch in PATCHES.items() if patch in self._writes):
-            tables[name] = replace(tables.get(name, TableFiles()), changed_in=number)
+        for name, write in self._writes.items():
+            tables[name] = write.result() if name in self._unchanged else replace(write.result(), changed_in=number)
         return Commit(number, self._before.export, tables, self.marks)
 
-    def _start(self, name: str, rows: DataFrame, mode: str) -> None:
+    def _start(self, write: Callable[..., TableFiles], name: str, *arguments: object) -> None:
         if name in self._writes:
             raise ValueError(f"{name} is written twice in one transaction")
-        write = self._store.append_run if mode == "append" else self._store.write_run
-        self._writes[name] = (self._pool.submit(write, name, rows), mode)
+        self._writes[name] = self._pool.submit(write, name, *arguments)
+
+    def _appended(self, name: str, rows: DataFrame) -> TableFiles:
+        store, files = self._store, self._store.files(name)
+        written = store.write_run(name, rows, files.buckets)
+        folders = files.folders + written
+        for partition in set(map(_partition_of, written)):
+            neighbours, _ = _divided(folders, {partition})
+            if len(neighbours) < FOLDERS_TO_MERGE:
+                continue
+            small = [folder for folder in neighbours if self._size(name, folder) < FOLDER_BYTES]
+            if len(small) >= FOLDERS_TO_MERGE:
+                merged = store.write_run(name, store.read_folders(name, small).hint("rebalance"), files.buckets)
+                folders = [folder for folder in folders if folder not in small] + merged
+        return replace(files, folders=folders)
+
+    def _replaced(self, name: str, rows: DataFrame, kept: list[str]) -> TableFiles:
+        store, files = self._store, self._store.files(name)
+        if TABLES[name].bucket_key is None:
+            return TableFiles(store.write_run(name, rows), reads_export=False)
+        buckets = files.buckets if files.changed_in else store.first_buckets
+        written = store.write_run(name, rows, buckets)
+        folders = kept + written
+        if any(self._size(name, folder) > FOLDER_BYTES for folder in written):
+            size = sum(self._size(name, folder) for folder in folders)
+            if size > buckets * FOLDER_BYTES:
+                buckets = 2 * size // FOLDER_BYTES
+                folders = store.write_run(name, store.read_folders(name, folders), buckets)
+        return TableFiles(folders, reads_export=False, buckets=buckets)
+
+    def _with_months_replaced(self, name: str, rows: DataFrame, months: Collection[date]) -> TableFiles:
+        files, written = self._store.files(name), self._store.write_run(name, rows)
+        replaced = {*map(_partition_of, written), *map(date.isoformat, months)}
+        _, kept = _divided(files.folders, replaced)
+        return replace(files, folders=kept + written, replaced_months=sorted(replaced.union(files.replaced_months)))
+
+    def _rewritten(self, name: str, rows: DataFrame) -> TableFiles:
+        files = self._store.files(name)
+        return replace(files, folders=self._store.write_run(name, rows, files.buckets))
+
+    def _size(self, name: str, folder: str) -> int:
+        return Folder(self._store.spark, f"{self._store.location}/{name}/{folder}").size()
 
 
 def open_tables(spark: SparkSession, location: str) -> Tables:
@@ -292,27 +307,14 @@ def _commit_name(number: int) -> str:
     return f"{number:012d}.json"
 
 
-def _month_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
-
-
 def _partition_of(folder: str) -> str:
-    return folder.partition("/")[2]
-
+    """The month or bucket of a folder as text; empty if its table has neither."""
+    return folder.partition("/")[2].partition("=")[2]
 
-def _crowds(folders: list[str], key: Callable[[str], Hashable]) -> list[list[str]]:
-    """The groups of folders with one key that are numerous enough to be merged."""
-    groups = defaultdict(list)
-    for folder in folders:
-        groups[key(folder)].append(folder)
-    return [group for group in groups.values() if len(group) >= RUNS_PER_CLASS]
 
-
-def _with_folders(files: TableFiles, folders: list[str], mode: str) -> TableFiles:
-    if mode == "replace":
-        return TableFiles(folders, reads_export=False)
-    if mode in ("rewrite", "append"):
-        return replace(files, folders=folders)
-    months = {_month_of(folder) for folder in folders}
-    kept = [folder for folder in files.folders if _month_of(folder) not in months]
-    return replace(files, folders=kept + folders, replaced_months=sorted(months.union(files.replaced_months)))
+def _divided(folders: list[str], partitions: Collection[str]) -> tuple[list[str], list[str]]:
+    """The folders of the given partitions, and the others."""
+    return (
+        [folder for folder in folders if _partition_of(folder) in partitions],
+        [folder for folder in folders if _partition_of(folder) not in partitions],
+    )

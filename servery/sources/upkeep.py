@@ -20,14 +20,16 @@ def compact(store: Store) -> None:
 
 
 def superseded_folders(store: Store) -> list[str]:
-    """The run folders that the last commit does not read: replaced ones, and those of stopped jobs.
+    """The folders that the last commit does not read: replaced runs and partitions, and the runs of stopped jobs.
 
     The store never removes them. That is safe to do once no job is running and no reader is still
     on an older commit.
     """
     unused = []
     for name in TABLES:
-        in_use = {folder.partition("/")[0] for folder in store.files(name).folders}
-        table = Folder(store.spark, f"{store.location}/{name}")
-        unused += [f"{table.path}/{run}" for run in table.names() if run not in in_use]
+        table, in_use = Folder(store.spark, f"{store.location}/{name}"), set(store.folders(name))
+        partly_used = {folder.rpartition("/")[0] for folder in in_use}
+        for run in (f"{table.path}/{run}" for run in table.names()):
+            parts = [part for part in Folder(store.spark, run).names() if "=" in part] if run in partly_used else []
+            unused += [folder for folder in [f"{run}/{part}" for part in parts] or [run] if folder not in in_use]
     return unused

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from servery.functions.calendar import FACT_DAY, FACT_MINUTE, month_start
-from servery.functions.sql import exprs, money
+from servery.functions.sql import exprs, literals, money
 from servery.sources.scratch import scratch_scope, stage
-from servery.sources.store import Store
+from servery.sources.store import Store, months_in
 from servery.streaming.triggers import DEFAULT_INTERVAL, trigger
 from servery.warehouse.fact_views import AMOUNT
 
@@ -38,8 +38,12 @@ def start_hourly_revenue(
     def upsert(totals: DataFrame, _batch_id: int) -> None:
         store.refresh()
         with scratch_scope(store.spark), store.transaction() as transaction:
-            changed = totals.selectExpr("*", f"{month_start('sale_hour')} AS sale_month")
-            transaction.upsert("hourly_revenue", stage(changed.repartition("sale_month")), "sale_hour")
+            dated = totals.selectExpr("*", f"{month_start('sale_hour')} AS sale_month")
+            changed = stage(dated.repartition("sale_month"))
+            if months := months_in(changed, "sale_month"):
+                stored = store["hourly_revenue"].where(f"sale_month IN ({literals(months)})")
+                unchanged = stored.join(changed, "sale_hour", "left_anti")
+                transaction.replace_months("hourly_revenue", unchanged.unionByName(changed))
 
     updates = hourly_totals(lines).writeStream.outputMode("update")
     return updates.foreachBatch(upsert).trigger(**trigger(interval)).start(checkpointLocation=checkpoint)

@@ -1,33 +1,29 @@
-"""Apply a mixed change feed to the dimensions of a store, in one commit."""
+"""Apply a mixed change feed to the dimensions of a store, in one commit.
+
+A batch reads and rewrites only the buckets of the keys that its events name, as members or as parents.
+"""
 
 from collections.abc import Iterable, Mapping
 from concurrent.futures import Future
 from dataclasses import replace
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from servery.concurrency import JobPool
 from servery.functions.sql import exprs, literals
-from servery.model.dimensions import DIMENSIONS, Dimension
+from servery.model.dimensions import DIMENSIONS, Dimension, History
 from servery.model.tables import EVENT_LOGS
 from servery.operators.joins import lookup_null_safe, not_recorded, union_all
 from servery.operators.ordering import highest
+from servery.operators.periods import latest_versions
 from servery.sources.scratch import scratch_scope, stage
-from servery.sources.store import Store, Transaction
+from servery.sources.store import Slice, Store, Transaction
 from servery.warehouse.decoding import decode_events, typed_events
 from servery.warehouse.install import write_dimension
 from servery.warehouse.merging import Merge, merge_dimension, reserve_keys
 from servery.warehouse.repointing import chained_splits, new_splits, repoint_details
 
 
-class _Stock(NamedTuple):
-    """A dimension's highest surrogate key so far, and its number of versions."""
-
-    last_key: int
-    versions: int
-
-
 def apply_feed(
     store: Store,
     records: DataFrame,
@@ -46,25 +42,28 @@ def apply_feed(
     """
     wanted = _with_parents(dimensions)
     with scratch_scope(store.spark), JobPool(store.spark) as pool:
-        stocks = pool.submit(_stocks, store, wanted)
+        last_keys = pool.submit(_last_keys, store, wanted)
         decoded = stage(decode_events(not_recorded(records, store["change_outcomes"], "seq")))
         events = decoded.where(f"status <> 'ok' OR target IN ({literals(dimension.name for dimension in wanted)})")
         by_target = events.groupBy(*exprs("IF(status = 'ok', target, NULL)"))
-        counted = "struct(count(*) AS events, count_if(action = 'INSERT') AS inserts)"
-        counts = dict(by_target.agg(*exprs(counted)).collect())
-        if not counts and not (move_facts and store.files("owed_splits").folders):
+        inserts = dict(by_target.agg(*exprs("count_if(action = 'INSERT')")).collect())
+        if not inserts and not (move_facts and store.files("owed_splits").folders):
             return
 
-        merges = _merge_all(store, events, [d for d in wanted if d.name in counts], stocks.result(), pool)
+        typed = {dimension: typed_events(events, dimension) for dimension in wanted if dimension.name in inserts}
+        read = _with_parents(typed)
+        stored = dict(zip(read, pool.map(lambda dimension: _versions_near(store, dimension, typed), read)))
+        merges = _merge_all(typed, stored, last_keys.result(), pool)
         with store.transaction() as transaction:
-            for dimension, merge in merges.items():
-                stock, count = stocks.result()[dimension], counts[dimension.name]
-                _write_merge(transaction, store, dimension, merge, count.events, stock.versions)
-                transaction.marks[_key_mark(dimension)] = stock.last_key + count.inserts
+            for dimension, last_key in last_keys.result().items():
+                if merge := merges.get(dimension):
+                    _write_merge(transaction, store, dimension, stored[dimension], merge)
+                    last_key = max(last_key + inserts[dimension.name], merge.last_key)
+                transaction.marks[_key_mark(dimension)] = last_key
             _record_outcomes(transaction, events, merges.values())
             if log_to:
                 transaction.append(log_to, records)
-            _settle_splits(transaction, store, merges, move_facts)
+            _settle_splits(transaction, store, stored, merges, move_facts)
 
 
 def screen_feed(store: Store, records: DataFrame) -> DataFrame:
@@ -83,46 +82,76 @@ def next_seq(store: Store) -> int:
     return highest(union_all(store[name].select("seq") for name in EVENT_LOGS), "seq") + 1
 
 
+def _versions_near(store: Store, dimension: Dimension, typed: Mapping[Dimension, DataFrame]) -> Slice:
+    """The buckets that the events may reach or refer to. A half key finds its own by a scan of the key columns."""
+    name, key = dimension.versions_table, dimension.natural_id
+    keys = [events.select(key).dropna() for other, events in typed.items() if dimension in (other, *other.parents)]
+    halves = [shape[0] for shape in dimension.other_keys if key not in shape]
+    if dimension in typed and halves and store.files(name).buckets > 1:
+        broad = typed[dimension].where(f"{key} IS NULL")
+        if not broad.isEmpty():
+            keys += [store[name].join(broad.selectExpr(f"key_{half} AS {half}"), half, "left_semi") for half in halves]
+    return store.near(name, union_all(rows.select(key) for rows in keys))
+
+
 def _merge_all(
-    store: Store, events: DataFrame, dimensions: list[Dimension], stocks: Mapping[Dimension, _Stock], pool: JobPool
+    typed: Mapping[Dimension, DataFrame],
+    stored: Mapping[Dimension, Slice],
+    last_keys: Mapping[Dimension, int],
+    pool: JobPool,
 ) -> dict[Dimension, Merge]:
     """Merge the dimensions side by side; one with parents waits for theirs."""
     running: dict[Dimension, Future] = {}
 
     def merge(dimension: Dimension) -> Merge:
-        last_key = stocks[dimension].last_key
-        keyed = reserve_keys(dimension, typed_events(events, dimension), last_key)
+        keyed = reserve_keys(dimension, typed[dimension], last_keys[dimension])
         parents = {
-            parent: running[parent].result() if parent in running else Merge.unchanged(store[parent.versions_table])
+            parent: running[parent].result() if parent in running else Merge.unchanged(stored[parent].rows)
             for parent in dimension.parents
         }
-        result = merge_dimension(dimension, store[dimension.versions_table], keyed, last_key, parents)
-        is_reread = any(dimension in child.parents for child in dimensions)
+        result = merge_dimension(dimension, stored[dimension].rows, keyed, last_keys[dimension], parents)
+        is_reread = any(dimension in child.parents for child in typed)
         return replace(result, trail=stage(result.trail)) if is_reread else result
 
-    for dimension in dimensions:
+    for dimension in typed:
         running[dimension] = pool.submit(merge, dimension)
     return {dimension: future.result() for dimension, future in running.items()}
 
 
-def _write_merge(
-    transaction: Transaction, store: Store, dimension: Dimension, merge: Merge, events: int, stored: int
-) -> None:
-    """Of a small batch, write only the members that it touches."""
-    members = None
-    if transaction.fits_patch(dimension.table, events, stored):
-        before_and_after = union_all([store[dimension.versions_table], merge.versions])
+def _write_merge(transaction: Transaction, store: Store, dimension: Dimension, stored: Slice, merge: Merge) -> None:
+    if not stored.other_folders:
+        write_dimension(transaction, dimension, merge.versions)
+        return
+    transaction.replace_slice(stored, merge.versions)
+    if dimension.history is History.DURABLE_KEY:
+        before_and_after = union_all([stored.rows, merge.versions])
         touched = lookup_null_safe(before_and_after, merge.touched, dimension.identity, "left_semi")
         members = stage(touched.select("member_id").distinct())
-    write_dimension(transaction, dimension, merge.versions, members)
+        latest = latest_versions(merge.versions.join(members, "member_id", "left_semi"))
+        transaction.upsert(store.near(dimension.table, members), members, latest)
 
 
-def _settle_splits(transaction: Transaction, store: Store, merges: Mapping[Dimension, Merge], move_facts: bool) -> None:
+def _settle_splits(
+    transaction: Transaction,
+    store: Store,
+    stored: Mapping[Dimension, Slice],
+    merges: Mapping[Dimension, Merge],
+    move_facts: bool,
+) -> None:
     """Move the facts that back-dated corrections concern, or note that they are still to be moved."""
-    new = [new_splits(d, store[d.versions_table], merge.trail) for d, merge in merges.items() if d.back_dated]
+    is_owing = bool(store.files("owed_splits").folders)
+
+    def targets(dimension: Dimension) -> DataFrame:
+        """The versions that a split may lead to. Only an owed one can lead out of this batch's buckets."""
+        if dimension not in merges:
+            return store[dimension.table] if is_owing else store.read_folders(dimension.table, [])
+        others = store.read_folders(dimension.table, stored[dimension].other_folders if is_owing else [])
+        return union_all([merges[dimension].versions, others])
+
+    new = [new_splits(d, stored[d].rows, merge.trail) for d, merge in merges.items() if d.back_dated]
     splits = chained_splits(store["owed_splits"], union_all(new)) if new else store["owed_splits"]
-    if move_facts and (new or store.files("owed_splits").folders):
-        versions = {d: merges[d].versions if d in merges else store[d.table] for d in DIMENSIONS if d.back_dated}
+    if move_facts and (new or is_owing):
+        versions = {dimension: targets(dimension) for dimension in DIMENSIONS if dimension.back_dated}
         repoint_details(transaction, store["detailed_item_sales_fact"], splits, versions)
         transaction.clear("owed_splits")
     elif new:
@@ -152,15 +181,13 @@ def _with_parents(dimensions: Iterable[Dimension]) -> list[Dimension]:
     return [dimension for dimension in DIMENSIONS if dimension in needed]
 
 
-def _stocks(store: Store, dimensions: list[Dimension]) -> dict[Dimension, _Stock]:
-    """Members can disappear, so the store's marks count towards the highest keys too."""
-    keys = union_all(store[d.versions_table].selectExpr(f"'{d.name}' AS name", "member_id") for d in dimensions)
-    stored = dict(keys.groupBy("name").agg(*exprs("struct(max(member_id), count(*))")).collect())
-    stocks = {}
-    for dimension in dimensions:
-        last_key, versions = stored.get(dimension.name, (0, 0))
-        stocks[dimension] = _Stock(max(last_key, store.commit.marks.get(_key_mark(dimension), 0)), versions)
-    return stocks
+def _last_keys(store: Store, dimensions: list[Dimension]) -> dict[Dimension, int]:
+    """Each dimension's highest surrogate key so far. Only before the store has a mark for it are its keys read."""
+    marks = store.commit.marks
+    if unmarked := [dimension for dimension in dimensions if _key_mark(dimension) not in marks]:
+        keys = union_all(store[d.versions_table].selectExpr(f"'{_key_mark(d)}' AS mark", "member_id") for d in unmarked)
+        marks = marks | dict(keys.groupBy("mark").agg(*exprs("greatest(max(member_id), 0)")).collect())
+    return {dimension: marks.get(_key_mark(dimension), 0) for dimension in dimensions}
 
 
 def _key_mark(dimension: Dimension) -> str:

@@ -25,13 +25,13 @@ from servery.sources.store import Store, Transaction
 ALWAYS_VALID = (f"{literal(BEGINNING)} AS from_date", f"{literal(OPEN_END)} AS end_date")
 
 _MAINTAINED = {dimension.name: dimension for dimension in DIMENSIONS}
+_BY_TABLE = {dimension.versions_table: dimension for dimension in DIMENSIONS}
 _UNKNOWN_SESSION = {
     "dim_sessions_id": UNKNOWN,
     "session_guid": "-1",
     "session_start": BEGINNING,
     "session_closed": BEGINNING,
     "session_status": "E",
-    "start_month": BEGINNING.date(),
 }
 
 
@@ -48,23 +48,20 @@ def time_dimension(spark: SparkSession) -> DataFrame:
     return keys.selectExpr("dim_time_id", *clock_columns())
 
 
-def write_dimension(
-    transaction: Transaction, dimension: Dimension, versions: DataFrame, only: DataFrame | None = None
-) -> None:
-    """Replace a dimension's versions and, where it has one, the current table derived from them.
-
-    Given `only`, a table of `member_id`, just those members are written.
-    """
-    if only is not None:
-        versions = versions.join(only, "member_id", "left_semi")
-    tables = {dimension.versions_table: versions}
+def write_dimension(transaction: Transaction, dimension: Dimension, versions: DataFrame) -> None:
+    """Replace a dimension's versions and, where it has one, the current table derived from them."""
+    transaction.replace(dimension.versions_table, versions)
     if dimension.history is History.DURABLE_KEY:
-        tables[dimension.table] = latest_versions(versions)
+        transaction.replace(dimension.table, latest_versions(versions))
+
+
+def write_dimensions(transaction: Transaction, tables: Mapping[str, DataFrame]) -> None:
+    """Replace whole dimensions, given by the names of the tables that hold all their rows."""
     for name, rows in tables.items():
-        if only is None:
-            transaction.replace(name, rows)
+        if name in _BY_TABLE:
+            write_dimension(transaction, _BY_TABLE[name], rows)
         else:
-            transaction.patch(name, only, rows)
+            transaction.replace(name, rows)
 
 
 def install(store: Store) -> set[tuple[str, int]]:
@@ -72,29 +69,26 @@ def install(store: Store) -> set[tuple[str, int]]:
 
     Stored members stay as they are. Returns the added members as (dimension, key).
     """
-    spark, required = store.spark, _required_members()
-    missing = {(name, key) for name, members in required.items() for key in members} - _stored_members(store, required)
+    tables, missing = installation(store)
+    if tables:
+        with store.transaction() as transaction:
+            write_dimensions(transaction, tables)
+    return missing
 
-    def is_written(name: str) -> bool:
-        return store.files(_table_of(name)).changed_in > 0
 
-    generated = {"DIM_DATE": date_dimension(spark), "DIM_TIME": time_dimension(spark)}
-    writes = {name: rows for name, rows in generated.items() if not is_written(name)}
+def installation(store: Store) -> tuple[dict[str, DataFrame], set[tuple[str, int]]]:
+    """The tables that `install` would write, and the members that it would add."""
+    spark, required = store.spark, _required_members()
+    missing = {(name, key) for name, members in required.items() for key in members} - _stored_members(store, required)
+    generated = {"dim_date": date_dimension(spark), "dim_time": time_dimension(spark)}
+    tables = {table: rows for table, rows in generated.items() if not store.files(table).changed_in}
     for name, members in required.items():
         table, additions = _table_of(name), [row for key, row in members.items() if (name, key) in missing]
         if additions:
-            writes[name] = store[table].unionByName(_constant_rows(spark, table, additions))
-        elif not is_written(name):
-            writes[name] = store[table]
-
-    if writes:
-        with store.transaction() as transaction:
-            for name, rows in writes.items():
-                if name in _MAINTAINED:
-                    write_dimension(transaction, _MAINTAINED[name], rows)
-                else:
-                    transaction.replace(_table_of(name), rows)
-    return missing
+            tables[table] = store[table].unionByName(_constant_rows(spark, table, additions))
+        elif not store.files(table).changed_in:
+            tables[table] = store[table]
+    return tables, missing
 
 
 def _table_of(name: str) -> str:

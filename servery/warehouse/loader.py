@@ -1,4 +1,7 @@
-"""Load live documents into a store. Each step is one commit, and repeating a step changes nothing."""
+"""Load live documents into a store. Each step is one commit, and repeating a step changes nothing.
+
+A batch opens only the buckets of its own sessions, items and options, and the facts of its own months.
+"""
 
 from collections.abc import Collection
 from datetime import datetime
@@ -7,20 +10,23 @@ from pyspark.sql import DataFrame
 
 from servery.concurrency import JobPool
 from servery.functions.calendar import FACT_MONTH, in_calendar, parse_time
-from servery.functions.sql import literals
-from servery.model.dimensions import ITEMS
+from servery.functions.sql import literal, literals
+from servery.model.dimensions import CUSTOM_ITEMS, ITEMS, SELECTIONS
 from servery.operators.joins import lookup_null_safe, not_recorded, union_all
 from servery.sources.scratch import scratch_scope, stage
 from servery.sources.store import Store, Transaction, months_in
 from servery.warehouse import documents, facts, receipts
 from servery.warehouse.change_feed import apply_feed
-from servery.warehouse.sessions import LAST_SESSION_KEY, follow_sessions, write_sessions
+from servery.warehouse.sessions import LAST_SESSION_KEY, follow_sessions, sessions_near, write_sessions
 
 FACT_DOCUMENTS = ("orders", "payments")
 
 # The highest session key when all pending lines were last tried.
 _RETRIED_UP_TO = "pending_lines.retried_up_to_session"
 
+# Why a line may wait for the dimensions. Any other fault is in the line itself, and only a reading can mend it.
+_CURABLE = ("no_session", "no_item", "ambiguous_item")
+
 
 def run_load(store: Store, changes: DataFrame | None, snapshots: DataFrame | None) -> None:
     """One tick of the loader: dimensions first, so that what the feed brings can be sold at once."""
@@ -48,12 +54,13 @@ def load_documents(
         readings = stage(documents.parse_readings(not_recorded(snapshots, seen, "seq")))
         if readings.isEmpty():
             return
-        sessions = stage(follow_sessions(store, readings))
+        stored = sessions_near(store, readings)
+        sessions = stage(follow_sessions(store, stored, readings))
         keyed = facts.with_session_keys(readings, sessions)
 
         with store.transaction() as transaction, JobPool(store.spark) as pool:
             loads = [pool.submit(loaders[kind], transaction, store, keyed, loaded_at) for kind in only]
-            write_sessions(transaction, sessions)
+            write_sessions(transaction, stored, sessions)
             quarantine_documents(transaction, store, readings, ["session", *only])
             flags = [f"{kind in only} AS with_{kind}" for kind in FACT_DOCUMENTS]
             transaction.append("loaded_readings", readings.selectExpr("seq", *flags))
@@ -71,19 +78,27 @@ def retry_after_changes(store: Store, loaded_at: datetime | None = None) -> None
 
 
 def retry_pending_lines(store: Store, loaded_at: datetime | None = None) -> None:
-    """Try the pending lines again, if items have changed or sessions been registered since they were last tried."""
+    """Try the pending lines again, if items have changed or sessions been registered since they were last tried.
+
+    Only the buckets in which a line loads, or fails for another reason, are rewritten.
+    """
     last_session = store.commit.marks.get(LAST_SESSION_KEY, 0)
     has_new_sessions = last_session > store.commit.marks.get(_RETRIED_UP_TO, 0)
     has_news = has_new_sessions or _changed_after_pending(store, ITEMS.versions_table)
     if not has_news or store["pending_lines"].isEmpty():
         return
-    lines = store["pending_lines"].selectExpr("* EXCEPT (reason)", f"{parse_time('time_key')} AS order_time")
-    concerned = store["dim_sessions"].join(lines.select("session_guid").distinct(), "session_guid", "left_semi")
+    curable = store["pending_lines"].where(f"reason IN ({literals(_CURABLE)})").withColumnRenamed("reason", "before")
+    lines = curable.selectExpr("*", f"{parse_time('time_key')} AS order_time")
+    guids = lines.select("session_guid").distinct()
+    concerned = sessions_near(store, guids).rows.join(guids, "session_guid", "left_semi")
     keyed = lookup_null_safe(lines, concerned.select("session_guid", "dim_sessions_id"), ["session_guid"])
     with scratch_scope(store.spark):
-        checked = stage(facts.check_lines(keyed.selectExpr("*", *facts.LINE_IDENTITY), store))
+        checked = _checked_lines(store, keyed.selectExpr("*", *facts.LINE_IDENTITY))
+        changed = stage(checked.where("reason IS DISTINCT FROM before").drop("before"))
+        waiting = store.near("pending_lines", changed.select("session_guid"))
         with store.transaction() as transaction:
-            _acknowledge(transaction, _write_lines(transaction, store, checked, loaded_at or datetime.now()))
+            transaction.upsert(waiting, changed.select(*facts.LINE_KEY), changed.where("reason IS NOT NULL"))
+            _acknowledge(transaction, _write_lines(transaction, store, changed, loaded_at or datetime.now()))
             transaction.marks[_RETRIED_UP_TO] = last_session
 
 
@@ -96,13 +111,13 @@ def quarantine_documents(transaction: Transaction, store: Store, readings: DataF
 
 def append_sales(store: Store, lines: DataFrame, details: DataFrame, batch: str) -> None:
     """Append ready-made line and detail facts, each to its sale month. A batch name counts only once."""
-    mark = f"sales_batch.{batch}"
-    if mark in store.commit.marks:
+    if not store["sales_batches"].where(f"batch = {literal(batch)}").isEmpty():
         return
     with store.transaction() as transaction:
         for name, rows in (("item_sales_fact", lines), ("detailed_item_sales_fact", details)):
             transaction.append(name, rows.drop("sale_month").selectExpr("*", f"{FACT_MONTH} AS sale_month"))
-        transaction.marks[mark] = store.commit.number + 1
+        transaction.wait()
+        transaction.append("sales_batches", store.spark.sql(f"SELECT {literal(batch)} AS batch"))
 
 
 def not_loaded(store: Store, due: DataFrame, table: str, guid: str) -> DataFrame:
@@ -119,26 +134,39 @@ def _changed_after_pending(store: Store, table: str) -> bool:
 
 def _load_orders(transaction: Transaction, store: Store, readings: DataFrame, loaded_at: datetime) -> DataFrame:
     due = stage(facts.due_lines(readings)).selectExpr("*", *facts.LINE_IDENTITY)
-    unloaded = not_loaded(store, due, "item_sales_fact", "isf_guid")
-    picked = facts.pick_copies(facts.check_lines(unloaded, store), store["pending_lines"], facts.LINE_KEY)
-    return _write_lines(transaction, store, stage(picked), loaded_at)
+    waiting = store.near("pending_lines", due.select("session_guid"))
+    checked = _checked_lines(store, not_loaded(store, due, "item_sales_fact", "isf_guid"))
+    picked = stage(facts.pick_copies(checked, waiting.rows, facts.LINE_KEY))
+    transaction.replace_slice(waiting, picked.where("reason IS NOT NULL"))
+    return _write_lines(transaction, store, picked, loaded_at)
+
+
+def _checked_lines(store: Store, lines: DataFrame) -> DataFrame:
+    items = store.near(ITEMS.versions_table, lines.select("item_key"))
+    return facts.check_lines(lines, {items.name: items.rows})
 
 
 def _write_lines(transaction: Transaction, store: Store, lines: DataFrame, loaded_at: datetime) -> DataFrame:
     loaded = facts.line_facts(lines.where("reason IS NULL"), loaded_at)
     transaction.append("item_sales_fact", loaded)
-    transaction.replace("pending_lines", lines.where("reason IS NOT NULL"))
-    transaction.append("detailed_item_sales_fact", facts.detail_facts(loaded, store))
+    options = documents.line_options(loaded.select("source_json"))
+    offered = (
+        store.near(SELECTIONS.versions_table, options.where("kind = 'selection'").select("group_id")),
+        store.near(CUSTOM_ITEMS.versions_table, options.where("kind = 'custom'").select("option_id")),
+    )
+    details = facts.detail_facts(loaded, {part.name: part.rows for part in offered})
+    transaction.append("detailed_item_sales_fact", details)
     return receipts.line_receipts(loaded)
 
 
 def _load_payments(transaction: Transaction, store: Store, readings: DataFrame, loaded_at: datetime) -> DataFrame:
     due = stage(facts.due_payments(readings)).selectExpr("*", *facts.PAYMENT_IDENTITY)
-    unloaded = not_loaded(store, due, "payment_fact", "pf_guid")
-    picked = stage(facts.pick_copies(facts.check_payments(unloaded), store["rejected_payments"], facts.PAYMENT_KEY))
+    waiting = store.near("rejected_payments", due.select("session_guid"))
+    checked = facts.check_payments(not_loaded(store, due, "payment_fact", "pf_guid"))
+    picked = stage(facts.pick_copies(checked, waiting.rows, facts.PAYMENT_KEY))
     loaded = facts.payment_facts(picked.where("reason IS NULL"), loaded_at)
     transaction.append("payment_fact", loaded)
-    transaction.replace("rejected_payments", picked.where("reason IS NOT NULL"))
+    transaction.replace_slice(waiting, picked.where("reason IS NOT NULL"))
     return receipts.payment_receipts(loaded)
 
 

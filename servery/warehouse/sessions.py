@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from servery.functions.calendar import OPEN_END, month_start
+from servery.functions.calendar import OPEN_END
 from servery.functions.sql import exprs, literal
 from servery.operators.joins import lookup_null_safe, not_recorded
 from servery.operators.ordering import highest, number_rows
 from servery.sources.scratch import scratch_scope, stage
-from servery.sources.store import Store, Transaction
+from servery.sources.store import Slice, Store, Transaction
 from servery.warehouse.documents import DOCUMENTS, parse_readings
 
 # Expiry is noticed only by a reading, never by a clock. A session first seen inactive after its
@@ -20,20 +20,24 @@ _CLOSES_AS = """
 LAST_SESSION_KEY = "last_key.dim_sessions"
 
 
-def follow_sessions(store: Store, readings: DataFrame) -> DataFrame:
-    """The stored or newly registered sessions that the readings concern, as they stand afterwards.
+def sessions_near(store: Store, rows: DataFrame) -> Slice:
+    """The buckets of the session dimension that hold the sessions of the given readings or lines."""
+    return store.near("dim_sessions", rows.select("session_guid"))
+
+
+def follow_sessions(store: Store, stored: Slice, readings: DataFrame) -> DataFrame:
+    """The `stored` or newly registered sessions that the readings concern, as they stand afterwards.
 
     An unseen session is registered by its first reading with a valid creation time, under the next
     surrogate key. From then on, the first reading that shows it finished closes it. `registered_seq`
     and `closed_seq` name those readings and are null where that did not happen in this batch.
     """
-    stored = store["dim_sessions"]
     registering = "IF(created IS NULL, NULL, seq)"
     seen = readings.groupBy("session_guid").agg(
         *exprs(f"min({registering}) AS first_seq", f"min_by(created, {registering}) AS created")
     )
-    # Narrowed first, so that a small batch does not shuffle the whole dimension.
-    concerned = stored.join(seen, "session_guid", "left_semi")
+    # Narrowed first, so that a small batch does not shuffle whole buckets.
+    concerned = stored.rows.join(seen, "session_guid", "left_semi")
     sessions = (
         seen.join(concerned, "session_guid", "left")
         .where("dim_sessions_id IS NOT NULL OR first_seq IS NOT NULL")
@@ -62,17 +66,16 @@ def follow_sessions(store: Store, readings: DataFrame) -> DataFrame:
         "session_start",
         "coalesce(closing.read_at, session_closed) AS session_closed",
         "coalesce(closing.status, session_status) AS session_status",
-        f"{month_start('session_start')} AS start_month",
         "registered_seq",
         "closing.seq AS closed_seq",
         "closing.source_guid AS source_guid",
     )
 
 
-def write_sessions(transaction: Transaction, sessions: DataFrame) -> None:
+def write_sessions(transaction: Transaction, stored: Slice, sessions: DataFrame) -> None:
     """Upsert the result of `follow_sessions` and log its changes of state."""
     changed = sessions.where("registered_seq IS NOT NULL OR closed_seq IS NOT NULL")
-    transaction.upsert("dim_sessions", changed, "dim_sessions_id")
+    transaction.upsert(stored, changed.select("dim_sessions_id"), changed)
     if last_key := highest(sessions.where("registered_seq IS NOT NULL"), "dim_sessions_id"):
         transaction.marks[LAST_SESSION_KEY] = last_key
 
@@ -91,9 +94,10 @@ def track_sessions(store: Store, snapshots: DataFrame) -> None:
         readings = stage(parse_readings(unseen).drop(*(f"{document}_json" for document in DOCUMENTS)))
         if readings.isEmpty():
             return
-        sessions = stage(follow_sessions(store, readings))
+        stored = sessions_near(store, readings)
+        sessions = stage(follow_sessions(store, stored, readings))
         with store.transaction() as transaction:
-            write_sessions(transaction, sessions)
+            write_sessions(transaction, stored, sessions)
             transaction.append("tracked_readings", readings)
 
 

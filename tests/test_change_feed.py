@@ -1,7 +1,6 @@
 """The dimension jobs against a model that applies one event at a time."""
 
 from collections import defaultdict
-from contextlib import contextmanager
 from datetime import datetime, timedelta
 from functools import cache
 
@@ -28,18 +27,8 @@ MAINTAINED = {
 }
 
 
-class PatchingStore(Store):
-    """Takes every batch for a small one, so all changes go to the dimensions' patches."""
-
-    @contextmanager
-    def transaction(self):
-        with super().transaction() as transaction:
-            transaction.fits_patch = lambda *sizes: True
-            yield transaction
-
-
 def apply_in_two_overlapping_batches(spark, location, store_dir):
-    store = PatchingStore(spark, store_dir, export=location)
+    store = Store(spark, store_dir, export=location, buckets=5)
     feed = store["change_feed"]
     middle = feed.selectExpr("percentile_approx(seq, 0.5)").first()[0]
     apply_feed(store, feed.where(f"seq <= {middle}"))

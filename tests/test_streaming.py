@@ -102,7 +102,7 @@ def test_tracker_logs_each_transition_once(runs, streamed):
     store = runs[streamed, run_tracker].store
     load = LoadModel(streamed.rows("session_snapshots"), [], streamed.rows("dim_sessions"))
     assert_holds(store["session_transitions"], load.transitions)
-    assert_holds(store["dim_sessions"].drop("start_month"), load.sessions.values())
+    assert_holds(store["dim_sessions"], load.sessions.values())
 
 
 def test_hourly_revenue_counts_each_line_once(runs, streamed):

@@ -1,20 +1,23 @@
 """A small batch costs little, however large the warehouse. All events and readings are made up."""
 
 import re
+from contextlib import contextmanager
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from servery import Store
 from servery.model.dimensions import EXTRA_ITEMS, MENUS, SELECTIONS
-from servery.model.tables import PATCHES
 from servery.operators.periods import IS_OPEN
-from servery.sources.store import RUNS_PER_CLASS
+from servery.sources.store import FOLDERS_TO_MERGE
+from servery.sources.upkeep import superseded_folders
 from servery.warehouse.change_feed import apply_feed
+from servery.warehouse.install import write_dimension
 from servery.warehouse.loader import load_documents, not_loaded, retry_pending_lines, run_load
 from servery.warehouse.sessions import track_sessions
-from tests.support.events import CREATED, NEW_ITEM, change, order, readings, records
-from tests.support.rows import assert_same_rows, rows_of, tuples_of
+from tests.support.events import CREATED, LINE, NEW_ITEM, change, order, readings, records
+from tests.support.rows import tuples_of
 
 
 @pytest.mark.parametrize("by_feed", [True, False])
@@ -36,42 +39,78 @@ def test_a_pending_line_loads_once_after_its_session_is_registered(spark, by_fee
     assert store.commit == commit
 
 
-def test_single_events_rewrite_only_their_members_and_read_like_whole_rewrites(given, monkeypatch):
-    patched, whole = given.new_store(), given.new_store()
-    live = patched[MENUS.table].where(f"member_id >= 0 AND {IS_OPEN}")
-    first, second = ({"original_menu_id": str(menu)} for (menu,) in tuples_of(live, "original_menu_id")[:2])
-    events = [
-        change(11, "UPDATE", MENUS.name, first, menu_name="Renamed"),
-        change(11, "DELETE", MENUS.name, second),
-        change(11, "DELETE", MENUS.name, first),
-    ]
-    apply_feed(patched, records(given.spark, events[:2]))
-    apply_feed(patched, records(given.spark, events))
-    monkeypatch.setattr("servery.sources.store.ROWS_PER_PATCHED_CHANGE", 10**6)
-    apply_feed(whole, records(given.spark, events))
-
-    for name in (MENUS.table, MENUS.versions_table):
-        assert not patched.folders(name) and whole.folders(name)
-        assert patched[PATCHES[name]].select("original_menu_id").dropna().distinct().count() == 2
-        assert_same_rows(rows_of(patched[name]), rows_of(whole[name]))
-
-    apply_feed(patched, records(given.spark, events[2:], first_seq=4))
-    assert not patched.folders(PATCHES[MENUS.table])
-    assert_same_rows(rows_of(patched[MENUS.versions_table]), rows_of(whole[MENUS.versions_table]))
-
-
-def test_a_few_readings_leave_their_month_of_sessions_alone_until_the_patch_has_grown(spark):
-    store, paid = Store(spark), '{"Expires": "2024-06-02 00:00:00", "Active": "False"}'
-    track_sessions(store, readings(spark, [(f"S{n}", CREATED, None) for n in range(1, 21)]))
-    month = store.folders("dim_sessions")
-    track_sessions(store, readings(spark, [("S1", paid, None), ("S21", CREATED, None)], first_seq=21))
-    assert store.folders("dim_sessions") == month and store.has_patch("dim_sessions")
-    expected = [(n, f"S{n}", "O" if n > 1 else "P") for n in range(1, 23)]
-    assert tuples_of(store["dim_sessions"], "dim_sessions_id", "session_guid", "session_status") == expected[:-1]
-
-    track_sessions(store, readings(spark, [("S22", CREATED.replace("-06-", "-07-"), None)], first_seq=23))
-    assert not store.has_patch("dim_sessions")
-    assert tuples_of(store["dim_sessions"], "dim_sessions_id", "session_guid", "session_status") == expected
+@contextmanager
+def only_buckets_of(store, **keys):
+    """Spoil all other buckets of the named tables, so that opening one would fail, and see that they stay in use."""
+    slices = (store.near(name, store.spark.sql(f"SELECT {key!r} AS id")) for name, key in keys.items())
+    others = {part.name: part.other_folders for part in slices}
+    folders = [Path(store.location, name, folder) for name in others for folder in others[name]]
+    contents = {file: file.read_bytes() for folder in folders for file in folder.glob("*.parquet")}
+    for file in contents:
+        file.write_text("spoiled on purpose")
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+    assert all(len(kept) > 3 and set(kept) <= set(store.files(name).folders) for name, kept in others.items())
+
+
+def store_with_menus(spark, folder):
+    """Sixty menus of type 1 but the last. Member 0 was menu 1 before it became menu 0."""
+    store = Store(spark, str(folder), buckets=6)
+    versions = spark.sql("""
+        SELECT id AS member_id, id AS original_menu_id, 1 + id DIV 59 AS original_mt_id, 'Old' AS menu_name,
+               '2024-02-01' AS from_date, '2999-12-31' AS end_date FROM range(60)
+        UNION ALL SELECT 0, 1, 1, 'Older', '2024-01-01', '2024-02-01'""")
+    with store.transaction() as transaction:
+        write_dimension(transaction, MENUS, versions)
+    apply_feed(store, records(spark, [None]))
+    return store
+
+
+def test_an_event_reads_and_rewrites_only_the_bucket_of_its_key(spark, tmp_path):
+    store, shown = store_with_menus(spark, tmp_path), ("member_id", "month(from_date)", "month(end_date)", "menu_name")
+    rename = change(5, "UPDATE", MENUS.name, {"original_menu_id": "7"}, menu_name="New")
+    with only_buckets_of(store, prod_menus=7, prod_menus_history=7):
+        apply_feed(store, records(spark, [rename], first_seq=2))
+    assert len(superseded_folders(store)) == 3
+
+    # The version vanishes, so the member's older one, which has another key, becomes its current row again.
+    undo = change(2, "DELETE", MENUS.name, {"original_menu_id": "0"})
+    before = set(store.folders(MENUS.versions_table))
+    apply_feed(store, records(spark, [undo, change(6, "DELETE", MENUS.name, {"original_mt_id": "2"})], first_seq=3))
+    assert len(before.intersection(store.folders(MENUS.versions_table))) >= 4
+
+    current = [(0, 1, 2, "Older"), (7, 5, 12, "New"), (59, 2, 6, "Old")]
+    current += [(member, 2, 12, "Old") for member in range(1, 59) if member != 7]
+    assert tuples_of(store[MENUS.table], *shown) == sorted(current)
+    assert tuples_of(store[MENUS.versions_table], *shown) == sorted([*current, (7, 2, 5, "Old")])
+
+
+def test_a_reading_opens_one_bucket_of_sessions_and_of_pending_lines(spark, tmp_path):
+    store, paid = Store(spark, str(tmp_path), buckets=6), '{"Expires": "2024-06-02 00:00:00", "Active": "False"}'
+    orders = {f"S{n}": order(LINE.replace("7", str(n))) for n in range(1, 41)}
+    load_documents(store, readings(spark, [(guid, CREATED, text) for guid, text in orders.items()]))
+    with only_buckets_of(store, dim_sessions="S1", pending_lines="S1"):
+        load_documents(store, readings(spark, [("S1", paid, orders["S1"])], first_seq=41))
+    sessions = tuples_of(store["dim_sessions"], "dim_sessions_id", "session_guid", "session_status")
+    assert sessions == [(n, f"S{n}", "O" if n > 1 else "P") for n in range(1, 41)]
+
+    before = set(store.folders("pending_lines"))
+    run_load(store, records(spark, [NEW_ITEM]), None)
+    assert len(before.difference(store.folders("pending_lines"))) == 1
+    assert tuples_of(store["item_sales_fact"], "session_guid") == [("S7",)]
+    waiting = tuples_of(store["pending_lines"], "item_key", "attempts")
+    assert waiting == [(n, 2 if n == 1 else 1) for n in range(1, 41) if n != 7]
+
+
+def test_a_table_that_outgrows_its_buckets_gets_more(spark, monkeypatch):
+    store = Store(spark)
+    monkeypatch.setattr("servery.sources.store.FOLDER_BYTES", 20_000)
+    track_sessions(store, readings(spark, [(f"S{n}", CREATED, None) for n in range(1, 5001)]))
+    buckets = store.files("dim_sessions").buckets
+    track_sessions(store, readings(spark, [("S1", CREATED, None), ("S5001", CREATED, None)], first_seq=5001))
+    assert store.files("dim_sessions").buckets == buckets > 2
+    assert tuples_of(store["dim_sessions"], "dim_sessions_id", "session_guid") == [(n, f"S{n}") for n in range(1, 5002)]
 
 
 def test_a_correction_after_all_sales_opens_no_fact_file(smallest, tmp_path):
@@ -91,12 +130,12 @@ def test_folders_stay_few_and_a_batch_is_checked_against_its_own_months_only(spa
     def facts(*rows):
         return spark.sql(f"SELECT * FROM VALUES {', '.join(rows)} AS facts(isf_guid, sale_month)")
 
-    store, ticks = Store(spark), 2 * RUNS_PER_CLASS + 2
+    store, ticks = Store(spark), 2 * FOLDERS_TO_MERGE + 2
     for tick in range(ticks):
         with store.transaction() as transaction:
             transaction.append("item_sales_fact", facts(f"('{tick}', DATE '2024-0{6 if tick else 1}-01')"))
             transaction.append("tracked_readings", spark.range(tick, tick + 1, 1, 1).toDF("seq"))
-        assert max(len(store.folders("item_sales_fact")), len(store.folders("tracked_readings"))) <= RUNS_PER_CLASS
+        assert max(len(store.folders("item_sales_fact")), len(store.folders("tracked_readings"))) <= FOLDERS_TO_MERGE
     for name, number in (("item_sales_fact", "int(isf_guid)"), ("tracked_readings", "seq")):
         assert tuples_of(store[name], number) == [(tick,) for tick in range(ticks)]
 
