@@ -8,6 +8,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from servery.catalog.addresses import load_addresses
 from servery.catalog.edits import apply_edits, insert_new_rows
 from servery.catalog.initial_load import catalog_members, publish_catalog
 from servery.catalog.menu_document import write_menu_document
@@ -23,6 +24,7 @@ from servery.plans import (
     visit_reports,
 )
 from servery.session import build_session
+from servery.sources.export import Export
 from servery.sources.inbox import CHANGE_FILES, SNAPSHOT_FILES, read_files
 from servery.sources.store import Store
 from servery.sources.upkeep import compact, superseded_folders
@@ -32,6 +34,7 @@ from servery.streaming.triggers import DEFAULT_INTERVAL
 from servery.warehouse.event_folder import drain_folder
 from servery.warehouse.install import install
 from servery.warehouse.loader import run_load
+from servery.warehouse.repairing import repair
 from servery.warehouse.syncing import sync_dimensions
 
 _READ_ONLY = (audits, catalog_listings, dimension_snapshots, predictions, sales_reports, staff_reports, visit_reports)
@@ -49,7 +52,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("servery").setLevel(logging.INFO)
-    options.run(Store(spark or build_session(), options.store, options.export), options)
+    options.run(Store(spark or build_session(), options.store, options.export, options.buckets), options)
 
 
 def _install(store: Store, _: argparse.Namespace) -> None:
@@ -57,6 +60,18 @@ def _install(store: Store, _: argparse.Namespace) -> None:
     print(f"added {len(install(store))} reserved members")
 
 
+def _repair(store: Store, _: argparse.Namespace) -> None:
+    """Remove twice-loaded facts, point dangling keys at the unknown member and end overlapping versions."""
+    repair(store)
+    store["repairs"].groupBy("source", "action").count().show(truncate=False)
+
+
+def _addresses(store: Store, options: argparse.Namespace) -> None:
+    """Load countries and the addresses of employees, setting faulty rows aside."""
+    given = Export(store.spark, options.folder)
+    load_addresses(store, given.dataset("countries"), given.dataset("addresses"))
+
+
 def _edit(store: Store, options: argparse.Namespace) -> None:
     """Apply edit commands to the catalogue and log their change events."""
     commands = read_files(store.spark, Table(COMMAND_COLUMNS), options.commands)
@@ -138,10 +153,13 @@ def _parser() -> argparse.ArgumentParser:
         sub = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
         sub.add_argument("--store", required=True, help="the store's folder")
         sub.add_argument("--export", help="the export that a new store starts from")
+        sub.add_argument("--buckets", type=int, default=1, help="how many key buckets a new table starts with")
         sub.set_defaults(run=run)
         return sub
 
     command(_install)
+    command(_repair)
+    command(_addresses).add_argument("folder", help="holds the Parquet datasets countries and addresses")
 
     edit = command(_edit)
     edit.add_argument("commands", help="Parquet files of edit commands")

@@ -6,18 +6,17 @@ from servery.catalog.rules import stored_violations
 from servery.catalog.views import classified_items, per_price
 from servery.concurrency import map_concurrently
 from servery.functions.calendar import as_text, seconds_between
-from servery.functions.sql import all_true, exprs, first_true, literals, money
-from servery.model.dimensions import CATEGORIES, CUSTOM_ITEMS, DIMENSIONS, ITEMS
-from servery.model.members import PAYMENT_METHODS
+from servery.functions.sql import all_true, exprs, first_true, money
+from servery.model.dimensions import DIMENSIONS, ITEMS
 from servery.model.references import CATALOG_KEYS
-from servery.model.tables import LINE_COLUMNS, PAYMENT_COLUMNS
-from servery.operators.integrity import find_duplicates, find_orphans, find_reloads
+from servery.operators.integrity import find_duplicates, find_orphans
 from servery.operators.joins import lookup_null_safe, union_all
 from servery.operators.ordering import running, top_per_group
 from servery.operators.periods import DAY_BLOCK, IS_OPEN
 from servery.sources.store import open_tables
 from servery.warehouse.dimension_views import all_versions
 from servery.warehouse.fact_views import AMOUNT
+from servery.warehouse.soundness import FACT_GUIDS, dangling_keys, reloaded_facts
 
 # Each reference under the name it has in an export: the referring table and column, and the table meant.
 _CATALOG_REFERENCES = {
@@ -41,18 +40,6 @@ _WAREHOUSE_KEYS = (
     ("payment_fact", ("pf_guid",)),
 )
 
-_VISIT_KEYS = ("dim_sessions_id", "dim_employees_id", "dim_customers_id")
-# For each table with foreign keys: the source it is reported under, and the keys that are its own.
-_WAREHOUSE_REFERENCES = {
-    "item_sales_fact": ("item_sales_fact", ("prod_items_id", *_VISIT_KEYS)),
-    "detailed_item_sales_fact": ("details", ("prod_custom_items_id", "dim_selections_id", "dim_extra_items_id")),
-    "payment_fact": ("payment_fact", ("dim_payment_methods_id", *_VISIT_KEYS)),
-    **{
-        dimension.versions_table: ("dim_versions", [parent.foreign_key for parent in dimension.parents])
-        for dimension in (CATEGORIES, ITEMS, CUSTOM_ITEMS)
-    },
-}
-
 
 def find_catalog_orphans(spark: SparkSession, location: str) -> DataFrame:
     """Catalogue references that point to no row, with how often each id is used. A manager needs a job."""
@@ -67,19 +54,7 @@ def find_catalog_orphans(spark: SparkSession, location: str) -> DataFrame:
 
 def find_fact_orphans(spark: SparkSession, location: str) -> DataFrame:
     """Warehouse keys that point to no member, whatever the dates, with how often each is used."""
-    tables = open_tables(spark, location)
-    uses = []
-    for table, (source, keys) in _WAREHOUSE_REFERENCES.items():
-        pairs = ", ".join(f"'{key}', bigint({key})" for key in keys)
-        stacked = f"stack({len(keys)}, {pairs}) AS (column_name, id)"
-        uses.append(tables[table].selectExpr(f"'{source}' AS source", stacked))
-    known = [tables["dim_sessions"].selectExpr("'dim_sessions_id' AS column_name", "dim_sessions_id AS id")]
-    for dimension in DIMENSIONS:
-        versions = tables[dimension.versions_table]
-        known.append(versions.selectExpr(f"'{dimension.foreign_key}' AS column_name", "member_id AS id"))
-    known_method = f"column_name = 'dim_payment_methods_id' AND id IN ({literals(PAYMENT_METHODS)})"
-    orphans = find_orphans(union_all(uses).where(f"NOT ({known_method})"), union_all(known), ["column_name", "id"])
-    return orphans.selectExpr("source", "column_name", "id AS missing_id", "uses")
+    return dangling_keys(open_tables(spark, location)).selectExpr("source", "column_name", "id AS missing_id", "uses")
 
 
 def find_double_loaded_facts(spark: SparkSession, location: str) -> DataFrame:
@@ -88,15 +63,12 @@ def find_double_loaded_facts(spark: SparkSession, location: str) -> DataFrame:
     Equal facts of one load are all originals, since guests do order the same thing twice.
     """
     tables = open_tables(spark, location)
-    kinds = (
-        ("line", "item_sales_fact", LINE_COLUMNS, "isf_guid", AMOUNT),
-        ("payment", "payment_fact", PAYMENT_COLUMNS, "pf_guid", "price_paid"),
-    )
+    kinds = (("line", "item_sales_fact", AMOUNT), ("payment", "payment_fact", "price_paid"))
 
     def reloads(kind: tuple) -> DataFrame:
-        source, table, columns, guid, amount = kind
-        content = [column for column in columns if column not in (guid, "load_timestamp")]
-        return find_reloads(tables[table].selectExpr(*columns), content, guid, "load_timestamp").selectExpr(
+        source, table, amount = kind
+        guid = FACT_GUIDS[table]
+        return reloaded_facts(tables, table).selectExpr(
             f"'{source}' AS source",
             f"{guid} AS fact_guid",
             f"original.{guid} AS original_guid",

@@ -7,6 +7,7 @@ events together. `last_seq` in a result is the last accepted command on the row.
 from pyspark.sql import DataFrame, SparkSession
 
 from servery.catalog import families
+from servery.catalog.addresses import load_addresses
 from servery.catalog.edits import apply_edits, insert_new_rows, screen_commands
 from servery.catalog.families import Family
 from servery.catalog.families.items import target_of
@@ -14,7 +15,7 @@ from servery.catalog.purge import purge
 from servery.catalog.views import PERSON_COLUMNS, placed_categories
 from servery.functions.events import leaf_texts, read_envelope
 from servery.functions.sql import literals
-from servery.operators.joins import union_all, with_child_count
+from servery.operators.joins import lookup, union_all, with_child_count
 from servery.sources.export import Export
 from servery.sources.store import Store
 
@@ -184,6 +185,21 @@ def cascade_deletes(spark: SparkSession, location: str, store_dir: str | None =
     return affected.where("effect IS NOT NULL").selectExpr("child", "owner_id", "other_id", "price", "effect")
 
 
+def load_employee_addresses(spark: SparkSession, location: str, store_dir: str | None = None) -> DataFrame:
+    """Load the export's countries and addresses. Returns each distinct row with the faults that kept it out."""
+    store, export = Store(spark, store_dir, export=location), Export(spark, location)
+    load_addresses(store, export.dataset("countries"), export.dataset("addresses"))
+    names = store["countries"].selectExpr("country_id", "nicename AS country")
+    countries = union_all([store["countries"], store["rejected_countries"]])
+    addresses = union_all([lookup(store["addresses"], names, "country_id"), store["rejected_addresses"]])
+    rows = [
+        countries.selectExpr("*", "'countries' AS source", "country_id AS id", "nicename AS label"),
+        addresses.selectExpr("*", "'addresses' AS source", "address_id AS id", "address_street AS label"),
+    ]
+    faults = "coalesce(faults, array()) AS faults"
+    return union_all(rows).selectExpr("source", "id", "emp_id", "label", "copies", faults, "country")
+
+
 def _command_report(store: Store) -> DataFrame:
     """Every command that the store has seen, with its outcome and the events it has in the outbox."""
     emitted = store.written("outbox").selectExpr("command_seq AS seq")

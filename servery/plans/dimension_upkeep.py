@@ -32,6 +32,7 @@ from servery.warehouse.backdating import backdate
 from servery.warehouse.change_feed import apply_feed, screen_feed
 from servery.warehouse.dimension_views import history, members
 from servery.warehouse.install import install
+from servery.warehouse.repairing import repair
 
 BACKFILL_START = datetime(2023, 1, 1)
 
@@ -57,6 +58,14 @@ def install_warehouse(spark: SparkSession, location: str, store_dir: str | None
     return union_all([versioned, *unversioned]).selectExpr("*", f"{was_added or 'false'} AS added")
 
 
+def repair_warehouse(spark: SparkSession, location: str, store_dir: str | None = None) -> DataFrame:
+    """Remove twice-loaded facts, point dangling keys at the unknown member and end overlaps. Returns each change."""
+    store = Store(spark, store_dir, export=location)
+    repair(store)
+    change = ("action", "column_name", "old_value", "new_value")
+    return store["repairs"].selectExpr("source", "row_id", *as_text("from_date"), *change)
+
+
 def backdate_history(
     spark: SparkSession, location: str, store_dir: str | None = None, start: datetime = BACKFILL_START
 ) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from servery.model.commands import SIGNATURES
 from servery.model.dimensions import DIMENSIONS, History
 from servery.plans.predictions import CUT_OFF, FORECAST_START
-from servery.sources.export import DATASETS
+from servery.sources.export import ADDRESS_DATASETS, DATASETS
 from tests.support.feed_model import OPEN, time_text
 
 IDS = [0, 1, 1, 1, 2, 2, 3, 4, 5, 2**40]
@@ -32,7 +32,7 @@ NOT_AN_OBJECT = [None, "", "[{}]", "null", '{"cut": "of', '{"a": 1} trailing']
 
 def write_export(folder: Path, datasets: Mapping[str, list[dict]]) -> str:
     """Write an export; datasets that are not given are empty, and columns that are not given are null."""
-    for name, table in DATASETS.items():
+    for name, table in (DATASETS | ADDRESS_DATASETS).items():
         schema = to_arrow_schema(StructType.fromDDL(table.ddl))
         pq.write_table(pa.Table.from_pylist(datasets.get(name, []), schema), folder / f"{name}.parquet")
     return str(folder)
