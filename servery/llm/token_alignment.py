@@ -6,6 +6,7 @@ of Python advances thousands of pointers.
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from servery.functions.sql import exprs
 from servery.llm.frames import materialize, packed, tidily, unpacked
 from servery.llm.tokenizer_pair import TokenizerFiles, TokenizerPair, Tokens
-from servery.llm.words import VALID_TEXT, as_lists, chunks, equal_runs
+from servery.llm.words import VALID_TEXT, as_lists, equal_runs
 from servery.operators.joins import union_all
 
 _POSITIONS = "array<struct<a: int, b: int>>"
@@ -57,8 +58,7 @@ def align_tokens(
     def align(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizers = TokenizerPair(files)
         for texts in batches:
-            for chunk in chunks(texts):
-                alignment = Alignment(*tokenizers.encode(texts[chunk]))
+            for alignment in starmap(Alignment, tokenizers.encode(texts)):
                 yield pa.StructArray.from_arrays([getattr(alignment, name) for name in columns], columns)
 
     schema = ", ".join(f"{name} {COLUMNS[name]}" for name in columns)

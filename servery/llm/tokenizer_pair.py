@@ -6,17 +6,19 @@ word is encoded once, which gives the same tokens as encoding whole texts in a f
 
 import json
 import os
-from array import array
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from servery.llm.words import as_lists, offsets
+from servery.llm.words import as_lists, chunks, offsets
 
 # SentencePiece spells a blank like this.
 _BLANK = "▁"
@@ -24,9 +26,9 @@ _BLANK = "▁"
 # The bytes that a byte-level vocabulary spells as themselves. The others take the code points from 256, in order.
 _PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
-# A task remembers the tokens of so many words of up to so many characters.
-_REMEMBERED_WORDS = 2**18
-_REMEMBERED_LENGTH = 32
+# A word is encoded once for so much text.
+_VOCABULARY_BYTES = 2**24
+_WORDS_PER_CALL = 256
 
 
 @dataclass(frozen=True)
@@ -65,10 +67,16 @@ class _ByteLevel:
 
         unprintable = dict(enumerate(sorted(set(range(256)).difference(_PRINTABLE)), 256))
         entries = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
-        self.spellings = [entry.translate(unprintable).encode("latin-1", "replace") for entry in entries]
+        self.spellings = pa.array([entry.translate(unprintable).encode("latin-1", "replace") for entry in entries])
 
-    def encode(self, words: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    def encode(self, words: pa.Array) -> pa.ListArray:
+        """A call costs more than a word, so words are joined again, except after one that ends in white space."""
+        open_ended = np.flatnonzero(pc.match_substring_regex(words, r"[\p{Z}\p{Cc}]$"))
+        calls = np.union1d(np.arange(0, len(words), _WORDS_PER_CALL), np.append(open_ended + 1, len(words)))
+        joined = pc.binary_join(as_lists(words, calls), "").to_pylist()
+        encoded = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in joined)
+        ids = np.fromiter(chain.from_iterable(encoded), np.int32)
+        return as_lists(ids, np.searchsorted(offsets(_lengths(self.spellings)[ids]), offsets(_lengths(words))))
 
 
 class _SentencePiece:
@@ -77,14 +85,17 @@ class _SentencePiece:
         pieces = self._model.id_to_piece(list(range(len(self._model))))
         if any(_BLANK in piece.lstrip(_BLANK) for piece in pieces):
             raise ValueError("Tokenizer B must not have pieces that span several words.")
-        self.spellings = [
+        self.spellings = pa.array(
             bytes.fromhex(piece[3:5]) if self._model.is_byte(number) else piece.replace(_BLANK, " ").encode()
             for number, piece in enumerate(pieces)
-        ]
+        )
 
-    def encode(self, words: list[str]) -> list[list[int]]:
+    def encode(self, words: pa.Array) -> pa.ListArray:
         """The model adds the leading blank by itself."""
-        return self._model.encode([word[1:] for word in words], num_threads=1)
+        bare, kind = pc.utf8_slice_codeunits(words, 1), pa.list_(pa.int32())
+        calls = (bare[first : first + _WORDS_PER_CALL].to_pylist() for first in range(0, len(bare), _WORDS_PER_CALL))
+        encoded = [pa.array(self._model.encode(texts, num_threads=1), kind) for texts in calls]
+        return pa.chunked_array(encoded, kind).combine_chunks()
 
 
 class TokenizerPair:
@@ -92,51 +103,42 @@ class TokenizerPair:
 
     def __init__(self, files: TokenizerFiles):
         self._sides = (_ByteLevel(files.byte_level), _SentencePiece(files.sentence_piece))
-        self._lengths = [np.array([len(spelling) for spelling in side.spellings]) for side in self._sides]
-        self._remembered: dict[str, tuple[bytes, ...]] = {}
 
-    def encode(self, texts: pa.Array) -> list[Tokens]:
-        """The tokens of a blank and each text, by A and by B.
+    def encode(self, texts: pa.Array) -> Iterator[list[Tokens]]:
+        """Chunk by chunk, the tokens of a blank and each text, by A and by B.
 
         A text gets none from either if it is empty, or if the tokens of one do not spell it byte for byte.
         """
-        words, counts = _split_before_blanks(texts)
-        distinct = words.dictionary_encode()
-        packed_ids = self._packed_ids(distinct.dictionary.to_pylist())
-        sizes = np.array([list(map(len, side)) for side in packed_ids], np.int64) // 4
-
-        kinds, text = distinct.indices.to_numpy(), np.repeat(np.arange(len(texts)), counts)
-        counts[text[~sizes.all(axis=0)[kinds]]] = 0
-        kinds = kinds[counts[text] > 0]
-
-        tokens = []
-        for side, size, lengths in zip(packed_ids, sizes, self._lengths):
-            ids = as_lists(np.frombuffer(b"".join(side), np.int32), offsets(size)).take(kinds).flatten().to_numpy()
-            word_borders = offsets(size[kinds])
-            tokens.append(Tokens(ids, np.cumsum(lengths[ids]), word_borders, word_borders[offsets(counts)]))
-        return tokens
-
-    def _packed_ids(self, words: list[str]) -> list[list[bytes]]:
-        """For either side, each word's ids as 32-bit numbers, or nothing if they do not spell the word."""
-        known = list(map(self._remembered.get, words))
-        new = [word for word, ids in zip(words, known) if ids is None]
-        encoded = dict(zip(new, zip(*(_faithful_ids(side, new) for side in self._sides))))
-        if len(self._remembered) < _REMEMBERED_WORDS:
-            self._remembered.update((word, ids) for word, ids in encoded.items() if len(word) <= _REMEMBERED_LENGTH)
-        both = [ids or encoded[word] for word, ids in zip(words, known)]
-        return [[ids[side] for ids in both] for side in range(len(self._sides))]
-
-
-def _faithful_ids(side: _ByteLevel | _SentencePiece, words: list[str]) -> list[bytes]:
-    spell = side.spellings.__getitem__
-    return [
-        array("i", ids).tobytes() if b"".join(map(spell, ids)) == word.encode() else b""
-        for word, ids in zip(words, side.encode(words))
-    ]
+        for part in (texts[span] for span in chunks(texts, _VOCABULARY_BYTES)):
+            words, borders = _split_before_blanks(part)
+            distinct = words.dictionary_encode()
+            vocabulary, entries = distinct.dictionary.cast(pa.string()), distinct.indices.to_numpy()
+            encoded = [(side.encode(vocabulary), side.spellings) for side in self._sides]
+            is_faithful = np.all([_spells(vocabulary, *side) for side in encoded], axis=0)
+            for chunk in chunks(part):
+                own, counts = entries[borders[chunk.start] : borders[chunk.stop]], np.diff(borders)[chunk]
+                text = np.repeat(np.arange(len(counts)), counts)
+                counts[text[~is_faithful[own]]] = 0
+                yield [_tokens(own[counts[text] > 0], counts, *side) for side in encoded]
+
+
+def _spells(words: pa.Array, encoded: pa.ListArray, spellings: pa.Array) -> np.ndarray:
+    spelled = pc.binary_join(as_lists(spellings.take(encoded.values), encoded.offsets), b"")
+    return np.asarray(pc.equal(spelled, words.cast(pa.binary())))
+
+
+def _tokens(entries: np.ndarray, counts: np.ndarray, encoded: pa.ListArray, spellings: pa.Array) -> Tokens:
+    taken = encoded.take(entries)
+    ids, word_borders = taken.values.to_numpy(), taken.offsets.to_numpy().astype(np.int64)
+    return Tokens(ids, np.cumsum(_lengths(spellings)[ids], dtype=np.int32), word_borders, word_borders[offsets(counts)])
+
+
+def _lengths(strings: pa.Array) -> np.ndarray:
+    return pc.binary_length(strings).to_numpy()
 
 
 def _split_before_blanks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words of all texts, each with the blank before it, and how many each text has.
+    """The words of all texts, each with the blank before it, and at which word each text begins.
 
     Runs of white space may become one token, so there is no cut after a character that might be white space:
     one up to U+0020, from U+0080 to 00BF or from U+1000 to 3FFF. A text's last blank stays with its last word.
@@ -152,4 +154,4 @@ def _split_before_blanks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_cut[borders] = True
     cuts = np.flatnonzero(is_cut)
     words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-    return words, np.diff(np.searchsorted(cuts, borders))
+    return words, np.searchsorted(cuts, borders)

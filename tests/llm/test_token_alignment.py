@@ -81,9 +81,9 @@ def brute_force_scores(texts):
 
 
 @settings(max_examples=100, deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from(PIECES), max_size=14).map("".join) | st.text(max_size=8), max_size=5))
+@given(st.lists(st.lists(st.sampled_from(PIECES), max_size=14).map("".join) | st.text(max_size=8), min_size=1))
 def test_a_chunk_is_aligned_like_its_texts_one_by_one(pair, texts):
-    alignment = Alignment(*pair.encode(pa.array(texts, pa.string())))
+    alignment = Alignment(*next(pair.encode(pa.array(texts))))
     for number, text in enumerate(texts):
         for name, expected in brute_force(text).items():
             found = getattr(alignment, name)[number].as_py()
