@@ -148,14 +148,16 @@ def spot_signature_classes(spark: SparkSession, location: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, location: str) -> DataFrame:
-    """How many words the standard mixture takes of each document, beside its source's size and target."""
+    """How many words the standard mixture takes of each document, beside its source's size and target.
+
+    Every row gives a row, with a null id too, and repeated rows share what was taken of them evenly.
+    """
     docs = read_table(spark, location, "documents")
     sized = materialize(docs.selectExpr("doc_id", "source", f"{word_count('text')} AS size"))
     mixture = standard_mixture(sized)
     stretches = draw_mixture(sized, mixture).selectExpr(*sized.columns, "end_token - first_token AS taken", "0 AS rows")
     totals = stretches.unionByName(sized.selectExpr("*", "0L AS taken", "1 AS rows")).groupBy(*sized.columns)
     totals = totals.agg(F.sum("taken").alias("taken"), F.sum("rows").alias("rows"))
-    # Repeated rows share what was taken of them.
     each = totals.selectExpr("*", "explode(sequence(0, rows - 1)) AS copy")
 
     shares = [{"source": share.source, "source_size": share.size, "target": share.target} for share in mixture.shares]

@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from servery.llm.frames import join_ranges, packed, unpacked
-from servery.operators.ordering import number_rows
+from servery.operators.ordering import number_rows, running
 
 _RING_BITS = 62
 
@@ -52,6 +52,18 @@ def assign_shards(
     return unpacked(placed, shard="shard", slot="first_slot + rank - low")
 
 
+def scatter_copies(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFrame:
+    """`assign_shards` for a stored table with repeated rows, which would otherwise lie side by side.
+
+    The copies of a row are numbered, and each is placed by its key and number, independently of the others.
+    """
+    located = packed(rows, "monotonically_increasing_id() AS origin")
+    identified = located.selectExpr("*", "xxhash64(CAST(row AS string)) AS content")
+    numbered = running(identified, ["content"], ["origin"], "shiftright(origin, 16)", copy=("sum", "1"))
+    placed = assign_shards(numbered.select("row", "copy"), shards, f"struct(row.{key}, copy)")
+    return unpacked(placed, shard="shard", slot="slot")
+
+
 def write_shards(assigned: DataFrame, path: str) -> None:
     """Write one Parquet folder per shard, in slot order. A large shard is written by several tasks."""
     in_order = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")

@@ -49,8 +49,8 @@ nested_repeats = st.recursive(
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(nested_repeats, max_size=3), st.sampled_from([RunRule(), RunRule(3, 1), RunRule(5, 12)]))
 def test_runs_equal_brute_force_and_never_cross_texts(texts, rule):
-    origins = offsets([len(text) for text in texts])
-    expected = [(at + start, *rest) for at, text in zip(origins, texts) for start, *rest in brute_force_runs(text, rule)]
+    placed = zip(offsets([len(text) for text in texts]), texts)
+    expected = [(at + start, *rest) for at, text in placed for start, *rest in brute_force_runs(text, rule)]
     assert found_runs(texts, rule) == expected
 
 
@@ -71,7 +71,8 @@ def test_odd_rows(spark):
     texts = [None, "", " \t\n", "a a a a a", "a\ta\na\x0ba\x0ca\ra ", "a A a A a A a", "é é " * 6, "x\x1fx " * 7]
     texts += [f"{prose(rng, 9)} {f'{prose(rng, n)} ' * 5} no no no no no no no {prose(rng, 3)}" for n in range(1, 9)]
     texts += [("ha " * 6 + "! ") * 4 + "ha ha"] * 2
-    rows = find_periodic_runs(with_clashing(frame(spark, [(None, text) for text in texts])).selectExpr("*", "1 AS runs"))
+    docs = with_clashing(frame(spark, [(None, text) for text in texts]))
+    rows = find_periodic_runs(docs.selectExpr("*", "1 AS runs"))
     found = rows.collect()
     assert Counter(row.text for row in found) == Counter(texts) and kept_clashing(found)
     for row in found:

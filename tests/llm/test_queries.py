@@ -71,6 +71,13 @@ def test_every_source_comes_near_its_target(spark, folder):
         assert sum(row.taken for row in own) == pytest.approx(target, rel=0.005)
 
 
+@pytest.mark.parametrize("rows", [[], [(1, "a b c", "s")] * 2 + [(None, "d e", "s"), (None, None, None)]])
+def test_the_mixture_has_a_row_for_every_repeated_or_nameless_document(spark, tmp_path, rows):
+    frame(spark, rows, "doc_id bigint, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.source_mixture(spark, str(tmp_path)).select("doc_id", "taken").collect()
+    assert Counter(found) == Counter((doc_id, len((text or "").split())) for doc_id, text, _ in rows)
+
+
 def test_the_manifest_describes_every_document_and_even_shards(spark, folder):
     rows = queries.document_shards(spark, folder).collect()
     texts = sql(folder, "SELECT doc_id, encode(text) FROM documents")

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from servery.llm.sharding import assign_shards, capacities, ring, ring_position, write_shards
+from servery.llm.sharding import assign_shards, capacities, ring, ring_position, scatter_copies, write_shards
 from tests.llm.corpus import frame, kept_clashing, with_clashing
 
 
@@ -52,3 +52,13 @@ def test_written_shards_read_back(spark, tmp_path):
     assigned, path = assign_shards(ids(spark, 100), 4), str(tmp_path / "shards")
     write_shards(assigned, path)
     assert set(spark.read.parquet(path).select(assigned.columns).collect()) == set(assigned.collect())
+
+
+def test_copies_are_placed_apart_and_every_shard_has_the_mix_of_the_whole(wary_spark):
+    docs = [(n, "repeated") for n in range(600)] * 3 + [(n, "single") for n in range(600, 1200)]
+    placed = scatter_copies(with_clashing(frame(wary_spark, docs)), 8).collect()
+    assert Counter((row.doc_id, row.text) for row in placed) == Counter(docs) and kept_clashing(placed)
+    holders = {(row.shard, row.slot): row.doc_id for row in placed}
+    assert set(holders) == {(n % 8, n // 8) for n in range(len(docs))}
+    assert sum(holders.get((shard, slot + 1)) == doc_id for (shard, slot), doc_id in holders.items()) < 10
+    assert all(45 < singles < 105 for singles in Counter(row.shard for row in placed if row.text == "single").values())

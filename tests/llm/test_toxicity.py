@@ -88,3 +88,18 @@ def test_each_language_gets_the_threshold_that_suits_its_scores(spark):
     flagged = flag_toxic(with_clashing(examples.drop("label")), thresholds).where("flagged").collect()
     assert {(row.lang, row.score) for row in flagged} == {("aa", 0.3), ("aa", 0.95), (None, 0.9), ("rare", 0.6)}
     assert kept_clashing(flagged)
+
+
+def test_pooling_in_blocks_equals_a_plain_convolution(monkeypatch):
+    rng = random.Random(49)
+    texts = [example(rng, n % 2) for n in range(20)] + ["", "one"]
+    network = TextCnn(pa.array(texts), np.arange(len(texts)) % 2)
+    monkeypatch.setattr("servery.llm.text_cnn._WINDOWS_PER_BLOCK", 7)
+    pooled, _ = network._pool(network._encode(pa.array(texts)))
+
+    padding = [np.zeros(network.table.shape[1])] * (network.span - 1)
+    for text, highest in zip(texts, pooled.T, strict=True):
+        words = [network._vectors(network._encode(pa.array([word])).rows)[0] for word in text.split()]
+        padded = padding + words + padding
+        windows = [np.concatenate(padded[at : at + network.span]) for at in range(len(words) + len(padding))]
+        assert highest == pytest.approx(np.max([network.filters @ window for window in windows], axis=0), abs=1e-4)
