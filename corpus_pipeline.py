@@ -14,23 +14,32 @@ from servery import build_session
 from servery.llm.frames import materialize, packed, tidily, unpacked
 from servery.llm.mixing import draw_mixture, whole_documents, word_count
 from servery.llm.queries import GOOD_FROM, SHARDS, read_table, standard_mixture, verbatim_leaks, with_quality
-from servery.llm.sharding import assign_shards, write_shards
+from servery.llm.sharding import scatter_copies, write_shards
 from servery.llm.weighted_minhash import drop_near_duplicates
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects, which includes null and blank texts. A tied vote keeps a document."""
+    """Drop what the quality classifier rejects, which includes null and blank texts. A tied vote keeps a document.
+
+    A text of any length is scored whole, and repeated rows stay or go together.
+    """
     scored = with_quality(packed(docs, "doc_id", "text"), read_table(spark, sf_dir, "labels"))
     return unpacked(scored.where(f"score >= {GOOD_FROM}D"))
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each class of exact and near copies, repeated rows included, keep one with the lowest id; null is last."""
+    """Of each class of exact and near copies, repeated rows included, keep one with the lowest id; null is last.
+
+    A text of any length is compared whole, and null and empty texts are copies of each other.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that repeat a passage of the benchmark anywhere. Null and empty texts stay."""
+    """Drop the documents that repeat a passage of the benchmark anywhere. Null and empty texts stay.
+
+    A text of any length is searched whole, and repeated rows stay or go together.
+    """
     judged = verbatim_leaks(packed(docs, "text"), read_table(spark, sf_dir, "benchmark"))
     return unpacked(judged.where("NOT contaminated"))
 
@@ -38,15 +47,19 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return each document whole, as often as the mix takes it: never, or up to three times under the same id.
 
-    A null source is a source, repeated rows count separately, and documents without words are not taken.
+    A null source is a source, repeated rows count separately, and documents without words are not taken. A very
+    long one is never cut, so its source may miss its target by half its length.
     """
     sized = materialize(packed(docs, "doc_id", "source", f"{word_count('text')} AS size"))
     return unpacked(whole_documents(draw_mixture(sized, standard_mixture(sized))))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row a place in one of 40 even shards, repeated rows and null ids too."""
-    return assign_shards(docs, SHARDS)
+    """Give every row a place in one of 40 even shards, whatever its text, and with a null id too.
+
+    The repeats of a document are placed independently, so a reader does not meet them one after the other.
+    """
+    return scatter_copies(docs, SHARDS)
 
 
 STAGES = [
