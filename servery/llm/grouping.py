@@ -5,13 +5,15 @@ already are never compared. So a bucket of a million near copies costs a million
 """
 
 import math
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from servery.functions.sql import exprs
 from servery.llm.frames import materialize, source_bytes
-from servery.operators.joins import lookup_null_safe
+from servery.operators import components
+from servery.operators.joins import lookup_null_safe, union_all
 
 # What is left of a bucket is compared in squares of about this many members a side, each a join key of its own.
 TILE = 256
@@ -19,18 +21,30 @@ TILE = 256
 _BYTES_PER_FILE = 4 * 2**20
 
 
+class Groups(NamedTuple):
+    """`roots` has (`id`, `root`) of every item that is connected to a lower id; the root is the lowest of its group.
+
+    `links` has the pairs (`a_id`, `b_id`) that were found similar on the way, which are enough to connect each group.
+    """
+
+    roots: DataFrame
+    links: DataFrame
+
+
 def crowded(buckets: DataFrame) -> DataFrame:
     """The rows of the buckets that have more than one."""
     shared = _step(buckets.groupBy("bucket").count().where("`count` > 1").select("bucket"))
     return _step(buckets.join(shared.hint("shuffle_hash"), "bucket", "left_semi"))
 
 
-def similar_groups(buckets: DataFrame, items: DataFrame, similar: str, tile: int = TILE) -> DataFrame:
-    """(`id`, `root`) of every item that is connected to a lower id; the root is the lowest of its group.
+def similar_groups(
+    buckets: DataFrame, items: DataFrame, similar: str, tile: int = TILE, meet_in: str = "bucket"
+) -> Groups:
+    """The connected groups of the items that share a bucket and are similar.
 
     `buckets` holds distinct (`bucket`, `id`) and a `rank`, which is lowest for the most typical items.
-    `items` has one row per `id`. Two items are linked if they share a bucket and the symmetric condition
-    `similar` holds for their rows `a` and `b`.
+    `items` has one row per `id`, and `similar` is a symmetric condition on two such rows, `a` and `b`. If
+    the rows tell which is the lowest bucket that they share, `meet_in` saves comparing them in all the others.
 
     Each bucket's most typical member is compared with the others and then leaves it. That repeats, with
     a leader from outside the bucket's largest group, for as long as it pays off. Whoever is still outside
@@ -38,37 +52,24 @@ def similar_groups(buckets: DataFrame, items: DataFrame, similar: str, tile: int
     """
     items = items.selectExpr("id", "struct(*) AS item")
     members = _step(_distinct_buckets(buckets)).selectExpr("*", "id AS root", "true AS outside")
-    roots, pairs = None, math.inf
+    roots, links, pairs = None, [], math.inf
     while True:
         followers = _step(_followers(members))
-        roots = _merged(roots, _links_to_leaders(followers, items, similar))
+        links.append(_step(_links_to_leaders(followers, items, similar)))
+        roots = _merged(roots, links[-1])
         members = _step(_unsettled(followers, roots))
         before, (size, pairs) = pairs, members.selectExpr("count(*)", "sum(outsiders)").first()
-        if not size:
-            return roots
-        if pairs <= tile * size or pairs > 0.75 * before:
-            return _merged(roots, _links_in_tiles(members, items, similar, tile))
+        if not size or pairs <= tile * size or pairs > 0.75 * before:
+            break
+    if size:
+        links.append(_step(_links_in_tiles(members, items, f"IF(bucket = {meet_in}, {similar}, false)", tile)))
+        roots = _merged(roots, links[-1])
+    return Groups(roots, union_all(links).select("a_id", "b_id"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """(`id`, `root`) of every node of the links (`a`, `b`) but the lowest of each component, which is its root.
-
-    Alternating large-star and small-star steps (Kiveris et al., 2014) turn each component into a star
-    without ever adding edges. Even a chain takes only about as many passes as its length has bits.
-    """
-    edges = links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    while True:
-        edges = _step(edges.distinct())
-        ends = edges.selectExpr("stack(2, high, low, low, low) AS (node, neighbour)")
-        nodes = ends.groupBy("node").agg(*exprs("min(neighbour) AS lowest", "count(*) AS degree"))
-        inner = _step(nodes.where("lowest < node AND degree > 1").selectExpr("node AS low", "lowest"))
-        if inner.isEmpty():
-            return edges.selectExpr("high AS id", "low AS root")
-        raised = edges.join(inner, "low", "left").selectExpr("high", "coalesce(lowest, low) AS low")
-        parents = raised.groupBy("high").agg(F.expr("min(low) AS parent"))
-        edges = lookup_null_safe(raised, parents, ["high"], "inner").selectExpr(
-            "IF(low = parent, high, low) AS high", "parent AS low"
-        )
+    """`components.connected_components`, with each pass in as few files as it warrants."""
+    return components.connected_components(links, _step)
 
 
 def with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -76,10 +77,21 @@ def with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
 
 
-def document_classes(rooted: DataFrame) -> DataFrame:
-    """For rows (`doc_id`, `root`): `doc_id`, the lowest doc_id of its group as `class_id`, and `class_size`."""
+def document_classes(index: DataFrame, groups: Groups) -> DataFrame:
+    """For rows (`doc_id`, `id`): `doc_id`, the lowest doc_id of its group as `class_id`, and `class_size`.
+
+    Two more columns let a class be audited. `verified_links` counts the other items that this row's item was
+    compared with and found similar to, and `linked_to` is the lowest doc_id among them.
+    """
+    rooted = with_root(index, groups.roots)
     classes = rooted.groupBy("root").agg(*exprs("min(doc_id) AS class_id", "count(*) AS class_size"))
-    return lookup_null_safe(rooted, classes, ["root"], "inner").select("doc_id", "class_id", "class_size")
+    names = index.groupBy(F.expr("id AS partner")).agg(F.expr("min(doc_id) AS name"))
+    partners = groups.links.selectExpr("stack(2, a_id, b_id, b_id, a_id) AS (id, partner)").distinct()
+    named = lookup_null_safe(partners, names, ["partner"], "inner")
+    evidence = named.groupBy("id").agg(*exprs("count(*) AS links", "min(name) AS linked_to"))
+    return lookup_null_safe(lookup_null_safe(rooted, classes, ["root"], "inner"), evidence, ["id"]).selectExpr(
+        "doc_id", "class_id", "class_size", "coalesce(links, 0) AS verified_links", "linked_to"
+    )
 
 
 def _step(rows: DataFrame) -> DataFrame:
@@ -89,9 +101,10 @@ def _step(rows: DataFrame) -> DataFrame:
 
 
 def _distinct_buckets(buckets: DataFrame) -> DataFrame:
-    """Name each bucket after its members, so that those with the same members become one."""
-    names = buckets.groupBy("bucket").agg(F.expr("bit_xor(xxhash64(id)) AS name"))
-    return lookup_null_safe(buckets, names, ["bucket"], "inner").selectExpr("name AS bucket", "id", "rank").distinct()
+    """Of buckets that have the same members, only the lowest."""
+    described = buckets.groupBy("bucket").agg(F.expr("bit_xor(xxhash64(id)) AS members"))
+    lowest = described.groupBy("members").agg(F.expr("min(bucket) AS bucket"))
+    return buckets.join(lowest, "bucket", "left_semi").select("bucket", "id", "rank")
 
 
 def _followers(members: DataFrame) -> DataFrame:
@@ -106,7 +119,7 @@ def _links_to_leaders(followers: DataFrame, items: DataFrame, similar: str) -> D
         pairs.join(items.withColumnRenamed("item", "a"), "id")
         .join(items.toDF("leader_id", "b"), F.expr("leader.id = leader_id"))
         .where(similar)
-        .selectExpr("root AS a", "leader.root AS b")
+        .selectExpr("a.id AS a_id", "b.id AS b_id", "root AS a", "leader.root AS b")
     )
 
 
@@ -149,4 +162,5 @@ def _links_in_tiles(members: DataFrame, items: DataFrame, similar: str, tile: in
         "outside",
     )
     tiles = outsiders.join(everyone.hint("merge"), ["bucket", "tile_row", "tile_column"])
-    return tiles.where(f"IF(outside AND a_root >= b_root, false, {similar})").selectExpr("a_root AS a", "b_root AS b")
+    linked = tiles.where(f"IF(outside AND a_root >= b_root, false, {similar})")
+    return linked.selectExpr("a.id AS a_id", "b.id AS b_id", "a_root AS a", "b_root AS b")

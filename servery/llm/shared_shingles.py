@@ -1,50 +1,40 @@
-"""Find the word shingles that occur in more than one text, exactly.
+"""Find the word shingles that occur in more than one text, exactly."""
 
-Most shingles of a corpus occur once, and a row for each would cost several times the corpus in shuffle.
-So tasks send their postings as packed arrays, one row per bucket of shingle hashes, and each bucket
-returns only the postings whose shingle turned up in another text.
-
-A shingle that several texts of one chunk hold is known to be shared. Only one of its postings goes to the
-shingle's bucket, as a witness, and the others go to any, so a very common shingle overloads none.
-"""
-
-from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from servery.llm.frames import materialize
-from servery.llm.words import VALID_TEXT, chunks, mix, offsets, split_words, spread
+from servery.llm.postings import shared_postings
+from servery.llm.words import equal_runs, mix, offsets, split_words, spread
+from servery.operators.joins import union_all
+
+# The shingles are worked through in so many ranges of their hashes, and each range's shuffle is freed before the next.
+RANGES = 3
 
-# A bucket holds the shingles of about this much text.
-_BUCKET_TEXT_BYTES = 12 * 2**20
+_BYTES_PER_WORD = 6
 
-# Heads a text's postings in a bucket.
-_HEADER = np.dtype([("id", "<u8", 2), ("length", "<i4"), ("postings", "<i4")])
+# A posting's value is its text's length, followed by so many bits for the shingle's repeats.
+_REPEAT_BITS = 31
 
 
 def shared_shingles(texts: DataFrame, width: int, text_bytes: int) -> DataFrame:
-    """(`id`, `length`, `postings`) for rows of a `text` and its digest `id`, with `text_bytes` in all.
+    """(`owner`, `length`, `shingle`, `repeats`) for every shingle of a text that another text has too.
 
-    A distinct text's `postings` are its (shingle, repeats) that another text has too; one without any has
-    no row. `length` counts all its shingles, repeats included. A text of fewer than `width` words, but not
-    none, is one shingle.
+    `texts` is a stored table of distinct texts, numbered by `owner`, with about `text_bytes` in all. `length`
+    counts all shingles of a text, repeats included. A text of fewer than `width` words, but not none, is one shingle.
     """
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(text_bytes // _BUCKET_TEXT_BYTES, partitions)
-    # Sorting puts copies into one chunk, and makes a task that is run again deal out the same postings.
-    in_order = texts.selectExpr("id", f"{VALID_TEXT} AS text").sortWithinPartitions("id")
-    packets = in_order.mapInArrow(
-        partial(_deal, width, buckets), "bucket int, headers binary, shingles binary, repeats binary"
+    expected = text_bytes // (_BYTES_PER_WORD * RANGES)
+    ranges = (materialize(shared_postings(texts, partial(_postings, width, part), expected)) for part in range(RANGES))
+    return union_all(ranges).selectExpr(
+        "owner",
+        f"int(shiftright(value, {_REPEAT_BITS})) AS length",
+        "key AS shingle",
+        f"int(value & {2**_REPEAT_BITS - 1}) AS repeats",
     )
-    by_bucket = packets.repartitionById(buckets, "bucket").groupBy("bucket")
-    shared = by_bucket.applyInArrow(_sift, "id binary, length int, shingle bigint, repeats int")
-    # Copies in different chunks bring the same postings.
-    return materialize(shared).groupBy("id", "length").agg(F.expr("collect_set(struct(shingle, repeats)) AS postings"))
 
 
 def hashed_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -63,77 +53,11 @@ def hashed_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray
     return mix(rolling[origins[text] + place]), lengths
 
 
-def _deal(width: int, buckets: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for chunk in chunks(batch["text"]):
-            ids = np.frombuffer(b"".join(batch["id"][chunk].to_pylist()), "<u8").reshape(-1, 2)
-            ids, firsts = np.unique(ids, axis=0, return_index=True)
-            yield _packets(ids, *hashed_shingles(batch["text"][chunk].take(firsts), width), buckets)
-
-
-def _packets(ids: np.ndarray, shingles: np.ndarray, lengths: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Pack the postings of distinct texts by bucket. Negative repeats mark a shingle that is known to be shared."""
-    order = np.argsort(shingles, kind="stable")
-    shingles, text = shingles[order], spread(lengths)[0][order]
-    firsts, repeats = _runs(shingles, text)
-    shingles, text = shingles[firsts], text[firsts]
-
-    witnesses, holders = _runs(shingles)
-    repeats[np.repeat(holders > 1, holders)] *= -1
-    bucket = (ids[:, 0] + ids[:, 1].sum())[text]
-    bucket[witnesses] = shingles[witnesses]
-    bucket = (bucket % buckets).view(np.int64)
-
-    order = np.argsort(bucket * len(ids) + text, kind="stable")
-    shingles, repeats, text, bucket = shingles[order], repeats[order], text[order], bucket[order]
-    firsts, postings = _runs(bucket, text)
-    headers = np.empty(len(firsts), _HEADER)
-    headers["id"], headers["length"], headers["postings"] = ids[text[firsts]], lengths[text[firsts]], postings
-    packet_starts, packet_sizes = _runs(bucket)
-    return pa.RecordBatch.from_pydict(
-        {
-            "bucket": bucket[packet_starts].astype(np.int32),
-            "headers": _blobs(headers, _runs(bucket[firsts])[1]),
-            "shingles": _blobs(shingles, packet_sizes),
-            "repeats": _blobs(repeats.astype("<i4"), packet_sizes),
-        }
-    )
-
-
-def _sift(packets: pa.Table) -> pa.Table:
-    """The postings of one bucket whose shingle is marked as shared or occurs there in two texts."""
-    headers, shingles, repeats = (
-        np.frombuffer(b"".join(packets[name].to_pylist()), dtype)
-        for name, dtype in (("headers", _HEADER), ("shingles", "<i8"), ("repeats", "<i4"))
-    )
-    order = np.argsort(shingles)
-    _, holders = _runs(shingles[order])
-    order = order[np.repeat(holders > 1, holders) | (repeats[order] < 0)]
-    shingles, repeats = shingles[order], repeats[order]
-    headers = headers[np.searchsorted(offsets(headers["postings"]), order, "right") - 1]
-
-    firsts, holders = _runs(shingles)
-    elsewhere = (headers["id"] != np.repeat(headers["id"][firsts], holders, axis=0)).any(axis=1)
-    shared = np.repeat(np.logical_or.reduceat(elsewhere | (repeats < 0), firsts), holders)
-    return pa.table(
-        {
-            "id": _blobs(headers["id"][shared].ravel(), np.full(shared.sum(), 2)),
-            "length": headers["length"][shared],
-            "shingle": shingles[shared],
-            "repeats": np.abs(repeats[shared]),
-        }
-    )
-
-
-def _runs(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each run of equal keys starts, and how long it is."""
-    new = np.ones(len(keys[0]), bool)
-    new[1:] = np.logical_or.reduce([key[1:] != key[:-1] for key in keys])
-    firsts = np.flatnonzero(new)
-    return firsts, np.diff(firsts, append=len(new))
-
-
-def _blobs(values: np.ndarray, counts: np.ndarray) -> pa.Array:
-    """The bytes of consecutive runs of `values`, one binary value per run."""
-    borders = pa.py_buffer((offsets(counts) * values.itemsize).astype(np.int32))
-    return pa.Array.from_buffers(pa.binary(), len(counts), [None, borders, pa.py_buffer(values.tobytes())])
+def _postings(width: int, part: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    shingles, lengths = hashed_shingles(texts, width)
+    in_range = np.flatnonzero(shingles // (2**64 // RANGES + 1) == part)
+    shingles, text = shingles[in_range], np.repeat(np.arange(len(texts)), lengths)[in_range]
+    order = np.argsort(shingles + mix(text.view(np.uint64)))
+    firsts, repeats = equal_runs(shingles[order], text[order])
+    shingles, text = shingles[order[firsts]], text[order[firsts]]
+    return text, shingles, lengths[text] << _REPEAT_BITS | repeats

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from servery.functions.sql import exprs
 from servery.llm.frames import digest, materialize, packed, tidily, unpacked
-from servery.llm.grouping import crowded, document_classes, similar_groups, with_root
+from servery.llm.grouping import Groups, crowded, document_classes, similar_groups, with_root
 from servery.llm.shared_shingles import shared_shingles
 from servery.llm.words import mix, salted
 
@@ -45,14 +45,14 @@ class WeightedMinHash:
 
 
 def near_duplicate_classes(docs: DataFrame, minhash: WeightedMinHash = WeightedMinHash()) -> DataFrame:
-    """One row per input row: `doc_id`, the lowest doc_id of its class as `class_id`, and `class_size`.
+    """One row per input row: its `doc_id`, `class_id`, `class_size` and links, as `document_classes` gives them.
 
     A class is a connected group of equal or similar texts. Words are lower-cased runs of letters and
     digits, texts of any length count whole, and one with fewer words than a shingle is a single shingle.
     A text without words is like its exact copies only, and null is the empty text. Repeated rows are
     copies, a null id names a class only if no member has another, and no documents give no rows.
     """
-    return document_classes(tidily(docs.sparkSession, lambda: _grouped_texts(docs, minhash)))
+    return tidily(docs.sparkSession, lambda: document_classes(*_grouped_texts(docs, minhash)))
 
 
 def drop_near_duplicates(docs: DataFrame, minhash: WeightedMinHash = WeightedMinHash()) -> DataFrame:
@@ -60,13 +60,12 @@ def drop_near_duplicates(docs: DataFrame, minhash: WeightedMinHash = WeightedMin
 
     If several have it, their content decides.
     """
-    rooted = tidily(docs.sparkSession, lambda: _grouped_texts(docs, minhash))
-    firsts = rooted.groupBy("root").agg(F.expr("min(struct(doc_id IS NULL, doc_id, id)) AS first")).select("first.*")
     key = "concat(id, CAST(coalesce(CAST(doc_id AS string), '') AS binary)) AS key"
     keyed = packed(docs, "doc_id", f"{digest('text')} AS id").selectExpr("row", key)
     copy = "row_number() OVER (PARTITION BY key ORDER BY xxhash64(CAST(row AS string))) AS copy"
     once = keyed.selectExpr("*", copy).where("copy = 1")
-    return unpacked(once.join(materialize(firsts.selectExpr(key)), "key", "left_semi"))
+    firsts = tidily(docs.sparkSession, lambda: _first_of_each_class(*_grouped_texts(docs, minhash)).selectExpr(key))
+    return unpacked(once.join(firsts, "key", "left_semi"))
 
 
 def consistent_samples(terms: np.ndarray, weights: np.ndarray, seeds: np.ndarray) -> np.ndarray:
@@ -94,15 +93,19 @@ def _uniform(bits: np.ndarray, field: int) -> np.ndarray:
     return (((bits >> (21 * field)).astype(np.int32) & (2**21 - 1)).astype(np.float32) + 0.5) * 2.0**-21
 
 
-def _grouped_texts(docs: DataFrame, minhash: WeightedMinHash) -> DataFrame:
-    """Each row's `doc_id`, the `id` that stands for its text, and the `root` of that text's group."""
+def _first_of_each_class(index: DataFrame, groups: Groups) -> DataFrame:
+    first = F.expr("min(struct(doc_id IS NULL, doc_id, id)) AS first")
+    return with_root(index, groups.roots).groupBy("root").agg(first).select("first.*")
+
+
+def _grouped_texts(docs: DataFrame, minhash: WeightedMinHash) -> tuple[DataFrame, Groups]:
+    """Each row's `doc_id` with the `id` that stands for its text, and the groups of those texts."""
     if not 0 < minhash.threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     texts = docs.selectExpr("doc_id", f"{digest('text')} AS id", "text")
     index = materialize(texts.selectExpr("doc_id", "id", "octet_length(text) AS bytes"))
     distinct_texts, text_bytes = index.selectExpr("count(DISTINCT id)", "coalesce(sum(bytes), 0)").first()
-    shared = materialize(shared_shingles(texts, minhash.shingle_words, text_bytes))
-    vectors = materialize(_vectors(shared, distinct_texts, minhash.threshold))
+    vectors = tidily(docs.sparkSession, lambda: _vectors(texts, distinct_texts, text_bytes, minhash))
 
     def reaches(overlap: str) -> str:
         return f"{overlap} * (1 + {minhash.threshold}BD) >= (a.total + b.total) * {minhash.threshold}BD"
@@ -110,28 +113,33 @@ def _grouped_texts(docs: DataFrame, minhash: WeightedMinHash) -> DataFrame:
     overlap = f"aggregate(array_intersect(a.terms, b.terms), 0L, (sum, term) -> sum + (term & {_WEIGHT_MASK}))"
     similar = f"IF({reaches('least(a.shared, b.shared)')}, {reaches(overlap)}, false)"
     buckets = crowded(materialize(_buckets(vectors, minhash)))
-    return with_root(index.select("doc_id", "id"), similar_groups(buckets, vectors, similar))
+    return index.select("doc_id", "id"), similar_groups(buckets, vectors, similar)
 
 
-def _vectors(shared: DataFrame, texts: int, threshold: float) -> DataFrame:
+def _vectors(texts: DataFrame, distinct_texts: int, text_bytes: int, minhash: WeightedMinHash) -> DataFrame:
     """(`id`, `length`, `terms`, `shared`, `total`) of the texts whose shared terms weigh enough of their total."""
 
     def idf(holders: str) -> str:
-        return f"CAST(round({_IDF_UNIT} * (1 + ln({1 + texts} / (1 + {holders})))) AS bigint)"
+        return f"CAST(round({_IDF_UNIT} * (1 + ln({1 + distinct_texts} / (1 + {holders})))) AS bigint)"
 
-    shingles = shared.selectExpr("explode(postings.shingle) AS shingle")
-    weights = materialize(shingles.groupBy("shingle").agg(F.expr(f"{idf('count(*)')} AS weight")))
+    distinct = texts.groupBy("id").agg(F.expr("first(text) AS text"))
+    numbered = materialize(distinct.selectExpr("*", "monotonically_increasing_id() AS owner"))
+    postings = shared_shingles(numbered, minhash.shingle_words, text_bytes)
+    weights = materialize(postings.groupBy("shingle").agg(F.expr(f"{idf('count(*)')} AS weight")))
     # Shared shingles weigh less than the others, so their share by number is at least that by weight.
-    hopeful = shared.where(f"aggregate(postings.repeats, 0, (sum, n) -> sum + n) >= length * {threshold}BD")
+    counted = postings.groupBy("owner", "length").agg(F.expr("sum(repeats) AS shared"))
+    hopeful = materialize(counted.where(f"shared >= length * {minhash.threshold}BD"))
     return (
-        hopeful.selectExpr("id", "length", "inline(postings)")
+        postings.join(hopeful.hint("shuffle_hash"), "owner", "left_semi")
         .join(weights, "shingle")
-        .selectExpr("id", "length", "weight", "shingle", "explode(sequence(1, repeats)) AS nth")
-        .selectExpr("id", "length", "weight", f"xxhash64(shingle, nth) & ~{_WEIGHT_MASK} | weight AS term")
-        .groupBy("id", "length")
+        .selectExpr("owner", "length", "weight", "shingle", "explode(sequence(1, repeats)) AS nth")
+        .selectExpr("owner", "length", "weight", f"xxhash64(shingle, nth) & ~{_WEIGHT_MASK} | weight AS term")
+        .groupBy("owner", "length")
         .agg(*exprs("sort_array(collect_list(term)) AS terms", "sum(weight) AS shared"))
         .selectExpr("*", f"shared + (length - size(terms)) * {idf('1')} AS total")
-        .where(f"shared >= total * {threshold}BD")
+        .where(f"shared >= total * {minhash.threshold}BD")
+        .join(numbered.select("owner", "id"), "owner")
+        .drop("owner")
     )
 
 

@@ -43,4 +43,7 @@ def test_groups_equal_those_of_all_pairs_in_each_bucket(spark, tile):
         tile,
     )
     expected = groups_of(values, lambda a, b: buckets[a] & buckets[b] and abs(values[a] - values[b]) <= 4)
-    assert sorted(found.collect()) == sorted(roots_of(expected).items())
+    assert sorted(found.roots.collect()) == sorted(roots_of(expected).items())
+    links = {frozenset(link) for link in found.links.collect()}
+    assert all(abs(values[a] - values[b]) <= 4 for a, b in links)
+    assert groups_of(values, lambda a, b: {a, b} in links) == expected

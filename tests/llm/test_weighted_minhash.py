@@ -7,7 +7,6 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from servery.llm.frames import digest
 from servery.llm.shared_shingles import shared_shingles
 from servery.llm.weighted_minhash import consistent_samples, drop_near_duplicates, near_duplicate_classes
 from servery.llm.words import salted
@@ -63,15 +62,19 @@ def test_samples_agree_as_often_as_the_weights_overlap():
 def test_exactly_the_shingles_of_several_texts_are_shared(spark, docs, partitions):
     counts = [shingles(text) for text in {text for _, text in docs}]
     holders = Counter(shingle for own in counts for shingle in own)
-    expected = Counter((own.total(), n, holders[one]) for own in counts for one, n in own.items() if holders[one] > 1)
-    texts = frame(spark, docs, partitions=partitions).selectExpr("text", f"{digest('text')} AS id")
-    postings = shared_shingles(texts, 5, 0).selectExpr("length", "inline(postings)")
-    found = postings.selectExpr("length", "repeats", "count(*) OVER (PARTITION BY shingle)")
+    sized = [(own.total(), own) for own in counts]
+    expected = Counter((length, n, holders[one]) for length, own in sized for one, n in own.items() if holders[one] > 1)
+    texts = frame(spark, enumerate({text for _, text in docs}), "owner bigint, text string", partitions)
+    found = shared_shingles(texts, 5, 0).selectExpr("length", "repeats", "count(*) OVER (PARTITION BY shingle)")
     assert Counter(found.collect()) == expected
 
 
 def test_classes_equal_those_of_all_pairs(wary_spark, docs):
-    assert Counter(near_duplicate_classes(frame(wary_spark, docs)).collect()) == Counter(brute_force(docs))
+    found = near_duplicate_classes(frame(wary_spark, docs)).collect()
+    assert Counter(row[:3] for row in found) == Counter(brute_force(docs))
+    linked = [row for row in found if row.verified_links]
+    assert linked and {(row.linked_to, row.class_id) for row in linked} <= {row[:2] for row in linked}
+    assert all(row.verified_links < row.class_size for row in found)
 
 
 def test_one_row_of_each_class_stays(spark, docs):
