@@ -1,77 +1,52 @@
 """Remove lines that repeat across a corpus, exactly or nearly, by edit similarity.
 
-Lines that share a pair of their rarest words are candidates; a longer line has more such pairs, as more of
-it may change (see `word_pairs`). Candidates are verified, and the first line of each connected group stays.
-
-A candidate gets a SimHash (Charikar, 2002) of its normalised words, weighted by their length, which picks
-the faster of two exact ways to verify it. The projection is sparse: a word votes on the bits of one block
-only. A dense projection would let one changed word flip bits in every block of a short line.
+Lines are normalised, and each distinct wording gets a SimHash. A join on the fingerprints' pigeonhole blocks
+gives the candidates (see `simhash`), and only then are their wordings fetched and their edit distance checked.
+The first line of each connected group stays.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from servery.functions.sql import exprs, literal
 from servery.llm.edit_distance import within_edits
 from servery.llm.frames import digest, let, materialize, packed, tidily, unpacked
-from servery.llm.grouping import crowded, similar_groups, with_root
-from servery.llm.word_pairs import word_pair_buckets
+from servery.llm.grouping import similar_groups, with_root
+from servery.llm.simhash import SimHash, are_candidates, block_buckets, fingerprint_lines
 from servery.operators.joins import lookup_null_safe, union_all
 
-_WORD = literal(r"[\p{javaLetterOrDigit}\p{M}]+")
+_IN_WORDS = r"\p{javaLetterOrDigit}\p{M}"
+_WORD = literal(f"[{_IN_WORDS}]")
+# Whatever lies between two words, unless it is a single blank already.
+_GAP = literal(f"[^{_IN_WORDS}](?:[^{_IN_WORDS}]++|(?<! ))")
+
 _DOCUMENT = ("doc_id", "version")
 _PLACE = (*_DOCUMENT, "line_no")
 
-# However short a line is, it meets the lines that differ from it in this many words.
-_CHANGED_WORDS = 5
-
-# Up to this many characters, the edit distance is quick enough without trying alignments first.
-_SHORT_LINE = 128
-
-# One long holds two vote counters, each wide enough for the longest string there can be.
-_LANES = 0x0000_0001_0000_0001
-_TOP_BIT = 30
-_MAX_WEIGHT = 15
-
+# Up to so many characters, the edit distance is computed without trying alignments first. Those seldom settle
+# a pair that has fewer than half of its blocks equal.
+_QUICK_LINE = 160
+_QUICK_UNLIKELY_LINE = 2000
 
-@dataclass(frozen=True)
-class SimHash:
-    """The shape of a fingerprint. There are at least two blocks, and `block_bits` is a multiple of 4 up to 64.
 
-    A word weighs its bytes beyond the second, but at least 1, which mutes function words. Lines whose
-    fingerprints differ in more than `max_distance` bits go straight to the edit distance, without
-    trying cheap alignments first.
-    """
-
-    blocks: int = 6
-    block_bits: int = 48
-    max_distance: int = 72
-
-
-def drop_repeated_lines(
-    docs: DataFrame, similarity: float = 0.8, simhash: SimHash = SimHash(), changed_share: float | None = None
-) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, simhash: SimHash = SimHash()) -> DataFrame:
     """Replace `text` by its lines that are the first of their group; add `n_lines` and `n_removed`.
 
     Lines end at line feeds and are compared in lower case, as their words of letters and digits. Two are
     similar if their edit distance is at most 1 - `similarity` of the longer one. First is the lowest
     `doc_id`, null before all, and then the line's position; a hash orders different texts with one id.
 
-    Two similar lines are always linked if, in each, the words that the other lacks number at most five or
-    hold at most `changed_share` of the letters. That is twice 1 - `similarity` by default, since an edit
-    seldom rewrites all of a word. Lines with typos in more of their words than that can be missed. A share
-    of 1 misses none, but compares all lines of like length, which takes time by the square of their number.
+    Equal lines are always linked, and dissimilar ones never. Similar lines are linked if their fingerprints have
+    enough equal blocks. That is nearly sure where words or passages were changed, and ever less so where typos
+    leave few shingles intact, from about one in every 20 characters. Narrower shingles find those too.
 
     Lines without words always stay, and a text of any length is read whole. A null text stays null and
     has no lines, and one that loses all its lines becomes empty. Rows equal in id and text are one
     document and get the same result. No documents give no rows. Near copies are usually confirmed in
     about linear time; other candidates take time by the square of the stretch in which they differ.
     """
-    share = min(2 * (1 - similarity), 1) if changed_share is None else changed_share
     keyed = packed(docs, "doc_id", "xxhash64(text) AS version", "text")
-    kept = tidily(docs.sparkSession, lambda: _first_lines(keyed, similarity, simhash, share))
+    kept = tidily(docs.sparkSession, lambda: _first_lines(keyed, similarity, simhash))
     marked = lookup_null_safe(keyed.drop("text"), kept.hint("shuffle_hash"), _DOCUMENT)
 
     wordless = f"filter(sequence(0, size(lines) - 1), line_no -> lines[line_no] NOT RLIKE {_WORD})"
@@ -85,69 +60,45 @@ def drop_repeated_lines(
     )
 
 
-def fingerprint_lines(lines: DataFrame, simhash: SimHash) -> DataFrame:
-    """Replace each distinct `line` that has words by `blocks`, the bits that all its words vote for."""
-    keys = [name for name in lines.columns if name != "line"]
-    words = lines.selectExpr("*", f"explode({_words('line')}) AS word").selectExpr(
-        *keys,
-        f"pmod(hash(word), {simhash.blocks}) AS block",
-        "xxhash64(word) AS bits",
-        f"least(greatest(octet_length(word) - 2, 1), {_MAX_WEIGHT}) AS weight",
-    )
-    counters = [bit for bit in range(32) if bit % 16 < simhash.block_bits // 4]
-    votes = [f"sum((shiftright(bits, {index}) & {_LANES}) * weight) AS votes_{index}" for index in counters]
-    counted = words.groupBy(*keys, "block").agg(*exprs("sum(weight) AS weight", *votes))
-
-    # The offset carries a counter into its top bit exactly if more than half of the weight voted for 1.
-    offset = f"({2**_TOP_BIT - 1} - weight DIV 2) * {_LANES}"
-    majorities = [f"shiftleft(shiftright(votes_{n} + {offset}, {_TOP_BIT}) & {_LANES}, {n})" for n in counters]
-    decided = counted.selectExpr(*keys, "block", f"{' | '.join(majorities)} AS bits")
-
-    blocks = range(simhash.blocks)
-    by_block = [f"sum(IF(block = {n}, bits, 0)) AS bits_{n}" for n in blocks]
-    whole = decided.groupBy(*keys).agg(*exprs(*by_block))
-    fingerprint = f"array({', '.join(f'bits_{n}' for n in blocks)}) AS blocks"
-    return whole.selectExpr(*keys, fingerprint)
-
-
-def _first_lines(docs: DataFrame, similarity: float, simhash: SimHash, changed_share: float) -> DataFrame:
+def _first_lines(docs: DataFrame, similarity: float, simhash: SimHash) -> DataFrame:
     """Per document that has any, the numbers of the lines that are the first of their group, as `kept`."""
-    lines = materialize(_distinct_lines(docs))
-    buckets = crowded(word_pair_buckets(lines, similarity, _CHANGED_WORDS, changed_share))
-    suspects = lines.join(buckets.select("id").distinct().hint("shuffle_hash"), "id", "left_semi")
-    prints = fingerprint_lines(suspects.selectExpr("id", "wording AS line"), simhash)
-    suspects = materialize(suspects.join(prints.hint("shuffle_hash"), "id"))
-
-    edits = f"CAST(floor(length(wording) * (1 - {similarity}BD)) AS int) AS edits"
-    items = suspects.selectExpr("id", "blocks", "wording", "length(wording) AS length", edits)
-    grouped = with_root(suspects, similar_groups(buckets.distinct(), items, _similar(similarity, simhash)))
-    place = f"struct({', '.join(_PLACE)})"
+    lines = materialize(_distinct_lines(docs, similarity))
+    # A little generous, so that no rounding can rule a pair out.
+    lengths_fit = f"least(a.length, b.length) + 1 > greatest(a.length, b.length) * {similarity}D"
+
+    def candidates() -> DataFrame:
+        return block_buckets(materialize(fingerprint_lines(lines.where("edits > 0"), simhash)), simhash, lengths_fit)
+
+    buckets = tidily(docs.sparkSession, candidates)
+    gathered = buckets.groupBy("id").agg(F.expr("collect_set(bucket) AS buckets"))
+    suspects = materialize(lines.join(gathered.hint("shuffle_hash"), "id"))
+    items = suspects.selectExpr("id", "buckets", "wording", "length(wording) AS length", "edits")
+    members = suspects.selectExpr("explode(buckets) AS bucket", "id", "rank")
+    shared = "array_intersect(a.buckets, b.buckets)"
+    groups = similar_groups(members, items, _similar(f"size({shared})", simhash), meet_in=f"array_min({shared})")
+
+    grouped, place = with_root(suspects, groups.roots), f"struct({', '.join(_PLACE)})"
     firsts = grouped.groupBy("root").agg(F.expr(f"min({place}) AS first"))
     beaten = lookup_null_safe(grouped, firsts, ["root"], "inner").where(f"{place} != first")
-
     marks = union_all([lines.select(*_PLACE), beaten.selectExpr(*_DOCUMENT, "line_no AS beaten")])
     return marks.groupBy(*_DOCUMENT).agg(F.expr("array_except(collect_list(line_no), collect_list(beaten)) AS kept"))
 
 
-def _words(line: str) -> str:
-    return f"regexp_extract_all(lower({line}), {_WORD}, 0)"
-
-
-def _distinct_lines(docs: DataFrame) -> DataFrame:
-    """Each line with words once: its `id`, `wording` and first place, and a `rank` that is low if it is frequent."""
+def _distinct_lines(docs: DataFrame, similarity: float) -> DataFrame:
+    """Each `wording` once: a number as `id`, the `edits` it allows, its first place, and a low `rank` if frequent."""
     lines = docs.selectExpr(*_DOCUMENT, "posexplode(split(text, '\\n')) AS (line_no, line)")
-    totals = ("first(line) AS line", "count(*) AS occurrences", f"min(struct({', '.join(_PLACE)})) AS first")
-    distinct = lines.groupBy(F.expr(f"{digest('line')} AS id")).agg(*exprs(*totals))
-    wording = f"array_join({_words('line')}, ' ') AS wording"
-    return distinct.where(f"line RLIKE {_WORD}").selectExpr("id", wording, "-occurrences AS rank", "first.*")
+    worded = lines.selectExpr(*_PLACE, f"trim(regexp_replace(lower(line), {_GAP}, ' ')) AS wording")
+    totals = ("first(wording) AS wording", "-count(*) AS rank", f"min(struct({', '.join(_PLACE)})) AS first")
+    distinct = worded.groupBy(F.expr(digest("wording"))).agg(*exprs(*totals)).where("wording != ''")
+    edits = f"CAST(floor(length(wording) * (1 - {similarity}BD)) AS int) AS edits"
+    return distinct.selectExpr("monotonically_increasing_id() AS id", "wording", edits, "rank", "first.*")
 
 
-def _similar(similarity: float, simhash: SimHash) -> str:
-    bits = " + ".join(f"bit_count(a.blocks[{block}] ^ b.blocks[{block}])" for block in range(simhash.blocks))
+def _similar(equal_blocks: str, simhash: SimHash) -> str:
     edits = "greatest(a.edits, b.edits)"
-    direct = f"greatest(a.length, b.length) <= {_SHORT_LINE} OR {bits} > {simhash.max_distance}"
+    quick = f"IF({equal_blocks} < {simhash.blocks // 2}, {_QUICK_UNLIKELY_LINE}, {_QUICK_LINE})"
     return (
-        f"CASE WHEN abs(a.length - b.length) > {edits} THEN false"
-        f" WHEN {direct} THEN levenshtein(a.wording, b.wording, {edits}) >= 0"
+        f"CASE WHEN abs(a.length - b.length) > {edits} OR NOT {are_candidates(equal_blocks, simhash)} THEN false"
+        f" WHEN greatest(a.length, b.length) <= {quick} THEN levenshtein(a.wording, b.wording, {edits}) >= 0"
         f" ELSE {within_edits('a.wording', 'b.wording', edits)} END"
     )
