@@ -9,6 +9,7 @@ Lengths are therefore partitioned so that such sets lie in the same or in adjace
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from servery.functions.sql import literal, literals
 from servery.llm.frames import digest, let, materialize, packed, tidily, unpacked
-from servery.llm.grouping import crowded, document_classes, similar_groups, with_root
+from servery.llm.grouping import crowded, document_classes, similar_groups
 
 # Articles, auxiliaries and other very common words of English, German, French and Spanish.
 COMMON_WORDS = (
@@ -31,11 +32,15 @@ _WORD = literal(r"[\p{javaLetterOrDigit}\p{M}]+")
 
 @dataclass(frozen=True)
 class Spots:
-    """A chain takes every `distance`-th content word after an anchor, `chain` of them or up to the text's end."""
+    """A chain takes every `distance`-th content word after an anchor, `chain` of them or up to the text's end.
+
+    Where more than `max_gap` words in a row have no anchor, as in a language that the list lacks, each serves as one.
+    """
 
     anchors: tuple[str, ...] = COMMON_WORDS
     distance: int = 1
     chain: int = 2
+    max_gap: int = 24
 
 
 def signatures(text: str, spots: Spots = Spots()) -> str:
@@ -52,8 +57,11 @@ def signatures(text: str, spots: Spots = Spots()) -> str:
 
     # The nth anchor has nth anchors before it, and all other words before it are content.
     anchored = f"transform(spots, (at, nth) -> {chain('words[at]', 'at - nth')})"
-    unanchored = f"transform(content, (word, at) -> {chain('word', 'at + 1')})"
-    found = f"sort_array(array_distinct(IF(size(spots) > 0, {anchored}, {unanchored})))"
+    gap, longest = "(get(borders, nth + 1) - at - 1)", f"IF(size(spots) > 0, {spots.max_gap}, 0)"
+    bare = f"transform(borders, (at, nth) -> IF({gap} > {longest}, sequence(at + 1 - nth, at + {gap} - nth), array()))"
+    unanchored = f"transform(flatten({bare}), at -> {chain('content[at]', 'at + 1')})"
+    found = f"sort_array(array_distinct(concat({anchored}, {unanchored})))"
+    found = let("borders", "concat(array(-1), spots, array(size(words)))", found)
     found = let("content", "filter(words, (word, at) -> marks[at] < 0)", found)
     found = let("spots", "array_remove(marks, -1)", found)
     found = let("marks", f"transform(words, (word, at) -> IF(word IN ({anchors}), at, -1))", found)
@@ -67,13 +75,13 @@ def fingerprint(signature_set: str) -> str:
 
 def length_partition(length: str, threshold: float) -> str:
     """Partitions grow by a little more than 1 / threshold, so that no rounding can part two similar sets."""
-    return f"CAST(floor(ln(greatest({length}, 1)) / {1e-6 - math.log(threshold)}D) AS int)"
+    return f"CAST(floor(ln(greatest({length}, 1)) / {1e-6 - math.log(threshold)}D) AS int)" if threshold else "0"
 
 
 def pruned_jaccard(a: str, b: str, threshold: float) -> str:
     """The Jaccard similarity of two sets, or 0 without intersecting them if their lengths rule out `threshold`.
 
-    Two empty sets are alike.
+    Two empty sets are alike. With a threshold of 0 all lengths share one partition, and every result is exact.
     """
     apart = f"abs({length_partition(f'size({a})', threshold)} - {length_partition(f'size({b})', threshold)})"
     reachable = f"{apart} <= 1 AND least(size({a}), size({b})) >= {threshold}BD * greatest(size({a}), size({b}))"
@@ -87,8 +95,23 @@ def fingerprint_documents(docs: DataFrame, spots: Spots = Spots()) -> DataFrame:
     return unpacked(signed, signatures="signatures", fingerprint=fingerprint("signatures"))
 
 
+def compare_texts(rows: DataFrame, others: Sequence[str], threshold: float = 0, spots: Spots = Spots()) -> DataFrame:
+    """Compare each row's `text` with the texts in its columns `others`.
+
+    Adds the text's `fingerprint` and `n_signatures`, and for each other column `<name>_fingerprint` and the
+    `pruned_jaccard` likeness `near_<name>`. Null counts as the empty text, and a text of any length counts whole.
+    Every row is compared by itself, repeated ones too, and no rows give no rows.
+    """
+    sets = (f"{signatures(f'row.{name}', spots)} AS of_{name}" for name in ("text", *others))
+    results = {"fingerprint": fingerprint("of_text"), "n_signatures": "size(of_text)"}
+    for name in others:
+        results[f"{name}_fingerprint"] = fingerprint(f"of_{name}")
+        results[f"near_{name}"] = pruned_jaccard("of_text", f"of_{name}", threshold)
+    return unpacked(packed(rows).selectExpr("row", *sets), **results)
+
+
 def similar_documents(docs: DataFrame, threshold: float = 0.8, spots: Spots = Spots()) -> DataFrame:
-    """One row per input row: `doc_id`, the lowest doc_id of its class as `class_id`, and `class_size`.
+    """One row per input row: its `doc_id`, `class_id`, `class_size` and links, as `document_classes` gives them.
 
     Classes are the connected groups of all pairs whose signatures reach `threshold`; none is missed.
     Such a pair shares one of the rarest signatures of each, so only those are indexed, by partition.
@@ -98,18 +121,17 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, spots: Spots = Sp
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    return document_classes(tidily(docs.sparkSession, lambda: _grouped_sets(docs, threshold, spots)))
+    return tidily(docs.sparkSession, lambda: _classes(docs, threshold, spots))
 
 
-def _grouped_sets(docs: DataFrame, threshold: float, spots: Spots) -> DataFrame:
-    """Each row's `doc_id`, the `id` that stands for its set of signatures, and the `root` of that set's group."""
+def _classes(docs: DataFrame, threshold: float, spots: Spots) -> DataFrame:
     signed = fingerprint_documents(docs.select("doc_id", "text"), spots)
     signed = materialize(signed.selectExpr("doc_id", f"{digest('CAST(signatures AS string)')} AS id", "signatures"))
     sets = materialize(signed.select("id", "signatures").dropDuplicates(["id"]))
     buckets = crowded(materialize(_pruned_index(sets, threshold)))
     suspects = materialize(sets.join(buckets, "id", "left_semi"))
     similar = f"{pruned_jaccard('a.signatures', 'b.signatures', threshold)} >= {threshold}D"
-    return with_root(signed.select("doc_id", "id"), similar_groups(buckets, suspects, similar))
+    return document_classes(signed.select("doc_id", "id"), similar_groups(buckets, suspects, similar))
 
 
 def _pruned_index(sets: DataFrame, threshold: float) -> DataFrame:

@@ -2,12 +2,19 @@
 
 import random
 from collections import Counter
-from itertools import product
+from itertools import groupby, product
 
 import pytest
 
-from servery.llm.spot_signatures import Spots, fingerprint_documents, pruned_jaccard, signatures, similar_documents
-from tests.llm.corpus import edited, expected_classes, frame, kept_clashing, plain_words, with_clashing, words
+from servery.llm.spot_signatures import (
+    Spots,
+    compare_texts,
+    fingerprint_documents,
+    pruned_jaccard,
+    signatures,
+    similar_documents,
+)
+from tests.llm.corpus import edited, expected_classes, frame, kept_clashing, plain_words, prose, with_clashing, words
 
 
 def article(rng, count):
@@ -16,7 +23,9 @@ def article(rng, count):
 
 def chains(text, spots=Spots()):
     parts = plain_words(text)
-    anchors = [at for at, word in enumerate(parts) if word in spots.anchors] or range(len(parts))
+    stretches = [list(places) for _, places in groupby(range(len(parts)), lambda at: parts[at] in spots.anchors)]
+    counting = (places for places in stretches if parts[places[0]] in spots.anchors or len(places) > spots.max_gap)
+    anchors = [at for places in counting for at in places] or range(len(parts))
     following = {at: [word for word in parts[at + 1 :] if word not in spots.anchors] for at in anchors}
     return {(parts[at], *following[at][spots.distance - 1 :: spots.distance][: spots.chain]) for at in anchors}
 
@@ -25,7 +34,7 @@ def jaccard(a, b):
     return len(a & b) / len(a | b) if a or b else 1.0
 
 
-@pytest.mark.parametrize(("spots", "threshold"), [(Spots(), 0.01), (Spots(("the",), distance=2, chain=3), 0.7)])
+@pytest.mark.parametrize(("spots", "threshold"), [(Spots(), 0), (Spots(("the",), 2, chain=3, max_gap=4), 0.7)])
 def test_likeness_is_exact_unless_the_lengths_rule_the_threshold_out(spark, spots, threshold):
     rng = random.Random(6)
     base = article(rng, 80)
@@ -47,6 +56,18 @@ def test_a_frame_without_common_words_leaves_the_fingerprint_alone(spark):
     assert [prints.index(one) for one in prints] == [0, 0, 2, 2, 4, 4, 6] and kept_clashing(found)
 
 
+def test_a_shared_footer_does_not_decide_the_fingerprint_and_a_small_likeness_is_exact(spark):
+    rng, footer = random.Random(9), "Subscribe to our newsletter"
+    a, b = (f"{prose(rng, 2000)} {footer}" for _ in range(2))
+    rows = frame(spark, [(a, b), (a, footer), (a, footer), (None, "")], "text string, other string")
+    found = compare_texts(with_clashing(rows), ["other"]).collect()
+    assert len(found) == 4 and kept_clashing(found)
+    for row in found:
+        assert (row.fingerprint == row.other_fingerprint) == (row.text is None)
+        assert row.near_other == jaccard(chains(row.text), chains(row.other)) > 0
+    assert compare_texts(rows.limit(0), ["other"]).collect() == []
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_classes_equal_those_of_all_pairs(spark, threshold):
     rng = random.Random(8)
@@ -56,7 +77,8 @@ def test_classes_equal_those_of_all_pairs(spark, threshold):
     docs += [docs[0], (None, bases[4]), (None, "only this"), (70, None), (71, ""), (72, "...")]
     sets = {text or "": chains(text) for _, text in docs}
     expected = expected_classes(docs, lambda a, b: jaccard(sets[a], sets[b]) >= threshold)
-    assert Counter(similar_documents(with_clashing(frame(spark, docs)), threshold).collect()) == Counter(expected)
+    found = similar_documents(with_clashing(frame(spark, docs)), threshold).collect()
+    assert Counter(row[:3] for row in found) == Counter(expected)
 
 
 def test_no_documents(spark):
