@@ -8,7 +8,8 @@ string. So it is given short strings, and many collections that have nothing to
 2. The others are shuffled by anchor, equal ones only once, under their earliest place. An anchor that still
    has many is replaced by longer ones, until no task gets more than a bounded number for one anchor.
 3. Each task sorts the suffixes of its fragments. Neighbours with a common prefix of a window's length begin
-   with the same window, and the earliest of them is that window's first occurrence in the corpus.
+   with the same window, and the earliest of them is that window's first occurrence in the corpus. A fragment
+   that has its anchor to itself would have no such neighbour, so it is not sorted.
 4. A text loses the bytes under all its shuffled windows that were not named a first occurrence.
 
 Hashes only decide what meets where; bytes decide what is equal.
@@ -19,6 +20,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ from servery.llm.collection_bwt import collection_bwt, suffix_array
 from servery.llm.frames import materialize, packed, tidily, unpacked
 from servery.llm.minimizers import cut_fragments
 from servery.llm.postings import shared_postings
-from servery.llm.words import VALID_TEXT, as_lists, chunks, offsets, spread
+from servery.llm.words import VALID_TEXT, as_lists, chunks, equal_runs, offsets, spread
 from servery.operators.joins import union_all
 from servery.sources.files import TemporaryFolder
 from servery.sources.scratch import shared_folder
@@ -35,7 +37,7 @@ from servery.sources.scratch import shared_folder
 # An anchor with more distinct fragments than this is replaced by longer ones.
 CROWD = 1024
 
-_COLLECTION_BYTES = 2**20
+_COLLECTION_BYTES = 2**19
 _STRETCH_BYTES = 2**19
 
 # A range of windows travels as one number: its start, followed by so many bits for its length.
@@ -79,14 +81,14 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = 100, crowd: int
 
 def _marks(texts: DataFrame, window: int, crowd: int) -> DataFrame:
     """Per `owner`, the ranges of windows that may be repeats (`suspects`) and those among them that are `firsts`."""
-    spark, width = texts.sparkSession, max(window // 24 * 8, 8)
+    spark, width = texts.sparkSession, max(window // 20 * 8, 8)
     (size,) = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()
     shared = shared_postings(texts, partial(_anchor_postings, window, width), 2 * size // (window - width + 2))
     suspects = materialize(shared.groupBy("owner").agg(F.expr("collect_set(value) AS suspects")))
 
     schema = texts.selectExpr(*_DOCUMENT, "0L AS start", "binary(text) AS bytes").schema
     stretches = texts.join(suspects, "owner").mapInArrow(partial(_suspect_stretches, window), schema)
-    fragments = _distinct_fragments(stretches, window, width, crowd)
+    fragments = _distinct_fragments(materialize(stretches), window, width, crowd)
     by_anchor = fragments.repartition("anchor").sortWithinPartitions("anchor", *_DOCUMENT, "start")
     with TemporaryFolder(spark, shared_folder(spark)) as folder:
         folder.create()
@@ -98,13 +100,14 @@ def _marks(texts: DataFrame, window: int, crowd: int) -> DataFrame:
 
 def _distinct_fragments(stretches: DataFrame, window: int, width: int, crowd: int) -> DataFrame:
     """Cut stretches of text into fragments, and keep each one's `bytes` once, with its `anchor` and earliest place."""
-    cut = stretches.mapInArrow(partial(_fragments, window, width), stretches.selectExpr("*", "0L AS anchor").schema)
-    earliest = cut.groupBy("anchor", "bytes").agg(F.expr("min(struct(doc_id, owner, start)) AS place"))
-    fragments = materialize(earliest.select("place.*", "bytes", "anchor"))
+    schema = stretches.selectExpr("*", "0L AS anchor", "false AS recurs").schema
+    cut = stretches.mapInArrow(partial(_fragments, window, width), schema).groupBy("anchor", "bytes")
+    earliest = cut.agg(*exprs("min(struct(doc_id, owner, start)) AS place", "bool_or(recurs) AS recurs"))
+    fragments = materialize(earliest.select("place.*", "bytes", "anchor", "recurs"))
     crowded = materialize(fragments.groupBy("anchor").count().where(f"`count` > {crowd}"))
     if width == window or crowded.isEmpty():
         return fragments
-    to_cut = fragments.join(crowded, "anchor", "left_semi").drop("anchor")
+    to_cut = fragments.join(crowded, "anchor", "left_semi").drop("anchor", "recurs")
     cut_again = _distinct_fragments(to_cut, window, (width + window + 1) // 2, crowd)
     return union_all([fragments.join(crowded, "anchor", "left_anti"), cut_again])
 
@@ -131,26 +134,36 @@ def _fragments(window: int, width: int, batches: Iterable[pa.RecordBatch]) -> It
             stretches = rows["bytes"].to_pylist()
             found = cut_fragments(stretches, window, width)
             pieces = _pieces(stretches, found.text, found.start, found.start + found.windows + window - 1)
-            starts = rows["start"].to_numpy()[found.text] + found.start
-            yield _of_documents(rows, found.text, start=starts, bytes=pieces, anchor=found.anchor.view(np.int64))
+            starts, anchors = rows["start"].to_numpy()[found.text] + found.start, found.anchor.view(np.int64)
+            yield _of_documents(rows, found.text, start=starts, bytes=pieces, anchor=anchors, recurs=found.recurs)
 
 
 def _first_windows(window: int, folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The ranges of windows that occur for the first time, in fragments that are sorted by anchor and place."""
     for rows in _collections(batches):
-        strings = rows["bytes"].to_pylist()
-        borders = offsets([len(string) for string in strings])
-        bwt, lcp = collection_bwt(np.frombuffer(b"".join(strings), np.uint8), borders, folder)
-        suffixes, lcp = suffix_array(bwt, borders)[len(strings) :], lcp[len(strings) :]
-        is_first = np.zeros(borders[-1], bool)
-        is_first[np.minimum.reduceat(suffixes, np.flatnonzero(lcp < window))] = True
-        # These suffixes are shorter than a window.
-        is_first[borders[1:, None] - np.arange(1, window)] = False
-
-        starts, ends = np.flatnonzero(np.diff(is_first, prepend=False)).reshape(-1, 2).T
-        string = np.searchsorted(borders, starts, "right") - 1
-        in_text = rows["start"].to_numpy()[string] + starts - borders[string]
-        yield _of_documents(rows, string, windows=in_text << _LENGTH_BITS | ends - starts)
+        _, sharing = equal_runs(rows["anchor"].to_numpy())
+        may_repeat = np.repeat(sharing > 1, sharing) | np.asarray(rows["recurs"])
+        alone = np.flatnonzero(~may_repeat)
+        whole = rows["start"].to_numpy() << _LENGTH_BITS | pc.binary_length(rows["bytes"]).to_numpy() - window + 1
+        yield _of_documents(rows, alone, windows=whole[alone])
+        if may_repeat.any():
+            yield _first_by_suffixes(window, folder, rows.filter(may_repeat))
+
+
+def _first_by_suffixes(window: int, folder: str, rows: pa.RecordBatch) -> pa.RecordBatch:
+    strings = rows["bytes"].to_pylist()
+    borders = offsets([len(string) for string in strings])
+    bwt, lcp = collection_bwt(np.frombuffer(b"".join(strings), np.uint8), borders, folder)
+    suffixes, lcp = suffix_array(bwt, borders)[len(strings) :], lcp[len(strings) :]
+    is_first = np.zeros(borders[-1], bool)
+    is_first[np.minimum.reduceat(suffixes, np.flatnonzero(lcp < window))] = True
+    # These suffixes are shorter than a window.
+    is_first[borders[1:, None] - np.arange(1, window)] = False
+
+    starts, ends = np.flatnonzero(np.diff(is_first, prepend=False)).reshape(-1, 2).T
+    string = np.searchsorted(borders, starts, "right") - 1
+    in_text = rows["start"].to_numpy()[string] + starts - borders[string]
+    return _of_documents(rows, string, windows=in_text << _LENGTH_BITS | ends - starts)
 
 
 def _collections(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
