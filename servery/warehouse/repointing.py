@@ -4,13 +4,13 @@ A split (`dimension`, `old_id`, `new_id`) says that the facts of one version bel
 that one is valid. Runs that leave the facts alone keep their splits in `owed_splits` for the next that does not.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from servery.functions.calendar import FACT_MINUTE, date_key
+from servery.functions.calendar import FACT_MINUTE, date_key, in_calendar, month_start
 from servery.functions.sql import exprs, literal, literals
 from servery.model.dimensions import Dimension
 from servery.operators.joins import union_all
@@ -18,6 +18,9 @@ from servery.operators.periods import LONG_HISTORY, join_valid_at
 from servery.sources.scratch import stage
 from servery.sources.store import Transaction, months_in
 
+# A first and a last day.
+type Span = tuple[date, date]
+
 
 def new_splits(dimension: Dimension, stored: DataFrame, trail: DataFrame) -> DataFrame:
     """The versions that a merge split off stored ones."""
@@ -37,22 +40,21 @@ def repoint_details(
 ) -> None:
     """Rewrite the sale months in which a key moves, and log each move in `moved_details`.
 
-    Only the facts from the first to the last day of the new versions are searched.
+    Only the days of the new versions are searched, so two corrections years apart open no month between them.
     """
     valid = union_all(
         rows.selectExpr(f"'{dimension.name}' AS dimension", "member_id AS new_id", "from_date", "end_date")
         for dimension, rows in versions.items()
     )
     periods = stage(splits.join(valid, ["dimension", "new_id"]))
-    spans = exprs("date(min(from_date)) AS first", "date(max(end_date)) AS last", "count(*) AS periods")
-    per_version = periods.groupBy("dimension", "old_id").agg(*spans)
-    first_day, last_day, most_periods = per_version.selectExpr("min(first)", "max(last)", "max(periods)").first()
-    if not most_periods:
+    searched_days = _covered_days(periods)
+    if not searched_days:
         return
+    most_periods = periods.groupBy("dimension", "old_id").count().agg(F.max("count")).first()[0]
     long_history = LONG_HISTORY if most_periods > LONG_HISTORY else None
 
-    def matched(first: date, last: date) -> DataFrame:
-        rows = _sold_between(details, first, last).selectExpr("*", f"{FACT_MINUTE} AS sold_at")
+    def matched(days: list[Span]) -> DataFrame:
+        rows = _sold_on(details, days).selectExpr("*", f"{FACT_MINUTE} AS sold_at")
         for dimension in versions:
             key = dimension.foreign_key
             own = periods.where(f"dimension = '{dimension.name}'").drop("dimension")
@@ -65,17 +67,36 @@ def repoint_details(
         f"struct('{d.name}' AS dimension, {d.foreign_key} AS old_member_id, new_{d.foreign_key} AS new_member_id)"
         for d in versions
     )
-    searched = matched(first_day, last_day)
+    searched = matched(searched_days)
     moves = searched.selectExpr("isf_guid", "disf_guid", "sale_month", f"inline(array({candidates}))")
     moves = stage(moves.where("new_member_id IS NOT NULL"))
     if months := months_in(moves, "sale_month"):
         keys = {d.foreign_key: F.coalesce(f"new_{d.foreign_key}", d.foreign_key) for d in versions}
-        in_months = matched(min(months), max(months) + timedelta(days=30)).where(f"sale_month IN ({literals(months)})")
+        rewritten_days = _merged((month, month + timedelta(days=30)) for month in months)
+        in_months = matched(rewritten_days).where(f"sale_month IN ({literals(months)})")
         transaction.replace_months("detailed_item_sales_fact", in_months.withColumns(keys))
         transaction.append("moved_details", moves)
 
 
-def _sold_between(facts: DataFrame, first: date, last: date) -> DataFrame:
+def _covered_days(periods: DataFrame) -> list[Span]:
+    """Spans that cover all periods. Those that start in one month share a span, so the calendar bounds their number."""
+    month = f"IF({in_calendar('from_date')}, {month_start('from_date')}, NULL) AS month"
+    spans = periods.groupBy(F.expr(month)).agg(*exprs("date(min(from_date))", "date(max(end_date))"))
+    return _merged((first, last) for _, first, last in spans.collect())
+
+
+def _merged(spans: Iterable[Span]) -> list[Span]:
+    merged: list[Span] = []
+    for first, last in sorted(spans):
+        if merged and (first - merged[-1][1]).days <= 1:
+            merged[-1] = (merged[-1][0], max(merged[-1][1], last))
+        else:
+            merged.append((first, last))
+    return merged
+
+
+def _sold_on(facts: DataFrame, days: list[Span]) -> DataFrame:
     """The month prunes a store's folders, and the date key the row groups of an export."""
-    months = f"sale_month BETWEEN {literal(first.replace(day=1))} AND {literal(last)}"
-    return facts.where(f"{months} AND dim_date_id BETWEEN {date_key(literal(first))} AND {date_key(literal(last))}")
+    months = (f"sale_month BETWEEN {literal(first.replace(day=1))} AND {literal(last)}" for first, last in days)
+    keys = (f"dim_date_id BETWEEN {date_key(literal(first))} AND {date_key(literal(last))}" for first, last in days)
+    return facts.where(" OR ".join(months)).where(" OR ".join(keys))

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from servery import Store
+from servery.functions.calendar import date_key
 from servery.model.dimensions import EXTRA_ITEMS, MENUS, SELECTIONS
 from servery.operators.periods import IS_OPEN
 from servery.sources.store import FOLDERS_TO_MERGE
@@ -15,6 +16,7 @@ from servery.sources.upkeep import superseded_folders
 from servery.warehouse.change_feed import apply_feed
 from servery.warehouse.install import write_dimension
 from servery.warehouse.loader import load_documents, not_loaded, retry_pending_lines, run_load
+from servery.warehouse.repointing import repoint_details
 from servery.warehouse.sessions import track_sessions
 from tests.support.events import CREATED, LINE, NEW_ITEM, change, order, readings, records
 from tests.support.rows import tuples_of
@@ -40,17 +42,24 @@ def test_a_pending_line_loads_once_after_its_session_is_registered(spark, by_fee
 
 
 @contextmanager
-def only_buckets_of(store, **keys):
-    """Spoil all other buckets of the named tables, so that opening one would fail, and see that they stay in use."""
-    slices = (store.near(name, store.spark.sql(f"SELECT {key!r} AS id")) for name, key in keys.items())
-    others = {part.name: part.other_folders for part in slices}
-    folders = [Path(store.location, name, folder) for name in others for folder in others[name]]
+def unreadable(folders):
+    """Spoil the folders' files for a while, so that opening one would fail."""
     contents = {file: file.read_bytes() for folder in folders for file in folder.glob("*.parquet")}
+    assert contents
     for file in contents:
         file.write_text("spoiled on purpose")
     yield
     for file, content in contents.items():
         file.write_bytes(content)
+
+
+@contextmanager
+def only_buckets_of(store, **keys):
+    """Spoil all other buckets of the named tables, and see that they stay in use."""
+    slices = (store.near(name, store.spark.sql(f"SELECT {key!r} AS id")) for name, key in keys.items())
+    others = {part.name: part.other_folders for part in slices}
+    with unreadable(Path(store.location, name, folder) for name in others for folder in others[name]):
+        yield
     assert all(len(kept) > 3 and set(kept) <= set(store.files(name).folders) for name, kept in others.items())
 
 
@@ -126,6 +135,22 @@ def test_a_correction_after_all_sales_opens_no_fact_file(smallest, tmp_path):
     assert tuples_of(store["change_outcomes"], "outcome") == [("applied",)]
 
 
+def test_corrections_far_apart_open_no_month_between_them(spark, tmp_path):
+    store, table = Store(spark, str(tmp_path)), "detailed_item_sales_fact"
+    months = spark.range(1, 7).selectExpr("make_date(2024, id, 1) AS sale_month", "1 AS dim_selections_id")
+    mid_month = months.selectExpr("*", f"{date_key('sale_month')} + 14 AS dim_date_id", "1 AS dim_time_id")
+    with store.transaction() as transaction:
+        transaction.append(table, mid_month)
+    versions = spark.sql("""
+        SELECT col1 AS member_id, col2::timestamp_ntz AS from_date, col3::timestamp_ntz AS end_date
+        FROM VALUES (2L, '1999-01-01', '2024-01-20'), (3L, '2024-05-10', '2024-06-10')""")
+    splits = versions.selectExpr(f"'{SELECTIONS.name}' AS dimension", "1L AS old_id", "member_id AS new_id")
+
+    with unreadable(tmp_path.glob(f"{table}/*/sale_month=2024-0[234]-01")), store.transaction() as transaction:
+        repoint_details(transaction, store[table], splits, {SELECTIONS: versions})
+    assert tuples_of(store[table], "month(sale_month)", "dim_selections_id") == list(enumerate([2, 1, 1, 1, 3, 1], 1))
+
+
 def test_folders_stay_few_and_a_batch_is_checked_against_its_own_months_only(spark):
     def facts(*rows):
         return spark.sql(f"SELECT * FROM VALUES {', '.join(rows)} AS facts(isf_guid, sale_month)")
