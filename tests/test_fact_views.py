@@ -1,7 +1,7 @@
 """The three fact views on a tiny made-up warehouse, with results worked out by hand."""
 
 import re
-from datetime import date, datetime
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
@@ -11,17 +11,13 @@ from servery import Export
 from servery.plans.sales_reports import monthly_menu_revenue
 from servery.sources.export import DATASETS
 from servery.warehouse import fact_views
-from tests.support.feed_model import OPEN
 from tests.support.rows import tuples_of
+from tests.support.worked import NEW_YEAR, details, keys, version
 
-NEW_YEAR, NOON, APRIL = datetime(2024, 1, 1), datetime(2024, 3, 1, 12), datetime(2024, 4, 1)
+NOON, APRIL = datetime(2024, 3, 1, 12), datetime(2024, 4, 1)
 BEFORE_NOON = datetime(2024, 3, 1, 11, 59)
 
 
-def version(dimension, member_id, from_date=NEW_YEAR, end_date=OPEN, **values):
-    return {"dimension": dimension, "member_id": member_id, "from_date": from_date, "end_date": end_date} | values
-
-
 def menu(member_id, natural_id, menu_type, name, *period):
     ids = {"original_menu_id": natural_id, "original_mt_id": menu_type}
     return version("PROD_MENUS", member_id, *period, menu_name=name, **ids)
@@ -31,15 +27,9 @@ def item(member_id, own_menu, name, *period):
     return version("PROD_ITEMS", member_id, *period, name=name, prod_cat_id=1, prod_menus_id=own_menu)
 
 
-def keys(time, session=1):
-    day, minute = (time.date() - date(2009, 12, 31)).days, 60 * time.hour + time.minute + 1
-    return dict(dim_date_id=day, dim_time_id=minute, dim_sessions_id=session, dim_employees_id=1, dim_customers_id=-404)
-
-
 def line(guid, item_id, time, session=1, selection=None):
-    detail = {"disf_guid": "d", "prod_custom_items_id": -1, "dim_selections_id": selection, "dim_extra_items_id": -1}
     sold = {"isf_guid": guid, "prod_items_id": item_id, "quantity_sold": 3, "price": Decimal("2.50")}
-    return sold | keys(time, session) | {"details": [detail] if selection else None}
+    return sold | keys(time, session) | {"details": details(selection)}
 
 
 ROWS = {
