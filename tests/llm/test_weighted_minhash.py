@@ -4,14 +4,37 @@ import math
 import random
 from collections import Counter
 
+import duckdb
 import numpy as np
 import pytest
 
+from servery.llm.queries import near_duplicates
 from servery.llm.shared_shingles import shared_shingles
 from servery.llm.weighted_minhash import consistent_samples, drop_near_duplicates, near_duplicate_classes
 from servery.llm.words import salted
 from tests.llm.corpus import edited, expected_classes, frame, kept_clashing, plain_words, prose, with_clashing
 
+# All pairs of distinct texts, each under its lowest id, whose weighted Jaccard similarity is at least 0.8.
+SIMILAR_PAIRS = r"""
+WITH texts AS (
+    SELECT min(doc_id) AS id, regexp_extract_all(lower(text), '[\pL\pN]+') AS words FROM documents GROUP BY text
+), shingles AS (
+    SELECT id,
+           hash(concat_ws(' ', w, lead(w) OVER t, lead(w, 2) OVER t, lead(w, 3) OVER t, lead(w, 4) OVER t)) AS shingle
+    FROM (SELECT id, unnest(words) AS w, unnest(range(len(words))) AS place FROM texts)
+    WINDOW t AS (PARTITION BY id ORDER BY place) QUALIFY place = 0 OR lead(w, 4) OVER t IS NOT NULL
+), counts AS (
+    SELECT id, shingle, count(*) AS repeats, count(*) OVER (PARTITION BY shingle) AS holders FROM shingles GROUP BY 1, 2
+), weights AS MATERIALIZED (
+    SELECT id, shingle, repeats * round(1024 * (1 + ln((1 + n) / (1 + holders)))) AS weight,
+           sum(weight) OVER (PARTITION BY id) AS total
+    FROM counts, (SELECT count(*) AS n FROM texts)
+    QUALIFY holders > 1 AND 5 * sum(if(holders > 1, weight, 0)) OVER (PARTITION BY id) >= 4 * total
+)
+SELECT a.id, b.id FROM weights a JOIN weights b ON a.shingle = b.shingle AND a.id < b.id
+GROUP BY a.id, b.id, a.total, b.total HAVING 9 * sum(least(a.weight, b.weight)) >= 4 * (a.total + b.total)
+"""
+
 
 def shingles(text):
     words = plain_words(text)
@@ -77,6 +100,17 @@ def test_classes_equal_those_of_all_pairs(wary_spark, docs):
     assert all(row.verified_links < row.class_size for row in found)
 
 
+def test_recall_on_a_whole_corpus(spark, data_dir, record_property):
+    folder = f"{data_dir}/sf0.1"
+    with duckdb.connect() as database:
+        database.read_parquet(f"{folder}/documents.parquet").create_view("documents")
+        pairs = database.sql(SIMILAR_PAIRS).fetchall()
+    classes = dict(near_duplicates(spark, folder).select("doc_id", "class_id").collect())
+    joined = sum(classes[a] == classes[b] for a, b in pairs)
+    record_property("joined", f"{joined} of {len(pairs)}")
+    assert joined >= 0.99 * len(pairs) > 0
+
+
 def test_one_row_of_each_class_stays(spark, docs):
     kept = drop_near_duplicates(with_clashing(frame(spark, docs))).collect()
     classes = Counter((class_id, size) for _, class_id, size in brute_force(docs))
