@@ -5,8 +5,9 @@ feature votes with a weight on bits of the fingerprint, and a bit is the sign of
 differ in fewer bits than they have blocks are equal in some block, so a join on the blocks finds them all.
 
 With equal weights on all bits, an edit in a twentieth of a line would flip bits in every block. So the projection
-is sparse and heavy-tailed: a shingle votes in one block, with a weight that is a negative power of its hash.
-A block then follows its one or two heaviest shingles, and the bits that an edit flips gather in few blocks.
+is sparse and heavy-tailed: a shingle's hash gives it one of three seats in one block, and a weight that is a negative
+power of that hash. The heaviest shingle of each seat votes. A block then mostly follows a single shingle, and the
+bits that an edit flips gather in few blocks.
 """
 
 from dataclasses import dataclass
@@ -20,10 +21,13 @@ from servery.llm.frames import materialize
 # Up to this many characters, one equal block makes two lines candidates.
 SHORT_LINE = 64
 
-# A block has about so many voters. The lighter shingles of a long line could hardly tip a vote, and are left
-# out of it, while those of a short line vote several times over, in different blocks.
+# About so many shingles stand for a block's seats. The lighter ones of a long line could hardly tip a vote, and
+# are left out of it, while those of a short line stand several times over, in different blocks.
 _VOTERS_PER_BLOCK = 4
 
+# A ballot holds the shingle's turn above so many bits of its hash.
+_BALLOT_BITS = 48
+
 _LINES_PER_TASK = 16_384
 
 # A larger bucket is not thinned out in a single task, but left to the tiles of the grouping.
@@ -48,8 +52,9 @@ class SimHash:
 
 
 def shingle_votes(lines: DataFrame, simhash: SimHash) -> DataFrame:
-    """(`id`, `length`, `width`, `block`, `bits`, `weight`) of the votes for lines (`id`, `wording`, `edits`).
+    """(`id`, `length`, `width`, `block`, `seat`, `ballot`) of the shingles of lines (`id`, `wording`, `edits`).
 
+    A ballot votes for the bits of its hash, with the weight (`ballot` + 1) ** -4.
     A line that could lose enough characters by its `edits` to have narrower shingles votes with both widths.
     """
     widths = f"explode(array_distinct(array({simhash.width('length')}, {simhash.width('length - edits')}))) AS width"
@@ -67,14 +72,14 @@ def shingle_votes(lines: DataFrame, simhash: SimHash) -> DataFrame:
     shingles = turns.selectExpr("*", "explode(sequence(0, length)) AS at").selectExpr(
         "*", "xxhash64(turn, substring(circle, 2 * at + 1, 2 * width)) AS draw"
     )
-    lightness = f"(turn + (shiftrightunsigned(draw, 32) + 1) * {2.0**-32}D)"
-    return shingles.where(f"{lightness} <= turns").selectExpr(
+    ballot = f"shiftleft(bigint(turn), {_BALLOT_BITS}) | shiftrightunsigned(draw, {64 - _BALLOT_BITS})"
+    return shingles.where(f"({ballot}) < turns * {2**_BALLOT_BITS}").selectExpr(
         "id",
         "length",
         "width",
         f"int(pmod(draw, {simhash.blocks})) AS block",
-        "xxhash64(draw) AS bits",
-        f"power({lightness}, -4) AS weight",
+        f"pmod(draw DIV {simhash.blocks}, 3) AS seat",
+        f"{ballot} AS ballot",
     )
 
 
@@ -83,10 +88,10 @@ def fingerprint_lines(lines: DataFrame, simhash: SimHash) -> DataFrame:
     tasks = max(lines.count() // _LINES_PER_TASK, int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     # Once the lines are dealt out by id, their votes are counted where they are cast.
     votes = shingle_votes(lines.select("id", "wording", "edits").repartition(tasks, "id"), simhash)
-    bits, line = range(simhash.block_bits), ["id", "length", "width"]
-    sums = exprs("sum(weight) AS total", *(f"sum(weight * (bits & {2**bit}L)) AS ayes_{bit}" for bit in bits))
-    signs = " | ".join(f"IF(ayes_{bit} > total * {2.0 ** (bit - 1)}D, {2**bit}L, 0L)" for bit in bits)
-    decided = votes.groupBy(*line, "block").agg(*sums).selectExpr(*line, "block", f"{signs} AS bits")
+    line = ["id", "length", "width"]
+    seated = exprs(*(f"min(IF(seat = {seat}, ballot, NULL)) AS {name}" for seat, name in enumerate("abc")))
+    bits = f"{_weighted_majority('a', 'b', 'c')} & {2**simhash.block_bits - 1}L AS bits"
+    decided = votes.groupBy(*line, "block").agg(*seated).selectExpr(*line, "block", bits)
     blocks = ", ".join(f"max(IF(block = {block}, bits, NULL))" for block in range(simhash.blocks))
     return decided.groupBy(*line).agg(F.expr(f"array({blocks}) AS blocks"))
 
@@ -120,3 +125,11 @@ def block_buckets(prints: DataFrame, simhash: SimHash, lengths_fit: str) -> Data
 def are_candidates(equal_blocks: str, simhash: SimHash) -> str:
     """Whether lines `a` and `b`, which have so many equal blocks and at least one, have enough."""
     return f"(greatest(a.length, b.length) <= {SHORT_LINE} OR {equal_blocks} >= {simhash.equal_blocks})"
+
+
+def _weighted_majority(*ballots: str) -> str:
+    """The signs of three ballots' votes on all bits at once: unless one outweighs the others, any two decide."""
+    weights = " + ".join(f"coalesce(power({ballot} + 1, -4), 0)" for ballot in ballots)
+    heaviest = f"least({', '.join(ballots)})"
+    a, b, c = (f"xxhash64({ballot})" for ballot in ballots)
+    return f"IF(2 * power({heaviest} + 1, -4) > {weights}, xxhash64({heaviest}), {a} & {b} | {c} & ({a} | {b}))"
