@@ -10,12 +10,14 @@ _LOOKAHEAD_WORDS = 16
 _ANCHOR_WORDS = 3
 # A longer stretch between two anchors is priced as if all of it were replaced.
 _SHORT_GAP = 256
+# Beyond four pieces of so many characters, the distance is bounded from both sides before it is computed.
+_PIECE = 1024
 
 
 def within_edits(a: str, b: str, edits: str) -> str:
     """Whether the edit distance is at most `edits`. Ever better alignments are tried before it is computed."""
     tries = " OR ".join(f"{cost} <= {edits}" for cost in (_cost_in_place(), _greedy_cost(), _anchored_cost()))
-    return _on_words(a, b, f"{tries} OR {_middle_distance(edits)} >= 0")
+    return _on_words(a, b, f"{tries} OR {_middles_within(edits)}")
 
 
 def edits_at_most(a: str, b: str) -> str:
@@ -82,8 +84,8 @@ def _anchors() -> str:
     return let("marks", f"sort_array(concat({', '.join(marks)}))", f"sort_array(filter({pairs}, p -> p IS NOT NULL))")
 
 
-def _middle_distance(edits: str) -> str:
-    """The edit distance, or -1 beyond `edits`. Words with which both wordings begin or end do not affect it."""
+def _middles_within(edits: str) -> str:
+    """Whether the edit distance is at most `edits`. Words with which both wordings begin or end do not affect it."""
 
     def shared(xs: str, ys: str) -> str:
         return f"CAST(array_position(array_append(zip_with({xs}, {ys}, (x, y) -> x <=> y), false), false) - 1 AS int)"
@@ -93,4 +95,26 @@ def _middle_distance(edits: str) -> str:
         f"array_join(array_append(slice({words}, head + 1, size({words}) - head - tail), ''), ' ')"
         for words in ("xs", "ys")
     )
-    return let("head", shared("xs", "ys"), let("tail", tail, f"levenshtein({', '.join(middles)}, {edits})"))
+    a, b = "middles[0]", "middles[1]"
+    computed = f"levenshtein({a}, {b}, {edits}) >= 0"
+    bounded = f"{_unmatched_characters(a, b)} <= {edits} AND ({_cost_in_pieces(a, b)} <= {edits} OR {computed})"
+    decided = f"IF(least(length({a}), length({b})) <= {4 * _PIECE}, {computed}, {bounded})"
+    return let("head", shared("xs", "ys"), let("tail", tail, let("middles", f"array({', '.join(middles)})", decided)))
+
+
+def _unmatched_characters(a: str, b: str) -> str:
+    """A lower bound on the distance: the characters of the longer text that the other has too few of."""
+    counts = ", ".join(f"length({text}) - length(replace({text}, letter))" for text in (a, b))
+    matched = f"aggregate(array_distinct(split({a}, '')), 0, (total, letter) -> total + least({counts}))"
+    return f"greatest(length({a}), length({b})) - {matched}"
+
+
+def _cost_in_pieces(a: str, b: str) -> str:
+    """An upper bound that needs no anchors: the cost of cutting both texts into equally many pieces."""
+
+    def piece(text: str) -> str:
+        start, end = (f"int({n} * length({text}) DIV pieces)" for n in ("(n - 1)", "n"))
+        return f"substring({text}, {start} + 1, {end} - {start})"
+
+    cost = f"aggregate(sequence(1L, pieces), 0, (total, n) -> total + levenshtein({piece(a)}, {piece(b)}))"
+    return let("pieces", f"length({a}) DIV {_PIECE} + 1", cost)

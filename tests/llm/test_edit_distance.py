@@ -3,7 +3,7 @@
 import random
 
 from servery.llm.edit_distance import edits_at_most, within_edits
-from tests.llm.corpus import edit_distance, edited, frame, prose
+from tests.llm.corpus import edit_distance, edited, frame, prose, words
 
 CASE = "a string, b string, edits int, expected boolean"
 
@@ -46,3 +46,29 @@ def test_wordings_of_a_million_characters_need_no_quadratic_work(spark):
         (f"{first} kitten {second}", f"{first} sitting {second}", 2, False),
     ]
     assert len(misjudged(spark, cases)) == 0
+
+
+def stutter(rng, vocabulary, repeats):
+    return " ".join(word for word in vocabulary for _ in range(rng.randint(repeats, repeats * 11 // 10)))
+
+
+def test_the_bounds_for_long_wordings_never_change_the_answer(spark):
+    rng = random.Random(17)
+    line, few = prose(rng, 550, "bb"), words(rng, 6, "bb")
+    # Made up for the test: a typo in every word, and words that stutter.
+    pairs = [(line, line.replace(" ", "q ") + "q")]
+    pairs += [(stutter(rng, few, 110), stutter(rng, ["x", *few[:kept], *words(rng, 6 - kept)], 110)) for kept in (0, 5)]
+    measured = frame(spark, pairs, "a string, b string").selectExpr("a", "b", "levenshtein(a, b)").collect()
+    cases = [(a, b, distance + slack, slack >= 0) for a, b, distance in measured for slack in (-1, 0, distance)]
+    assert len(misjudged(spark, cases)) == 0
+
+
+def test_long_wordings_without_anchors_need_no_quadratic_work(spark):
+    rng = random.Random(18)
+    line = prose(rng, 25_000)
+    # Made up for the test: a typo in every word, and words that stutter.
+    cases = [
+        (line, line.replace(" ", "q "), len(line) // 5, True),
+        (stutter(rng, ["kati", "mora"], 20_000), stutter(rng, ["tika", "nesu"], 20_000), 40_000, False),
+    ]
+    assert len(misjudged(spark, cases)) == 0
