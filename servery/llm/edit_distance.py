@@ -1,120 +1,136 @@
-"""Decide exactly, in SQL expressions, whether two wordings are within an edit distance.
+"""Decide exactly whether pairs of texts are within an edit distance, by bit-parallel columns (Myers, 1999).
 
-A wording is words joined by single blanks. The edit distance takes time by the square of their length,
-but any alignment gives an upper bound, and for near copies a cheap one is nearly always good enough.
+Pairs of about the same length advance together in NumPy, and only within the band that their limit allows.
+Long texts go one by one, and are bounded from both sides first, as their distance takes quadratic time.
 """
 
-from servery.llm.frames import let
-
-_LOOKAHEAD_WORDS = 16
-_ANCHOR_WORDS = 3
-# A longer stretch between two anchors is priced as if all of it were replaced.
-_SHORT_GAP = 256
-# Beyond four pieces of so many characters, the distance is bounded from both sides before it is computed.
-_PIECE = 1024
-
-
-def within_edits(a: str, b: str, edits: str) -> str:
-    """Whether the edit distance is at most `edits`. Ever better alignments are tried before it is computed."""
-    tries = " OR ".join(f"{cost} <= {edits}" for cost in (_cost_in_place(), _greedy_cost(), _anchored_cost()))
-    return _on_words(a, b, f"{tries} OR {_middles_within(edits)}")
-
-
-def edits_at_most(a: str, b: str) -> str:
-    """An upper bound on the edit distance of two wordings: the cost of aligning their words greedily.
-
-    Where the words differ, one is dropped if the other wording's next two turn up soon after it.
+from collections import Counter
+from os.path import commonprefix
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Longer texts are cut into pieces of at most so many characters, where possible at an anchor that both hold once.
+_PIECE = 4096
+_ANCHOR = 24
+_ANCHORS_TRIED = 8
+
+# Fewer pairs are quicker one by one, and more characters or masks at a time would not stay in the cache.
+_FEWEST_PAIRS = 16
+_MOST_CHARACTERS = 2**20
+_MOST_MASKS = 2**22
+
+
+def within_edits(a: str, b: str, edits: str) -> Column:
+    """Whether the edit distance of two text expressions is at most `edits`. None of the three may be null."""
+    # Spark neither repeats such a call nor moves it before a cheaper condition.
+    return F.arrow_udf(pairs_within, "boolean").asNondeterministic()(F.expr(a), F.expr(b), F.expr(edits))
+
+
+def pairs_within(a: pa.Array, b: pa.Array, edits: pa.Array) -> pa.Array:
+    """`within_edits` for one batch."""
+    distinct = pa.concat_arrays([a, b]).dictionary_encode()
+    texts = np.array(distinct.dictionary.to_pylist(), object)
+    lengths, pairs = np.fromiter(map(len, texts), np.int64), distinct.indices.to_numpy().reshape(2, -1).T
+    pairs = np.take_along_axis(pairs, np.argsort(lengths[pairs], axis=1), axis=1)
+    shorter, longer = lengths[pairs].T
+    limits = np.minimum(edits.to_numpy(), longer)
+    within = longer - shorter <= limits
+    waiting = np.flatnonzero(within)[np.argsort(longer[within])]
+    while len(waiting):
+        least = longer[waiting[0]] + 64
+        alike = np.searchsorted(longer[waiting[: _MOST_CHARACTERS // least + 1]], least * 3 // 2)
+        group, waiting = waiting[:alike], waiting[alike:]
+        if len(group) < _FEWEST_PAIRS or least > _PIECE:
+            within[group] = [_pair_within(*texts[pairs[pair]], limits[pair]) for pair in group]
+        else:
+            within[group] = _banded_distances(texts, pairs[group], limits[group]) <= limits[group]
+    return pa.array(within)
+
+
+def edits_at_most(a: str, b: str, piece: int = _PIECE) -> int:
+    """An upper bound on the edit distance in about linear time. It is exact if a text fits into one `piece`."""
+    head = len(commonprefix([a, b]))
+    tail = len(commonprefix([a[head:][::-1], b[head:][::-1]]))
+    a, b = sorted((text[head : len(text) - tail] for text in (a, b)), key=len)
+    if len(a) <= piece:
+        return _distance(a, b)
+    anchors = ((at, a[at : at + _ANCHOR]) for at in range(len(a) // 2, len(a), _ANCHOR)[:_ANCHORS_TRIED])
+    cuts = ((at, b.find(anchor)) for at, anchor in anchors if a.count(anchor) == 1 == b.count(anchor))
+    i, j = next(cuts, (len(a) // 2, len(b) // 2))
+    return edits_at_most(a[:i], b[:j], piece) + edits_at_most(a[i:], b[j:], piece)
+
+
+def _pair_within(shorter: str, longer: str, edits: int) -> bool:
+    if (Counter(longer) - Counter(shorter)).total() > edits:
+        return False
+    if len(shorter) > _PIECE and edits_at_most(shorter, longer) <= edits:
+        return True
+    return edits_at_most(shorter, longer, len(shorter)) <= edits
+
+
+def _distance(shorter: str, longer: str) -> int:
+    """The edit distance, with a whole column of its table in one Python integer."""
+    codes, every_row = np.frombuffer(longer.encode("utf-32-le"), "<u4"), 2 ** len(longer) - 1
+    bits = {letter: np.packbits(codes == ord(letter), bitorder="little") for letter in set(shorter)}
+    masks = {letter: int.from_bytes(rows.tobytes(), "little") for letter, rows in bits.items()}
+    rises, falls = every_row, 0
+    for letter in shorter:
+        rises, falls, _, _ = _next_column(masks[letter], rises, falls, 1, 0)
+        rises &= every_row
+    return len(shorter) + rises.bit_count() - falls.bit_count()
+
+
+def _banded_distances(texts: np.ndarray, pairs: np.ndarray, edits: np.ndarray) -> np.ndarray:
+    """The distances of pairs (shorter, longer) of `texts`. One that exceeds its `edits` may come out higher still.
+
+    Both texts get the same padding, until the shorter fills strips of 64 rows. Each strip is one column behind the
+    strip above, whose carry it needs, so that all strips of the band and all pairs take a step at once.
     """
-    return _on_words(a, b, _greedy_cost())
-
-
-def _on_words(a: str, b: str, body: str) -> str:
-    return let("xs", f"split({a}, ' ')", let("ys", f"split({b}, ' ')", body))
-
-
-def _cost_in_place() -> str:
-    """The cost of replacing each word by the one at the same position."""
-    costs = "zip_with(xs, ys, (x, y) -> IF(x <=> y, 0, greatest(length(x), length(y)) + 1))"
-    return f"aggregate(array_remove({costs}, 0), 0, (total, cost) -> total + cost)"
-
-
-def _greedy_cost() -> str:
-    def comes_soon(words: str, at: str, others: str, other_at: str) -> str:
-        same = " AND ".join(f"get({words}, {at} + ahead + {n}) = get({others}, {other_at} + {n})" for n in (0, 1))
-        return f"exists(sequence(1, {_LOOKAHEAD_WORDS}), ahead -> {same})"
-
-    def advance(in_a: int, in_b: int, cost: str) -> str:
-        return f"struct(at.i + {in_a} AS i, at.j + {in_b} AS j, at.cost + {cost} AS cost)"
-
-    x, y = "coalesce(concat(get(xs, at.i), ' '), '')", "coalesce(concat(get(ys, at.j), ' '), '')"
-    step = (
-        "CASE WHEN at.i >= size(xs) AND at.j >= size(ys) THEN at"
-        f" WHEN get(xs, at.i) = get(ys, at.j) THEN {advance(1, 1, '0')}"
-        f" WHEN {comes_soon('xs', 'at.i', 'ys', 'at.j')} THEN {advance(1, 0, f'length({x})')}"
-        f" WHEN {comes_soon('ys', 'at.j', 'xs', 'at.i')} THEN {advance(0, 1, f'length({y})')}"
-        f" ELSE {advance(1, 1, f'greatest(length({x}), length({y}))')} END"
-    )
-    return f"aggregate(sequence(1, size(xs) + size(ys)), struct(0 AS i, 0 AS j, 0 AS cost), (at, turn) -> {step}).cost"
-
-
-def _anchored_cost() -> str:
-    """The cost of cutting both wordings at their anchors, which finds its way past passages of any length."""
-    gaps = (
-        f"array_join(array_append(slice({words}, at.{n} + 1, cut.{n} - at.{n}), ''), ' ')"
-        for words, n in (("xs", "i"), ("ys", "j"))
-    )
-    longer = "greatest(length(gaps[0]), length(gaps[1]))"
-    price = f"IF(gaps[0] = gaps[1], 0, IF({longer} > {_SHORT_GAP}, {longer}, levenshtein(gaps[0], gaps[1])))"
-    cost = let("gaps", f"array({', '.join(gaps)})", price)
-    step = f"IF(cut.j < at.j, at, struct(cut.i AS i, cut.j AS j, at.cost + {cost} AS cost))"
-    cuts = f"array_append({_anchors()}, struct(size(xs) AS i, size(ys) AS j))"
-    return f"aggregate({cuts}, struct(0 AS i, 0 AS j, 0 AS cost), (at, cut) -> {step}).cost"
-
-
-def _anchors() -> str:
-    """The positions (`i`, `j`) of the runs of words that occur once in either wording, in the first one's order."""
-    marks = (
-        f"transform({words}, (word, n) -> struct(xxhash64(slice({words}, n + 1, {_ANCHOR_WORDS})) AS run,"
-        f" {side} AS side, n AS n))"
-        for side, words in enumerate(("xs", "ys"))
-    )
-    paired = "get(marks, k + 1).run = mark.run AND get(marks, k + 1).side > mark.side"
-    alone = "NOT (get(marks, k - 1).run <=> mark.run OR get(marks, k + 2).run <=> mark.run)"
-    pairs = f"transform(marks, (mark, k) -> IF({paired} AND {alone}, struct(mark.n AS i, marks[k + 1].n AS j), NULL))"
-    return let("marks", f"sort_array(concat({', '.join(marks)}))", f"sort_array(filter({pairs}, p -> p IS NOT NULL))")
-
-
-def _middles_within(edits: str) -> str:
-    """Whether the edit distance is at most `edits`. Words with which both wordings begin or end do not affect it."""
-
-    def shared(xs: str, ys: str) -> str:
-        return f"CAST(array_position(array_append(zip_with({xs}, {ys}, (x, y) -> x <=> y), false), false) - 1 AS int)"
-
-    tail = f"least({shared('reverse(xs)', 'reverse(ys)')}, size(xs) - head, size(ys) - head)"
-    middles = (
-        f"array_join(array_append(slice({words}, head + 1, size({words}) - head - tail), ''), ' ')"
-        for words in ("xs", "ys")
-    )
-    a, b = "middles[0]", "middles[1]"
-    computed = f"levenshtein({a}, {b}, {edits}) >= 0"
-    bounded = f"{_unmatched_characters(a, b)} <= {edits} AND ({_cost_in_pieces(a, b)} <= {edits} OR {computed})"
-    decided = f"IF(least(length({a}), length({b})) <= {4 * _PIECE}, {computed}, {bounded})"
-    return let("head", shared("xs", "ys"), let("tail", tail, let("middles", f"array({', '.join(middles)})", decided)))
-
-
-def _unmatched_characters(a: str, b: str) -> str:
-    """A lower bound on the distance: the characters of the longer text that the other has too few of."""
-    counts = ", ".join(f"length({text}) - length(replace({text}, letter))" for text in (a, b))
-    matched = f"aggregate(array_distinct(split({a}, '')), 0, (total, letter) -> total + least({counts}))"
-    return f"greatest(length({a}), length({b})) - {matched}"
-
-
-def _cost_in_pieces(a: str, b: str) -> str:
-    """An upper bound that needs no anchors: the cost of cutting both texts into equally many pieces."""
-
-    def piece(text: str) -> str:
-        start, end = (f"int({n} * length({text}) DIV pieces)" for n in ("(n - 1)", "n"))
-        return f"substring({text}, {start} + 1, {end} - {start})"
-
-    cost = f"aggregate(sequence(1L, pieces), 0, (total, n) -> total + levenshtein({piece(a)}, {piece(b)}))"
-    return let("pieces", f"length({a}) DIV {_PIECE} + 1", cost)
+    used, index = np.unique(pairs, return_inverse=True)
+    (shorter, longer), lengths = index.reshape(-1, 2).T, np.fromiter(map(len, texts[used]), np.int64)
+    surplus, strips = lengths[longer] - lengths[shorter], int(lengths[shorter].max()) // 64 + 1
+    below, above = int((edits - surplus).max()) // 2, int((edits + surplus).max()) // 2 + 1
+    codes = texts[used].astype(f"U{64 * strips + above}").view(np.uint32).reshape(len(used), -1)
+    ranks = np.cumsum(np.bincount(codes.ravel()) > 0)
+    letters, alphabet = (ranks - 1).take(codes), ranks[-1]
+    if len(used) * strips * alphabet > _MOST_MASKS and len(pairs) > 1:
+        halves = zip(np.array_split(pairs, 2), np.array_split(edits, 2))
+        return np.concatenate([_banded_distances(texts, *half) for half in halves])
+
+    origins = np.arange(len(used) * strips).reshape(-1, strips) * alphabet
+    masks, row_bits = np.zeros(origins.size * alphabet, np.uint64), 1 << np.arange(64, dtype=np.uint64)
+    np.add.at(masks, (origins.repeat(64, axis=1) + letters[:, : 64 * strips]).ravel(), np.tile(row_bits, origins.size))
+    origins, columns = origins[shorter].T.copy(), letters[longer].T.copy()
+
+    falls, losses = np.zeros((2, strips + 1, len(pairs)), np.uint64)
+    rises, gains = ~falls, losses + 1
+    last_steps = 65 * strips - 2 + surplus
+    steps = np.arange(last_steps.max() + 2)
+    tops = np.maximum((steps + 1 - above) // 65, 0).tolist()
+    ends = (np.minimum(steps, (steps + below) // 65).clip(max=strips - 1) + 1).tolist()
+    # How the distance changes along the band's lower edge. It grows by 64 where that drops to the next strip.
+    changes = np.full((len(steps), len(pairs)), 64, np.int8)
+    for step, (top, end, next_end) in enumerate(zip(tops, ends, ends[1:])):
+        band = slice(top, end)
+        gains[top], losses[top] = 1, 0
+        equal = masks.take(origins[band] + columns[step + 1 - end : step + 1 - top][::-1])
+        rises[band], falls[band], gained, lost = _next_column(equal, rises[band], falls[band], gains[band], losses[band])
+        np.right_shift(gained, 63, out=gains[top + 1 : end + 1])
+        np.right_shift(lost, 63, out=losses[top + 1 : end + 1])
+        if next_end == end:
+            changes[step] = (gains[end] - losses[end]).view(np.int64)
+    return changes.sum(axis=0, dtype=np.int32, initial=64, where=steps[:, None] <= last_steps)
+
+
+def _next_column[Bits: (int, np.ndarray)](
+    equal: Bits, rises: Bits, falls: Bits, gain_above: Bits, loss_above: Bits
+) -> tuple[Bits, Bits, Bits, Bits]:
+    """The rows at which the next column rises and falls from the row above, and gains and loses on this column."""
+    vertical, matched = equal | falls, equal | loss_above
+    horizontal = (((matched & rises) + rises) ^ rises) | matched
+    gained, lost = falls | ~(horizontal | rises), rises & horizontal
+    gained_above, lost_above = gained << 1 | gain_above, lost << 1 | loss_above
+    return lost_above | ~(vertical | gained_above), gained_above & vertical, gained, lost

@@ -7,7 +7,7 @@ already are never compared. So a bucket of a million near copies costs a million
 import math
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from servery.functions.sql import exprs
@@ -38,13 +38,19 @@ def crowded(buckets: DataFrame) -> DataFrame:
 
 
 def similar_groups(
-    buckets: DataFrame, items: DataFrame, similar: str, tile: int = TILE, meet_in: str = "bucket"
+    buckets: DataFrame,
+    items: DataFrame,
+    similar: str,
+    tile: int = TILE,
+    meet_in: str = "bucket",
+    confirmed: Column | str = "true",
 ) -> Groups:
     """The connected groups of the items that share a bucket and are similar.
 
     `buckets` holds distinct (`bucket`, `id`) and a `rank`, which is lowest for the most typical items.
     `items` has one row per `id`, and `similar` is a symmetric condition on two such rows, `a` and `b`. If
     the rows tell which is the lowest bucket that they share, `meet_in` saves comparing them in all the others.
+    `confirmed` is a further, costly condition, which only the similar pairs are put to.
 
     Each bucket's most typical member is compared with the others and then leaves it. That repeats, with
     a leader from outside the bucket's largest group, for as long as it pays off. Whoever is still outside
@@ -55,14 +61,15 @@ def similar_groups(
     roots, links, pairs = None, [], math.inf
     while True:
         followers = _step(_followers(members))
-        links.append(_step(_links_to_leaders(followers, items, similar)))
+        links.append(_step(_links_to_leaders(followers, items, similar, confirmed)))
         roots = _merged(roots, links[-1])
         members = _step(_unsettled(followers, roots))
         before, (size, pairs) = pairs, members.selectExpr("count(*)", "sum(outsiders)").first()
         if not size or pairs <= tile * size or pairs > 0.75 * before:
             break
     if size:
-        links.append(_step(_links_in_tiles(members, items, f"IF(bucket = {meet_in}, {similar}, false)", tile)))
+        met = f"IF(bucket = {meet_in}, {similar}, false)"
+        links.append(_step(_links_in_tiles(members, items, met, confirmed, tile)))
         roots = _merged(roots, links[-1])
     return Groups(roots, union_all(links).select("a_id", "b_id"))
 
@@ -113,12 +120,13 @@ def _followers(members: DataFrame) -> DataFrame:
     return led.where("id != leader.id").select("bucket", "id", "rank", "root", "leader")
 
 
-def _links_to_leaders(followers: DataFrame, items: DataFrame, similar: str) -> DataFrame:
+def _links_to_leaders(followers: DataFrame, items: DataFrame, similar: str, confirmed: Column | str) -> DataFrame:
     pairs = followers.where("root != leader.root").select("id", "root", "leader").distinct()
     return (
         pairs.join(items.withColumnRenamed("item", "a"), "id")
         .join(items.toDF("leader_id", "b"), F.expr("leader.id = leader_id"))
         .where(similar)
+        .where(confirmed)
         .selectExpr("a.id AS a_id", "b.id AS b_id", "root AS a", "leader.root AS b")
     )
 
@@ -143,7 +151,9 @@ def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
     )
 
 
-def _links_in_tiles(members: DataFrame, items: DataFrame, similar: str, tile: int) -> DataFrame:
+def _links_in_tiles(
+    members: DataFrame, items: DataFrame, similar: str, confirmed: Column | str, tile: int
+) -> DataFrame:
     loaded = members.join(items, "id")
     rows, columns = f"ceil(outsiders / {tile})", f"ceil(size / {tile})"
     outsiders = loaded.where("outside").selectExpr(
@@ -162,5 +172,5 @@ def _links_in_tiles(members: DataFrame, items: DataFrame, similar: str, tile: in
         "outside",
     )
     tiles = outsiders.join(everyone.hint("merge"), ["bucket", "tile_row", "tile_column"])
-    linked = tiles.where(f"IF(outside AND a_root >= b_root, false, {similar})")
+    linked = tiles.where(f"IF(outside AND a_root >= b_root, false, {similar})").where(confirmed)
     return linked.selectExpr("a.id AS a_id", "b.id AS b_id", "a_root AS a", "b_root AS b")

@@ -2,7 +2,7 @@
 
 Lines are normalised, and each distinct wording gets a SimHash. A join on the fingerprints' pigeonhole blocks
 gives the candidates (see `simhash`), and only then are their wordings fetched and their edit distance checked.
-The first line of each connected group stays.
+The first line of each connected group stays. Fingerprints and distances are computed in NumPy, inside the tasks.
 """
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,7 @@ from servery.functions.sql import exprs, literal
 from servery.llm.edit_distance import within_edits
 from servery.llm.frames import digest, let, materialize, packed, tidily, unpacked
 from servery.llm.grouping import similar_groups, with_root
-from servery.llm.simhash import SimHash, are_candidates, block_buckets, fingerprint_lines
+from servery.llm.simhash import SimHash, are_candidates, block_buckets, cell_masks
 from servery.operators.joins import lookup_null_safe, union_all
 
 _IN_WORDS = r"\p{javaLetterOrDigit}\p{M}"
@@ -23,11 +23,6 @@ _GAP = literal(f"[^{_IN_WORDS}](?:[^{_IN_WORDS}]++|(?<! ))")
 _DOCUMENT = ("doc_id", "version")
 _PLACE = (*_DOCUMENT, "line_no")
 
-# Up to so many characters, the edit distance is computed without trying alignments first. Those seldom settle
-# a pair that has fewer than half of its blocks equal.
-_QUICK_LINE = 160
-_QUICK_UNLIKELY_LINE = 2000
-
 
 def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, simhash: SimHash = SimHash()) -> DataFrame:
     """Replace `text` by its lines that are the first of their group; add `n_lines` and `n_removed`.
@@ -42,7 +37,7 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, simhash: SimHa
 
     Lines without words always stay, and a text of any length is read whole. A null text stays null and
     has no lines, and one that loses all its lines becomes empty. Rows equal in id and text are one
-    document and get the same result. No documents give no rows. Near copies are usually confirmed in
+    document and get the same result. No documents give no rows. Long near copies are usually confirmed in
     about linear time; other candidates take time by the square of the stretch in which they differ.
     """
     keyed = packed(docs, "doc_id", "xxhash64(text) AS version", "text")
@@ -63,21 +58,12 @@ def drop_repeated_lines(docs: DataFrame, similarity: float = 0.8, simhash: SimHa
 def _first_lines(docs: DataFrame, similarity: float, simhash: SimHash) -> DataFrame:
     """Per document that has any, the numbers of the lines that are the first of their group, as `kept`."""
     lines = materialize(_distinct_lines(docs, similarity))
-    # A little generous, so that no rounding can rule a pair out.
-    lengths_fit = f"least(a.length, b.length) + 1 > greatest(a.length, b.length) * {similarity}D"
-
-    def candidates() -> DataFrame:
-        return block_buckets(materialize(fingerprint_lines(lines.where("edits > 0"), simhash)), simhash, lengths_fit)
-
-    buckets = tidily(docs.sparkSession, candidates)
-    gathered = buckets.groupBy("id").agg(F.expr("collect_set(bucket) AS buckets"))
+    buckets = materialize(block_buckets(lines.where("edits > 0"), simhash, similarity))
+    masks = (f"{mask} AS {name}" for name, mask in cell_masks(simhash).items())
+    gathered = buckets.groupBy("id").agg(*exprs("collect_list(bucket) AS buckets", *masks))
     suspects = materialize(lines.join(gathered.hint("shuffle_hash"), "id"))
-    items = suspects.selectExpr("id", "buckets", "wording", "length(wording) AS length", "edits")
-    members = suspects.selectExpr("explode(buckets) AS bucket", "id", "rank")
-    shared = "array_intersect(a.buckets, b.buckets)"
-    groups = similar_groups(members, items, _similar(f"size({shared})", simhash), meet_in=f"array_min({shared})")
 
-    grouped, place = with_root(suspects, groups.roots), f"struct({', '.join(_PLACE)})"
+    grouped, place = with_root(suspects, _roots(suspects, simhash)), f"struct({', '.join(_PLACE)})"
     firsts = grouped.groupBy("root").agg(F.expr(f"min({place}) AS first"))
     beaten = lookup_null_safe(grouped, firsts, ["root"], "inner").where(f"{place} != first")
     marks = union_all([lines.select(*_PLACE), beaten.selectExpr(*_DOCUMENT, "line_no AS beaten")])
@@ -94,11 +80,16 @@ def _distinct_lines(docs: DataFrame, similarity: float) -> DataFrame:
     return distinct.selectExpr("monotonically_increasing_id() AS id", "wording", edits, "rank", "first.*")
 
 
-def _similar(equal_blocks: str, simhash: SimHash) -> str:
-    edits = "greatest(a.edits, b.edits)"
-    quick = f"IF({equal_blocks} < {simhash.blocks // 2}, {_QUICK_UNLIKELY_LINE}, {_QUICK_LINE})"
-    return (
-        f"CASE WHEN abs(a.length - b.length) > {edits} OR NOT {are_candidates(equal_blocks, simhash)} THEN false"
-        f" WHEN greatest(a.length, b.length) <= {quick} THEN levenshtein(a.wording, b.wording, {edits}) >= 0"
-        f" ELSE {within_edits('a.wording', 'b.wording', edits)} END"
-    )
+def _roots(suspects: DataFrame, simhash: SimHash) -> DataFrame:
+    """Connect the similar lines. A pair is tested by lengths and masks, then by its buckets, and only then read."""
+    masks, edits = cell_masks(simhash), "greatest(a.edits, b.edits)"
+    shared_cells = " + ".join(f"bit_count(a.{mask} & b.{mask})" for mask in masks)
+    possible = f"abs(a.length - b.length) <= {edits} AND {are_candidates(shared_cells, simhash)}"
+    shared = "array_intersect(a.buckets, b.buckets)"
+    return similar_groups(
+        suspects.selectExpr("explode(buckets) AS bucket", "id", "rank"),
+        suspects.selectExpr("id", "buckets", "wording", "length(wording) AS length", "edits", *masks),
+        f"IF({possible}, {are_candidates(f'size({shared})', simhash)}, false)",
+        meet_in=f"IF({possible}, array_min({shared}), NULL)",
+        confirmed=within_edits("a.wording", "b.wording", edits),
+    ).roots

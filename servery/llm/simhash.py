@@ -1,4 +1,4 @@
-"""SimHash fingerprints of lines (Charikar, 2002), and the buckets of their pigeonhole blocks, in built-in functions.
+"""SimHash fingerprints of lines (Charikar, 2002), and the join on their pigeonhole blocks.
 
 A line's features are its character shingles, read around a circle so that its ends count like its middle. Each
 feature votes with a weight on bits of the fingerprint, and a bit is the sign of its votes. Two fingerprints that
@@ -8,35 +8,41 @@ With equal weights on all bits, an edit in a twentieth of a line would flip bits
 is sparse and heavy-tailed: a shingle's hash gives it one of three seats in one block, and a weight that is a negative
 power of that hash. The heaviest shingle of each seat votes. A block then mostly follows a single shingle, and the
 bits that an edit flips gather in few blocks.
+
+A row per block would cost more to shuffle than the lines themselves, so the blocks travel as packed arrays.
 """
 
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from servery.functions.sql import exprs
-from servery.llm.frames import materialize
+from servery.llm.words import chunks, equal_runs, mix, salted
 
 # Up to this many characters, one equal block makes two lines candidates.
 SHORT_LINE = 64
 
-# About so many shingles stand for a block's seats. The lighter ones of a long line could hardly tip a vote, and
-# are left out of it, while those of a short line stand several times over, in different blocks.
-_VOTERS_PER_BLOCK = 4
-
-# A ballot holds the shingle's turn above so many bits of its hash.
-_BALLOT_BITS = 48
+# The lowest bits of a bucket are its cell: its block's number times `_CELLS_PER_BLOCK`, plus a hash below that.
+_CELLS = 4096
+_CELLS_PER_BLOCK = 16
 
-_LINES_PER_TASK = 16_384
-
-# A larger bucket is not thinned out in a single task, but left to the tiles of the grouping.
+# A bucket that has more members in all, or in one batch of lines, is not thinned out in a single task. Its members
+# stay spread over the tasks and are left to the tiles of the grouping.
 _THINNED_BUCKET = 1024
+_THINNED_PER_BATCH = 8
+
+_POSTINGS_PER_TASK = 2**20
+_CHUNK_BYTES = 2**16
+_VACANT = 2**64 - 1
 
 
 @dataclass(frozen=True)
 class SimHash:
-    """A fingerprint has `blocks` of `block_bits` each, at most 63. Candidates have `equal_blocks` in common.
+    """A fingerprint has up to 256 `blocks` of `block_bits` each, at most 63. Candidates have `equal_blocks` in common.
 
     That holds for all fingerprints within a Hamming distance of `blocks` - `equal_blocks`. `widths` says from how
     many characters a line has shingles of what width. Narrower ones outlast more typos, but more lines share them.
@@ -47,79 +53,65 @@ class SimHash:
     equal_blocks: int = 3
     widths: tuple[tuple[int, int], ...] = ((0, 5), (12, 7), (24, 10), (48, 16))
 
-    def width(self, length: str) -> str:
-        return f"CASE {' '.join(f'WHEN {length} >= {least} THEN {width}' for least, width in self.widths[::-1])} END"
-
-
-def shingle_votes(lines: DataFrame, simhash: SimHash) -> DataFrame:
-    """(`id`, `length`, `width`, `block`, `seat`, `ballot`) of the shingles of lines (`id`, `wording`, `edits`).
-
-    A ballot votes for the bits of its hash, with the weight (`ballot` + 1) ** -4.
-    A line that could lose enough characters by its `edits` to have narrower shingles votes with both widths.
-    """
-    widths = f"explode(array_distinct(array({simhash.width('length')}, {simhash.width('length - edits')}))) AS width"
-    measured = lines.selectExpr("*", "length(wording) AS length").selectExpr("*", widths)
-    # A line that repeats itself has that many times fewer different shingles to find its voters among.
-    repeats = "greatest((length - length(replace(wording, substring(wording, length DIV 2, width)))) DIV width, 1)"
-    circles = measured.selectExpr(
-        "id",
-        "length",
-        "width",
-        "encode(concat(wording, ' ', left(wording, width)), 'UTF-16LE') AS circle",
-        f"{_VOTERS_PER_BLOCK * simhash.blocks} * {repeats} / (length + 1) AS turns",
-    )
-    turns = circles.selectExpr("*", "explode(sequence(0, int(turns))) AS turn")
-    shingles = turns.selectExpr("*", "explode(sequence(0, length)) AS at").selectExpr(
-        "*", "xxhash64(turn, substring(circle, 2 * at + 1, 2 * width)) AS draw"
-    )
-    ballot = f"shiftleft(bigint(turn), {_BALLOT_BITS}) | shiftrightunsigned(draw, {64 - _BALLOT_BITS})"
-    return shingles.where(f"({ballot}) < turns * {2**_BALLOT_BITS}").selectExpr(
-        "id",
-        "length",
-        "width",
-        f"int(pmod(draw, {simhash.blocks})) AS block",
-        f"pmod(draw DIV {simhash.blocks}, 3) AS seat",
-        f"{ballot} AS ballot",
-    )
-
-
-def fingerprint_lines(lines: DataFrame, simhash: SimHash) -> DataFrame:
-    """(`id`, `length`, `width`, `blocks`) by the `shingle_votes` of a stored table. A block without votes is null."""
-    tasks = max(lines.count() // _LINES_PER_TASK, int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    # Once the lines are dealt out by id, their votes are counted where they are cast.
-    votes = shingle_votes(lines.select("id", "wording", "edits").repartition(tasks, "id"), simhash)
-    line = ["id", "length", "width"]
-    seated = exprs(*(f"min(IF(seat = {seat}, ballot, NULL)) AS {name}" for seat, name in enumerate("abc")))
-    bits = f"{_weighted_majority('a', 'b', 'c')} & {2**simhash.block_bits - 1}L AS bits"
-    decided = votes.groupBy(*line, "block").agg(*seated).selectExpr(*line, "block", bits)
-    blocks = ", ".join(f"max(IF(block = {block}, bits, NULL))" for block in range(simhash.blocks))
-    return decided.groupBy(*line).agg(F.expr(f"array({blocks}) AS blocks"))
-
-
-def block_buckets(prints: DataFrame, simhash: SimHash, lengths_fit: str) -> DataFrame:
-    """(`bucket`, `id`) of the blocks in which a stored fingerprint equals that of a possible candidate.
-
-    Most lines that share a block share just a phrase. To drop those early, the members of a bucket are compared
-    by `lengths_fit`, a condition on `a.length` and `b.length`, and by one byte of every block. That is a semi join,
-    which emits no pairs and loses no candidate.
+    def by_width(self, lengths: np.ndarray, edits: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each width, and the lines that have it or could lose enough characters by their edits to get it."""
+        for (least, width), (end, _) in zip(self.widths, (*self.widths[1:], (np.inf, None))):
+            yield width, np.flatnonzero((lengths >= least) & (lengths - edits < end))
+
+
+def shingle_hashes(wordings: Sequence[str], width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The wording and the hash of every shingle. A blank joins each wording's end to its start."""
+    circles = "".join([f"{wording} {wording[:width].ljust(width)}" for wording in wordings])
+    hashes, covered = np.frombuffer(circles.encode("utf-32-le"), "<u4").astype(np.uint64), 1
+    while covered < width:
+        step = min(covered, width - covered)
+        hashes = hashes[:-step] * pow(0x9E3779B97F4A7C15, covered, 2**64) + hashes[step:]
+        covered += step
+    counts = np.fromiter(map(len, wordings), np.int64) + 1
+    whole = np.tile([True, False], len(counts)).repeat(np.column_stack([counts, np.full_like(counts, width)]).ravel())
+    return np.arange(len(counts)).repeat(counts), hashes[whole[: len(hashes)]]
+
+
+def shingle_votes(hashes: np.ndarray, turn: int, simhash: SimHash) -> tuple[np.ndarray, np.ndarray]:
+    """Each shingle's seat, three to a block, and its ballot. That votes for its hash's bits with (ballot + 1) ** -4."""
+    ballots = salted(hashes, turn)
+    return ((ballots & 0xFFFF) * (3 * simhash.blocks) >> 16).view(np.int64), ballots
+
+
+def fingerprints(wordings: Sequence[str], width: int, simhash: SimHash) -> np.ndarray:
+    """A row of blocks per wording. Its shingles stand in further turns for the blocks that have no vote yet."""
+    (lines, hashes), turn = shingle_hashes(wordings, width), 0
+    seated = np.full(len(wordings) * simhash.blocks * 3, _VACANT, np.uint64)
+    vacant, (a, b, c) = np.ones(len(seated) // 3, bool), seated.reshape(-1, 3).T
+    while len(lines):
+        seats, ballots = shingle_votes(hashes, turn, simhash)
+        seats += lines * (3 * simhash.blocks)
+        standing = vacant[seats // 3] if turn else slice(None)
+        np.minimum.at(seated, seats[standing], ballots[standing])
+        vacant = a & b & c == _VACANT
+        unfinished = vacant.reshape(len(wordings), -1).any(axis=1).take(lines)
+        lines, hashes, turn = lines[unfinished], hashes[unfinished], turn + 1
+    return _weighted_majority(np.stack([a, b, c])).reshape(len(wordings), -1) & 2**simhash.block_bits - 1
+
+
+def block_buckets(lines: DataFrame, simhash: SimHash, similarity: float) -> DataFrame:
+    """(`bucket`, `id`) of the blocks that lines (`id`, `wording`, `edits`) share with a possible candidate.
+
+    Most lines that share a block share just a phrase. To drop those early, the members of a bucket are compared by
+    their lengths and one byte of every block, which emits no pairs and loses no candidate. `lines` must be a stored
+    table, so that a task which is run again sees the same batches.
     """
-    numbered = prints.selectExpr("*", "xxhash64(id, width) AS print")
-    blocks = numbered.selectExpr("print", "width", "posexplode(blocks) AS (block, bits)").where("bits IS NOT NULL")
-    keys = blocks.selectExpr("xxhash64(width, block, bits) AS bucket", "print")
-    sizes = materialize(keys.groupBy("bucket").agg(F.expr("count(*) AS size")).where("size > 1"))
-    crowded = materialize(keys.join(sizes.hint("shuffle_hash"), "bucket"))
+    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(lines.count() * simhash.blocks // _POSTINGS_PER_TASK, partitions)
+    dealt = lines.select("id", "wording", "edits").mapInArrow(partial(_deal, simhash, tasks), "task int, packet binary")
+    return dealt.repartitionById(tasks, "task").mapInArrow(partial(_thin, simhash, similarity), "bucket long, id long")
 
-    words = [range(first, min(first + 8, simhash.blocks)) for first in range(0, simhash.blocks, 8)]
-    packed = (" | ".join(f"shiftleft(coalesce(blocks[{n}], print) & 255, {n % 8 * 8})" for n in word) for word in words)
-    outlines = numbered.selectExpr("print", "id", "length", *(f"{word} AS bytes_{n}" for n, word in enumerate(packed)))
-    members = materialize(crowded.join(outlines.hint("shuffle_hash"), "print").drop("print"))
 
-    differing = (f"shiftright(a.bytes_{n // 8} ^ b.bytes_{n // 8}, {n % 8 * 8}) & 255" for n in range(simhash.blocks))
-    equal = " + ".join(f"int(({byte}) = 0)" for byte in differing)
-    possible = f"a.bucket = b.bucket AND IF(a.id != b.id AND {lengths_fit}, {are_candidates(equal, simhash)}, false)"
-    small = members.where(f"size <= {_THINNED_BUCKET}").drop("size")
-    thinned = small.alias("a").join(small.alias("b").hint("merge"), F.expr(possible), "left_semi")
-    return thinned.select("bucket", "id").union(members.where(f"size > {_THINNED_BUCKET}").select("bucket", "id"))
+def cell_masks(simhash: SimHash) -> dict[str, str]:
+    """Named aggregates over a line's `bucket`s. Two lines' masks share a bit for every block that has them in one."""
+    bit, word = "shiftleft(1L, int(bucket & 63))", f"shiftright(bucket & {_CELLS - 1}, 6)"
+    words = range((simhash.blocks * _CELLS_PER_BLOCK + 63) // 64)
+    return {f"cells_{n}": f"bit_or(IF({word} = {n}, {bit}, 0L))" for n in words}
 
 
 def are_candidates(equal_blocks: str, simhash: SimHash) -> str:
@@ -127,9 +119,68 @@ def are_candidates(equal_blocks: str, simhash: SimHash) -> str:
     return f"(greatest(a.length, b.length) <= {SHORT_LINE} OR {equal_blocks} >= {simhash.equal_blocks})"
 
 
-def _weighted_majority(*ballots: str) -> str:
+def _weighted_majority(ballots: np.ndarray) -> np.ndarray:
     """The signs of three ballots' votes on all bits at once: unless one outweighs the others, any two decide."""
-    weights = " + ".join(f"coalesce(power({ballot} + 1, -4), 0)" for ballot in ballots)
-    heaviest = f"least({', '.join(ballots)})"
-    a, b, c = (f"xxhash64({ballot})" for ballot in ballots)
-    return f"IF(2 * power({heaviest} + 1, -4) > {weights}, xxhash64({heaviest}), {a} & {b} | {c} & ({a} | {b}))"
+    weights, (a, b, c) = (ballots != _VACANT) / np.square(np.square(ballots + 1.0)), mix(ballots)
+    return np.where(2 * weights.max(axis=0) > weights.sum(axis=0), mix(ballots.min(axis=0)), a & b | c & (a | b))
+
+
+def _posting(simhash: SimHash) -> np.dtype:
+    fields = [("bucket", "<u8"), ("id", "<i8"), ("length", "<i4"), ("crowded", "?")]
+    return np.dtype([*fields, ("outline", "u1", (simhash.blocks,))])
+
+
+def _postings(lines: pa.RecordBatch, simhash: SimHash) -> Iterator[bytes]:
+    """One posting for each block of each fingerprint, with a byte of all its blocks as `outline`."""
+    lengths = pc.utf8_length(lines["wording"]).to_numpy()
+    for width, rows in simhash.by_width(lengths, lines["edits"].to_numpy()):
+        wordings, blocks = lines["wording"].take(rows), np.empty((len(rows), simhash.blocks), np.uint64)
+        for chunk in chunks(wordings, _CHUNK_BYTES):
+            blocks[chunk] = fingerprints(wordings[chunk].to_pylist(), width, simhash)
+        outlined = np.zeros(len(rows), _posting(simhash))
+        outlined["id"], outlined["length"], outlined["outline"] = lines["id"].to_numpy()[rows], lengths[rows], blocks
+        keys, postings = salted(blocks, width), outlined.repeat(simhash.blocks)
+        cells = np.arange(simhash.blocks, dtype=np.uint64) * _CELLS_PER_BLOCK + (keys & _CELLS_PER_BLOCK - 1)
+        postings["bucket"] = (keys // _CELLS * _CELLS + cells).ravel()
+        yield postings.tobytes()
+
+
+def _deal(simhash: SimHash, tasks: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pack postings by their bucket's task. Of a crowded bucket only one goes there, to say so to the other members."""
+    for batch in batches:
+        postings = np.frombuffer(bytearray().join(_postings(batch, simhash)), _posting(simhash))
+        postings = postings.take(np.argsort(postings["bucket"]))
+        firsts, sizes = equal_runs(postings["bucket"])
+        postings["crowded"] = crowded = np.repeat(sizes > _THINNED_PER_BATCH, sizes)
+        detours = (np.arange(len(postings)) - firsts.repeat(sizes)) * crowded
+        routes = ((postings["bucket"] // _CELLS).view(np.int64) + detours) % tasks
+        order = np.argsort(routes.astype(np.min_scalar_type(tasks)), kind="stable")
+        firsts, _ = equal_runs(routes[order])
+        packets = pa.array([postings.take(part).tobytes() for part in np.split(order, firsts)[1:]], pa.binary())
+        yield pa.RecordBatch.from_pydict({"task": routes[order[firsts]].astype(np.int32), "packet": packets})
+
+
+def _thin(simhash: SimHash, similarity: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    packets = b"".join(packet for batch in batches for packet in batch["packet"].to_pylist())
+    postings = np.frombuffer(packets, _posting(simhash))
+    order = np.argsort(postings["bucket"])
+    firsts, sizes = equal_runs(postings["bucket"].take(order))
+    large = (sizes > _THINNED_BUCKET) | np.logical_or.reduceat(postings["crowded"].take(order), firsts)
+    members = postings.take(order[np.repeat((sizes > 1) & ~large, sizes)])
+    members = members.take(np.lexsort([members["length"], members["bucket"]]))
+    for kept in postings.take(order[large.repeat(sizes)]), members[_have_partners(members, simhash, similarity)]:
+        yield pa.RecordBatch.from_pydict({name: kept[name].astype(np.int64) for name in ("bucket", "id")})
+
+
+def _have_partners(members: np.ndarray, simhash: SimHash, similarity: float) -> np.ndarray:
+    """For postings by bucket and length: whether another member of the bucket may be a candidate."""
+    buckets, lengths, outlines = (members[name].copy() for name in ("bucket", "length", "outline"))
+    found, a, lag = np.zeros(len(members), bool), np.arange(len(members)), 1
+    while len(a := a[a + lag < len(members)]):
+        # A little generous, so that no rounding can rule a pair out.
+        a = a[(buckets[a] == buckets[a + lag]) & (lengths[a] + 1 > lengths[a + lag] * similarity)]
+        equal = np.count_nonzero(outlines.take(a, axis=0) == outlines.take(a + lag, axis=0), axis=1)
+        paired = a[(lengths[a + lag] <= SHORT_LINE) | (equal >= simhash.equal_blocks)]
+        found[paired] = found[paired + lag] = True
+        lag += 1
+    return found

@@ -2,24 +2,43 @@
 
 import random
 
-from servery.llm.edit_distance import edits_at_most, within_edits
+import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
+
+from servery.llm.edit_distance import edits_at_most, pairs_within, within_edits
 from tests.llm.corpus import edit_distance, edited, frame, prose, words
 
 CASE = "a string, b string, edits int, expected boolean"
 
 
 def misjudged(spark, cases):
-    return frame(spark, cases, CASE).where(f"NOT (expected <=> {within_edits('a', 'b', 'edits')})").collect()
+    return frame(spark, cases, CASE).where(~within_edits("a", "b", "edits").eqNullSafe(F.col("expected"))).collect()
 
 
-def test_the_greedy_alignment_never_undercuts_the_edit_distance(spark):
+def test_the_alignment_in_pieces_never_undercuts_the_edit_distance():
     rng = random.Random(11)
     bases = [prose(rng, 14) for _ in range(40)] + [" ".join(rng.choices(["a", "bb"], k=12)) for _ in range(40)]
     pairs = [(base, edited(rng, base, n % 6)) for n, base in enumerate(bases)] + list(zip(bases, bases[1:]))
     pairs += [("one two three four five", "zero and one two four five"), ("a", "a b c")]
-    bounds = frame(spark, pairs, "a string, b string").selectExpr("a", "b", edits_at_most("a", "b")).collect()
-    assert all(bound >= edit_distance(a, b) for a, b, bound in bounds)
-    assert {(*pairs[-2], 15), (*pairs[-1], 4)} <= set(bounds)
+    assert all(edits_at_most(a, b, 5) >= edit_distance(a, b) == edits_at_most(a, b) for a, b in pairs)
+
+
+@pytest.mark.parametrize("letters", ["ab", "aeiouß 😀", "".join(map(chr, range(0x4E00, 0x9000)))], ids=len)
+@pytest.mark.parametrize("length", [0, 63, 64, 65, 128, 700])
+def test_the_band_holds_every_alignment_within_the_limit(letters, length):
+    rng, pairs = random.Random(length), []
+    for _ in range(60):
+        base, extra = ("".join(rng.choices(letters, k=size)) for size in (length, rng.randint(0, length // 4 + 1)))
+        noisy = "".join(letter if rng.random() < 0.9 else rng.choice(["", "a", letter * 2]) for letter in base)
+        pairs += [(base, noisy), (base, extra + base), (base + extra, extra + base), (extra + noisy, base)]
+    # With one kind of pair at a time, the band is no wider than that kind needs.
+    for kind in (pairs, *(pairs[first::4] for first in range(4)), [(a, a) for a, _ in pairs]):
+        distances = [edits_at_most(a, b) for a, b in kind]
+        assert distances[0] == edit_distance(*kind[0])
+        for slack in (-1, 0, 70):
+            found = pairs_within(*map(pa.array, zip(*kind)), pa.array([distance + slack for distance in distances]))
+            assert found.to_pylist() == [slack >= 0] * len(kind)
 
 
 def test_the_answer_turns_exactly_at_the_edit_distance(spark):
