@@ -59,9 +59,11 @@ def similar_groups(
     items = items.selectExpr("id", "struct(*) AS item")
     members = _step(_distinct_buckets(buckets)).selectExpr("*", "id AS root", "true AS outside")
     roots, links, pairs = None, [], math.inf
+    # A Python condition holds memory for every partition until the task ends, so its partitions are not merged.
+    keep_links = materialize if isinstance(confirmed, Column) else _step
     while True:
         followers = _step(_followers(members))
-        links.append(_step(_links_to_leaders(followers, items, similar, confirmed)))
+        links.append(keep_links(_links_to_leaders(followers, items, similar, confirmed)))
         roots = _merged(roots, links[-1])
         members = _step(_unsettled(followers, roots))
         before, (size, pairs) = pairs, members.selectExpr("count(*)", "sum(outsiders)").first()
@@ -69,7 +71,7 @@ def similar_groups(
             break
     if size:
         met = f"IF(bucket = {meet_in}, {similar}, false)"
-        links.append(_step(_links_in_tiles(members, items, met, confirmed, tile)))
+        links.append(keep_links(_links_in_tiles(members, items, met, confirmed, tile)))
         roots = _merged(roots, links[-1])
     return Groups(roots, union_all(links).select("a_id", "b_id"))
 
