@@ -156,13 +156,22 @@ def _deal(simhash: SimHash, tasks: int, batches: Iterable[pa.RecordBatch]) -> It
         routes = ((postings["bucket"] // _CELLS).view(np.int64) + detours) % tasks
         order = np.argsort(routes.astype(np.min_scalar_type(tasks)), kind="stable")
         firsts, _ = equal_runs(routes[order])
-        packets = pa.array([postings.take(part).tobytes() for part in np.split(order, firsts)[1:]], pa.binary())
+        packets = pa.array([_packed(postings.take(part)) for part in np.split(order, firsts)[1:]], pa.binary())
         yield pa.RecordBatch.from_pydict({"task": routes[order[firsts]].astype(np.int32), "packet": packets})
 
 
+def _packed(postings: np.ndarray) -> bytes:
+    """The first byte of every posting, then the second and so on, which lets the shuffle compress the constant ones."""
+    return postings.view(np.uint8).reshape(-1, postings.itemsize).T.copy().tobytes()
+
+
+def _unpacked(packets: Iterable[bytes], posting: np.dtype) -> np.ndarray:
+    planes = (np.frombuffer(packet, np.uint8).reshape(posting.itemsize, -1) for packet in packets)
+    return np.frombuffer(b"".join(part.T.copy() for part in planes), posting)
+
+
 def _thin(simhash: SimHash, similarity: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    packets = b"".join(packet for batch in batches for packet in batch["packet"].to_pylist())
-    postings = np.frombuffer(packets, _posting(simhash))
+    postings = _unpacked((packet for batch in batches for packet in batch["packet"].to_pylist()), _posting(simhash))
     order = np.argsort(postings["bucket"])
     firsts, sizes = equal_runs(postings["bucket"].take(order))
     large = (sizes > _THINNED_BUCKET) | np.logical_or.reduceat(postings["crowded"].take(order), firsts)
