@@ -117,7 +117,8 @@ def _banded_distances(texts: np.ndarray, pairs: np.ndarray, edits: np.ndarray) -
         band = slice(top, end)
         gains[top], losses[top] = 1, 0
         equal = masks.take(origins[band] + columns[step + 1 - end : step + 1 - top][::-1])
-        rises[band], falls[band], gained, lost = _next_column(equal, rises[band], falls[band], gains[band], losses[band])
+        column = _next_column(equal, rises[band], falls[band], gains[band], losses[band])
+        rises[band], falls[band], gained, lost = column
         np.right_shift(gained, 63, out=gains[top + 1 : end + 1])
         np.right_shift(lost, 63, out=losses[top + 1 : end + 1])
         if next_end == end:
