@@ -47,3 +47,13 @@ def test_groups_equal_those_of_all_pairs_in_each_bucket(spark, tile):
     links = {frozenset(link) for link in found.links.collect()}
     assert all(abs(values[a] - values[b]) <= 4 for a, b in links)
     assert groups_of(values, lambda a, b: {a, b} in links) == expected
+
+
+def test_many_copies_of_items_are_shuffled_in_waves_and_no_link_is_lost(spark, monkeypatch):
+    waves, in_tiles = [], grouping._links_in_tiles
+    monkeypatch.setattr(grouping, "_links_in_tiles", lambda *given: waves.append(in_tiles(*given)) or waves[-1])
+    members, items = spark.range(122).selectExpr("0 AS bucket", "id", "id AS rank"), spark.range(122)
+    found = similar_groups(members, items, "a.id DIV 2 = b.id DIV 2", tile=64, per_wave=120)
+    assert dict(found.roots.collect()) == {item: item - 1 for item in range(1, 122, 2)}
+    # Two leaders leave 120 members, 119 of them outsiders, and each goes to two tiles: 478 copies.
+    assert len(waves) == 4 and found.links.count() == 61
