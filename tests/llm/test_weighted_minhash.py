@@ -46,13 +46,12 @@ def brute_force(docs):
     holders = Counter(shingle for own in counts.values() for shingle in own)
     idf = {shingle: round(1024 * (1 + math.log((1 + len(counts)) / (1 + n)))) for shingle, n in holders.items()}
     weights = {text: Counter({one: n * idf[one] for one, n in own.items()}) for text, own in counts.items()}
-    totals = {text: own.total() for text, own in weights.items()}
 
-    def linked(a, b):
-        overlap = sum(min(weights[a][one], weights[b][one]) for one in weights[a].keys() & weights[b].keys())
-        return overlap and 5 * overlap >= 4 * (totals[a] + totals[b] - overlap)
+    def reaches(a, b):
+        overlap = sum(min(a[one], b[one]) for one in a.keys() & b.keys())
+        return overlap and 5 * overlap >= 4 * (a.total() + b.total() - overlap)
 
-    return expected_classes(docs, linked)
+    return expected_classes(docs, lambda a, b: reaches(weights[a], weights[b]) or reaches(counts[a], counts[b]))
 
 
 @pytest.fixture(scope="module")
@@ -100,6 +99,17 @@ def test_classes_equal_those_of_all_pairs(wary_spark, docs):
     assert all(row.verified_links < row.class_size for row in found)
 
 
+def test_near_copies_stay_together_however_many_there_are(spark):
+    rng = random.Random(31)
+    base = prose(rng, 200).split()
+    # Made up for the test: each copy has three words replaced, which leaves a Jaccard similarity of 0.85 or more.
+    changes = [rng.sample(range(200), 3) for _ in range(150)]
+    copies = [[f"new{n}" if at in own else word for at, word in enumerate(base)] for n, own in enumerate(changes)]
+    texts = [*map(" ".join, [base, *copies]), f"{' '.join(base[:170])} {prose(rng, 30)}"]
+    found = near_duplicate_classes(frame(spark, enumerate(texts))).collect()
+    assert Counter(row.class_id for row in found) == {0: 151, 151: 1}
+
+
 def test_recall_on_a_whole_corpus(spark, data_dir, record_property):
     folder = f"{data_dir}/sf0.1"
     with duckdb.connect() as database:
