@@ -15,9 +15,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from servery.functions.sql import literal, literals
-from servery.llm.frames import digest, let, materialize, packed, tidily, unpacked
-from servery.llm.grouping import crowded, document_classes, similar_groups
+from servery.functions.sql import exprs, literal, literals
+from servery.llm.frames import broadcast_if_small, digest, let, materialize, packed, source_bytes, tidily, unpacked
+from servery.llm.grouping import copies_per_wave, crowded, document_classes, similar_groups
+from servery.llm.sketches import PARITIES, most_in_common, parities
 
 # Articles, auxiliaries and other very common words of English, German, French and Spanish.
 COMMON_WORDS = (
@@ -127,23 +128,47 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, spots: Spots = Sp
 def _classes(docs: DataFrame, threshold: float, spots: Spots) -> DataFrame:
     signed = fingerprint_documents(docs.select("doc_id", "text"), spots)
     signed = materialize(signed.selectExpr("doc_id", f"{digest('CAST(signatures AS string)')} AS id", "signatures"))
-    sets = materialize(signed.select("id", "signatures").dropDuplicates(["id"]))
-    buckets = crowded(materialize(_pruned_index(sets, threshold)))
-    suspects = materialize(sets.join(buckets, "id", "left_semi"))
-    similar = f"{pruned_jaccard('a.signatures', 'b.signatures', threshold)} >= {threshold}D"
-    return document_classes(signed.select("doc_id", "id"), similar_groups(buckets, suspects, similar))
-
-
-def _pruned_index(sets: DataFrame, threshold: float) -> DataFrame:
-    """List each set under its rarest signatures, in its own partition and the next.
-
-    Signatures that no other set has are the rarest of all. They use up the prefix and are not listed.
+    suspects = tidily(docs.sparkSession, lambda: _pruned_index(signed, threshold))
+    buckets = crowded(materialize(suspects.selectExpr("id", "rank", "explode(buckets) AS bucket")))
+
+    # Like sets share many buckets. Most pairs are ruled out unread, and the others are intersected in one bucket only.
+    possible, shared = _may_reach(threshold), "size(array_intersect(a.spots, b.spots))"
+    jaccard = let("shared", shared, "shared / (a.size + b.size - shared)")
+    groups = similar_groups(
+        buckets,
+        suspects,
+        f"IF({possible}, {jaccard} >= {threshold}D, false)",
+        meet_in=f"IF({possible}, array_min(array_intersect(a.buckets, b.buckets)), NULL)",
+        per_wave=copies_per_wave(suspects, "8 * (size(spots) + size(buckets))", 2 * source_bytes(signed)),
+    )
+    return document_classes(signed.select("doc_id", "id"), groups)
+
+
+def _may_reach(threshold: float) -> str:
+    """Whether the lengths and sketches of sets `a` and `b` allow `threshold`, with a margin for rounding."""
+    needed = f"(a.size + b.size) * {threshold / (1 + threshold)}D - 0.01D"
+    sizes = ("size(a.spots)", "size(b.spots)")
+    return f"(least({', '.join(sizes)}) >= {needed} AND {most_in_common(*sizes)} >= {needed})"
+
+
+def _pruned_index(signed: DataFrame, threshold: float) -> DataFrame:
+    """The distinct sets that share enough, with `buckets` for their rarest signatures, in their partition and the next.
+
+    Signatures that no other set has are the rarest of all. They use up the prefix and count in `size`, but are
+    neither listed nor kept in `spots`.
     """
-    postings = sets.withColumn("size", F.size("signatures")).selectExpr("id", "size", "explode(signatures) AS spot")
+    distinct = signed.select("id", "signatures").dropDuplicates(["id"])
+    sets = materialize(distinct.selectExpr("*", "size(signatures) AS size", "monotonically_increasing_id() AS owner"))
+    postings = sets.selectExpr("owner", "explode(signatures) AS spot")
     shared = materialize(postings.groupBy("spot").agg(F.expr("count(*) AS holders")).where("holders > 1"))
-    by_rarity = F.expr("sort_array(collect_list(struct(holders, spot))) AS spots")
-    gathered = postings.join(shared, "spot").groupBy("id", "size").agg(by_rarity, F.expr("sum(holders) AS company"))
-    prefix = f"slice(spots.spot, 1, greatest(size(spots) - CAST(ceil(size * {threshold}BD) AS int) + 1, 0))"
-    listed = gathered.selectExpr("*", f"{length_partition('size', threshold)} AS own", f"explode({prefix}) AS spot")
-    buckets = "explode(array(xxhash64(spot, own), xxhash64(spot, own + 1))) AS bucket"
-    return listed.selectExpr("id", "-company / size AS rank", buckets)
+    held = materialize(postings.join(shared.hint("shuffle_hash"), "spot"))
+
+    needed = f"CAST(ceil(size * {threshold}BD) AS int)"
+    counted = held.groupBy("owner").agg(F.expr("count(*) AS held")).join(sets.select("owner", "id", "size"), "owner")
+    hopeful = held.join(broadcast_if_small(counted.where(f"held >= {needed}")), "owner")
+    totals = ("sort_array(collect_list(struct(holders, spot))).spot AS spots", "sum(holders) AS company")
+    gathered = hopeful.groupBy("owner", "id", "size").agg(*exprs(*totals, *parities("spot")))
+    prefix = f"slice(spots, 1, size(spots) - {needed} + 1)"
+    buckets = f"flatten(transform({prefix}, spot -> array(xxhash64(spot, own), xxhash64(spot, own + 1)))) AS buckets"
+    placed = gathered.selectExpr("*", f"{length_partition('size', threshold)} AS own")
+    return placed.selectExpr("id", "size", "spots", *PARITIES, "-company / size AS rank", buckets)

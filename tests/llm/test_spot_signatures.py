@@ -6,6 +6,7 @@ from itertools import groupby, product
 
 import pytest
 
+from servery.llm import spot_signatures
 from servery.llm.spot_signatures import (
     Spots,
     compare_texts,
@@ -81,5 +82,22 @@ def test_classes_equal_those_of_all_pairs(spark, threshold):
     assert Counter(row[:3] for row in found) == Counter(expected)
 
 
+def test_variants_that_are_not_alike_enough_are_ruled_out_unread(spark, monkeypatch):
+    rng = random.Random(33)
+    base = words(rng, 300)
+    # Made up for the test: each text has two thirds of the passages, so that no signature is rare.
+    passages = [" ".join(f"the {word} {word}" for word in base[at : at + 5]) for at in range(0, 300, 5)]
+    texts = [" ".join(rng.sample(passages, 40)) for _ in range(30)]
+    grouped = spot_signatures.similar_groups
+
+    def unread(buckets, items, similar, **options):
+        assert "array_intersect(" in similar
+        refusing = similar.replace("array_intersect(", "IF(raise_error('intersected') IS NULL, ")
+        return grouped(buckets, items, refusing, **options)
+
+    monkeypatch.setattr(spot_signatures, "similar_groups", unread)
+    assert {row.class_size for row in similar_documents(frame(spark, enumerate(texts))).collect()} == {1}
+
+
 def test_no_documents(spark):
     assert similar_documents(frame(spark, [])).collect() == fingerprint_documents(frame(spark, [])).collect() == []
