@@ -13,6 +13,7 @@ from servery.model.commands import DUPLICATE, NOT_FOUND, OK, SIGNATURES
 from servery.model.dimensions import Dimension
 from servery.model.references import CATALOG_KEYS
 from servery.operators.ordering import running_by_seq
+from servery.operators.sizing import shuffled_unless_tiny
 from servery.sources.scratch import stage
 
 
@@ -129,7 +130,7 @@ class RowFamily(Family):
         clash = first_true(
             {DUPLICATE: f"action = 'INSERT' AND {exists}", self.if_absent: f"action <> 'INSERT' AND NOT {exists}"}
         )
-        return tracked.join(stored, list(self.key), "left").selectExpr(
+        return tracked.join(shuffled_unless_tiny(stored), list(self.key), "left").selectExpr(
             "* EXCEPT (first_refusal, refusal, was_inserted, is_stored)",
             f"coalesce(first_refusal, {clash}, refusal, '{OK}') AS outcome",
         )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from servery.model.tables import Tables
 from servery.operators.joins import lookup, union_all, with_child_count
 from servery.operators.periods import count_present, join_valid_at
+from servery.operators.sizing import shuffled_unless_tiny
 
 # An item's category is edited apart from its other columns, so it is looked up under its own name.
 ITEM_CATEGORIES = "item_categories"
@@ -61,7 +62,7 @@ class EvolvingCatalog(StoredCatalog):
         self, commands: DataFrame, table: str, key: str, *columns: str, on: str | None = None, where: str = "true"
     ) -> DataFrame:
         on, bounds = on or key, ("first_reader", "readers_end")
-        rows = self._timeline(table).where(where).selectExpr(
+        rows = shuffled_unless_tiny(self._timeline(table)).where(where).selectExpr(
             f"{key} AS {on}",
             *columns,
             f"coalesce(since + 1, {self._first_seq}) AS first_reader",
