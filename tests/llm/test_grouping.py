@@ -6,7 +6,7 @@ import pytest
 
 from servery.llm import grouping
 from servery.llm.grouping import connected_components, crowded, similar_groups
-from tests.llm.corpus import frame, groups_of
+from tests.llm.corpus import frame, groups_of, plan_of
 
 
 def roots_of(groups: dict) -> dict:
@@ -57,3 +57,15 @@ def test_many_copies_of_items_are_shuffled_in_waves_and_no_link_is_lost(spark, m
     assert dict(found.roots.collect()) == {item: item - 1 for item in range(1, 122, 2)}
     # Two leaders leave 120 members, 119 of them outsiders, and each goes to two tiles: 478 copies.
     assert len(waves) == 4 and found.links.count() == 61
+
+
+def test_a_full_tile_is_not_cut_into_pairs_of_pieces(spark):
+    session = spark.newSession()
+    for name in ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{name}", "100")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    items = session.range(200, numPartitions=4).selectExpr("id", "struct(id) AS item")
+    members = items.selectExpr("0 AS bucket", "id", "id AS root", "true AS outside", "200 AS size", "200 AS outsiders")
+    links = grouping._links_in_tiles(grouping.materialize(members), "true", items, "a.id + b.id = 199", "true", 256)
+    assert sorted(link[:2] for link in links.collect()) == [(item, 199 - item) for item in range(100)]
+    assert "skew=true" not in plan_of(links)
