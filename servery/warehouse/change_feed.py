@@ -50,7 +50,9 @@ def apply_feed(
         if not inserts and not (move_facts and store.files("owed_splits").folders):
             return
 
-        typed = {dimension: typed_events(events, dimension) for dimension in wanted if dimension.name in inserts}
+        # A merge reads its events many times, which must not mean searching and typing the whole feed each time.
+        named = [dimension for dimension in wanted if dimension.name in inserts]
+        typed = dict(zip(named, pool.map(lambda dimension: stage(typed_events(events, dimension)), named)))
         read = _with_parents(typed)
         stored = dict(zip(read, pool.map(lambda dimension: _versions_near(store, dimension, typed), read)))
         merges = _merge_all(typed, stored, last_keys.result(), pool)
