@@ -38,13 +38,13 @@ def with_session_keys(readings: DataFrame, sessions: DataFrame) -> DataFrame:
 
 
 def due_lines(readings: DataFrame) -> DataFrame:
-    """The order lines that wait to be loaded, once for each form in which the readings show them.
+    """The order lines that wait to be loaded, once for each form in which the parsed readings show them.
 
     Most orders come back unchanged in every later reading, so equal ones are merged before their
     lines are typed. `seq` and `last_seq` are the first and last such reading, `attempts` their number.
     """
     distinct_orders = (
-        documents.orders(readings.where("unfinished").select("seq", *_SOURCE, "orders_json"))
+        documents.orders(readings.where("unfinished").select("seq", *_SOURCE, "orders"))
         .groupBy(*_SOURCE, "time_key", *exprs("to_json(lines) AS content"))
         .agg(*exprs("min(seq) AS seq", "max(seq) AS last_seq", "count(*) AS attempts"))
         .selectExpr("* EXCEPT (content)", f"{parse_trusted('content')} AS lines")
@@ -54,8 +54,8 @@ def due_lines(readings: DataFrame) -> DataFrame:
 
 
 def due_payments(readings: DataFrame) -> DataFrame:
-    """The payments that wait to be loaded, once per reading."""
-    finished = readings.where(documents.PAYMENTS_DUE).select("seq", *_SOURCE, "payments_json")
+    """The payments that wait to be loaded, once per parsed reading."""
+    finished = readings.where(documents.PAYMENTS_DUE).select("seq", *_SOURCE, "payments")
     return documents.payments(finished).selectExpr(
         "* EXCEPT (payment)", "seq AS last_seq", "1L AS attempts", "to_json(payment) AS source_json"
     )

@@ -51,7 +51,7 @@ def load_documents(
     retry_after_changes(store, loaded_at)
     with scratch_scope(store.spark):
         seen = store["loaded_readings"].where(" AND ".join(f"with_{kind}" for kind in only))
-        readings = stage(documents.parse_readings(not_recorded(snapshots, seen, "seq")))
+        readings = stage(documents.with_parsed(documents.parse_readings(not_recorded(snapshots, seen, "seq")), only))
         if readings.isEmpty():
             return
         stored = sessions_near(store, readings)

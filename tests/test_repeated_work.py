@@ -1,9 +1,9 @@
 """A load does each costly step once. All events and readings are made up, and some are damaged on purpose."""
 
 from servery import Store
-from servery.warehouse import change_feed
+from servery.warehouse import change_feed, documents
 from servery.warehouse.loader import run_load
-from tests.support.events import NEW_ITEM, records
+from tests.support.events import CREATED, NEW_ITEM, order, readings, records
 from tests.support.rows import tuples_of
 
 
@@ -23,3 +23,18 @@ def test_an_event_is_typed_once(spark, monkeypatch):
     monkeypatch.setattr(change_feed, "typed_events", lambda *given: counted(typed_events(*given), typed))
     run_load(store, records(spark, [NEW_ITEM]), None)
     assert tuples_of(store["change_outcomes"], "outcome") == [("applied",)] and typed.value == 1
+
+
+def test_a_readable_document_is_parsed_once(spark, monkeypatch):
+    store, parsed, with_json = Store(spark), [], documents.with_json
+
+    def watched(rows, text, *given):
+        parsed.extend(content for (content,) in rows.select(text).collect())
+        return with_json(rows, text, *given)
+
+    monkeypatch.setattr(documents, "with_json", watched)
+    run_load(store, None, readings(spark, [("A", CREATED, order()), ("B", None, "[1]"), ("C", "{", "{]")]))
+    assert parsed.count(CREATED) == parsed.count(order()) == 1
+    assert tuples_of(store["pending_lines"], "session_guid", "reason") == [("A", "no_item")]
+    rejected = [(2, "orders", "[1]"), (2, "session", None), (3, "orders", "{]"), (3, "session", "{")]
+    assert tuples_of(store["rejected_documents"], "seq", "document", "content") == rejected
