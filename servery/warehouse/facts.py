@@ -6,7 +6,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from servery.functions.calendar import date_key, in_calendar, minute_start, month_start, time_key
-from servery.functions.json import parse_trusted
 from servery.functions.sql import exprs, first_true, literal, translate
 from servery.functions.text import stable_guid
 from servery.model.dimensions import CUSTOM_ITEMS, ITEMS, SELECTIONS
@@ -40,17 +39,14 @@ def with_session_keys(readings: DataFrame, sessions: DataFrame) -> DataFrame:
 def due_lines(readings: DataFrame) -> DataFrame:
     """The order lines that wait to be loaded, once for each form in which the parsed readings show them.
 
-    Most orders come back unchanged in every later reading, so equal ones are merged before their
-    lines are typed. `seq` and `last_seq` are the first and last such reading, `attempts` their number.
+    Most lines come back unchanged in every later reading, even while their order grows, so equal ones are
+    merged. `seq` and `last_seq` are the first and last such reading, `attempts` their number.
     """
-    distinct_orders = (
-        documents.orders(readings.where("unfinished").select("seq", *_SOURCE, "orders"))
-        .groupBy(*_SOURCE, "time_key", *exprs("to_json(lines) AS content"))
-        .agg(*exprs("min(seq) AS seq", "max(seq) AS last_seq", "count(*) AS attempts"))
-        .selectExpr("* EXCEPT (content)", f"{parse_trusted('content')} AS lines")
-    )
-    lines = documents.order_lines(distinct_orders).where("untransferred")
-    return lines.selectExpr("* EXCEPT (line, untransferred)", "to_json(line) AS source_json")
+    orders = documents.orders(readings.where("unfinished").select("seq", *_SOURCE, "orders"))
+    lines = documents.order_lines(orders).where("untransferred")
+    copies = lines.selectExpr("* EXCEPT (line, untransferred)", "to_json(line) AS source_json")
+    forms = copies.groupBy(*(column for column in copies.columns if column != "seq"))
+    return forms.agg(*exprs("min(seq) AS seq", "max(seq) AS last_seq", "count(*) AS attempts"))
 
 
 def due_payments(readings: DataFrame) -> DataFrame:

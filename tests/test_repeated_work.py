@@ -1,9 +1,9 @@
 """A load does each costly step once. All events and readings are made up, and some are damaged on purpose."""
 
 from servery import Store
-from servery.warehouse import change_feed, documents
+from servery.warehouse import change_feed, documents, facts
 from servery.warehouse.loader import run_load
-from tests.support.events import CREATED, NEW_ITEM, order, readings, records
+from tests.support.events import CREATED, LINE, NEW_ITEM, order, readings, records
 from tests.support.rows import tuples_of
 
 
@@ -38,3 +38,10 @@ def test_a_readable_document_is_parsed_once(spark, monkeypatch):
     assert tuples_of(store["pending_lines"], "session_guid", "reason") == [("A", "no_item")]
     rejected = [(2, "orders", "[1]"), (2, "session", None), (3, "orders", "{]"), (3, "session", "{")]
     assert tuples_of(store["rejected_documents"], "seq", "document", "content") == rejected
+
+
+def test_copies_of_a_line_are_merged_while_its_order_grows(spark):
+    growing = [("A", CREATED, order("}, {".join([LINE] * lines))) for lines in (1, 2, 3)]
+    parsed = documents.with_parsed(documents.parse_readings(readings(spark, growing)), ["orders"])
+    due = facts.due_lines(parsed.selectExpr("*", "1L AS dim_sessions_id"))
+    assert tuples_of(due, "line_key", "seq", "last_seq", "attempts") == [("0", 1, 3, 3), ("1", 2, 3, 2), ("2", 3, 3, 1)]
