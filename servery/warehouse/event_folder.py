@@ -18,7 +18,9 @@ def drain_folder(store: Store, folder: str) -> None:
     """
     names, handled = event_names(store.spark, folder), store["handled_files"]
     with scratch_scope(store.spark):
-        new = number_rows(names.join(handled, "filename", "left_anti"), ["filename"], "seq", next_seq(store))
-        if not new.isEmpty():
+        # Sorting reads its input twice, and the folder holds every file that was ever delivered.
+        unhandled = stage(names.join(handled, "filename", "left_anti"))
+        if not unhandled.isEmpty():
+            new = number_rows(unhandled, ["filename"], "seq", next_seq(store))
             records = with_content(new, folder).withColumn("delivery", F.lit(highest(handled, "delivery") + 1))
             apply_feed(store, stage(records), log_to="handled_files")

@@ -1,7 +1,7 @@
 """A load does each costly step once. All events and readings are made up, and some are damaged on purpose."""
 
 from servery import Store
-from servery.warehouse import change_feed, documents, facts
+from servery.warehouse import change_feed, documents, event_folder, facts
 from servery.warehouse.loader import run_load
 from tests.support.events import CREATED, LINE, NEW_ITEM, order, readings, records
 from tests.support.rows import tuples_of
@@ -45,3 +45,12 @@ def test_copies_of_a_line_are_merged_while_its_order_grows(spark):
     parsed = documents.with_parsed(documents.parse_readings(readings(spark, growing)), ["orders"])
     due = facts.due_lines(parsed.selectExpr("*", "1L AS dim_sessions_id"))
     assert tuples_of(due, "line_key", "seq", "last_seq", "attempts") == [("0", 1, 3, 3), ("1", 2, 3, 2), ("2", 3, 3, 1)]
+
+
+def test_a_drain_lists_its_folder_once(spark, tmp_path, monkeypatch):
+    store, listed, event_names = Store(spark), spark.sparkContext.accumulator(0), event_folder.event_names
+    monkeypatch.setattr(event_folder, "event_names", lambda *given: counted(event_names(*given), listed))
+    for number in range(20):
+        (tmp_path / f"{number:018}.json").touch()
+    event_folder.drain_folder(store, str(tmp_path))
+    assert store["handled_files"].count() == listed.value == 20
