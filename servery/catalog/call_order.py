@@ -20,13 +20,14 @@ from servery.catalog import families
 from servery.catalog.families.base import Family, RowFamily
 from servery.catalog.state import EvolvingCatalog, StoredCatalog, unedited
 from servery.concurrency import map_concurrently
-from servery.functions.sql import exprs
+from servery.functions.sql import exprs, translate
 from servery.model.commands import IS_ACCEPTED, SIGNATURES
 from servery.model.references import REFERENCES, OnDelete
 from servery.model.tables import Tables
 from servery.operators.joins import union_all
 from servery.operators.ordering import running_by_seq
 from servery.operators.periods import LONG_HISTORY
+from servery.operators.sizing import HotKeys, hot_keys
 from servery.sources.scratch import stage
 
 logger = logging.getLogger(__name__)
@@ -54,8 +55,9 @@ class CallOrder:
         self._tables = tables
         self._stored = StoredCatalog(tables)
         self._commands = commands
-        self._first_seq, busiest_id = _measure(commands)
-        self._long_history = LONG_HISTORY if busiest_id > LONG_HISTORY else None
+        self._first_seq, busiest_ids = _measure(commands)
+        self._long_histories = {name: LONG_HISTORY for name, busiest in busiest_ids.items() if busiest > LONG_HISTORY}
+        self._hot: dict[Family, HotKeys] = {}
         self._beliefs: dict[Family, _Belief] = {}
         self.passes = 0
 
@@ -79,7 +81,7 @@ class CallOrder:
         timelines = {"persons": [unedited(self._tables["persons"].where(in_no_family))]}
         for family, belief in self._beliefs.items():
             timelines.setdefault(family.timeline, []).append(belief.timeline)
-        return EvolvingCatalog(self._tables, timelines, self._first_seq, self._long_history)
+        return EvolvingCatalog(self._tables, timelines, self._first_seq, self._long_histories)
 
     def _first_belief(self, family: Family) -> _Belief:
         """Plain row edits are first assumed to succeed, which is right at once for a well-formed batch."""
@@ -106,7 +108,10 @@ class CallOrder:
         changes = family.changes(accepted)
         columns = [column for column in changes.columns if column not in ("seq", "action", "named")]
         rows = union_all([self._tables[family.table].where(family.owns).selectExpr(*columns), changes])
-        ended = running_by_seq(rows, family.key, descending=True, until=("last", "seq"))
+        # The first timeline of plain row edits holds them all. A later one adds at most one removal per row.
+        if family not in self._hot or not isinstance(family, RowFamily):
+            self._hot[family] = hot_keys(rows, family.key)
+        ended = running_by_seq(rows, family.key, descending=True, hot=self._hot[family], until=("last", "seq"))
         return stage(ended.where("action IS DISTINCT FROM 'DELETE'").selectExpr(*columns, "seq AS since", "until"))
 
     def _with_cascades(self, family: Family, commands: DataFrame) -> DataFrame:
@@ -133,12 +138,16 @@ class CallOrder:
         return stage(union_all([commands, union_all(removals).distinct()]))
 
 
-def _measure(commands: DataFrame) -> tuple[int, int]:
-    """The first `seq`, and the most commands that name one id, which bounds any row's history."""
+def _measure(commands: DataFrame) -> tuple[int, dict[str, int]]:
+    """The first `seq` and, per timeline, the most of its commands that name one id, which bounds its rows' history."""
     ids = ", ".join(dict.fromkeys(family.key[0] for family in families.ALL))
-    named = commands.selectExpr("seq", f"posexplode(array({ids})) AS (kind, id)").where("id IS NOT NULL")
-    per_id = named.groupBy("kind", "id").agg(*exprs("min(seq) AS first", "count(*) AS commands"))
-    return tuple(per_id.selectExpr("coalesce(min(first), 0)", "coalesce(max(commands), 0)").collect()[0])
+    timeline = translate("op", {op: family.timeline for family in families.ALL for op in family.actions})
+    named = commands.selectExpr("seq", f"{timeline} AS timeline", f"posexplode(array({ids})) AS (kind, id)")
+    per_id = named.where("id IS NOT NULL").groupBy("timeline", "kind", "id")
+    counted = per_id.agg(*exprs("min(seq) AS first", "count(*) AS commands"))
+    totals = counted.groupBy("timeline").agg(*exprs("min(first)", "max(commands)")).collect()
+    first_seq = min((first for _, first, _ in totals if first is not None), default=0)
+    return first_seq, {name: busiest for name, _, busiest in totals}
 
 
 def _differ(before: DataFrame, after: DataFrame, key: tuple[str, ...]) -> bool:

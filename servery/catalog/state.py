@@ -45,17 +45,22 @@ class EvolvingCatalog(StoredCatalog):
 
     `timelines` holds each edited table's rows with the commands that wrote them (`since`) and
     replaced or removed them (`until`). `consulted` collects the tables that were looked at.
+    `long_histories` names those in which a key may have many rows, and from how many they are searched in slices.
     """
 
     written_by = "since AS written_by"
 
     def __init__(
-        self, tables: Tables, timelines: Mapping[str, Sequence[DataFrame]], first_seq: int, long_history: int | None
+        self,
+        tables: Tables,
+        timelines: Mapping[str, Sequence[DataFrame]],
+        first_seq: int,
+        long_histories: Mapping[str, int] | None,
     ):
         super().__init__(tables)
         self._timelines = timelines
         self._first_seq = first_seq
-        self._long_history = long_history
+        self._long_histories = long_histories or {}
         self.consulted: set[str] = set()
 
     def attach(
@@ -68,7 +73,7 @@ class EvolvingCatalog(StoredCatalog):
             f"coalesce(since + 1, {self._first_seq}) AS first_reader",
             f"coalesce(until + 1, {_NEVER}) AS readers_end",
         )
-        joined = join_valid_at(commands, rows, [on], "seq", "left", bounds, long_history=self._long_history)
+        joined = join_valid_at(commands, rows, [on], "seq", "left", bounds, long_history=self._long_histories.get(table))
         return joined.drop(*bounds)
 
     def count(self, commands: DataFrame, references: Mapping[str, str], on: str, name: str) -> DataFrame:
