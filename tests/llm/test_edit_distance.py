@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from servery.llm import edit_distance as bit_parallel
 from servery.llm.edit_distance import edits_at_most, pairs_within, within_edits
 from tests.llm.corpus import edit_distance, edited, frame, prose, words
 
@@ -91,3 +92,24 @@ def test_long_wordings_without_anchors_need_no_quadratic_work(spark):
         (stutter(rng, ["kati", "mora"], 20_000), stutter(rng, ["tika", "nesu"], 20_000), 40_000, False),
     ]
     assert len(misjudged(spark, cases)) == 0
+
+
+def test_texts_that_share_only_a_late_passage_are_not_read_to_their_end(monkeypatch):
+    rng, advance, columns = random.Random(19), bit_parallel._next_column, []
+    passage = prose(rng, 200)[:400]
+    pairs = [tuple(start + prose(rng, 300)[:599] + passage for start in "xy") for _ in range(40)]
+    monkeypatch.setattr(bit_parallel, "_next_column", lambda *column: columns.append(1) or advance(*column))
+    assert pairs_within(*map(pa.array, zip(*pairs)), pa.array([200] * 40)).to_pylist() == [False] * 40
+    assert len(columns) < 400
+
+
+@pytest.mark.parametrize("letters", ["ab", "aeiouß 😀"], ids=len)
+def test_edits_that_all_lie_at_the_start_are_counted_exactly(letters):
+    rng, pairs = random.Random(20), []
+    for _ in range(80):
+        a, b, rest = ("".join(rng.choices(letters, k=rng.randint(*size))) for size in ((0, 200), (0, 200), (600, 800)))
+        pairs += [(f"x{a}{rest}", f"y{b}{rest}"), (f"x{a}{rest}", f"y{rest}{b}")]
+    distances = [edits_at_most(a, b) for a, b in pairs]
+    for slack in (-1, 0):
+        found = pairs_within(*map(pa.array, zip(*pairs)), pa.array([distance + slack for distance in distances]))
+        assert found.to_pylist() == [slack == 0] * len(pairs)
